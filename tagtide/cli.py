@@ -1,0 +1,263 @@
+"""Track, publish, count and index streams of social posts.
+
+A TOPIC is kafka://host:port/name or a folder. An INDEX is es://host:port/name or a folder of bulk-load files.
+"""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tagtide.jobs import archive, authors, consumers, indexing, monitors, producers, windowed
+from tagtide.operators.basic import union_all
+from tagtide.plans.catalog import all_plans
+from tagtide.schemas import STATUS
+from tagtide.session import build_session
+from tagtide.sinks.console import Console
+from tagtide.sinks.search_index import open_index
+from tagtide.sinks.tables import KeyedTable, Quarantine, Table
+from tagtide.sources.tables import stream_files
+from tagtide.sources.text_files import read_capture_lines, read_keyword_files
+from tagtide.sources.topics import EARLIEST, LATEST, Start, Topic, open_topic
+from tagtide.streaming.metrics import ProgressLog
+from tagtide.streaming.runner import LIVE_INTERVAL, StreamOptions, start_stream
+from tagtide.streaming.windows import SLIDING, WATERMARK, Windows
+from tagtide.workspace import new_folder
+
+CONSOLE = "console"
+
+_CONSOLE_ROWS = 20
+_SECONDS_BETWEEN_CHECKS = 30
+
+# What the "consume" command can run: the transform, its output mode, and the keys to upsert by.
+_CONSUMERS = {
+    "english-posts": (consumers.posts_by_user_language, "append", ()),
+    "big-data-texts": (consumers.texts_with_phrase, "append", ()),
+    "followers-over-100": (consumers.followers_above, "append", ()),
+    "count-by-language": (consumers.messages_per_language, "complete", ()),
+    "count-by-followers": (consumers.messages_per_follower_count, "update", ("followers_count",)),
+    "followers-min-max": (consumers.follower_extremes, "complete", ()),
+    "unique-posts": (consumers.unique_posts, "append", ()),
+    "recent-unique-posts": (consumers.recent_unique_posts, "append", ()),
+    "unique-language-windows": (windowed.unique_language_windows, "update", windowed.LANGUAGE_WINDOW_KEY),
+    "author-windows": (windowed.author_windows, "update", windowed.LANGUAGE_WINDOW_KEY),
+    "client-windows": (windowed.client_windows, "update", ("window_start", "client")),
+    "influential-windows": (windowed.influential_windows, "update", ("window_start",)),
+    "author-profiles": (authors.newest_profiles, "update", ("user_id",)),
+    "flood-alerts": (authors.flood_alerts, "update", ("window_start", "user_id")),
+}
+
+_STATUS_PRODUCERS = {"json": producers.publish_posts, "delimited": producers.publish_records, "routed": producers.route_posts}
+_INDEXERS = {
+    "json": (indexing.index_posts, indexing.POST_DOCUMENT),
+    "delimited": (indexing.index_records, indexing.RECORD_DOCUMENT),
+}
+
+
+def publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the feed's posts that carry a tracked hashtag."""
+    keywords = read_keyword_files(spark, args.keywords)
+    topic, options = _target(spark, args), _options(args)
+    if args.format == "raw":
+        return producers.publish_raw_posts(read_capture_lines(spark, args.feed, streaming=True), keywords, topic, options)
+    return _STATUS_PRODUCERS[args.format](stream_files(spark, args.feed, STATUS), keywords, topic, options)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Republish a delimited topic as JSON."""
+    quarantine = Quarantine(spark, args.quarantine)
+    return producers.migrate_records(_messages(spark, args), _target(spark, args), quarantine, _options(args))
+
+
+def language_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Count a JSON topic per user language in sliding event-time windows."""
+    counts = windowed.language_windows(_messages(spark, args), Windows(args.window, args.slide), args.watermark, observed=True)
+    return _start_into_sink(counts, args.mode, windowed.LANGUAGE_WINDOW_KEY, args)
+
+
+def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Filter, count or deduplicate a JSON topic."""
+    transform, mode, keys = _CONSUMERS[args.consumer]
+    return _start_into_sink(transform(_messages(spark, args)), mode, keys, args)
+
+
+def monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Read a JSON topic as several streams, dump the raw messages that hold a phrase, and store all posts."""
+    options = _options(args)
+    streams = _source(spark, args, args.source).read_streams(args.streams, _start(args), options.checkpoint)
+    return start_stream(union_all(streams), monitors.PhraseMonitor(spark, args.output, Console(), args.phrases).write, options)
+
+
+def tail(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Print what arrives on one or more topics."""
+    options = _options(args)
+    messages = monitors.subscribe([_source(spark, args, address) for address in args.topics], options.checkpoint, _start(args))
+    return start_stream(messages, Console().write, options)
+
+
+def index(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep one search document for each post of a topic."""
+    indexer, document_type = _INDEXERS[args.format]
+    search_index = open_index(spark, args.index, document_type)
+    return indexer(_messages(spark, args), search_index, Quarantine(spark, args.quarantine), _options(args))
+
+
+def archive_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Archive a JSON topic by event day, with a quarantine for the messages that cannot be."""
+    return start_stream(_messages(spark, args), archive.TopicArchive(spark, args.output).write, _options(args))
+
+
+def replay(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Store the posts of a JSON topic from a chosen position on, along with the offsets to go on from."""
+    log, options = archive.ConsumerLog(spark, args.output), _options(args)
+    start = log.offsets.read() if args.resume else _start(args)
+    return start_stream(_source(spark, args, args.source).read_stream(start, options.checkpoint), log.write, options)
+
+
+def _options(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, interval=None if args.once else args.interval)
+
+
+def _start(args: Namespace) -> Start:
+    return args.start or (EARLIEST if args.once else LATEST)
+
+
+def _source(spark: SparkSession, args: Namespace, address: str) -> Topic:
+    return open_topic(spark, address, group=args.group, partitions=args.partitions)
+
+
+def _target(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, batch_size=args.batch_size, linger_ms=args.linger_ms).create()
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _source(spark, args, args.source).read_stream(_start(args), args.checkpoint)
+
+
+def _start_into_sink(rows: DataFrame, mode: str, keys: Sequence[str], args: Namespace) -> StreamingQuery:
+    if args.sink == CONSOLE:
+        write = Console(_CONSOLE_ROWS).write
+    elif mode == "update":
+        write = KeyedTable(rows.sparkSession, args.sink, rows.schema, keys).upsert
+    else:
+        table = Table(rows.sparkSession, args.sink, rows.schema)
+        write = table.replace if mode == "complete" else table.append
+    return start_stream(rows, write, _options(args), mode)
+
+
+def _start_position(text: str) -> Start:
+    if text in (EARLIEST, LATEST):
+        return text
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+    stream = argparse.ArgumentParser(add_help=False, parents=[session])
+    stream.add_argument("--checkpoint", help="a folder for progress and state; give it again to resume")
+    stream.add_argument("--interval", default=LIVE_INTERVAL, help="the time between batches (default: %(default)s)")
+    stream.add_argument("--once", action="store_true", help="process what is there and stop")
+    stream.add_argument("--progress", metavar="FOLDER", help="keep each batch's throughput and state size in a table")
+
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--start", type=_start_position, help="earliest, latest or a UTC time (default: latest when live)")
+    reading.add_argument("--group", help="the prefix of the Kafka consumer group")
+    reading.add_argument("--partitions", type=int, help="the number of the Kafka topic's partitions")
+    consuming = argparse.ArgumentParser(add_help=False, parents=[reading])
+    consuming.add_argument("--source", required=True, metavar="TOPIC")
+
+    publishing = argparse.ArgumentParser(add_help=False)
+    publishing.add_argument("--topic", required=True, metavar="TOPIC")
+    publishing.add_argument("--batch-size", type=int, help="the Kafka producers' batch.size, in bytes")
+    publishing.add_argument("--linger-ms", type=int, help="the Kafka producers' linger.ms")
+
+    sink = argparse.ArgumentParser(add_help=False)
+    sink.add_argument("--sink", default=CONSOLE, help="a table's folder (default: %(default)s)")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, metavar="FOLDER")
+    quarantine = argparse.ArgumentParser(add_help=False)
+    quarantine.add_argument("--quarantine", required=True, metavar="FOLDER")
+
+    parser = argparse.ArgumentParser("tagtide", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_stream(job: Callable[[SparkSession, Namespace], StreamingQuery], *parents: argparse.ArgumentParser):
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__, parents=[*parents, stream]
+        )
+        command.set_defaults(job=job)
+        return command
+
+    command = add_stream(publish, publishing)
+    command.add_argument("--feed", required=True, metavar="FOLDER", help="JSON lines for raw, else Parquet statuses")
+    command.add_argument("--keywords", required=True, nargs="+", metavar="FILE")
+    command.add_argument("--format", choices=["raw", *_STATUS_PRODUCERS], default="raw")
+
+    command = add_stream(language_windows, consuming, sink)
+    command.add_argument("--mode", choices=["complete", "append", "update"], default="complete")
+    command.add_argument("--window", default=SLIDING.size)
+    command.add_argument("--slide", default=SLIDING.slide)
+    command.add_argument("--watermark", default=WATERMARK)
+
+    command = add_stream(monitor, consuming, output)
+    command.add_argument("--streams", type=int, default=1)
+    command.add_argument("--phrases", nargs="+", default=monitors.WATCHED_PHRASES)
+
+    command = add_stream(index, consuming, quarantine)
+    command.add_argument("--index", required=True, metavar="INDEX")
+    command.add_argument("--format", choices=_INDEXERS, default="json")
+
+    add_stream(consume, consuming, sink).add_argument("consumer", choices=_CONSUMERS)
+    add_stream(tail, reading).add_argument("topics", nargs="+", metavar="TOPIC")
+    add_stream(replay, consuming, output).add_argument("--resume", action="store_true", help="start at the stored offsets")
+    add_stream(archive_topic, consuming, output)
+    add_stream(migrate, consuming, publishing, quarantine)
+
+    commands.add_parser("plans", help="List the ready-made runs over stored tables.")
+    command = commands.add_parser("run", help="Run a plan over a folder of stored tables.", parents=[session])
+    command.add_argument("plan", choices=all_plans(), metavar="PLAN")
+    command.add_argument("--data", required=True, metavar="FOLDER")
+    command.add_argument("--output", metavar="FOLDER", help="a new folder for the result (default: show its first rows)")
+    return parser
+
+
+def _run_plan(spark: SparkSession, args: Namespace) -> None:
+    result = all_plans()[args.plan](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_CONSOLE_ROWS, truncate=60)
+
+
+def _run_stream(spark: SparkSession, args: Namespace) -> None:
+    args.checkpoint = args.checkpoint or new_folder(spark, args.command)
+    progress = ProgressLog(spark, args.progress) if args.progress else None
+    query = args.job(spark, args)
+    finished = False
+    while not finished:
+        finished = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+        if progress:
+            progress.note(query)
+            progress.save()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    args = _parser().parse_args(argv)
+    if args.command == "plans":
+        for name, plan in all_plans().items():
+            print(f"{name:36}{inspect.getdoc(plan).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tagtide").setLevel(logging.INFO)
+    spark = build_session(args.master, f"tagtide {args.command}", dict(setting.split("=", 1) for setting in args.conf))
+    (_run_plan if args.command == "run" else _run_stream)(spark, args)

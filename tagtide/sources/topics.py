@@ -117,6 +117,10 @@ class KafkaTopic:
     linger_ms: int | None = None
     partitions: int | None = None
 
+    def create(self) -> "KafkaTopic":
+        """Nothing to do: brokers create a topic on first use, or their operators do."""
+        return self
+
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
         return self._as_messages(self.spark.read.format("kafka").options(**self.read_options(EARLIEST)).load())
