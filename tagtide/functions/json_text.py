@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,11 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The envelope is {"<seal>": {"body": [<text>], "<seal>": null}}. No text can know the seal and close it early.
+_SEAL = secrets.token_hex(6)
+_OPENING = f'{{"{_SEAL}":{{"body":['
+_CLOSING = f'],"{_SEAL}":null}}}}'
+
 
 def parse_json(text: Column, data_type: T.DataType) -> Column:
     """The value of ``text`` if it is exactly one JSON value of that type, and null otherwise.
@@ -22,17 +29,18 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
     reports broken syntax. So the text is parsed inside an envelope, whose end is reached only if nothing
     trails. The few texts that report an error are parsed again without types, to tell the two cases apart.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(_OPENING), text, F.lit(_CLOSING))
 
     def parse_as(element: T.DataType) -> Column:
-        schema = struct(body=T.ArrayType(element), closed=T.BooleanType(), error=STRING)
+        schema = struct(**{_SEAL: T.MapType(STRING, T.ArrayType(element))}, error=STRING)
         return F.array(F.from_json(envelope, schema, _STANDARD_JSON))
 
     def is_intact(parsed: Column) -> Column:
-        return parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["body"]) == 1)
+        is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["body", _SEAL])
+        return parsed["error"].isNull() & is_sealed & (F.size(parsed[_SEAL]["body"]) == 1)
 
     accepted = F.filter(parse_as(data_type), lambda typed: is_intact(typed) | F.exists(parse_as(STRING), is_intact))
-    return F.get(F.get(accepted, 0)["body"], 0)
+    return F.get(F.get(accepted, 0)[_SEAL]["body"], 0)
 
 
 def parse_json_objects(text: Column, schema: T.StructType) -> Column:

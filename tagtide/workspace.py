@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tagtide.functions.columns import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +35,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and compute ``aggregates`` over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """Materialize ``rows``, and also return the values of ``aggregates`` over them."""
+    stored = materialize(rows)
+    return stored, stored.agg(*named(**aggregates)).first().asDict()
