@@ -8,8 +8,7 @@ from tagtide.functions.columns import ColumnOrName
 UNDETERMINED_LANGUAGE = "und"
 
 _TAG = r"#([\p{L}\p{M}\p{Nd}_]+)"
-_LINK_OR_MENTION = r"https?://\S+|@\w+"
-_WORD = r"[\p{L}\p{M}\p{Nd}]+"
+_TAG_MENTION_LINK_OR_WORD = r"(?U)[#@]\w++|https?://\S++|(\w++)"
 
 
 def _tag_set(tags: Column) -> Column:
@@ -28,8 +27,8 @@ def marked_tags(hashtags: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The lower-case words of a text, leaving out hashtags, links and mentions. A null text has none."""
-    prose = F.regexp_replace(F.lower(text), f"{_TAG}|{_LINK_OR_MENTION}", " ")
-    return F.coalesce(F.regexp_extract_all(prose, F.lit(_WORD), 0), F.array())
+    found = F.regexp_extract_all(F.lower(text), F.lit(_TAG_MENTION_LINK_OR_WORD), 1)
+    return F.coalesce(F.array_remove(found, ""), F.array())
 
 
 def client_name(source: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.operators.basic import count_by, filter_contains, filter_greater, min_max, project, union_all
-from tagtide.operators.decoding import decode_posts, decode_timed_posts, usable_records
+from tagtide.operators.decoding import decode_posts, decode_timed_posts, may_mention, usable_records
 from tagtide.schemas import MESSAGE_KEY
 from tagtide.streaming.deduplication import deduplicate, deduplicate_recent
 from tagtide.streaming.windows import WATERMARK
@@ -27,7 +27,8 @@ def posts_by_user_language(messages: DataFrame, code: str = WATCHED_LANGUAGE) ->
 
 def texts_with_phrase(messages: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFrame:
     """The decoded ``text`` of each post that mentions ``phrase``."""
-    return project(filter_contains(decode_posts(messages, "text"), "post.text", phrase), "post.text")
+    posts = decode_posts(may_mention(messages, phrase), "text")
+    return project(filter_contains(posts, "post.text", phrase), "post.text")
 
 
 def followers_above(messages: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:

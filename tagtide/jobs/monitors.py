@@ -16,7 +16,7 @@ from tagtide.sinks.console import Console
 from tagtide.sinks.tables import Table
 from tagtide.sources.topics import LATEST, Start, Topic
 from tagtide.streaming.metrics import input_quality
-from tagtide.streaming.runner import cached
+from tagtide.workspace import cached
 
 # The phrases that are looked for in raw messages. Hits of the first are also previewed.
 WATCHED_PHRASES = ("Artificial Intelligence", "big data")

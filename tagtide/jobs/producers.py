@@ -49,7 +49,7 @@ def publish_records(statuses: DataFrame, keywords: Keywords, topic: Topic, optio
 def route_posts(statuses: DataFrame, keywords: Keywords, topics: Topic, options: StreamOptions) -> StreamingQuery:
     """Give each keyword file a topic of its own below ``topics``, and fill them all from one pass over the feed."""
     route = named(file_name="file_name", matched=F.array_join("matched", ","), received_us=F.unix_micros("received_at"))
-    payload = F.to_json(status_as_post().withField("route", F.struct(*route)))
+    payload = F.to_json(status_as_post(route=F.struct(*route)))
     message = named(topic=topic_name(F.col("file_name")), logged_at="received_at", payload=payload)
 
     def write(rows: DataFrame, batch: str) -> None:

@@ -10,7 +10,8 @@ from tagtide.functions.times import HOUR, period_start
 from tagtide.operators.decoding import decode_posts, decode_timed_posts
 from tagtide.operators.ranking import top_per_group
 from tagtide.sinks.tables import KeyedTable, Table
-from tagtide.streaming.runner import StreamOptions, cached, start_stream
+from tagtide.streaming.runner import StreamOptions, start_stream
+from tagtide.workspace import cached
 
 _COMPACT_BEYOND_COMMITS = 20
 

@@ -10,7 +10,7 @@ from tagtide.functions.text import client_name
 from tagtide.functions.times import shift
 from tagtide.jobs.consumers import FOLLOWER_THRESHOLD, FOLLOWERS, LANGUAGE, WATCHED_LANGUAGE, WATCHED_PHRASE
 from tagtide.operators.basic import filter_contains, filter_greater
-from tagtide.operators.decoding import decode_timed_posts
+from tagtide.operators.decoding import decode_timed_posts, may_mention
 from tagtide.operators.tracking import Keywords
 from tagtide.sinks.tables import KeyedTable
 from tagtide.streaming.deduplication import deduplicate
@@ -68,7 +68,7 @@ def influential_windows(
 ) -> DataFrame:
     """Per window, how often well-followed accounts of a language mention a phrase, and how many they reach."""
     posts = (
-        decode_timed_posts(messages, "text", "user.lang", "user.followers_count")
+        decode_timed_posts(may_mention(messages, phrase), "text", "user.lang", "user.followers_count")
         .transform(filter_contains, LANGUAGE, language)
         .transform(filter_contains, "post.text", phrase)
         .transform(filter_greater, FOLLOWERS, threshold)

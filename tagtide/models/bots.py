@@ -1,6 +1,6 @@
 """Telling automated accounts from people, by their profiles and by how they post."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.functions.text import client_name
 from tagtide.functions.times import DAY, elapsed, utc_hour_of_day
-from tagtide.models.training import TEST, TRAIN, constant_model, in_split, log_count, with_split
+from tagtide.models.training import TEST, TRAIN, constant_model, fit_on_features, in_split, log_count, with_split
 
 _CLIENT_BUCKETS = 512
 
@@ -45,7 +45,7 @@ def _behaviour() -> dict[str, Column]:
 
 def examples(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per author, with features, the label ``automated`` where there is one, and the split."""
-    accounts = posts.groupBy("user_id").agg(*named(**_behaviour(), client=F.max_by("client", "status_id")))
+    accounts = posts.groupBy("user_id").agg(*named(**_behaviour(), client=F.max(F.struct("created_at", "client"))["client"]))
     accounts = accounts.withColumn("client", client_name("client"))
     return with_split(accounts.join(labels, "user_id", "left"), "user_id", "automated")
 
@@ -56,12 +56,12 @@ def train(accounts: DataFrame) -> PipelineModel:
     total, bots = known.agg(F.count("*"), F.count_if(F.col("automated") == 1)).first()
     if bots in (0, total):
         return constant_model("score", f"double({(bots + 1) / (total + 2)})")
-    stages = [
+    encoders = [
         FeatureHasher(inputCols=["client"], outputCol="client_vector", numFeatures=_CLIENT_BUCKETS),
         VectorAssembler(inputCols=[*_behaviour(), "client_vector"], outputCol="features"),
-        LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(known.withColumn("label", (F.col("automated") == 1).cast("double")))
+    labelled = known.withColumn("label", (F.col("automated") == 1).cast("double"))
+    return fit_on_features(encoders, LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4), labelled)
 
 
 def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:

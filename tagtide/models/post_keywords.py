@@ -13,6 +13,9 @@ from tagtide.operators.tracking import Keywords
 
 _VOCABULARY = 2**16
 
+# The model holds a weight for each keyword and word, and is sent to every executor: 32 MB at most.
+_MAX_WEIGHTS = 2**22
+
 
 def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """The posts that have a text, labelled with their ``keyword`` if they have exactly one tracked tag."""
@@ -27,9 +30,10 @@ def train(posts: DataFrame) -> PipelineModel:
     if known.isEmpty():
         return constant_model("predicted", "string(NULL)")
     labels = StringIndexer(inputCol="keyword", outputCol="label").fit(known)
+    vocabulary = max(min(_VOCABULARY, _MAX_WEIGHTS // len(labels.labels)), 1)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True),
-        NaiveBayes(modelType="complement"),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
+        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(known))

@@ -1,6 +1,6 @@
 """Predicting how often a post will be retweeted, from what is known when it is written."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.functions.text import client_name, marked_tags
 from tagtide.functions.times import DAY, elapsed, utc_hour_of_day
-from tagtide.models.training import TEST, TRAIN, constant_model, in_split, log_count, with_split
+from tagtide.models.training import TEST, TRAIN, constant_model, fit_on_features, in_split, log_count, with_split
 
 _CATEGORY_BUCKETS = 128
 _TAG_BUCKETS = 128
@@ -55,13 +55,12 @@ def train(posts: DataFrame) -> PipelineModel:
     least, greatest = known.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return constant_model("prediction", f"double({least or 0})")
-    stages = [
+    encoders = [
         FeatureHasher(inputCols=["client", "hour"], outputCol="category_vector", numFeatures=_CATEGORY_BUCKETS),
         HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_TAG_BUCKETS, binary=True),
         VectorAssembler(inputCols=[*_numbers(), "category_vector", "tag_vector"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.005),
     ]
-    return Pipeline(stages=stages).fit(known)
+    return fit_on_features(encoders, LinearRegression(solver="normal", regParam=0.005), known)
 
 
 def score(model: PipelineModel, posts: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tagtide.functions.columns import named
 from tagtide.functions.text import marked_tags
 from tagtide.functions.times import utc_date
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.skew import skew_join, with_position
-from tagtide.workspace import materialize, materialize_and_measure
+from tagtide.operators.skew import explode_range, skew_join, with_position
+from tagtide.workspace import materialize
 
 # How many peers it takes to outweigh what all authors do.
 _PRIOR_PEERS = 20
@@ -37,28 +37,43 @@ def recommend(uses: DataFrame, per_author: int = 5) -> DataFrame:
     """
     tags = uses.groupBy("tag").agg(F.count("*").alias("tag_authors"))
     favourite = F.max_by("tag", F.struct("uses", "tag_authors", "tag"))
-    authors = skew_join(uses, tags, ["tag"]).groupBy("user_id").agg(*named(group=favourite, used=F.count("*")))
-    authors, totals = materialize_and_measure(authors, authors=F.count("*"))
-
-    peer_uses = skew_join(uses, authors, ["user_id"]).groupBy("group", "tag").agg(F.count("*").alias("peers_using"))
-    everyone = tags.withColumns({"group": F.lit(_EVERYONE), "peers_using": F.lit(0)})
-    votes = F.col("peers_using") + _PRIOR_PEERS * F.col("tag_authors") / max(totals["authors"], 1)
-    rankings = skew_join(peer_uses, tags, ["tag"]).unionByName(everyone).select("group", "tag", votes.alias("votes"))
-    rankings = materialize(with_position(rankings, ["group", F.desc("votes"), "tag"], "position"))
-    extents = rankings.groupBy(F.col("group").alias("ranking")).agg(*named(first=F.min("position"), last=F.max("position")))
+    authors = materialize(skew_join(uses, tags, ["tag"]).groupBy("user_id").agg(*named(group=favourite, used=F.count("*"))))
 
-    readers = skew_join(authors, authors.groupBy("group").agg(F.count("*").alias("peers")), ["group"])
-    readers = skew_join(readers.withColumn("ranking", F.explode(F.array("group", F.lit(_EVERYONE)))), extents, ["ranking"])
-    positions = F.sequence("first", F.least("last", F.col("first") + F.col("used") + per_author - 1))
-    candidates = skew_join(readers.select("user_id", "peers", F.explode(positions).alias("position")), rankings, ["position"])
-    scored = candidates.groupBy("user_id", "tag").agg(F.max(F.col("votes") / (F.col("peers") + _PRIOR_PEERS)).alias("score"))
-    unused = scored.join(uses, ["user_id", "tag"], "left_anti")
-    return top_per_group(unused, ["user_id"], [F.desc("score"), "tag"], per_author).select("user_id", "rank_no", "tag", "score")
+    candidates = _heads_of_rankings(authors, _rankings(uses, tags, authors), per_author)
+    score = F.col("votes") / (F.col("peers") + _PRIOR_PEERS)
+    unused = candidates.groupBy("user_id", "tag").agg(F.max(score).alias("score")).join(uses, ["user_id", "tag"], "left_anti")
+    best = top_per_group(unused, ["user_id"], [F.desc("score"), "tag"], per_author)
+    return best.select("user_id", "rank_no", "tag", "score")
 
 
 def hit_rate(recommendations: DataFrame, earlier: DataFrame, held_out: DataFrame) -> DataFrame:
     """Of the known authors who took up a new tag on the held-out day, the share who took up a recommended one."""
-    new_uses = skew_join(held_out.join(earlier, ["user_id", "tag"], "left_anti"), earlier.select("user_id").distinct(), ["user_id"])
-    judged = new_uses.join(recommendations, ["user_id", "tag"], "left").groupBy("user_id").agg(F.count("rank_no").alias("matches"))
-    totals = judged.agg(*named(judged_authors=F.count("*"), hits=F.count_if(F.col("matches") > 0)))
-    return totals.withColumn("hit_rate", F.try_divide("hits", "judged_authors"))
+    new_uses = held_out.join(earlier, ["user_id", "tag"], "left_anti")
+    return (
+        skew_join(new_uses, earlier.select("user_id").distinct(), ["user_id"])
+        .join(recommendations, ["user_id", "tag"], "left")
+        .groupBy("user_id")
+        .agg(F.count("rank_no").alias("matches"))
+        .agg(*named(judged_authors=F.count("*"), hits=F.count_if(F.col("matches") > 0)))
+        .withColumn("hit_rate", F.try_divide("hits", "judged_authors"))
+    )
+
+
+def _rankings(uses: DataFrame, tags: DataFrame, authors: DataFrame) -> DataFrame:
+    """The tags of each group by falling ``votes``, laid end to end and numbered by ``position``."""
+    of_peers = skew_join(uses, authors, ["user_id"]).groupBy("group", "tag").agg(F.count("*").alias("peers_using"))
+    of_everyone = tags.withColumns({"group": F.lit(_EVERYONE), "peers_using": F.lit(0)})
+    votes = F.col("peers_using") + _PRIOR_PEERS * F.col("tag_authors") / max(authors.count(), 1)
+    entries = skew_join(of_peers, tags, ["tag"]).unionByName(of_everyone).select("group", "tag", votes.alias("votes"))
+    return materialize(with_position(entries, ["group", F.desc("votes"), "tag"], "position"))
+
+
+def _heads_of_rankings(authors: DataFrame, rankings: DataFrame, spare: int) -> DataFrame:
+    """For each author, as many leading entries of both their rankings as they have used tags, and ``spare`` more."""
+    group_sizes = authors.groupBy("group").agg(F.count("*").alias("peers"))
+    extents = rankings.groupBy(F.col("group").alias("ranking")).agg(*named(first=F.min("position"), last=F.max("position")))
+    both_rankings = F.explode(F.array("group", F.lit(_EVERYONE)))
+    readers = skew_join(authors, group_sizes, ["group"]).withColumn("ranking", both_rankings)
+    last_needed = F.least("last", F.col("first") + F.col("used") + spare - 1)
+    wanted = explode_range(skew_join(readers, extents, ["ranking"]), F.col("first"), last_needed, "position")
+    return skew_join(wanted.select("user_id", "peers", "position"), rankings, ["position"])

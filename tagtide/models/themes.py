@@ -5,8 +5,8 @@ So the posts are pooled by their leading hashtag (Mehrotra et al., 2013), and LD
 that lean toward some pool are used, which removes the filler words of every language without a stop list.
 """
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ _VOCABULARY = 20_000
 _MIN_USES = 3
 _MIN_LEANING = 0.3
 _POOL_LENGTH = 2_000
+_PASSES = 15
 _MAIN_WORDS = 10
 
 
@@ -33,20 +34,13 @@ def daily_themes(messages: DataFrame, themes: int = 20, seed: int = 1) -> DataFr
     Each post counts once, under its likeliest theme. Posts without a telling term count under a null theme.
     """
     posts = materialize(_post_terms(messages))
-    uses = posts.select("pool", F.explode("terms").alias("term")).groupBy("pool", "term").count()
-    uses, totals = materialize_and_measure(uses, uses=F.sum("count"))
-
-    vocabulary = _telling_terms(uses, totals["uses"])
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        lda = LDA(k=themes, maxIter=15, subsamplingRate=1.0, learningOffset=1, optimizeDocConcentration=False, seed=seed)
-        model = lda.fit(vectorizer.transform(_pool_documents(uses, vocabulary)))
-        counts = _count_themes(model, vectorizer.transform(posts)).join(_main_words(model, vocabulary), "topic_id", "left")
+    pools = materialize(_pool_documents(_telling_uses(posts)))
+    if pools.isEmpty():
+        themed = posts.withColumns({"topic_id": F.lit(None).cast("int"), "main_words": F.lit(None).cast("string")})
     else:
-        counts = posts.groupBy("post_day").agg(F.count("*").alias("posts"))
-        counts = counts.withColumns({"topic_id": F.lit(None).cast("int"), "main_words": F.lit(None).cast("string")})
-    post_share = F.col("posts") / F.sum("posts").over(Window.partitionBy("post_day"))
-    return counts.select("topic_id", "main_words", "post_day", "posts", post_share.alias("post_share"))
+        themed = _assign_themes(posts, pools, themes, seed)
+    counts = themed.groupBy("topic_id", "main_words", "post_day").agg(F.count("*").alias("posts"))
+    return counts.withColumn("post_share", F.col("posts") / F.sum("posts").over(Window.partitionBy("post_day")))
 
 
 def _post_terms(messages: DataFrame) -> DataFrame:
@@ -58,36 +52,40 @@ def _post_terms(messages: DataFrame) -> DataFrame:
     return posts.withColumn("tags", evaluated_once(text_tags("text"))).select(*columns)
 
 
-def _telling_terms(uses: DataFrame, all_uses: int | None) -> list[str]:
-    """The commonest terms that have much of their use in one pool, far beyond that pool's size."""
-    pools = uses.groupBy("pool").agg((F.sum("count") / F.lit(all_uses)).alias("pool_share"))
+def _telling_uses(posts: DataFrame) -> DataFrame:
+    """The ``count`` per pool of the terms that have much of their use in one pool, far beyond that pool's size."""
+    uses = posts.dropna(subset=["pool"]).select("pool", F.explode("terms").alias("term"))
+    uses, totals = materialize_and_measure(uses.groupBy("pool", "term").count(), uses=F.sum("count"))
+    pools = uses.groupBy("pool").agg((F.sum("count") / F.lit(totals["uses"])).alias("pool_share"))
     terms = uses.groupBy("term").agg(F.sum("count").alias("term_uses"))
     frequent = skew_join(skew_join(uses.where(F.col("count") >= _MIN_USES), pools, ["pool"]), terms, ["term"])
     share = F.col("count") / F.col("term_uses")
-    telling = frequent.where(share * F.log(share / F.col("pool_share")) >= _MIN_LEANING).select("term", "term_uses")
-    return [row.term for row in telling.distinct().orderBy(F.desc("term_uses"), "term").limit(_VOCABULARY).collect()]
+    telling = frequent.where(share * F.log(share / F.col("pool_share")) >= _MIN_LEANING)
+    return skew_join(uses, telling.select("term").distinct(), ["term"])
 
 
-def _pool_documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _pool_documents(uses: DataFrame) -> DataFrame:
     """Each pool as one list of terms. Large pools are scaled down to one length, so that none drowns the rest."""
-    known = uses.sparkSession.range(1).select(F.explode(_term_array(vocabulary)).alias("term"))
-    uses = uses.dropna(subset=["pool"]).join(F.broadcast(known), "term")
     scales = uses.groupBy("pool").agg(F.least(_POOL_LENGTH / F.sum("count"), F.lit(1.0)).alias("scale"))
-    repeats = F.array_repeat("term", F.rint(F.col("count") * F.col("scale")).cast("int"))
-    return skew_join(uses, scales, ["pool"]).groupBy("pool").agg(F.flatten(F.collect_list(repeats)).alias("terms"))
+    scaled = skew_join(uses, scales, ["pool"]).withColumn("times", F.rint(F.col("count") * F.col("scale")).cast("int"))
+    terms = F.flatten(F.collect_list(F.array_repeat("term", "times")))
+    return scaled.where(F.col("times") > 0).groupBy("pool").agg(terms.alias("terms"))
 
 
-def _count_themes(model: LDAModel, vectors: DataFrame) -> DataFrame:
-    weighted = model.transform(vectors).select("post_day", evaluated_once(vector_to_array("topicDistribution")).alias("weights"))
-    heaviest = F.array_max("weights")
-    topic_id = F.when(heaviest > 0, F.array_position("weights", heaviest) - 1).cast("int").alias("topic_id")
-    return weighted.groupBy("post_day", topic_id).agg(F.count("*").alias("posts"))
-
+def _assign_themes(posts: DataFrame, pools: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Fit LDA to the pools, and give each post the ``topic_id`` and ``main_words`` of its likeliest theme."""
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY).fit(pools)
+    lda = LDA(k=themes, maxIter=_PASSES, subsamplingRate=1, learningOffset=1, optimizeDocConcentration=False, seed=seed)
+    model = lda.fit(vectorizer.transform(pools))
 
-def _main_words(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    main_words = F.array_join(F.transform("termIndices", lambda index: _term_array(vocabulary)[index]), " ")
-    return model.describeTopics(_MAIN_WORDS).select(*named(topic_id="topic", main_words=main_words))
+    vocabulary = vectorizer.vocabulary
+    descriptions = sorted(model.describeTopics(_MAIN_WORDS).collect())
+    main_words = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in descriptions]
 
-
-def _term_array(vocabulary: list[str]):
-    return F.split(F.lit(" ".join(vocabulary)), " ")
+    heaviest = F.array_max("weights")
+    return (
+        model.transform(vectorizer.transform(posts))
+        .withColumn("weights", evaluated_once(vector_to_array("topicDistribution")))
+        .withColumn("topic_id", F.when(heaviest > 0, F.array_position("weights", heaviest) - 1).cast("int"))
+        .withColumn("main_words", F.get(F.lit(main_words), "topic_id"))
+    )

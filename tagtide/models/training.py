@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import ColumnOrName, as_column
+from tagtide.workspace import cached
 
 TRAIN = "train"
 TEST = "test"
@@ -33,6 +34,12 @@ def log_count(count: ColumnOrName) -> Column:
     return F.log1p(F.greatest(as_column(count), F.lit(0)))
 
 
+def fit_on_features(encoders: list[Transformer], estimator: Estimator, rows: DataFrame) -> PipelineModel:
+    """Fit an estimator to ``label`` and the ``features`` that the encoders make, which are computed only once."""
+    with cached(PipelineModel(encoders).transform(rows).select("features", "label")) as features:
+        return PipelineModel([*encoders, estimator.fit(features)])
+
+
 def constant_model(column: str, sql_value: str) -> PipelineModel:
     """A model that gives one answer to everything, for when there is nothing to learn from."""
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql_value} AS {column} FROM __THIS__")])

@@ -1,13 +1,13 @@
 """From topic messages to typed columns. Bad messages stay as rows, so that callers can count or keep them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.functions.columns import evaluated_once, named
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.json_text import parse_json
 from tagtide.functions.records import NULL_FIELD, read_field
-from tagtide.functions.times import event_time
+from tagtide.functions.times import event_time, parse_feed_date
 from tagtide.schemas import POST, RECORD, RECORD_DELIMITER, STRING, narrow
 
 
@@ -31,6 +31,17 @@ def decode_timed_posts(messages: DataFrame, *fields: str) -> DataFrame:
     return posts.withColumn("event_time", event_time("post.timestamp_ms"))
 
 
+def may_mention(messages: DataFrame, phrase: str) -> DataFrame:
+    """Leave out, without parsing them, JSON messages that cannot hold ``phrase`` in any decoded field.
+
+    Letters and spaces stand in a payload either as they are or as Unicode escapes. Other phrases are not screened.
+    """
+    if not phrase.replace(" ", "").isalpha():
+        return messages
+    payload = F.col("payload").cast("string")
+    return messages.where(payload.contains(phrase) | payload.contains("\\u"))
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """Add the typed fields of a delimited payload as columns, along with what is wrong with it.
 
@@ -41,29 +52,69 @@ def decode_records(messages: DataFrame) -> DataFrame:
     ``bad_fields``   the names of a complete record's numbers and dates that cannot be read.
     ``rejection``    why the record is unusable: ``too_few``, ``too_many`` or ``no_id``. Else null.
     """
-    pieces = F.split(F.col("payload").cast("string"), RECORD_DELIMITER)
     field_count = F.coalesce(F.array_size("_pieces"), F.lit(0))
-    complete = field_count == len(RECORD)
-    fields = F.when(complete, F.col("_pieces"))
-
-    values, unreadable = {}, []
-    for position, field in enumerate(RECORD):
-        text = F.get(fields, position)
-        values[field.name] = read_field(text, field.dataType)
-        if field.dataType != STRING:
-            unreadable.append(F.when(values[field.name].isNull() & (text != NULL_FIELD), field.name))
-
+    fields = F.when(field_count == len(RECORD), F.col("_pieces"))
     rejection = (
         F.when(field_count < len(RECORD), "too_few")
         .when(field_count > len(RECORD), "too_many")
-        .when(values["tweet_id"].isNull(), "no_id")
+        .when(F.col("tweet_id").isNull(), "no_id")
     )
-    bad_fields = F.when(complete, F.array_compact(F.array(*unreadable)))
-    return messages.withColumn("_pieces", evaluated_once(pieces)).select(
-        *messages.columns, *named(**values, field_count=field_count, bad_fields=bad_fields, rejection=rejection)
+    return (
+        _with_pieces(messages)
+        .withColumns(_read_fields(fields))
+        .withColumns({"field_count": field_count, "rejection": rejection})
+        .drop("_pieces")
     )
 
 
 def usable_records(messages: DataFrame) -> DataFrame:
     """The decoded delimited messages that are complete and have a post id."""
     return decode_records(messages).where(F.col("rejection").isNull())
+
+
+def repair_records(messages: DataFrame) -> DataFrame:
+    """Decode the messages that have too many fields because their text or description holds the delimiter.
+
+    The post's date shows how far its text reaches, and the remaining surplus is taken to lie in the author's
+    description. A message is returned only if it then has an id and all its numbers and dates can be read.
+    """
+    text, date, description = (RECORD.names.index(name) + 1 for name in ("text", "created_at", "user_description"))
+    surplus = F.size("_pieces") - len(RECORD)
+    is_date = F.transform(F.slice("_pieces", date, surplus + 1), lambda piece: parse_feed_date(piece).isNotNull())
+    in_text = F.col("_in_text")
+
+    def joined(start: Column | int, extra: Column) -> Column:
+        return F.array(F.array_join(F.slice("_pieces", start, extra + 1), RECORD_DELIMITER))
+
+    fields = F.concat(
+        F.slice("_pieces", 1, text - 1),
+        joined(text, in_text),
+        F.slice("_pieces", in_text + text + 1, description - text - 1),
+        joined(in_text + description, surplus - in_text),
+        F.slice("_pieces", surplus + description + 1, len(RECORD) - description),
+    )
+    return (
+        _with_pieces(messages)
+        .where(surplus > 0)
+        .withColumn("_in_text", evaluated_once(F.array_position(is_date, True).cast("int") - 1))
+        .where(in_text >= 0)
+        .withColumn("_fields", evaluated_once(fields))
+        .withColumns(_read_fields(F.col("_fields")))
+        .where(F.col("tweet_id").isNotNull() & (F.size("bad_fields") == 0))
+        .select(*messages.columns, *RECORD.names)
+    )
+
+
+def _with_pieces(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_pieces", evaluated_once(F.split(F.col("payload").cast("string"), RECORD_DELIMITER)))
+
+
+def _read_fields(fields: Column) -> dict[str, Column]:
+    """The typed value of each of a record's fields, and the names of the unreadable ones as ``bad_fields``."""
+    values, unreadable = {}, []
+    for position, field in enumerate(RECORD):
+        text = F.get(fields, position)
+        values[field.name] = read_field(text, field.dataType)
+        if field.dataType != STRING:
+            unreadable.append(F.when(values[field.name].isNull() & (text != NULL_FIELD), field.name))
+    return values | {"bad_fields": F.when(fields.isNotNull(), F.array_compact(F.array(*unreadable)))}

@@ -32,7 +32,7 @@ def record_payload() -> Column:
     return F.concat_ws(RECORD_DELIMITER, *(write_field(F.col(field.name), field.dataType) for field in RECORD))
 
 
-def status_as_post() -> Column:
+def status_as_post(**more_fields: Column) -> Column:
     """A status row as a struct in the shape of a JSON post."""
     profile = (f"author.{name}" for name in (*_PROFILE_TEXTS, *_PROFILE_COUNTS, "lang"))
     return F.struct(
@@ -44,6 +44,7 @@ def status_as_post() -> Column:
             timestamp_ms=F.unix_millis("created_at").cast("string"),
             user=F.struct(F.col("user_id").alias("id"), *profile, "retweet_count", "favorite_count"),
             entities=F.struct("hashtags"),
+            **more_fields,
         )
     )
 

@@ -28,21 +28,24 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     is_open = ~F.col("_settled")
     has_parent = F.col("parent").isNotNull()
-    pointers, figures = materialize_and_measure(
-        nodes.withColumns({"root": F.coalesce("parent", "node"), "depth": has_parent.cast("bigint"), "_settled": ~has_parent}),
-        open=F.count_if(is_open),
-    )
+    start = {"root": F.coalesce("parent", "node"), "depth": has_parent.cast("bigint"), "_settled": ~has_parent}
+    # Roots are left out of the join, so a pointer that finds no match has arrived.
+    jump = {
+        "root": F.coalesce("_next", "root"),
+        "depth": F.col("depth") + F.zeroifnull("_steps"),
+        "_settled": F.coalesce("_arrived", F.lit(True)),
+    }
+
+    pointers, figures = materialize_and_measure(nodes.withColumns(start), open=F.count_if(is_open))
     settled, open_before = [], None
     while figures["open"] not in (0, open_before):
         open_before = figures["open"]
-        ancestors = union_all([*settled, pointers]).select(
-            *scope, *named(root="node", _next="root", _steps="depth", _arrived="_settled")
-        )
+        ancestors = union_all([*settled, pointers]).where(has_parent)
+        ancestors = ancestors.select(*scope, *named(root="node", _next="root", _steps="depth", _arrived="_settled"))
         settled.append(pointers.where("_settled"))
         moving = pointers.where(is_open)
         for _ in range(_JUMPS_PER_PASS):
-            jump = {"root": F.col("_next"), "depth": F.col("depth") + F.col("_steps"), "_settled": F.col("_arrived")}
-            moving = skew_join(moving, ancestors, [*scope, "root"]).withColumns(jump).select(*pointers.columns)
+            moving = skew_join(moving, ancestors, [*scope, "root"], "left").withColumns(jump).select(*pointers.columns)
         pointers, figures = materialize_and_measure(moving, open=F.count_if(is_open))
 
     unless_cyclic = {name: F.when(F.col("_settled"), F.col(name)) for name in ("root", "depth")}

@@ -48,6 +48,13 @@ def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: tuple[Ag
     return salted.join(whole, [key, "_salt"], "left").select(*rows.columns, *totals)
 
 
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str, block: int = 10_000) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``. A long range is shared out among tasks."""
+    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(block))))
+    numbers = F.sequence("_block", F.least(F.col("_block") + block - 1, last))
+    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop("_block")
+
+
 def with_chunks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut ordered rows into consecutive pieces of about equal size, numbered in the column ``chunk``.
 

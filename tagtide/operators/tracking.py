@@ -5,11 +5,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import ColumnOrName, evaluated_once, named
+from tagtide.functions.columns import ColumnOrName, named
 from tagtide.functions.text import text_tags
 from tagtide.operators.skew import skew_join
 
 INLINE_LIMIT = 2_000
+_INLINE_ENTRY_BYTES = 1_000
 
 
 def parse_keyword_lines(lines: DataFrame) -> DataFrame:
@@ -60,13 +61,14 @@ class Keywords:
 
     def per_file(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """One row for each file that tracks a tag of a row's text: ``file_name`` and its ``matched`` tags."""
-        tagged = rows.withColumn("_tags", evaluated_once(text_tags(text)))
+        tagged = rows.withColumn("_tags", text_tags(text))
         if self._inline:
             per_file = (
                 F.struct(*named(file_name=F.lit(name), matched=_among("_tags", keywords)))
                 for name, keywords in self._inline.items()
             )
-            routed = tagged.select("*", F.inline(F.array(*per_file))).where(F.size("matched") > 0)
+            matches = F.filter(F.array(*per_file), lambda file: F.size(file["matched"]) > 0)
+            routed = tagged.withColumn("_match", F.explode(matches)).select(*rows.columns, "_match.*")
         else:
             matches = self._match_tag_sets(tagged, "_tags", self._entries.distinct(), "matched")
             routed = skew_join(tagged, matches, ["_tags"])
@@ -74,9 +76,11 @@ class Keywords:
 
     @cached_property
     def _inline(self) -> dict[str, list[str]] | None:
-        """The keywords of each file, or None if there are too many to put into a plan."""
-        entries = self._entries.limit(self._inline_limit + 1).collect()
-        if len(entries) > self._inline_limit:
+        """The keywords of each file, or None if they are too much to put into a plan."""
+        is_short = F.octet_length(F.concat("file_name", "keyword")) <= _INLINE_ENTRY_BYTES
+        bounded = self._entries.select(F.when(is_short, F.struct("file_name", "keyword")))
+        entries = [entry for (entry,) in bounded.limit(self._inline_limit + 1).collect()]
+        if len(entries) > self._inline_limit or None in entries:
             return None
         by_file: dict[str, list[str]] = {}
         for file_name, keyword in sorted(set(entries)):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
-from tagtide.jobs import indexing, producers
+from tagtide.jobs import flows, indexing
 from tagtide.plans.run import Run
 from tagtide.sinks.search_index import BulkFileIndex
 from tagtide.sinks.tables import Table
@@ -32,8 +32,8 @@ def feed_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "feed_to_search_index", ["statuses"])
     topic, quarantine = run.new_topic(), run.quarantine()
     index = BulkFileIndex(spark, run.path("index"), indexing.RECORD_DOCUMENT)
-    producers.publish_records(run.stream(), run.keyword_files(), topic, run.options("producer")).awaitTermination()
-    indexing.index_records(topic.read_stream(), index, quarantine, run.options("indexer")).awaitTermination()
+    flow = flows.fill_index(run.stream(), run.keyword_files(), topic, index, quarantine, run.options())
+    flow.consumer.awaitTermination()
     return indexing.account_for_records(topic.read(), quarantine.read(), index.read())
 
 

@@ -15,7 +15,7 @@ def classify_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     folder = ModelFolder(spark, new_folder(spark, "classify_automated_accounts"))
     accounts = materialize(bots.examples(read_posts(spark, data_dir), read_table(spark, data_dir, "account_labels")))
     folder.save(bots.train(accounts))
-    scored = bots.score(folder.load(), accounts)
+    scored = materialize(bots.score(folder.load(), accounts))
     folder.report(bots.quality(scored))
     return scored
 
@@ -39,7 +39,7 @@ def predict_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = materialize(retweets.examples(read_posts(spark, data_dir)))
     model = retweets.train(posts)
     folder.save(model)
-    scored = retweets.score(model, posts)
+    scored = materialize(retweets.score(model, posts))
     folder.report(retweets.quality(scored))
     return scored
 

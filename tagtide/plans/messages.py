@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs.monitors import WATCHED_PHRASES
+from tagtide.operators.decoding import repair_records
 from tagtide.reports import messages
 from tagtide.reports.schema_drift import schema_drift
 from tagtide.sources.tables import read_table
@@ -43,6 +44,11 @@ def validate_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.record_faults(read_table(spark, data_dir, "delimited_messages"))
 
 
+def repair_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that indexers must quarantine because a text holds the delimiter, recovered with all their fields."""
+    return repair_records(read_table(spark, data_dir, "delimited_messages")).drop("logged_at", "payload")
+
+
 def normalize_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of the delimited topic, written in mixed zones, as instants and as display text."""
     return messages.record_dates(read_table(spark, data_dir, "delimited_messages"))

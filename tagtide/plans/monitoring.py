@@ -65,7 +65,8 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = KeyedTable(spark, run.path("windows"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY)
     progress = ProgressLog(spark, run.path("progress"))
     counts = windowed.language_windows(replay.stream(), observed=True)
-    play(start_stream(counts, windows.upsert, stepwise(run.options()), "update"), replay, after_batch=progress.note)
+    options = replace(stepwise(run.options()), count_state=True)
+    play(start_stream(counts, windows.upsert, options, "update"), replay, after_batch=progress.note)
     progress.save()
     return progress.read().drop("query_id")
 
@@ -95,3 +96,8 @@ def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the feed was delivered in each hour, and how much was held back."""
     return health.feed_coverage(read_table(spark, data_dir, "statuses"), read_table(spark, data_dir, "feed_notices"))
+
+
+def feed_connection_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each connection to the feed, a summary of the limit, stall, deletion and scrub notices that it got."""
+    return health.connection_log(read_table(spark, data_dir, "feed_notices"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.functions.records import leading_id
-from tagtide.jobs import producers, windowed
+from tagtide.jobs import flows, producers, windowed
 from tagtide.operators.decoding import decode_posts, with_payload_text
 from tagtide.plans.run import Run
+from tagtide.sinks.tables import Table
 from tagtide.sources.text_files import read_captured_posts, write_capture_files
 
 
@@ -67,6 +68,7 @@ def migrate_delimited_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_language_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON flow from end to end: track statuses, publish them, and count the topic per language and window."""
     run = Run(spark, data_dir, "feed_to_language_windows", ["statuses"])
-    topic = run.new_topic()
-    producers.publish_posts(run.stream(), run.keyword_files(), topic, run.options("producer")).awaitTermination()
-    return run.completed(windowed.language_windows(topic.read_stream()))
+    counts = Table(spark, run.path("windows"), windowed.LANGUAGE_WINDOW)
+    flow = flows.count_languages(run.stream(), run.keyword_files(), run.new_topic(), counts.replace, run.options())
+    flow.consumer.awaitTermination()
+    return counts.read()

@@ -13,11 +13,10 @@ from tagtide.sources.replay import Replay, daily_slices, even_slices
 from tagtide.sources.tables import SCHEMAS, batch_bytes, read_table, stream_files, table_path
 from tagtide.sources.text_files import read_keyword_files, write_keyword_files
 from tagtide.sources.topics import FolderTopic
-from tagtide.streaming.runner import StreamOptions, start_stream
+from tagtide.streaming.runner import StreamOptions, start_sink, start_stream
 from tagtide.workspace import new_folder
 
-# Every state partition writes its own files in every batch, so a small input gets few of them.
-_BYTES_PER_STATE_PARTITION = 2**20
+_MEGABYTE = 2**20
 
 
 class Run:
@@ -34,10 +33,9 @@ class Run:
         """A path in this run's own folder."""
         return f"{self._folder}/{name}"
 
-    def options(self, stream: str = "main") -> StreamOptions:
-        """Options that run one of this run's streams to the end of its input. The same name resumes it."""
-        wanted = math.ceil(self._input_bytes / _BYTES_PER_STATE_PARTITION)
-        return StreamOptions(self.path(f"checkpoints/{stream}"), state_partitions=min(wanted, parallelism(self.spark)))
+    def options(self) -> StreamOptions:
+        """Options that run a stream to the end of its input, from this run's checkpoint."""
+        return StreamOptions(self.path("checkpoint"), state_partitions=self._state_partitions())
 
     def table(self, name: str | None = None) -> DataFrame:
         """An input as a table."""
@@ -72,9 +70,8 @@ class Run:
 
     def appended(self, rows: DataFrame) -> DataFrame:
         """Run a stream in append mode into a table, and return that."""
-        table = Table(self.spark, self.path("result"), rows.schema)
-        start_stream(rows, table.append, self.options()).awaitTermination()
-        return table.read()
+        start_sink(rows, "parquet", self.options(), path=self.path("result")).awaitTermination()
+        return self.spark.read.schema(rows.schema).parquet(self.path("result"))
 
     def upserted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run a stream in update mode into a keyed table, and return that. Calling this again resumes it."""
@@ -87,3 +84,9 @@ class Run:
         table = Table(self.spark, self.path("result"), rows.schema)
         start_stream(rows, table.replace, self.options(), "complete").awaitTermination()
         return table.read()
+
+    def _state_partitions(self) -> int:
+        """Each partition writes its own files in every batch, so there is one per MB only until all cores are busy."""
+        megabytes = math.ceil(self._input_bytes / _MEGABYTE)
+        wanted = max(min(megabytes, self.spark.sparkContext.defaultParallelism), megabytes // 32, 1)
+        return min(wanted, parallelism(self.spark))

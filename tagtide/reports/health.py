@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
@@ -61,7 +61,7 @@ def watermark_delays(messages: DataFrame, delay_minutes: Sequence[int] = CANDIDA
     by_lateness = arrivals.groupBy(F.ceil(elapsed("event_time", "newest_seen") / 60).alias("minutes_late"))
     by_lateness = by_lateness.agg(F.sum("count").alias("count"))
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     rows = (
@@ -72,6 +72,24 @@ def watermark_delays(messages: DataFrame, delay_minutes: Sequence[int] = CANDIDA
     return report.withColumn("late_share", F.try_divide("late_messages", "messages"))
 
 
+def connection_log(notices: DataFrame) -> DataFrame:
+    """What the feed told each connection: posts held back, stalls, deletions and scrubs. Repeated notices count once."""
+
+    def of_kind(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    figures = named(
+        first_notice=F.min("received_at"),
+        last_notice=F.max("received_at"),
+        withheld=F.greatest(F.max(of_kind("limit", F.col("withheld_total"))), F.lit(0)),
+        stalls=F.count_if(F.col("kind") == "stall"),
+        fullest_percent=F.max(of_kind("stall", F.col("percent_full"))),
+        deletions=F.count_if(F.col("kind") == "delete"),
+        scrubs=F.count_if(F.col("kind") == "scrub_geo"),
+    )
+    return notices.distinct().groupBy("connection_id").agg(*figures)
+
+
 def feed_coverage(statuses: DataFrame, notices: DataFrame) -> DataFrame:
     """Per hour, how many posts the feed delivered and held back, and how many connections stalled.
 

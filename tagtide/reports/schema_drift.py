@@ -15,7 +15,15 @@ from tagtide.schemas import POST, STRING
 _MARK = "s"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _OBJECT = T.MapType(STRING, STRING)
-_TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_INITIAL = {
+    _MARK: "string",
+    "9": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "{": "object",
+    "[": "array",
+}
 
 
 def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
@@ -28,14 +36,14 @@ def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
     declared = schema.names + [f"{outer}.{inner}" for outer, names in nested.items() for inner in names]
 
     marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_MARK}$1')
-    objects = messages.select("logged_at", evaluated_once(F.map_entries(parse_json(marked, _OBJECT))).alias("entries"))
-    outlines = [_outline(F.col("entries"), ""), *(_outline(_entries_of(name), f"{name}.") for name in nested)]
+    objects = messages.select("logged_at", evaluated_once(parse_json(marked, _OBJECT)).alias("top"))
+    outlines = F.transform(F.array("top", *(_object_under(F.col("top"), name) for name in nested)), _outline)
 
     # Messages come in few shapes, so the shapes are counted before their keys are looked at one by one.
-    shapes = objects.groupBy(F.array(*outlines).alias("outlines")).agg(
-        *named(messages=F.count("*"), first_logged=F.min("logged_at"))
-    )
-    fields = F.array_distinct(F.flatten(F.transform(F.array_compact("outlines"), _last_of_each_key)))
+    shapes = objects.groupBy(outlines.alias("outlines"))
+    shapes = shapes.agg(*named(messages=F.count("*"), first_logged=F.min("logged_at")))
+    prefixes = F.lit(["", *(f"{name}." for name in nested)])
+    fields = F.array_distinct(F.flatten(F.array_compact(F.zip_with("outlines", prefixes, _fields))))
     return (
         shapes.select(F.inline(fields), "messages", "first_logged")
         .groupBy("field_path", "json_type", F.col("field_path").isin(declared).alias("declared"))
@@ -43,28 +51,32 @@ def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
     )
 
 
-def _entries_of(name: str) -> Column:
-    """The entries of the object under a top-level key, or null if there is none."""
-    matches = F.filter("entries", lambda entry: entry["key"] == _MARK + name)
-    value = F.try_element_at(matches, F.lit(-1))["value"]
-    return F.map_entries(F.from_json(F.when(value.startswith("{"), value), _OBJECT))
+def _object_under(top: Column, name: str) -> Column:
+    """The object under the last top-level key of that name, or null if there is none."""
+    from_end = F.nullifzero(F.array_position(F.reverse(F.map_keys(top)), _MARK + name)).cast("int")
+    value = F.try_element_at(F.map_values(top), -from_end)
+    return F.from_json(F.when(value.startswith("{"), value), _OBJECT)
+
 
+def _outline(json_object: Column) -> Column:
+    """An object's keys and the first character of each value. Numbers all get a 9, and nulls an n."""
+    initials = F.transform(
+        F.map_values(json_object), lambda value: F.greatest(F.ascii(F.coalesce(value, F.lit("n"))), F.lit(ord("9")))
+    )
+    return F.struct(*named(keys=F.map_keys(json_object), initials=initials))
 
-def _outline(entries: Column, prefix: str) -> Column:
-    def describe(entry: Column) -> Column:
-        json_type = F.when(entry["value"].isNull(), "null")
-        for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-            json_type = json_type.when(entry["value"].startswith(character), name)
-        path = F.concat(F.lit(prefix), F.substr(entry["key"], F.lit(len(_MARK) + 1)))
-        return F.struct(*named(field_path=path, json_type=json_type.otherwise("number")))
 
-    return F.transform(entries, describe)
+def _fields(outline: Column, prefix: Column) -> Column:
+    """The path and the type of each key of an outline, leaving out those that come again later."""
+    keys = outline["keys"]
+    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry))
 
+    def describe(key: Column, initial: Column) -> Column:
+        path = F.concat(prefix, F.substr(key, F.lit(len(_MARK) + 1)))
+        return F.struct(*named(field_path=path, json_type=types[F.char(initial)]))
 
-def _last_of_each_key(outline: Column) -> Column:
-    def is_last(field: Column, index: Column) -> Column:
-        later_paths = F.slice(outline["field_path"], index + 2, F.size(outline))
-        return ~F.array_contains(later_paths, field["field_path"])
+    def is_last(_: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index])
 
-    has_repeats = F.size(F.array_distinct(outline["field_path"])) < F.size(outline)
-    return F.when(has_repeats, F.filter(outline, is_last)).otherwise(outline)
+    fields = F.zip_with(keys, outline["initials"], describe)
+    return F.when(F.array_distinct(keys) == keys, fields).otherwise(F.filter(fields, is_last))

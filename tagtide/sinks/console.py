@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.streaming.runner import cached
+from tagtide.workspace import cached
 
 PREVIEW_ROWS = 10
 

@@ -1,11 +1,11 @@
 """Search indexes that keep one document per id.
 
 Each document carries the ``logPosition`` of the message it was made from, and the greatest position wins.
-Messages that are replayed or come out of order therefore never push out a newer document.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from tagtide.sinks.tables import Table
 LOG_POSITION = struct(loggedAt=TIMESTAMP, partitionId=LONG, logOffset=LONG)
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-_VERSION_TYPE = "external_gte"
 
 
 def log_position() -> Column:
@@ -28,10 +27,6 @@ def log_position() -> Column:
     return F.struct(*position).alias("logPosition")
 
 
-def _version() -> Column:
-    return F.unix_micros("logPosition.loggedAt")
-
-
 @dataclass(frozen=True)
 class DocumentType:
     """The fields of an index's documents, and which of them is the id."""
@@ -45,7 +40,10 @@ class DocumentType:
 
 
 class BulkFileIndex:
-    """An offline index: a folder of files that can be posted to Elasticsearch's bulk endpoint as they are."""
+    """An offline index: a folder of files that can be posted to Elasticsearch's bulk endpoint as they are.
+
+    Messages that are replayed or come out of order never push out a newer document.
+    """
 
     def __init__(self, spark: SparkSession, path: str, document_type: DocumentType):
         self._lines = Table(spark, path, "value string", file_format="text")
@@ -72,53 +70,47 @@ class BulkFileIndex:
 
     def _bulk_lines(self, documents: DataFrame) -> DataFrame:
         target = named(
-            _id=F.col(self._type.id_field).cast("string"), version=_version(), version_type=F.lit(_VERSION_TYPE)
+            _id=F.col(self._type.id_field).cast("string"), version=F.unix_micros("logPosition.loggedAt"), version_type=F.lit("external_gte")
         )
         action = F.to_json(F.struct(F.struct(*target).alias("index")))
         return documents.select(F.concat_ws("\n", action, F.to_json(F.struct("*"), _JSON_OPTIONS)).alias("value"))
 
 
 class ElasticsearchIndex:
-    """A live index, reached through the Elasticsearch connector for Spark.
+    """A live index, reached through the Elasticsearch connector for Spark, which ``options`` are passed on to.
 
-    The server orders versions by one number, the arrival time. Of two messages that arrived at the same
-    instant but fall into different batches, the later batch wins.
+    Log positions decide within a batch. Between batches the later write wins, so replay a topic to its end.
     """
 
     FORMAT = "org.elasticsearch.spark.sql"
 
-    def __init__(self, spark: SparkSession, nodes: str, name: str, document_type: DocumentType):
+    def __init__(self, spark: SparkSession, document_type: DocumentType, options: Mapping[str, str]):
         self._spark = spark
-        self._location = {"es.nodes": nodes, "es.resource": name}
         self._type = document_type
-
-    def write_options(self) -> dict[str, str]:
-        """The connector options that make a write an upsert in which older versions lose."""
-        return {
-            **self._location,
+        arrays = (field.name for field in document_type.schema if isinstance(field.dataType, T.ArrayType))
+        self._options = {
             "es.index.auto.create": "true",
-            "es.mapping.id": self._type.id_field,
-            "es.mapping.version": "indexVersion",
-            "es.mapping.version.type": _VERSION_TYPE,
-            "es.mapping.exclude": "indexVersion",
+            "es.mapping.id": document_type.id_field,
+            "es.read.field.as.array.include": ",".join(arrays),
+            **options,
         }
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
         """Index documents under their ids. Writing a batch again is harmless, so its name is not needed."""
-        versioned = self._type.newest(documents).withColumn("indexVersion", _version())
-        versioned.write.format(self.FORMAT).options(**self.write_options()).mode("append").save()
+        self._type.newest(documents).write.format(self.FORMAT).options(**self._options).mode("append").save()
 
     def read(self) -> DataFrame:
         """The current document of each id."""
-        return self._spark.read.format(self.FORMAT).schema(self._type.schema).options(**self._location).load()
+        return self._spark.read.format(self.FORMAT).schema(self._type.schema).options(**self._options).load()
 
 
 SearchIndex = BulkFileIndex | ElasticsearchIndex
 
 
 def open_index(spark: SparkSession, address: str, document_type: DocumentType) -> SearchIndex:
-    """The index at ``es://host:port/name``, or the folder of bulk files at any other address."""
+    """The index at ``es://host:port/name?option=value``, or the folder of bulk files at any other address."""
     parts = urlsplit(address)
-    if parts.scheme == "es":
-        return ElasticsearchIndex(spark, parts.netloc, parts.path.lstrip("/"), document_type)
-    return BulkFileIndex(spark, address, document_type)
+    if parts.scheme != "es":
+        return BulkFileIndex(spark, address, document_type)
+    options = {"es.nodes": parts.netloc, "es.resource": parts.path.lstrip("/"), **dict(parse_qsl(parts.query))}
+    return ElasticsearchIndex(spark, document_type, options)

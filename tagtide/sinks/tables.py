@@ -61,10 +61,10 @@ class Table:
 
     def read_commits(self, folders: list[str]) -> DataFrame:
         """The rows of some commits, with a ``commit`` column that sorts in the order of writing."""
-        reader = self.spark.read.format(self._file_format).schema(extend(self.schema, commit=STRING))
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.load(folders).select(*self.schema.names, "commit")
+        schema = extend(self.schema, commit=STRING)
+        if not folders:
+            return self.spark.range(0).select().to(schema)
+        return self.spark.read.load(folders, self._file_format, schema, basePath=self.path).select(*schema.names)
 
     def next_commit_number(self) -> int:
         """The number that the next write will get, counting from 0."""

@@ -5,9 +5,11 @@ job runs unchanged on either.
 """
 
 import json
-from dataclasses import dataclass
+import zlib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ class FolderTopic:
             return messages
         if checkpoint is None:
             raise ValueError("a start other than the earliest needs the stream's checkpoint")
-        pinned = Table(self.spark, f"{checkpoint}/start/{self.name}", OFFSETS)
+        pinned = Table(self.spark, f"{checkpoint}/start/{zlib.crc32(self.path.encode())}", OFFSETS)
         if not pinned.live_commits():
             pinned.replace(self._offsets_at(start))
         unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
@@ -105,10 +107,14 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, reached through Spark's Kafka connector. Each batch is published at least once.
 
-    ``group`` prefixes the id of the consumer group, ``batch_size`` and ``linger_ms`` tune the producers, and
-    ``partitions`` is the number of the topic's partitions, which only :meth:`read_streams` has to know.
+    ``group``                      prefixes the id of the consumer group.
+    ``batch_size``, ``linger_ms``  tune the producers.
+    ``partitions``                 how many the topic has. Needed to divide them, or to start at stored offsets.
+    ``options``                    are passed on to the connector, such as ``minPartitions`` or security settings.
     """
 
+    FORMAT = "kafka"
+
     spark: SparkSession
     brokers: str
     name: str
@@ -116,6 +122,7 @@ class KafkaTopic:
     batch_size: int | None = None
     linger_ms: int | None = None
     partitions: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> "KafkaTopic":
         """Nothing to do: brokers create a topic on first use, or their operators do."""
@@ -123,7 +130,7 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return self._as_messages(self.spark.read.format("kafka").options(**self.read_options(EARLIEST)).load())
+        return self._as_messages(self.spark.read.format(self.FORMAT).options(**self.read_options(EARLIEST)).load())
 
     def read_stream(self, start: Start = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The messages from ``start`` on. The connector pins the start in the checkpoint by itself."""
@@ -142,12 +149,15 @@ class KafkaTopic:
         """Publish each row's ``payload``. Rows with a ``topic`` column go to ``<name>.<topic>``."""
         topic = F.concat(F.lit(f"{self.name}."), "topic") if "topic" in rows.columns else F.lit(self.name)
         messages = rows.select(*named(topic=topic, value=F.col("payload").cast("binary")))
-        messages.write.format("kafka").options(**self.write_options()).mode("append").save()
+        messages.write.format(self.FORMAT).options(**self.write_options()).mode("append").save()
 
     def read_options(self, start: Start, partitions: range | None = None) -> dict[str, str]:
         """The connector's options for reading the whole topic, or only some ``partitions``."""
-        options = {"kafka.bootstrap.servers": self.brokers}
-        options |= {"assign": json.dumps({self.name: list(partitions)})} if partitions else {"subscribe": self.name}
+        options = {"kafka.bootstrap.servers": self.brokers, **self.options}
+        if partitions:
+            options["assign"] = json.dumps({self.name: list(partitions)})
+        else:
+            options["subscribe"] = self.name
         if self.group:
             options["groupIdPrefix"] = self.group
         if isinstance(start, datetime):
@@ -166,7 +176,7 @@ class KafkaTopic:
             "kafka.batch.size": self.batch_size,
             "kafka.linger.ms": self.linger_ms,
         }
-        return {key: str(value) for key, value in options.items() if value is not None}
+        return {key: str(value) for key, value in options.items() if value is not None} | dict(self.options)
 
     def _stored_offsets(self, offsets: DataFrame, partitions: range | None) -> dict[int, int]:
         """One offset for each partition that is read. The connector takes -2 for a partition's beginning."""
@@ -175,7 +185,7 @@ class KafkaTopic:
         return {partition: stored.get(partition, -2) for partition in wanted}
 
     def _stream(self, options: dict[str, str]) -> DataFrame:
-        return self._as_messages(self.spark.readStream.format("kafka").options(**options).load())
+        return self._as_messages(self.spark.readStream.format(self.FORMAT).options(**options).load())
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
@@ -187,8 +197,8 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str, **kafka_settings) -> Topic:
-    """The topic at ``kafka://host:port/name``, or the folder at any other address."""
+    """The topic at ``kafka://host:port/name?option=value``, or the folder at any other address."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), **kafka_settings)
+        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options=dict(parse_qsl(parts.query)), **kafka_settings)
     return FolderTopic(spark, address)

@@ -13,7 +13,7 @@ from tagtide.operators.skew import salt
 HOT_KEY_SALTS = 64
 
 # A time cell is this many times as long as the join's bound, so few rows reach into two cells.
-_BOUNDS_PER_CELL = 4
+_BOUNDS_PER_CELL = 8
 
 
 @dataclass(frozen=True)

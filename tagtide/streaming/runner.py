@@ -1,14 +1,15 @@
 """Starting streams: cadence, checkpoint, state store and the function that receives each batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide import files
 from tagtide.session import temporary_settings
+from tagtide.workspace import cached
 
 LIVE_INTERVAL = "3 seconds"
 
@@ -30,6 +31,8 @@ _MOUNTED_DISK_DEFAULTS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -39,12 +42,14 @@ class StreamOptions:
     ``interval``          the time between batches. None reads what is there and then stops.
     ``state_partitions``  how many ways the state is split. The first start fixes it for good.
     ``idle_batches``      whether to run a batch without input when the watermark has moved.
+    ``count_state``       whether progress reports count the rows of the state, at a read for every write.
     """
 
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
     idle_batches: bool = True
+    count_state: bool = False
 
 
 def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mode: str = "append") -> StreamingQuery:
@@ -53,31 +58,20 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
     In ``append`` mode a batch holds rows that will not change any more, in ``update`` mode the rows that
     changed, and in ``complete`` mode the whole result. Only complete mode ignores the watermark.
     """
-    spark = rows.sparkSession
+    context = rows.sparkSession.sparkContext
 
     def write_batch(batch_rows: DataFrame, batch_id: int) -> None:
-        # Batch ids start over with every new checkpoint, and so does the query's id.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch_rows, f"{query_id}-{batch_id}")
+        # Batch ids start over with every new checkpoint, but the query then has a new id.
+        write(batch_rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", options.checkpoint).trigger(**trigger)
-    # A stream copies the session's settings as it starts, so they can be put back at once.
-    with temporary_settings(spark, _stream_settings(spark, options)):
-        return writer.foreachBatch(write_batch).start()
+    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch), options)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several outputs read it, so that it is fetched and decoded only once."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def start_sink(
+    rows: DataFrame, sink: str, options: StreamOptions, mode: str = "append", **sink_options
+) -> StreamingQuery:
+    """Start a stream into a sink that Spark knows by name, such as ``parquet``, ``console`` or ``memory``."""
+    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).format(sink).options(**sink_options), options)
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:
@@ -91,11 +85,17 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
     return write
 
 
-def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if files.is_local(spark, options.checkpoint) else {})
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     if not options.idle_batches:
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    return settings
+    if not options.count_state:
+        settings["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    with _STARTING, temporary_settings(spark, settings):
+        return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()

@@ -1,7 +1,9 @@
-"""Working folders and intermediate tables, in storage that outlives any executor."""
+"""Working folders and intermediate results, kept in ways that outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,3 +40,16 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     """Materialize ``rows``, and also return the values of ``aggregates`` over them."""
     stored = materialize(rows)
     return stored, stored.agg(*named(**aggregates)).first().asDict()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while the block reads them several times. Lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

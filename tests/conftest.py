@@ -54,4 +54,4 @@ def data_dir(request):
 
 @pytest.fixture
 def options(tmp_path):
-    return StreamOptions(str(tmp_path / "checkpoint"), state_partitions=2)
+    return StreamOptions(str(tmp_path / "checkpoint"), state_partitions=2, count_state=True)

@@ -16,6 +16,12 @@ from tagtide.sources.tables import SCHEMAS, table_path
 
 NEW_YEAR = datetime(2019, 1, 1)
 
+# The post and its author are made up for the tests.
+RECORD_TEXT = (
+    "7 !& hello #ai !& 2 !& 3 !& null !& en !& Wed Oct 10 20:19:24 UTC 2018 !& -1 !& -1 !& "
+    "42 !& Sam !& null !&  !& Oslo !& 150 !& 20 !& 5 !& 900 !& Mon Jan 01 00:00:00 PST 2018"
+)
+
 
 def at(minutes=0.0, seconds=0.0):
     """A time that long after the start of 2019."""

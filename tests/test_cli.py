@@ -3,6 +3,7 @@
 import pytest
 
 from tagtide.cli import main
+from tagtide.cli.commands import CONSUMERS
 from tagtide.jobs import archive, indexing, windowed
 from tagtide.plans import sql
 from tagtide.sinks.search_index import BulkFileIndex
@@ -45,6 +46,8 @@ def test_language_windows_into_a_table_with_a_progress_log(spark, command, publi
         ("consume big-data-texts --source @/topic", '{"text":"#Tide big data"}'),
         ("monitor --source @/topic --streams 3 --output @/out", ": 1 rows"),
         ("tail @/topic --group team", '"topic":"topic"'),
+        ("keyword-windows --source @/topic --keywords @/keywords.txt --mode update", '"keyword":"reef","count":1'),
+        ("tail @/topic --contains Intelligence", ": 1 rows"),
         ("tail @/topic --start 2999-01-01", ": 0 rows"),
     ],
 )
@@ -53,6 +56,29 @@ def test_commands_that_print(command, published, capsys, line, shown):
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        *(f"consume {name} --source JSON --sink @/out" for name in CONSUMERS),
+        "unite --source JSON --delimited RECORDS --sink @/out",
+        "compare --source JSON --delimited RECORDS --sink @/out",
+        "reply-pairs --feed STATUSES --sink @/out",
+        "watch batches --source JSON --output @/out",
+        "watch silences --source JSON --output @/out",
+        "top-hashtags hourly --source JSON --output @/out",
+        "top-hashtags overall --source JSON --output @/out",
+        "publish --format routed --feed STATUSES --keywords @/keywords.txt --topic @/out",
+        "language-flow --feed STATUSES --keywords @/keywords.txt --topic @/topic --sink @/out",
+        "index-flow --feed STATUSES --keywords @/keywords.txt --topic @/topic --index @/index --quarantine @/out",
+    ],
+)
+def test_commands_that_fill_a_table(spark, command, tmp_path, awkward_dir, line):
+    for placeholder, table in [("JSON", "json_messages"), ("RECORDS", "delimited_messages"), ("STATUSES", "statuses")]:
+        line = line.replace(placeholder, table_path(awkward_dir, table))
+    command(f"{line} --once")
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_statuses_travel_through_both_formats_to_an_index_and_an_archive(spark, command, tmp_path, awkward_dir):
     command(f"publish --format delimited --feed {table_path(awkward_dir, 'statuses')} --keywords @/keywords.txt --topic @/old --once")
     command("index --format delimited --source @/old --index @/index --quarantine @/bad --once")

@@ -86,6 +86,12 @@ def test_results_do_not_depend_on_where_chunks_are_cut(spark, plan, data_dir, ma
     assert_same_rows(rows_of(plan(spark, data_dir)), run_sql(data_dir, sql.statement(plan.__name__))[1])
 
 
+def test_a_range_is_listed_whole_across_blocks(spark):
+    ranges = [(1, 1), (2, 4), (5, 12)]
+    result = skew.explode_range(frame(spark, ranges, "first int, last int"), F.col("first"), F.col("last"), "n", block=3)
+    assert sorted(rows_of(result)) == [(first, last, n) for first, last in ranges for n in range(first, last + 1)]
+
+
 def test_frequent_values_are_few_and_include_the_hot_one(spark):
     values = spark.range(30_000).select(F.expr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END").alias("key"))
     found = skew.frequent_values(values, "key")

@@ -7,19 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import basic, encoding
-from tagtide.operators.decoding import decode_posts, decode_records, decode_timed_posts, usable_records
+from tagtide.operators.decoding import decode_records, decode_timed_posts, repair_records, usable_records
 from tagtide.operators.tracking import INLINE_LIMIT, Keywords
 from tagtide.schemas import RECORD
 from tagtide.sources.tables import read_table
 from tagtide.streaming.windows import Windows, window_counts
-from tests.helpers import assert_same_rows, at, dicts_of, frame, messages, post_json, rows_of, values_of
+from tests.helpers import RECORD_TEXT, assert_same_rows, at, dicts_of, frame, messages, post_json, rows_of, values_of
 
 LANGUAGE = "post.user.lang"
 FOLLOWERS = "post.user.followers_count"
-RECORD_TEXT = (
-    "7 !& hello #ai !& 2 !& 3 !& null !& en !& Wed Oct 10 20:19:24 UTC 2018 !& -1 !& -1 !& 42 !& Sam !& null !&  !& "
-    "Oslo !& 150 !& 20 !& 5 !& 900 !& Mon Jan 01 00:00:00 PST 2018"
-)
 
 
 @pytest.fixture
@@ -125,6 +121,22 @@ def test_decoding_a_record_undoes_encoding_it(spark, data_dir):
     assert_same_rows(rows_of(again, *RECORD.names), rows_of(records))
 
 
+def test_delimiters_in_text_and_description_are_put_back(spark):
+    stray = RECORD_TEXT.replace("hello", "1 !&  !& 2").replace("Sam !& null", "Sam !& a !& b")
+    beyond_repair = [stray.replace("Wed Oct 10", "some day"), stray.replace("150", "many"), stray.replace("7 !&", "null !&")]
+    repaired = repair_records(messages(spark, [stray, RECORD_TEXT, None, "", *beyond_repair]))
+    assert rows_of(repaired, "text", "retweet_count", "user_description", "user_location") == [("1 !&  !& 2 #ai", 3, "a !& b", "Oslo")]
+
+
+def test_repairing_undoes_the_encoding_of_statuses_that_hold_the_delimiter(spark, sample_dir):
+    records = encoding.statuses_as_records(read_table(spark, sample_dir, "statuses"))
+    broken = records.where(F.concat_ws("", "text", "user_description").contains(" !& "))
+    repaired = repair_records(records.select(encoding.record_payload().alias("payload")))
+    fields = [name for name in RECORD.names if name != "created_at"]
+    assert not broken.isEmpty()
+    assert_same_rows(rows_of(repaired, *fields), rows_of(broken, *fields))
+
+
 def test_a_migrated_record_keeps_every_field_that_both_formats_have(spark):
     (payload,) = values_of(decode_records(messages(spark, [RECORD_TEXT])), F.to_json(encoding.record_as_post()))
     counts = {"followers_count": 150, "friends_count": 20, "favourites_count": 5, "retweet_count": 3, "favorite_count": 2}

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tagtide.plans import authors, consuming, hashtags, monitoring, sql, windows
+from tagtide.plans import authors, consuming, hashtags, messages, monitoring, sql, windows
 from tests import awkward_tables, brute_force
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, at, dicts_of, rows_of, run_sql, select
@@ -36,6 +36,18 @@ def test_bounded_deduplication_drops_only_what_is_behind_the_watermark(spark, da
     assert sorted(row[:2] for row in result) == sorted({post[:2] for post in kept})
 
 
+def test_repaired_records_agree_with_the_json_copies_of_their_posts(spark, large_sample_dir):
+    query = "SELECT id, (text, doc ->> '$.user.description') FROM json_posts WHERE user_id IS NOT NULL"
+    copies = grouped(select(large_sample_dir, "json_posts", query))
+    repaired = rows_of(messages.repair_delimited_records(spark, large_sample_dir), "tweet_id", "text", "user_description")
+    ((too_long,),) = select(large_sample_dir, "split_messages", "SELECT count(*) FROM split_messages WHERE len(f) > 19")
+    # On the delimited topic, some texts are cut off with an ellipsis and some have an extra word in front.
+    comparable = [row for row in repaired if row[0] in copies and not row[1].endswith("…")]
+    assert len(repaired) >= 0.9 * too_long and comparable
+    for post_id, text, description in comparable:
+        assert copies[post_id] & {(text, description), (text.partition(" !& ")[2], description)}
+
+
 def test_no_typo_candidate_is_missed(spark, data_dir):
     posts = Counter(tag for (tag,) in select(data_dir, "current_posts", "SELECT unnest(tags) FROM current_posts"))
     keywords = {keyword for (keyword,) in select(data_dir, "keywords", "FROM keywords")}

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tagtide.jobs import indexing
 from tagtide.operators.decoding import decode_records, decode_timed_posts
 from tagtide.sinks.console import Console
-from tagtide.sinks.search_index import BulkFileIndex, ElasticsearchIndex, open_index
+from tagtide.sinks.search_index import BulkFileIndex
 from tagtide.sinks.tables import KeyedTable, Table
-from tests.helpers import assert_same_rows, frame, messages, post_json, rows_of
-from tests.test_operators import RECORD_TEXT
+from tests.helpers import RECORD_TEXT, assert_same_rows, frame, messages, post_json, rows_of
 
 PAIR = "key string, value bigint"
 
@@ -87,13 +86,6 @@ def test_replayed_messages_do_not_push_out_newer_documents(spark, tmp_path):
         index.compact()
 
 
-def test_a_live_index_is_created_and_versioned_by_id(spark):
-    index = open_index(spark, "es://search.example:9200/posts", indexing.RECORD_DOCUMENT)
-    assert isinstance(index, ElasticsearchIndex)
-    wanted = {"es.nodes": "search.example:9200", "es.resource": "posts", "es.index.auto.create": "true", "es.mapping.id": "tweetId"}
-    assert wanted.items() <= index.write_options().items()
-
-
 def test_the_console_shows_the_size_and_ten_rows_of_each_batch(spark):
     shown = []
     for batch, size in enumerate([25, 3]):

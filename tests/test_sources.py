@@ -1,5 +1,3 @@
-import json
-from datetime import UTC
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +9,10 @@ from tagtide.schemas import STATUS
 from tagtide.sinks.tables import Table
 from tagtide.sources.tables import read_keywords, stream_files, table_path
 from tagtide.sources.text_files import read_captured_posts, read_keyword_files
-from tagtide.sources.topics import LATEST, OFFSETS, FolderTopic, open_topic
+from tagtide.sources.topics import LATEST, FolderTopic
 from tagtide.streaming.runner import start_stream
 from tagtide.workspace import new_folder
-from tests.helpers import assert_same_rows, at, frame, publish, rows_of, values_of
+from tests.helpers import assert_same_rows, frame, publish, rows_of, values_of
 
 
 @pytest.fixture
@@ -77,25 +75,6 @@ def test_capture_files_read_alike_as_a_table_and_as_a_stream(spark, tmp_path, op
         assert_same_rows(rows_of(posts, "id"), [(1,), (2,), (3,), (None,)])
 
 
-def test_kafka_consumer_options(spark):
-    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/posts", group="team", partitions=4)
-    assert topic.read_options(LATEST) == {
-        "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
-        "subscribe": "posts",
-        "groupIdPrefix": "team",
-        "startingOffsets": "latest",
-    }
-    assert topic.read_options(at().replace(tzinfo=UTC))["startingTimestamp"] == "1546300800000"
-    resumed = topic.read_options(frame(spark, [(0, 5), (1, 9)], OFFSETS), range(1, 4, 2))
-    assert json.loads(resumed["assign"]) == {"posts": [1, 3]}
-    assert json.loads(resumed["startingOffsets"]) == {"posts": {"1": 9, "3": -2}}
-
-
-def test_kafka_producer_options(spark):
-    topic = open_topic(spark, "kafka://a.example:9092/posts", batch_size=16384, linger_ms=0)
-    assert topic.write_options() == {"kafka.bootstrap.servers": "a.example:9092", "kafka.batch.size": "16384", "kafka.linger.ms": "0"}
-
-
 def session_stub(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
 
