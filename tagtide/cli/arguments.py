@@ -21,7 +21,9 @@ def build_parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(job: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command = subparsers.add_parser(
+            job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         command.set_defaults(job=job)
         for add_group in (*groups, _stream, _session):
             add_group(command)
@@ -38,7 +40,9 @@ def build_parser() -> ArgumentParser:
     add(commands.compare, _source, _delimited_source, _sink)
 
     command = add(commands.reply_pairs, _feed, _sink)
-    command.add_argument("--watermark", help="how late a post may arrive (default: any time, with growing state)")
+    command.add_argument(
+        "--watermark", help="how late a post may arrive (default: any time, with growing state)"
+    )
 
     command = add(commands.monitor, _source, _output)
     command.add_argument("--streams", type=int, default=1)
@@ -46,7 +50,9 @@ def build_parser() -> ArgumentParser:
 
     command = add(commands.tail, _subscription)
     command.add_argument("topics", nargs="+", metavar="TOPIC")
-    command.add_argument("--contains", metavar="TEXT", help="show only the messages that hold this text")
+    command.add_argument(
+        "--contains", metavar="TEXT", help="show only the messages that hold this text"
+    )
 
     add(commands.watch, _source, _output).add_argument("subject", choices=commands.WATCHERS)
     add(commands.top_hashtags, _source, _output).add_argument("span", choices=commands.TRENDS)
@@ -66,7 +72,11 @@ def build_parser() -> ArgumentParser:
     command = subparsers.add_parser("run", help="Run a plan over a folder of stored tables.")
     command.add_argument("plan", choices=all_plans(), metavar="PLAN")
     command.add_argument("--data", required=True, metavar="FOLDER")
-    command.add_argument("--output", metavar="FOLDER", help="a new folder for the result (default: show its first rows)")
+    command.add_argument(
+        "--output",
+        metavar="FOLDER",
+        help="a new folder for the result (default: show its first rows)",
+    )
     _session(command)
     return parser
 
@@ -98,7 +108,11 @@ def _stream(command: ArgumentParser) -> None:
 
 
 def _subscription(command: ArgumentParser) -> None:
-    command.add_argument("--start", type=start_position, help="earliest, latest or a time (default: latest, or earliest with --once)")
+    command.add_argument(
+        "--start",
+        type=start_position,
+        help="earliest, latest or a time (default: latest, or earliest with --once)",
+    )
     command.add_argument("--group", help="the prefix of the Kafka consumer group")
     command.add_argument("--partitions", type=int, help="how many the Kafka topic has")
 
@@ -119,7 +133,12 @@ def _target(command: ArgumentParser) -> None:
 
 
 def _feed(command: ArgumentParser) -> None:
-    command.add_argument("--feed", required=True, metavar="FOLDER", help="statuses as Parquet, or JSON lines to publish raw")
+    command.add_argument(
+        "--feed",
+        required=True,
+        metavar="FOLDER",
+        help="statuses as Parquet, or JSON lines to publish raw",
+    )
 
 
 def _keywords(command: ArgumentParser) -> None:
@@ -134,7 +153,9 @@ def _windows(command: ArgumentParser) -> None:
 
 
 def _sink(command: ArgumentParser) -> None:
-    command.add_argument("--sink", default=commands.CONSOLE, help="a table's folder (default: %(default)s)")
+    command.add_argument(
+        "--sink", default=commands.CONSOLE, help="a table's folder (default: %(default)s)"
+    )
 
 
 def _output(command: ArgumentParser) -> None:

@@ -7,7 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.jobs import archive, authors, consumers, flows, indexing, monitors, pairing, producers, trends, windowed
+from tagtide.jobs import (
+    archive,
+    authors,
+    consumers,
+    flows,
+    indexing,
+    monitors,
+    pairing,
+    producers,
+    trends,
+    windowed,
+)
 from tagtide.jobs.windowed import LANGUAGE_WINDOW, LANGUAGE_WINDOW_KEY
 from tagtide.operators.basic import filter_payload, union_all
 from tagtide.schemas import STATUS
@@ -40,8 +51,12 @@ CONSUMERS = {
     "recent-unique-posts": Consumer(consumers.recent_unique_posts),
     "count-by-language": Consumer(consumers.messages_per_language, "complete"),
     "followers-min-max": Consumer(consumers.follower_extremes, "complete"),
-    "count-by-followers": Consumer(consumers.messages_per_follower_count, "update", ["followers_count"]),
-    "unique-language-windows": Consumer(windowed.unique_language_windows, "update", LANGUAGE_WINDOW_KEY),
+    "count-by-followers": Consumer(
+        consumers.messages_per_follower_count, "update", ["followers_count"]
+    ),
+    "unique-language-windows": Consumer(
+        windowed.unique_language_windows, "update", LANGUAGE_WINDOW_KEY
+    ),
     "author-windows": Consumer(windowed.author_windows, "update", LANGUAGE_WINDOW_KEY),
     "client-windows": Consumer(windowed.client_windows, "update", ["window_start", "client"]),
     "influential-windows": Consumer(windowed.influential_windows, "update", ["window_start"]),
@@ -50,7 +65,11 @@ CONSUMERS = {
     "flood-alerts": Consumer(authors.flood_alerts, "update", ["window_start", "user_id"]),
 }
 
-STATUS_PRODUCERS = {"json": producers.publish_posts, "delimited": producers.publish_records, "routed": producers.route_posts}
+STATUS_PRODUCERS = {
+    "json": producers.publish_posts,
+    "delimited": producers.publish_records,
+    "routed": producers.route_posts,
+}
 INDEXERS = {
     "json": (indexing.index_posts, indexing.POST_DOCUMENT),
     "delimited": (indexing.index_records, indexing.RECORD_DOCUMENT),
@@ -62,22 +81,30 @@ TRENDS = {"hourly": trends.Leaderboard, "overall": trends.HeavyHashtags}
 def publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the feed's posts that carry a tracked hashtag."""
     if args.format == "raw":
-        producer, feed = producers.publish_raw_posts, read_capture_lines(spark, args.feed, streaming=True)
+        producer, feed = (
+            producers.publish_raw_posts, read_capture_lines(spark, args.feed, streaming=True)
+        )
     else:
         producer, feed = STATUS_PRODUCERS[args.format], _statuses(spark, args)
-    return producer(feed, read_keyword_files(spark, args.keywords), _target(spark, args), _options(args))
+    return producer(
+        feed, read_keyword_files(spark, args.keywords), _target(spark, args), _options(args)
+    )
 
 
 def migrate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Republish a delimited topic as JSON."""
     quarantine = Quarantine(spark, args.quarantine)
-    return producers.migrate_records(_messages(spark, args), _target(spark, args), quarantine, _options(args))
+    return producers.migrate_records(
+        _messages(spark, args), _target(spark, args), quarantine, _options(args)
+    )
 
 
 def language_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count a JSON topic per user language in sliding event-time windows."""
     windows = Windows(args.window, args.slide)
-    counts = windowed.language_windows(_messages(spark, args), windows, args.watermark, observed=True)
+    counts = windowed.language_windows(
+        _messages(spark, args), windows, args.watermark, observed=True
+    )
     return _start_into_sink(counts, args, args.mode, LANGUAGE_WINDOW_KEY)
 
 
@@ -97,19 +124,25 @@ def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def unite(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Unite the posts of a JSON topic and of a delimited topic."""
-    posts = consumers.posts_of_both_formats(_messages(spark, args), _messages(spark, args, args.delimited))
+    posts = consumers.posts_of_both_formats(
+        _messages(spark, args), _messages(spark, args, args.delimited)
+    )
     return _start_into_sink(posts, args)
 
 
 def compare(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Find the posts of a delimited topic that are missing or differ on a JSON topic."""
-    comparison = pairing.compare_topics(_messages(spark, args, args.delimited), _messages(spark, args))
+    comparison = pairing.compare_topics(
+        _messages(spark, args, args.delimited), _messages(spark, args)
+    )
     return _start_into_sink(comparison, args)
 
 
 def reply_pairs(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pair the feed's posts with their prompt replies."""
-    pairs = pairing.reply_pairs(_statuses(spark, args), _statuses(spark, args), watermark=args.watermark)
+    pairs = pairing.reply_pairs(
+        _statuses(spark, args), _statuses(spark, args), watermark=args.watermark
+    )
     return _start_into_sink(pairs, args)
 
 
@@ -131,7 +164,9 @@ def tail(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of a JSON topic's batch quality, or of what it takes to find the topic's silences."""
-    return start_stream(_messages(spark, args), WATCHERS[args.subject](spark, args.output).write, _options(args))
+    return start_stream(
+        _messages(spark, args), WATCHERS[args.subject](spark, args.output).write, _options(args)
+    )
 
 
 def top_hashtags(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -143,19 +178,25 @@ def index(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep one search document for each post of a topic."""
     indexer, document_type = INDEXERS[args.format]
     search_index = open_index(spark, args.index, document_type)
-    return indexer(_messages(spark, args), search_index, Quarantine(spark, args.quarantine), _options(args))
+    return indexer(
+        _messages(spark, args), search_index, Quarantine(spark, args.quarantine), _options(args)
+    )
 
 
 def archive_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Archive a JSON topic by event day, with a quarantine for the messages that cannot be."""
-    return start_stream(_messages(spark, args), archive.TopicArchive(spark, args.output).write, _options(args))
+    return start_stream(
+        _messages(spark, args), archive.TopicArchive(spark, args.output).write, _options(args)
+    )
 
 
 def replay(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store the posts of a JSON topic from a chosen position on, along with the offsets to go on from."""
     log = archive.ConsumerLog(spark, args.output)
     start = log.offsets.read() if args.resume else _start(args)
-    return start_stream(_source(spark, args).read_stream(start, args.checkpoint), log.write, _options(args))
+    return start_stream(
+        _source(spark, args).read_stream(start, args.checkpoint), log.write, _options(args)
+    )
 
 
 def language_flow(spark: SparkSession, args: Namespace) -> flows.Flow:
@@ -165,7 +206,9 @@ def language_flow(spark: SparkSession, args: Namespace) -> flows.Flow:
         write = Console(CONSOLE_ROWS).write
     else:
         write = Table(spark, args.sink, LANGUAGE_WINDOW).replace
-    return flows.count_languages(_statuses(spark, args), keywords, _target(spark, args), write, _options(args))
+    return flows.count_languages(
+        _statuses(spark, args), keywords, _target(spark, args), write, _options(args)
+    )
 
 
 def index_flow(spark: SparkSession, args: Namespace) -> flows.Flow:
@@ -181,7 +224,9 @@ def index_flow(spark: SparkSession, args: Namespace) -> flows.Flow:
 
 
 def _options(args: Namespace) -> StreamOptions:
-    return StreamOptions(args.checkpoint, None if args.once else args.interval, count_state=bool(args.progress))
+    return StreamOptions(
+        args.checkpoint, None if args.once else args.interval, count_state=bool(args.progress)
+    )
 
 
 def _start(args: Namespace) -> Start:
@@ -201,10 +246,14 @@ def _messages(spark: SparkSession, args: Namespace, address: str | None = None)
 
 
 def _target(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, batch_size=args.batch_size, linger_ms=args.linger_ms).create()
+    return open_topic(
+        spark, args.topic, batch_size=args.batch_size, linger_ms=args.linger_ms
+    ).create()
 
 
-def _start_into_sink(rows: DataFrame, args: Namespace, mode: str = "append", keys: Sequence[str] = ()) -> StreamingQuery:
+def _start_into_sink(
+    rows: DataFrame, args: Namespace, mode: str = "append", keys: Sequence[str] = ()
+) -> StreamingQuery:
     if args.sink == CONSOLE:
         write = Console(CONSOLE_ROWS).write
     elif mode == "update":

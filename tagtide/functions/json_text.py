@@ -39,12 +39,18 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
         is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["body", _SEAL])
         return parsed["error"].isNull() & is_sealed & (F.size(parsed[_SEAL]["body"]) == 1)
 
-    accepted = F.filter(parse_as(data_type), lambda typed: is_intact(typed) | F.exists(parse_as(STRING), is_intact))
+    accepted = F.filter(
+        parse_as(data_type), lambda typed: is_intact(typed) | F.exists(parse_as(STRING), is_intact)
+    )
     return F.get(F.get(accepted, 0)[_SEAL]["body"], 0)
 
 
 def parse_json_objects(text: Column, schema: T.StructType) -> Column:
     """The objects in a text that is one JSON object or an array of them. Any other text gives one null."""
     array = F.array(parse_json(text, T.ArrayType(schema)))
-    all_objects = F.get(F.filter(array, lambda items: F.forall(items, lambda item: item.isNotNull())), 0)
-    return F.coalesce(F.when(text.rlike(r"\A\s*\["), all_objects), F.array(parse_json(text, schema)))
+    all_objects = F.get(
+        F.filter(array, lambda items: F.forall(items, lambda item: item.isNotNull())), 0
+    )
+    return F.coalesce(
+        F.when(text.rlike(r"\A\s*\["), all_objects), F.array(parse_json(text, schema))
+    )

@@ -34,7 +34,9 @@ def write_field(value: Column, data_type: T.DataType) -> Column:
 
 def leading_id(payload: ColumnOrName) -> Column:
     """A record's post id. It comes first, so it can be read even where a stray delimiter shifts the rest."""
-    return read_field(F.substring_index(as_column(payload).cast("string"), RECORD_DELIMITER, 1), LONG)
+    return read_field(
+        F.substring_index(as_column(payload).cast("string"), RECORD_DELIMITER, 1), LONG
+    )
 
 
 def format_geo_location(geo: ColumnOrName) -> Column:
@@ -43,10 +45,14 @@ def format_geo_location(geo: ColumnOrName) -> Column:
         F.call_function("format_number", as_column(geo)[axis], F.lit(_PLAIN_DECIMAL))
         for axis in ("latitude", "longitude")
     )
-    return F.concat(F.lit("GeoLocation{latitude="), latitude, F.lit(", longitude="), longitude, F.lit("}"))
+    return F.concat(
+        F.lit("GeoLocation{latitude="), latitude, F.lit(", longitude="), longitude, F.lit("}")
+    )
 
 
 def parse_geo_location(text: ColumnOrName) -> Column:
     """The ``latitude`` and ``longitude`` in a location field. Both are null if it has any other form."""
-    latitude, longitude = (F.regexp_extract(text, _GEO_LOCATION, group).try_cast("double") for group in (1, 2))
+    latitude, longitude = (
+        F.regexp_extract(text, _GEO_LOCATION, group).try_cast("double") for group in (1, 2)
+    )
     return F.struct(*named(latitude=latitude, longitude=longitude))

@@ -35,7 +35,9 @@ _FEED_DATE = (
 def event_time(epoch_millis: ColumnOrName) -> Column:
     """Epoch milliseconds given as text, cut to whole seconds. Null unless the text is 1 to 13 digits."""
     text = as_column(epoch_millis)
-    return F.when(text.rlike(r"\A\d{1,13}\z"), F.timestamp_seconds(quotient(text.try_cast("bigint"), 1000)))
+    return F.when(
+        text.rlike(r"\A\d{1,13}\z"), F.timestamp_seconds(quotient(text.try_cast("bigint"), 1000))
+    )
 
 
 def parse_feed_date(text: ColumnOrName) -> Column:
@@ -43,8 +45,12 @@ def parse_feed_date(text: ColumnOrName) -> Column:
     text = as_column(text)
     zone = F.split_part(text, F.lit(" "), F.lit(5))
     offsets = F.create_map(*(F.lit(part) for entry in ZONE_OFFSETS.items() for part in entry))
-    with_offset = F.concat(F.substring(text, 5, 16), F.coalesce(offsets[zone], zone), F.substring(text, -5, 5))
-    return F.when(text.rlike(_FEED_DATE), F.try_to_timestamp(with_offset, F.lit("MMM dd HH:mm:ss Z yyyy")))
+    with_offset = F.concat(
+        F.substring(text, 5, 16), F.coalesce(offsets[zone], zone), F.substring(text, -5, 5)
+    )
+    return F.when(
+        text.rlike(_FEED_DATE), F.try_to_timestamp(with_offset, F.lit("MMM dd HH:mm:ss Z yyyy"))
+    )
 
 
 def format_utc(instant: ColumnOrName, pattern: str) -> Column:
@@ -89,6 +95,8 @@ def shift(instant: ColumnOrName, duration: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(duration))
 
 
-def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = timedelta(seconds=1)) -> Column:
+def elapsed(
+    start: ColumnOrName, end: ColumnOrName, unit: timedelta = timedelta(seconds=1)
+) -> Column:
     """The whole units of time from ``start`` to ``end``."""
     return quotient(F.unix_micros(end) - F.unix_micros(start), micros(unit))

@@ -21,7 +21,14 @@ class TopicArchive:
     """Every message of the JSON topic exactly once: as a post under its event day, or in the quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = extend(POST, partition_id=LONG, log_offset=LONG, logged_at=TIMESTAMP, event_time=TIMESTAMP, event_day=DATE)
+        schema = extend(
+            POST,
+            partition_id=LONG,
+            log_offset=LONG,
+            logged_at=TIMESTAMP,
+            event_time=TIMESTAMP,
+            event_day=DATE,
+        )
         self.posts = Table(spark, f"{path}/posts", schema, partition_by=["event_day"])
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
@@ -39,7 +46,9 @@ class TopicArchive:
     def outcomes(self) -> DataFrame:
         """What became of each message: ``archived``, or the reason for its quarantine."""
         position = ("partition_id", "log_offset")
-        archived = self.posts.read().select(*position, F.lit("archived").alias("outcome"), "event_day", "id", "text")
+        archived = self.posts.read().select(
+            *position, F.lit("archived").alias("outcome"), "event_day", "id", "text"
+        )
         rejected = self.quarantine.read().select(*position, F.col("reason").alias("outcome"))
         return archived.unionByName(rejected, allowMissingColumns=True)
 
@@ -55,7 +64,10 @@ class ConsumerLog:
     def write(self, messages: DataFrame, batch: str) -> None:
         """Store one batch of messages and then its offsets, so that the offsets never run ahead."""
         self.posts.append(decode_posts(messages), batch)
-        self.offsets.upsert(messages.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset")), batch)
+        self.offsets.upsert(
+            messages.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset")),
+            batch,
+        )
 
     def summary(self, topic_messages: DataFrame) -> DataFrame:
         """What was read from each partition of a topic, including partitions that had nothing to read."""
@@ -88,7 +100,9 @@ def backfill(table: Table, captured_lines: DataFrame, keywords: Keywords) -> Non
 
 def _insert_missing(table: Table, posts: DataFrame, order: tuple[str, ...], origin: str) -> None:
     candidates = posts.select("post.*", "event_time", *order).where(F.col("id").isNotNull())
-    missing = first_per_key(candidates, ["id"], order).join(table.read().select("id"), "id", "left_anti")
+    missing = first_per_key(candidates, ["id"], order).join(
+        table.read().select("id"), "id", "left_anti"
+    )
     table.append(missing.withColumn("origin", F.lit(origin)))
 
 
@@ -100,9 +114,15 @@ def apply_notices(posts: KeyedTable, notices: DataFrame) -> None:
     """
     stored = posts.read()
     withdrawn = notices.where(F.col("kind") == "delete").select("status_id").distinct()
-    scrubs = notices.where(F.col("kind") == "scrub_geo").groupBy("user_id").agg(F.max("status_id").alias("up_to"))
-
-    to_scrub = skew_join(stored.where(~F.col("scrubbed")), scrubs, ["user_id"]).where(F.col("status_id") <= F.col("up_to"))
+    scrubs = (
+        notices.where(F.col("kind") == "scrub_geo")
+        .groupBy("user_id")
+        .agg(F.max("status_id").alias("up_to"))
+    )
+
+    to_scrub = skew_join(stored.where(~F.col("scrubbed")), scrubs, ["user_id"]).where(
+        F.col("status_id") <= F.col("up_to")
+    )
     blanks = {name: F.lit(None).cast(posts.schema[name].dataType) for name in ("geo", "place")}
     posts.upsert(to_scrub.withColumns({**blanks, "scrubbed": F.lit(True)}))
     posts.delete(stored.join(withdrawn, "status_id", "left_semi"))

@@ -17,12 +17,20 @@ from tagtide.streaming.windows import SLIDING, Windows, flatten_window
 
 SESSION_GAP = timedelta(minutes=30)
 
-_PROFILE_FIELDS = ("user.name", "user.location", "user.description", "user.lang", "user.followers_count")
+_PROFILE_FIELDS = (
+    "user.name",
+    "user.location",
+    "user.description",
+    "user.lang",
+    "user.followers_count",
+)
 
 
 def _authored_posts(messages: DataFrame, *fields: str) -> DataFrame:
     """The decoded messages that have a ``user_id`` and an event time."""
-    posts = decode_timed_posts(messages, "user.id", *fields).withColumn("user_id", F.col("post.user.id"))
+    posts = decode_timed_posts(messages, "user.id", *fields).withColumn(
+        "user_id", F.col("post.user.id")
+    )
     return posts.dropna(subset=["user_id", "event_time"])
 
 
@@ -45,16 +53,26 @@ def activity_slots(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     Unlike Spark's session windows, this aggregates before the shuffle and does not bring all of an author's
     messages to one task. It can also emit just its changes while still accepting messages of any age.
     """
-    figures = named(first_post=F.min("event_time"), last_post=F.max("event_time"), messages=F.count("*"))
-    return _authored_posts(messages).groupBy("user_id", period_number("event_time", gap).alias("slot")).agg(*figures)
+    figures = named(
+        first_post=F.min("event_time"), last_post=F.max("event_time"), messages=F.count("*")
+    )
+    return (
+        _authored_posts(messages)
+        .groupBy("user_id", period_number("event_time", gap).alias("slot"))
+        .agg(*figures)
+    )
 
 
 def sessions(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join stored :func:`activity_slots` into sessions, each ending where more than ``gap`` passes quietly."""
     in_time = Window.partitionBy("user_id").orderBy("slot")
     after_pause = F.col("first_post") > shift(F.lag("last_post").over(in_time), gap)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn("session", F.count_if("after_pause").over(in_time))
-    figures = named(session_start=F.min("first_post"), last_post=F.max("last_post"), messages=F.sum("messages"))
+    numbered = slots.withColumn("after_pause", after_pause).withColumn(
+        "session", F.count_if("after_pause").over(in_time)
+    )
+    figures = named(
+        session_start=F.min("first_post"), last_post=F.max("last_post"), messages=F.sum("messages")
+    )
     return numbered.groupBy("user_id", "session").agg(*figures).drop("session")
 
 
@@ -63,10 +81,24 @@ def flood_alerts(messages: DataFrame, min_posts: int = 5, windows: Windows = SLI
 
     Only a post's first copy in a window is counted, but every copy has a say in the first and last time.
     """
-    posts = _authored_posts(messages, "id").select("user_id", "post.id", "event_time").dropna(subset=["id"])
+    posts = (
+        _authored_posts(messages, "id")
+        .select("user_id", "post.id", "event_time")
+        .dropna(subset=["id"])
+    )
     window = windows.of("event_time")
-    first_copies = thin_copies(posts, posts.columns).select(window, "user_id", "id").dropDuplicates()
+    first_copies = (
+        thin_copies(posts, posts.columns)
+        .select(window, "user_id", "id")
+        .dropDuplicates()
+    )
     times = posts.select(window, "user_id", "event_time")
-    figures = named(posts=F.count("id"), first_post=F.min("event_time"), last_post=F.max("event_time"))
-    activity = first_copies.unionByName(times, allowMissingColumns=True).groupBy("window", "user_id").agg(*figures)
+    figures = named(
+        posts=F.count("id"), first_post=F.min("event_time"), last_post=F.max("event_time")
+    )
+    activity = (
+        first_copies.unionByName(times, allowMissingColumns=True)
+        .groupBy("window", "user_id")
+        .agg(*figures)
+    )
     return flatten_window(activity.where(F.col("posts") >= min_posts))

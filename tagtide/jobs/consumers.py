@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
-from tagtide.operators.basic import count_by, filter_contains, filter_greater, min_max, project, union_all
+from tagtide.operators.basic import (
+    count_by,
+    filter_contains,
+    filter_greater,
+    min_max,
+    project,
+    union_all,
+)
 from tagtide.operators.decoding import decode_posts, decode_timed_posts, may_mention, usable_records
 from tagtide.schemas import MESSAGE_KEY
 from tagtide.streaming.deduplication import deduplicate, deduplicate_recent
@@ -33,7 +40,10 @@ def texts_with_phrase(messages: DataFrame, phrase: str = WATCHED_PHRASE) -> Data
 
 def followers_above(messages: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """The ``followers_count`` of each post whose author has more than ``threshold`` followers."""
-    return project(filter_greater(decode_posts(messages, "user.followers_count"), FOLLOWERS, threshold), FOLLOWERS)
+    return project(
+        filter_greater(decode_posts(messages, "user.followers_count"), FOLLOWERS, threshold),
+        FOLLOWERS,
+    )
 
 
 def messages_per_language(messages: DataFrame) -> DataFrame:
@@ -53,15 +63,25 @@ def follower_extremes(messages: DataFrame) -> DataFrame:
 
 def unique_posts(messages: DataFrame) -> DataFrame:
     """One message for each post id, however far apart its copies arrive."""
-    posts = decode_timed_posts(messages, "id", "text", "user.id").where(F.col("post.id").isNotNull())
-    columns = ("post.id", *MESSAGE_KEY, "event_time", F.col("post.user.id").alias("user_id"), "post.text")
+    posts = decode_timed_posts(messages, "id", "text", "user.id").where(
+        F.col("post.id").isNotNull()
+    )
+    columns = (
+        "post.id",
+        *MESSAGE_KEY,
+        "event_time",
+        F.col("post.user.id").alias("user_id"),
+        "post.text",
+    )
     return deduplicate(posts.select(*columns), ["id"])
 
 
 def recent_unique_posts(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """One message for each post id and event time, in bounded state. Messages behind the watermark are lost."""
     posts = decode_timed_posts(messages, "id", "text").select("post.id", "event_time", "post.text")
-    return deduplicate_recent(posts.dropna(subset=["id", "event_time"]), ["id"], "event_time", watermark)
+    return deduplicate_recent(
+        posts.dropna(subset=["id", "event_time"]), ["id"], "event_time", watermark
+    )
 
 
 def posts_of_both_formats(json_messages: DataFrame, delimited_messages: DataFrame) -> DataFrame:

@@ -29,7 +29,11 @@ class Flow(NamedTuple):
 
 
 def count_languages(
-    statuses: DataFrame, keywords: Keywords, topic: Topic, write: BatchWriter, options: StreamOptions
+    statuses: DataFrame,
+    keywords: Keywords,
+    topic: Topic,
+    write: BatchWriter,
+    options: StreamOptions,
 ) -> Flow:
     """Publish tracked statuses as JSON, and hand ``write`` all language windows of the topic after each batch."""
     counts = windowed.language_windows(topic.create().read_stream())
@@ -47,11 +51,17 @@ def fill_index(
 ) -> Flow:
     """Publish tracked statuses as delimited records, and index the topic."""
     producer = partial(producers.publish_records, statuses, keywords, topic)
-    return _start(producer, partial(indexing.index_records, topic.create().read_stream(), index, quarantine), options)
+    return _start(
+        producer,
+        partial(indexing.index_records, topic.create().read_stream(), index, quarantine),
+        options,
+    )
 
 
 def _start(start_producer: _Stage, start_consumer: _Stage, options: StreamOptions) -> Flow:
     producer = start_producer(replace(options, checkpoint=f"{options.checkpoint}/producer"))
     if not options.interval:
         producer.awaitTermination()
-    return Flow(producer, start_consumer(replace(options, checkpoint=f"{options.checkpoint}/consumer")))
+    return Flow(
+        producer, start_consumer(replace(options, checkpoint=f"{options.checkpoint}/consumer"))
+    )

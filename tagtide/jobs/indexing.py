@@ -10,7 +10,17 @@ from tagtide.functions.records import leading_id
 from tagtide.functions.text import text_tags
 from tagtide.functions.times import parse_feed_date
 from tagtide.operators.decoding import decode_records, decode_timed_posts
-from tagtide.schemas import INDEXED_POST, LONG, MESSAGE_KEY, POST, RECORD, STRING, TIMESTAMP, extend, struct
+from tagtide.schemas import (
+    INDEXED_POST,
+    LONG,
+    MESSAGE_KEY,
+    POST,
+    RECORD,
+    STRING,
+    TIMESTAMP,
+    extend,
+    struct,
+)
 from tagtide.sinks.search_index import LOG_POSITION, DocumentType, SearchIndex, log_position
 from tagtide.sinks.tables import Quarantine, Table
 from tagtide.streaming.runner import StreamOptions, start_stream
@@ -54,7 +64,9 @@ INDEX_TABLE = extend(INDEXED_POST, outcome=STRING, copies_removed=LONG)
 
 def record_documents(records: DataFrame) -> DataFrame:
     """Decoded delimited messages as search documents."""
-    return records.select(*named(**_TOP_FIELDS, user=F.struct(*named(**_USER_FIELDS))), log_position())
+    return records.select(
+        *named(**_TOP_FIELDS, user=F.struct(*named(**_USER_FIELDS))), log_position()
+    )
 
 
 def flatten_record_documents(documents: DataFrame) -> DataFrame:
@@ -66,36 +78,52 @@ def flatten_record_documents(documents: DataFrame) -> DataFrame:
 
 def post_documents(posts: DataFrame) -> DataFrame:
     """Decoded JSON messages as search documents, with typed times and sorted tags."""
-    derived = named(created_at=parse_feed_date("post.created_at"), tags=F.sort_array(text_tags("post.text")))
-    return posts.select("post.id", "event_time", "post.text", "post.source", "post.user", *derived, log_position())
+    derived = named(
+        created_at=parse_feed_date("post.created_at"), tags=F.sort_array(text_tags("post.text"))
+    )
+    return posts.select(
+        "post.id", "event_time", "post.text", "post.source", "post.user", *derived, log_position()
+    )
 
 
-def index_records(messages: DataFrame, index: SearchIndex, quarantine: Quarantine, options: StreamOptions) -> StreamingQuery:
+def index_records(
+    messages: DataFrame, index: SearchIndex, quarantine: Quarantine, options: StreamOptions
+) -> StreamingQuery:
     """Index the delimited topic, one document per post."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        index.upsert(record_documents(quarantine.screen(decode_records(rows), "rejection", batch)), batch)
+        index.upsert(
+            record_documents(quarantine.screen(decode_records(rows), "rejection", batch)), batch
+        )
 
     return start_stream(messages, write, options)
 
 
-def index_posts(messages: DataFrame, index: SearchIndex, quarantine: Quarantine, options: StreamOptions) -> StreamingQuery:
+def index_posts(
+    messages: DataFrame, index: SearchIndex, quarantine: Quarantine, options: StreamOptions
+) -> StreamingQuery:
     """Index the JSON topic, one document per post."""
     reason = F.when(F.col("post").isNull(), "malformed").when(F.col("post.id").isNull(), "no_id")
 
     def write(rows: DataFrame, batch: str) -> None:
-        index.upsert(post_documents(quarantine.screen(decode_timed_posts(rows), reason, batch)), batch)
+        index.upsert(
+            post_documents(quarantine.screen(decode_timed_posts(rows), reason, batch)), batch
+        )
 
     return start_stream(messages, write, options)
 
 
-def account_for_records(published: DataFrame, quarantined: DataFrame, documents: DataFrame) -> DataFrame:
+def account_for_records(
+    published: DataFrame, quarantined: DataFrame, documents: DataFrame
+) -> DataFrame:
     """For each post of a delimited topic: its messages, how many were quarantined, and what was indexed."""
     tweet_id = leading_id("payload")
     sightings = published.select(*named(tweet_id=tweet_id, in_quarantine=F.lit(False))).unionByName(
         quarantined.select(*named(tweet_id=tweet_id, in_quarantine=F.lit(True)))
     )
-    counts = named(published=F.count_if(~F.col("in_quarantine")), quarantined=F.count_if("in_quarantine"))
+    counts = named(
+        published=F.count_if(~F.col("in_quarantine")), quarantined=F.count_if("in_quarantine")
+    )
     indexed = flatten_record_documents(documents).select(
         "tweet_id", "text", "retweet_count", "created_at", "user_id", "user_name"
     )
@@ -104,18 +132,29 @@ def account_for_records(published: DataFrame, quarantined: DataFrame, documents:
 
 def load_index_table(table: Table, exported: DataFrame) -> None:
     """Fill an index table from an export of the index, in which a post may have several documents."""
-    table.replace(exported.withColumns({"outcome": F.lit("loaded"), "copies_removed": F.lit(0).cast(LONG)}))
+    table.replace(
+        exported.withColumns({"outcome": F.lit("loaded"), "copies_removed": F.lit(0).cast(LONG)})
+    )
 
 
-def merge_into_index_table(table: Table, messages: DataFrame, quarantine: Quarantine, batch: str | None = None) -> None:
+def merge_into_index_table(
+    table: Table, messages: DataFrame, quarantine: Quarantine, batch: str | None = None
+) -> None:
     """Merge delimited messages into an index table, leaving one whole document per post.
 
     The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one.
     """
     records = quarantine.screen(decode_records(messages), "rejection", batch)
-    author = F.struct(*named(**{name: f"user_{name}" for name in INDEXED_POST["author"].dataType.names}))
+    author = F.struct(
+        *named(**{name: f"user_{name}" for name in INDEXED_POST["author"].dataType.names})
+    )
     incoming = records.withColumns(
-        {"doc_key": F.col("tweet_id").cast(STRING), "indexed_at": "logged_at", "lang": "language", "author": author}
+        {
+            "doc_key": F.col("tweet_id").cast(STRING),
+            "indexed_at": "logged_at",
+            "lang": "language",
+            "author": author,
+        }
     ).select(*INDEXED_POST.names, *MESSAGE_KEY, F.lit(True).alias("incoming"))
     stored = table.read().select(*INDEXED_POST.names, F.lit(False).alias("incoming"))
 
@@ -128,6 +167,12 @@ def merge_into_index_table(table: Table, messages: DataFrame, quarantine: Quaran
             F.count_if(~F.col("incoming")).alias("copies"),
         )
     )
-    outcome = F.when(~F.col("winner.incoming"), "kept").when(F.col("copies") > 0, "updated").otherwise("inserted")
+    outcome = (
+        F.when(~F.col("winner.incoming"), "kept")
+        .when(F.col("copies") > 0, "updated")
+        .otherwise("inserted")
+    )
     copies_removed = F.greatest(F.col("copies") - 1, F.lit(0))
-    table.replace(winners.select("winner.*", *named(outcome=outcome, copies_removed=copies_removed)), batch)
+    table.replace(
+        winners.select("winner.*", *named(outcome=outcome, copies_removed=copies_removed)), batch
+    )

@@ -24,7 +24,10 @@ WATCHED_PHRASES = ("Artificial Intelligence", "big data")
 
 def subscribe(topics: Sequence[Topic], checkpoint: str, start: Start = LATEST) -> DataFrame:
     """One stream of the messages of several topics, with the payload as text and the name of its ``topic``."""
-    streams = (topic.read_stream(start, checkpoint).select(F.lit(topic.name).alias("topic"), "*") for topic in topics)
+    streams = (
+        topic.read_stream(start, checkpoint).select(F.lit(topic.name).alias("topic"), "*")
+        for topic in topics
+    )
     return with_payload_text(union_all(streams))
 
 
@@ -34,7 +37,13 @@ class PhraseMonitor:
     The whole payload is searched, so a phrase in a profile or in a malformed message is a hit too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, console: Console, phrases: Sequence[str] = WATCHED_PHRASES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        console: Console,
+        phrases: Sequence[str] = WATCHED_PHRASES,
+    ):
         hit = "phrase string, partition_id bigint, log_offset bigint, payload string"
         self.hits = Table(spark, f"{path}/hits", hit, partition_by=["phrase"])
         self.posts = Table(spark, f"{path}/posts", extend(POST, partition_id=LONG, log_offset=LONG))
@@ -44,8 +53,14 @@ class PhraseMonitor:
     def write(self, messages: DataFrame, batch: str) -> None:
         """Search, preview and decode one batch of messages."""
         texts = with_payload_text(messages)
-        found = F.array_compact(F.array(*(F.when(F.col("payload").contains(phrase), phrase) for phrase in self._phrases)))
-        with cached(texts.select(F.explode(found).alias("phrase"), *MESSAGE_KEY, "payload")) as hits:
+        found = F.array_compact(
+            F.array(
+                *(F.when(F.col("payload").contains(phrase), phrase) for phrase in self._phrases)
+            )
+        )
+        with cached(
+            texts.select(F.explode(found).alias("phrase"), *MESSAGE_KEY, "payload")
+        ) as hits:
             self.hits.append(hits, batch)
             self._console.write(hits.where(F.col("phrase") == self._phrases[0]), batch)
         self.posts.append(decode_posts(messages).select("post.*", *MESSAGE_KEY), batch)
@@ -73,7 +88,9 @@ class BatchMetrics:
             max_event_time=F.max("event_time"),
             watermark=watermark,
         )
-        self.table.append(decode_timed_posts(messages, "timestamp_ms").agg(*input_quality(), *figures), batch)
+        self.table.append(
+            decode_timed_posts(messages, "timestamp_ms").agg(*input_quality(), *figures), batch
+        )
 
     def _watermark(self) -> Column:
         """The watermark that earlier batches leave. It is read from the last row, and so survives restarts."""
@@ -107,15 +124,30 @@ class SilenceDetector:
         new = messages.select("logged_at", F.lit(1).cast(LONG).alias("messages"))
         arrivals = new.unionByName(self._arrivals.read())
         with cached(self._cells(arrivals)) as cells:
-            edges = cells.select(F.explode(F.array("first_at", "last_at")).alias("logged_at"), F.lit(0).alias("messages"))
-            kept = self._backlogs(arrivals, cells).select("logged_at", "messages").unionByName(edges)
-            self._arrivals.replace(kept.groupBy("logged_at").agg(F.sum("messages").alias("messages")), batch)
+            edges = cells.select(
+                F.explode(F.array("first_at", "last_at")).alias("logged_at"),
+                F.lit(0).alias("messages"),
+            )
+            kept = (
+                self._backlogs(arrivals, cells)
+                .select("logged_at", "messages")
+                .unionByName(edges)
+            )
+            self._arrivals.replace(
+                kept.groupBy("logged_at").agg(F.sum("messages").alias("messages")), batch
+            )
 
     def silences(self) -> DataFrame:
         """One row for each silence so far. The time before the first message is none."""
         arrivals = self._arrivals.read()
-        backlogs = self._backlogs(arrivals, self._cells(arrivals)).where(F.col("previous_at").isNotNull())
-        silence = named(silence_start="previous_at", silence_end="first_at", silent_seconds=elapsed("previous_at", "first_at"))
+        backlogs = self._backlogs(arrivals, self._cells(arrivals)).where(
+            F.col("previous_at").isNotNull()
+        )
+        silence = named(
+            silence_start="previous_at",
+            silence_end="first_at",
+            silent_seconds=elapsed("previous_at", "first_at"),
+        )
         return backlogs.groupBy(*silence).agg(F.sum("messages").alias("backlog"))
 
     def _cell_of(self, instant: Column | str) -> Column:
@@ -123,14 +155,27 @@ class SilenceDetector:
 
     def _cells(self, arrivals: DataFrame) -> DataFrame:
         """Each cell's first and last arrival, and the last one before it. The calendar bounds their number."""
-        cells = arrivals.groupBy(self._cell_of("logged_at")).agg(*named(first_at=F.min("logged_at"), last_at=F.max("logged_at")))
-        return cells.select("first_at", "last_at", F.lag("last_at").over(Window.orderBy("first_at")).alias("previous_at"))
+        cells = arrivals.groupBy(self._cell_of("logged_at")).agg(
+            *named(first_at=F.min("logged_at"), last_at=F.max("logged_at"))
+        )
+        return cells.select(
+            "first_at",
+            "last_at",
+            F.lag("last_at").over(Window.orderBy("first_at")).alias("previous_at"),
+        )
 
     def _backlogs(self, arrivals: DataFrame, cells: DataFrame) -> DataFrame:
         """The arrivals just after a silence, or at the very beginning, which an earlier message may yet make one."""
-        after_silence = F.col("previous_at").isNull() | (F.col("first_at") > shift("previous_at", self._longest_pause))
+        after_silence = (
+            F.col("previous_at").isNull()
+            | (F.col("first_at") > shift("previous_at", self._longest_pause))
+        )
         backlog_end = shift("first_at", self._backlog_span)
         spanned_cells = F.sequence(self._cell_of("first_at"), self._cell_of(backlog_end))
         resumptions = cells.where(after_silence).withColumn("cell", F.explode(spanned_cells))
-        nearby = skew_join(arrivals.withColumn("cell", self._cell_of("logged_at")), resumptions, ["cell"])
-        return nearby.where((F.col("logged_at") >= F.col("first_at")) & (F.col("logged_at") < backlog_end))
+        nearby = skew_join(
+            arrivals.withColumn("cell", self._cell_of("logged_at")), resumptions, ["cell"]
+        )
+        return nearby.where(
+            (F.col("logged_at") >= F.col("first_at")) & (F.col("logged_at") < backlog_end)
+        )

@@ -32,9 +32,16 @@ def reply_pairs(
     def distinct(rows: DataFrame, time: str) -> DataFrame:
         return deduplicate(rows.withWatermark(time, watermark) if watermark else rows, rows.columns)
 
-    posts = posts.select(*named(post_id="status_id", post_user_id="user_id", posted_at="created_at"))
+    posts = posts.select(
+        *named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
+    )
     replies = replies.where(F.col("in_reply_to_status_id").isNotNull()).select(
-        *named(parent_id="in_reply_to_status_id", reply_id="status_id", reply_user_id="user_id", replied_at="created_at")
+        *named(
+            parent_id="in_reply_to_status_id",
+            reply_id="status_id",
+            reply_user_id="user_id",
+            replied_at="created_at",
+        )
     )
     pairs = join_streams(
         JoinSide(distinct(replies, "replied_at"), "parent_id", "replied_at"),
@@ -43,7 +50,9 @@ def reply_pairs(
         hot_keys=viral_posts,
     )
     delay = elapsed("posted_at", "replied_at", timedelta(milliseconds=1))
-    return pairs.select("post_id", "post_user_id", "reply_id", "reply_user_id", delay.alias("delay_ms"))
+    return pairs.select(
+        "post_id", "post_user_id", "reply_id", "reply_user_id", delay.alias("delay_ms")
+    )
 
 
 def lossless_watermark(statuses: DataFrame) -> str | None:
@@ -59,8 +68,12 @@ def lossless_watermark(statuses: DataFrame) -> str | None:
 
 
 def _record_side(delimited_messages: DataFrame) -> DataFrame:
-    position = named(record_partition="partition_id", record_offset="log_offset", record_logged_at="logged_at")
-    return usable_records(delimited_messages).select(*position, "tweet_id", "text", "user_followers_count")
+    position = named(
+        record_partition="partition_id", record_offset="log_offset", record_logged_at="logged_at"
+    )
+    return usable_records(delimited_messages).select(
+        *position, "tweet_id", "text", "user_followers_count"
+    )
 
 
 def compare_topics(
@@ -77,24 +90,36 @@ def compare_topics(
     posts = (
         decode_posts(json_messages, "id", "text", "user.followers_count")
         .select(
-            *named(json_partition="partition_id", json_offset="log_offset", json_logged_at="logged_at"),
+            *named(
+                json_partition="partition_id", json_offset="log_offset", json_logged_at="logged_at"
+            ),
             *named(id="post.id", json_text="post.text", json_followers="post.user.followers_count"),
         )
         .withWatermark("json_logged_at", watermark)
     )
     pairs = join_streams(
-        JoinSide(records, "tweet_id", "record_logged_at"), JoinSide(posts, "id", "json_logged_at"), within, within, "left"
+        JoinSide(records, "tweet_id", "record_logged_at"),
+        JoinSide(posts, "id", "json_logged_at"),
+        within,
+        within,
+        "left",
     )
     matched = F.col("json_offset").isNotNull()
     verdicts = named(
         same_text=F.when(matched, F.col("text").eqNullSafe(F.col("json_text"))),
-        same_followers=F.when(matched, F.col("user_followers_count").eqNullSafe(F.col("json_followers"))),
+        same_followers=F.when(
+            matched, F.col("user_followers_count").eqNullSafe(F.col("json_followers"))
+        ),
+    )
+    return pairs.select(
+        "record_partition", "record_offset", "tweet_id", "json_partition", "json_offset", *verdicts
     )
-    return pairs.select("record_partition", "record_offset", "tweet_id", "json_partition", "json_offset", *verdicts)
 
 
 def close_comparison(comparison: Table, delimited_messages: DataFrame) -> None:
     """Once both topics have ended, add the unmatched records for which the watermark will now never move."""
     position = ["record_partition", "record_offset"]
-    waiting = _record_side(delimited_messages).join(comparison.read().select(*position), position, "left_anti")
+    waiting = _record_side(delimited_messages).join(
+        comparison.read().select(*position), position, "left_anti"
+    )
     comparison.append(waiting.to(comparison.schema))

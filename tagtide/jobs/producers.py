@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.columns import named
 from tagtide.operators.decoding import decode_posts, decode_records
-from tagtide.operators.encoding import record_as_post, record_payload, status_as_post, statuses_as_records
+from tagtide.operators.encoding import (
+    record_as_post,
+    record_payload,
+    status_as_post,
+    statuses_as_records,
+)
 from tagtide.operators.tracking import Keywords
 from tagtide.schemas import LONG, POST, STRING, extend, struct
 from tagtide.sinks.tables import Quarantine
@@ -17,38 +22,57 @@ from tagtide.streaming.runner import StreamOptions, start_stream
 ROUTED_POST = extend(POST, route=struct(file_name=STRING, matched=STRING, received_us=LONG))
 
 
-def publish_raw_posts(lines: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions) -> StreamingQuery:
+def publish_raw_posts(
+    lines: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions
+) -> StreamingQuery:
     """Publish, unchanged, each captured ``line_text`` that is a JSON post with a tracked tag in its text."""
 
     def write(posts: DataFrame, batch: str) -> None:
         topic.publish(keywords.track(posts, "post.text").select("payload"), batch)
 
-    return start_stream(decode_posts(lines.select(*named(payload="line_text")), "text"), write, options)
+    return start_stream(
+        decode_posts(lines.select(*named(payload="line_text")), "text"), write, options
+    )
 
 
-def publish_posts(statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions) -> StreamingQuery:
+def publish_posts(
+    statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions
+) -> StreamingQuery:
     """Publish each status that has a tracked tag as a JSON post."""
 
     def write(rows: DataFrame, batch: str) -> None:
         tracked = keywords.track(rows, "text")
-        topic.publish(tracked.select(*named(logged_at="received_at", payload=F.to_json(status_as_post()))), batch)
+        topic.publish(
+            tracked.select(*named(logged_at="received_at", payload=F.to_json(status_as_post()))),
+            batch,
+        )
 
     return start_stream(statuses, write, options)
 
 
-def publish_records(statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions) -> StreamingQuery:
+def publish_records(
+    statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions
+) -> StreamingQuery:
     """Publish each status that has a tracked tag as a delimited record."""
 
     def write(rows: DataFrame, batch: str) -> None:
         records = statuses_as_records(keywords.track(rows, "text"))
-        topic.publish(records.select(*named(logged_at="received_at", payload=record_payload())), batch)
+        topic.publish(
+            records.select(*named(logged_at="received_at", payload=record_payload())), batch
+        )
 
     return start_stream(statuses, write, options)
 
 
-def route_posts(statuses: DataFrame, keywords: Keywords, topics: Topic, options: StreamOptions) -> StreamingQuery:
+def route_posts(
+    statuses: DataFrame, keywords: Keywords, topics: Topic, options: StreamOptions
+) -> StreamingQuery:
     """Give each keyword file a topic of its own below ``topics``, and fill them all from one pass over the feed."""
-    route = named(file_name="file_name", matched=F.array_join("matched", ","), received_us=F.unix_micros("received_at"))
+    route = named(
+        file_name="file_name",
+        matched=F.array_join("matched", ","),
+        received_us=F.unix_micros("received_at"),
+    )
     payload = F.to_json(status_as_post(route=F.struct(*route)))
     message = named(topic=topic_name(F.col("file_name")), logged_at="received_at", payload=payload)
 
@@ -65,11 +89,15 @@ def topic_name(file_name: Column) -> Column:
     return F.when(file_name.rlike(r"\A[\w.-]+\z"), file_name).otherwise(marked)
 
 
-def migrate_records(messages: DataFrame, topic: Topic, quarantine: Quarantine, options: StreamOptions) -> StreamingQuery:
+def migrate_records(
+    messages: DataFrame, topic: Topic, quarantine: Quarantine, options: StreamOptions
+) -> StreamingQuery:
     """Publish each usable record of the delimited topic as a JSON post, so that JSON consumers can read it."""
 
     def write(rows: DataFrame, batch: str) -> None:
         records = quarantine.screen(decode_records(rows), "rejection", batch)
-        topic.publish(records.select("logged_at", F.to_json(record_as_post()).alias("payload")), batch)
+        topic.publish(
+            records.select("logged_at", F.to_json(record_as_post()).alias("payload")), batch
+        )
 
     return start_stream(messages, write, options)

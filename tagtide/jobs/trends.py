@@ -27,14 +27,26 @@ class Leaderboard:
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of JSON messages. Late ones count in their own hour."""
         posts = decode_timed_posts(messages, "text").dropna(subset=["event_time"])
-        uses = posts.select(*named(hour_start=period_start("event_time", HOUR), tag=F.explode(text_tags("post.text"))))
-        return start_stream(uses.groupBy("hour_start", "tag").count(), self._refresh, options, "update")
+        uses = posts.select(
+            *named(
+                hour_start=period_start("event_time", HOUR), tag=F.explode(text_tags("post.text"))
+            )
+        )
+        return start_stream(
+            uses.groupBy("hour_start", "tag").count(), self._refresh, options, "update"
+        )
 
     def _refresh(self, changed_counts: DataFrame, batch: str) -> None:
         """Counts only grow, so an hour's new leaders are among its old leaders and the tags that just changed."""
         with cached(self._leaders(changed_counts)) as challengers:
-            holders = self.table.read().join(challengers.select("hour_start"), "hour_start", "left_semi")
-            counts = challengers.unionByName(holders).groupBy("hour_start", "tag").agg(F.max("count").alias("count"))
+            holders = self.table.read().join(
+                challengers.select("hour_start"), "hour_start", "left_semi"
+            )
+            counts = (
+                challengers.unionByName(holders)
+                .groupBy("hour_start", "tag")
+                .agg(F.max("count").alias("count"))
+            )
             self.table.upsert(self._leaders(counts), batch)
         self.table.compact(_COMPACT_BEYOND_COMMITS)
 
@@ -73,10 +85,14 @@ class HeavyHashtags:
             )
             all_leaders = Window.partitionBy()
             is_full = F.count("*").over(all_leaders) == self._counters
-            estimate = F.col("merged") - F.when(is_full, F.min("merged").over(all_leaders)).otherwise(0)
+            estimate = (
+                F.col("merged") - F.when(is_full, F.min("merged").over(all_leaders)).otherwise(0)
+            )
             figures = named(approx_count=estimate, total_uses=F.lit(total_uses).cast("bigint"))
             self.summary.replace(leaders.select("tag", *figures), batch)
 
     def frequent(self, share: float = 0.005) -> DataFrame:
         """Every tag that may have at least ``share`` of all uses, given how low an estimate can be."""
-        return self.summary.read().where(F.col("approx_count") >= (share - 1 / self._counters) * F.col("total_uses"))
+        return self.summary.read().where(
+            F.col("approx_count") >= (share - 1 / self._counters) * F.col("total_uses")
+        )

@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.functions.text import client_name
 from tagtide.functions.times import shift
-from tagtide.jobs.consumers import FOLLOWER_THRESHOLD, FOLLOWERS, LANGUAGE, WATCHED_LANGUAGE, WATCHED_PHRASE
+from tagtide.jobs.consumers import (
+    FOLLOWER_THRESHOLD,
+    FOLLOWERS,
+    LANGUAGE,
+    WATCHED_LANGUAGE,
+    WATCHED_PHRASE,
+)
 from tagtide.operators.basic import filter_contains, filter_greater
 from tagtide.operators.decoding import decode_timed_posts, may_mention
 from tagtide.operators.tracking import Keywords
 from tagtide.sinks.tables import KeyedTable
 from tagtide.streaming.deduplication import deduplicate
 from tagtide.streaming.metrics import with_input_metrics
-from tagtide.streaming.windows import HOURLY, SLIDING, WATERMARK, Windows, flatten_window, window_counts
+from tagtide.streaming.windows import (
+    HOURLY,
+    SLIDING,
+    WATERMARK,
+    Windows,
+    flatten_window,
+    window_counts,
+)
 from tagtide.workspace import materialize
 
 LANGUAGE_WINDOW = "window_start timestamp, window_end timestamp, lang string, count bigint"
@@ -23,7 +36,10 @@ LANGUAGE_WINDOW_KEY = ("window_start", "lang")
 
 
 def language_windows(
-    messages: DataFrame, windows: Windows = SLIDING, watermark: str | None = WATERMARK, observed: bool = False
+    messages: DataFrame,
+    windows: Windows = SLIDING,
+    watermark: str | None = WATERMARK,
+    observed: bool = False,
 ) -> DataFrame:
     """Messages per window and user language. If ``observed``, progress reports also count the faulty messages."""
     posts = decode_timed_posts(messages, "user.lang")
@@ -34,28 +50,45 @@ def language_windows(
 
 def unique_language_windows(messages: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Posts per window and user language. Messages equal in id, time and language are one post."""
-    posts = decode_timed_posts(messages, "id", "user.lang").select("post.id", "event_time", LANGUAGE)
-    return window_counts(deduplicate(posts.dropna(subset=["id", "event_time"]), posts.columns), ["lang"], windows)
+    posts = decode_timed_posts(messages, "id", "user.lang").select(
+        "post.id", "event_time", LANGUAGE
+    )
+    return window_counts(
+        deduplicate(posts.dropna(subset=["id", "event_time"]), posts.columns), ["lang"], windows
+    )
 
 
-def author_windows(messages: DataFrame, windows: Windows = SLIDING, watermark: str | None = None) -> DataFrame:
+def author_windows(
+    messages: DataFrame, windows: Windows = SLIDING, watermark: str | None = None
+) -> DataFrame:
     """Messages and estimated distinct authors per window and user language, in at most 4 KB of state each."""
-    posts = decode_timed_posts(messages, "user.id", "user.lang").select("event_time", LANGUAGE, "post.user.id")
+    posts = decode_timed_posts(messages, "user.id", "user.lang").select(
+        "event_time", LANGUAGE, "post.user.id"
+    )
     approx_authors = F.hll_sketch_estimate(F.hll_sketch_agg("id", 12))
     return window_counts(posts, ["lang"], windows, watermark, approx_authors=approx_authors)
 
 
-def client_windows(messages: DataFrame, windows: Windows = HOURLY, watermark: str | None = None) -> DataFrame:
+def client_windows(
+    messages: DataFrame, windows: Windows = HOURLY, watermark: str | None = None
+) -> DataFrame:
     """Messages per window and posting app."""
-    posts = decode_timed_posts(messages, "source").select("event_time", client_name("post.source").alias("client"))
+    posts = decode_timed_posts(messages, "source").select(
+        "event_time", client_name("post.source").alias("client")
+    )
     return window_counts(posts, ["client"], windows, watermark)
 
 
 def keyword_windows(
-    messages: DataFrame, keywords: Keywords, windows: Windows = SLIDING, watermark: str | None = None
+    messages: DataFrame,
+    keywords: Keywords,
+    windows: Windows = SLIDING,
+    watermark: str | None = None,
 ) -> DataFrame:
     """Messages per window and tracked keyword. A message counts once for each keyword among its tags."""
-    uses = keywords.per_keyword(decode_timed_posts(messages, "text").select("event_time", "post.text"), "text")
+    uses = keywords.per_keyword(
+        decode_timed_posts(messages, "text").select("event_time", "post.text"), "text"
+    )
     return window_counts(uses.drop("text"), ["keyword"], windows, watermark)
 
 
@@ -68,7 +101,9 @@ def influential_windows(
 ) -> DataFrame:
     """Per window, how often well-followed accounts of a language mention a phrase, and how many they reach."""
     posts = (
-        decode_timed_posts(may_mention(messages, phrase), "text", "user.lang", "user.followers_count")
+        decode_timed_posts(
+            may_mention(messages, phrase), "text", "user.lang", "user.followers_count"
+        )
         .transform(filter_contains, LANGUAGE, language)
         .transform(filter_contains, "post.text", phrase)
         .transform(filter_greater, FOLLOWERS, threshold)
@@ -86,7 +121,9 @@ def recount_language_windows(
     messages: DataFrame, grace: timedelta = timedelta(minutes=7), windows: Windows = SLIDING
 ) -> DataFrame:
     """Count stored messages twice per window and language: those in by ``grace`` after its end, and all."""
-    posts = decode_timed_posts(messages, "user.lang").select(windows.of("event_time"), LANGUAGE, "logged_at")
+    posts = decode_timed_posts(messages, "user.lang").select(
+        windows.of("event_time"), LANGUAGE, "logged_at"
+    )
     counts = named(
         provisional_count=F.count_if(F.col("logged_at") < shift("window.end", grace)),
         final_count=F.count("*"),
@@ -98,7 +135,11 @@ def recount_language_windows(
 def correct_language_windows(messages: DataFrame, table: KeyedTable) -> DataFrame:
     """Store the provisional counts in ``table``, upsert those that late messages changed, and return these."""
     recount = materialize(recount_language_windows(messages))
-    table.upsert(recount.where(F.col("provisional_count") > 0).withColumn("count", F.col("provisional_count")))
+    table.upsert(
+        recount.where(F.col("provisional_count") > 0).withColumn(
+            "count", F.col("provisional_count")
+        )
+    )
     corrections = recount.where(F.col("provisional_count") != F.col("final_count"))
     table.upsert(corrections.withColumn("count", F.col("final_count")))
     return corrections

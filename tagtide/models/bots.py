@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.functions.text import client_name
 from tagtide.functions.times import DAY, elapsed, utc_hour_of_day
-from tagtide.models.training import TEST, TRAIN, constant_model, fit_on_features, in_split, log_count, with_split
+from tagtide.models.training import (
+    TEST,
+    TRAIN,
+    constant_model,
+    fit_on_features,
+    in_split,
+    log_count,
+    with_split,
+)
 
 _CLIENT_BUCKETS = 512
 
@@ -45,7 +53,9 @@ def _behaviour() -> dict[str, Column]:
 
 def examples(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per author, with features, the label ``automated`` where there is one, and the split."""
-    accounts = posts.groupBy("user_id").agg(*named(**_behaviour(), client=F.max(F.struct("created_at", "client"))["client"]))
+    accounts = posts.groupBy("user_id").agg(
+        *named(**_behaviour(), client=F.max(F.struct("created_at", "client"))["client"])
+    )
     accounts = accounts.withColumn("client", client_name("client"))
     return with_split(accounts.join(labels, "user_id", "left"), "user_id", "automated")
 
@@ -61,7 +71,9 @@ def train(accounts: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*_behaviour(), "client_vector"], outputCol="features"),
     ]
     labelled = known.withColumn("label", (F.col("automated") == 1).cast("double"))
-    return fit_on_features(encoders, LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4), labelled)
+    return fit_on_features(
+        encoders, LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4), labelled
+    )
 
 
 def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:
@@ -75,8 +87,14 @@ def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The number of test accounts, the share of them judged rightly, and the area under the ROC curve."""
     tested = in_split(scored, TEST)
-    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="automated").evaluate(tested)
+    area = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="automated"
+    ).evaluate(tested)
     right = (F.col("score") >= 0.5) == (F.col("automated") == 1)
     has_both_kinds = F.min("automated") != F.max("automated")
-    figures = named(test_accounts=F.count("*"), accuracy=F.avg(right.cast("int")), roc_area=F.when(has_both_kinds, area))
+    figures = named(
+        test_accounts=F.count("*"),
+        accuracy=F.avg(right.cast("int")),
+        roc_area=F.when(has_both_kinds, area),
+    )
     return tested.agg(*figures)

@@ -19,9 +19,15 @@ _MAX_WEIGHTS = 2**22
 
 def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """The posts that have a text, labelled with their ``keyword`` if they have exactly one tracked tag."""
-    texts = posts.where(F.col("text").isNotNull()).select("status_id", "text", evaluated_once(text_tags("text")).alias("tags"))
+    texts = posts.where(F.col("text").isNotNull()).select(
+        "status_id", "text", evaluated_once(text_tags("text")).alias("tags")
+    )
     keyword = F.when(F.size("tracked") == 1, F.get("tracked", 0)).alias("keyword")
-    return with_split(keywords.with_tracked(texts, "tags").select("status_id", "text", keyword), "status_id", "keyword")
+    return with_split(
+        keywords.with_tracked(texts, "tags").select("status_id", "text", keyword),
+        "status_id",
+        "keyword",
+    )
 
 
 def train(posts: DataFrame) -> PipelineModel:
@@ -41,15 +47,22 @@ def train(posts: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """The ``predicted`` keyword of each post of a table or a stream."""
-    return model.transform(_with_words(posts)).select("status_id", "data_split", "keyword", "predicted")
+    return model.transform(_with_words(posts)).select(
+        "status_id", "data_split", "keyword", "predicted"
+    )
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """The accuracy on the test posts, beside that of always naming the commonest train keyword."""
     commonest = in_split(scored, TRAIN).agg(F.mode("keyword", deterministic=True)).scalar()
     tested = in_split(scored, TEST).withColumn("commonest", commonest)
-    accuracy, baseline = (F.avg((F.col("keyword") == F.col(guess)).cast("int")) for guess in ("predicted", "commonest"))
-    return tested.agg(*named(test_posts=F.count("*"), accuracy=accuracy, baseline_accuracy=baseline))
+    accuracy, baseline = (
+        F.avg((F.col("keyword") == F.col(guess)).cast("int"))
+        for guess in ("predicted", "commonest")
+    )
+    return tested.agg(
+        *named(test_posts=F.count("*"), accuracy=accuracy, baseline_accuracy=baseline)
+    )
 
 
 def _with_words(posts: DataFrame) -> DataFrame:

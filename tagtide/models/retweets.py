@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.functions.text import client_name, marked_tags
 from tagtide.functions.times import DAY, elapsed, utc_hour_of_day
-from tagtide.models.training import TEST, TRAIN, constant_model, fit_on_features, in_split, log_count, with_split
+from tagtide.models.training import (
+    TEST,
+    TRAIN,
+    constant_model,
+    fit_on_features,
+    in_split,
+    log_count,
+    with_split,
+)
 
 _CATEGORY_BUCKETS = 128
 _TAG_BUCKETS = 128
@@ -56,9 +64,13 @@ def train(posts: DataFrame) -> PipelineModel:
     if least == greatest:
         return constant_model("prediction", f"double({least or 0})")
     encoders = [
-        FeatureHasher(inputCols=["client", "hour"], outputCol="category_vector", numFeatures=_CATEGORY_BUCKETS),
+        FeatureHasher(
+            inputCols=["client", "hour"], outputCol="category_vector", numFeatures=_CATEGORY_BUCKETS
+        ),
         HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_TAG_BUCKETS, binary=True),
-        VectorAssembler(inputCols=[*_numbers(), "category_vector", "tag_vector"], outputCol="features"),
+        VectorAssembler(
+            inputCols=[*_numbers(), "category_vector", "tag_vector"], outputCol="features"
+        ),
     ]
     return fit_on_features(encoders, LinearRegression(solver="normal", regParam=0.005), known)
 
@@ -72,6 +84,10 @@ def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The root mean squared error on the test posts, beside that of predicting the train mean."""
     actual = F.log1p("retweet_count")
-    tested = in_split(scored, TEST).withColumn("mean", in_split(scored, TRAIN).agg(F.avg(actual)).scalar())
-    error, baseline = (F.sqrt(F.avg((actual - F.col(guess)) ** 2)) for guess in ("predicted_log", "mean"))
+    tested = in_split(scored, TEST).withColumn(
+        "mean", in_split(scored, TRAIN).agg(F.avg(actual)).scalar()
+    )
+    error, baseline = (
+        F.sqrt(F.avg((actual - F.col(guess)) ** 2)) for guess in ("predicted_log", "mean")
+    )
     return tested.agg(*named(test_posts=F.count("*"), error=error, baseline_error=baseline))

@@ -24,7 +24,9 @@ _EVERYONE = ""
 def split_tag_uses(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``uses`` per author and tag before the last day of ``posts``, and those held out on that day."""
     held_out = utc_date("created_at") == posts.agg(utc_date(F.max("created_at"))).scalar()
-    uses = posts.withColumn("held_out", held_out).select("user_id", F.explode(marked_tags("hashtags")).alias("tag"), "held_out")
+    uses = posts.withColumn("held_out", held_out).select(
+        "user_id", F.explode(marked_tags("hashtags")).alias("tag"), "held_out"
+    )
     uses = materialize(uses.groupBy("user_id", "tag", "held_out").agg(F.count("*").alias("uses")))
     return uses.where(~F.col("held_out")).drop("held_out"), uses.where("held_out").drop("held_out")
 
@@ -37,11 +39,19 @@ def recommend(uses: DataFrame, per_author: int = 5) -> DataFrame:
     """
     tags = uses.groupBy("tag").agg(F.count("*").alias("tag_authors"))
     favourite = F.max_by("tag", F.struct("uses", "tag_authors", "tag"))
-    authors = materialize(skew_join(uses, tags, ["tag"]).groupBy("user_id").agg(*named(group=favourite, used=F.count("*"))))
+    authors = materialize(
+        skew_join(uses, tags, ["tag"])
+        .groupBy("user_id")
+        .agg(*named(group=favourite, used=F.count("*")))
+    )
 
     candidates = _heads_of_rankings(authors, _rankings(uses, tags, authors), per_author)
     score = F.col("votes") / (F.col("peers") + _PRIOR_PEERS)
-    unused = candidates.groupBy("user_id", "tag").agg(F.max(score).alias("score")).join(uses, ["user_id", "tag"], "left_anti")
+    unused = (
+        candidates.groupBy("user_id", "tag")
+        .agg(F.max(score).alias("score"))
+        .join(uses, ["user_id", "tag"], "left_anti")
+    )
     best = top_per_group(unused, ["user_id"], [F.desc("score"), "tag"], per_author)
     return best.select("user_id", "rank_no", "tag", "score")
 
@@ -61,19 +71,31 @@ def hit_rate(recommendations: DataFrame, earlier: DataFrame, held_out: DataFrame
 
 def _rankings(uses: DataFrame, tags: DataFrame, authors: DataFrame) -> DataFrame:
     """The tags of each group by falling ``votes``, laid end to end and numbered by ``position``."""
-    of_peers = skew_join(uses, authors, ["user_id"]).groupBy("group", "tag").agg(F.count("*").alias("peers_using"))
+    of_peers = (
+        skew_join(uses, authors, ["user_id"])
+        .groupBy("group", "tag")
+        .agg(F.count("*").alias("peers_using"))
+    )
     of_everyone = tags.withColumns({"group": F.lit(_EVERYONE), "peers_using": F.lit(0)})
     votes = F.col("peers_using") + _PRIOR_PEERS * F.col("tag_authors") / max(authors.count(), 1)
-    entries = skew_join(of_peers, tags, ["tag"]).unionByName(of_everyone).select("group", "tag", votes.alias("votes"))
+    entries = (
+        skew_join(of_peers, tags, ["tag"])
+        .unionByName(of_everyone)
+        .select("group", "tag", votes.alias("votes"))
+    )
     return materialize(with_position(entries, ["group", F.desc("votes"), "tag"], "position"))
 
 
 def _heads_of_rankings(authors: DataFrame, rankings: DataFrame, spare: int) -> DataFrame:
     """For each author, as many leading entries of both their rankings as they have used tags, and ``spare`` more."""
     group_sizes = authors.groupBy("group").agg(F.count("*").alias("peers"))
-    extents = rankings.groupBy(F.col("group").alias("ranking")).agg(*named(first=F.min("position"), last=F.max("position")))
+    extents = rankings.groupBy(F.col("group").alias("ranking")).agg(
+        *named(first=F.min("position"), last=F.max("position"))
+    )
     both_rankings = F.explode(F.array("group", F.lit(_EVERYONE)))
     readers = skew_join(authors, group_sizes, ["group"]).withColumn("ranking", both_rankings)
     last_needed = F.least("last", F.col("first") + F.col("used") + spare - 1)
-    wanted = explode_range(skew_join(readers, extents, ["ranking"]), F.col("first"), last_needed, "position")
+    wanted = explode_range(
+        skew_join(readers, extents, ["ranking"]), F.col("first"), last_needed, "position"
+    )
     return skew_join(wanted.select("user_id", "peers", "position"), rankings, ["position"])

@@ -20,7 +20,11 @@ _log = logging.getLogger(__name__)
 
 def with_split(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Add ``data_split``. A fifth of the labelled rows is held out, by key, so a row never changes sides."""
-    split = F.when(F.col(label).isNull(), UNLABELLED).when(F.col(key) % 5 == 0, TEST).otherwise(TRAIN)
+    split = (
+        F.when(F.col(label).isNull(), UNLABELLED)
+        .when(F.col(key) % 5 == 0, TEST)
+        .otherwise(TRAIN)
+    )
     return rows.withColumn("data_split", split)
 
 
@@ -34,7 +38,9 @@ def log_count(count: ColumnOrName) -> Column:
     return F.log1p(F.greatest(as_column(count), F.lit(0)))
 
 
-def fit_on_features(encoders: list[Transformer], estimator: Estimator, rows: DataFrame) -> PipelineModel:
+def fit_on_features(
+    encoders: list[Transformer], estimator: Estimator, rows: DataFrame
+) -> PipelineModel:
     """Fit an estimator to ``label`` and the ``features`` that the encoders make, which are computed only once."""
     with cached(PipelineModel(encoders).transform(rows).select("features", "label")) as features:
         return PipelineModel([*encoders, estimator.fit(features)])
@@ -42,7 +48,9 @@ def fit_on_features(encoders: list[Transformer], estimator: Estimator, rows: Dat
 
 def constant_model(column: str, sql_value: str) -> PipelineModel:
     """A model that gives one answer to everything, for when there is nothing to learn from."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql_value} AS {column} FROM __THIS__")])
+    return PipelineModel(
+        [SQLTransformer(statement=f"SELECT *, {sql_value} AS {column} FROM __THIS__")]
+    )
 
 
 @dataclass(frozen=True)
@@ -64,4 +72,6 @@ class ModelFolder:
         """Store one row of quality figures as JSON, and log it."""
         quality.write.json(f"{self.path}/quality", ignoreNullFields=False)
         if _log.isEnabledFor(logging.INFO):
-            _log.info("%s: %s", self.path, self.spark.read.text(f"{self.path}/quality").first().value)
+            _log.info(
+                "%s: %s", self.path, self.spark.read.text(f"{self.path}/quality").first().value
+            )

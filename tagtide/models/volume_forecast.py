@@ -23,14 +23,25 @@ def forecast_last_day(posts: DataFrame) -> DataFrame:
     earlier_days = max(days - 1, 1)
     is_earlier = F.col("day") < F.lit(target_day)
 
-    every_hour = counts.where(is_earlier).select("lang").distinct().withColumn("hour", F.explode(F.lit(list(range(_HOURS)))))
+    every_hour = (
+        counts.where(is_earlier)
+        .select("lang")
+        .distinct()
+        .withColumn("hour", F.explode(F.lit(list(range(_HOURS)))))
+    )
     figures = named(
         history=F.collect_list(F.when(is_earlier, F.col("count"))),
         actual=F.sum(F.when(~is_earlier, F.col("count")).otherwise(0)),
         has_history=F.bool_or(F.col("day").isNull()),
     )
-    hours = counts.unionByName(every_hour, allowMissingColumns=True).groupBy("lang", "hour").agg(*figures)
-    levels = hours.where("has_history").select("lang", "hour", "actual", _usual_level(F.col("history"), earlier_days).alias("level"))
+    hours = (
+        counts.unionByName(every_hour, allowMissingColumns=True)
+        .groupBy("lang", "hour")
+        .agg(*figures)
+    )
+    levels = hours.where("has_history").select(
+        "lang", "hour", "actual", _usual_level(F.col("history"), earlier_days).alias("level")
+    )
 
     step = F.col("step")
     weight = F.when(step == 0, 1 - 2 * _NEIGHBOUR_WEIGHT).otherwise(_NEIGHBOUR_WEIGHT)
@@ -38,13 +49,20 @@ def forecast_last_day(posts: DataFrame) -> DataFrame:
     return (
         levels.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy("lang", F.timestamp_seconds(hour * 3600).alias("hour_start"))
-        .agg(*named(actual=F.sum(F.when(step == 0, F.col("actual"))), forecast=F.sum(weight * F.col("level"))))
+        .agg(
+            *named(
+                actual=F.sum(F.when(step == 0, F.col("actual"))),
+                forecast=F.sum(weight * F.col("level")),
+            )
+        )
     )
 
 
 def _usual_level(history: Column, days: int) -> Column:
     """Halfway between mean and median of one count per day. Days that ``history`` lacks had no post."""
     descending = F.sort_array(history, asc=False)
-    lower, upper = (F.coalesce(F.get(descending, place), F.lit(0)) for place in (days // 2, (days - 1) // 2))
+    lower, upper = (
+        F.coalesce(F.get(descending, place), F.lit(0)) for place in (days // 2, (days - 1) // 2)
+    )
     mean = F.aggregate(history, F.lit(0.0), lambda total, count: total + count) / days
     return (mean + (lower + upper) / 2) / 2

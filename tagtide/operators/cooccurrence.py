@@ -19,11 +19,17 @@ def frequent_pairs(sets: DataFrame, min_together: int, short_set: int = _SHORT_S
     Only items of the same row are ever paired. A long row is first stripped of items that are too rare to be in
     any frequent pair, and is then shared out among tasks in blocks.
     """
-    singles = sets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(F.sum("weight").alias("count"))
+    singles = (
+        sets.select(F.explode("items").alias("item"), "weight")
+        .groupBy("item")
+        .agg(F.sum("weight").alias("count"))
+    )
     singles = singles.where(F.col("count") >= min_together)
 
     is_short = F.size("items") <= short_set
-    long_items = sets.where(~is_short).select(F.sha2(F.to_json("items"), 256).alias("set_id"), "weight", "items")
+    long_items = sets.where(~is_short).select(
+        F.sha2(F.to_json("items"), 256).alias("set_id"), "weight", "items"
+    )
     long_items = long_items.select("set_id", "weight", F.explode("items").alias("item"))
     long_blocks = (
         skew_join(long_items, singles, ["item"], "left_semi")
@@ -35,7 +41,9 @@ def frequent_pairs(sets: DataFrame, min_together: int, short_set: int = _SHORT_S
     )
     blocks = sets.where(is_short).withColumn("start", F.lit(1)).unionByName(long_blocks)
 
-    leading = blocks.select("*", F.posexplode(F.slice("items", "start", short_set)).alias("offset", "a"))
+    leading = blocks.select(
+        "*", F.posexplode(F.slice("items", "start", short_set)).alias("offset", "a")
+    )
     following = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
     pairs = leading.select("a", F.explode(following).alias("b"), "weight").groupBy("a", "b")
     pairs = pairs.agg(F.sum("weight").alias("together")).where(F.col("together") >= min_together)

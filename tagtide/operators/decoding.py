@@ -78,9 +78,13 @@ def repair_records(messages: DataFrame) -> DataFrame:
     The post's date shows how far its text reaches, and the remaining surplus is taken to lie in the author's
     description. A message is returned only if it then has an id and all its numbers and dates can be read.
     """
-    text, date, description = (RECORD.names.index(name) + 1 for name in ("text", "created_at", "user_description"))
+    text, date, description = (
+        RECORD.names.index(name) + 1 for name in ("text", "created_at", "user_description")
+    )
     surplus = F.size("_pieces") - len(RECORD)
-    is_date = F.transform(F.slice("_pieces", date, surplus + 1), lambda piece: parse_feed_date(piece).isNotNull())
+    is_date = F.transform(
+        F.slice("_pieces", date, surplus + 1), lambda piece: parse_feed_date(piece).isNotNull()
+    )
     in_text = F.col("_in_text")
 
     def joined(start: Column | int, extra: Column) -> Column:
@@ -106,7 +110,9 @@ def repair_records(messages: DataFrame) -> DataFrame:
 
 
 def _with_pieces(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_pieces", evaluated_once(F.split(F.col("payload").cast("string"), RECORD_DELIMITER)))
+    return messages.withColumn(
+        "_pieces", evaluated_once(F.split(F.col("payload").cast("string"), RECORD_DELIMITER))
+    )
 
 
 def _read_fields(fields: Column) -> dict[str, Column]:
@@ -116,5 +122,9 @@ def _read_fields(fields: Column) -> dict[str, Column]:
         text = F.get(fields, position)
         values[field.name] = read_field(text, field.dataType)
         if field.dataType != STRING:
-            unreadable.append(F.when(values[field.name].isNull() & (text != NULL_FIELD), field.name))
-    return values | {"bad_fields": F.when(fields.isNotNull(), F.array_compact(F.array(*unreadable)))}
+            unreadable.append(
+                F.when(values[field.name].isNull() & (text != NULL_FIELD), field.name)
+            )
+    return (
+        values | {"bad_fields": F.when(fields.isNotNull(), F.array_compact(F.array(*unreadable)))}
+    )

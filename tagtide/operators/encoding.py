@@ -29,7 +29,9 @@ def statuses_as_records(statuses: DataFrame) -> DataFrame:
 
 def record_payload() -> Column:
     """The delimited text of a row that has the typed fields of a record."""
-    return F.concat_ws(RECORD_DELIMITER, *(write_field(F.col(field.name), field.dataType) for field in RECORD))
+    return F.concat_ws(
+        RECORD_DELIMITER, *(write_field(F.col(field.name), field.dataType) for field in RECORD)
+    )
 
 
 def status_as_post(**more_fields: Column) -> Column:
@@ -42,7 +44,9 @@ def status_as_post(**more_fields: Column) -> Column:
             text="text",
             source="client",
             timestamp_ms=F.unix_millis("created_at").cast("string"),
-            user=F.struct(F.col("user_id").alias("id"), *profile, "retweet_count", "favorite_count"),
+            user=F.struct(
+                F.col("user_id").alias("id"), *profile, "retweet_count", "favorite_count"
+            ),
             entities=F.struct("hashtags"),
             **more_fields,
         )

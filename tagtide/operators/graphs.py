@@ -28,7 +28,11 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     is_open = ~F.col("_settled")
     has_parent = F.col("parent").isNotNull()
-    start = {"root": F.coalesce("parent", "node"), "depth": has_parent.cast("bigint"), "_settled": ~has_parent}
+    start = {
+        "root": F.coalesce("parent", "node"),
+        "depth": has_parent.cast("bigint"),
+        "_settled": ~has_parent,
+    }
     # Roots are left out of the join, so a pointer that finds no match has arrived.
     jump = {
         "root": F.coalesce("_next", "root"),
@@ -41,11 +45,17 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     while figures["open"] not in (0, open_before):
         open_before = figures["open"]
         ancestors = union_all([*settled, pointers]).where(has_parent)
-        ancestors = ancestors.select(*scope, *named(root="node", _next="root", _steps="depth", _arrived="_settled"))
+        ancestors = ancestors.select(
+            *scope, *named(root="node", _next="root", _steps="depth", _arrived="_settled")
+        )
         settled.append(pointers.where("_settled"))
         moving = pointers.where(is_open)
         for _ in range(_JUMPS_PER_PASS):
-            moving = skew_join(moving, ancestors, [*scope, "root"], "left").withColumns(jump).select(*pointers.columns)
+            moving = (
+                skew_join(moving, ancestors, [*scope, "root"], "left")
+                .withColumns(jump)
+                .select(*pointers.columns)
+            )
         pointers, figures = materialize_and_measure(moving, open=F.count_if(is_open))
 
     unless_cyclic = {name: F.when(F.col("_settled"), F.col(name)) for name in ("root", "depth")}
@@ -64,10 +74,14 @@ def follow_favourites(edges: DataFrame, cost: Column) -> DataFrame:
     ``cost`` is read from the rows of :func:`both_ways`. It must rank either all nodes or all edges in one order,
     so that the only cycles are pairs that choose each other. Every group has at least two nodes.
     """
-    choices = materialize(both_ways(edges).groupBy("node").agg(F.min_by("other", cost).alias("choice")))
+    choices = materialize(
+        both_ways(edges).groupBy("node").agg(F.min_by("other", cost).alias("choice"))
+    )
     returned = choices.select(*named(node="choice", choice="node", mutual=F.lit(True)))
     heads_pair = F.col("mutual").isNotNull() & (F.col("node") < F.col("choice"))
-    links = choices.join(returned, ["node", "choice"], "left").select("node", F.when(~heads_pair, F.col("choice")).alias("parent"))
+    links = choices.join(returned, ["node", "choice"], "left").select(
+        "node", F.when(~heads_pair, F.col("choice")).alias("parent")
+    )
     return find_roots(links).select("node", "root")
 
 
@@ -78,18 +92,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for number in count():
-        distinct = edges.where(F.col("a") != F.col("b")).select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
+        distinct = (
+            edges.where(F.col("a") != F.col("b"))
+            .select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
+            .distinct()
+        )
         edges, figures = materialize_and_measure(distinct, edges=F.count("*"))
         if merges and not figures["edges"]:
             break
-        merges.append(follow_favourites(edges, F.struct(F.xxhash64("other", F.lit(number)), "other")))
+        merges.append(
+            follow_favourites(edges, F.struct(F.xxhash64("other", F.lit(number)), "other"))
+        )
         for end in ("a", "b"):
             renamed = skew_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = renamed.withColumn(end, F.col("root")).drop("root")
 
     roots = merges.pop()
     for merge in reversed(merges):
-        later = skew_join(merge, roots.select(*named(root="node", final_root="root")), ["root"], "left")
+        later = skew_join(
+            merge, roots.select(*named(root="node", final_root="root")), ["root"], "left"
+        )
         roots = later.select("node", F.coalesce("final_root", "root").alias("root"))
     return roots
 
@@ -106,10 +128,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     """
     edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = skew_join(edges, outgoing, ["source"]).select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
+    shares = skew_join(edges, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # An empty edge from each node to itself keeps it in every step, and hands on its own earlier values.
-    links = materialize(shares.unionByName(nodes.select(*named(source="node", target="node", share=F.lit(0.0)))))
+    links = materialize(
+        shares.unionByName(nodes.select(*named(source="node", target="node", share=F.lit(0.0))))
+    )
     is_own = F.col("source") == F.col("target")
 
     scores, base = nodes.withColumn("score", F.lit(1.0)), 1 - damping
@@ -126,14 +152,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
 
         own_base = F.col("previous") - F.col("score") + base
         scores, bases = materialize_and_measure(
-            scores, least=F.min(own_base), greatest=F.max(own_base), mean=F.avg(own_base), total=F.sum("previous")
+            scores,
+            least=F.min(own_base),
+            greatest=F.max(own_base),
+            mean=F.avg(own_base),
+            total=F.sum("previous"),
         )
         if bases["total"] is None or bases["greatest"] <= bases["least"] * (1 + tolerance):
             break
         base = bases["mean"]
         if number % _PASSES_PER_EXTRAPOLATION == 0 and _extrapolation_is_safe(damping):
             decay = damping**_RANK_STEPS_PER_PASS
-            scores = scores.withColumn("score", (F.col("score") - decay * F.col("at_start")) / (1 - decay))
+            scores = scores.withColumn(
+                "score", (F.col("score") - decay * F.col("at_start")) / (1 - decay)
+            )
 
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))
     ranks = scores.select("node", (F.col("previous") / F.lit(bases["total"])).alias("score"))

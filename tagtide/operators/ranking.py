@@ -13,19 +13,27 @@ from tagtide.functions.columns import ColumnOrName, as_column
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], k: int, rank: str = "rank_no"
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    k: int,
+    rank: str = "rank_no",
 ) -> DataFrame:
     """The first ``k`` rows of each group in the given order, numbered from 1 in the column ``rank``."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """For each key, the whole row that comes first by the columns of ``order``."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """For each key, the whole row that comes last by the columns of ``order``."""
     return first_per_key(rows, keys, [as_column(column).desc() for column in order])
 

@@ -7,7 +7,9 @@ from tagtide.functions.columns import named
 from tagtide.operators.skew import skew_join
 
 
-def similar_words(left: DataFrame, left_word: str, right: DataFrame, right_word: str, max_distance: int) -> DataFrame:
+def similar_words(
+    left: DataFrame, left_word: str, right: DataFrame, right_word: str, max_distance: int
+) -> DataFrame:
     """All distinct pairs of rows whose words are at most ``max_distance`` edits apart, with their ``edit_distance``.
 
     A left word is cut into one piece more than there may be edits, so one piece survives whole in any word that
@@ -17,10 +19,14 @@ def similar_words(left: DataFrame, left_word: str, right: DataFrame, right_word:
     pieces = max_distance + 1
 
     def piece(word: str, length: Column, moved: Column) -> Column:
-        start, end = (F.floor(length * (F.col("_piece_no") + side) / pieces).cast("int") for side in (0, 1))
+        start, end = (
+            F.floor(length * (F.col("_piece_no") + side) / pieces).cast("int") for side in (0, 1)
+        )
         return F.substr(word, F.greatest(start + moved, F.lit(0)) + 1, end - start)
 
-    cut = left.withColumn("_piece_no", F.explode(F.lit(list(range(pieces))))).withColumn("_length", F.length(left_word))
+    cut = left.withColumn(
+        "_piece_no", F.explode(F.lit(list(range(pieces))))
+    ).withColumn("_length", F.length(left_word))
     cut = cut.withColumn("_piece", piece(left_word, F.col("_length"), F.lit(0)))
 
     # A piece moves by the edits before it, and the edits after it explain the rest of the change in length.
@@ -32,9 +38,13 @@ def similar_words(left: DataFrame, left_word: str, right: DataFrame, right_word:
         for moved in offsets
         if abs(moved) <= number and abs(growth - moved) <= max_distance - number
     )
-    probes = right.select("*", F.inline(F.array(*placements))).withColumn("_length", F.length(right_word) - F.col("_growth"))
+    probes = right.select("*", F.inline(F.array(*placements))).withColumn(
+        "_length", F.length(right_word) - F.col("_growth")
+    )
     probes = probes.withColumn("_piece", piece(right_word, F.col("_length"), F.col("_moved")))
 
     distance = F.levenshtein(left_word, right_word, max_distance).alias("edit_distance")
-    candidates = skew_join(probes, cut, ["_length", "_piece_no", "_piece"]).select(*left.columns, *right.columns, distance)
+    candidates = skew_join(probes, cut, ["_length", "_piece_no", "_piece"]).select(
+        *left.columns, *right.columns, distance
+    )
     return candidates.where(F.col("edit_distance") >= 0).distinct()

@@ -24,7 +24,9 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.01) -> list:
     return sorted(rows.select(column).dropna().freqItems([column], share).first()[0])
 
 
-def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which adaptive execution can always split the hot keys of ``rows``.
 
     Spark splits a skewed join only if both sides are shuffled just for it. A side that was grouped by the
@@ -32,23 +34,33 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     of the keys to the join keys rules out both cases without changing the result.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(other.withColumn("_hash", key_hash), [*keys, "_hash"], how)
+    joined = rows.withColumn("_hash", key_hash).join(
+        other.withColumn("_hash", key_hash), [*keys, "_hash"], how
+    )
     return joined.drop("_hash")
 
 
-def with_group_totals(rows: DataFrame, key: str, row_id: str, **totals: tuple[Aggregate, ColumnOrName]) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, key: str, row_id: str, **totals: tuple[Aggregate, ColumnOrName]
+) -> DataFrame:
     """Add aggregates over all rows that share each row's ``key``. They are null where the key is null.
 
     Groups are aggregated in salted parts and each row reads the total from its own part, so the aggregates
     must be able to combine their own results, as ``sum``, ``min`` and ``max`` can.
     """
     salted = rows.withColumn("_salt", salt(row_id))
-    parts = salted.groupBy(key, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    whole = parts.withColumns({name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()})
+    parts = salted.groupBy(key, "_salt").agg(
+        *(total(value).alias(name) for name, (total, value) in totals.items())
+    )
+    whole = parts.withColumns(
+        {name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()}
+    )
     return salted.join(whole, [key, "_salt"], "left").select(*rows.columns, *totals)
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str, block: int = 10_000) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, block: int = 10_000
+) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``. A long range is shared out among tasks."""
     blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(block))))
     numbers = F.sequence("_block", F.least(F.col("_block") + block - 1, last))
@@ -63,7 +75,9 @@ def with_chunks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
 
 
-def with_running_max(rows: DataFrame, order: Sequence[ColumnOrName], value: str, name: str) -> DataFrame:
+def with_running_max(
+    rows: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
+) -> DataFrame:
     """Add the greatest ``value`` up to and including each row, over the whole table."""
     return _with_running(rows, order, F.col(value), F.max, F.greatest, name)
 

@@ -46,7 +46,9 @@ def replay_from_time(spark: SparkSession, data_dir: str, start: Start = NEW_YEAR
     topic = FolderTopic(spark, table_path(data_dir, "json_messages"))
     log = archive.ConsumerLog(spark, run.path("consumer"))
     options = run.options()
-    start_stream(topic.read_stream(start, options.checkpoint), log.write, options).awaitTermination()
+    start_stream(
+        topic.read_stream(start, options.checkpoint), log.write, options
+    ).awaitTermination()
     return log.summary(topic.read())
 
 
@@ -56,7 +58,9 @@ def backfill_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = Table(spark, run.path("posts"), archive.UNIQUE_POST)
     archive.store_first_copies(posts, run.table("json_messages"))
     archive.backfill(posts, run.table("feed_lines"), read_keywords(spark, data_dir))
-    return posts.read().select("id", "origin", "event_time", F.col("user.id").alias("user_id"), "text")
+    return posts.read().select(
+        "id", "origin", "event_time", F.col("user.id").alias("user_id"), "text"
+    )
 
 
 def apply_feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's sessions on the stream. A session ends after 30 quiet minutes."""
     run = Run(spark, data_dir, "author_sessions_stream")
-    return author_jobs.sessions(run.upserted(author_jobs.activity_slots(run.stream()), ["user_id", "slot"]))
+    return author_jobs.sessions(
+        run.upserted(author_jobs.activity_slots(run.stream()), ["user_id", "slot"])
+    )
 
 
 def flood_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

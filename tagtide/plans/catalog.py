@@ -21,7 +21,19 @@ from tagtide.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (publishing, messages, consuming, windows, indexing, archiving, monitoring, hashtags, authors, dashboard, learning)
+_MODULES = (
+    publishing,
+    messages,
+    consuming,
+    windows,
+    indexing,
+    archiving,
+    monitoring,
+    hashtags,
+    authors,
+    dashboard,
+    learning,
+)
 
 
 def all_plans() -> dict[str, Plan]:
@@ -30,5 +42,7 @@ def all_plans() -> dict[str, Plan]:
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -33,7 +33,9 @@ def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of messages per user language, numbered from the commonest."""
     run = Run(spark, data_dir, "count_by_language")
     languages = run.completed(consumers.messages_per_language(run.stream()))
-    return languages.withColumn("sort_position", F.row_number().over(Window.orderBy(F.desc("count"), "lang")))
+    return languages.withColumn(
+        "sort_position", F.row_number().over(Window.orderBy(F.desc("count"), "lang"))
+    )
 
 
 def count_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,11 @@ def followers_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the JSON topic and of the delimited topic, united in one stream."""
     run = Run(spark, data_dir, "union_topic_streams", ["json_messages", "delimited_messages"])
-    return run.appended(consumers.posts_of_both_formats(run.stream("json_messages"), run.stream("delimited_messages")))
+    return run.appended(
+        consumers.posts_of_both_formats(
+            run.stream("json_messages"), run.stream("delimited_messages")
+        )
+    )
 
 
 def deduplicate_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,9 @@ def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The watermark is measured from the stored feed so that it loses no pair, and so are the posts to salt.
     """
     run = Run(spark, data_dir, "join_replies_stream", ["statuses"])
-    statuses = run.table().select("status_id", "user_id", "in_reply_to_status_id", "created_at", "received_at")
+    statuses = run.table().select(
+        "status_id", "user_id", "in_reply_to_status_id", "created_at", "received_at"
+    )
     (replay,) = run.ordered_replays("received_at", statuses)
     pairs = pairing.reply_pairs(
         replay.stream(),
@@ -93,7 +101,9 @@ def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_topics_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delimited stream left-joined to the JSON stream, to find posts that are missing or differ there."""
     run = Run(spark, data_dir, "join_topics_outer_stream", ["delimited_messages", "json_messages"])
-    records, posts = run.ordered_replays("logged_at", run.table("delimited_messages"), run.table("json_messages"))
+    records, posts = run.ordered_replays(
+        "logged_at", run.table("delimited_messages"), run.table("json_messages")
+    )
     comparison = pairing.compare_topics(records.stream(), posts.stream())
     table = Table(spark, run.path("comparison"), comparison.schema)
     play(start_stream(comparison, table.append, stepwise(run.options())), records, posts)

@@ -26,7 +26,9 @@ def keyword_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_keyword_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many authors each two tracked keywords share."""
-    return keywords.audience_overlap(read_table(spark, data_dir, "statuses"), read_keywords(spark, data_dir))
+    return keywords.audience_overlap(
+        read_table(spark, data_dir, "statuses"), read_keywords(spark, data_dir)
+    )
 
 
 def top_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,21 @@ def index_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "index_json_stream")
     index = BulkFileIndex(spark, run.path("index"), indexing.POST_DOCUMENT)
     indexing.index_posts(run.stream(), index, run.quarantine(), run.options()).awaitTermination()
-    user = named(user_id="user.id", user_name="user.name", user_lang="user.lang", followers_count="user.followers_count")
-    return index.read().select("id", "event_time", "created_at", "text", "source", *user, F.array_join("tags", ",").alias("tags"))
+    user = named(
+        user_id="user.id",
+        user_name="user.name",
+        user_lang="user.lang",
+        followers_count="user.followers_count",
+    )
+    return index.read().select(
+        "id",
+        "event_time",
+        "created_at",
+        "text",
+        "source",
+        *user,
+        F.array_join("tags", ",").alias("tags"),
+    )
 
 
 def feed_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +45,9 @@ def feed_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "feed_to_search_index", ["statuses"])
     topic, quarantine = run.new_topic(), run.quarantine()
     index = BulkFileIndex(spark, run.path("index"), indexing.RECORD_DOCUMENT)
-    flow = flows.fill_index(run.stream(), run.keyword_files(), topic, index, quarantine, run.options())
+    flow = flows.fill_index(
+        run.stream(), run.keyword_files(), topic, index, quarantine, run.options()
+    )
     flow.consumer.awaitTermination()
     return indexing.account_for_records(topic.read(), quarantine.read(), index.read())
 
@@ -43,5 +58,12 @@ def merge_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = Table(spark, run.path("index"), indexing.INDEX_TABLE)
     indexing.load_index_table(index, run.table("indexed_posts"))
     indexing.merge_into_index_table(index, run.table("delimited_messages"), run.quarantine())
-    document = ("text", "favorite_count", "retweet_count", "created_at", "user_id", "author.followers_count")
+    document = (
+        "text",
+        "favorite_count",
+        "retweet_count",
+        "created_at",
+        "user_id",
+        "author.followers_count",
+    )
     return index.read().select("tweet_id", "outcome", "indexed_at", *document, "copies_removed")

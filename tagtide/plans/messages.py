@@ -46,7 +46,9 @@ def validate_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that indexers must quarantine because a text holds the delimiter, recovered with all their fields."""
-    return repair_records(read_table(spark, data_dir, "delimited_messages")).drop("logged_at", "payload")
+    return repair_records(
+        read_table(spark, data_dir, "delimited_messages")
+    ).drop("logged_at", "payload")
 
 
 def normalize_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:

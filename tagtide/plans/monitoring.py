@@ -26,7 +26,9 @@ def phrase_monitor_stream(spark: SparkSession, data_dir: str, streams: int = 2)
     run = Run(spark, data_dir, "phrase_monitor_stream")
     topic = FolderTopic(spark, table_path(data_dir, "json_messages"))
     monitor = monitors.PhraseMonitor(spark, run.path("monitor"), Console(show=_log.info))
-    start_stream(union_all(topic.read_streams(streams)), monitor.write, run.options()).awaitTermination()
+    start_stream(
+        union_all(topic.read_streams(streams)), monitor.write, run.options()
+    ).awaitTermination()
     return monitor.hits.read()
 
 
@@ -37,7 +39,9 @@ def tail_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     options = replace(run.options(), interval=LIVE_INTERVAL)
 
     replay.deliver(*replay.slices[:1])
-    messages = monitors.subscribe([FolderTopic(spark, replay.inbox)], options.checkpoint).drop("topic")
+    messages = monitors.subscribe(
+        [FolderTopic(spark, replay.inbox)], options.checkpoint
+    ).drop("topic")
     replay.deliver(*replay.slices)
 
     received = Table(spark, run.path("received"), messages.schema)
@@ -62,7 +66,9 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, durations and state size of the language-window consumer, for each of its daily batches."""
     run = Run(spark, data_dir, "stream_progress_report")
     replay = run.daily_replay()
-    windows = KeyedTable(spark, run.path("windows"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY)
+    windows = KeyedTable(
+        spark, run.path("windows"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY
+    )
     progress = ProgressLog(spark, run.path("progress"))
     counts = windowed.language_windows(replay.stream(), observed=True)
     options = replace(stepwise(run.options()), count_state=True)
@@ -83,7 +89,9 @@ def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, volume, offset gaps and repeated payloads in each partition of both topics."""
     return union_all(
-        health.partition_audit(read_table(spark, data_dir, f"{topic}_messages")).select(F.lit(topic).alias("topic"), "*")
+        health.partition_audit(read_table(spark, data_dir, f"{topic}_messages")).select(
+            F.lit(topic).alias("topic"), "*"
+        )
         for topic in ("json", "delimited")
     )
 
@@ -95,7 +103,9 @@ def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the feed was delivered in each hour, and how much was held back."""
-    return health.feed_coverage(read_table(spark, data_dir, "statuses"), read_table(spark, data_dir, "feed_notices"))
+    return health.feed_coverage(
+        read_table(spark, data_dir, "statuses"), read_table(spark, data_dir, "feed_notices")
+    )
 
 
 def feed_connection_log(spark: SparkSession, data_dir: str) -> DataFrame:

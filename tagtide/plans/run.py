@@ -22,12 +22,20 @@ _MEGABYTE = 2**20
 class Run:
     """One run over the named input tables. The first of them is the one that methods use by default."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, label: str, inputs: Sequence[str] = ("json_messages",)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        label: str,
+        inputs: Sequence[str] = ("json_messages",),
+    ):
         self.spark = spark
         self._data_dir = data_dir
         self._inputs = list(inputs)
         self._folder = new_folder(spark, label)
-        self._input_bytes = sum(files.size_in_bytes(spark, table_path(data_dir, name)) for name in inputs)
+        self._input_bytes = sum(
+            files.size_in_bytes(spark, table_path(data_dir, name)) for name in inputs
+        )
 
     def path(self, name: str) -> str:
         """A path in this run's own folder."""
@@ -52,7 +60,9 @@ class Run:
 
     def ordered_replays(self, time: str, *tables: DataFrame) -> list[Replay]:
         """Tables to be delivered side by side in order of ``time``: in two batches, or more if they are large."""
-        slices = even_slices(tables[0], time, max(2, math.ceil(self._input_bytes / batch_bytes(self.spark))))
+        slices = even_slices(
+            tables[0], time, max(2, math.ceil(self._input_bytes / batch_bytes(self.spark)))
+        )
         return [Replay(table, slices) for table in tables]
 
     def keyword_files(self) -> Keywords:

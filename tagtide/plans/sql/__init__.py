@@ -11,7 +11,11 @@ _NEEDS = "-- needs:"
 
 def names() -> list[str]:
     """The plans that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(
+        file.name.removesuffix(".sql")
+        for file in files(__name__).iterdir()
+        if file.name.endswith(".sql")
+    )
 
 
 def statement(name: str) -> str:
@@ -27,7 +31,9 @@ def complete(query: str) -> str:
         first_line = text.lstrip().partition("\n")[0]
         if first_line.startswith(_NEEDS):
             for name in first_line.removeprefix(_NEEDS).split():
-                definition = (files(__name__) / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+                definition = (
+                    files(__name__) / "shared" / f"{name}.sql"
+                ).read_text(encoding="utf-8")
                 add_needs_of(definition)
                 relations.setdefault(name, definition)
 

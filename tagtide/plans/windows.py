@@ -28,7 +28,9 @@ def language_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "language_windows_append")
     replay = run.daily_replay()
     table = Table(spark, run.path("windows"), LANGUAGE_WINDOW)
-    query = start_stream(windowed.language_windows(replay.stream()), table.append, stepwise(run.options()))
+    query = start_stream(
+        windowed.language_windows(replay.stream()), table.append, stepwise(run.options())
+    )
     play(query, replay, flush=True)
     return table.read()
 
@@ -37,8 +39,12 @@ def language_windows_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving table of language windows, upserted after each daily batch, with the number of their updates."""
     run = Run(spark, data_dir, "language_windows_update")
     replay = run.daily_replay()
-    changes = windowed.language_windows(replay.stream()).withColumn("updates", F.lit(1).cast("bigint"))
-    table = KeyedTable(spark, run.path("windows"), changes.schema, LANGUAGE_WINDOW_KEY, additive=["updates"])
+    changes = windowed.language_windows(replay.stream()).withColumn(
+        "updates", F.lit(1).cast("bigint")
+    )
+    table = KeyedTable(
+        spark, run.path("windows"), changes.schema, LANGUAGE_WINDOW_KEY, additive=["updates"]
+    )
     play(start_stream(changes, table.upsert, stepwise(run.options()), "update"), replay)
     return table.read()
 

@@ -43,16 +43,24 @@ def profile_history(posts: DataFrame) -> DataFrame:
 
     version_no = (F.col("offset") + F.col("run_no")).cast("int").alias("version_no")
     period = named(
-        valid_from=F.min("valid_from"), valid_to=F.max_by(F.coalesce("valid_to", "next_chunk_at"), "chunk"), posts=F.sum("posts")
+        valid_from=F.min("valid_from"),
+        valid_to=F.max_by(F.coalesce("valid_to", "next_chunk_at"), "chunk"),
+        posts=F.sum("posts"),
+    )
+    versions = (
+        runs.join(seams, ["user_id", "chunk"])
+        .groupBy("user_id", version_no, "profile")
+        .agg(*period)
     )
-    versions = runs.join(seams, ["user_id", "chunk"]).groupBy("user_id", version_no, "profile").agg(*period)
     return versions.select("user_id", "version_no", "profile.*", "valid_from", "valid_to", "posts")
 
 
 def _profile_runs(posts: DataFrame) -> DataFrame:
     """The stretches of consecutive posts with the same profile, numbered within each author and chunk."""
     profile = F.struct(*(f"author.{name}" for name in PROFILE_FIELDS)).alias("profile")
-    snapshots = posts.where(F.col("author").isNotNull()).select("user_id", "created_at", "status_id", profile)
+    snapshots = posts.where(F.col("author").isNotNull()).select(
+        "user_id", "created_at", "status_id", profile
+    )
     in_chunk = Window.partitionBy("user_id", "chunk")
     in_order = in_chunk.orderBy("created_at", "status_id")
     placed = with_chunks(snapshots, ["user_id", "created_at", "status_id"]).withColumns(
@@ -79,11 +87,16 @@ def follower_growth(posts: DataFrame) -> DataFrame:
         max_followers=F.max(followers),
         last_followers=F.max_by(followers, F.struct("created_at", "status_id")),
     )
-    days = posts.where(followers.isNotNull()).groupBy("user_id", utc_date("created_at").alias("post_day")).agg(*figures)
+    days = (
+        posts.where(followers.isNotNull())
+        .groupBy("user_id", utc_date("created_at").alias("post_day"))
+        .agg(*figures)
+    )
     by_day = Window.partitionBy("user_id").orderBy("post_day")
     return days.withColumns(
         {
-            "follower_change": F.col("last_followers").cast("bigint") - F.lag("last_followers").over(by_day),
+            "follower_change": F.col("last_followers").cast("bigint")
+            - F.lag("last_followers").over(by_day),
             "days_since": F.datediff("post_day", F.lag("post_day").over(by_day)),
         }
     )
@@ -92,20 +105,34 @@ def follower_growth(posts: DataFrame) -> DataFrame:
 def busiest_authors(messages: DataFrame, per_language: int = 10) -> DataFrame:
     """The authors with the most distinct posts in each user language, and their share of that language's posts."""
     copies = decode_posts(messages, "id", "user.id", "user.lang", "user.followers_count").select(
-        "post.id", F.col("post.user.id").alias("user_id"), "post.user.lang", "post.user.followers_count"
+        "post.id",
+        F.col("post.user.id").alias("user_id"),
+        "post.user.lang",
+        "post.user.followers_count",
     )
     figures = named(posts=F.count_distinct("id"), max_followers=F.max("followers_count"))
-    authors = materialize(copies.dropna(subset=["id", "user_id"]).groupBy("lang", "user_id").agg(*figures))
+    authors = materialize(
+        copies.dropna(subset=["id", "user_id"]).groupBy("lang", "user_id").agg(*figures)
+    )
     totals = authors.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("posts").alias("total"))
     busiest = top_per_group(authors, ["lang"], [F.desc("posts"), "user_id"], per_language)
     return busiest.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        "lang", "rank_no", "user_id", "posts", "max_followers", (F.col("posts") / F.col("total")).alias("post_share")
+        "lang",
+        "rank_no",
+        "user_id",
+        "posts",
+        "max_followers",
+        (F.col("posts") / F.col("total")).alias("post_share"),
     )
 
 
 def follower_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The spread of follower counts per user language. A quantile's rank is off by at most ``1 / accuracy``."""
-    followers = decode_posts(messages, "user.lang", "user.followers_count").select("post.user.*").dropna(subset=["followers_count"])
+    followers = (
+        decode_posts(messages, "user.lang", "user.followers_count")
+        .select("post.user.*")
+        .dropna(subset=["followers_count"])
+    )
     quantiles = F.percentile_approx("followers_count", [0.5, 0.9, 0.99], accuracy)
     figures = named(
         messages=F.count("*"),
@@ -133,6 +160,7 @@ def rolling_authors(sketches: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("lang").orderBy(F.unix_date("post_day"))
     spans = {"approx_day": 0, "approx_3_days": -2, "approx_to_date": Window.unboundedPreceding}
     estimates = {
-        name: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, 0))) for name, start in spans.items()
+        name: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, 0)))
+        for name, start in spans.items()
     }
     return days.select("lang", "post_day", *named(**estimates))

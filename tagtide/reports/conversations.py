@@ -21,27 +21,50 @@ def threads(posts: DataFrame) -> DataFrame:
     """
     posts = materialize(posts.select(*named(node="status_id", replies_to="in_reply_to_status_id")))
     is_reply = F.col("replies_to").isNotNull()
-    replies = skew_join(posts.where(is_reply), posts.select(*named(replies_to="node", parent="node")), ["replies_to"], "left")
+    replies = skew_join(
+        posts.where(is_reply),
+        posts.select(*named(replies_to="node", parent="node")),
+        ["replies_to"],
+        "left",
+    )
     rooted = find_roots(replies.unionByName(posts.where(~is_reply), allowMissingColumns=True))
     orphaned = is_reply & F.col("parent").isNull()
-    sized = with_group_totals(rooted, "root", "node", thread_size=(F.sum, F.lit(1)), broken=(F.max, orphaned))
-    return sized.select(*named(status_id="node", root_id="root", depth=F.col("depth").cast("int")), "thread_size", "broken")
+    sized = with_group_totals(
+        rooted, "root", "node", thread_size=(F.sum, F.lit(1)), broken=(F.max, orphaned)
+    )
+    return sized.select(
+        *named(status_id="node", root_id="root", depth=F.col("depth").cast("int")),
+        "thread_size",
+        "broken",
+    )
 
 
 def influence(posts: DataFrame) -> DataFrame:
     """The PageRank of each account that replied to another or was replied to, with every reply as one vote."""
     replies = posts.where(F.col("in_reply_to_user_id") != F.col("user_id"))
-    votes = replies.groupBy(*named(source="user_id", target="in_reply_to_user_id")).agg(F.count("*").alias("weight"))
-    return page_rank(votes).select(*named(user_id="node", score="score", replies_received="incoming"))
+    votes = replies.groupBy(
+        *named(source="user_id", target="in_reply_to_user_id")
+    ).agg(F.count("*").alias("weight"))
+    return page_rank(votes).select(
+        *named(user_id="node", score="score", replies_received="incoming")
+    )
 
 
 def circles(posts: DataFrame) -> DataFrame:
     """Each account's group of accounts connected by replies, named after its smallest id, and the group's size."""
-    links = materialize(posts.select(*named(a="user_id", b=F.coalesce("in_reply_to_user_id", "user_id"))).distinct())
+    links = materialize(
+        posts.select(*named(a="user_id", b=F.coalesce("in_reply_to_user_id", "user_id"))).distinct()
+    )
     accounts = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grouped = accounts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = accounts.join(connected_components(links), "node", "left").withColumn(
+        "root", F.coalesce("root", "node")
+    )
     sized = with_group_totals(
-        materialize(grouped), "root", "node", component_id=(F.min, "node"), component_size=(F.sum, F.lit(1))
+        materialize(grouped),
+        "root",
+        "node",
+        component_id=(F.min, "node"),
+        component_size=(F.sum, F.lit(1)),
     )
     return sized.select(F.col("node").alias("user_id"), "component_id", "component_size")
 
@@ -52,9 +75,13 @@ def cascades(posts: DataFrame) -> DataFrame:
     The source is the latest earlier adopter among the accounts that the user had replied to by then.
     """
     uses = posts.select(F.explode(marked_tags("hashtags")).alias("tag"), "user_id", "created_at")
-    adoptions = materialize(uses.groupBy("tag", "user_id").agg(F.min("created_at").alias("adopted_at")))
+    adoptions = materialize(
+        uses.groupBy("tag", "user_id").agg(F.min("created_at").alias("adopted_at"))
+    )
     replies = posts.where(F.col("in_reply_to_user_id") != F.col("user_id"))
-    contacts = replies.groupBy(*named(follower="user_id", leader="in_reply_to_user_id")).agg(F.min("created_at").alias("since"))
+    contacts = replies.groupBy(
+        *named(follower="user_id", leader="in_reply_to_user_id")
+    ).agg(F.min("created_at").alias("since"))
 
     candidates = _shared_tags(contacts, adoptions).where(
         (F.col("since") <= F.col("follower_at")) & (F.col("leader_at") < F.col("follower_at"))
@@ -63,8 +90,12 @@ def cascades(posts: DataFrame) -> DataFrame:
     links = adoptions.withColumnRenamed("user_id", "node").join(
         sources.select("tag", *named(node="follower", parent="leader")), ["tag", "node"], "left"
     )
-    chain = named(source_user_id="parent", origin_user_id="root", generation=F.col("depth").cast("int"))
-    return find_roots(links, ["tag"]).select("tag", F.col("node").alias("user_id"), "adopted_at", *chain)
+    chain = named(
+        source_user_id="parent", origin_user_id="root", generation=F.col("depth").cast("int")
+    )
+    return find_roots(links, ["tag"]).select(
+        "tag", F.col("node").alias("user_id"), "adopted_at", *chain
+    )
 
 
 def _shared_tags(contacts: DataFrame, adoptions: DataFrame) -> DataFrame:
@@ -81,7 +112,22 @@ def _shared_tags(contacts: DataFrame, adoptions: DataFrame) -> DataFrame:
         follower_listed = F.col("follower_tags") <= F.col("leader_tags")
         return F.when(follower_listed, F.col(if_follower_listed)).otherwise(F.col(if_leader_listed))
 
-    shared = contacts.withColumns({"listed": by_side("follower", "leader"), "probed": by_side("leader", "follower")})
-    shared = skew_join(shared, adoptions.select("tag", *named(listed="user_id", listed_at="adopted_at")), ["listed"])
-    shared = skew_join(shared, adoptions.select("tag", *named(probed="user_id", probed_at="adopted_at")), ["probed", "tag"])
-    return shared.withColumns({"follower_at": by_side("listed_at", "probed_at"), "leader_at": by_side("probed_at", "listed_at")})
+    shared = contacts.withColumns(
+        {"listed": by_side("follower", "leader"), "probed": by_side("leader", "follower")}
+    )
+    shared = skew_join(
+        shared,
+        adoptions.select("tag", *named(listed="user_id", listed_at="adopted_at")),
+        ["listed"],
+    )
+    shared = skew_join(
+        shared,
+        adoptions.select("tag", *named(probed="user_id", probed_at="adopted_at")),
+        ["probed", "tag"],
+    )
+    return shared.withColumns(
+        {
+            "follower_at": by_side("listed_at", "probed_at"),
+            "leader_at": by_side("probed_at", "listed_at"),
+        }
+    )

@@ -24,7 +24,9 @@ def post_cube(indexed_posts: DataFrame) -> DataFrame:
     posts = last_per_key(indexed_posts, ["tweet_id"], ["indexed_at", "doc_key"]).withColumns(
         {
             "post_day": utc_date("created_at"),
-            "follower_band": F.when(followers > 100, "over_100").when(followers <= 100, "up_to_100"),
+            "follower_band": F.when(followers > 100, "over_100").when(
+                followers <= 100, "up_to_100"
+            ),
         }
     )
     sums = named(
@@ -39,7 +41,9 @@ def post_cube(indexed_posts: DataFrame) -> DataFrame:
         **{name: F.sum(name) for name in ("posts", "replies", "retweets", "favorites")},
     )
     cube = posts.groupBy(*_DIMENSIONS, "user_id").agg(*sums).cube(*_DIMENSIONS).agg(*totals)
-    return cube.select("rolled_up", *_DIMENSIONS, "posts", "authors", "replies", "retweets", "favorites")
+    return cube.select(
+        "rolled_up", *_DIMENSIONS, "posts", "authors", "replies", "retweets", "favorites"
+    )
 
 
 def map_cells(delimited_messages: DataFrame) -> DataFrame:
@@ -50,17 +54,28 @@ def map_cells(delimited_messages: DataFrame) -> DataFrame:
     posts = last_per_key(usable_records(delimited_messages), ["tweet_id"], LOG_ORDER)
     point = parse_geo_location("geo_location")
     latitude, longitude = point["latitude"], point["longitude"]
-    located = posts.where((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0)))
+    located = posts.where(
+        (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
+    )
     cell = named(cell_lat=F.floor(latitude).cast("int"), cell_lon=F.floor(longitude).cast("int"))
-    figures = named(posts=F.count("*"), authors=F.count_distinct("user_id"), top_language=F.mode("language", deterministic=True))
+    figures = named(
+        posts=F.count("*"),
+        authors=F.count_distinct("user_id"),
+        top_language=F.mode("language", deterministic=True),
+    )
     return located.groupBy(*cell).agg(*figures)
 
 
 def language_matrix(posts: DataFrame) -> DataFrame:
     """Posts and authors for each pair of an account's language setting and the language a post is written in."""
     languages = named(user_lang=base_language("author.lang"), post_lang=base_language("lang"))
-    pairs = posts.groupBy(*languages).agg(*named(posts=F.count("*"), authors=F.count_distinct("user_id")))
-    both_known = (F.col("user_lang") != UNDETERMINED_LANGUAGE) & (F.col("post_lang") != UNDETERMINED_LANGUAGE)
+    pairs = posts.groupBy(*languages).agg(
+        *named(posts=F.count("*"), authors=F.count_distinct("user_id"))
+    )
+    both_known = (
+        (F.col("user_lang") != UNDETERMINED_LANGUAGE)
+        & (F.col("post_lang") != UNDETERMINED_LANGUAGE)
+    )
     return pairs.withColumns(
         {
             "post_share": F.col("posts") / F.sum("posts").over(Window.partitionBy("user_lang")),

@@ -18,29 +18,56 @@ from tagtide.workspace import materialize, materialize_and_measure
 _ENGAGEMENT = {"replies": "reply_count", "retweets": "retweet_count", "favorites": "favorite_count"}
 
 
-def bursts(posts: DataFrame, baseline_hours: int = 24, min_score: float = 4, min_authors: int = 3) -> DataFrame:
+def bursts(
+    posts: DataFrame, baseline_hours: int = 24, min_score: float = 4, min_authors: int = 3
+) -> DataFrame:
     """The hours in which several authors use a tag far more than in the hours before.
 
     ``score`` is the hour's posts over the baseline's hourly mean plus one, so that a new tag needs several posts
     to stand out. Hours whose baseline reaches back before the first post are left out.
     """
-    uses = posts.select(*named(tag=F.explode(marked_tags("hashtags")), hour_start=period_start("created_at", HOUR)), "user_id")
-    hours = uses.groupBy("tag", "hour_start").agg(*named(posts=F.count("*"), authors=F.count_distinct("user_id")))
-    baseline = Window.partitionBy("tag").orderBy(period_number("hour_start", HOUR)).rangeBetween(-baseline_hours, -1)
+    uses = posts.select(
+        *named(tag=F.explode(marked_tags("hashtags")), hour_start=period_start("created_at", HOUR)),
+        "user_id",
+    )
+    hours = uses.groupBy("tag", "hour_start").agg(
+        *named(posts=F.count("*"), authors=F.count_distinct("user_id"))
+    )
+    baseline = (
+        Window.partitionBy("tag")
+        .orderBy(period_number("hour_start", HOUR))
+        .rangeBetween(-baseline_hours, -1)
+    )
     first_complete = posts.agg(shift(F.min("created_at"), baseline_hours * HOUR)).scalar()
     return (
         hours.withColumn("prior_posts", F.coalesce(F.sum("posts").over(baseline), F.lit(0)))
-        .withColumn("score", baseline_hours * F.col("posts") / (F.col("prior_posts") + baseline_hours))
-        .where((F.col("score") >= min_score) & (F.col("authors") >= min_authors) & (F.col("hour_start") >= first_complete))
+        .withColumn(
+            "score", baseline_hours * F.col("posts") / (F.col("prior_posts") + baseline_hours)
+        )
+        .where(
+            (F.col("score") >= min_score)
+            & (F.col("authors") >= min_authors)
+            & (F.col("hour_start") >= first_complete)
+        )
     )
 
 
 def pairs(posts: DataFrame, min_together: int = 3) -> DataFrame:
     """The tags that share at least ``min_together`` posts. ``lift`` is how many times more that is than by chance."""
-    tag_sets = posts.groupBy(F.sort_array(marked_tags("hashtags")).alias("items")).agg(F.count("*").alias("weight"))
-    tag_sets, totals = materialize_and_measure(tag_sets, tagged=F.sum(F.when(F.size("items") > 0, F.col("weight"))))
-    lift = F.col("together").cast("double") * F.lit(totals["tagged"]) / (F.col("count_a").cast("double") * F.col("count_b"))
-    columns = named(tag_a="a", tag_b="b", together="together", posts_a="count_a", posts_b="count_b", lift=lift)
+    tag_sets = posts.groupBy(
+        F.sort_array(marked_tags("hashtags")).alias("items")
+    ).agg(F.count("*").alias("weight"))
+    tag_sets, totals = materialize_and_measure(
+        tag_sets, tagged=F.sum(F.when(F.size("items") > 0, F.col("weight")))
+    )
+    lift = (
+        F.col("together").cast("double")
+        * F.lit(totals["tagged"])
+        / (F.col("count_a").cast("double") * F.col("count_b"))
+    )
+    columns = named(
+        tag_a="a", tag_b="b", together="together", posts_a="count_a", posts_b="count_b", lift=lift
+    )
     return frequent_pairs(tag_sets, min_together).select(*columns)
 
 
@@ -53,8 +80,12 @@ def communities(posts: DataFrame, min_together: int = 3) -> DataFrame:
     """
     surplus = F.col("together") * (1 - 1 / F.col("lift"))
     links = pairs(posts, min_together).where(F.col("lift") > 1)
-    links = materialize(links.select(*named(a="tag_a", b="tag_b", surplus=surplus), "posts_a", "posts_b"))
-    strongest_first = F.struct(-F.col("surplus"), F.least("node", "other"), F.greatest("node", "other"))
+    links = materialize(
+        links.select(*named(a="tag_a", b="tag_b", surplus=surplus), "posts_a", "posts_b")
+    )
+    strongest_first = F.struct(
+        -F.col("surplus"), F.least("node", "other"), F.greatest("node", "other")
+    )
     groups = follow_favourites(links, strongest_first)
 
     ends = skew_join(both_ways(links), groups, ["node"])
@@ -65,8 +96,12 @@ def communities(posts: DataFrame, min_together: int = 3) -> DataFrame:
     tags = materialize(tags.agg(*named(posts=F.max(own_posts), cohesion=inside / F.sum("surplus"))))
 
     most_used_first = F.struct((-F.col("posts")).alias("rank"), "tag")
-    tags = with_group_totals(tags, "root", "tag", top=(F.min, most_used_first), community_size=(F.sum, F.lit(1)))
-    return tags.select(F.col("top.tag").alias("community"), "community_size", "tag", "posts", "cohesion")
+    tags = with_group_totals(
+        tags, "root", "tag", top=(F.min, most_used_first), community_size=(F.sum, F.lit(1))
+    )
+    return tags.select(
+        F.col("top.tag").alias("community"), "community_size", "tag", "posts", "cohesion"
+    )
 
 
 def engagement(messages: DataFrame, schema: T.StructType = POST_WITH_ENGAGEMENT) -> DataFrame:
@@ -79,8 +114,13 @@ def engagement(messages: DataFrame, schema: T.StructType = POST_WITH_ENGAGEMENT)
         return F.coalesce(f"post.{field}", f"post.user.{field}", F.lit(0)).cast("bigint")
 
     counts = [path for field in _ENGAGEMENT.values() for path in (field, f"user.{field}")]
-    copies = decode_posts(messages, "id", "text", *counts, schema=schema).where(F.col("post.id").isNotNull())
-    figures = named(tags=text_tags("post.text"), **{name: reported(field) for name, field in _ENGAGEMENT.items()})
+    copies = decode_posts(messages, "id", "text", *counts, schema=schema).where(
+        F.col("post.id").isNotNull()
+    )
+    figures = named(
+        tags=text_tags("post.text"),
+        **{name: reported(field) for name, field in _ENGAGEMENT.items()},
+    )
     posts = last_per_key(copies.select("post.id", *LOG_ORDER, *figures), ["id"], LOG_ORDER)
     totals = named(
         posts=F.count("*"),

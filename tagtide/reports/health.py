@@ -31,12 +31,20 @@ def partition_audit(messages: DataFrame) -> DataFrame:
         )
     )
 
-    successors = messages.select("partition_id", F.try_add("log_offset", F.lit(1)).alias("log_offset"))
+    successors = messages.select(
+        "partition_id", F.try_add("log_offset", F.lit(1)).alias("log_offset")
+    )
     run_starts = messages.select(*MESSAGE_KEY).join(successors, list(MESSAGE_KEY), "left_anti")
     gaps = run_starts.groupBy("partition_id").agg((F.count("*") - 1).alias("gaps"))
 
-    digests = messages.where(F.col("payload").isNotNull()).select(*LOG_ORDER, F.unhex(F.sha2("payload", 256)).alias("digest"))
-    originals = first_per_key(digests, ["digest"], LOG_ORDER).groupBy("partition_id").agg(F.count("*").alias("originals"))
+    digests = messages.where(F.col("payload").isNotNull()).select(
+        *LOG_ORDER, F.unhex(F.sha2("payload", 256)).alias("digest")
+    )
+    originals = (
+        first_per_key(digests, ["digest"], LOG_ORDER)
+        .groupBy("partition_id")
+        .agg(F.count("*").alias("originals"))
+    )
 
     partitions = volumes.join(gaps, "partition_id").join(originals, "partition_id", "left")
     return partitions.fillna(0, ["originals", "payload_bytes"]).select(
@@ -46,26 +54,38 @@ def partition_audit(messages: DataFrame) -> DataFrame:
         "first_offset",
         "last_offset",
         "gaps",
-        (F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1).alias("missing_offsets"),
+        (
+            F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1
+        ).alias("missing_offsets"),
         "payload_bytes",
         (F.col("payloads") - F.col("originals")).alias("repeats"),
     )
 
 
-def watermark_delays(messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES) -> DataFrame:
+def watermark_delays(
+    messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
+) -> DataFrame:
     """For each candidate watermark delay, how many JSON messages trail an earlier arrival by more than that."""
     timed = decode_timed_posts(messages, "timestamp_ms").dropna(subset=["event_time"])
     arrivals = timed.groupBy("logged_at", "event_time").count()
     # Messages logged at the same instant are ordered by event time, so that none makes another look late.
     arrivals = with_running_max(arrivals, ["logged_at", "event_time"], "event_time", "newest_seen")
-    by_lateness = arrivals.groupBy(F.ceil(elapsed("event_time", "newest_seen") / 60).alias("minutes_late"))
+    by_lateness = arrivals.groupBy(
+        F.ceil(elapsed("event_time", "newest_seen") / 60).alias("minutes_late")
+    )
     by_lateness = by_lateness.agg(F.sum("count").alias("count"))
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     rows = (
-        F.struct(*named(delay_minutes=F.lit(delay), messages=total(F.lit(True)), late_messages=total(F.col("minutes_late") > delay)))
+        F.struct(
+            *named(
+                delay_minutes=F.lit(delay),
+                messages=total(F.lit(True)),
+                late_messages=total(F.col("minutes_late") > delay),
+            )
+        )
         for delay in delay_minutes
     )
     report = by_lateness.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
@@ -96,14 +116,29 @@ def feed_coverage(statuses: DataFrame, notices: DataFrame) -> DataFrame:
     A limit notice carries a connection's running total, so only its rise above all earlier totals counts.
     """
     hour_start = period_start("received_at", HOUR).alias("hour_start")
-    reported = F.greatest(F.max(F.when(F.col("kind") == "limit", F.col("withheld_total"))), F.lit(0))
+    reported = F.greatest(
+        F.max(F.when(F.col("kind") == "limit", F.col("withheld_total"))), F.lit(0)
+    )
     connection_hours = notices.groupBy("connection_id", hour_start).agg(
         *named(reported=reported, stalled=F.bool_or(F.col("kind") == "stall"))
     )
-    earlier_hours = Window.partitionBy("connection_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
-    rise = F.greatest(F.col("reported") - F.coalesce(F.max("reported").over(earlier_hours), F.lit(0)), F.lit(0))
+    earlier_hours = (
+        Window.partitionBy("connection_id")
+        .orderBy("hour_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rise = F.greatest(
+        F.col("reported") - F.coalesce(F.max("reported").over(earlier_hours), F.lit(0)), F.lit(0)
+    )
     losses = connection_hours.withColumn("rise", rise).groupBy("hour_start")
     losses = losses.agg(*named(withheld=F.sum("rise"), stalled_connections=F.count_if("stalled")))
 
-    hours = statuses.groupBy(hour_start).agg(F.count("*").alias("delivered")).join(losses, "hour_start", "full").fillna(0)
-    return hours.withColumn("coverage", F.try_divide("delivered", F.col("delivered") + F.col("withheld")))
+    hours = (
+        statuses.groupBy(hour_start)
+        .agg(F.count("*").alias("delivered"))
+        .join(losses, "hour_start", "full")
+        .fillna(0)
+    )
+    return hours.withColumn(
+        "coverage", F.try_divide("delivered", F.col("delivered") + F.col("withheld"))
+    )

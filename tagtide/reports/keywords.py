@@ -17,7 +17,9 @@ _AUDIENCE_SKETCH_BITS = 14
 
 def _with_tags(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """Add the ``tags`` of each text, and those of them that are ``tracked``."""
-    return keywords.with_tracked(posts.withColumn("tags", evaluated_once(text_tags("text"))), "tags")
+    return keywords.with_tracked(
+        posts.withColumn("tags", evaluated_once(text_tags("text"))), "tags"
+    )
 
 
 def coverage(posts: DataFrame, keywords: Keywords) -> DataFrame:
@@ -25,26 +27,47 @@ def coverage(posts: DataFrame, keywords: Keywords) -> DataFrame:
     tagged = _with_tags(posts, keywords).withColumn("sole", F.size("tracked") == 1)
     matches = tagged.select(F.explode("tracked").alias("keyword"), "user_id", "created_at", "sole")
     figures = named(
-        posts=F.count("*"), authors=F.count_distinct("user_id"), sole_posts=F.count_if("sole"), last_seen=F.max("created_at")
+        posts=F.count("*"),
+        authors=F.count_distinct("user_id"),
+        sole_posts=F.count_if("sole"),
+        last_seen=F.max("created_at"),
+    )
+    return (
+        keywords.distinct()
+        .join(matches.groupBy("keyword").agg(*figures), "keyword", "left")
+        .fillna(0)
     )
-    return keywords.distinct().join(matches.groupBy("keyword").agg(*figures), "keyword", "left").fillna(0)
 
 
-def suggestions(posts: DataFrame, keywords: Keywords, per_keyword: int = 5, min_together: int = 2) -> DataFrame:
+def suggestions(
+    posts: DataFrame, keywords: Keywords, per_keyword: int = 5, min_together: int = 2
+) -> DataFrame:
     """The untracked tags most often used with each keyword, and how many posts tracking them would gain."""
-    untracked = _with_tags(posts, keywords).select("tracked", F.explode(F.array_except("tags", "tracked")).alias("tag"))
+    untracked = _with_tags(posts, keywords).select(
+        "tracked", F.explode(F.array_except("tags", "tracked")).alias("tag")
+    )
     uses = materialize(untracked.groupBy("tag", F.sort_array("tracked").alias("tracked")).count())
 
     gained = F.when(F.size("tracked") == 0, F.col("count")).otherwise(0)
     tags = uses.groupBy("tag").agg(*named(tag_posts=F.sum("count"), gained_posts=F.sum(gained)))
-    pairs = uses.select(F.explode("tracked").alias("keyword"), "tag", "count").groupBy("keyword", "tag")
+    pairs = uses.select(
+        F.explode("tracked").alias("keyword"), "tag", "count"
+    ).groupBy("keyword", "tag")
     pairs = pairs.agg(F.sum("count").alias("together")).where(F.col("together") >= min_together)
-    best = top_per_group(pairs, ["keyword"], [F.desc("together"), "tag"], per_keyword, "suggestion_no")
-    return best.join(tags, "tag").select("keyword", "suggestion_no", "tag", "together", "tag_posts", "gained_posts")
+    best = top_per_group(
+        pairs, ["keyword"], [F.desc("together"), "tag"], per_keyword, "suggestion_no"
+    )
+    return best.join(tags, "tag").select(
+        "keyword", "suggestion_no", "tag", "together", "tag_posts", "gained_posts"
+    )
 
 
 def typo_candidates(
-    posts: DataFrame, keywords: Keywords, max_distance: int = 2, min_posts: int = 3, factor: int = 10
+    posts: DataFrame,
+    keywords: Keywords,
+    max_distance: int = 2,
+    min_posts: int = 3,
+    factor: int = 10,
 ) -> DataFrame:
     """Keywords that look misspelt: a nearly equal, untracked tag is used at least ``factor`` times as much."""
     tags = posts.select(F.explode(text_tags("text")).alias("word")).groupBy("word").count()
@@ -66,16 +89,30 @@ def audience_overlap(statuses: DataFrame, keywords: Keywords) -> DataFrame:
     pair of keywords, so its size depends on the keyword files alone and not on the feed.
     """
     sketches = keywords.per_keyword(statuses, "text").groupBy("keyword")
-    sketches = materialize(sketches.agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch")))
-    places = sketches.select("keyword", F.row_number().over(Window.orderBy("keyword")).alias("place"))
+    sketches = materialize(
+        sketches.agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch"))
+    )
+    places = sketches.select(
+        "keyword", F.row_number().over(Window.orderBy("keyword")).alias("place")
+    )
     audiences = sketches.join(places, "keyword")
 
     def side(name: str) -> list[Column]:
-        columns = {"keyword": "keyword", "sketch": "sketch", "approx": F.theta_sketch_estimate("sketch")}
+        columns = {
+            "keyword": "keyword",
+            "sketch": "sketch",
+            "approx": F.theta_sketch_estimate("sketch"),
+        }
         return named(**{f"{column}_{name}": value for column, value in columns.items()})
 
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
     pairs = audiences.where(F.col("place") > 1).select(*side("b"), earlier_places)
     pairs = pairs.join(audiences.select(*side("a"), "place"), "place")
-    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "approx_a", "approx_b")
-    return pairs.select("keyword_a", "keyword_b", "approx_a", "approx_b", shared.alias("approx_shared"))
+    shared = F.least(
+        F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")),
+        "approx_a",
+        "approx_b",
+    )
+    return pairs.select(
+        "keyword_a", "keyword_b", "approx_a", "approx_b", shared.alias("approx_shared")
+    )

@@ -9,8 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.functions.columns import named
-from tagtide.functions.times import DISPLAY_DATE, elapsed, format_utc, parse_feed_date, period_start, utc_date
-from tagtide.operators.decoding import decode_posts, decode_records, decode_timed_posts, with_payload_text
+from tagtide.functions.times import (
+    DISPLAY_DATE,
+    elapsed,
+    format_utc,
+    parse_feed_date,
+    period_start,
+    utc_date,
+)
+from tagtide.operators.decoding import (
+    decode_posts,
+    decode_records,
+    decode_timed_posts,
+    with_payload_text,
+)
 from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOG_ORDER, MESSAGE_KEY, POST, RECORD, struct
 
@@ -28,8 +40,15 @@ def flat_posts(messages: DataFrame) -> DataFrame:
 
 def post_times(messages: DataFrame) -> DataFrame:
     """Both clocks of each JSON message, the epoch stamp and the written date, and how far they disagree."""
-    posts = decode_timed_posts(messages, "created_at").withColumn("created_time", parse_feed_date("post.created_at"))
-    return posts.select(*MESSAGE_KEY, "event_time", "created_time", elapsed("created_time", "event_time").alias("gap_seconds"))
+    posts = decode_timed_posts(messages, "created_at").withColumn(
+        "created_time", parse_feed_date("post.created_at")
+    )
+    return posts.select(
+        *MESSAGE_KEY,
+        "event_time",
+        "created_time",
+        elapsed("created_time", "event_time").alias("gap_seconds"),
+    )
 
 
 def hashtag_entities(messages: DataFrame) -> DataFrame:
@@ -41,11 +60,17 @@ def hashtag_entities(messages: DataFrame) -> DataFrame:
 
     def index(number: int) -> Column:
         # Going through JSON text leaves quotes around a string, which keeps it from passing as a number.
-        return F.to_json(F.try_variant_get("entity", f"$.indices[{number}]", "variant")).try_cast("int")
+        return F.to_json(
+            F.try_variant_get("entity", f"$.indices[{number}]", "variant")
+        ).try_cast("int")
 
     plain = F.when(F.schema_of_variant("entity") == "STRING", F.col("entity").cast("string"))
     hashtag = F.coalesce(F.try_variant_get("entity", "$.text", "string"), plain)
-    rows = entities.select(*MESSAGE_KEY, "tag_position", *named(hashtag=hashtag, index_from=index(0), index_to=index(1)))
+    rows = entities.select(
+        *MESSAGE_KEY,
+        "tag_position",
+        *named(hashtag=hashtag, index_from=index(0), index_to=index(1)),
+    )
     return rows.where(F.col("hashtag").isNotNull())
 
 
@@ -53,7 +78,11 @@ def record_faults(messages: DataFrame) -> DataFrame:
     """The delimited messages that a strict decoder would fail on, with the reason and the unreadable fields."""
     reason = F.coalesce("rejection", F.when(F.size("bad_fields") > 0, "bad_value"))
     faults = named(reason=reason, bad_fields=F.array_join("bad_fields", ","))
-    return decode_records(messages).select(*MESSAGE_KEY, "field_count", *faults).where(F.col("reason").isNotNull())
+    return (
+        decode_records(messages)
+        .select(*MESSAGE_KEY, "field_count", *faults)
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def record_dates(messages: DataFrame) -> DataFrame:
@@ -78,8 +107,12 @@ def phrase_hits(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
         return F.coalesce(F.contains(column, "phrase"), F.lit(False))
 
     posts = with_payload_text(decode_posts(messages, "text", "user.description"))
-    searches = posts.withColumn("lower_text", ascii_lower("post.text")).withColumn("phrase", F.explode(F.lit(list(phrases))))
-    searches = searches.withColumns({"in_raw": found_in("payload"), "in_text": found_in("post.text")})
+    searches = posts.withColumn("lower_text", ascii_lower("post.text")).withColumn(
+        "phrase", F.explode(F.lit(list(phrases)))
+    )
+    searches = searches.withColumns(
+        {"in_raw": found_in("payload"), "in_text": found_in("post.text")}
+    )
     counts = named(
         messages=F.count("*"),
         raw_hits=F.count_if("in_raw"),
@@ -92,9 +125,15 @@ def phrase_hits(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
     return searches.groupBy(utc_date("logged_at").alias("log_day"), "phrase").agg(*counts)
 
 
-def batch_previews(messages: DataFrame, interval: timedelta = timedelta(seconds=3), limit: int = 10) -> DataFrame:
+def batch_previews(
+    messages: DataFrame, interval: timedelta = timedelta(seconds=3), limit: int = 10
+) -> DataFrame:
     """What a live consumer would have previewed: the size and the first messages of each batch of arrivals."""
-    batched = with_payload_text(messages).withColumn("batch_start", period_start("logged_at", interval))
+    batched = with_payload_text(messages).withColumn(
+        "batch_start", period_start("logged_at", interval)
+    )
     sizes = batched.groupBy("batch_start").agg(F.count("*").alias("batch_size"))
     first = top_per_group(batched, ["batch_start"], LOG_ORDER, limit, "row_no")
-    return first.join(sizes, "batch_start").select("batch_start", "row_no", "batch_size", *MESSAGE_KEY, "payload")
+    return first.join(sizes, "batch_start").select(
+        "batch_start", "row_no", "batch_size", *MESSAGE_KEY, "payload"
+    )

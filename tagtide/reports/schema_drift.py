@@ -32,12 +32,20 @@ def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
     Top-level keys are covered, and those directly inside the objects that ``schema`` declares. Of a key that is
     repeated in an object, the last counts.
     """
-    nested = {field.name: field.dataType.names for field in schema if isinstance(field.dataType, T.StructType)}
-    declared = schema.names + [f"{outer}.{inner}" for outer, names in nested.items() for inner in names]
+    nested = {
+        field.name: field.dataType.names
+        for field in schema
+        if isinstance(field.dataType, T.StructType)
+    }
+    declared = (
+        schema.names + [f"{outer}.{inner}" for outer, names in nested.items() for inner in names]
+    )
 
     marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_MARK}$1')
     objects = messages.select("logged_at", evaluated_once(parse_json(marked, _OBJECT)).alias("top"))
-    outlines = F.transform(F.array("top", *(_object_under(F.col("top"), name) for name in nested)), _outline)
+    outlines = F.transform(
+        F.array("top", *(_object_under(F.col("top"), name) for name in nested)), _outline
+    )
 
     # Messages come in few shapes, so the shapes are counted before their keys are looked at one by one.
     shapes = objects.groupBy(outlines.alias("outlines"))
@@ -61,7 +69,8 @@ def _object_under(top: Column, name: str) -> Column:
 def _outline(json_object: Column) -> Column:
     """An object's keys and the first character of each value. Numbers all get a 9, and nulls an n."""
     initials = F.transform(
-        F.map_values(json_object), lambda value: F.greatest(F.ascii(F.coalesce(value, F.lit("n"))), F.lit(ord("9")))
+        F.map_values(json_object),
+        lambda value: F.greatest(F.ascii(F.coalesce(value, F.lit("n"))), F.lit(ord("9"))),
     )
     return F.struct(*named(keys=F.map_keys(json_object), initials=initials))
 

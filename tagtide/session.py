@@ -42,4 +42,6 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have: the shuffle partitions, or the cores if there are more."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )

@@ -21,6 +21,8 @@ class Console:
         """Show one batch."""
         with cached(rows):
             size = rows.count()
-            first = rows.limit(self._limit).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+            first = rows.limit(self._limit).select(
+                F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+            )
             lines = [line for (line,) in first.collect()]
         self._show("\n".join([f"--- batch {batch}: {size} rows", *lines]))

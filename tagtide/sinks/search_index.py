@@ -18,7 +18,11 @@ from tagtide.sinks.tables import Table
 
 LOG_POSITION = struct(loggedAt=TIMESTAMP, partitionId=LONG, logOffset=LONG)
 
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+_JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreNullFields": "false",
+}
 
 
 def log_position() -> Column:
@@ -59,7 +63,11 @@ class BulkFileIndex:
         documents = (
             self._lines.read_commits(commits)
             .where(~F.col("value").startswith('{"index":{"_id":'))
-            .select(evaluated_once(F.from_json("value", self._type.schema, _JSON_OPTIONS)).alias("document"))
+            .select(
+                evaluated_once(
+                    F.from_json("value", self._type.schema, _JSON_OPTIONS)
+                ).alias("document")
+            )
             .select("document.*")
         )
         return self._type.newest(documents) if len(commits) > 1 else documents
@@ -70,10 +78,14 @@ class BulkFileIndex:
 
     def _bulk_lines(self, documents: DataFrame) -> DataFrame:
         target = named(
-            _id=F.col(self._type.id_field).cast("string"), version=F.unix_micros("logPosition.loggedAt"), version_type=F.lit("external_gte")
+            _id=F.col(self._type.id_field).cast("string"),
+            version=F.unix_micros("logPosition.loggedAt"),
+            version_type=F.lit("external_gte"),
         )
         action = F.to_json(F.struct(F.struct(*target).alias("index")))
-        return documents.select(F.concat_ws("\n", action, F.to_json(F.struct("*"), _JSON_OPTIONS)).alias("value"))
+        return documents.select(
+            F.concat_ws("\n", action, F.to_json(F.struct("*"), _JSON_OPTIONS)).alias("value")
+        )
 
 
 class ElasticsearchIndex:
@@ -84,10 +96,14 @@ class ElasticsearchIndex:
 
     FORMAT = "org.elasticsearch.spark.sql"
 
-    def __init__(self, spark: SparkSession, document_type: DocumentType, options: Mapping[str, str]):
+    def __init__(
+        self, spark: SparkSession, document_type: DocumentType, options: Mapping[str, str]
+    ):
         self._spark = spark
         self._type = document_type
-        arrays = (field.name for field in document_type.schema if isinstance(field.dataType, T.ArrayType))
+        arrays = (
+            field.name for field in document_type.schema if isinstance(field.dataType, T.ArrayType)
+        )
         self._options = {
             "es.index.auto.create": "true",
             "es.mapping.id": document_type.id_field,
@@ -97,11 +113,18 @@ class ElasticsearchIndex:
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
         """Index documents under their ids. Writing a batch again is harmless, so its name is not needed."""
-        self._type.newest(documents).write.format(self.FORMAT).options(**self._options).mode("append").save()
+        self._type.newest(documents).write.format(self.FORMAT).options(**self._options).mode(
+            "append"
+        ).save()
 
     def read(self) -> DataFrame:
         """The current document of each id."""
-        return self._spark.read.format(self.FORMAT).schema(self._type.schema).options(**self._options).load()
+        return (
+            self._spark.read.format(self.FORMAT)
+            .schema(self._type.schema)
+            .options(**self._options)
+            .load()
+        )
 
 
 SearchIndex = BulkFileIndex | ElasticsearchIndex
@@ -112,5 +135,9 @@ def open_index(spark: SparkSession, address: str, document_type: DocumentType) -
     parts = urlsplit(address)
     if parts.scheme != "es":
         return BulkFileIndex(spark, address, document_type)
-    options = {"es.nodes": parts.netloc, "es.resource": parts.path.lstrip("/"), **dict(parse_qsl(parts.query))}
+    options = {
+        "es.nodes": parts.netloc,
+        "es.resource": parts.path.lstrip("/"),
+        **dict(parse_qsl(parts.query)),
+    }
     return ElasticsearchIndex(spark, document_type, options)

@@ -64,7 +64,9 @@ class Table:
         schema = extend(self.schema, commit=STRING)
         if not folders:
             return self.spark.range(0).select().to(schema)
-        return self.spark.read.load(folders, self._file_format, schema, basePath=self.path).select(*schema.names)
+        return self.spark.read.load(
+            folders, self._file_format, schema, basePath=self.path
+        ).select(*schema.names)
 
     def next_commit_number(self) -> int:
         """The number that the next write will get, counting from 0."""
@@ -78,7 +80,9 @@ class Table:
             return
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/_pending-{attempt}"
-        rows.select(*self.schema.names).write.format(self._file_format).partitionBy(self._partition_by).save(pending)
+        rows.select(*self.schema.names).write.format(self._file_format).partitionBy(
+            self._partition_by
+        ).save(pending)
         name = f"commit={self.next_commit_number():010d}-{batch or attempt}.{effect}"
         files.rename(self.spark, pending, f"{self.path}/{name}")
 
@@ -115,15 +119,23 @@ class KeyedTable:
         """Take the keys of ``rows`` out of the table."""
         if self._additive:
             raise ValueError("a table with additive columns does not support deletes")
-        blanks = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in self._keys}
-        self._versions.append(rows.select(*self._keys).withColumns({**blanks, "deleted": F.lit(True)}), batch)
+        blanks = {
+            field.name: F.lit(None).cast(field.dataType)
+            for field in self.schema
+            if field.name not in self._keys
+        }
+        self._versions.append(
+            rows.select(*self._keys).withColumns({**blanks, "deleted": F.lit(True)}), batch
+        )
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         commits = self._versions.live_commits()
         rows = self._versions.read_commits(commits)
         if len(commits) > 1:
-            totals = {name: F.sum(name).over(Window.partitionBy(*self._keys)) for name in self._additive}
+            totals = {
+                name: F.sum(name).over(Window.partitionBy(*self._keys)) for name in self._additive
+            }
             rows = last_per_key(rows.withColumns(totals), self._keys, ["commit"])
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
@@ -139,7 +151,9 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINED)
 
-    def screen(self, messages: DataFrame, reason: ColumnOrName, batch: str | None = None) -> DataFrame:
+    def screen(
+        self, messages: DataFrame, reason: ColumnOrName, batch: str | None = None
+    ) -> DataFrame:
         """Store the messages that have a ``reason``, and return the others."""
         reason = as_column(reason)
         self.append(messages.where(reason.isNotNull()).withColumn("reason", reason), batch)

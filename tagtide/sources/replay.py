@@ -51,12 +51,16 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """A stream of the rows as they are delivered."""
-        return self._spark.readStream.schema(self._rows.schema).parquet(self.inbox, recursiveFileLookup=True)
+        return self._spark.readStream.schema(self._rows.schema).parquet(
+            self.inbox, recursiveFileLookup=True
+        )
 
     def deliver(self, *numbers: int) -> None:
         """Let slices arrive. Numbers of slices that have no rows, or were delivered before, are passed over."""
         for number in sorted(set(numbers) & set(self.slices)):
-            files.rename(self._spark, f"{self._waiting}/slice={number}", f"{self.inbox}/slice={number}")
+            files.rename(
+                self._spark, f"{self._waiting}/slice={number}", f"{self.inbox}/slice={number}"
+            )
             self.slices.remove(number)
 
     def deliver_end(self) -> None:

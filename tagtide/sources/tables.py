@@ -52,4 +52,6 @@ def stream_files(
 ) -> DataFrame:
     """A stream of the files below ``path``: those that are there, and those that appear later."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark)).load(path)
+    return reader.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark)
+    ).load(path)

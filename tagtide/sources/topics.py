@@ -64,12 +64,20 @@ class FolderTopic:
         if not pinned.live_commits():
             pinned.replace(self._offsets_at(start))
         unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-        return messages.join(pinned.read(), "partition_id", "left").where(unread).select(*MESSAGE.names)
-
-    def read_streams(self, count: int, start: Start = EARLIEST, checkpoint: str | None = None) -> list[DataFrame]:
+        return (
+            messages.join(pinned.read(), "partition_id", "left")
+            .where(unread)
+            .select(*MESSAGE.names)
+        )
+
+    def read_streams(
+        self, count: int, start: Start = EARLIEST, checkpoint: str | None = None
+    ) -> list[DataFrame]:
         """``count`` streams that divide the partitions among them, so that each message is in exactly one."""
         owner = F.pmod("partition_id", F.lit(count))
-        return [self.read_stream(start, checkpoint).where(owner == number) for number in range(count)]
+        return [
+            self.read_stream(start, checkpoint).where(owner == number) for number in range(count)
+        ]
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish each row's ``payload``, stamped with its ``logged_at`` if it has one and else with the time.
@@ -83,7 +91,9 @@ class FolderTopic:
         columns = {
             "partition_id": F.spark_partition_id().cast("bigint"),
             "log_offset": row_number + (table.next_commit_number() << _ROW_NUMBER_BITS),
-            "logged_at": F.col("logged_at") if "logged_at" in rows.columns else F.current_timestamp(),
+            "logged_at": F.col("logged_at")
+            if "logged_at" in rows.columns
+            else F.current_timestamp(),
             "payload": F.col("payload").cast("binary"),
         }
         table.append(rows.withColumns(columns), batch)
@@ -97,7 +107,9 @@ class FolderTopic:
             return start
         offset = F.max("log_offset") + 1
         if isinstance(start, datetime):
-            offset = F.coalesce(F.min(F.when(F.col("logged_at") >= start, F.col("log_offset"))), offset)
+            offset = F.coalesce(
+                F.min(F.when(F.col("logged_at") >= start, F.col("log_offset"))), offset
+            )
         elif start != LATEST:
             raise ValueError(f"unknown start position: {start!r}")
         return self.read().groupBy("partition_id").agg(offset.alias("next_offset"))
@@ -130,24 +142,36 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return self._as_messages(self.spark.read.format(self.FORMAT).options(**self.read_options(EARLIEST)).load())
+        return self._as_messages(
+            self.spark.read.format(self.FORMAT).options(**self.read_options(EARLIEST)).load()
+        )
 
     def read_stream(self, start: Start = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The messages from ``start`` on. The connector pins the start in the checkpoint by itself."""
         return self._stream(self.read_options(start))
 
-    def read_streams(self, count: int, start: Start = EARLIEST, checkpoint: str | None = None) -> list[DataFrame]:
+    def read_streams(
+        self, count: int, start: Start = EARLIEST, checkpoint: str | None = None
+    ) -> list[DataFrame]:
         """Up to ``count`` streams that divide the partitions among them, so each message is in exactly one."""
         if count == 1:
             return [self.read_stream(start)]
         if not self.partitions:
-            raise ValueError("reading a Kafka topic as several streams needs its number of partitions")
-        shares = [range(number, self.partitions, count) for number in range(min(count, self.partitions))]
+            raise ValueError(
+                "reading a Kafka topic as several streams needs its number of partitions"
+            )
+        shares = [
+            range(number, self.partitions, count) for number in range(min(count, self.partitions))
+        ]
         return [self._stream(self.read_options(start, share)) for share in shares]
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish each row's ``payload``. Rows with a ``topic`` column go to ``<name>.<topic>``."""
-        topic = F.concat(F.lit(f"{self.name}."), "topic") if "topic" in rows.columns else F.lit(self.name)
+        topic = (
+            F.concat(F.lit(f"{self.name}."), "topic")
+            if "topic" in rows.columns
+            else F.lit(self.name)
+        )
         messages = rows.select(*named(topic=topic, value=F.col("payload").cast("binary")))
         messages.write.format(self.FORMAT).options(**self.write_options()).mode("append").save()
 
@@ -164,7 +188,9 @@ class KafkaTopic:
             options["startingTimestamp"] = str(int(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = LATEST
         elif isinstance(start, DataFrame):
-            options["startingOffsets"] = json.dumps({self.name: self._stored_offsets(start, partitions)})
+            options["startingOffsets"] = json.dumps(
+                {self.name: self._stored_offsets(start, partitions)}
+            )
         else:
             options["startingOffsets"] = start
         return options
@@ -176,7 +202,10 @@ class KafkaTopic:
             "kafka.batch.size": self.batch_size,
             "kafka.linger.ms": self.linger_ms,
         }
-        return {key: str(value) for key, value in options.items() if value is not None} | dict(self.options)
+        return (
+            {key: str(value) for key, value in options.items() if value is not None}
+            | dict(self.options)
+        )
 
     def _stored_offsets(self, offsets: DataFrame, partitions: range | None) -> dict[int, int]:
         """One offset for each partition that is read. The connector takes -2 for a partition's beginning."""
@@ -185,12 +214,18 @@ class KafkaTopic:
         return {partition: stored.get(partition, -2) for partition in wanted}
 
     def _stream(self, options: dict[str, str]) -> DataFrame:
-        return self._as_messages(self.spark.readStream.format(self.FORMAT).options(**options).load())
+        return self._as_messages(
+            self.spark.readStream.format(self.FORMAT).options(**options).load()
+        )
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
         partition = F.col("partition").cast("bigint")
-        return records.select(*named(partition_id=partition, log_offset="offset", logged_at="timestamp", payload="value"))
+        return records.select(
+            *named(
+                partition_id=partition, log_offset="offset", logged_at="timestamp", payload="value"
+            )
+        )
 
 
 Topic = FolderTopic | KafkaTopic
@@ -200,5 +235,11 @@ def open_topic(spark: SparkSession, address: str, **kafka_settings) -> Topic:
     """The topic at ``kafka://host:port/name?option=value``, or the folder at any other address."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options=dict(parse_qsl(parts.query)), **kafka_settings)
+        return KafkaTopic(
+            spark,
+            parts.netloc,
+            parts.path.lstrip("/"),
+            options=dict(parse_qsl(parts.query)),
+            **kafka_settings,
+        )
     return FolderTopic(spark, address)

@@ -18,9 +18,13 @@ def deduplicate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thin_copies(rows, keys).dropDuplicates(list(keys))
 
 
-def deduplicate_recent(rows: DataFrame, keys: Sequence[str], time: str, watermark: str) -> DataFrame:
+def deduplicate_recent(
+    rows: DataFrame, keys: Sequence[str], time: str, watermark: str
+) -> DataFrame:
     """Keep one row per key and ``time``. A stream forgets what the watermark has passed, and drops such rows."""
-    marked = rows.withColumn("_clock", shift(time, _EPOCH_MARGIN)).withWatermark("_clock", watermark)
+    marked = rows.withColumn("_clock", shift(time, _EPOCH_MARGIN)).withWatermark(
+        "_clock", watermark
+    )
     return deduplicate(marked, [*keys, "_clock"]).drop("_clock")
 
 

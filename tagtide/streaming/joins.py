@@ -46,11 +46,22 @@ def join_streams(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     cell = max((before + after) * _BOUNDS_PER_CELL, timedelta(seconds=1))
 
-    left_salt = F.when(F.col(left.key).isin(list(hot_keys)), salt(*left.rows.columns, salts=HOT_KEY_SALTS))
-    left_rows = left.rows.withColumns({"_cell": period_number(left.time, cell), "_salt": left_salt.otherwise(0)})
+    left_salt = F.when(
+        F.col(left.key).isin(list(hot_keys)), salt(*left.rows.columns, salts=HOT_KEY_SALTS)
+    )
+    left_rows = left.rows.withColumns(
+        {"_cell": period_number(left.time, cell), "_salt": left_salt.otherwise(0)}
+    )
 
-    cells = F.sequence(period_number(shift(right.time, -after), cell), period_number(shift(right.time, before), cell))
-    last_salt = F.when(F.col(right.key).isin(list(hot_keys)), HOT_KEY_SALTS - 1).otherwise(0).cast("bigint")
+    cells = F.sequence(
+        period_number(shift(right.time, -after), cell),
+        period_number(shift(right.time, before), cell),
+    )
+    last_salt = (
+        F.when(F.col(right.key).isin(list(hot_keys)), HOT_KEY_SALTS - 1)
+        .otherwise(0)
+        .cast("bigint")
+    )
     right_rows = right.rows.withColumn("_for_cell", F.explode(cells))
     right_rows = right_rows.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
@@ -58,6 +69,10 @@ def join_streams(
         (F.col(left.key) == F.col(right.key))
         & (F.col("_cell") == F.col("_for_cell"))
         & (F.col("_salt") == F.col("_for_salt"))
-        & F.col(right.time).between(F.col(left.time) - F.lit(before), F.col(left.time) + F.lit(after))
+        & F.col(right.time).between(
+            F.col(left.time) - F.lit(before), F.col(left.time) + F.lit(after)
+        )
+    )
+    return left_rows.join(right_rows, condition, how).drop(
+        "_cell", "_salt", "_for_cell", "_for_salt"
     )
-    return left_rows.join(right_rows, condition, how).drop("_cell", "_salt", "_for_cell", "_for_salt")

@@ -45,7 +45,10 @@ class ProgressLog:
     def note(self, query: StreamingQuery) -> None:
         """Pick up the batches finished since the last call. Spark itself keeps only the latest hundred."""
         for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_noted.get(query.id, -1):
+            if (
+                "addBatch" in progress.durationMs
+                and progress.batchId > self._last_noted.get(query.id, -1)
+            ):
                 self._last_noted[query.id] = progress.batchId
                 self._unsaved.append(progress.json)
 
@@ -61,9 +64,13 @@ class ProgressLog:
 
     def _as_rows(self, reports: list[str]) -> DataFrame:
         def state_total(field: str) -> Column:
-            return F.aggregate(f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda total, part: total + part)
+            return F.aggregate(
+                f"stateOperators.{field}", F.lit(0).cast("bigint"), lambda total, part: total + part
+            )
 
-        texts = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(reports).cast("array<string>")))
+        texts = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(reports).cast("array<string>"))
+        )
         progress = texts.select(F.from_json("col", _PROGRESS).alias("report")).select("report.*")
         return progress.select(
             *named(
@@ -73,7 +80,9 @@ class ProgressLog:
                 input_rows="numInputRows",
                 malformed_rows="observedMetrics.input.malformed_rows",
                 no_time_rows="observedMetrics.input.no_time_rows",
-                rows_per_second=F.try_divide(F.col("numInputRows") * 1000, "durationMs.triggerExecution"),
+                rows_per_second=F.try_divide(
+                    F.col("numInputRows") * 1000, "durationMs.triggerExecution"
+                ),
                 batch_ms="durationMs.triggerExecution",
                 planning_ms="durationMs.queryPlanning",
                 processing_ms="durationMs.addBatch",

@@ -52,7 +52,9 @@ class StreamOptions:
     count_state: bool = False
 
 
-def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mode: str = "append") -> StreamingQuery:
+def start_stream(
+    rows: DataFrame, write: BatchWriter, options: StreamOptions, mode: str = "append"
+) -> StreamingQuery:
     """Start a stream that hands each batch to ``write``.
 
     In ``append`` mode a batch holds rows that will not change any more, in ``update`` mode the rows that
@@ -64,14 +66,20 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
         # Batch ids start over with every new checkpoint, but the query then has a new id.
         write(batch_rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch), options)
+    return _start(
+        rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch), options
+    )
 
 
 def start_sink(
     rows: DataFrame, sink: str, options: StreamOptions, mode: str = "append", **sink_options
 ) -> StreamingQuery:
     """Start a stream into a sink that Spark knows by name, such as ``parquet``, ``console`` or ``memory``."""
-    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).format(sink).options(**sink_options), options)
+    return _start(
+        rows.sparkSession,
+        rows.writeStream.outputMode(mode).format(sink).options(**sink_options),
+        options,
+    )
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:
@@ -86,7 +94,10 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if files.is_local(spark, options.checkpoint) else {})
+    defaults = (
+        _STATE_DEFAULTS
+        | (_MOUNTED_DISK_DEFAULTS if files.is_local(spark, options.checkpoint) else {})
+    )
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)

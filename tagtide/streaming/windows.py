@@ -49,4 +49,6 @@ def window_counts(
 
 def flatten_window(rows: DataFrame) -> DataFrame:
     """Replace the ``window`` struct with leading ``window_start`` and ``window_end`` columns."""
-    return rows.select(*named(window_start="window.start", window_end="window.end"), "*").drop("window")
+    return rows.select(
+        *named(window_start="window.start", window_end="window.end"), "*"
+    ).drop("window")

@@ -20,7 +20,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            raise ValueError(
+                f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
+            )
         root = f"file://{tempfile.gettempdir()}"
     return f"{root.rstrip('/')}/tagtide/{label}-{uuid.uuid4().hex}"
 

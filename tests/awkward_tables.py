@@ -13,7 +13,18 @@ from tagtide.sources.tables import SCHEMAS, table_path
 from tests.helpers import arrow_table, at, epoch_millis
 
 TAGS = ["tide", "Tide", "TIDES", "reef", "kelp", "Écume", "波", "a_1", "tyde", "rip", "kelps"]
-WORDS = ["big data", "Big Data", "big database", "Artificial Intelligence", "x !& y", "a\nb", '"q" \\', "🌊", "#", "null"]
+WORDS = [
+    "big data",
+    "Big Data",
+    "big database",
+    "Artificial Intelligence",
+    "x !& y",
+    "a\nb",
+    '"q" \\',
+    "🌊",
+    "#",
+    "null",
+]
 LANGUAGES = ["en", "en", "en", "EN", "en-gb", " de -x", "fr", "", "-", None]
 CLIENTS = ['<a href="x"> Tide &amp; Co </a>', "<a></a>", " web ", "a>b", "<b", ">x<y>z<", "", None]
 NUMBERS = [0, 100, 101, 5000, -3, 2**31 - 1, None]
@@ -33,7 +44,20 @@ DATES = [
     "",
 ]
 PLACES = [(-0.5, 0.5), (-0.25, 0.75), (0.0, 0.0), (90.0, -180.0), (90.5, 10.0), (12.5, -3.0)]
-DAMAGED = [None, "", " \t", "null", "7", '"#tide"', "{}", "[]", '{"delete":{"id":4}}', "[1,{}]", "[null]", "big data {"]
+DAMAGED = [
+    None,
+    "",
+    " \t",
+    "null",
+    "7",
+    '"#tide"',
+    "{}",
+    "[]",
+    '{"delete":{"id":4}}',
+    "[1,{}]",
+    "[null]",
+    "big data {",
+]
 
 
 def write(folder, **tables):
@@ -71,7 +95,10 @@ class _Maker(random.Random):
     def time(self):
         """Times cluster around five midnights, with a day left out, and mostly fall on whole minutes."""
         minute = self.choice([-7, -1, 0, 0, 1, 3, 7, 14, 21, 51, 82, 180])
-        return at(self.choice([-2, -1, 0, 1, 4]) * 1440 + minute, self.sometimes(0.3, [1e-6, 0.999, 2.999999, 3, 59.5], 0))
+        return at(
+            self.choice([-2, -1, 0, 1, 4]) * 1440 + minute,
+            self.sometimes(0.3, [1e-6, 0.999, 2.999999, 3, 59.5], 0),
+        )
 
     def delay(self):
         return timedelta(minutes=self.sometimes(0.4, [-1, 1, 7, 8, 60, 1440, 1447, 2880, 4320], 0))
@@ -80,14 +107,32 @@ class _Maker(random.Random):
         return self.sometimes(0.6, range(-2, 30), 1)
 
     def text(self):
-        pieces = self.choices(WORDS, k=self.randrange(3)) + [f"#{tag}" for tag in self.choices(TAGS, k=self.randrange(4))]
-        return self.sometimes(0.06, [None, "#tide !&", "w " * 3000 + "#reef"], self.choice([" ", "", ", "]).join(pieces))
+        pieces = (
+            self.choices(WORDS, k=self.randrange(3))
+            + [f"#{tag}" for tag in self.choices(TAGS, k=self.randrange(4))]
+        )
+        return self.sometimes(
+            0.06,
+            [None, "#tide !&", "w " * 3000 + "#reef"],
+            self.choice([" ", "", ", "]).join(pieces),
+        )
 
     def profile(self):
-        texts = {name: self.sometimes(0.07, [None, "", "null", "b"], "a") for name in ("name", "description", "url", "location")}
-        counts = {f"{name}_count": self.choice(NUMBERS) for name in ("followers", "friends", "favourites", "statuses")}
+        texts = {
+            name: self.sometimes(0.07, [None, "", "null", "b"], "a")
+            for name in ("name", "description", "url", "location")
+        }
+        counts = {
+            f"{name}_count": self.choice(NUMBERS)
+            for name in ("followers", "friends", "favourites", "statuses")
+        }
         created_at = self.sometimes(0.1, [None], at(-500_000, 0.7))
-        return {**texts, **counts, "created_at": created_at, "lang": self.sometimes(0.3, LANGUAGES, "en")}
+        return {
+            **texts,
+            **counts,
+            "created_at": created_at,
+            "lang": self.sometimes(0.3, LANGUAGES, "en"),
+        }
 
     def status(self, status_id, parent):
         received_at = self.time()
@@ -97,7 +142,9 @@ class _Maker(random.Random):
             "created_at": received_at - self.delay(),
             "user_id": self.user(),
             "text": self.text(),
-            "hashtags": self.sometimes(0.05, [None], self.choices([*TAGS, "", None], k=self.randrange(4))),
+            "hashtags": self.sometimes(
+                0.05, [None], self.choices([*TAGS, "", None], k=self.randrange(4))
+            ),
             "lang": self.choice(LANGUAGES),
             "client": self.choice(CLIENTS),
             "favorite_count": self.choice(NUMBERS),
@@ -110,12 +157,23 @@ class _Maker(random.Random):
         }
 
     def statuses(self):
-        parents = {number: self.sometimes(0.5, [1, 1, -1, 9999, self.randrange(500)], None) for number in range(500)}
-        parents |= {number: number - 1 for number in range(501, 640)} | {1: None, 700: 700, 701: 702, 702: 701, 703: 701}
+        parents = {
+            number: self.sometimes(0.5, [1, 1, -1, 9999, self.randrange(500)], None)
+            for number in range(500)
+        }
+        parents |= (
+            {number: number - 1 for number in range(501, 640)}
+            | {1: None, 700: 700, 701: 702, 702: 701, 703: 701}
+        )
         rows = [self.status(number, parent) for number, parent in parents.items()]
-        rows += [self.status(800 + pair, None) | {"user_id": 100 + pair, "in_reply_to_user_id": 100 + (pair ^ 1)} for pair in range(4)]
+        rows += [
+            self.status(800 + pair, None)
+            | {"user_id": 100 + pair, "in_reply_to_user_id": 100 + (pair ^ 1)}
+            for pair in range(4)
+        ]
         changed = [
-            self.status(row["status_id"], row["in_reply_to_status_id"]) | {"received_at": row["received_at"] + timedelta(seconds=1)}
+            self.status(row["status_id"], row["in_reply_to_status_id"])
+            | {"received_at": row["received_at"] + timedelta(seconds=1)}
             for row in self.sample(rows, 80)
         ]
         rows += changed + self.sample(rows, 60)
@@ -129,7 +187,9 @@ class _Maker(random.Random):
             partition, logged_at = self.choice([0, 0, 3, 9]), self.time()
             offsets[partition] += self.choice([1, 1, 1, 2, 9])
             text = payload(logged_at)
-            body = self.sometimes(0.1, [row[3] for row in rows[-20:]], None if text is None else text.encode())
+            body = self.sometimes(
+                0.1, [row[3] for row in rows[-20:]], None if text is None else text.encode()
+            )
             rows.append((partition, offsets[partition], logged_at, body))
         self.shuffle(rows)
         return rows
@@ -137,41 +197,110 @@ class _Maker(random.Random):
     def json_payload(self, logged_at, ids=range(300)):
         millis = epoch_millis(logged_at - self.delay())
         engagement = ("reply_count", "retweet_count", "favorite_count")
-        counts = {name: self.sometimes(0.1, MISTYPED, self.choice(NUMBERS)) for name in ("followers_count", "friends_count", *engagement)}
-        user = {"id": self.sometimes(0.05, MISTYPED, self.user()), "name": self.text(), "description": self.text(), **counts}
-        entities = [{"text": "Tide", "indices": [1, 5]}, {"text": "é", "indices": [2]}, {"text": None}, {}, "Reef", "{}", 4, None, [1]]
+        counts = {
+            name: self.sometimes(0.1, MISTYPED, self.choice(NUMBERS))
+            for name in ("followers_count", "friends_count", *engagement)
+        }
+        user = {
+            "id": self.sometimes(0.05, MISTYPED, self.user()),
+            "name": self.text(),
+            "description": self.text(),
+            **counts,
+        }
+        entities = [
+            {"text": "Tide", "indices": [1, 5]},
+            {"text": "é", "indices": [2]},
+            {"text": None},
+            {},
+            "Reef",
+            "{}",
+            4,
+            None,
+            [1],
+        ]
         post = {
             "created_at": self.choice(DATES),
             "id": self.sometimes(0.07, [None, *MISTYPED], self.choice(ids)),
             "text": self.sometimes(0.02, [12, True], self.text()),
             "source": self.choice(CLIENTS),
-            "timestamp_ms": self.sometimes(0.1, [millis, None, "", f"{millis}0", f" {millis}", f"{millis}\n", "-5", "0"], str(millis)),
-            "user": self.sometimes(0.05, [None, "ann", [user]], user | {"lang": self.choice(LANGUAGES)}),
-            "entities": self.sometimes(0.1, [None, 3, {"hashtags": "x"}, {"urls": []}], {"hashtags": self.choices(entities, k=2)}),
+            "timestamp_ms": self.sometimes(
+                0.1,
+                [millis, None, "", f"{millis}0", f" {millis}", f"{millis}\n", "-5", "0"],
+                str(millis),
+            ),
+            "user": self.sometimes(
+                0.05, [None, "ann", [user]], user | {"lang": self.choice(LANGUAGES)}
+            ),
+            "entities": self.sometimes(
+                0.1,
+                [None, 3, {"hashtags": "x"}, {"urls": []}],
+                {"hashtags": self.choices(entities, k=2)},
+            ),
             **{name: self.choice([None, 3, 3, "3"]) for name in engagement},
         }
         fields = self.sample(list(post.items()), len(post) - self.randrange(2))
         text = json.dumps(dict(fields), ensure_ascii=self.random() < 0.5)
         escaped = text.replace("big data", "big\\u0020data").replace("#", "\\u0023")
-        variants = [text[:-9], f"{text} x", text + text, f"[{text},{text}]", f" {text}\t", text.replace('"', "'"), escaped, escaped]
+        variants = [
+            text[:-9],
+            f"{text} x",
+            text + text,
+            f"[{text},{text}]",
+            f" {text}\t",
+            text.replace('"', "'"),
+            escaped,
+            escaped,
+        ]
         return self.sometimes(0.15, [*DAMAGED, *variants, *variants], text)
 
     def record_payload(self, logged_at):
         def number():
-            return str(self.sometimes(0.04, ["null", "", "+1", " 1", "1.0", 2**63, -(2**63), "-0", 2**31], self.choice([0, 101, -1])))
+            return str(
+                self.sometimes(
+                    0.04,
+                    ["null", "", "+1", " 1", "1.0", 2**63, -(2**63), "-0", 2**31],
+                    self.choice([0, 101, -1]),
+                )
+            )
 
         def text():
             return self.sometimes(0.2, [str(self.text())], self.choice(["", " a ", "null"]))
 
-        places = [f"GeoLocation{{latitude={latitude}, longitude={longitude}}}" for latitude, longitude in [*PLACES, ("1e1", 5), (7, 8)]]
-        post = [self.sometimes(0.05, ["null", "x"], str(self.randrange(150))), text(), number(), number(), self.choice([*places, "null"])]
+        places = [
+            f"GeoLocation{{latitude={latitude}, longitude={longitude}}}"
+            for latitude, longitude in [*PLACES, ("1e1", 5), (7, 8)]
+        ]
+        post = [
+            self.sometimes(0.05, ["null", "x"], str(self.randrange(150))),
+            text(),
+            number(),
+            number(),
+            self.choice([*places, "null"]),
+        ]
         post += [self.choice(["en", "fr", "null"]), self.choice(DATES), number(), number()]
-        user = [number(), text(), text(), "null", "Cove", number(), number(), number(), number(), self.choice(DATES)]
+        user = [
+            number(),
+            text(),
+            text(),
+            "null",
+            "Cove",
+            number(),
+            number(),
+            number(),
+            number(),
+            self.choice(DATES),
+        ]
         return self.sometimes(0.05, [None, "", " !& ".join(post), "{}"], " !& ".join(post + user))
 
     def feed_lines(self):
-        texts = [self.json_payload(self.time(), range(250, 400)) or "" for _ in range(300)] + ['{"id":1,\n"text":"#tide"}']
-        return [(self.choice(["b.jsonl", "B.jsonl", "é.jsonl"]), number, text) for number, text in enumerate(texts, 1)]
+        texts = (
+            [self.json_payload(self.time(), range(250, 400)) or "" for _ in range(300)]
+            + ['{"id":1,\n"text":"#tide"}']
+        )
+        return [
+            (self.choice(["b.jsonl", "B.jsonl", "é.jsonl"]), number, text)
+            for number, text in enumerate(texts, 1)
+        ]
 
     def notices(self):
         rows = [

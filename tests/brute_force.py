@@ -26,7 +26,9 @@ def components(edges):
 
 def page_rank(edges, damping=0.85):
     """The exact fixed point, from a dense linear system."""
-    index = {node: number for number, node in enumerate({end for edge in edges for end in edge[:2]})}
+    index = {
+        node: number for number, node in enumerate({end for edge in edges for end in edge[:2]})
+    }
     size = len(index)
     moves = np.zeros((size, size))
     for source, target, weight in edges:

@@ -33,12 +33,16 @@ def epoch_millis(time):
 
 
 def post_json(post_id, time=NEW_YEAR, text="", **user):
-    return json.dumps({"id": post_id, "text": text, "timestamp_ms": str(epoch_millis(time)), "user": user})
+    return json.dumps(
+        {"id": post_id, "text": text, "timestamp_ms": str(epoch_millis(time)), "user": user}
+    )
 
 
 def arrow_table(rows, schema):
     """Rows, given as dicts or tuples, as an Arrow table of a Spark schema."""
-    dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    dicts = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(dicts, to_arrow_schema(schema))
 
 
@@ -61,7 +65,9 @@ def messages(spark, payloads, first_offset=0):
 
 def publish(topic, payloads):
     """Add one batch of payloads to a topic."""
-    topic.publish(frame(topic.spark, [(payload,) for payload in payloads], "payload string").coalesce(1))
+    topic.publish(
+        frame(topic.spark, [(payload,) for payload in payloads], "payload string").coalesce(1)
+    )
 
 
 def _plain(value):

@@ -25,15 +25,24 @@ def command(spark, tmp_path):
 def published(command, tmp_path):
     (tmp_path / "feed").mkdir()
     texts = ["#Tide big data", "#tides", "#reef Artificial Intelligence"]
-    lines = [post_json(number, at(2), text, id=5, lang="en", followers_count=500) for number, text in enumerate(texts)]
+    lines = [
+        post_json(number, at(2), text, id=5, lang="en", followers_count=500)
+        for number, text in enumerate(texts)
+    ]
     (tmp_path / "feed" / "day.jsonl").write_text("\n".join(lines))
-    command("publish --feed @/feed --keywords @/keywords.txt --topic @/topic --batch-size 100 --linger-ms 5 --once")
+    command(
+        "publish --feed @/feed --keywords @/keywords.txt --topic @/topic --batch-size 100 --linger-ms 5 --once"
+    )
 
 
 def test_language_windows_into_a_table_with_a_progress_log(spark, command, published, tmp_path):
     for _ in range(2):
-        command("language-windows --source @/topic --sink @/out --mode update --checkpoint @/state --progress @/progress --once")
-    table = KeyedTable(spark, str(tmp_path / "out"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY)
+        command(
+            "language-windows --source @/topic --sink @/out --mode update --checkpoint @/state --progress @/progress --once"
+        )
+    table = KeyedTable(
+        spark, str(tmp_path / "out"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY
+    )
     assert sorted(rows_of(table.read())) == [(at(-3), at(4), "en", 2), (at(0), at(7), "en", 2)]
     assert sum(values_of(ProgressLog(spark, str(tmp_path / "progress")).read(), "input_rows")) == 2
 
@@ -46,7 +55,10 @@ def test_language_windows_into_a_table_with_a_progress_log(spark, command, publi
         ("consume big-data-texts --source @/topic", '{"text":"#Tide big data"}'),
         ("monitor --source @/topic --streams 3 --output @/out", ": 1 rows"),
         ("tail @/topic --group team", '"topic":"topic"'),
-        ("keyword-windows --source @/topic --keywords @/keywords.txt --mode update", '"keyword":"reef","count":1'),
+        (
+            "keyword-windows --source @/topic --keywords @/keywords.txt --mode update",
+            '"keyword":"reef","count":1',
+        ),
         ("tail @/topic --contains Intelligence", ": 1 rows"),
         ("tail @/topic --start 2999-01-01", ": 0 rows"),
     ],
@@ -73,26 +85,48 @@ def test_commands_that_print(command, published, capsys, line, shown):
     ],
 )
 def test_commands_that_fill_a_table(spark, command, tmp_path, awkward_dir, line):
-    for placeholder, table in [("JSON", "json_messages"), ("RECORDS", "delimited_messages"), ("STATUSES", "statuses")]:
+    for placeholder, table in [
+        ("JSON", "json_messages"),
+        ("RECORDS", "delimited_messages"),
+        ("STATUSES", "statuses"),
+    ]:
         line = line.replace(placeholder, table_path(awkward_dir, table))
     command(f"{line} --once")
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
-def test_statuses_travel_through_both_formats_to_an_index_and_an_archive(spark, command, tmp_path, awkward_dir):
-    command(f"publish --format delimited --feed {table_path(awkward_dir, 'statuses')} --keywords @/keywords.txt --topic @/old --once")
+def test_statuses_travel_through_both_formats_to_an_index_and_an_archive(
+    spark, command, tmp_path, awkward_dir
+):
+    command(
+        f"publish --format delimited --feed {table_path(awkward_dir, 'statuses')} --keywords @/keywords.txt --topic @/old --once"
+    )
     command("index --format delimited --source @/old --index @/index --quarantine @/bad --once")
     command("migrate --source @/old --topic @/new --quarantine @/bad --once")
     command("archive-topic --source @/new --output @/archive --once")
     command("replay --source @/new --output @/log --resume --once")
-    indexed = set(values_of(BulkFileIndex(spark, str(tmp_path / "index"), indexing.RECORD_DOCUMENT).read(), "tweetId"))
+    indexed = set(
+        values_of(
+            BulkFileIndex(spark, str(tmp_path / "index"), indexing.RECORD_DOCUMENT).read(),
+            "tweetId",
+        )
+    )
     assert indexed
-    assert set(values_of(archive.TopicArchive(spark, str(tmp_path / "archive")).posts.read(), "id")) == indexed
-    assert set(values_of(archive.ConsumerLog(spark, str(tmp_path / "log")).posts.read(), "post.id")) == indexed
+    assert (
+        set(values_of(archive.TopicArchive(spark, str(tmp_path / "archive")).posts.read(), "id"))
+        == indexed
+    )
+    assert (
+        set(values_of(archive.ConsumerLog(spark, str(tmp_path / "log")).posts.read(), "post.id"))
+        == indexed
+    )
 
 
 def test_a_plan_is_listed_and_can_be_run_by_name(spark, command, tmp_path, sample_dir, capsys):
     main(["plans"])
     assert "keyword_coverage" in capsys.readouterr().out
     command(f"run keyword_coverage --data {sample_dir} --output @/out")
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "out"))), run_sql(sample_dir, sql.statement("keyword_coverage"))[1])
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(tmp_path / "out"))),
+        run_sql(sample_dir, sql.statement("keyword_coverage"))[1],
+    )

@@ -8,7 +8,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from tagtide.jobs import indexing
 from tagtide.operators.decoding import decode_records
@@ -32,7 +37,10 @@ def written(spark, monkeypatch, tmp_path):
 
         def write(self, rows):
             with Path(folder, "written").open("a") as log:
-                log.writelines(json.dumps([self.options, row.asDict(True)], default=repr) + "\n" for row in rows)
+                log.writelines(
+                    json.dumps([self.options, row.asDict(True)], default=repr) + "\n"
+                    for row in rows
+                )
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -56,11 +64,16 @@ def test_kafka_records_are_read_as_messages(spark, written):
     ((partition, offset, logged_at, options),) = rows_of(topic.read())
     assert (partition, offset, logged_at) == (3, 17, at())
     assert json.loads(options)["minpartitions"] == "64"
-    assert [(stream.isStreaming, stream.schema) for stream in topic.read_streams(2)] == [(True, MESSAGE)] * 2
+    assert (
+        [(stream.isStreaming, stream.schema) for stream in topic.read_streams(2)]
+        == [(True, MESSAGE)] * 2
+    )
 
 
 def test_kafka_start_positions_and_partition_shares(spark):
-    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/posts", group="team", partitions=4)
+    topic = open_topic(
+        spark, "kafka://a.example:9092,b.example:9092/posts", group="team", partitions=4
+    )
     assert topic.read_options(LATEST) == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "posts",
@@ -78,14 +91,35 @@ def test_kafka_messages_have_no_key_and_carry_the_batching_settings(spark, writt
     topic.publish(frame(spark, [("one",)], "payload string"))
     topic.publish(frame(spark, [("two", "sea.txt")], "payload string, topic string"))
     (options, first), (_, second) = written()
-    assert options == {"kafka.bootstrap.servers": "a.example:9092", "kafka.batch.size": "16384", "kafka.linger.ms": "0"}
-    assert [first, second] == [{"topic": "posts", "value": "b'one'"}, {"topic": "posts.sea.txt", "value": "b'two'"}]
+    assert (
+        options
+        == {
+            "kafka.bootstrap.servers": "a.example:9092",
+            "kafka.batch.size": "16384",
+            "kafka.linger.ms": "0",
+        }
+    )
+    assert (
+        [first, second]
+        == [{"topic": "posts", "value": "b'one'"}, {"topic": "posts.sea.txt", "value": "b'two'"}]
+    )
 
 
 def test_a_live_index_is_created_and_gets_one_nested_document_per_id(spark, written):
-    index = open_index(spark, "es://search.example:9200/posts?es.net.ssl=true", indexing.RECORD_DOCUMENT)
+    index = open_index(
+        spark, "es://search.example:9200/posts?es.net.ssl=true", indexing.RECORD_DOCUMENT
+    )
     index.upsert(indexing.record_documents(decode_records(messages(spark, [RECORD_TEXT] * 2))))
     ((options, document),) = written()
-    wanted = {"es.nodes": "search.example:9200", "es.resource": "posts", "es.net.ssl": "true", "es.index.auto.create": "true", "es.mapping.id": "tweetId"}
+    wanted = {
+        "es.nodes": "search.example:9200",
+        "es.resource": "posts",
+        "es.net.ssl": "true",
+        "es.index.auto.create": "true",
+        "es.mapping.id": "tweetId",
+    }
     assert wanted.items() <= options.items()
-    assert (document["tweetId"], document["user"]["userName"], document["logPosition"]["logOffset"]) == (7, "Sam", 1)
+    assert (
+        (document["tweetId"], document["user"]["userName"], document["logPosition"]["logOffset"])
+        == (7, "Sam", 1)
+    )

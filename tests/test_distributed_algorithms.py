@@ -24,7 +24,10 @@ def draw():
 @pytest.fixture
 def many_chunks(spark):
     """Keep Spark from merging small shuffle partitions, so that small inputs are cut up as large ones are."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "37"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "37",
+    }
     with temporary_settings(spark, settings):
         yield
 
@@ -32,35 +35,60 @@ def many_chunks(spark):
 def test_roots_of_deep_chains_beside_cycles(spark):
     chain = [("x", node, node - 1 if node else None) for node in range(1100)]
     cyclic = [("y", node, (node + 1) % 64) for node in range(70)] + [("y", 99, 99)]
-    result = graphs.find_roots(frame(spark, chain + cyclic, "scope string, node bigint, parent bigint"), ["scope"])
-    expected = [("x", node, 0, node) for _, node, _ in chain] + [("y", node, None, None) for _, node, _ in cyclic]
+    result = graphs.find_roots(
+        frame(spark, chain + cyclic, "scope string, node bigint, parent bigint"), ["scope"]
+    )
+    expected = (
+        [("x", node, 0, node) for _, node, _ in chain]
+        + [("y", node, None, None) for _, node, _ in cyclic]
+    )
     assert_same_rows(rows_of(result, "scope", "node", "root", "depth"), expected)
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark, draw):
     edges = [(node, node + 1) for node in range(300)] + [(-1, -node) for node in range(2, 200)]
     edges += [tuple(draw.sample(range(1000, 1400), 2)) for _ in range(200)]
-    result = graphs.connected_components(frame(spark, [*edges, *edges[:5], (7, 7), (5000, 5000)], "a bigint, b bigint"))
+    result = graphs.connected_components(
+        frame(spark, [*edges, *edges[:5], (7, 7), (5000, 5000)], "a bigint, b bigint")
+    )
     found = brute_force.grouped(rows_of(result, "root", "node")).values()
     assert {frozenset(group) for group in found} == set(brute_force.components(edges).values())
 
 
 @pytest.mark.parametrize("damping", [0.5, 0.85])
 def test_page_rank_with_a_hub_dead_ends_and_closed_circles(spark, draw, damping):
-    weights = {(node, 0): 3 for node in range(1, 150)} | {tuple(draw.sample(range(1, 200), 2)): 1 for _ in range(200)}
-    weights |= {(300 + node, 300 + (node + 1) % 4): 1 for node in range(4)} | {(5, 300): 9, (400, 401): 1, (401, 400): 2}
+    weights = (
+        {(node, 0): 3 for node in range(1, 150)}
+        | {tuple(draw.sample(range(1, 200), 2)): 1 for _ in range(200)}
+    )
+    weights |= (
+        {(300 + node, 300 + (node + 1) % 4): 1 for node in range(4)}
+        | {(5, 300): 9, (400, 401): 1, (401, 400): 2}
+    )
     edges = [(*ends, weight) for ends, weight in weights.items()]
-    result = graphs.page_rank(frame(spark, edges, "source bigint, target bigint, weight bigint"), damping, tolerance=0.005)
-    assert dict(rows_of(result, "node", "score")) == pytest.approx(brute_force.page_rank(edges, damping), rel=0.005)
+    result = graphs.page_rank(
+        frame(spark, edges, "source bigint, target bigint, weight bigint"), damping, tolerance=0.005
+    )
+    assert (
+        dict(rows_of(result, "node", "score"))
+        == pytest.approx(brute_force.page_rank(edges, damping), rel=0.005)
+    )
 
 
 def test_pairs_are_exact_for_short_and_long_sets(spark, draw):
-    sets = Counter(tuple(sorted(draw.sample(range(60), draw.choice([0, 1, 2, 2, 4, 5, 23])))) for _ in range(40))
+    sets = Counter(
+        tuple(sorted(draw.sample(range(60), draw.choice([0, 1, 2, 2, 4, 5, 23]))))
+        for _ in range(40)
+    )
     sets[tuple(range(100, 120))] = 1
     singles = Counter(item for items in sets.elements() for item in items)
     together = Counter(pair for items in sets.elements() for pair in combinations(items, 2))
-    result = frequent_pairs(frame(spark, list(sets.items()), "items array<int>, weight bigint"), 3, short_set=4)
-    expected = [(a, b, count, singles[a], singles[b]) for (a, b), count in together.items() if count >= 3]
+    result = frequent_pairs(
+        frame(spark, list(sets.items()), "items array<int>, weight bigint"), 3, short_set=4
+    )
+    expected = [
+        (a, b, count, singles[a], singles[b]) for (a, b), count in together.items() if count >= 3
+    ]
     assert expected
     assert_same_rows(rows_of(result, "a", "b", "together", "count_a", "count_b"), expected)
 
@@ -68,31 +96,52 @@ def test_pairs_are_exact_for_short_and_long_sets(spark, draw):
 @pytest.mark.parametrize("max_distance", [1, 2])
 def test_similar_words_finds_every_pair(spark, max_distance):
     words = ["".join(letters) for length in range(1, 8) for letters in product("a𝒷", repeat=length)]
-    left, right = (frame(spark, [(word,) for word in words], f"{name} string") for name in ("left", "right"))
+    left, right = (
+        frame(spark, [(word,) for word in words], f"{name} string") for name in ("left", "right")
+    )
     distances = ((a, b, brute_force.edit_distance(a, b)) for a, b in product(words, words))
     expected = {pair for pair in distances if pair[2] <= max_distance}
-    assert sorted(rows_of(similar_words(left, "left", right, "right", max_distance))) == sorted(expected)
+    assert (
+        sorted(rows_of(similar_words(left, "left", right, "right", max_distance)))
+        == sorted(expected)
+    )
 
 
 def test_running_values_carry_across_chunks(spark, draw, many_chunks):
     values = [step + draw.randrange(200) for step in range(1000)]
     rows = frame(spark, list(enumerate(values)), "step int, value int")
-    result = skew.with_position(skew.with_running_max(rows, ["step"], "value", "peak"), [F.desc("step")], "position")
-    assert rows_of(result.orderBy("step"), "peak", "position") == list(zip(accumulate(values, max), range(1000, 0, -1), strict=True))
-
-
-@pytest.mark.parametrize("plan", [authors.author_profile_history, monitoring.watermark_delay_report])
+    result = skew.with_position(
+        skew.with_running_max(rows, ["step"], "value", "peak"), [F.desc("step")], "position"
+    )
+    assert (
+        rows_of(result.orderBy("step"), "peak", "position")
+        == list(zip(accumulate(values, max), range(1000, 0, -1), strict=True))
+    )
+
+
+@pytest.mark.parametrize(
+    "plan", [authors.author_profile_history, monitoring.watermark_delay_report]
+)
 def test_results_do_not_depend_on_where_chunks_are_cut(spark, plan, data_dir, many_chunks):
-    assert_same_rows(rows_of(plan(spark, data_dir)), run_sql(data_dir, sql.statement(plan.__name__))[1])
+    assert_same_rows(
+        rows_of(plan(spark, data_dir)), run_sql(data_dir, sql.statement(plan.__name__))[1]
+    )
 
 
 def test_a_range_is_listed_whole_across_blocks(spark):
     ranges = [(1, 1), (2, 4), (5, 12)]
-    result = skew.explode_range(frame(spark, ranges, "first int, last int"), F.col("first"), F.col("last"), "n", block=3)
-    assert sorted(rows_of(result)) == [(first, last, n) for first, last in ranges for n in range(first, last + 1)]
+    result = skew.explode_range(
+        frame(spark, ranges, "first int, last int"), F.col("first"), F.col("last"), "n", block=3
+    )
+    assert (
+        sorted(rows_of(result))
+        == [(first, last, n) for first, last in ranges for n in range(first, last + 1)]
+    )
 
 
 def test_frequent_values_are_few_and_include_the_hot_one(spark):
-    values = spark.range(30_000).select(F.expr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END").alias("key"))
+    values = spark.range(30_000).select(
+        F.expr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END").alias("key")
+    )
     found = skew.frequent_values(values, "key")
     assert -7 in found and len(found) <= 100

@@ -23,7 +23,10 @@ def check(spark):
 
 def test_event_time_is_cut_to_seconds_and_takes_only_digits(check):
     unreadable = ["", "x", "-1", "+1", " 1", "1\n", "1.0", "١٢", "15463008309990", None]
-    check(times.event_time, {"1546300830999": at(seconds=30), "0": datetime(1970, 1, 1)} | dict.fromkeys(unreadable))
+    check(
+        times.event_time,
+        {"1546300830999": at(seconds=30), "0": datetime(1970, 1, 1)} | dict.fromkeys(unreadable),
+    )
 
 
 def test_feed_dates_apply_fixed_offsets_and_ignore_the_weekday(check):
@@ -57,12 +60,24 @@ def test_display_dates_use_the_calendar_year_and_utc(check):
 
 def test_periods_and_dates_are_in_utc_also_before_the_epoch(check):
     just_before = datetime(1969, 12, 31, 23, 59, 59, 999999)
-    check(times.utc_date, {at(): date(2019, 1, 1), just_before: date(1969, 12, 31), None: None}, "timestamp")
-    check(lambda t: times.period_start(t, times.HOUR), {at(59.9): at(), just_before: datetime(1969, 12, 31, 23)}, "timestamp")
+    check(
+        times.utc_date,
+        {at(): date(2019, 1, 1), just_before: date(1969, 12, 31), None: None},
+        "timestamp",
+    )
+    check(
+        lambda t: times.period_start(t, times.HOUR),
+        {at(59.9): at(), just_before: datetime(1969, 12, 31, 23)},
+        "timestamp",
+    )
 
 
 def test_a_shift_by_a_day_is_24_hours_when_clocks_change(check):
-    check(lambda t: times.shift(t, timedelta(days=1)), {datetime(2019, 3, 10): datetime(2019, 3, 11)}, "timestamp")
+    check(
+        lambda t: times.shift(t, timedelta(days=1)),
+        {datetime(2019, 3, 10): datetime(2019, 3, 11)},
+        "timestamp",
+    )
 
 
 def test_tags_are_whole_distinct_and_lower_case(check):
@@ -79,11 +94,21 @@ def test_tags_are_whole_distinct_and_lower_case(check):
 
 
 def test_words_leave_out_tags_links_and_mentions(check):
-    check(text.words, {"See https://x.example/a#b, @ann: Café#Tag_1 2": ["see", "café", "2"], None: []})
+    check(
+        text.words,
+        {"See https://x.example/a#b, @ann: Café#Tag_1 2": ["see", "café", "2"], None: []},
+    )
 
 
 def test_client_names(check):
-    cases = {'<a href="x"> A &amp; B </a>': "A &amp; B", "<a></a>": "", " web ": "web", "a>b": "a>b", ">a>\nb<": "a>\nb", None: None}
+    cases = {
+        '<a href="x"> A &amp; B </a>': "A &amp; B",
+        "<a></a>": "",
+        " web ": "web",
+        "a>b": "a>b",
+        ">a>\nb<": "a>\nb",
+        None: None,
+    }
     check(text.client_name, cases)
 
 
@@ -92,12 +117,30 @@ def test_base_languages(check):
 
 
 def test_only_exactly_one_json_object_is_accepted(check):
-    trailing = ['{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1},"x":2', '{"id":1}}', '{"id":1}]']
-    broken = ['{"id":1', '{"id":1,}', "{'id':1}", '{"x":NaN}', '{"x":"a\nb"}', '{"user":{"n":tru},"id":2}', '{"id":01}']
+    trailing = [
+        '{"id":1} x',
+        '{"id":1}{"id":2}',
+        '{"id":1},{"id":2}',
+        '{"id":1},"x":2',
+        '{"id":1}}',
+        '{"id":1}]',
+    ]
+    broken = [
+        '{"id":1',
+        '{"id":1,}',
+        "{'id':1}",
+        '{"x":NaN}',
+        '{"x":"a\nb"}',
+        '{"user":{"n":tru},"id":2}',
+        '{"id":01}',
+    ]
     other_values = ['[{"id":1}]', "null", "1", '"a"', "", None]
     schema = struct(id=LONG, user=struct(n=INT))
     accepted = {' {"id":1}\n': (1, None), "{}": (None, None), '{"id":1,"id":2,"ID":3}': (2, None)}
-    check(lambda given: parse_json(given, schema), accepted | dict.fromkeys(trailing + broken + other_values))
+    check(
+        lambda given: parse_json(given, schema),
+        accepted | dict.fromkeys(trailing + broken + other_values),
+    )
 
 
 def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(check):
@@ -110,19 +153,35 @@ def test_a_mistyped_field_is_null_alone(check):
     cases = {
         '{"id":"1","text":12,"user":{"n":2147483648,"lang":"en"}}': (None, "12", (None, "en")),
         '{"user":[{"n":1}],"id":1.0,"text":true}': (None, "true", None),
-        '{"user":{"n":{"n":1},"lang":[1]},"id":9223372036854775807}': (2**63 - 1, None, (None, "[1]")),
+        '{"user":{"n":{"n":1},"lang":[1]},"id":9223372036854775807}': (
+            2**63 - 1,
+            None,
+            (None, "[1]"),
+        ),
     }
     check(lambda given: parse_json(given, schema), cases)
 
 
 def test_an_array_gives_its_objects_only_if_it_holds_nothing_else(check):
-    cases = {'[{"id":1},{"id":"x"}]': [(1,), (None,)], " []": [], '{"id":1}': [(1,)], '[{"id":1},2]': [None], "[null]": [None]}
-    check(lambda given: parse_json_objects(given, struct(id=LONG)), cases | {'[{"id":1}] x': [None], '[[{"id":1}]]': [None]})
+    cases = {
+        '[{"id":1},{"id":"x"}]': [(1,), (None,)],
+        " []": [],
+        '{"id":1}': [(1,)],
+        '[{"id":1},2]': [None],
+        "[null]": [None],
+    }
+    check(
+        lambda given: parse_json_objects(given, struct(id=LONG)),
+        cases | {'[{"id":1}] x': [None], '[[{"id":1}]]': [None]},
+    )
 
 
 def test_record_numbers(check):
     unreadable = ["null", "", "+1", " 1", "1.0", "1e3", str(2**63)]
-    check(lambda given: records.read_field(given, LONG), {"-007": -7, str(-(2**63)): -(2**63)} | dict.fromkeys(unreadable))
+    check(
+        lambda given: records.read_field(given, LONG),
+        {"-007": -7, str(-(2**63)): -(2**63)} | dict.fromkeys(unreadable),
+    )
 
 
 def test_coordinates_print_without_exponent_and_read_back(check):
@@ -132,11 +191,18 @@ def test_coordinates_print_without_exponent_and_read_back(check):
         (0.0001, 0.1 + 0.2): "GeoLocation{latitude=0.0001, longitude=0.30000000000000004}",
     }
     check(records.format_geo_location, printed | {(None, 1.0): None, None: None}, point)
-    check(records.parse_geo_location, {value: key for key, value in printed.items()} | {"GeoLocation{latitude=1.0}": (None, None)})
+    check(
+        records.parse_geo_location,
+        {value: key for key, value in printed.items()}
+        | {"GeoLocation{latitude=1.0}": (None, None)},
+    )
 
 
 def test_a_schema_narrows_to_nested_paths():
-    assert narrow(POST, ["id", "user.lang", "user.id"]) == struct(id=LONG, user=struct(lang=STRING, id=LONG))
+    assert (
+        narrow(POST, ["id", "user.lang", "user.id"])
+        == struct(id=LONG, user=struct(lang=STRING, id=LONG))
+    )
     assert narrow(POST, ["user.lang", "user"])["user"] == POST["user"]
     with pytest.raises(KeyError):
         narrow(POST, ["user.age"])

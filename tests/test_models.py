@@ -9,12 +9,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.models import bots, post_keywords, retweets, tag_recommendations, themes, volume_forecast
+from tagtide.models import (
+    bots,
+    post_keywords,
+    retweets,
+    tag_recommendations,
+    themes,
+    volume_forecast,
+)
 from tagtide.plans import learning
 from tagtide.sources.tables import read_keywords, read_posts, read_table
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.helpers import assert_same_rows, at, dicts_of, frame, messages, post_json, rows_of, select, values_of
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    dicts_of,
+    frame,
+    messages,
+    post_json,
+    rows_of,
+    select,
+    values_of,
+)
 
 
 def test_bots_are_told_from_people(spark, large_sample_dir):
@@ -22,7 +39,10 @@ def test_bots_are_told_from_people(spark, large_sample_dir):
     tested = rows_of(scored.where("data_split = 'test'"), "automated", "score")
     assert len(tested) >= 500
     assert brute_force.roc_area(tested) >= 0.85
-    assert values_of(bots.quality(scored), "roc_area") == [pytest.approx(brute_force.roc_area(tested), abs=0.01)]
+    assert (
+        values_of(bots.quality(scored), "roc_area")
+        == [pytest.approx(brute_force.roc_area(tested), abs=0.01)]
+    )
 
 
 def test_every_author_gets_a_bot_score(spark, awkward_dir):
@@ -39,7 +59,9 @@ def test_held_out_labels_do_not_inform_the_bot_model(spark, awkward_dir):
         return dict(rows_of(bots.score(bots.train(accounts), accounts), "user_id", "score"))
 
     labels = read_table(spark, awkward_dir, "account_labels")
-    flipped = labels.withColumn("automated", F.expr("if(user_id % 5 = 0, 1 - automated, automated)"))
+    flipped = labels.withColumn(
+        "automated", F.expr("if(user_id % 5 = 0, 1 - automated, automated)")
+    )
     assert scores(flipped) == pytest.approx(scores(labels), abs=1e-6)
     assert len(set(scores(labels.withColumn("automated", F.lit(1))).values())) == 1
 
@@ -47,7 +69,9 @@ def test_held_out_labels_do_not_inform_the_bot_model(spark, awkward_dir):
 def test_keywords_are_predicted_far_better_than_by_guessing(spark, sample_dir):
     scored = learning.predict_post_keyword(spark, sample_dir)
     result = rows_of(scored)
-    ((commonest, _),) = Counter(keyword for _, split, keyword, _ in result if split == "train").most_common(1)
+    ((commonest, _),) = Counter(
+        keyword for _, split, keyword, _ in result if split == "train"
+    ).most_common(1)
     tested = [(keyword, predicted) for _, split, keyword, predicted in result if split == "test"]
     accuracy = mean(keyword == predicted for keyword, predicted in tested)
     baseline = mean(keyword == commonest for keyword, _ in tested)
@@ -64,16 +88,23 @@ def test_every_text_gets_a_keyword_seen_in_training(spark, awkward_dir):
 
 
 def test_the_keyword_model_cannot_see_hashtags(spark, awkward_dir):
-    texts = frame(spark, list(enumerate(["#tide", "#REEF", "#Écume"] * 4)), "status_id bigint, text string")
+    texts = frame(
+        spark, list(enumerate(["#tide", "#REEF", "#Écume"] * 4)), "status_id bigint, text string"
+    )
     posts = post_keywords.examples(texts, read_keywords(spark, awkward_dir))
-    assert len(set(values_of(post_keywords.score(post_keywords.train(posts), posts), "predicted"))) == 1
+    assert (
+        len(set(values_of(post_keywords.score(post_keywords.train(posts), posts), "predicted")))
+        == 1
+    )
 
 
 def test_retweets_are_predicted_better_than_by_the_mean(spark, sample_dir):
     scored = learning.predict_retweets(spark, sample_dir)
     result = rows_of(scored)
     train_mean = mean(math.log1p(count) for _, split, count, _ in result if split == "train")
-    tested = [(math.log1p(count), predicted) for _, split, count, predicted in result if split == "test"]
+    tested = [
+        (math.log1p(count), predicted) for _, split, count, predicted in result if split == "test"
+    ]
     error = math.sqrt(mean((actual - predicted) ** 2 for actual, predicted in tested))
     baseline = math.sqrt(mean((actual - train_mean) ** 2 for actual, _ in tested))
     assert len(tested) >= 500 and error <= 0.9 * baseline
@@ -91,31 +122,65 @@ def test_every_post_gets_a_finite_retweet_prediction(spark, awkward_dir):
 def test_own_and_held_out_counts_do_not_inform_the_retweet_model(spark, sample_dir):
     def predictions(statuses):
         posts = retweets.examples(statuses)
-        return dict(rows_of(retweets.score(retweets.train(posts), posts), "status_id", "predicted_log"))
+        return dict(
+            rows_of(retweets.score(retweets.train(posts), posts), "status_id", "predicted_log")
+        )
 
     statuses = read_posts(spark, sample_dir)
-    changed = {"favorite_count": F.lit(7), "retweet_count": F.expr("if(status_id % 5 = 0, 999, retweet_count)")}
-    assert predictions(statuses.withColumns(changed)) == pytest.approx(predictions(statuses), abs=1e-6)
+    changed = {
+        "favorite_count": F.lit(7),
+        "retweet_count": F.expr("if(status_id % 5 = 0, 999, retweet_count)"),
+    }
+    assert (
+        predictions(statuses.withColumns(changed)) == pytest.approx(predictions(statuses), abs=1e-6)
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_the_forecast_beats_the_hourly_mean(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    posts = select(data_dir, "current_posts", "SELECT lang, created_at::DATE, hour(created_at) FROM current_posts")
+    posts = select(
+        data_dir,
+        "current_posts",
+        "SELECT lang, created_at::DATE, hour(created_at) FROM current_posts",
+    )
     *earlier_days, target = sorted({day for _, day, _ in posts})
     earlier = Counter((lang, hour) for lang, day, hour in posts if day < target)
     result = rows_of(learning.forecast_language_volume(spark, data_dir))
     error = mean(abs(actual - forecast) for _, _, actual, forecast in result)
-    assert error < mean(abs(actual - earlier[lang, start.hour] / len(earlier_days)) for lang, start, actual, _ in result)
+    assert (
+        error
+        < mean(
+            abs(actual - earlier[lang, start.hour] / len(earlier_days))
+            for lang, start, actual, _ in result
+        )
+    )
 
 
 def test_the_forecast_covers_each_hour_of_each_earlier_language_without_seeing_the_day(spark):
     day = 1440
-    posts = [(None, at(5)), (None, at(2 * day + 5)), ("en", at(23 * 60))] + [(None, at(3 * day)), ("new", at(3 * day))] * 50
-    result = rows_of(volume_forecast.forecast_last_day(frame(spark, posts, "lang string, created_at timestamp")))
-    forecasts = {(None, 23): 0.15, (None, 0): 0.7, (None, 1): 0.15, ("en", 22): 0.075, ("en", 23): 0.35, ("en", 0): 0.075}
+    posts = (
+        [(None, at(5)), (None, at(2 * day + 5)), ("en", at(23 * 60))]
+        + [(None, at(3 * day)), ("new", at(3 * day))] * 50
+    )
+    result = rows_of(
+        volume_forecast.forecast_last_day(frame(spark, posts, "lang string, created_at timestamp"))
+    )
+    forecasts = {
+        (None, 23): 0.15,
+        (None, 0): 0.7,
+        (None, 1): 0.15,
+        ("en", 22): 0.075,
+        ("en", 23): 0.35,
+        ("en", 0): 0.075,
+    }
     expected = [
-        (lang, at(3 * day + 60 * hour), 50 if (lang, hour) == (None, 0) else 0, forecasts.get((lang, hour), 0.0))
+        (
+            lang,
+            at(3 * day + 60 * hour),
+            50 if (lang, hour) == (None, 0) else 0,
+            forecasts.get((lang, hour), 0.0),
+        )
         for lang in (None, "en")
         for hour in range(24)
     ]
@@ -129,7 +194,10 @@ def test_author_segments_are_tight(spark, sample_dir):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == segments) >= 0.95
-    assert ((points - centres[segments]) ** 2).sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert (
+        ((points - centres[segments]) ** 2).sum()
+        <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
+    )
 
 
 def test_authors_are_placed_by_their_last_valid_profile(spark, data_dir):
@@ -144,37 +212,61 @@ def test_authors_are_placed_by_their_last_valid_profile(spark, data_dir):
 
 def tag_uses(data_dir):
     """Each use of a tag by an author, before the last day and on it."""
-    query = "SELECT user_id, unnest(marked), created_at::DATE = (SELECT max(created_at)::DATE FROM current_posts) FROM current_posts"
+    query = (
+        "SELECT user_id, unnest(marked), created_at::DATE = (SELECT max(created_at)::DATE FROM current_posts) FROM current_posts"
+    )
     uses = select(data_dir, "current_posts", query)
-    return ([(user, tag) for user, tag, is_last in uses if is_last == wanted] for wanted in (False, True))
+    return (
+        [(user, tag) for user, tag, is_last in uses if is_last == wanted]
+        for wanted in (False, True)
+    )
 
 
 def test_recommendations_equal_those_from_scoring_every_tag(spark, data_dir):
     earlier, _ = tag_uses(data_dir)
     used, counts = grouped(earlier), Counter(earlier)
     popularity = Counter(tag for _, tag in counts)
-    peers = grouped((max(tags, key=lambda tag: (counts[user, tag], popularity[tag], tag)), user) for user, tags in used.items())
+    peers = grouped(
+        (max(tags, key=lambda tag: (counts[user, tag], popularity[tag], tag)), user)
+        for user, tags in used.items()
+    )
     expected = []
     for group in peers.values():
         using = Counter(tag for peer in group for tag in used[peer])
-        scores = {tag: (using[tag] + 20 * users / len(used)) / (len(group) + 20) for tag, users in popularity.items()}
+        scores = {
+            tag: (using[tag] + 20 * users / len(used)) / (len(group) + 20)
+            for tag, users in popularity.items()
+        }
         for user in group:
-            best = sorted(scores.keys() - used[user], key=lambda tag, scores=scores: (-scores[tag], tag))[:5]
+            best = sorted(
+                scores.keys() - used[user], key=lambda tag, scores=scores: (-scores[tag], tag)
+            )[:5]
             expected += [(user, rank, tag, scores[tag]) for rank, tag in enumerate(best, 1)]
     assert_same_rows(rows_of(learning.recommend_hashtags(spark, data_dir)), expected)
 
 
 def test_recommendations_beat_the_most_popular_tags(spark, large_sample_dir):
     used, later = (grouped(uses) for uses in tag_uses(large_sample_dir))
-    taken_up = {user: tags - used[user] for user, tags in later.items() if user in used and tags - used[user]}
-    popular = [tag for tag, _ in Counter(tag for tags in used.values() for tag in tags).most_common()]
-    baseline = sum(not tags.isdisjoint([t for t in popular if t not in used[user]][:5]) for user, tags in taken_up.items())
+    taken_up = {
+        user: tags - used[user]
+        for user, tags in later.items()
+        if user in used and tags - used[user]
+    }
+    popular = [
+        tag for tag, _ in Counter(tag for tags in used.values() for tag in tags).most_common()
+    ]
+    baseline = sum(
+        not tags.isdisjoint([t for t in popular if t not in used[user]][:5])
+        for user, tags in taken_up.items()
+    )
 
     result = learning.recommend_hashtags(spark, large_sample_dir)
     recommended = grouped(rows_of(result, "user_id", "tag"))
     hits = sum(not tags.isdisjoint(recommended[user]) for user, tags in taken_up.items())
     assert hits > baseline
-    report = tag_recommendations.hit_rate(result, *tag_recommendations.split_tag_uses(read_posts(spark, large_sample_dir)))
+    report = tag_recommendations.hit_rate(
+        result, *tag_recommendations.split_tag_uses(read_posts(spark, large_sample_dir))
+    )
     assert rows_of(report, "judged_authors", "hits") == [(len(taken_up), hits)]
 
 
@@ -185,11 +277,22 @@ def test_themes_follow_subjects_and_not_languages(spark):
     payloads = [None, "{", post_json(-1, text=None), post_json(-2, text="the and")]
     for number in range(300):
         subject = "sea" if number % 3 else "hill"
-        text = " ".join(draw.sample(subjects[subject], 2) + draw.choice(fillers) + [f"#{subject}"] * (number % 10 > 0))
+        text = " ".join(
+            draw.sample(subjects[subject], 2)
+            + draw.choice(fillers)
+            + [f"#{subject}"] * (number % 10 > 0)
+        )
         payloads += [post_json(number, text=text)] * 2
     result = dicts_of(themes.daily_themes(messages(spark, payloads), themes=2))
     leading = {frozenset((row["main_words"] or "").split()[:5]): row["posts"] for row in result}
-    assert leading == {frozenset([*subjects["sea"], "#sea"]): 200, frozenset([*subjects["hill"], "#hill"]): 100, frozenset(): 1}
+    assert (
+        leading
+        == {
+            frozenset([*subjects["sea"], "#sea"]): 200,
+            frozenset([*subjects["hill"], "#hill"]): 100,
+            frozenset(): 1,
+        }
+    )
 
 
 def test_theme_shares_cover_every_post_of_every_day(spark, data_dir):
@@ -197,5 +300,10 @@ def test_theme_shares_cover_every_post_of_every_day(spark, data_dir):
                QUALIFY log_no = max(log_no) OVER (PARTITION BY id)"""
     posts = Counter(day for (day,) in select(data_dir, "json_posts", query))
     result = dicts_of(learning.discover_post_topics(spark, data_dir))
-    assert {day: sum(row["posts"] for row in result if row["post_day"] == day) for day in posts} == posts
-    assert all(row["post_share"] == pytest.approx(row["posts"] / posts[row["post_day"]]) for row in result)
+    assert (
+        {day: sum(row["posts"] for row in result if row["post_day"] == day) for day in posts}
+        == posts
+    )
+    assert all(
+        row["post_share"] == pytest.approx(row["posts"] / posts[row["post_day"]]) for row in result
+    )

@@ -7,12 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import basic, encoding
-from tagtide.operators.decoding import decode_records, decode_timed_posts, repair_records, usable_records
+from tagtide.operators.decoding import (
+    decode_records,
+    decode_timed_posts,
+    repair_records,
+    usable_records,
+)
 from tagtide.operators.tracking import INLINE_LIMIT, Keywords
 from tagtide.schemas import RECORD
 from tagtide.sources.tables import read_table
 from tagtide.streaming.windows import Windows, window_counts
-from tests.helpers import RECORD_TEXT, assert_same_rows, at, dicts_of, frame, messages, post_json, rows_of, values_of
+from tests.helpers import (
+    RECORD_TEXT,
+    assert_same_rows,
+    at,
+    dicts_of,
+    frame,
+    messages,
+    post_json,
+    rows_of,
+    values_of,
+)
 
 LANGUAGE = "post.user.lang"
 FOLLOWERS = "post.user.followers_count"
@@ -23,7 +38,14 @@ def posts(spark):
     payloads = [
         post_json(1, at(seconds=30.999), "big data with #Kelp", lang="en", followers_count=101),
         post_json(2, at(1), "Big Data #airplane", lang="en-gb", followers_count=100),
-        post_json(3, at(3), "bonjour #ai #reef #AI", lang="fr", followers_count=0, description="Artificial Intelligence"),
+        post_json(
+            3,
+            at(3),
+            "bonjour #ai #reef #AI",
+            lang="fr",
+            followers_count=0,
+            description="Artificial Intelligence",
+        ),
         post_json(4, at(seconds=59.999), "no user"),
         '{"id":5,"text":null,"timestamp_ms":"x","user":{"lang":"en","followers_count":3000000000}}',
         "{oops",
@@ -50,15 +72,24 @@ def test_the_payload_filter_sees_every_field(posts):
 
 
 def test_project_takes_expressions_and_names_paths_by_their_leaf(posts):
-    assert dicts_of(basic.project(posts.limit(1), LANGUAGE, "post.id + 1 AS next")) == [{"lang": "en", "next": 2}]
+    assert (
+        dicts_of(basic.project(posts.limit(1), LANGUAGE, "post.id + 1 AS next"))
+        == [{"lang": "en", "next": 2}]
+    )
 
 
 def test_counts_have_a_null_group_and_can_be_sorted(posts):
-    assert rows_of(basic.count_by(posts, LANGUAGE, sort=True)) == [(None, 2), ("en", 2), ("en-gb", 1), ("fr", 1)]
+    assert (
+        rows_of(basic.count_by(posts, LANGUAGE, sort=True))
+        == [(None, 2), ("en", 2), ("en-gb", 1), ("fr", 1)]
+    )
 
 
 def test_extremes_skip_nulls(posts):
-    assert dicts_of(basic.min_max(posts, FOLLOWERS)) == [{"min_followers_count": 0, "max_followers_count": 101}]
+    assert (
+        dicts_of(basic.min_max(posts, FOLLOWERS))
+        == [{"min_followers_count": 0, "max_followers_count": 101}]
+    )
     assert rows_of(basic.min_max(posts.limit(0), FOLLOWERS)) == [(None, None)]
 
 
@@ -69,19 +100,25 @@ def test_union_matches_columns_by_name_and_keeps_repeats(spark):
 
 def test_a_window_includes_its_start_and_not_its_end(posts):
     starts = {1: [-6, -3, 0], 2: [-3, 0], 3: [-3, 0, 3], 4: [-6, -3, 0]}
-    expected = [(at(start), at(start + 7), post_id, 1) for post_id in starts for start in starts[post_id]]
+    expected = [
+        (at(start), at(start + 7), post_id, 1) for post_id in starts for start in starts[post_id]
+    ]
     assert_same_rows(rows_of(window_counts(posts, ["post.id"])), expected)
 
 
 def test_windows_tumble_when_they_slide_by_their_size(posts):
-    counts = window_counts(posts, windows=Windows("3 minutes", "3 minutes"), newest=F.max("post.id"))
+    counts = window_counts(
+        posts, windows=Windows("3 minutes", "3 minutes"), newest=F.max("post.id")
+    )
     assert sorted(rows_of(counts)) == [(at(0), at(3), 3, 4), (at(3), at(6), 1, 3)]
 
 
 @pytest.fixture(params=[INLINE_LIMIT, 1], ids=["inlined", "joined"])
 def keywords(spark, request):
     lines = [("a.txt", "kelp, AI,\treef ,, ai"), ("b.txt", "reef\nunused")]
-    return Keywords(frame(spark, lines, "file_name string, line_text string"), inline_limit=request.param)
+    return Keywords(
+        frame(spark, lines, "file_name string, line_text string"), inline_limit=request.param
+    )
 
 
 def test_tracking_matches_whole_tags_and_keeps_each_row_once(posts, keywords):
@@ -91,41 +128,76 @@ def test_tracking_matches_whole_tags_and_keeps_each_row_once(posts, keywords):
 
 
 def test_matches_per_keyword_and_per_file(posts, keywords):
-    assert sorted(rows_of(keywords.per_keyword(posts, "post.text"), "post.id", "keyword")) == [(1, "kelp"), (3, "ai"), (3, "reef")]
+    assert (
+        sorted(rows_of(keywords.per_keyword(posts, "post.text"), "post.id", "keyword"))
+        == [(1, "kelp"), (3, "ai"), (3, "reef")]
+    )
     routed = rows_of(keywords.per_file(posts, "post.text"), "post.id", "file_name", "matched")
-    assert sorted(routed) == [(1, "a.txt", ["kelp"]), (3, "a.txt", ["ai", "reef"]), (3, "b.txt", ["reef"])]
+    assert (
+        sorted(routed)
+        == [(1, "a.txt", ["kelp"]), (3, "a.txt", ["ai", "reef"]), (3, "b.txt", ["reef"])]
+    )
 
 
 def test_a_record_is_typed_and_only_the_word_null_is_null(spark):
     (record,) = dicts_of(decode_records(messages(spark, [RECORD_TEXT])))
-    assert (record["tweet_id"], record["in_reply_to_user_id"], record["user_description"], record["user_url"]) == (7, -1, None, "")
-    assert (record["created_at"], record["user_created_at"]) == (datetime(2018, 10, 10, 20, 19, 24), datetime(2018, 1, 1, 8))
+    assert (
+        (
+            record["tweet_id"],
+            record["in_reply_to_user_id"],
+            record["user_description"],
+            record["user_url"],
+        )
+        == (7, -1, None, "")
+    )
+    assert (
+        (record["created_at"], record["user_created_at"])
+        == (datetime(2018, 10, 10, 20, 19, 24), datetime(2018, 1, 1, 8))
+    )
 
 
 def test_faulty_records_say_what_is_wrong(spark):
     changes = [("hello", "a !& b"), ("7 !&", "null !&"), ("150", "many"), ("hello", "hello\n")]
     payloads = [None, "", *(RECORD_TEXT.replace(*change) for change in changes)]
-    assert rows_of(decode_records(messages(spark, payloads)), "field_count", "rejection", "bad_fields", "tweet_id") == [
-        (0, "too_few", None, None),
-        (1, "too_few", None, None),
-        (20, "too_many", None, None),
-        (19, "no_id", [], None),
-        (19, None, ["user_followers_count"], 7),
-        (19, None, [], 7),
-    ]
+    assert (
+        rows_of(
+            decode_records(messages(spark, payloads)),
+            "field_count",
+            "rejection",
+            "bad_fields",
+            "tweet_id",
+        )
+        == [
+            (0, "too_few", None, None),
+            (1, "too_few", None, None),
+            (20, "too_many", None, None),
+            (19, "no_id", [], None),
+            (19, None, ["user_followers_count"], 7),
+            (19, None, [], 7),
+        ]
+    )
 
 
 def test_decoding_a_record_undoes_encoding_it(spark, data_dir):
-    records = usable_records(read_table(spark, data_dir, "delimited_messages")).select(*RECORD.names)
+    records = usable_records(
+        read_table(spark, data_dir, "delimited_messages")
+    ).select(*RECORD.names)
     again = decode_records(records.select(encoding.record_payload().alias("payload")))
     assert_same_rows(rows_of(again, *RECORD.names), rows_of(records))
 
 
 def test_delimiters_in_text_and_description_are_put_back(spark):
     stray = RECORD_TEXT.replace("hello", "1 !&  !& 2").replace("Sam !& null", "Sam !& a !& b")
-    beyond_repair = [stray.replace("Wed Oct 10", "some day"), stray.replace("150", "many"), stray.replace("7 !&", "null !&")]
+    beyond_repair = [
+        stray.replace("Wed Oct 10", "some day"),
+        stray.replace("150", "many"),
+        stray.replace("7 !&", "null !&"),
+    ]
     repaired = repair_records(messages(spark, [stray, RECORD_TEXT, None, "", *beyond_repair]))
-    assert rows_of(repaired, "text", "retweet_count", "user_description", "user_location") == [("1 !&  !& 2 #ai", 3, "a !& b", "Oslo")]
+    assert (
+        rows_of(repaired, "text", "retweet_count", "user_description", "user_location")
+        == [("1 !&  !& 2 #ai", 3, "a !& b", "Oslo")]
+    )
 
 
 def test_repairing_undoes_the_encoding_of_statuses_that_hold_the_delimiter(spark, sample_dir):
@@ -138,8 +210,16 @@ def test_repairing_undoes_the_encoding_of_statuses_that_hold_the_delimiter(spark
 
 
 def test_a_migrated_record_keeps_every_field_that_both_formats_have(spark):
-    (payload,) = values_of(decode_records(messages(spark, [RECORD_TEXT])), F.to_json(encoding.record_as_post()))
-    counts = {"followers_count": 150, "friends_count": 20, "favourites_count": 5, "retweet_count": 3, "favorite_count": 2}
+    (payload,) = values_of(
+        decode_records(messages(spark, [RECORD_TEXT])), F.to_json(encoding.record_as_post())
+    )
+    counts = {
+        "followers_count": 150,
+        "friends_count": 20,
+        "favourites_count": 5,
+        "retweet_count": 3,
+        "favorite_count": 2,
+    }
     assert json.loads(payload) == {
         "created_at": "Wed Oct 10 20:19:24 +0000 2018",
         "id": 7,

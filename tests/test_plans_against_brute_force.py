@@ -18,7 +18,9 @@ def is_near(estimate, truth, share, slack):
 
 
 def test_each_post_is_passed_on_once_as_one_real_message(spark, data_dir):
-    query = "SELECT id, partition_id, log_offset, event_time, user_id, text FROM json_posts WHERE id IS NOT NULL"
+    query = (
+        "SELECT id, partition_id, log_offset, event_time, user_id, text FROM json_posts WHERE id IS NOT NULL"
+    )
     copies = set(select(data_dir, "json_posts", query))
     result = rows_of(consuming.deduplicate_posts_stream(spark, data_dir))
     assert set(result) <= copies
@@ -26,10 +28,16 @@ def test_each_post_is_passed_on_once_as_one_real_message(spark, data_dir):
 
 
 def test_bounded_deduplication_drops_only_what_is_behind_the_watermark(spark, data_dir):
-    query = "SELECT logged_at::DATE, (id, event_time, text) FROM json_posts WHERE id IS NOT NULL AND event_time IS NOT NULL"
+    query = (
+        "SELECT logged_at::DATE, (id, event_time, text) FROM json_posts WHERE id IS NOT NULL AND event_time IS NOT NULL"
+    )
     kept, newest = set(), []
     for _, batch in sorted(grouped(select(data_dir, "json_posts", query)).items()):
-        kept |= {post for post in batch if len(newest) < 2 or post[1] > max(newest[:-1]) - timedelta(minutes=7)}
+        kept |= {
+            post
+            for post in batch
+            if len(newest) < 2 or post[1] > max(newest[:-1]) - timedelta(minutes=7)
+        }
         newest.append(max(post[1] for post in batch))
     result = rows_of(consuming.deduplicate_recent_stream(spark, data_dir))
     assert set(result) <= kept
@@ -37,10 +45,19 @@ def test_bounded_deduplication_drops_only_what_is_behind_the_watermark(spark, da
 
 
 def test_repaired_records_agree_with_the_json_copies_of_their_posts(spark, large_sample_dir):
-    query = "SELECT id, (text, doc ->> '$.user.description') FROM json_posts WHERE user_id IS NOT NULL"
+    query = (
+        "SELECT id, (text, doc ->> '$.user.description') FROM json_posts WHERE user_id IS NOT NULL"
+    )
     copies = grouped(select(large_sample_dir, "json_posts", query))
-    repaired = rows_of(messages.repair_delimited_records(spark, large_sample_dir), "tweet_id", "text", "user_description")
-    ((too_long,),) = select(large_sample_dir, "split_messages", "SELECT count(*) FROM split_messages WHERE len(f) > 19")
+    repaired = rows_of(
+        messages.repair_delimited_records(spark, large_sample_dir),
+        "tweet_id",
+        "text",
+        "user_description",
+    )
+    ((too_long,),) = select(
+        large_sample_dir, "split_messages", "SELECT count(*) FROM split_messages WHERE len(f) > 19"
+    )
     # On the delimited topic, some texts are cut off with an ellipsis and some have an extra word in front.
     comparable = [row for row in repaired if row[0] in copies and not row[1].endswith("…")]
     assert len(repaired) >= 0.9 * too_long and comparable
@@ -49,7 +66,10 @@ def test_repaired_records_agree_with_the_json_copies_of_their_posts(spark, large
 
 
 def test_no_typo_candidate_is_missed(spark, data_dir):
-    posts = Counter(tag for (tag,) in select(data_dir, "current_posts", "SELECT unnest(tags) FROM current_posts"))
+    posts = Counter(
+        tag
+        for (tag,) in select(data_dir, "current_posts", "SELECT unnest(tags) FROM current_posts")
+    )
     keywords = {keyword for (keyword,) in select(data_dir, "keywords", "FROM keywords")}
     expected = [
         (keyword, tag, distance, posts[keyword], count)
@@ -63,23 +83,36 @@ def test_no_typo_candidate_is_missed(spark, data_dir):
 
 
 def test_influence_is_within_one_percent_of_the_fixed_point(spark, data_dir):
-    query = "SELECT user_id, in_reply_to_user_id, 1 FROM current_posts WHERE user_id <> in_reply_to_user_id"
+    query = (
+        "SELECT user_id, in_reply_to_user_id, 1 FROM current_posts WHERE user_id <> in_reply_to_user_id"
+    )
     replies = select(data_dir, "current_posts", query)
     received = Counter(target for _, target, _ in replies)
     result = rows_of(authors.author_influence_rank(spark, data_dir))
-    assert {user: score for user, score, _ in result} == pytest.approx(brute_force.page_rank(replies), rel=0.01)
+    assert (
+        {user: score for user, score, _ in result}
+        == pytest.approx(brute_force.page_rank(replies), rel=0.01)
+    )
     assert sum(score for _, score, _ in result) == pytest.approx(1)
     assert all(count == received[user] for user, _, count in result)
 
 
 def test_reply_components(spark, data_dir):
-    links = select(data_dir, "current_posts", "SELECT user_id, coalesce(in_reply_to_user_id, user_id) FROM current_posts")
-    expected = [(user, min(group), len(group)) for user, group in brute_force.components(links).items()]
+    links = select(
+        data_dir,
+        "current_posts",
+        "SELECT user_id, coalesce(in_reply_to_user_id, user_id) FROM current_posts",
+    )
+    expected = [
+        (user, min(group), len(group)) for user, group in brute_force.components(links).items()
+    ]
     assert_same_rows(rows_of(authors.reply_components(spark, data_dir)), expected)
 
 
 def test_window_author_estimates(spark, data_dir):
-    query = "SELECT window_start, window_end, lang, count(*), count(DISTINCT user_id) FROM windowed_posts GROUP BY ALL"
+    query = (
+        "SELECT window_start, window_end, lang, count(*), count(DISTINCT user_id) FROM windowed_posts GROUP BY ALL"
+    )
     truth = {row[:4]: row[4] for row in select(data_dir, "windowed_posts", query)}
     result = rows_of(windows.approx_window_authors(spark, data_dir))
     assert_same_rows([row[:4] for row in result], list(truth))
@@ -87,10 +120,14 @@ def test_window_author_estimates(spark, data_dir):
 
 
 def test_follower_quantiles_have_nearly_the_right_rank(spark, data_dir):
-    query = "SELECT lang, list_sort(list(followers_count)) FROM json_posts WHERE followers_count IS NOT NULL GROUP BY lang"
+    query = (
+        "SELECT lang, list_sort(list(followers_count)) FROM json_posts WHERE followers_count IS NOT NULL GROUP BY lang"
+    )
     counts = dict(select(data_dir, "json_posts", query))
     result = rows_of(authors.approx_follower_quantiles(spark, data_dir))
-    assert_same_rows([row[:4] for row in result], [(lang, len(v), v[0], v[-1]) for lang, v in counts.items()])
+    assert_same_rows(
+        [row[:4] for row in result], [(lang, len(v), v[0], v[-1]) for lang, v in counts.items()]
+    )
     for lang, size, _, _, *estimates in result:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in counts[lang]
@@ -99,7 +136,9 @@ def test_follower_quantiles_have_nearly_the_right_rank(spark, data_dir):
 
 
 def test_heavy_hashtags(spark, data_dir):
-    uses = Counter(tag for (tag,) in select(data_dir, "json_posts", "SELECT unnest(tags) FROM json_posts"))
+    uses = Counter(
+        tag for (tag,) in select(data_dir, "json_posts", "SELECT unnest(tags) FROM json_posts")
+    )
     total = uses.total()
     result = rows_of(hashtags.approx_heavy_hashtags(spark, data_dir))
     assert {tag for tag in uses if uses[tag] >= 0.005 * total} <= {row[0] for row in result}
@@ -110,52 +149,89 @@ def test_heavy_hashtags(spark, data_dir):
 
 
 def test_audience_overlap_estimates(spark, data_dir):
-    audiences = grouped(select(data_dir, "deliveries", "SELECT unnest(tracked), user_id FROM deliveries"))
+    audiences = grouped(
+        select(data_dir, "deliveries", "SELECT unnest(tracked), user_id FROM deliveries")
+    )
     result = rows_of(hashtags.approx_keyword_audience_overlap(spark, data_dir))
     assert sorted(row[:2] for row in result) == list(combinations(sorted(audiences), 2))
     for a, b, size_a, size_b, shared in result:
-        assert is_near(size_a, len(audiences[a]), 0.05, 2) and is_near(size_b, len(audiences[b]), 0.05, 2)
-        assert abs(shared - len(audiences[a] & audiences[b])) <= max(0.05 * len(audiences[a] | audiences[b]), 2)
+        assert (
+            is_near(size_a, len(audiences[a]), 0.05, 2)
+            and is_near(size_b, len(audiences[b]), 0.05, 2)
+        )
+        assert (
+            abs(shared - len(audiences[a] & audiences[b]))
+            <= max(0.05 * len(audiences[a] | audiences[b]), 2)
+        )
 
 
 def test_rolling_author_estimates(spark, data_dir):
-    daily = grouped(select(data_dir, "deliveries", "SELECT lang, created_at::DATE, user_id FROM deliveries"))
+    daily = grouped(
+        select(data_dir, "deliveries", "SELECT lang, created_at::DATE, user_id FROM deliveries")
+    )
     result = rows_of(authors.approx_rolling_authors(spark, data_dir))
     assert_same_rows([row[:2] for row in result], list(daily))
     for lang, day, *estimates in result:
         for span, estimate in zip((1, 3, 10_000), estimates, strict=True):
-            days = (users for (other, then), users in daily.items() if other == lang and 0 <= (day - then).days < span)
+            days = (
+                users
+                for (other, then), users in daily.items()
+                if other == lang and 0 <= (day - then).days < span
+            )
             assert is_near(estimate, len(set().union(*days)), 0.05, 2)
 
 
 def test_a_live_subscriber_gets_exactly_what_comes_after_it_joined(spark, sample_dir):
     query = """SELECT partition_id, log_offset, logged_at, payload FROM messages WHERE topic = 'json'
                QUALIFY logged_at::DATE > min(logged_at::DATE) OVER ()"""
-    assert_same_rows(rows_of(monitoring.tail_live_topic(spark, sample_dir)), select(sample_dir, "messages", query))
+    assert_same_rows(
+        rows_of(monitoring.tail_live_topic(spark, sample_dir)),
+        select(sample_dir, "messages", query),
+    )
 
 
 def test_progress_report_accounts_for_every_batch(spark, data_dir):
     batches = sorted(run_sql(data_dir, sql.statement("batch_metrics"))[1])
     report = monitoring.stream_progress_report(spark, data_dir).orderBy("batch_id")
-    assert rows_of(report, "input_rows", "malformed_rows", "no_time_rows", "watermark") == [(*b[1:4], b[6]) for b in batches]
+    assert (
+        rows_of(report, "input_rows", "malformed_rows", "no_time_rows", "watermark")
+        == [(*b[1:4], b[6]) for b in batches]
+    )
     rows = dicts_of(report)
-    assert all(0 < row["processing_ms"] <= row["batch_ms"] and row["rows_per_second"] > 0 for row in rows)
+    assert all(
+        0 < row["processing_ms"] <= row["batch_ms"] and row["rows_per_second"] > 0 for row in rows
+    )
     assert all(row["state_rows"] > 0 and row["state_bytes"] > 0 for row in rows)
     assert sum(row["removed_state_rows"] for row in rows) > 0
 
 
 def test_communities_stay_apart_although_their_big_tags_meet(spark, tmp_path):
     tag_lists = (
-        [["Sea", "kelp"], ["sea", "reef", "reef"], ["sea", "kelp", "reef"], ["hill", "fern"], ["hill", "moss"]] * 10
+        [
+            ["Sea", "kelp"],
+            ["sea", "reef", "reef"],
+            ["sea", "kelp", "reef"],
+            ["hill", "fern"],
+            ["hill", "moss"],
+        ]
+        * 10
         + [["sea", "hill"]] * 12
         + [["alone"]] * 40
         + [["rare", "sea"], None, [], [None, ""]]
     )
     statuses = [
-        {"status_id": number, "received_at": at(), "created_at": at(), "user_id": 1, "hashtags": tags}
+        {
+            "status_id": number,
+            "received_at": at(),
+            "created_at": at(),
+            "user_id": 1,
+            "hashtags": tags,
+        }
         for number, tags in enumerate(tag_lists)
     ]
-    result = hashtags.hashtag_communities(spark, awkward_tables.write(tmp_path, statuses=statuses + statuses[:9]))
+    result = hashtags.hashtag_communities(
+        spark, awkward_tables.write(tmp_path, statuses=statuses + statuses[:9])
+    )
     assert sorted(rows_of(result)) == [
         ("hill", 3, "fern", 10, 1.0),
         ("hill", 3, "hill", 32, 1.0),

@@ -6,7 +6,13 @@ from tagtide.plans import sql
 from tagtide.plans.catalog import all_plans
 from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 
-UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+UNWANTED_STEPS = (
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "EvalPython",
+    "InPandas",
+    "InArrow",
+)
 
 
 def check(spark, name, data_dir):

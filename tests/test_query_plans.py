@@ -12,7 +12,9 @@ from tests.helpers import physical_plan
 
 
 def test_three_filters_share_one_parse_of_only_the_needed_fields(spark, sample_dir):
-    plan = physical_plan(windowed.influential_windows(read_table(spark, sample_dir, "json_messages")))
+    plan = physical_plan(
+        windowed.influential_windows(read_table(spark, sample_dir, "json_messages"))
+    )
     assert len([step for step in plan.splitlines() if "from_json" in step]) == 1
     assert "friends_count" not in plan
     assert "ReadSchema: struct<payload:binary>" in plan
@@ -25,13 +27,19 @@ def test_window_counts_shuffle_once_after_a_partial_count(spark, sample_dir):
 
 
 def test_a_record_is_split_once_and_unused_fields_are_not_parsed(spark, sample_dir):
-    plan = physical_plan(usable_records(read_table(spark, sample_dir, "delimited_messages")).select("text", "user_id"))
+    plan = physical_plan(
+        usable_records(
+            read_table(spark, sample_dir, "delimited_messages")
+        ).select("text", "user_id")
+    )
     assert plan.count("split(") == 1
     assert "MMM dd" not in plan
 
 
 def test_tracking_a_short_keyword_list_needs_no_shuffle(spark, sample_dir):
-    tracked = read_keywords(spark, sample_dir).track(read_table(spark, sample_dir, "statuses"), "text")
+    tracked = read_keywords(spark, sample_dir).track(
+        read_table(spark, sample_dir, "statuses"), "text"
+    )
     assert "Exchange" not in physical_plan(tracked)
 
 
@@ -43,11 +51,16 @@ def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, sample_dir):
 def test_a_report_reads_only_its_own_columns_and_nested_fields(spark, sample_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(dashboard.language_mismatch(spark, sample_dir))
-    assert "struct<status_id:bigint,received_at:timestamp,user_id:bigint,lang:string,author:struct<lang:string>>" in plan
+    assert (
+        "struct<status_id:bigint,received_at:timestamp,user_id:bigint,lang:string,author:struct<lang:string>>"
+        in plan
+    )
 
 
 def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark):
-    rows = spark.range(200_000, numPartitions=16).select(F.expr("if(id % 2 = 0, 0, id % 1000)").alias("key"), F.xxhash64("id"))
+    rows = spark.range(200_000, numPartitions=16).select(
+        F.expr("if(id % 2 = 0, 0, id % 1000)").alias("key"), F.xxhash64("id")
+    )
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",

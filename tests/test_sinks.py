@@ -30,7 +30,9 @@ def test_a_table_is_empty_until_written_and_takes_a_named_batch_once(spark, tmp_
 
 def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path), PAIR)
-    failing = spark.range(8, numPartitions=8).select(F.lit("a").alias("key"), F.expr("1 div (7 - id)").alias("value"))
+    failing = spark.range(8, numPartitions=8).select(
+        F.lit("a").alias("key"), F.expr("1 div (7 - id)").alias("value")
+    )
     with pytest.raises(PySparkException):
         table.append(failing, "only")
     assert rows_of(table.read()) == []
@@ -71,16 +73,30 @@ def test_additive_columns_add_up_across_compactions(spark, tmp_path, pairs):
 def test_bulk_files_hold_an_action_and_a_nested_document(spark, tmp_path):
     index = BulkFileIndex(spark, str(tmp_path), indexing.RECORD_DOCUMENT)
     index.upsert(indexing.record_documents(decode_records(messages(spark, [RECORD_TEXT] * 2))))
-    action, document = (json.loads(line) for file in Path(tmp_path).glob("*/part-*") for line in file.read_text().splitlines())
-    assert action == {"index": {"_id": "7", "version": 1546300801000000, "version_type": "external_gte"}}
-    assert (document["tweetId"], document["geoLocation"], document["createdAt"]) == (7, None, "2018-10-10T20:19:24.000000Z")
+    action, document = (
+        json.loads(line)
+        for file in Path(tmp_path).glob("*/part-*")
+        for line in file.read_text().splitlines()
+    )
+    assert (
+        action
+        == {"index": {"_id": "7", "version": 1546300801000000, "version_type": "external_gte"}}
+    )
+    assert (
+        (document["tweetId"], document["geoLocation"], document["createdAt"])
+        == (7, None, "2018-10-10T20:19:24.000000Z")
+    )
     assert len(document["user"]) == 10 and document["user"]["userFollowersCount"] == 150
 
 
 def test_replayed_messages_do_not_push_out_newer_documents(spark, tmp_path):
     index = BulkFileIndex(spark, str(tmp_path), indexing.POST_DOCUMENT)
     for offset, text in [(0, "old"), (1, "new"), (0, "old")]:
-        index.upsert(indexing.post_documents(decode_timed_posts(messages(spark, [post_json(1, text=text)], offset))))
+        index.upsert(
+            indexing.post_documents(
+                decode_timed_posts(messages(spark, [post_json(1, text=text)], offset))
+            )
+        )
     for _ in range(2):
         assert rows_of(index.read(), "id", "text") == [(1, "new")]
         index.compact()
@@ -90,5 +106,7 @@ def test_the_console_shows_the_size_and_ten_rows_of_each_batch(spark):
     shown = []
     for batch, size in enumerate([25, 3]):
         Console(show=shown.append).write(spark.range(size), str(batch))
-    assert [text.splitlines()[0] for text in shown] == ["--- batch 0: 25 rows", "--- batch 1: 3 rows"]
+    assert (
+        [text.splitlines()[0] for text in shown] == ["--- batch 0: 25 rows", "--- batch 1: 3 rows"]
+    )
     assert [len(text.splitlines()) - 1 for text in shown] == [10, 3]

@@ -22,7 +22,11 @@ def topic(spark, tmp_path):
 
 def drain(stream, options):
     payloads = []
-    start_stream(with_payload_text(stream), lambda rows, batch: payloads.extend(values_of(rows, "payload")), options).awaitTermination()
+    start_stream(
+        with_payload_text(stream),
+        lambda rows, batch: payloads.extend(values_of(rows, "payload")),
+        options,
+    ).awaitTermination()
     return sorted(payloads)
 
 
@@ -44,24 +48,41 @@ def test_the_latest_start_holds_only_for_a_new_consumer(topic, options):
 @pytest.mark.parametrize("count", [1, 3])
 def test_several_streams_of_a_topic_have_each_message_once(spark, topic, options, count):
     payloads = [f"{number:02}" for number in range(20)]
-    topic.publish(frame(spark, [(payload,) for payload in payloads], "payload string").repartition(5))
+    topic.publish(
+        frame(spark, [(payload,) for payload in payloads], "payload string").repartition(5)
+    )
     assert drain(union_all(topic.read_streams(count)), options) == payloads
 
 
 def test_each_keyword_file_has_a_topic_that_can_be_read_alone(spark, topic, options, awkward_dir):
     statuses = stream_files(spark, table_path(awkward_dir, "statuses"), STATUS)
-    producers.route_posts(statuses, read_keywords(spark, awkward_dir), topic, options).awaitTermination()
+    producers.route_posts(
+        statuses, read_keywords(spark, awkward_dir), topic, options
+    ).awaitTermination()
 
     def file_names(source):
-        return values_of(decode_posts(source.read(), schema=producers.ROUTED_POST), "post.route.file_name")
+        return values_of(
+            decode_posts(source.read(), schema=producers.ROUTED_POST), "post.route.file_name"
+        )
 
-    assert file_names(topic.subtopic("007")) == [name for name in file_names(topic) if name == "007"] != []
+    assert (
+        file_names(topic.subtopic("007"))
+        == [name for name in file_names(topic) if name == "007"]
+        != []
+    )
 
 
 def test_keyword_files_never_join_words_across_lines(spark, tmp_path):
     (tmp_path / "big data+.txt").write_text("Kelp, reef\r\nai,\n\nkelp", encoding="utf-8")
     hashtags = read_keyword_files(spark, [str(tmp_path)]).hashtags()
-    assert sorted(rows_of(hashtags)) == [("big data+.txt", "#ai", 1), ("big data+.txt", "#kelp", 2), ("big data+.txt", "#reef", 1)]
+    assert (
+        sorted(rows_of(hashtags))
+        == [
+            ("big data+.txt", "#ai", 1),
+            ("big data+.txt", "#kelp", 2),
+            ("big data+.txt", "#reef", 1),
+        ]
+    )
 
 
 def test_capture_files_read_alike_as_a_table_and_as_a_stream(spark, tmp_path, options):
@@ -70,7 +91,9 @@ def test_capture_files_read_alike_as_a_table_and_as_a_stream(spark, tmp_path, op
     # The damaged line is made up for the test.
     (captures / "day.jsonl").write_text('{"id":1}\n \t\n[{"id":2},{"id":3}]\n{"id":4} cut off\n')
     table = Table(spark, str(tmp_path / "out"), "id bigint")
-    start_stream(read_captured_posts(spark, str(captures), streaming=True), table.append, options).awaitTermination()
+    start_stream(
+        read_captured_posts(spark, str(captures), streaming=True), table.append, options
+    ).awaitTermination()
     for posts in (table.read(), read_captured_posts(spark, str(captures))):
         assert_same_rows(rows_of(posts, "id"), [(1,), (2,), (3,), (None,)])
 
@@ -80,7 +103,9 @@ def session_stub(master, settings):
 
 
 def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
-    assert new_folder(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/tagtide/job-")
+    assert new_folder(
+        session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "job"
+    ).startswith("hdfs:///shared/tagtide/job-")
     assert new_folder(session_stub("local[2]", {}), "job").startswith("file://")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_folder(session_stub("yarn", {}), "job")

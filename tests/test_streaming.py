@@ -19,7 +19,17 @@ from tagtide.sources.tables import read_table
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.joins import JoinSide, join_streams
 from tagtide.streaming.runner import start_stream
-from tests.helpers import assert_same_rows, at, frame, messages, post_json, publish, rows_of, run_sql, values_of
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    frame,
+    messages,
+    post_json,
+    publish,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -36,7 +46,9 @@ def out(tmp_path):
 def late_replay(spark):
     """Four batches: two posts, a jump of half an hour, a repeat, and a post that comes far too late."""
     posts = [(1, 0.5), (2, 1.5), (3, 30), (4, 30.5), (3, 30), (5, 0.7)]
-    rows = messages(spark, [post_json(post_id, at(minutes), lang="en") for post_id, minutes in posts])
+    rows = messages(
+        spark, [post_json(post_id, at(minutes), lang="en") for post_id, minutes in posts]
+    )
     return Replay(rows, F.lit([0, 0, 1, 2, 2, 3])[F.col("log_offset")])
 
 
@@ -65,7 +77,9 @@ def state_rows(query):
 def test_output_modes_and_late_messages(late_replay, options, mode, last_counts, open_windows):
     emitted = []
     counts = windowed.language_windows(late_replay.stream()).select("window_start", "count")
-    query = start_stream(counts, lambda rows, batch: emitted.extend(rows_of(rows)), stepwise(options), mode)
+    query = start_stream(
+        counts, lambda rows, batch: emitted.extend(rows_of(rows)), stepwise(options), mode
+    )
     play(query, late_replay)
     assert dict(emitted) == {at(start): count for start, count in last_counts.items()}
     assert len(emitted) == {"complete": 21, "append": 3, "update": 9}[mode]
@@ -74,7 +88,9 @@ def test_output_modes_and_late_messages(late_replay, options, mode, last_counts,
 
 def test_bounded_deduplication_forgets_old_posts(spark, late_replay, options, out):
     table = Table(spark, out, "id bigint")
-    query = start_stream(consumers.recent_unique_posts(late_replay.stream()), table.append, stepwise(options))
+    query = start_stream(
+        consumers.recent_unique_posts(late_replay.stream()), table.append, stepwise(options)
+    )
     play(query, late_replay)
     assert sorted(values_of(table.read(), "id")) == [1, 2, 3, 4]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
@@ -111,13 +127,19 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, topic, options, ou
     table = Table(spark, out, "log_offset bigint")
     publish(topic, ["a"])
     for checkpoint in ("one", "two"):
-        start_stream(topic.read_stream(), table.append, replace(options, checkpoint=f"{options.checkpoint}/{checkpoint}")).awaitTermination()
+        start_stream(
+            topic.read_stream(),
+            table.append,
+            replace(options, checkpoint=f"{options.checkpoint}/{checkpoint}"),
+        ).awaitTermination()
     assert table.read().count() == 2
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, topic, options):
     before = spark.conf.getAll
-    start_stream(topic.read_stream(), lambda rows, batch: None, replace(options, idle_batches=False)).awaitTermination()
+    start_stream(
+        topic.read_stream(), lambda rows, batch: None, replace(options, idle_batches=False)
+    ).awaitTermination()
     assert spark.conf.getAll == before
 
 
@@ -128,7 +150,12 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, topic, options):
         ("flood_alerts_stream", authors.flood_alerts, ["window_start", "user_id"], None),
         ("author_sessions_stream", authors.activity_slots, ["user_id", "slot"], authors.sessions),
         ("count_by_followers", consumers.messages_per_follower_count, ["followers_count"], None),
-        ("unique_language_windows_restart", windowed.unique_language_windows, ["window_start", "lang"], None),
+        (
+            "unique_language_windows_restart",
+            windowed.unique_language_windows,
+            ["window_start", "lang"],
+            None,
+        ),
     ],
 )
 def test_upserted_results_do_not_depend_on_batch_cuts(
@@ -137,10 +164,14 @@ def test_upserted_results_do_not_depend_on_batch_cuts(
     rows = transform(scrambled_replay.stream())
     table = KeyedTable(spark, out, rows.schema, keys)
     play(start_stream(rows, table.upsert, stepwise(options), "update"), scrambled_replay)
-    assert_same_rows(rows_of(finish(table.read()) if finish else table.read()), expected_of(plan, awkward_dir))
+    assert_same_rows(
+        rows_of(finish(table.read()) if finish else table.read()), expected_of(plan, awkward_dir)
+    )
 
 
-def test_a_long_keyword_list_is_joined_to_the_stream(spark, scrambled_replay, awkward_dir, options, out):
+def test_a_long_keyword_list_is_joined_to_the_stream(
+    spark, scrambled_replay, awkward_dir, options, out
+):
     keywords = Keywords(read_table(spark, awkward_dir, "keyword_lines"), inline_limit=1)
     counts = windowed.keyword_windows(scrambled_replay.stream(), keywords)
     table = Table(spark, out, counts.schema)
@@ -148,27 +179,45 @@ def test_a_long_keyword_list_is_joined_to_the_stream(spark, scrambled_replay, aw
     assert_same_rows(rows_of(table.read()), expected_of("keyword_windows_stream", awkward_dir))
 
 
-def test_the_leaderboard_does_not_depend_on_batch_cuts(spark, scrambled_replay, awkward_dir, options, out):
+def test_the_leaderboard_does_not_depend_on_batch_cuts(
+    spark, scrambled_replay, awkward_dir, options, out
+):
     leaderboard = trends.Leaderboard(spark, out, size=3)
     play(leaderboard.start(scrambled_replay.stream(), stepwise(options)), scrambled_replay)
-    assert_same_rows(rows_of(leaderboard.table.read()), [row for row in expected_of("top_hashtags_stream", awkward_dir) if row[1] <= 3])
+    assert_same_rows(
+        rows_of(leaderboard.table.read()),
+        [row for row in expected_of("top_hashtags_stream", awkward_dir) if row[1] <= 3],
+    )
 
 
-def test_silences_do_not_depend_on_the_order_of_batches(spark, scrambled_replay, awkward_dir, options, out):
+def test_silences_do_not_depend_on_the_order_of_batches(
+    spark, scrambled_replay, awkward_dir, options, out
+):
     detector = monitors.SilenceDetector(spark, out)
-    play(start_stream(scrambled_replay.stream(), detector.write, stepwise(options)), scrambled_replay)
-    assert_same_rows(rows_of(detector.silences()), expected_of("topic_silences_stream", awkward_dir))
+    play(
+        start_stream(scrambled_replay.stream(), detector.write, stepwise(options)), scrambled_replay
+    )
+    assert_same_rows(
+        rows_of(detector.silences()), expected_of("topic_silences_stream", awkward_dir)
+    )
 
 
 def test_the_hashtag_summary_stays_small_and_within_its_error(spark, out):
     draw, heavy, uses = random.Random(5), trends.HeavyHashtags(spark, out, counters=20), Counter()
     for number in range(5):
-        tags = ["steady"] * 25 + [f"burst{number}"] * 60 + [f"rare{draw.randrange(40) + 30 * number}" for _ in range(150)]
+        tags = (
+            ["steady"] * 25
+            + [f"burst{number}"] * 60
+            + [f"rare{draw.randrange(40) + 30 * number}" for _ in range(150)]
+        )
         uses.update(tags)
         heavy.add(frame(spark, [(tag,) for tag in tags], "tag string"), f"batch{number}")
     summary = rows_of(heavy.summary.read())
     assert len(summary) <= 20
-    assert all(total == uses.total() and 0 <= uses[tag] - estimate <= total / 20 for tag, estimate, total in summary)
+    assert all(
+        total == uses.total() and 0 <= uses[tag] - estimate <= total / 20
+        for tag, estimate, total in summary
+    )
     assert "steady" in values_of(heavy.frequent(0.1), "tag")
 
 
@@ -177,22 +226,38 @@ def test_a_stream_join_pairs_exactly_the_rows_within_its_bound(spark, options, o
     draw = random.Random(2)
     before, after = timedelta(minutes=2), timedelta(minutes=7)
     left, right = (
-        [(number, draw.choice([1, 1, 2, 3, None]), at(draw.randrange(200))) for number in range(150)] + [(-1, 9, at(999))]
+        [
+            (number, draw.choice([1, 1, 2, 3, None]), at(draw.randrange(200)))
+            for number in range(150)
+        ]
+        + [(-1, 9, at(999))]
         for _ in range(2)
     )
     replays, sides = [], []
     for name, rows in (("left", left), ("right", right)):
         table = frame(spark, rows, f"{name}_no int, {name}_key int, {name}_at timestamp")
         replays.append(Replay(table, F.floor(F.unix_seconds(f"{name}_at") / 3600)))
-        sides.append(JoinSide(replays[-1].stream().withWatermark(f"{name}_at", "1 minute"), f"{name}_key", f"{name}_at"))
+        sides.append(
+            JoinSide(
+                replays[-1].stream().withWatermark(f"{name}_at", "1 minute"),
+                f"{name}_key",
+                f"{name}_at",
+            )
+        )
 
     pairs = Table(spark, out, "left_no int, right_no int")
-    query = start_stream(join_streams(*sides, before, after, how, hot_keys=[1]), pairs.append, stepwise(options))
+    query = start_stream(
+        join_streams(*sides, before, after, how, hot_keys=[1]), pairs.append, stepwise(options)
+    )
     play(query, *replays, flush=True)
 
     expected = []
     for number, key, time in left:
-        partners = [other for other, same, then in right if key is not None and same == key and -before <= then - time <= after]
+        partners = [
+            other
+            for other, same, then in right
+            if key is not None and same == key and -before <= then - time <= after
+        ]
         expected += [(number, partner) for partner in partners or [None] * (how == "left")]
     assert_same_rows(rows_of(pairs.read()), expected)
     assert state_rows(query) <= 3

@@ -14,7 +14,16 @@ from tagtide.sinks.tables import KeyedTable, Quarantine, Table
 from tagtide.sources.tables import read_keywords, read_posts, read_table
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.runner import start_stream
-from tests.helpers import assert_same_rows, at, messages, post_json, publish, rows_of, run_sql, values_of
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    messages,
+    post_json,
+    publish,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -29,22 +38,34 @@ def assert_settled(run, read):
     assert_same_rows(rows_of(read()), once)
 
 
-def test_merging_again_leaves_the_documents_and_quarantines_the_unusable(spark, tmp_path, table, awkward_dir):
-    index, quarantine = Table(spark, str(tmp_path / "index"), indexing.INDEX_TABLE), Quarantine(spark, str(tmp_path / "bad"))
+def test_merging_again_leaves_the_documents_and_quarantines_the_unusable(
+    spark, tmp_path, table, awkward_dir
+):
+    index, quarantine = (
+        Table(spark, str(tmp_path / "index"), indexing.INDEX_TABLE),
+        Quarantine(spark, str(tmp_path / "bad")),
+    )
     indexing.load_index_table(index, table("indexed_posts"))
     assert_settled(
         lambda: indexing.merge_into_index_table(index, table("delimited_messages"), quarantine),
         lambda: index.read().drop("outcome", "copies_removed"),
     )
     faults = run_sql(awkward_dir, sql.statement("validate_delimited_records"))[1]
-    unusable = {(partition, offset, reason) for partition, offset, _, reason, _ in faults if reason != "bad_value"}
+    unusable = {
+        (partition, offset, reason)
+        for partition, offset, _, reason, _ in faults
+        if reason != "bad_value"
+    }
     assert set(rows_of(quarantine.read(), "partition_id", "log_offset", "reason")) == unusable
 
 
 def test_a_second_backfill_inserts_nothing(spark, tmp_path, table, awkward_dir):
     posts = Table(spark, str(tmp_path), archive.UNIQUE_POST)
     archive.store_first_copies(posts, table("json_messages"))
-    assert_settled(lambda: archive.backfill(posts, table("feed_lines"), read_keywords(spark, awkward_dir)), posts.read)
+    assert_settled(
+        lambda: archive.backfill(posts, table("feed_lines"), read_keywords(spark, awkward_dir)),
+        posts.read,
+    )
 
 
 def test_applying_notices_again_changes_nothing(spark, tmp_path, table, awkward_dir):
@@ -54,27 +75,45 @@ def test_applying_notices_again_changes_nothing(spark, tmp_path, table, awkward_
     assert_settled(lambda: archive.apply_notices(posts, table("feed_notices")), posts.read)
 
 
-def test_after_its_corrections_the_window_table_holds_every_final_count(spark, tmp_path, table, awkward_dir):
-    windows = KeyedTable(spark, str(tmp_path), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY)
+def test_after_its_corrections_the_window_table_holds_every_final_count(
+    spark, tmp_path, table, awkward_dir
+):
+    windows = KeyedTable(
+        spark, str(tmp_path), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY
+    )
     windowed.correct_language_windows(table("json_messages"), windows)
-    assert_same_rows(rows_of(windows.read()), run_sql(awkward_dir, sql.statement("language_windows"))[1])
+    assert_same_rows(
+        rows_of(windows.read()), run_sql(awkward_dir, sql.statement("language_windows"))[1]
+    )
 
 
 def test_the_archive_is_divided_by_event_day_and_keeps_raw_rejects(spark, tmp_path):
     topic_archive = archive.TopicArchive(spark, str(tmp_path))
     # The cut payload is made up for the test.
-    topic_archive.write(messages(spark, [post_json(1, at(-1)), post_json(2, at(0)), '{"id":3']), "first")
-    assert sorted(day.name for day in Path(tmp_path).glob("posts/*/event_day=*")) == ["event_day=2018-12-31", "event_day=2019-01-01"]
+    topic_archive.write(
+        messages(spark, [post_json(1, at(-1)), post_json(2, at(0)), '{"id":3']), "first"
+    )
+    assert (
+        sorted(day.name for day in Path(tmp_path).glob("posts/*/event_day=*"))
+        == ["event_day=2018-12-31", "event_day=2019-01-01"]
+    )
     assert set(POST.names) <= set(topic_archive.posts.read().columns)
-    assert rows_of(topic_archive.quarantine.read(), "payload", "reason") == [(b'{"id":3', "malformed")]
+    assert (
+        rows_of(topic_archive.quarantine.read(), "payload", "reason") == [(b'{"id":3', "malformed")]
+    )
 
 
 def test_a_later_consumer_goes_on_from_the_stored_offsets(spark, tmp_path, options):
-    topic, log = FolderTopic(spark, str(tmp_path / "topic")), archive.ConsumerLog(spark, str(tmp_path / "log"))
+    topic, log = (
+        FolderTopic(spark, str(tmp_path / "topic")),
+        archive.ConsumerLog(spark, str(tmp_path / "log")),
+    )
     for ids in ([1, 2], [3]):
         publish(topic, [post_json(post_id) for post_id in ids])
         fresh = replace(options, checkpoint=f"{options.checkpoint}/{ids[0]}")
-        start_stream(topic.read_stream(log.offsets.read(), fresh.checkpoint), log.write, fresh).awaitTermination()
+        start_stream(
+            topic.read_stream(log.offsets.read(), fresh.checkpoint), log.write, fresh
+        ).awaitTermination()
     assert sorted(values_of(log.posts.read(), "post.id")) == [1, 2, 3]
 
 
@@ -82,7 +121,12 @@ def test_the_monitor_previews_ten_hits_and_stores_every_message_decoded(spark, t
     shown = []
     monitor = monitors.PhraseMonitor(spark, str(tmp_path), Console(show=shown.append))
     texts = ["Artificial Intelligence"] * 12 + ["big data", "other"]
-    monitor.write(messages(spark, [*(post_json(number, text=text) for number, text in enumerate(texts)), None]), "first")
+    monitor.write(
+        messages(
+            spark, [*(post_json(number, text=text) for number, text in enumerate(texts)), None]
+        ),
+        "first",
+    )
     heading, *previewed = shown[0].splitlines()
     assert heading.endswith("12 rows") and len(previewed) == 10
     assert_same_rows(rows_of(monitor.posts.read(), "text"), [(text,) for text in [*texts, None]])
