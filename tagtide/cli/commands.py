@@ -16,6 +16,7 @@ from tagtide.jobs import (
     monitors,
     pairing,
     producers,
+    silences,
     trends,
     windowed,
 )
@@ -74,7 +75,7 @@ INDEXERS = {
     "json": (indexing.index_posts, indexing.POST_DOCUMENT),
     "delimited": (indexing.index_records, indexing.RECORD_DOCUMENT),
 }
-WATCHERS = {"batches": monitors.BatchMetrics, "silences": monitors.SilenceDetector}
+WATCHERS = {"batches": monitors.BatchMetrics, "silences": silences.SilenceDetector}
 TRENDS = {"hourly": trends.Leaderboard, "overall": trends.HeavyHashtags}
 
 

@@ -9,7 +9,17 @@ from tagtide.operators.decoding import decode_posts, decode_timed_posts
 from tagtide.operators.ranking import first_per_key
 from tagtide.operators.skew import skew_join
 from tagtide.operators.tracking import Keywords
-from tagtide.schemas import DATE, LOG_ORDER, LONG, POST, STRING, TIMESTAMP, extend, struct
+from tagtide.schemas import (
+    DATE,
+    LOG_ORDER,
+    LONG,
+    MESSAGE_KEY,
+    POST,
+    STRING,
+    TIMESTAMP,
+    extend,
+    struct,
+)
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
 from tagtide.sources.topics import OFFSETS
 
@@ -45,11 +55,9 @@ class TopicArchive:
 
     def outcomes(self) -> DataFrame:
         """What became of each message: ``archived``, or the reason for its quarantine."""
-        position = ("partition_id", "log_offset")
-        archived = self.posts.read().select(
-            *position, F.lit("archived").alias("outcome"), "event_day", "id", "text"
-        )
-        rejected = self.quarantine.read().select(*position, F.col("reason").alias("outcome"))
+        posts = self.posts.read().withColumn("outcome", F.lit("archived"))
+        archived = posts.select(*MESSAGE_KEY, "outcome", "event_day", "id", "text")
+        rejected = self.quarantine.read().select(*MESSAGE_KEY, F.col("reason").alias("outcome"))
         return archived.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -64,10 +72,8 @@ class ConsumerLog:
     def write(self, messages: DataFrame, batch: str) -> None:
         """Store one batch of messages and then its offsets, so that the offsets never run ahead."""
         self.posts.append(decode_posts(messages), batch)
-        self.offsets.upsert(
-            messages.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset")),
-            batch,
-        )
+        next_offset = (F.max("log_offset") + 1).alias("next_offset")
+        self.offsets.upsert(messages.groupBy("partition_id").agg(next_offset), batch)
 
     def summary(self, topic_messages: DataFrame) -> DataFrame:
         """What was read from each partition of a topic, including partitions that had nothing to read."""
@@ -100,9 +106,7 @@ def backfill(table: Table, captured_lines: DataFrame, keywords: Keywords) -> Non
 
 def _insert_missing(table: Table, posts: DataFrame, order: tuple[str, ...], origin: str) -> None:
     candidates = posts.select("post.*", "event_time", *order).where(F.col("id").isNotNull())
-    missing = first_per_key(candidates, ["id"], order).join(
-        table.read().select("id"), "id", "left_anti"
-    )
+    missing = first_per_key(candidates, ["id"], order).join(table.read(), "id", "left_anti")
     table.append(missing.withColumn("origin", F.lit(origin)))
 
 
@@ -120,9 +124,8 @@ def apply_notices(posts: KeyedTable, notices: DataFrame) -> None:
         .agg(F.max("status_id").alias("up_to"))
     )
 
-    to_scrub = skew_join(stored.where(~F.col("scrubbed")), scrubs, ["user_id"]).where(
-        F.col("status_id") <= F.col("up_to")
-    )
+    is_due = ~F.col("scrubbed") & (F.col("status_id") <= F.col("up_to"))
+    to_scrub = skew_join(stored, scrubs, ["user_id"]).where(is_due)
     blanks = {name: F.lit(None).cast(posts.schema[name].dataType) for name in ("geo", "place")}
     posts.upsert(to_scrub.withColumns({**blanks, "scrubbed": F.lit(True)}))
     posts.delete(stored.join(withdrawn, "status_id", "left_semi"))

@@ -8,7 +8,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import named
 from tagtide.functions.times import period_number, shift
 from tagtide.operators.decoding import decode_timed_posts
 from tagtide.schemas import LOG_ORDER
@@ -17,34 +16,23 @@ from tagtide.streaming.windows import SLIDING, Windows, flatten_window
 
 SESSION_GAP = timedelta(minutes=30)
 
-_PROFILE_FIELDS = (
-    "user.name",
-    "user.location",
-    "user.description",
-    "user.lang",
-    "user.followers_count",
-)
-
-
-def _authored_posts(messages: DataFrame, *fields: str) -> DataFrame:
-    """The decoded messages that have a ``user_id`` and an event time."""
-    posts = decode_timed_posts(messages, "user.id", *fields).withColumn(
-        "user_id", F.col("post.user.id")
-    )
-    return posts.dropna(subset=["user_id", "event_time"])
+_PROFILE_FIELDS = ("name", "location", "description", "lang", "followers_count")
 
 
 def newest_profiles(messages: DataFrame) -> DataFrame:
     """Each author's profile as of their newest post, which a late, older post does not overwrite."""
-    profile = F.struct(*(f"post.{field}" for field in _PROFILE_FIELDS))
-    figures = named(
-        profile=F.max_by(profile, F.struct("event_time", *LOG_ORDER)),
-        first_seen=F.min("event_time"),
-        last_seen=F.max("event_time"),
-        messages=F.count("*"),
+    profile = F.struct(*(f"post.user.{name}" for name in _PROFILE_FIELDS))
+    return (
+        _authored_posts(messages, *(f"user.{name}" for name in _PROFILE_FIELDS))
+        .groupBy("user_id")
+        .agg(
+            F.max_by(profile, F.struct("event_time", *LOG_ORDER)).alias("profile"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("messages"),
+        )
+        .select("user_id", "profile.*", "first_seen", "last_seen", "messages")
     )
-    authors = _authored_posts(messages, *_PROFILE_FIELDS).groupBy("user_id").agg(*figures)
-    return authors.select("user_id", "profile.*", "first_seen", "last_seen", "messages")
 
 
 def activity_slots(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -53,13 +41,14 @@ def activity_slots(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     Unlike Spark's session windows, this aggregates before the shuffle and does not bring all of an author's
     messages to one task. It can also emit just its changes while still accepting messages of any age.
     """
-    figures = named(
-        first_post=F.min("event_time"), last_post=F.max("event_time"), messages=F.count("*")
-    )
     return (
         _authored_posts(messages)
         .groupBy("user_id", period_number("event_time", gap).alias("slot"))
-        .agg(*figures)
+        .agg(
+            F.min("event_time").alias("first_post"),
+            F.max("event_time").alias("last_post"),
+            F.count("*").alias("messages"),
+        )
     )
 
 
@@ -67,13 +56,17 @@ def sessions(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join stored :func:`activity_slots` into sessions, each ending where more than ``gap`` passes quietly."""
     in_time = Window.partitionBy("user_id").orderBy("slot")
     after_pause = F.col("first_post") > shift(F.lag("last_post").over(in_time), gap)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn(
-        "session", F.count_if("after_pause").over(in_time)
-    )
-    figures = named(
-        session_start=F.min("first_post"), last_post=F.max("last_post"), messages=F.sum("messages")
+    return (
+        slots.withColumn("after_pause", after_pause)
+        .withColumn("session", F.count_if("after_pause").over(in_time))
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("first_post").alias("session_start"),
+            F.max("last_post").alias("last_post"),
+            F.sum("messages").alias("messages"),
+        )
+        .drop("session")
     )
-    return numbered.groupBy("user_id", "session").agg(*figures).drop("session")
 
 
 def flood_alerts(messages: DataFrame, min_posts: int = 5, windows: Windows = SLIDING) -> DataFrame:
@@ -81,24 +74,27 @@ def flood_alerts(messages: DataFrame, min_posts: int = 5, windows: Windows = SLI
 
     Only a post's first copy in a window is counted, but every copy has a say in the first and last time.
     """
-    posts = (
-        _authored_posts(messages, "id")
-        .select("user_id", "post.id", "event_time")
-        .dropna(subset=["id"])
-    )
+    posts = _authored_posts(messages, "id").select("user_id", "post.id", "event_time").dropna()
     window = windows.of("event_time")
-    first_copies = (
-        thin_copies(posts, posts.columns)
-        .select(window, "user_id", "id")
-        .dropDuplicates()
-    )
+    first_copies = thin_copies(posts, posts.columns).select(window, "user_id", "id").distinct()
     times = posts.select(window, "user_id", "event_time")
-    figures = named(
-        posts=F.count("id"), first_post=F.min("event_time"), last_post=F.max("event_time")
-    )
-    activity = (
+    return (
         first_copies.unionByName(times, allowMissingColumns=True)
         .groupBy("window", "user_id")
-        .agg(*figures)
+        .agg(
+            F.count("id").alias("posts"),
+            F.min("event_time").alias("first_post"),
+            F.max("event_time").alias("last_post"),
+        )
+        .where(F.col("posts") >= min_posts)
+        .transform(flatten_window)
+    )
+
+
+def _authored_posts(messages: DataFrame, *fields: str) -> DataFrame:
+    """The decoded messages that have a ``user_id`` and an event time."""
+    return (
+        decode_timed_posts(messages, "user.id", *fields)
+        .withColumn("user_id", F.col("post.user.id"))
+        .dropna(subset=["user_id", "event_time"])
     )
-    return flatten_window(activity.where(F.col("posts") >= min_posts))

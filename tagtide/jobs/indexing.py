@@ -64,9 +64,8 @@ INDEX_TABLE = extend(INDEXED_POST, outcome=STRING, copies_removed=LONG)
 
 def record_documents(records: DataFrame) -> DataFrame:
     """Decoded delimited messages as search documents."""
-    return records.select(
-        *named(**_TOP_FIELDS, user=F.struct(*named(**_USER_FIELDS))), log_position()
-    )
+    user = F.struct(*named(**_USER_FIELDS))
+    return records.select(*named(**_TOP_FIELDS, user=user), log_position())
 
 
 def flatten_record_documents(documents: DataFrame) -> DataFrame:
@@ -78,11 +77,15 @@ def flatten_record_documents(documents: DataFrame) -> DataFrame:
 
 def post_documents(posts: DataFrame) -> DataFrame:
     """Decoded JSON messages as search documents, with typed times and sorted tags."""
-    derived = named(
-        created_at=parse_feed_date("post.created_at"), tags=F.sort_array(text_tags("post.text"))
-    )
     return posts.select(
-        "post.id", "event_time", "post.text", "post.source", "post.user", *derived, log_position()
+        "post.id",
+        "event_time",
+        parse_feed_date("post.created_at").alias("created_at"),
+        "post.text",
+        "post.source",
+        "post.user",
+        F.sort_array(text_tags("post.text")).alias("tags"),
+        log_position(),
     )
 
 
@@ -92,9 +95,8 @@ def index_records(
     """Index the delimited topic, one document per post."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        index.upsert(
-            record_documents(quarantine.screen(decode_records(rows), "rejection", batch)), batch
-        )
+        records = quarantine.screen(decode_records(rows), "rejection", batch)
+        index.upsert(record_documents(records), batch)
 
     return start_stream(messages, write, options)
 
@@ -106,9 +108,8 @@ def index_posts(
     reason = F.when(F.col("post").isNull(), "malformed").when(F.col("post.id").isNull(), "no_id")
 
     def write(rows: DataFrame, batch: str) -> None:
-        index.upsert(
-            post_documents(quarantine.screen(decode_timed_posts(rows), reason, batch)), batch
-        )
+        posts = quarantine.screen(decode_timed_posts(rows), reason, batch)
+        index.upsert(post_documents(posts), batch)
 
     return start_stream(messages, write, options)
 
@@ -117,24 +118,24 @@ def account_for_records(
     published: DataFrame, quarantined: DataFrame, documents: DataFrame
 ) -> DataFrame:
     """For each post of a delimited topic: its messages, how many were quarantined, and what was indexed."""
-    tweet_id = leading_id("payload")
-    sightings = published.select(*named(tweet_id=tweet_id, in_quarantine=F.lit(False))).unionByName(
-        quarantined.select(*named(tweet_id=tweet_id, in_quarantine=F.lit(True)))
-    )
-    counts = named(
-        published=F.count_if(~F.col("in_quarantine")), quarantined=F.count_if("in_quarantine")
-    )
-    indexed = flatten_record_documents(documents).select(
-        "tweet_id", "text", "retweet_count", "created_at", "user_id", "user_name"
+
+    def count_per_post(messages: DataFrame, name: str) -> DataFrame:
+        tweet_id = leading_id("payload").alias("tweet_id")
+        return messages.groupBy(tweet_id).agg(F.count("*").alias(name))
+
+    indexed = ("text", "retweet_count", "created_at", "user_id", "user_name")
+    return (
+        count_per_post(published, "published")
+        .join(count_per_post(quarantined, "quarantined"), "tweet_id", "left")
+        .join(flatten_record_documents(documents), "tweet_id", "left")
+        .select("tweet_id", "published", "quarantined", *indexed)
+        .fillna(0, ["quarantined"])
     )
-    return sightings.groupBy("tweet_id").agg(*counts).join(indexed, "tweet_id", "left")
 
 
 def load_index_table(table: Table, exported: DataFrame) -> None:
     """Fill an index table from an export of the index, in which a post may have several documents."""
-    table.replace(
-        exported.withColumns({"outcome": F.lit("loaded"), "copies_removed": F.lit(0).cast(LONG)})
-    )
+    table.replace(exported.to(INDEX_TABLE))
 
 
 def merge_into_index_table(
@@ -145,17 +146,7 @@ def merge_into_index_table(
     The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one.
     """
     records = quarantine.screen(decode_records(messages), "rejection", batch)
-    author = F.struct(
-        *named(**{name: f"user_{name}" for name in INDEXED_POST["author"].dataType.names})
-    )
-    incoming = records.withColumns(
-        {
-            "doc_key": F.col("tweet_id").cast(STRING),
-            "indexed_at": "logged_at",
-            "lang": "language",
-            "author": author,
-        }
-    ).select(*INDEXED_POST.names, *MESSAGE_KEY, F.lit(True).alias("incoming"))
+    incoming = _as_index_rows(records).withColumn("incoming", F.lit(True))
     stored = table.read().select(*INDEXED_POST.names, F.lit(False).alias("incoming"))
 
     precedence = F.struct("indexed_at", "incoming", "doc_key", *MESSAGE_KEY)
@@ -172,7 +163,17 @@ def merge_into_index_table(
         .when(F.col("copies") > 0, "updated")
         .otherwise("inserted")
     )
-    copies_removed = F.greatest(F.col("copies") - 1, F.lit(0))
-    table.replace(
-        winners.select("winner.*", *named(outcome=outcome, copies_removed=copies_removed)), batch
-    )
+    effect = named(outcome=outcome, copies_removed=F.greatest(F.col("copies") - 1, F.lit(0)))
+    table.replace(winners.select("winner.*", *effect), batch)
+
+
+def _as_index_rows(records: DataFrame) -> DataFrame:
+    """Decoded delimited messages in the shape of an index export. Their partition and offset are kept."""
+    profile = {name: f"user_{name}" for name in INDEXED_POST["author"].dataType.names}
+    derived = {
+        "doc_key": F.col("tweet_id").cast(STRING),
+        "indexed_at": F.col("logged_at"),
+        "lang": F.col("language"),
+        "author": F.struct(*named(**profile)),
+    }
+    return records.withColumns(derived).select(*INDEXED_POST.names, *MESSAGE_KEY)

@@ -1,16 +1,15 @@
-"""Consumers that watch a topic: for phrases, for the quality of its batches, and for outages."""
+"""Consumers that watch a topic: for phrases, and for the quality of its batches."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
-from tagtide.functions.times import elapsed, period_number, shift, utc_date
+from tagtide.functions.times import shift, utc_date
 from tagtide.operators.basic import union_all
 from tagtide.operators.decoding import decode_posts, decode_timed_posts, with_payload_text
-from tagtide.operators.skew import skew_join
 from tagtide.schemas import LONG, MESSAGE_KEY, POST, extend
 from tagtide.sinks.console import Console
 from tagtide.sinks.tables import Table
@@ -52,15 +51,9 @@ class PhraseMonitor:
 
     def write(self, messages: DataFrame, batch: str) -> None:
         """Search, preview and decode one batch of messages."""
-        texts = with_payload_text(messages)
-        found = F.array_compact(
-            F.array(
-                *(F.when(F.col("payload").contains(phrase), phrase) for phrase in self._phrases)
-            )
-        )
-        with cached(
-            texts.select(F.explode(found).alias("phrase"), *MESSAGE_KEY, "payload")
-        ) as hits:
+        matches = [F.when(F.col("payload").contains(phrase), phrase) for phrase in self._phrases]
+        phrase = F.explode(F.array_compact(F.array(*matches))).alias("phrase")
+        with cached(with_payload_text(messages).select(phrase, *MESSAGE_KEY, "payload")) as hits:
             self.hits.append(hits, batch)
             self._console.write(hits.where(F.col("phrase") == self._phrases[0]), batch)
         self.posts.append(decode_posts(messages).select("post.*", *MESSAGE_KEY), batch)
@@ -72,8 +65,10 @@ class BatchMetrics:
     Late messages are counted one by one. Spark's own figure counts pre-aggregated window rows instead.
     """
 
-    SCHEMA = """batch_day date, input_rows bigint, malformed_rows bigint, no_time_rows bigint, late_rows bigint,
-        max_event_time timestamp, watermark timestamp"""
+    SCHEMA = """
+        batch_day date, input_rows bigint, malformed_rows bigint, no_time_rows bigint,
+        late_rows bigint, max_event_time timestamp, watermark timestamp
+    """
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta = timedelta(minutes=7)):
         self.table = Table(spark, path, self.SCHEMA)
@@ -88,9 +83,8 @@ class BatchMetrics:
             max_event_time=F.max("event_time"),
             watermark=watermark,
         )
-        self.table.append(
-            decode_timed_posts(messages, "timestamp_ms").agg(*input_quality(), *figures), batch
-        )
+        posts = decode_timed_posts(messages, "timestamp_ms")
+        self.table.append(posts.agg(*input_quality(), *figures), batch)
 
     def _watermark(self) -> Column:
         """The watermark that earlier batches leave. It is read from the last row, and so survives restarts."""
@@ -98,84 +92,3 @@ class BatchMetrics:
         advanced = F.greatest("watermark", shift("max_event_time", -self._delay))
         (since_epoch,) = last_row.select(F.unix_micros(advanced)).first() or (None,)
         return F.timestamp_micros(F.lit(since_epoch).cast(LONG))
-
-
-class SilenceDetector:
-    """Finds the stretches in which a whole topic got no message, and the backlog that arrived right after.
-
-    Time is cut into cells as long as the longest harmless pause, so a silence can lie only between two cells.
-    All that is kept of a cell is its first and last arrival, and the arrivals of a backlog. That is enough for
-    an exact answer wherever batches are cut, and in whatever order they come.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        longest_pause: timedelta = timedelta(minutes=7),
-        backlog_span: timedelta = timedelta(seconds=3),
-    ):
-        self._arrivals = Table(spark, path, "logged_at timestamp, messages bigint")
-        self._longest_pause = longest_pause
-        self._backlog_span = backlog_span
-
-    def write(self, messages: DataFrame, batch: str) -> None:
-        """Take in the arrival times of one batch."""
-        new = messages.select("logged_at", F.lit(1).cast(LONG).alias("messages"))
-        arrivals = new.unionByName(self._arrivals.read())
-        with cached(self._cells(arrivals)) as cells:
-            edges = cells.select(
-                F.explode(F.array("first_at", "last_at")).alias("logged_at"),
-                F.lit(0).alias("messages"),
-            )
-            kept = (
-                self._backlogs(arrivals, cells)
-                .select("logged_at", "messages")
-                .unionByName(edges)
-            )
-            self._arrivals.replace(
-                kept.groupBy("logged_at").agg(F.sum("messages").alias("messages")), batch
-            )
-
-    def silences(self) -> DataFrame:
-        """One row for each silence so far. The time before the first message is none."""
-        arrivals = self._arrivals.read()
-        backlogs = self._backlogs(arrivals, self._cells(arrivals)).where(
-            F.col("previous_at").isNotNull()
-        )
-        silence = named(
-            silence_start="previous_at",
-            silence_end="first_at",
-            silent_seconds=elapsed("previous_at", "first_at"),
-        )
-        return backlogs.groupBy(*silence).agg(F.sum("messages").alias("backlog"))
-
-    def _cell_of(self, instant: Column | str) -> Column:
-        return period_number(instant, self._longest_pause)
-
-    def _cells(self, arrivals: DataFrame) -> DataFrame:
-        """Each cell's first and last arrival, and the last one before it. The calendar bounds their number."""
-        cells = arrivals.groupBy(self._cell_of("logged_at")).agg(
-            *named(first_at=F.min("logged_at"), last_at=F.max("logged_at"))
-        )
-        return cells.select(
-            "first_at",
-            "last_at",
-            F.lag("last_at").over(Window.orderBy("first_at")).alias("previous_at"),
-        )
-
-    def _backlogs(self, arrivals: DataFrame, cells: DataFrame) -> DataFrame:
-        """The arrivals just after a silence, or at the very beginning, which an earlier message may yet make one."""
-        after_silence = (
-            F.col("previous_at").isNull()
-            | (F.col("first_at") > shift("previous_at", self._longest_pause))
-        )
-        backlog_end = shift("first_at", self._backlog_span)
-        spanned_cells = F.sequence(self._cell_of("first_at"), self._cell_of(backlog_end))
-        resumptions = cells.where(after_silence).withColumn("cell", F.explode(spanned_cells))
-        nearby = skew_join(
-            arrivals.withColumn("cell", self._cell_of("logged_at")), resumptions, ["cell"]
-        )
-        return nearby.where(
-            (F.col("logged_at") >= F.col("first_at")) & (F.col("logged_at") < backlog_end)
-        )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
@@ -15,6 +15,8 @@ from tagtide.streaming.joins import JoinSide, join_streams
 
 PAIRING_BOUND = timedelta(minutes=7)
 
+_RECORD_KEY = ["record_partition", "record_offset"]
+
 
 def reply_pairs(
     posts: DataFrame,
@@ -32,27 +34,18 @@ def reply_pairs(
     def distinct(rows: DataFrame, time: str) -> DataFrame:
         return deduplicate(rows.withWatermark(time, watermark) if watermark else rows, rows.columns)
 
-    posts = posts.select(
-        *named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
-    )
-    replies = replies.where(F.col("in_reply_to_status_id").isNotNull()).select(
-        *named(
-            parent_id="in_reply_to_status_id",
-            reply_id="status_id",
-            reply_user_id="user_id",
-            replied_at="created_at",
-        )
-    )
+    post = named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
+    reply = named(reply_id="status_id", reply_user_id="user_id", replied_at="created_at")
+    parent = "in_reply_to_status_id"
+    replies = replies.select(parent, *reply).dropna(subset=[parent])
     pairs = join_streams(
-        JoinSide(distinct(replies, "replied_at"), "parent_id", "replied_at"),
-        JoinSide(distinct(posts, "posted_at"), "post_id", "posted_at"),
+        JoinSide(distinct(replies, "replied_at"), parent, "replied_at"),
+        JoinSide(distinct(posts.select(*post), "posted_at"), "post_id", "posted_at"),
         before=within,
         hot_keys=viral_posts,
     )
-    delay = elapsed("posted_at", "replied_at", timedelta(milliseconds=1))
-    return pairs.select(
-        "post_id", "post_user_id", "reply_id", "reply_user_id", delay.alias("delay_ms")
-    )
+    delay = elapsed("posted_at", "replied_at", timedelta(milliseconds=1)).alias("delay_ms")
+    return pairs.select("post_id", "post_user_id", "reply_id", "reply_user_id", delay)
 
 
 def lossless_watermark(statuses: DataFrame) -> str | None:
@@ -67,15 +60,6 @@ def lossless_watermark(statuses: DataFrame) -> str | None:
     return None if seconds is None else f"{seconds} seconds"
 
 
-def _record_side(delimited_messages: DataFrame) -> DataFrame:
-    position = named(
-        record_partition="partition_id", record_offset="log_offset", record_logged_at="logged_at"
-    )
-    return usable_records(delimited_messages).select(
-        *position, "tweet_id", "text", "user_followers_count"
-    )
-
-
 def compare_topics(
     delimited_messages: DataFrame,
     json_messages: DataFrame,
@@ -87,39 +71,47 @@ def compare_topics(
     A record without a partner gives one row of nulls, once the ``watermark`` on arrival time rules one out.
     """
     records = _record_side(delimited_messages).withWatermark("record_logged_at", watermark)
-    posts = (
-        decode_posts(json_messages, "id", "text", "user.followers_count")
-        .select(
-            *named(
-                json_partition="partition_id", json_offset="log_offset", json_logged_at="logged_at"
-            ),
-            *named(id="post.id", json_text="post.text", json_followers="post.user.followers_count"),
-        )
-        .withWatermark("json_logged_at", watermark)
-    )
+    posts = _json_side(json_messages).withWatermark("json_logged_at", watermark)
     pairs = join_streams(
         JoinSide(records, "tweet_id", "record_logged_at"),
         JoinSide(posts, "id", "json_logged_at"),
-        within,
-        within,
-        "left",
-    )
-    matched = F.col("json_offset").isNotNull()
-    verdicts = named(
-        same_text=F.when(matched, F.col("text").eqNullSafe(F.col("json_text"))),
-        same_followers=F.when(
-            matched, F.col("user_followers_count").eqNullSafe(F.col("json_followers"))
-        ),
-    )
-    return pairs.select(
-        "record_partition", "record_offset", "tweet_id", "json_partition", "json_offset", *verdicts
+        before=within,
+        after=within,
+        how="left",
     )
 
+    def is_same(field: str) -> Column:
+        same = F.col(f"record_{field}").eqNullSafe(F.col(f"json_{field}"))
+        return F.when(F.col("id").isNotNull(), same).alias(f"same_{field}")
+
+    messages = (*_RECORD_KEY, "tweet_id", "json_partition", "json_offset")
+    return pairs.select(*messages, is_same("text"), is_same("followers"))
+
 
 def close_comparison(comparison: Table, delimited_messages: DataFrame) -> None:
     """Once both topics have ended, add the unmatched records for which the watermark will now never move."""
-    position = ["record_partition", "record_offset"]
-    waiting = _record_side(delimited_messages).join(
-        comparison.read().select(*position), position, "left_anti"
-    )
+    waiting = _record_side(delimited_messages).join(comparison.read(), _RECORD_KEY, "left_anti")
     comparison.append(waiting.to(comparison.schema))
+
+
+def _record_side(delimited_messages: DataFrame) -> DataFrame:
+    columns = named(
+        record_partition="partition_id",
+        record_offset="log_offset",
+        record_logged_at="logged_at",
+        record_text="text",
+        record_followers="user_followers_count",
+    )
+    return usable_records(delimited_messages).select("tweet_id", *columns)
+
+
+def _json_side(json_messages: DataFrame) -> DataFrame:
+    columns = named(
+        json_partition="partition_id",
+        json_offset="log_offset",
+        json_logged_at="logged_at",
+        json_text="post.text",
+        json_followers="post.user.followers_count",
+    )
+    posts = decode_posts(json_messages, "id", "text", "user.followers_count")
+    return posts.select("post.id", *columns)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.functions.columns import named
 from tagtide.functions.text import text_tags
 from tagtide.functions.times import HOUR, period_start
 from tagtide.operators.decoding import decode_posts, decode_timed_posts
@@ -26,22 +25,19 @@ class Leaderboard:
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of JSON messages. Late ones count in their own hour."""
-        posts = decode_timed_posts(messages, "text").dropna(subset=["event_time"])
-        uses = posts.select(
-            *named(
-                hour_start=period_start("event_time", HOUR), tag=F.explode(text_tags("post.text"))
-            )
-        )
-        return start_stream(
-            uses.groupBy("hour_start", "tag").count(), self._refresh, options, "update"
+        counts = (
+            decode_timed_posts(messages, "text")
+            .dropna(subset=["event_time"])
+            .select("event_time", F.explode(text_tags("post.text")).alias("tag"))
+            .groupBy(period_start("event_time", HOUR).alias("hour_start"), "tag")
+            .count()
         )
+        return start_stream(counts, self._refresh, options, "update")
 
     def _refresh(self, changed_counts: DataFrame, batch: str) -> None:
         """Counts only grow, so an hour's new leaders are among its old leaders and the tags that just changed."""
         with cached(self._leaders(changed_counts)) as challengers:
-            holders = self.table.read().join(
-                challengers.select("hour_start"), "hour_start", "left_semi"
-            )
+            holders = self.table.read().join(challengers, "hour_start", "left_semi")
             counts = (
                 challengers.unionByName(holders)
                 .groupBy("hour_start", "tag")
@@ -76,23 +72,24 @@ class HeavyHashtags:
         with cached(uses.groupBy("tag").agg(F.count("*").alias("approx_count"))) as counts:
             totals = counts.select("approx_count").union(earlier.agg(F.max("total_uses")))
             (total_uses,) = totals.agg(F.sum("approx_count")).first()
-            leaders = (
-                counts.unionByName(earlier.drop("total_uses"))
-                .groupBy("tag")
-                .agg(F.sum("approx_count").alias("merged"))
-                .orderBy(F.desc("merged"), "tag")
-                .limit(self._counters)
-            )
-            all_leaders = Window.partitionBy()
-            is_full = F.count("*").over(all_leaders) == self._counters
-            estimate = (
-                F.col("merged") - F.when(is_full, F.min("merged").over(all_leaders)).otherwise(0)
-            )
-            figures = named(approx_count=estimate, total_uses=F.lit(total_uses).cast("bigint"))
-            self.summary.replace(leaders.select("tag", *figures), batch)
+            merged = counts.unionByName(earlier.drop("total_uses"))
+            total = F.lit(total_uses).cast("bigint")
+            self.summary.replace(self._shrunk(merged).withColumn("total_uses", total), batch)
 
     def frequent(self, share: float = 0.005) -> DataFrame:
         """Every tag that may have at least ``share`` of all uses, given how low an estimate can be."""
-        return self.summary.read().where(
-            F.col("approx_count") >= (share - 1 / self._counters) * F.col("total_uses")
+        least_estimate = (share - 1 / self._counters) * F.col("total_uses")
+        return self.summary.read().where(F.col("approx_count") >= least_estimate)
+
+    def _shrunk(self, counts: DataFrame) -> DataFrame:
+        """Keep the greatest counts. If they fill all counters, take the smallest of them off each."""
+        kept = Window.partitionBy()
+        is_full = F.count("*").over(kept) == self._counters
+        deduction = F.when(is_full, F.min("merged").over(kept)).otherwise(0)
+        return (
+            counts.groupBy("tag")
+            .agg(F.sum("approx_count").alias("merged"))
+            .orderBy(F.desc("merged"), "tag")
+            .limit(self._counters)
+            .select("tag", (F.col("merged") - deduction).alias("approx_count"))
         )

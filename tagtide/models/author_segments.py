@@ -5,7 +5,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import named
 from tagtide.operators.ranking import last_per_key
 
 COORDINATES = {
@@ -18,15 +17,12 @@ COORDINATES = {
 
 def author_points(posts: DataFrame) -> DataFrame:
     """The logarithms of each author's four counts, from their last post in which all four are valid."""
-    logarithms = {
-        name: F.when(F.col(count) >= 0, F.log1p(count)) for name, count in COORDINATES.items()
-    }
-    points = posts.select(
-        "user_id", "created_at", "status_id", *named(**logarithms)
-    ).dropna(subset=list(COORDINATES))
-    return last_per_key(
-        points, ["user_id"], ["created_at", "status_id"]
-    ).select("user_id", *COORDINATES)
+    order = ["created_at", "status_id"]
+    logarithms = [
+        F.when(F.col(count) >= 0, F.log1p(count)).alias(name) for name, count in COORDINATES.items()
+    ]
+    points = posts.select("user_id", *order, *logarithms).dropna()
+    return last_per_key(points, ["user_id"], order).drop(*order)
 
 
 def segment(points: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -34,14 +30,11 @@ def segment(points: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
-    model = KMeans(
-        k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02
-    ).fit(vectors)
-    return model.transform(vectors).drop("features")
+    k_means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02)
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's number of authors and its centre."""
-    return segmented.groupBy("segment").agg(
-        *named(authors=F.count("*"), **{name: F.avg(name) for name in COORDINATES})
-    )
+    centre = (F.avg(name).alias(name) for name in COORDINATES)
+    return segmented.groupBy("segment").agg(F.count("*").alias("authors"), *centre)

@@ -53,10 +53,8 @@ def _behaviour() -> dict[str, Column]:
 
 def examples(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per author, with features, the label ``automated`` where there is one, and the split."""
-    accounts = posts.groupBy("user_id").agg(
-        *named(**_behaviour(), client=F.max(F.struct("created_at", "client"))["client"])
-    )
-    accounts = accounts.withColumn("client", client_name("client"))
+    latest_client = client_name(F.max(F.struct("created_at", "client"))["client"])
+    accounts = posts.groupBy("user_id").agg(*named(**_behaviour(), client=latest_client))
     return with_split(accounts.join(labels, "user_id", "left"), "user_id", "automated")
 
 
@@ -71,9 +69,8 @@ def train(accounts: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*_behaviour(), "client_vector"], outputCol="features"),
     ]
     labelled = known.withColumn("label", (F.col("automated") == 1).cast("double"))
-    return fit_on_features(
-        encoders, LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4), labelled
-    )
+    regression = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
+    return fit_on_features(encoders, regression, labelled)
 
 
 def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:
@@ -87,14 +84,12 @@ def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The number of test accounts, the share of them judged rightly, and the area under the ROC curve."""
     tested = in_split(scored, TEST)
-    area = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="automated"
-    ).evaluate(tested)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="automated")
     right = (F.col("score") >= 0.5) == (F.col("automated") == 1)
     has_both_kinds = F.min("automated") != F.max("automated")
     figures = named(
         test_accounts=F.count("*"),
         accuracy=F.avg(right.cast("int")),
-        roc_area=F.when(has_both_kinds, area),
+        roc_area=F.when(has_both_kinds, evaluator.evaluate(tested)),
     )
     return tested.agg(*figures)

@@ -6,7 +6,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import evaluated_once, named
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.text import text_tags, words
 from tagtide.models.training import TEST, TRAIN, constant_model, in_split, with_split
 from tagtide.operators.tracking import Keywords
@@ -19,14 +19,13 @@ _MAX_WEIGHTS = 2**22
 
 def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """The posts that have a text, labelled with their ``keyword`` if they have exactly one tracked tag."""
-    texts = posts.where(F.col("text").isNotNull()).select(
-        "status_id", "text", evaluated_once(text_tags("text")).alias("tags")
-    )
-    keyword = F.when(F.size("tracked") == 1, F.get("tracked", 0)).alias("keyword")
-    return with_split(
-        keywords.with_tracked(texts, "tags").select("status_id", "text", keyword),
-        "status_id",
-        "keyword",
+    sole_keyword = F.when(F.size("tracked") == 1, F.get("tracked", 0))
+    return (
+        posts.dropna(subset=["text"])
+        .withColumn("tags", evaluated_once(text_tags("text")))
+        .transform(keywords.with_tracked, "tags")
+        .select("status_id", "text", sole_keyword.alias("keyword"))
+        .transform(with_split, "status_id", "keyword")
     )
 
 
@@ -47,21 +46,18 @@ def train(posts: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """The ``predicted`` keyword of each post of a table or a stream."""
-    return model.transform(_with_words(posts)).select(
-        "status_id", "data_split", "keyword", "predicted"
-    )
+    scored = model.transform(_with_words(posts))
+    return scored.select("status_id", "data_split", "keyword", "predicted")
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """The accuracy on the test posts, beside that of always naming the commonest train keyword."""
     commonest = in_split(scored, TRAIN).agg(F.mode("keyword", deterministic=True)).scalar()
     tested = in_split(scored, TEST).withColumn("commonest", commonest)
-    accuracy, baseline = (
-        F.avg((F.col("keyword") == F.col(guess)).cast("int"))
-        for guess in ("predicted", "commonest")
-    )
     return tested.agg(
-        *named(test_posts=F.count("*"), accuracy=accuracy, baseline_accuracy=baseline)
+        F.count("*").alias("test_posts"),
+        F.avg((F.col("keyword") == F.col("predicted")).cast("int")).alias("accuracy"),
+        F.avg((F.col("keyword") == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
     )
 
 

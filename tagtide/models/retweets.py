@@ -87,7 +87,8 @@ def quality(scored: DataFrame) -> DataFrame:
     tested = in_split(scored, TEST).withColumn(
         "mean", in_split(scored, TRAIN).agg(F.avg(actual)).scalar()
     )
-    error, baseline = (
-        F.sqrt(F.avg((actual - F.col(guess)) ** 2)) for guess in ("predicted_log", "mean")
+    return tested.agg(
+        F.count("*").alias("test_posts"),
+        F.sqrt(F.avg((actual - F.col("predicted_log")) ** 2)).alias("error"),
+        F.sqrt(F.avg((actual - F.col("mean")) ** 2)).alias("baseline_error"),
     )
-    return tested.agg(*named(test_posts=F.count("*"), error=error, baseline_error=baseline))

@@ -23,11 +23,13 @@ _EVERYONE = ""
 
 def split_tag_uses(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``uses`` per author and tag before the last day of ``posts``, and those held out on that day."""
-    held_out = utc_date("created_at") == posts.agg(utc_date(F.max("created_at"))).scalar()
-    uses = posts.withColumn("held_out", held_out).select(
-        "user_id", F.explode(marked_tags("hashtags")).alias("tag"), "held_out"
+    last_day = posts.agg(utc_date(F.max("created_at"))).scalar()
+    uses = materialize(
+        posts.withColumn("held_out", utc_date("created_at") == last_day)
+        .withColumn("tag", F.explode(marked_tags("hashtags")))
+        .groupBy("user_id", "tag", "held_out")
+        .agg(F.count("*").alias("uses"))
     )
-    uses = materialize(uses.groupBy("user_id", "tag", "held_out").agg(F.count("*").alias("uses")))
     return uses.where(~F.col("held_out")).drop("held_out"), uses.where("held_out").drop("held_out")
 
 
@@ -90,12 +92,14 @@ def _heads_of_rankings(authors: DataFrame, rankings: DataFrame, spare: int) -> D
     """For each author, as many leading entries of both their rankings as they have used tags, and ``spare`` more."""
     group_sizes = authors.groupBy("group").agg(F.count("*").alias("peers"))
     extents = rankings.groupBy(F.col("group").alias("ranking")).agg(
-        *named(first=F.min("position"), last=F.max("position"))
+        F.min("position").alias("first"), F.max("position").alias("last")
     )
-    both_rankings = F.explode(F.array("group", F.lit(_EVERYONE)))
-    readers = skew_join(authors, group_sizes, ["group"]).withColumn("ranking", both_rankings)
     last_needed = F.least("last", F.col("first") + F.col("used") + spare - 1)
-    wanted = explode_range(
-        skew_join(readers, extents, ["ranking"]), F.col("first"), last_needed, "position"
+    return (
+        skew_join(authors, group_sizes, ["group"])
+        .withColumn("ranking", F.explode(F.array("group", F.lit(_EVERYONE))))
+        .transform(skew_join, extents, ["ranking"])
+        .transform(explode_range, F.col("first"), last_needed, "position")
+        .select("user_id", "peers", "position")
+        .transform(skew_join, rankings, ["position"])
     )
-    return skew_join(wanted.select("user_id", "peers", "position"), rankings, ["position"])

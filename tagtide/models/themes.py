@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import evaluated_once, named
+from tagtide.functions.columns import evaluated_once
 from tagtide.functions.text import text_tags, words
 from tagtide.functions.times import utc_date
 from tagtide.operators.decoding import decode_timed_posts
@@ -36,63 +36,67 @@ def daily_themes(messages: DataFrame, themes: int = 20, seed: int = 1) -> DataFr
     posts = materialize(_post_terms(messages))
     pools = materialize(_pool_documents(_telling_uses(posts)))
     if pools.isEmpty():
-        themed = posts.withColumns(
-            {"topic_id": F.lit(None).cast("int"), "main_words": F.lit(None).cast("string")}
-        )
+        no_theme = {"topic_id": F.lit(None).cast("int"), "main_words": F.lit(None).cast("string")}
+        themed = posts.withColumns(no_theme)
     else:
         themed = _assign_themes(posts, pools, themes, seed)
     counts = themed.groupBy("topic_id", "main_words", "post_day").agg(F.count("*").alias("posts"))
-    return counts.withColumn(
-        "post_share", F.col("posts") / F.sum("posts").over(Window.partitionBy("post_day"))
-    )
+    posts_of_day = F.sum("posts").over(Window.partitionBy("post_day"))
+    return counts.withColumn("post_share", F.col("posts") / posts_of_day)
 
 
 def _post_terms(messages: DataFrame) -> DataFrame:
     """The day, the pool, and the distinct words and hashtags of each post that has a text."""
-    copies = decode_timed_posts(messages, "id", "text").select(
-        "post.id", "post.text", "event_time", *LOG_ORDER
+    copies = (
+        decode_timed_posts(messages, "id", "text")
+        .select("post.id", "post.text", "event_time", *LOG_ORDER)
+        .dropna(subset=["id", "text"])
     )
-    posts = last_per_key(copies.dropna(subset=["id", "text"]), ["id"], LOG_ORDER)
-    terms = F.array_union(words("text"), F.transform("tags", lambda tag: F.concat(F.lit("#"), tag)))
-    columns = named(
-        post_day=utc_date(F.coalesce("event_time", "logged_at")), pool=F.get("tags", 0), terms=terms
+    hashtags = F.transform("tags", lambda tag: F.concat(F.lit("#"), tag))
+    return (
+        last_per_key(copies, ["id"], LOG_ORDER)
+        .withColumn("tags", evaluated_once(text_tags("text")))
+        .select(
+            utc_date(F.coalesce("event_time", "logged_at")).alias("post_day"),
+            F.get("tags", 0).alias("pool"),
+            F.array_union(words("text"), hashtags).alias("terms"),
+        )
     )
-    return posts.withColumn("tags", evaluated_once(text_tags("text"))).select(*columns)
 
 
 def _telling_uses(posts: DataFrame) -> DataFrame:
     """The ``count`` per pool of the terms that have much of their use in one pool, far beyond that pool's size."""
-    uses = posts.dropna(subset=["pool"]).select("pool", F.explode("terms").alias("term"))
-    uses, totals = materialize_and_measure(
-        uses.groupBy("pool", "term").count(), uses=F.sum("count")
-    )
+    pooled = posts.dropna(subset=["pool"]).withColumn("term", F.explode("terms"))
+    counts = pooled.groupBy("pool", "term").count()
+    uses, totals = materialize_and_measure(counts, uses=F.sum("count"))
     pools = uses.groupBy("pool").agg((F.sum("count") / F.lit(totals["uses"])).alias("pool_share"))
     terms = uses.groupBy("term").agg(F.sum("count").alias("term_uses"))
-    frequent = skew_join(
-        skew_join(uses.where(F.col("count") >= _MIN_USES), pools, ["pool"]), terms, ["term"]
-    )
     share = F.col("count") / F.col("term_uses")
-    telling = frequent.where(share * F.log(share / F.col("pool_share")) >= _MIN_LEANING)
+    telling = (
+        uses.where(F.col("count") >= _MIN_USES)
+        .transform(skew_join, pools, ["pool"])
+        .transform(skew_join, terms, ["term"])
+        .where(share * F.log(share / F.col("pool_share")) >= _MIN_LEANING)
+    )
     return skew_join(uses, telling.select("term").distinct(), ["term"])
 
 
 def _pool_documents(uses: DataFrame) -> DataFrame:
     """Each pool as one list of terms. Large pools are scaled down to one length, so that none drowns the rest."""
-    scales = uses.groupBy("pool").agg(
-        F.least(_POOL_LENGTH / F.sum("count"), F.lit(1.0)).alias("scale")
-    )
-    scaled = skew_join(uses, scales, ["pool"]).withColumn(
-        "times", F.rint(F.col("count") * F.col("scale")).cast("int")
+    scale = F.least(_POOL_LENGTH / F.sum("count"), F.lit(1.0)).alias("scale")
+    return (
+        skew_join(uses, uses.groupBy("pool").agg(scale), ["pool"])
+        .withColumn("times", F.rint(F.col("count") * F.col("scale")).cast("int"))
+        .where(F.col("times") > 0)
+        .groupBy("pool")
+        .agg(F.flatten(F.collect_list(F.array_repeat("term", "times"))).alias("terms"))
     )
-    terms = F.flatten(F.collect_list(F.array_repeat("term", "times")))
-    return scaled.where(F.col("times") > 0).groupBy("pool").agg(terms.alias("terms"))
 
 
 def _assign_themes(posts: DataFrame, pools: DataFrame, themes: int, seed: int) -> DataFrame:
     """Fit LDA to the pools, and give each post the ``topic_id`` and ``main_words`` of its likeliest theme."""
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY
-    ).fit(pools)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY)
+    vectorizer = counter.fit(pools)
     lda = LDA(
         k=themes,
         maxIter=_PASSES,
@@ -103,18 +107,15 @@ def _assign_themes(posts: DataFrame, pools: DataFrame, themes: int, seed: int) -
     )
     model = lda.fit(vectorizer.transform(pools))
 
-    vocabulary = vectorizer.vocabulary
-    descriptions = sorted(model.describeTopics(_MAIN_WORDS).collect())
-    main_words = [
-        " ".join(vocabulary[index] for index in theme.termIndices) for theme in descriptions
-    ]
+    terms = vectorizer.vocabulary
+    described = sorted(model.describeTopics(_MAIN_WORDS).collect())
+    main_words = [" ".join(terms[index] for index in theme.termIndices) for theme in described]
 
     heaviest = F.array_max("weights")
+    likeliest = F.when(heaviest > 0, F.array_position("weights", heaviest) - 1)
     return (
         model.transform(vectorizer.transform(posts))
         .withColumn("weights", evaluated_once(vector_to_array("topicDistribution")))
-        .withColumn(
-            "topic_id", F.when(heaviest > 0, F.array_position("weights", heaviest) - 1).cast("int")
-        )
+        .withColumn("topic_id", likeliest.cast("int"))
         .withColumn("main_words", F.get(F.lit(main_words), "topic_id"))
     )

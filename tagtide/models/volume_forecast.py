@@ -20,49 +20,48 @@ def forecast_last_day(posts: DataFrame) -> DataFrame:
     time = named(day=period_number("created_at", DAY), hour=utc_hour_of_day("created_at"))
     counts = materialize(posts.groupBy("lang", *time).count())
     target_day, days = counts.agg(F.max("day"), F.count_distinct("day")).first()
-    earlier_days = max(days - 1, 1)
-    is_earlier = F.col("day") < F.lit(target_day)
+    target_day = F.lit(target_day).cast("bigint")
+    level = _usual_level(F.col("history"), days=max(days - 1, 1))
 
-    every_hour = (
+    step = F.col("step")
+    weight = F.when(step == 0, 1 - 2 * _NEIGHBOUR_WEIGHT).otherwise(_NEIGHBOUR_WEIGHT)
+    hours_since_epoch = target_day * _HOURS + F.pmod(F.col("hour") + step, F.lit(_HOURS))
+    return (
+        _histories(counts, target_day)
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("lang", F.timestamp_seconds(hours_since_epoch * 3600).alias("hour_start"))
+        .agg(
+            F.sum(F.when(step == 0, F.col("actual"))).alias("actual"),
+            F.sum(weight * level).alias("forecast"),
+        )
+    )
+
+
+def _histories(counts: DataFrame, target_day: Column) -> DataFrame:
+    """For all hours of each language seen earlier: one count per earlier day with a post, and the ``actual`` one."""
+    is_earlier = F.col("day") < target_day
+    placeholders = (
         counts.where(is_earlier)
-        .select("lang")
+        .select("lang", F.lit(True).alias("wanted"))
         .distinct()
         .withColumn("hour", F.explode(F.lit(list(range(_HOURS)))))
     )
-    figures = named(
-        history=F.collect_list(F.when(is_earlier, F.col("count"))),
-        actual=F.sum(F.when(~is_earlier, F.col("count")).otherwise(0)),
-        has_history=F.bool_or(F.col("day").isNull()),
-    )
-    hours = (
-        counts.unionByName(every_hour, allowMissingColumns=True)
-        .groupBy("lang", "hour")
-        .agg(*figures)
-    )
-    levels = hours.where("has_history").select(
-        "lang", "hour", "actual", _usual_level(F.col("history"), earlier_days).alias("level")
-    )
-
-    step = F.col("step")
-    weight = F.when(step == 0, 1 - 2 * _NEIGHBOUR_WEIGHT).otherwise(_NEIGHBOUR_WEIGHT)
-    hour = F.lit(target_day).cast("bigint") * _HOURS + F.pmod(F.col("hour") + step, F.lit(_HOURS))
     return (
-        levels.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("lang", F.timestamp_seconds(hour * 3600).alias("hour_start"))
+        counts.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("lang", "hour")
         .agg(
-            *named(
-                actual=F.sum(F.when(step == 0, F.col("actual"))),
-                forecast=F.sum(weight * F.col("level")),
-            )
+            F.collect_list(F.when(is_earlier, F.col("count"))).alias("history"),
+            F.sum(F.when(~is_earlier, F.col("count")).otherwise(0)).alias("actual"),
+            F.bool_or("wanted").alias("wanted"),
         )
+        .where("wanted")
     )
 
 
 def _usual_level(history: Column, days: int) -> Column:
     """Halfway between mean and median of one count per day. Days that ``history`` lacks had no post."""
     descending = F.sort_array(history, asc=False)
-    lower, upper = (
-        F.coalesce(F.get(descending, place), F.lit(0)) for place in (days // 2, (days - 1) // 2)
-    )
+    middle = [F.zeroifnull(F.get(descending, place)) for place in (days // 2, (days - 1) // 2)]
+    median = (middle[0] + middle[1]) / 2
     mean = F.aggregate(history, F.lit(0.0), lambda total, count: total + count) / days
-    return (mean + (lower + upper) / 2) / 2
+    return (mean + median) / 2

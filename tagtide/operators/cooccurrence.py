@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import named
 from tagtide.operators.skew import skew_join
+from tagtide.session import parallelism
 
 _SHORT_SET = 32
 
@@ -20,32 +20,39 @@ def frequent_pairs(sets: DataFrame, min_together: int, short_set: int = _SHORT_S
     any frequent pair, and is then shared out among tasks in blocks.
     """
     singles = (
-        sets.select(F.explode("items").alias("item"), "weight")
+        sets.withColumn("item", F.explode("items"))
         .groupBy("item")
         .agg(F.sum("weight").alias("count"))
+        .where(F.col("count") >= min_together)
     )
-    singles = singles.where(F.col("count") >= min_together)
-
     is_short = F.size("items") <= short_set
-    long_items = sets.where(~is_short).select(
-        F.sha2(F.to_json("items"), 256).alias("set_id"), "weight", "items"
+    short_blocks = sets.where(is_short).withColumn("start", F.lit(1))
+    long_blocks = _blocks_of_frequent_items(sets.where(~is_short), singles, short_set)
+
+    in_block = F.posexplode(F.slice("items", "start", short_set)).alias("offset", "a")
+    after_it = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
+    return (
+        short_blocks.unionByName(long_blocks)
+        .select("*", in_block)
+        .withColumn("b", F.explode(after_it))
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("together"))
+        .where(F.col("together") >= min_together)
+        .transform(skew_join, singles.toDF("a", "count_a"), ["a"])
+        .transform(skew_join, singles.toDF("b", "count_b"), ["b"])
+        .select("a", "b", "together", "count_a", "count_b")
     )
-    long_items = long_items.select("set_id", "weight", F.explode("items").alias("item"))
-    long_blocks = (
-        skew_join(long_items, singles, ["item"], "left_semi")
+
+
+def _blocks_of_frequent_items(sets: DataFrame, frequent: DataFrame, block: int) -> DataFrame:
+    """Each set with only its frequent items, once for the ``start`` of every block, spread over the tasks."""
+    items = sets.withColumn("set_id", F.sha2(F.to_json("items"), 256))
+    return (
+        items.select("set_id", "weight", F.explode("items").alias("item"))
+        .transform(skew_join, frequent, ["item"], "left_semi")
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(short_set))))
-        .repartition("set_id", "start")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(block))))
+        .repartition(parallelism(sets.sparkSession), "set_id", "start")
         .drop("set_id")
     )
-    blocks = sets.where(is_short).withColumn("start", F.lit(1)).unionByName(long_blocks)
-
-    leading = blocks.select(
-        "*", F.posexplode(F.slice("items", "start", short_set)).alias("offset", "a")
-    )
-    following = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
-    pairs = leading.select("a", F.explode(following).alias("b"), "weight").groupBy("a", "b")
-    pairs = pairs.agg(F.sum("weight").alias("together")).where(F.col("together") >= min_together)
-    pairs = skew_join(pairs, singles.select(*named(a="item", count_a="count")), ["a"])
-    return skew_join(pairs, singles.select(*named(b="item", count_b="count")), ["b"])

@@ -1,7 +1,6 @@
-"""Graph algorithms as loops of joins. Every pass is written to the shared folder, and none has a depth limit."""
+"""Roots and components, as loops of joins. Each pass is written to the shared folder, and no depth is too great."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,9 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.operators.basic import union_all
 from tagtide.operators.skew import skew_join
-from tagtide.workspace import materialize, materialize_and_measure
+from tagtide.workspace import materialize
 
 _JUMPS_PER_PASS = 3
-_RANK_STEPS_PER_PASS = 6
-_PASSES_PER_EXTRAPOLATION = 3
 
 
 def find_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -26,40 +23,26 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     grows with the logarithm of the depth. If any open node has a root, the nearest of them finds it in the next
     pass; a pass that settles nothing therefore leaves only cycles.
     """
-    is_open = ~F.col("_settled")
     has_parent = F.col("parent").isNotNull()
-    start = {
+    first_pointer = {
         "root": F.coalesce("parent", "node"),
         "depth": has_parent.cast("bigint"),
-        "_settled": ~has_parent,
+        "_open": has_parent,
     }
-    # Roots are left out of the join, so a pointer that finds no match has arrived.
-    jump = {
-        "root": F.coalesce("_next", "root"),
-        "depth": F.col("depth") + F.zeroifnull("_steps"),
-        "_settled": F.coalesce("_arrived", F.lit(True)),
-    }
-
-    pointers, figures = materialize_and_measure(nodes.withColumns(start), open=F.count_if(is_open))
-    settled, open_before = [], None
-    while figures["open"] not in (0, open_before):
-        open_before = figures["open"]
+    pointers = materialize(nodes.withColumns(first_pointer))
+    settled = []
+    open_before, open_now = None, pointers.where("_open").count()
+    while open_now not in (0, open_before):
         ancestors = union_all([*settled, pointers]).where(has_parent)
-        ancestors = ancestors.select(
-            *scope, *named(root="node", _next="root", _steps="depth", _arrived="_settled")
-        )
-        settled.append(pointers.where("_settled"))
-        moving = pointers.where(is_open)
+        settled.append(pointers.where(~F.col("_open")))
+        pointers = pointers.where("_open")
         for _ in range(_JUMPS_PER_PASS):
-            moving = (
-                skew_join(moving, ancestors, [*scope, "root"], "left")
-                .withColumns(jump)
-                .select(*pointers.columns)
-            )
-        pointers, figures = materialize_and_measure(moving, open=F.count_if(is_open))
+            pointers = _jump(pointers, ancestors, scope)
+        pointers = materialize(pointers)
+        open_before, open_now = open_now, pointers.where("_open").count()
 
-    unless_cyclic = {name: F.when(F.col("_settled"), F.col(name)) for name in ("root", "depth")}
-    return union_all([*settled, pointers.withColumns(unless_cyclic)]).drop("_settled")
+    unless_cyclic = {name: F.when(~F.col("_open"), F.col(name)) for name in ("root", "depth")}
+    return union_all([*settled, pointers.withColumns(unless_cyclic)]).drop("_open")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -68,21 +51,19 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), "*").drop("a", "b")
 
 
-def follow_favourites(edges: DataFrame, cost: Column) -> DataFrame:
+def merge_with_neighbours(edges: DataFrame, cost: Column) -> DataFrame:
     """Let each ``node`` join the neighbour of least ``cost``, and name the groups that form by one ``root``.
 
     ``cost`` is read from the rows of :func:`both_ways`. It must rank either all nodes or all edges in one order,
     so that the only cycles are pairs that choose each other. Every group has at least two nodes.
     """
-    choices = materialize(
-        both_ways(edges).groupBy("node").agg(F.min_by("other", cost).alias("choice"))
-    )
+    choice = F.min_by("other", cost).alias("choice")
+    choices = materialize(both_ways(edges).groupBy("node").agg(choice))
     returned = choices.select(*named(node="choice", choice="node", mutual=F.lit(True)))
-    heads_pair = F.col("mutual").isNotNull() & (F.col("node") < F.col("choice"))
-    links = choices.join(returned, ["node", "choice"], "left").select(
-        "node", F.when(~heads_pair, F.col("choice")).alias("parent")
-    )
-    return find_roots(links).select("node", "root")
+    is_root = F.col("mutual").isNotNull() & (F.col("node") < F.col("choice"))
+    parent = F.when(~is_root, F.col("choice")).alias("parent")
+    trees = choices.join(returned, ["node", "choice"], "left").select("node", parent)
+    return find_roots(trees).select("node", "root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,89 +71,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node with a neighbour chosen by hash, which at least halves the graph.
     """
+    edges = _simplified(edges)
     merges = []
-    for number in count():
-        distinct = (
-            edges.where(F.col("a") != F.col("b"))
-            .select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
-            .distinct()
-        )
-        edges, figures = materialize_and_measure(distinct, edges=F.count("*"))
-        if merges and not figures["edges"]:
-            break
-        merges.append(
-            follow_favourites(edges, F.struct(F.xxhash64("other", F.lit(number)), "other"))
-        )
-        for end in ("a", "b"):
-            renamed = skew_join(edges, merges[-1].withColumnRenamed("node", end), [end])
-            edges = renamed.withColumn(end, F.col("root")).drop("root")
+    while not merges or not edges.isEmpty():
+        shuffled_order = F.struct(F.xxhash64("other", F.lit(len(merges))), "other")
+        merges.append(merge_with_neighbours(edges, shuffled_order))
+        edges = _simplified(_to_root(_to_root(edges, "a", merges[-1]), "b", merges[-1]))
 
     roots = merges.pop()
-    for merge in reversed(merges):
-        later = skew_join(
-            merge, roots.select(*named(root="node", final_root="root")), ["root"], "left"
-        )
-        roots = later.select("node", F.coalesce("final_root", "root").alias("root"))
+    for earlier in reversed(merges):
+        roots = _to_root(earlier, "root", roots)
     return roots
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """Each ``node``'s PageRank ``score`` and ``incoming`` weight, from rows of ``source``, ``target`` and ``weight``.
+def _jump(pointers: DataFrame, ancestors: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Move each pointer on to where its target points. Roots are no ``ancestors``, so no match means arrival."""
+    onward = named(root="node", _next="root", _steps="depth", _still_open="_open")
+    moved = {
+        "root": F.coalesce("_next", "root"),
+        "depth": F.col("depth") + F.zeroifnull("_steps"),
+        "_open": F.coalesce("_still_open", F.lit(False)),
+    }
+    joined = skew_join(pointers, ancestors.select(*scope, *onward), [*scope, "root"], "left")
+    return joined.withColumns(moved).select(*pointers.columns)
+
 
-    Nodes without an outgoing edge pass their score to all nodes. Scores sum to 1, and each single score is within
-    the relative ``tolerance`` of its fixed point.
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops, repeats or direction, materialized."""
+    ends = named(a=F.least("a", "b"), b=F.greatest("a", "b"))
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
-    At the fixed point every node has the same base: the part of its score that does not come along edges. Scores
-    rise and fall with the bases, so once these agree within the tolerance, every score is right within it too.
-    Closed circles converge slowest, and are helped by the power extrapolation of Haveliwala et al. (2003).
-    """
-    edges = materialize(edges)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = skew_join(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    # An empty edge from each node to itself keeps it in every step, and hands on its own earlier values.
-    links = materialize(
-        shares.unionByName(nodes.select(*named(source="node", target="node", share=F.lit(0.0))))
-    )
-    is_own = F.col("source") == F.col("target")
-
-    scores, base = nodes.withColumn("score", F.lit(1.0)), 1 - damping
-    for number in count(1):
-        scores = scores.select("node", "score", F.col("score").alias("at_start"))
-        for _ in range(_RANK_STEPS_PER_PASS):
-            step = named(
-                score=F.sum(F.col("share") * F.col("score")) + base,
-                previous=F.max(F.when(is_own, F.col("score"))),
-                at_start=F.max(F.when(is_own, F.col("at_start"))),
-            )
-            sent = skew_join(links, scores.withColumnRenamed("node", "source"), ["source"])
-            scores = sent.groupBy(F.col("target").alias("node")).agg(*step)
-
-        own_base = F.col("previous") - F.col("score") + base
-        scores, bases = materialize_and_measure(
-            scores,
-            least=F.min(own_base),
-            greatest=F.max(own_base),
-            mean=F.avg(own_base),
-            total=F.sum("previous"),
-        )
-        if bases["total"] is None or bases["greatest"] <= bases["least"] * (1 + tolerance):
-            break
-        base = bases["mean"]
-        if number % _PASSES_PER_EXTRAPOLATION == 0 and _extrapolation_is_safe(damping):
-            decay = damping**_RANK_STEPS_PER_PASS
-            scores = scores.withColumn(
-                "score", (F.col("score") - decay * F.col("at_start")) / (1 - decay)
-            )
-
-    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))
-    ranks = scores.select("node", (F.col("previous") / F.lit(bases["total"])).alias("score"))
-    return ranks.join(incoming, "node", "left").fillna(0, ["incoming"])
-
-
-def _extrapolation_is_safe(damping: float) -> bool:
-    """Whether the passes between two extrapolations shrink any error more than an extrapolation can enlarge it."""
-    decay = damping**_RANK_STEPS_PER_PASS
-    return 2 * decay**_PASSES_PER_EXTRAPOLATION / (1 - decay) < 0.5
+
+def _to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` with its root, if it has one."""
+    lookup = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    joined = skew_join(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -17,34 +17,40 @@ def similar_words(
     each word with all others (Li et al., "Pass-Join", 2011).
     """
     pieces = max_distance + 1
+    cut = (
+        left.withColumn("_piece_no", F.explode(F.lit(list(range(pieces)))))
+        .withColumn("_length", F.length(left_word))
+        .withColumn("_piece", _piece(left_word, pieces, moved=F.lit(0)))
+    )
+    probes = (
+        right.select("*", F.inline(_placements(max_distance)))
+        .withColumn("_length", F.length(right_word) - F.col("_growth"))
+        .withColumn("_piece", _piece(right_word, pieces, moved=F.col("_moved")))
+    )
+    distance = F.levenshtein(left_word, right_word, max_distance).alias("edit_distance")
+    return (
+        skew_join(probes, cut, ["_length", "_piece_no", "_piece"])
+        .select(*left.columns, *right.columns, distance)
+        .where(F.col("edit_distance") >= 0)
+        .distinct()
+    )
+
 
-    def piece(word: str, length: Column, moved: Column) -> Column:
-        start, end = (
-            F.floor(length * (F.col("_piece_no") + side) / pieces).cast("int") for side in (0, 1)
-        )
-        return F.substr(word, F.greatest(start + moved, F.lit(0)) + 1, end - start)
+def _piece(word: str, pieces: int, moved: Column) -> Column:
+    """The part of a word where piece ``_piece_no`` of a word of ``_length`` would lie if it had ``moved``."""
+    start = F.floor(F.col("_length") * F.col("_piece_no") / pieces).cast("int")
+    end = F.floor(F.col("_length") * (F.col("_piece_no") + 1) / pieces).cast("int")
+    return F.substr(word, F.greatest(start + moved, F.lit(0)) + 1, end - start)
 
-    cut = left.withColumn(
-        "_piece_no", F.explode(F.lit(list(range(pieces))))
-    ).withColumn("_length", F.length(left_word))
-    cut = cut.withColumn("_piece", piece(left_word, F.col("_length"), F.lit(0)))
 
-    # A piece moves by the edits before it, and the edits after it explain the rest of the change in length.
+def _placements(max_distance: int) -> Column:
+    """Where to look for a piece: edits before it move it, and those after it explain the rest of the growth."""
     offsets = range(-max_distance, max_distance + 1)
-    placements = (
+    placements = [
         F.struct(*named(_piece_no=F.lit(number), _growth=F.lit(growth), _moved=F.lit(moved)))
-        for number in range(pieces)
+        for number in range(max_distance + 1)
         for growth in offsets
         for moved in offsets
         if abs(moved) <= number and abs(growth - moved) <= max_distance - number
-    )
-    probes = right.select("*", F.inline(F.array(*placements))).withColumn(
-        "_length", F.length(right_word) - F.col("_growth")
-    )
-    probes = probes.withColumn("_piece", piece(right_word, F.col("_length"), F.col("_moved")))
-
-    distance = F.levenshtein(left_word, right_word, max_distance).alias("edit_distance")
-    candidates = skew_join(probes, cut, ["_length", "_piece_no", "_piece"]).select(
-        *left.columns, *right.columns, distance
-    )
-    return candidates.where(F.col("edit_distance") >= 0).distinct()
+    ]
+    return F.array(*placements)

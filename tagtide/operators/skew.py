@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import ColumnOrName
 from tagtide.workspace import materialize
 
-SALTS = 256
+SALTS = 1024
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -33,11 +33,8 @@ def skew_join(
     same keys is not, and neither can a join be split whose partitioning a later step relies on. Adding a hash
     of the keys to the join keys rules out both cases without changing the result.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(
-        other.withColumn("_hash", key_hash), [*keys, "_hash"], how
-    )
-    return joined.drop("_hash")
+    rows, other = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, other))
+    return rows.join(other, [*keys, "_hash"], how).drop("_hash")
 
 
 def with_group_totals(
@@ -48,14 +45,12 @@ def with_group_totals(
     Groups are aggregated in salted parts and each row reads the total from its own part, so the aggregates
     must be able to combine their own results, as ``sum``, ``min`` and ``max`` can.
     """
+    group = Window.partitionBy(key)
+    of_part = [aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
+    of_group = {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     salted = rows.withColumn("_salt", salt(row_id))
-    parts = salted.groupBy(key, "_salt").agg(
-        *(total(value).alias(name) for name, (total, value) in totals.items())
-    )
-    whole = parts.withColumns(
-        {name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()}
-    )
-    return salted.join(whole, [key, "_salt"], "left").select(*rows.columns, *totals)
+    parts = salted.groupBy(key, "_salt").agg(*of_part).withColumns(of_group)
+    return salted.join(parts, [key, "_salt"], "left").select(*rows.columns, *totals)
 
 
 def explode_range(

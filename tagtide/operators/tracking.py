@@ -49,9 +49,8 @@ class Keywords:
         """Add ``tracked``: those elements of the array ``tags`` that any file lists."""
         if self._inline is None:
             matches = self._match_tag_sets(rows, tags, self.distinct(), "tracked")
-            return skew_join(rows, matches, [tags], "left").withColumn(
-                "tracked", F.coalesce("tracked", F.array())
-            )
+            joined = skew_join(rows, matches, [tags], "left")
+            return joined.withColumn("tracked", F.coalesce("tracked", F.array()))
         return rows.withColumn("tracked", _among(tags, self._inline_keywords))
 
     def per_keyword(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
@@ -70,9 +69,7 @@ class Keywords:
                 for name, keywords in self._inline.items()
             )
             matches = F.filter(F.array(*per_file), lambda file: F.size(file["matched"]) > 0)
-            routed = tagged.withColumn("_match", F.explode(matches)).select(
-                *rows.columns, "_match.*"
-            )
+            routed = tagged.withColumn("_match", F.explode(matches)).select("*", "_match.*")
         else:
             matches = self._match_tag_sets(tagged, "_tags", self._entries.distinct(), "matched")
             routed = skew_join(tagged, matches, ["_tags"])
@@ -99,13 +96,12 @@ class Keywords:
     def _match_tag_sets(rows: DataFrame, tags: str, entries: DataFrame, name: str) -> DataFrame:
         """Look up each distinct set of tags once. What is collected for a set is a part of that set."""
         if rows.isStreaming:
-            raise ValueError(
-                "the keyword list is too long to match inside a stream; apply it to each batch"
-            )
+            raise ValueError("too many keywords to match in a stream; apply them to each batch")
         matches = rows.select(tags).distinct().withColumn("keyword", F.explode(tags))
-        matches = skew_join(matches, entries, ["keyword"])
-        return matches.groupBy(*matches.drop("keyword").columns).agg(
-            F.collect_list("keyword").alias(name)
+        return (
+            skew_join(matches, entries, ["keyword"])
+            .groupBy(tags, *entries.drop("keyword").columns)
+            .agg(F.collect_list("keyword").alias(name))
         )
 
 

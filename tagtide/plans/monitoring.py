@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.jobs import monitors, windowed
+from tagtide.jobs import monitors, silences, windowed
 from tagtide.operators.basic import union_all
 from tagtide.plans.run import Run
 from tagtide.reports import health
@@ -54,7 +54,7 @@ def tail_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each daily batch of the JSON topic: its input, its malformed, timeless and late messages, and the watermark."""
+    """For each daily batch of the JSON topic: all, malformed, timeless and late messages, and the watermark."""
     run = Run(spark, data_dir, "batch_metrics")
     replay = run.daily_replay()
     metrics = monitors.BatchMetrics(spark, run.path("metrics"))
@@ -81,7 +81,7 @@ def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than 7 minutes in which the JSON topic got no message, and the backlog after each."""
     run = Run(spark, data_dir, "topic_silences_stream")
     (replay,) = run.ordered_replays("logged_at", run.table().select("logged_at"))
-    detector = monitors.SilenceDetector(spark, run.path("arrivals"))
+    detector = silences.SilenceDetector(spark, run.path("arrivals"))
     play(start_stream(replay.stream(), detector.write, stepwise(run.options())), replay)
     return detector.silences()
 

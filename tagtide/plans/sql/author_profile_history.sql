@@ -8,7 +8,8 @@ WITH compared AS (
     )
     WINDOW in_order AS (PARTITION BY user_id ORDER BY created_at, status_id)
 ), numbered AS (
-    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY created_at, status_id))::INTEGER AS version_no
+    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY created_at, status_id))::INTEGER
+               AS version_no
     FROM compared
 )
 SELECT user_id, version_no, profile.name, profile.description, profile.url, profile.location, profile.lang,

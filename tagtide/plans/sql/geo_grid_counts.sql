@@ -3,7 +3,8 @@ WITH points AS (
     SELECT user_id, language, try_cast(point.lat AS DOUBLE) AS lat, try_cast(point.lon AS DOUBLE) AS lon
     FROM (
         SELECT *, regexp_extract(
-            geo_location, '^GeoLocation\{latitude=(-?\d+(?:\.\d+)?), longitude=(-?\d+(?:\.\d+)?)\}$', ['lat', 'lon']) AS point
+            geo_location, '^GeoLocation\{latitude=(-?\d+(?:\.\d+)?), longitude=(-?\d+(?:\.\d+)?)\}$',
+            ['lat', 'lon']) AS point
         FROM last_records
     )
 ), located AS (

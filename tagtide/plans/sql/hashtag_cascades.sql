@@ -1,6 +1,7 @@
 -- needs: current_posts
 WITH RECURSIVE adoptions AS (
-    SELECT tag, user_id, min(created_at) AS adopted_at FROM (SELECT *, unnest(marked) AS tag FROM current_posts) GROUP BY ALL
+    SELECT tag, user_id, min(created_at) AS adopted_at
+    FROM (SELECT *, unnest(marked) AS tag FROM current_posts) GROUP BY ALL
 ), sources AS (
     SELECT own.tag, own.user_id, first(other.user_id ORDER BY other.adopted_at DESC, other.user_id) AS source_user_id
     FROM adoptions own

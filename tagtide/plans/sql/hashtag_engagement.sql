@@ -2,7 +2,8 @@
 WITH last_copies AS (
     SELECT id, tags, [
         CASE WHEN json_type(value) LIKE '%BIGINT' THEN try_cast(value AS INTEGER) END
-        FOR value IN json_extract(doc, ['$.reply_count', '$.user.reply_count', '$.retweet_count', '$.user.retweet_count',
+        FOR value IN json_extract(doc, ['$.reply_count', '$.user.reply_count', '$.retweet_count',
+                                        '$.user.retweet_count',
                                         '$.favorite_count', '$.user.favorite_count'])
     ] AS n
     FROM json_posts WHERE id IS NOT NULL

@@ -2,7 +2,8 @@
 WITH stored AS (
     SELECT tweet_id, count(*) OVER (PARTITION BY tweet_id) - 1 AS surplus,
            struct_pack(indexed_at := timezone('UTC', indexed_at), text, favorite_count, retweet_count,
-                       created_at := timezone('UTC', created_at), user_id, followers_count := author.followers_count) AS old
+                       created_at := timezone('UTC', created_at), user_id,
+                       followers_count := author.followers_count) AS old
     FROM indexed_posts
     QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY indexed_at DESC, doc_key DESC) = 1
 ), incoming AS (

@@ -1,2 +1,3 @@
 -- needs: json_texts keywords
-SELECT id, payload FROM json_texts WHERE file_name IS NOT NULL AND list_has_any(tags, (SELECT list(keyword) FROM keywords))
+SELECT id, payload FROM json_texts
+WHERE file_name IS NOT NULL AND list_has_any(tags, (SELECT list(keyword) FROM keywords))

@@ -10,6 +10,7 @@ FROM (
     SELECT written, regexp_extract(
         written, '^[A-Za-z]{3} ([A-Z][a-z]{2} \d\d) (\d\d:\d\d:\d\d) ([+-]\d{4}|[A-Z]{3,4}) (\d{4})$',
         ['day', 'time', 'zone', 'year']) AS part
-    FROM (SELECT doc ->> '$.created_at' AS written FROM json_posts UNION SELECT unnest([f[7], f[19]]) FROM split_messages)
+    FROM (SELECT doc ->> '$.created_at' AS written FROM json_posts
+          UNION SELECT unnest([f[7], f[19]]) FROM split_messages)
 )
 WHERE instant IS NOT NULL

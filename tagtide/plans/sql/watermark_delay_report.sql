@@ -1,7 +1,8 @@
 -- needs: json_posts
 WITH timed AS (
     SELECT event_time,
-           max(event_time) OVER (ORDER BY epoch_us(logged_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           max(event_time) OVER (ORDER BY epoch_us(logged_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS newest
     FROM json_posts WHERE event_time IS NOT NULL
 )
 SELECT delay_minutes, count(event_time) AS messages,

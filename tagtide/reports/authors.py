@@ -1,6 +1,6 @@
 """How authors and their profiles develop. ``posts`` are statuses with one row per post."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
@@ -23,126 +23,120 @@ def profile_history(posts: DataFrame) -> DataFrame:
     found in chunks of even size, and then joined across chunks by looking at one row per author and chunk.
     """
     runs = materialize(_profile_runs(posts))
-
-    chunks = runs.groupBy("user_id", "chunk").agg(
-        *named(
-            runs=F.count("*"),
-            starts_at=F.min("valid_from"),
-            first_profile=F.min_by("profile", "run_no"),
-            last_profile=F.max_by("profile", "run_no"),
+    valid_to = F.coalesce("valid_to", "next_chunk_at")
+    return (
+        runs.join(_seams(runs), ["user_id", "chunk"])
+        .withColumn("version_no", (F.col("offset") + F.col("run_no")).cast("int"))
+        .groupBy("user_id", "version_no", "profile")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(valid_to, "chunk").alias("valid_to"),
+            F.sum("posts").alias("posts"),
         )
-    )
-    in_order = Window.partitionBy("user_id").orderBy("chunk")
-    continues = F.col("first_profile").eqNullSafe(F.lag("last_profile").over(in_order))
-    seams = chunks.withColumn("new_versions", F.col("runs") - continues.cast("int")).select(
-        "user_id",
-        "chunk",
-        (F.sum("new_versions").over(in_order) - F.col("runs")).alias("offset"),
-        F.lead("starts_at").over(in_order).alias("next_chunk_at"),
+        .select("user_id", "version_no", "profile.*", "valid_from", "valid_to", "posts")
     )
 
-    version_no = (F.col("offset") + F.col("run_no")).cast("int").alias("version_no")
-    period = named(
-        valid_from=F.min("valid_from"),
-        valid_to=F.max_by(F.coalesce("valid_to", "next_chunk_at"), "chunk"),
-        posts=F.sum("posts"),
-    )
-    versions = (
-        runs.join(seams, ["user_id", "chunk"])
-        .groupBy("user_id", version_no, "profile")
-        .agg(*period)
-    )
-    return versions.select("user_id", "version_no", "profile.*", "valid_from", "valid_to", "posts")
-
 
 def _profile_runs(posts: DataFrame) -> DataFrame:
     """The stretches of consecutive posts with the same profile, numbered within each author and chunk."""
+    order = ["user_id", "created_at", "status_id"]
     profile = F.struct(*(f"author.{name}" for name in PROFILE_FIELDS)).alias("profile")
-    snapshots = posts.where(F.col("author").isNotNull()).select(
-        "user_id", "created_at", "status_id", profile
-    )
+    snapshots = posts.where(F.col("author").isNotNull()).select(*order, profile)
     in_chunk = Window.partitionBy("user_id", "chunk")
     in_order = in_chunk.orderBy("created_at", "status_id")
-    placed = with_chunks(snapshots, ["user_id", "created_at", "status_id"]).withColumns(
-        {
-            "place": F.row_number().over(in_order),
-            "end": F.count("*").over(in_chunk) + 1,
-            "opens": ~F.col("profile").eqNullSafe(F.lag("profile").over(in_order)),
-        }
+    return (
+        with_chunks(snapshots, order)
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("opens", ~F.col("profile").eqNullSafe(F.lag("profile").over(in_order)))
+        .withColumn("end", F.count("*").over(in_chunk) + 1)
+        .where("opens")
+        .select(
+            "user_id",
+            "chunk",
+            "profile",
+            F.row_number().over(in_order).alias("run_no"),
+            F.col("created_at").alias("valid_from"),
+            F.lead("created_at").over(in_order).alias("valid_to"),
+            (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("posts"),
+        )
     )
-    run = named(
-        run_no=F.row_number().over(in_order),
-        valid_from="created_at",
-        valid_to=F.lead("created_at").over(in_order),
-        posts=F.coalesce(F.lead("place").over(in_order), "end") - F.col("place"),
+
+
+def _seams(runs: DataFrame) -> DataFrame:
+    """For each author and chunk: the ``offset`` from run to version numbers, and when the next chunk starts."""
+    in_order = Window.partitionBy("user_id").orderBy("chunk")
+    continues = F.col("first_profile").eqNullSafe(F.lag("last_profile").over(in_order))
+    return (
+        runs.groupBy("user_id", "chunk")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("valid_from").alias("starts_at"),
+            F.min_by("profile", "run_no").alias("first_profile"),
+            F.max_by("profile", "run_no").alias("last_profile"),
+        )
+        .withColumn("new_versions", F.col("runs") - continues.cast("int"))
+        .select(
+            "user_id",
+            "chunk",
+            (F.sum("new_versions").over(in_order) - F.col("runs")).alias("offset"),
+            F.lead("starts_at").over(in_order).alias("next_chunk_at"),
+        )
     )
-    return placed.where("opens").select("user_id", "chunk", "profile", *run)
 
 
 def follower_growth(posts: DataFrame) -> DataFrame:
     """Each author's follower count on each day with a post, and its change since their previous such day."""
     followers = F.col("author.followers_count")
-    figures = named(
-        min_followers=F.min(followers),
-        max_followers=F.max(followers),
-        last_followers=F.max_by(followers, F.struct("created_at", "status_id")),
-    )
-    days = (
+    by_day = Window.partitionBy("user_id").orderBy("post_day")
+    change = F.col("last_followers").cast("bigint") - F.lag("last_followers").over(by_day)
+    return (
         posts.where(followers.isNotNull())
         .groupBy("user_id", utc_date("created_at").alias("post_day"))
-        .agg(*figures)
-    )
-    by_day = Window.partitionBy("user_id").orderBy("post_day")
-    return days.withColumns(
-        {
-            "follower_change": F.col("last_followers").cast("bigint")
-            - F.lag("last_followers").over(by_day),
-            "days_since": F.datediff("post_day", F.lag("post_day").over(by_day)),
-        }
+        .agg(
+            F.min(followers).alias("min_followers"),
+            F.max(followers).alias("max_followers"),
+            F.max_by(followers, F.struct("created_at", "status_id")).alias("last_followers"),
+        )
+        .withColumn("follower_change", change)
+        .withColumn("days_since", F.datediff("post_day", F.lag("post_day").over(by_day)))
     )
 
 
 def busiest_authors(messages: DataFrame, per_language: int = 10) -> DataFrame:
     """The authors with the most distinct posts in each user language, and their share of that language's posts."""
-    copies = decode_posts(messages, "id", "user.id", "user.lang", "user.followers_count").select(
-        "post.id",
-        F.col("post.user.id").alias("user_id"),
-        "post.user.lang",
-        "post.user.followers_count",
-    )
-    figures = named(posts=F.count_distinct("id"), max_followers=F.max("followers_count"))
     authors = materialize(
-        copies.dropna(subset=["id", "user_id"]).groupBy("lang", "user_id").agg(*figures)
+        decode_posts(messages, "id", "user.id", "user.lang", "user.followers_count")
+        .dropna(subset=["post.id", "post.user.id"])
+        .groupBy("post.user.lang", F.col("post.user.id").alias("user_id"))
+        .agg(
+            F.count_distinct("post.id").alias("posts"),
+            F.max("post.user.followers_count").alias("max_followers"),
+        )
     )
     totals = authors.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("posts").alias("total"))
-    busiest = top_per_group(authors, ["lang"], [F.desc("posts"), "user_id"], per_language)
-    return busiest.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        "lang",
-        "rank_no",
-        "user_id",
-        "posts",
-        "max_followers",
-        (F.col("posts") / F.col("total")).alias("post_share"),
+    return (
+        top_per_group(authors, ["lang"], [F.desc("posts"), "user_id"], per_language)
+        .join(totals, F.col("lang").eqNullSafe(F.col("of_lang")))
+        .withColumn("post_share", F.col("posts") / F.col("total"))
+        .select("lang", "rank_no", "user_id", "posts", "max_followers", "post_share")
     )
 
 
 def follower_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The spread of follower counts per user language. A quantile's rank is off by at most ``1 / accuracy``."""
-    followers = (
+    followers = F.col("post.user.followers_count")
+    quantiles = F.percentile_approx(followers, [0.5, 0.9, 0.99], accuracy)
+    return (
         decode_posts(messages, "user.lang", "user.followers_count")
-        .select("post.user.*")
-        .dropna(subset=["followers_count"])
-    )
-    quantiles = F.percentile_approx("followers_count", [0.5, 0.9, 0.99], accuracy)
-    figures = named(
-        messages=F.count("*"),
-        min_followers=F.min("followers_count"),
-        max_followers=F.max("followers_count"),
-        p50=quantiles[0],
-        p90=quantiles[1],
-        p99=quantiles[2],
+        .where(followers.isNotNull())
+        .groupBy("post.user.lang")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min(followers).alias("min_followers"),
+            F.max(followers).alias("max_followers"),
+            *named(p50=quantiles[0], p90=quantiles[1], p99=quantiles[2]),
+        )
     )
-    return followers.groupBy("lang").agg(*figures)
 
 
 def daily_author_sketches(statuses: DataFrame) -> DataFrame:
@@ -156,11 +150,17 @@ def rolling_authors(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, so late posts are covered by simply appending theirs.
     """
-    days = sketches.groupBy("lang", "post_day").agg(F.hll_union_agg("sketch").alias("sketch"))
     by_day = Window.partitionBy("lang").orderBy(F.unix_date("post_day"))
-    spans = {"approx_day": 0, "approx_3_days": -2, "approx_to_date": Window.unboundedPreceding}
-    estimates = {
-        name: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, 0)))
-        for name, start in spans.items()
-    }
-    return days.select("lang", "post_day", *named(**estimates))
+
+    def authors_since(first_day: int) -> Column:
+        merged = F.hll_union_agg("sketch").over(by_day.rangeBetween(first_day, 0))
+        return F.hll_sketch_estimate(merged)
+
+    days = sketches.groupBy("lang", "post_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return days.select(
+        "lang",
+        "post_day",
+        authors_since(0).alias("approx_day"),
+        authors_since(-2).alias("approx_3_days"),
+        authors_since(Window.unboundedPreceding).alias("approx_to_date"),
+    )

@@ -3,12 +3,13 @@
 ``posts`` are statuses with one row per post.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.functions.text import marked_tags
-from tagtide.operators.graphs import connected_components, find_roots, page_rank
+from tagtide.operators.graphs import connected_components, find_roots
+from tagtide.operators.page_rank import page_rank
 from tagtide.operators.ranking import first_per_key
 from tagtide.operators.skew import skew_join, with_group_totals
 from tagtide.workspace import materialize
@@ -21,52 +22,39 @@ def threads(posts: DataFrame) -> DataFrame:
     """
     posts = materialize(posts.select(*named(node="status_id", replies_to="in_reply_to_status_id")))
     is_reply = F.col("replies_to").isNotNull()
-    replies = skew_join(
-        posts.where(is_reply),
-        posts.select(*named(replies_to="node", parent="node")),
-        ["replies_to"],
-        "left",
-    )
+    parents = posts.select(*named(replies_to="node", parent="node"))
+    replies = skew_join(posts.where(is_reply), parents, ["replies_to"], "left")
     rooted = find_roots(replies.unionByName(posts.where(~is_reply), allowMissingColumns=True))
-    orphaned = is_reply & F.col("parent").isNull()
-    sized = with_group_totals(
-        rooted, "root", "node", thread_size=(F.sum, F.lit(1)), broken=(F.max, orphaned)
-    )
-    return sized.select(
-        *named(status_id="node", root_id="root", depth=F.col("depth").cast("int")),
-        "thread_size",
-        "broken",
+
+    is_orphan = is_reply & F.col("parent").isNull()
+    totals = {"thread_size": (F.sum, F.lit(1)), "broken": (F.max, is_orphan)}
+    return with_group_totals(rooted, "root", "node", **totals).select(
+        *named(status_id="node", root_id="root", depth=F.col("depth").cast("int")), *totals
     )
 
 
 def influence(posts: DataFrame) -> DataFrame:
     """The PageRank of each account that replied to another or was replied to, with every reply as one vote."""
-    replies = posts.where(F.col("in_reply_to_user_id") != F.col("user_id"))
-    votes = replies.groupBy(
-        *named(source="user_id", target="in_reply_to_user_id")
-    ).agg(F.count("*").alias("weight"))
-    return page_rank(votes).select(
-        *named(user_id="node", score="score", replies_received="incoming")
+    votes = (
+        _replies_to_others(posts)
+        .groupBy(*named(source="user_id", target="in_reply_to_user_id"))
+        .agg(F.count("*").alias("weight"))
     )
+    return page_rank(votes).withColumnsRenamed({"node": "user_id", "incoming": "replies_received"})
 
 
 def circles(posts: DataFrame) -> DataFrame:
     """Each account's group of accounts connected by replies, named after its smallest id, and the group's size."""
-    links = materialize(
-        posts.select(*named(a="user_id", b=F.coalesce("in_reply_to_user_id", "user_id"))).distinct()
-    )
-    accounts = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grouped = accounts.join(connected_components(links), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
+    ends = named(a="user_id", b=F.coalesce("in_reply_to_user_id", "user_id"))
+    links = materialize(posts.select(*ends).distinct())
+    accounts = materialize(
+        links.select(F.explode(F.array("a", "b")).alias("node"))
+        .distinct()
+        .join(connected_components(links), "node", "left")
+        .select(*named(user_id="node", root=F.coalesce("root", "node")))
     )
-    sized = with_group_totals(
-        materialize(grouped),
-        "root",
-        "node",
-        component_id=(F.min, "node"),
-        component_size=(F.sum, F.lit(1)),
-    )
-    return sized.select(F.col("node").alias("user_id"), "component_id", "component_size")
+    totals = {"component_id": (F.min, "user_id"), "component_size": (F.sum, F.lit(1))}
+    return with_group_totals(accounts, "root", "user_id", **totals).drop("root")
 
 
 def cascades(posts: DataFrame) -> DataFrame:
@@ -74,60 +62,57 @@ def cascades(posts: DataFrame) -> DataFrame:
 
     The source is the latest earlier adopter among the accounts that the user had replied to by then.
     """
-    uses = posts.select(F.explode(marked_tags("hashtags")).alias("tag"), "user_id", "created_at")
     adoptions = materialize(
-        uses.groupBy("tag", "user_id").agg(F.min("created_at").alias("adopted_at"))
-    )
-    replies = posts.where(F.col("in_reply_to_user_id") != F.col("user_id"))
-    contacts = replies.groupBy(
-        *named(follower="user_id", leader="in_reply_to_user_id")
-    ).agg(F.min("created_at").alias("since"))
-
-    candidates = _shared_tags(contacts, adoptions).where(
-        (F.col("since") <= F.col("follower_at")) & (F.col("leader_at") < F.col("follower_at"))
+        posts.withColumn("tag", F.explode(marked_tags("hashtags")))
+        .groupBy("tag", F.col("user_id").alias("node"))
+        .agg(F.min("created_at").alias("adopted_at"))
     )
-    sources = first_per_key(candidates, ["tag", "follower"], [F.desc("leader_at"), "leader"])
-    links = adoptions.withColumnRenamed("user_id", "node").join(
-        sources.select("tag", *named(node="follower", parent="leader")), ["tag", "node"], "left"
+    contacts = (
+        _replies_to_others(posts)
+        .groupBy(*named(follower="user_id", leader="in_reply_to_user_id"))
+        .agg(F.min("created_at").alias("since"))
     )
-    chain = named(
-        source_user_id="parent", origin_user_id="root", generation=F.col("depth").cast("int")
+    candidates = (
+        _shared_tags(contacts, adoptions)
+        .where(F.col("since") <= F.col("follower_at"))
+        .where(F.col("leader_at") < F.col("follower_at"))
+        .select("tag", *named(node="follower", parent="leader"), "leader_at")
     )
-    return find_roots(links, ["tag"]).select(
-        "tag", F.col("node").alias("user_id"), "adopted_at", *chain
+    sources = first_per_key(candidates, ["tag", "node"], [F.desc("leader_at"), "parent"])
+    chains = find_roots(adoptions.join(sources.drop("leader_at"), ["tag", "node"], "left"), ["tag"])
+    return chains.select(
+        "tag",
+        F.col("node").alias("user_id"),
+        "adopted_at",
+        F.col("parent").alias("source_user_id"),
+        F.col("root").alias("origin_user_id"),
+        F.col("depth").cast("int").alias("generation"),
     )
 
 
+def _replies_to_others(posts: DataFrame) -> DataFrame:
+    return posts.where(F.col("in_reply_to_user_id") != F.col("user_id"))
+
+
 def _shared_tags(contacts: DataFrame, adoptions: DataFrame) -> DataFrame:
     """Each contact once for every tag that both its accounts used, with ``follower_at`` and ``leader_at``.
 
     The tags of the account that has fewer are listed, and looked up at the other. Otherwise an account with
     very many tags and very many contacts would give their product.
     """
-    tag_counts = adoptions.groupBy("user_id").count()
-    for role in ("follower", "leader"):
-        contacts = skew_join(contacts, tag_counts.toDF(role, f"{role}_tags"), [role])
 
-    def by_side(if_follower_listed: str, if_leader_listed: str):
+    def by_side(if_follower_listed: str, otherwise: str) -> Column:
         follower_listed = F.col("follower_tags") <= F.col("leader_tags")
-        return F.when(follower_listed, F.col(if_follower_listed)).otherwise(F.col(if_leader_listed))
-
-    shared = contacts.withColumns(
-        {"listed": by_side("follower", "leader"), "probed": by_side("leader", "follower")}
-    )
-    shared = skew_join(
-        shared,
-        adoptions.select("tag", *named(listed="user_id", listed_at="adopted_at")),
-        ["listed"],
-    )
-    shared = skew_join(
-        shared,
-        adoptions.select("tag", *named(probed="user_id", probed_at="adopted_at")),
-        ["probed", "tag"],
-    )
-    return shared.withColumns(
-        {
-            "follower_at": by_side("listed_at", "probed_at"),
-            "leader_at": by_side("probed_at", "listed_at"),
-        }
+        return F.when(follower_listed, F.col(if_follower_listed)).otherwise(F.col(otherwise))
+
+    tag_counts = adoptions.groupBy("node").count()
+    return (
+        skew_join(contacts, tag_counts.toDF("follower", "follower_tags"), ["follower"])
+        .transform(skew_join, tag_counts.toDF("leader", "leader_tags"), ["leader"])
+        .withColumn("listed", by_side("follower", "leader"))
+        .withColumn("probed", by_side("leader", "follower"))
+        .transform(skew_join, adoptions.toDF("tag", "listed", "listed_at"), ["listed"])
+        .transform(skew_join, adoptions.toDF("tag", "probed", "probed_at"), ["probed", "tag"])
+        .withColumn("follower_at", by_side("listed_at", "probed_at"))
+        .withColumn("leader_at", by_side("probed_at", "listed_at"))
     )

@@ -21,28 +21,25 @@ def post_cube(indexed_posts: DataFrame) -> DataFrame:
     Posts are summed per author first, so that the cube multiplies authors by eight rather than posts.
     """
     followers = F.col("author.followers_count")
-    posts = last_per_key(indexed_posts, ["tweet_id"], ["indexed_at", "doc_key"]).withColumns(
-        {
-            "post_day": utc_date("created_at"),
-            "follower_band": F.when(followers > 100, "over_100").when(
-                followers <= 100, "up_to_100"
-            ),
-        }
-    )
-    sums = named(
-        posts=F.count("*"),
-        replies=F.count_if(F.col("in_reply_to_status_id") != NO_REPLY),
-        retweets=F.sum(F.zeroifnull("retweet_count")),
-        favorites=F.sum(F.zeroifnull("favorite_count")),
-    )
-    totals = named(
-        rolled_up=F.grouping_id().cast("int"),
-        authors=F.count_distinct("user_id"),
-        **{name: F.sum(name) for name in ("posts", "replies", "retweets", "favorites")},
-    )
-    cube = posts.groupBy(*_DIMENSIONS, "user_id").agg(*sums).cube(*_DIMENSIONS).agg(*totals)
-    return cube.select(
-        "rolled_up", *_DIMENSIONS, "posts", "authors", "replies", "retweets", "favorites"
+    band = F.when(followers > 100, "over_100").when(followers <= 100, "up_to_100")
+    sums = ("replies", "retweets", "favorites")
+    return (
+        last_per_key(indexed_posts, ["tweet_id"], ["indexed_at", "doc_key"])
+        .withColumns({"post_day": utc_date("created_at"), "follower_band": band})
+        .groupBy(*_DIMENSIONS, "user_id")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(F.col("in_reply_to_status_id") != NO_REPLY).alias("replies"),
+            F.sum(F.zeroifnull("retweet_count")).alias("retweets"),
+            F.sum(F.zeroifnull("favorite_count")).alias("favorites"),
+        )
+        .cube(*_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count_distinct("user_id").alias("authors"),
+            *(F.sum(name).alias(name) for name in ("posts", *sums)),
+        )
+        .select("rolled_up", *_DIMENSIONS, "posts", "authors", *sums)
     )
 
 
@@ -51,34 +48,33 @@ def map_cells(delimited_messages: DataFrame) -> DataFrame:
 
     Coordinates off the globe are left out, and so is 0/0, which devices report when they have no position.
     """
-    posts = last_per_key(usable_records(delimited_messages), ["tweet_id"], LOG_ORDER)
     point = parse_geo_location("geo_location")
     latitude, longitude = point["latitude"], point["longitude"]
-    located = posts.where(
-        (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
+    return (
+        last_per_key(usable_records(delimited_messages), ["tweet_id"], LOG_ORDER)
+        .where(latitude.between(-90, 90) & longitude.between(-180, 180))
+        .where((latitude != 0) | (longitude != 0))
+        .groupBy(
+            F.floor(latitude).cast("int").alias("cell_lat"),
+            F.floor(longitude).cast("int").alias("cell_lon"),
+        )
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_distinct("user_id").alias("authors"),
+            F.mode("language", deterministic=True).alias("top_language"),
+        )
     )
-    cell = named(cell_lat=F.floor(latitude).cast("int"), cell_lon=F.floor(longitude).cast("int"))
-    figures = named(
-        posts=F.count("*"),
-        authors=F.count_distinct("user_id"),
-        top_language=F.mode("language", deterministic=True),
-    )
-    return located.groupBy(*cell).agg(*figures)
 
 
 def language_matrix(posts: DataFrame) -> DataFrame:
     """Posts and authors for each pair of an account's language setting and the language a post is written in."""
+    user_lang, post_lang = F.col("user_lang"), F.col("post_lang")
+    both_known = (user_lang != UNDETERMINED_LANGUAGE) & (post_lang != UNDETERMINED_LANGUAGE)
+    all_of_setting = F.sum("posts").over(Window.partitionBy(user_lang))
     languages = named(user_lang=base_language("author.lang"), post_lang=base_language("lang"))
-    pairs = posts.groupBy(*languages).agg(
-        *named(posts=F.count("*"), authors=F.count_distinct("user_id"))
-    )
-    both_known = (
-        (F.col("user_lang") != UNDETERMINED_LANGUAGE)
-        & (F.col("post_lang") != UNDETERMINED_LANGUAGE)
-    )
-    return pairs.withColumns(
-        {
-            "post_share": F.col("posts") / F.sum("posts").over(Window.partitionBy("user_lang")),
-            "mismatch": both_known & (F.col("user_lang") != F.col("post_lang")),
-        }
+    return (
+        posts.groupBy(*languages)
+        .agg(F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors"))
+        .withColumn("post_share", F.col("posts") / all_of_setting)
+        .withColumn("mismatch", both_known & (user_lang != post_lang))
     )

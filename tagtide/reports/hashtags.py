@@ -1,15 +1,14 @@
 """Which hashtags trend, go together and draw reactions. ``posts`` are statuses with one row per post."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.functions.columns import named
 from tagtide.functions.text import marked_tags, text_tags
 from tagtide.functions.times import HOUR, period_number, period_start, shift
 from tagtide.operators.cooccurrence import frequent_pairs
 from tagtide.operators.decoding import decode_posts
-from tagtide.operators.graphs import both_ways, follow_favourites
+from tagtide.operators.graphs import both_ways, merge_with_neighbours
 from tagtide.operators.ranking import last_per_key
 from tagtide.operators.skew import skew_join, with_group_totals
 from tagtide.schemas import LOG_ORDER, POST_WITH_ENGAGEMENT
@@ -26,80 +25,68 @@ def bursts(
     ``score`` is the hour's posts over the baseline's hourly mean plus one, so that a new tag needs several posts
     to stand out. Hours whose baseline reaches back before the first post are left out.
     """
-    uses = posts.select(
-        *named(tag=F.explode(marked_tags("hashtags")), hour_start=period_start("created_at", HOUR)),
-        "user_id",
-    )
-    hours = uses.groupBy("tag", "hour_start").agg(
-        *named(posts=F.count("*"), authors=F.count_distinct("user_id"))
-    )
     baseline = (
         Window.partitionBy("tag")
         .orderBy(period_number("hour_start", HOUR))
         .rangeBetween(-baseline_hours, -1)
     )
+    score = baseline_hours * F.col("posts") / (F.col("prior_posts") + baseline_hours)
     first_complete = posts.agg(shift(F.min("created_at"), baseline_hours * HOUR)).scalar()
     return (
-        hours.withColumn("prior_posts", F.coalesce(F.sum("posts").over(baseline), F.lit(0)))
-        .withColumn(
-            "score", baseline_hours * F.col("posts") / (F.col("prior_posts") + baseline_hours)
-        )
-        .where(
-            (F.col("score") >= min_score)
-            & (F.col("authors") >= min_authors)
-            & (F.col("hour_start") >= first_complete)
-        )
+        posts.withColumn("tag", F.explode(marked_tags("hashtags")))
+        .groupBy("tag", period_start("created_at", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors"))
+        .withColumn("prior_posts", F.zeroifnull(F.sum("posts").over(baseline)))
+        .withColumn("score", score)
+        .where((F.col("score") >= min_score) & (F.col("authors") >= min_authors))
+        .where(F.col("hour_start") >= first_complete)
     )
 
 
 def pairs(posts: DataFrame, min_together: int = 3) -> DataFrame:
     """The tags that share at least ``min_together`` posts. ``lift`` is how many times more that is than by chance."""
-    tag_sets = posts.groupBy(
-        F.sort_array(marked_tags("hashtags")).alias("items")
-    ).agg(F.count("*").alias("weight"))
+    tag_set = F.sort_array(marked_tags("hashtags")).alias("items")
     tag_sets, totals = materialize_and_measure(
-        tag_sets, tagged=F.sum(F.when(F.size("items") > 0, F.col("weight")))
+        posts.groupBy(tag_set).agg(F.count("*").alias("weight")),
+        tagged_posts=F.sum(F.when(F.size("items") > 0, F.col("weight"))),
     )
-    lift = (
-        F.col("together").cast("double")
-        * F.lit(totals["tagged"])
-        / (F.col("count_a").cast("double") * F.col("count_b"))
-    )
-    columns = named(
-        tag_a="a", tag_b="b", together="together", posts_a="count_a", posts_b="count_b", lift=lift
+    by_chance = F.col("posts_a").cast("double") * F.col("posts_b") / F.lit(totals["tagged_posts"])
+    return (
+        frequent_pairs(tag_sets, min_together)
+        .toDF("tag_a", "tag_b", "together", "posts_a", "posts_b")
+        .withColumn("lift", F.col("together") / by_chance)
     )
-    return frequent_pairs(tag_sets, min_together).select(*columns)
 
 
 def communities(posts: DataFrame, min_together: int = 3) -> DataFrame:
     """Group tags that are used together, as drafts for keyword files. A community is named after its top tag.
 
-    Among the tags that go with it more often than by chance, each tag joins the one with the most shared posts
-    beyond chance. Big tags are in many posts together by chance alone, so they do not merge into one.
+    Each tag joins the one with which it shares the most posts beyond chance. Big tags are in many posts together
+    by chance alone, so they do not merge into one. A tag that goes with no other is left out.
     ``cohesion`` is the part of a tag's shared posts beyond chance that lies within its community.
     """
-    surplus = F.col("together") * (1 - 1 / F.col("lift"))
-    links = pairs(posts, min_together).where(F.col("lift") > 1)
     links = materialize(
-        links.select(*named(a="tag_a", b="tag_b", surplus=surplus), "posts_a", "posts_b")
-    )
-    strongest_first = F.struct(
-        -F.col("surplus"), F.least("node", "other"), F.greatest("node", "other")
+        pairs(posts, min_together)
+        .where(F.col("lift") > 1)
+        .withColumn("surplus", F.col("together") * (1 - 1 / F.col("lift")))
+        .withColumnsRenamed({"tag_a": "a", "tag_b": "b"})
     )
-    groups = follow_favourites(links, strongest_first)
+    strongest_first = F.struct(-F.col("surplus"), F.sort_array(F.array("node", "other")))
+    groups = merge_with_neighbours(links, strongest_first)
 
-    ends = skew_join(both_ways(links), groups, ["node"])
-    ends = skew_join(ends, groups.select(*named(other="node", other_root="root")), ["other"])
-    inside = F.sum(F.when(F.col("root") == F.col("other_root"), F.col("surplus")))
     own_posts = F.when(F.col("node") < F.col("other"), F.col("posts_a")).otherwise(F.col("posts_b"))
-    tags = ends.groupBy(F.col("node").alias("tag"), "root")
-    tags = materialize(tags.agg(*named(posts=F.max(own_posts), cohesion=inside / F.sum("surplus"))))
+    inside = F.when(F.col("root") == F.col("other_root"), F.col("surplus"))
+    tags = materialize(
+        both_ways(links)
+        .transform(skew_join, groups, ["node"])
+        .transform(skew_join, groups.toDF("other", "other_root"), ["other"])
+        .groupBy(F.col("node").alias("tag"), "root")
+        .agg(F.max(own_posts).alias("posts"), (F.sum(inside) / F.sum("surplus")).alias("cohesion"))
+    )
 
     most_used_first = F.struct((-F.col("posts")).alias("rank"), "tag")
-    tags = with_group_totals(
-        tags, "root", "tag", top=(F.min, most_used_first), community_size=(F.sum, F.lit(1))
-    )
-    return tags.select(
+    totals = {"top": (F.min, most_used_first), "community_size": (F.sum, F.lit(1))}
+    return with_group_totals(tags, "root", "tag", **totals).select(
         F.col("top.tag").alias("community"), "community_size", "tag", "posts", "cohesion"
     )
 
@@ -109,22 +96,23 @@ def engagement(messages: DataFrame, schema: T.StructType = POST_WITH_ENGAGEMENT)
 
     ``schema`` must declare the three counts both at the top level and under ``user``. The top level goes first.
     """
-
-    def reported(field: str) -> Column:
-        return F.coalesce(f"post.{field}", f"post.user.{field}", F.lit(0)).cast("bigint")
-
-    counts = [path for field in _ENGAGEMENT.values() for path in (field, f"user.{field}")]
-    copies = decode_posts(messages, "id", "text", *counts, schema=schema).where(
-        F.col("post.id").isNotNull()
+    paths = [path for field in _ENGAGEMENT.values() for path in (field, f"user.{field}")]
+    counts = [
+        F.coalesce(f"post.{field}", f"post.user.{field}", F.lit(0)).cast("bigint").alias(name)
+        for name, field in _ENGAGEMENT.items()
+    ]
+    copies = (
+        decode_posts(messages, "id", "text", *paths, schema=schema)
+        .select("post.id", *LOG_ORDER, text_tags("post.text").alias("tags"), *counts)
+        .dropna(subset=["id"])
     )
-    figures = named(
-        tags=text_tags("post.text"),
-        **{name: reported(field) for name, field in _ENGAGEMENT.items()},
-    )
-    posts = last_per_key(copies.select("post.id", *LOG_ORDER, *figures), ["id"], LOG_ORDER)
-    totals = named(
-        posts=F.count("*"),
-        **{name: F.sum(name) for name in _ENGAGEMENT},
-        top_post_id=F.min_by("id", F.struct(-F.col("retweets"), "id")),
+    return (
+        last_per_key(copies, ["id"], LOG_ORDER)
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("posts"),
+            *(F.sum(name).alias(name) for name in _ENGAGEMENT),
+            F.min_by("id", F.struct(-F.col("retweets"), "id")).alias("top_post_id"),
+        )
     )
-    return posts.withColumn("tag", F.explode("tags")).groupBy("tag").agg(*totals)

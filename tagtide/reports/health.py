@@ -18,48 +18,48 @@ CANDIDATE_DELAY_MINUTES = (0, 1, 3, 7, 15, 60, 1440)
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Per partition of a topic: its share of the messages, its offset gaps, its bytes and its repeats.
 
-    A repeat is a payload that an earlier message of any partition had. Payloads are compared by their SHA-256
-    digest, so that they need not be shuffled.
+    A repeat is a payload that an earlier message of any partition had.
     """
     volumes = messages.groupBy("partition_id").agg(
-        *named(
-            messages=F.count("*"),
-            first_offset=F.min("log_offset"),
-            last_offset=F.max("log_offset"),
-            payload_bytes=F.sum(F.octet_length("payload")),
-            payloads=F.count("payload"),
+        F.count("*").alias("messages"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.sum(F.octet_length("payload")).alias("payload_bytes"),
+        F.count("payload").alias("payloads"),
+    )
+    topic_size = F.sum("messages").over(Window.partitionBy())
+    offset_span = F.col("last_offset") - F.col("first_offset") + 1
+    return (
+        volumes.join(_gaps(messages), "partition_id")
+        .join(_originals(messages), "partition_id", "left")
+        .fillna(0, ["originals", "payload_bytes"])
+        .select(
+            "partition_id",
+            "messages",
+            (F.col("messages") / topic_size).alias("topic_share"),
+            "first_offset",
+            "last_offset",
+            "gaps",
+            (offset_span - F.col("messages")).alias("missing_offsets"),
+            "payload_bytes",
+            (F.col("payloads") - F.col("originals")).alias("repeats"),
         )
     )
 
-    successors = messages.select(
-        "partition_id", F.try_add("log_offset", F.lit(1)).alias("log_offset")
-    )
-    run_starts = messages.select(*MESSAGE_KEY).join(successors, list(MESSAGE_KEY), "left_anti")
-    gaps = run_starts.groupBy("partition_id").agg((F.count("*") - 1).alias("gaps"))
 
-    digests = messages.where(F.col("payload").isNotNull()).select(
-        *LOG_ORDER, F.unhex(F.sha2("payload", 256)).alias("digest")
-    )
-    originals = (
-        first_per_key(digests, ["digest"], LOG_ORDER)
-        .groupBy("partition_id")
-        .agg(F.count("*").alias("originals"))
-    )
+def _gaps(messages: DataFrame) -> DataFrame:
+    """Every offset without a predecessor follows a gap, except the first. A join finds them without sorting."""
+    successors = messages.withColumn("log_offset", F.try_add("log_offset", F.lit(1)))
+    run_starts = messages.join(successors, list(MESSAGE_KEY), "left_anti")
+    return run_starts.groupBy("partition_id").agg((F.count("*") - 1).alias("gaps"))
 
-    partitions = volumes.join(gaps, "partition_id").join(originals, "partition_id", "left")
-    return partitions.fillna(0, ["originals", "payload_bytes"]).select(
-        "partition_id",
-        "messages",
-        (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("topic_share"),
-        "first_offset",
-        "last_offset",
-        "gaps",
-        (
-            F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1
-        ).alias("missing_offsets"),
-        "payload_bytes",
-        (F.col("payloads") - F.col("originals")).alias("repeats"),
-    )
+
+def _originals(messages: DataFrame) -> DataFrame:
+    """How many payloads each partition was the first to have. Only their SHA-256 digests are shuffled."""
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = messages.dropna(subset=["payload"]).select(*LOG_ORDER, digest)
+    firsts = first_per_key(digests, ["digest"], LOG_ORDER)
+    return firsts.groupBy("partition_id").agg(F.count("*").alias("originals"))
 
 
 def watermark_delays(
@@ -70,30 +70,24 @@ def watermark_delays(
     arrivals = timed.groupBy("logged_at", "event_time").count()
     # Messages logged at the same instant are ordered by event time, so that none makes another look late.
     arrivals = with_running_max(arrivals, ["logged_at", "event_time"], "event_time", "newest_seen")
-    by_lateness = arrivals.groupBy(
-        F.ceil(elapsed("event_time", "newest_seen") / 60).alias("minutes_late")
-    )
-    by_lateness = by_lateness.agg(F.sum("count").alias("count"))
-
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    rows = (
-        F.struct(
-            *named(
-                delay_minutes=F.lit(delay),
-                messages=total(F.lit(True)),
-                late_messages=total(F.col("minutes_late") > delay),
-            )
+
+    def figures(minutes: int) -> Column:
+        is_late = elapsed("event_time", "newest_seen") > minutes * 60
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            F.zeroifnull(F.sum("count")).alias("messages"),
+            F.zeroifnull(F.sum(F.when(is_late, F.col("count")))).alias("late_messages"),
         )
-        for delay in delay_minutes
+
+    return (
+        arrivals.agg(F.array(*(figures(minutes) for minutes in delay_minutes)).alias("delays"))
+        .select(F.inline("delays"))
+        .withColumn("late_share", F.try_divide("late_messages", "messages"))
     )
-    report = by_lateness.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    return report.withColumn("late_share", F.try_divide("late_messages", "messages"))
 
 
 def connection_log(notices: DataFrame) -> DataFrame:
-    """What the feed told each connection: posts held back, stalls, deletions and scrubs. Repeated notices count once."""
+    """What the feed told each connection: posts held back, stalls, deletions and scrubs. Repeats count once."""
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.when(F.col("kind") == kind, value)
@@ -116,29 +110,29 @@ def feed_coverage(statuses: DataFrame, notices: DataFrame) -> DataFrame:
     A limit notice carries a connection's running total, so only its rise above all earlier totals counts.
     """
     hour_start = period_start("received_at", HOUR).alias("hour_start")
-    reported = F.greatest(
-        F.max(F.when(F.col("kind") == "limit", F.col("withheld_total"))), F.lit(0)
-    )
-    connection_hours = notices.groupBy("connection_id", hour_start).agg(
-        *named(reported=reported, stalled=F.bool_or(F.col("kind") == "stall"))
-    )
+    limit_total = F.when(F.col("kind") == "limit", F.col("withheld_total"))
     earlier_hours = (
         Window.partitionBy("connection_id")
         .orderBy("hour_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rise = F.greatest(
-        F.col("reported") - F.coalesce(F.max("reported").over(earlier_hours), F.lit(0)), F.lit(0)
+    losses = (
+        notices.groupBy("connection_id", hour_start)
+        .agg(
+            F.greatest(F.max(limit_total), F.lit(0)).alias("reported"),
+            F.bool_or(F.col("kind") == "stall").alias("stalled"),
+        )
+        .withColumn("rise", F.col("reported") - F.zeroifnull(F.max("reported").over(earlier_hours)))
+        .groupBy("hour_start")
+        .agg(
+            F.sum(F.greatest("rise", F.lit(0))).alias("withheld"),
+            F.count_if("stalled").alias("stalled_connections"),
+        )
     )
-    losses = connection_hours.withColumn("rise", rise).groupBy("hour_start")
-    losses = losses.agg(*named(withheld=F.sum("rise"), stalled_connections=F.count_if("stalled")))
-
-    hours = (
+    return (
         statuses.groupBy(hour_start)
         .agg(F.count("*").alias("delivered"))
         .join(losses, "hour_start", "full")
         .fillna(0)
-    )
-    return hours.withColumn(
-        "coverage", F.try_divide("delivered", F.col("delivered") + F.col("withheld"))
+        .withColumn("coverage", F.try_divide("delivered", F.col("delivered") + F.col("withheld")))
     )

@@ -1,13 +1,12 @@
 """How well the keyword files fit the feed. ``posts`` are statuses with one row per post."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once, named
 from tagtide.functions.text import text_tags
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.similarity import similar_words
-from tagtide.operators.skew import skew_join
 from tagtide.operators.tracking import Keywords
 from tagtide.workspace import materialize
 
@@ -15,50 +14,47 @@ from tagtide.workspace import materialize
 _AUDIENCE_SKETCH_BITS = 14
 
 
-def _with_tags(posts: DataFrame, keywords: Keywords) -> DataFrame:
-    """Add the ``tags`` of each text, and those of them that are ``tracked``."""
-    return keywords.with_tracked(
-        posts.withColumn("tags", evaluated_once(text_tags("text"))), "tags"
-    )
-
-
 def coverage(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """What each keyword brings in, and what would be lost without it. A dead keyword has zeros."""
-    tagged = _with_tags(posts, keywords).withColumn("sole", F.size("tracked") == 1)
-    matches = tagged.select(F.explode("tracked").alias("keyword"), "user_id", "created_at", "sole")
-    figures = named(
-        posts=F.count("*"),
-        authors=F.count_distinct("user_id"),
-        sole_posts=F.count_if("sole"),
-        last_seen=F.max("created_at"),
-    )
-    return (
-        keywords.distinct()
-        .join(matches.groupBy("keyword").agg(*figures), "keyword", "left")
-        .fillna(0)
+    figures = (
+        _with_tags(posts, keywords)
+        .withColumn("sole", F.size("tracked") == 1)
+        .withColumn("keyword", F.explode("tracked"))
+        .groupBy("keyword")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_distinct("user_id").alias("authors"),
+            F.count_if("sole").alias("sole_posts"),
+            F.max("created_at").alias("last_seen"),
+        )
     )
+    return keywords.distinct().join(figures, "keyword", "left").fillna(0)
 
 
 def suggestions(
     posts: DataFrame, keywords: Keywords, per_keyword: int = 5, min_together: int = 2
 ) -> DataFrame:
     """The untracked tags most often used with each keyword, and how many posts tracking them would gain."""
-    untracked = _with_tags(posts, keywords).select(
-        "tracked", F.explode(F.array_except("tags", "tracked")).alias("tag")
+    uses = materialize(
+        _with_tags(posts, keywords)
+        .withColumn("tag", F.explode(F.array_except("tags", "tracked")))
+        .groupBy("tag", F.sort_array("tracked").alias("tracked"))
+        .count()
     )
-    uses = materialize(untracked.groupBy("tag", F.sort_array("tracked").alias("tracked")).count())
-
-    gained = F.when(F.size("tracked") == 0, F.col("count")).otherwise(0)
-    tags = uses.groupBy("tag").agg(*named(tag_posts=F.sum("count"), gained_posts=F.sum(gained)))
-    pairs = uses.select(
-        F.explode("tracked").alias("keyword"), "tag", "count"
-    ).groupBy("keyword", "tag")
-    pairs = pairs.agg(F.sum("count").alias("together")).where(F.col("together") >= min_together)
-    best = top_per_group(
-        pairs, ["keyword"], [F.desc("together"), "tag"], per_keyword, "suggestion_no"
+    tags = uses.groupBy("tag").agg(
+        F.sum("count").alias("tag_posts"),
+        F.sum(F.when(F.size("tracked") == 0, F.col("count")).otherwise(0)).alias("gained_posts"),
     )
-    return best.join(tags, "tag").select(
-        "keyword", "suggestion_no", "tag", "together", "tag_posts", "gained_posts"
+    pairs = (
+        uses.withColumn("keyword", F.explode("tracked"))
+        .groupBy("keyword", "tag")
+        .agg(F.sum("count").alias("together"))
+        .where(F.col("together") >= min_together)
+    )
+    return (
+        top_per_group(pairs, ["keyword"], [F.desc("together"), "tag"], per_keyword, "suggestion_no")
+        .join(tags, "tag")
+        .select("keyword", "suggestion_no", "tag", "together", "tag_posts", "gained_posts")
     )
 
 
@@ -70,16 +66,22 @@ def typo_candidates(
     factor: int = 10,
 ) -> DataFrame:
     """Keywords that look misspelt: a nearly equal, untracked tag is used at least ``factor`` times as much."""
-    tags = posts.select(F.explode(text_tags("text")).alias("word")).groupBy("word").count()
     listed = keywords.distinct().select(*named(word="keyword", listed=F.lit(True)))
-    words = tags.join(listed, "word", "full").fillna({"count": 0, "listed": False})
-    words = materialize(words.where(F.col("listed") | (F.col("count") >= min_posts)))
-
+    words = materialize(
+        posts.select(F.explode(text_tags("text")).alias("word"))
+        .groupBy("word")
+        .count()
+        .join(listed, "word", "full")
+        .fillna({"count": 0, "listed": False})
+        .where(F.col("listed") | (F.col("count") >= min_posts))
+    )
     tracked = words.where("listed").select(*named(keyword="word", keyword_posts="count"))
     untracked = words.where(~F.col("listed")).select(*named(tag="word", tag_posts="count"))
-    close = similar_words(tracked, "keyword", untracked, "tag", max_distance)
-    outnumbered = close.where(F.col("tag_posts") >= factor * F.col("keyword_posts"))
-    return outnumbered.select("keyword", "tag", "edit_distance", "keyword_posts", "tag_posts")
+    return (
+        similar_words(tracked, "keyword", untracked, "tag", max_distance)
+        .where(F.col("tag_posts") >= factor * F.col("keyword_posts"))
+        .select("keyword", "tag", "edit_distance", "keyword_posts", "tag_posts")
+    )
 
 
 def audience_overlap(statuses: DataFrame, keywords: Keywords) -> DataFrame:
@@ -88,31 +90,34 @@ def audience_overlap(statuses: DataFrame, keywords: Keywords) -> DataFrame:
     Posts are reduced to one theta sketch per keyword before any pair is formed. The report has a row for each
     pair of keywords, so its size depends on the keyword files alone and not on the feed.
     """
-    sketches = keywords.per_keyword(statuses, "text").groupBy("keyword")
     sketches = materialize(
-        sketches.agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch"))
-    )
-    places = sketches.select(
-        "keyword", F.row_number().over(Window.orderBy("keyword")).alias("place")
-    )
-    audiences = sketches.join(places, "keyword")
-
-    def side(name: str) -> list[Column]:
-        columns = {
-            "keyword": "keyword",
-            "sketch": "sketch",
-            "approx": F.theta_sketch_estimate("sketch"),
-        }
-        return named(**{f"{column}_{name}": value for column, value in columns.items()})
-
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
-    pairs = audiences.where(F.col("place") > 1).select(*side("b"), earlier_places)
-    pairs = pairs.join(audiences.select(*side("a"), "place"), "place")
-    shared = F.least(
-        F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")),
-        "approx_a",
-        "approx_b",
+        keywords.per_keyword(statuses, "text")
+        .groupBy("keyword")
+        .agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch"))
     )
-    return pairs.select(
-        "keyword_a", "keyword_b", "approx_a", "approx_b", shared.alias("approx_shared")
+    place = F.row_number().over(Window.orderBy("keyword")).alias("place")
+    audiences = sketches.join(sketches.select("keyword", place), "keyword")
+
+    def side(name: str) -> DataFrame:
+        return audiences.select(
+            "place",
+            F.col("keyword").alias(f"keyword_{name}"),
+            F.col("sketch").alias(f"sketch_{name}"),
+            F.theta_sketch_estimate("sketch").alias(f"approx_{name}"),
+        )
+
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return (
+        side("b")
+        .where(F.col("place") > 1)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+        .join(side("a"), "place")
+        .withColumn("approx_shared", F.least(shared, "approx_a", "approx_b"))
+        .select("keyword_a", "keyword_b", "approx_a", "approx_b", "approx_shared")
     )
+
+
+def _with_tags(posts: DataFrame, keywords: Keywords) -> DataFrame:
+    """Add the ``tags`` of each text, and those of them that are ``tracked``."""
+    tagged = posts.withColumn("tags", evaluated_once(text_tags("text")))
+    return keywords.with_tracked(tagged, "tags")

@@ -1,6 +1,6 @@
 """What is inside the messages of the two topics."""
 
-import string
+import re
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -40,38 +40,33 @@ def flat_posts(messages: DataFrame) -> DataFrame:
 
 def post_times(messages: DataFrame) -> DataFrame:
     """Both clocks of each JSON message, the epoch stamp and the written date, and how far they disagree."""
-    posts = decode_timed_posts(messages, "created_at").withColumn(
-        "created_time", parse_feed_date("post.created_at")
-    )
-    return posts.select(
-        *MESSAGE_KEY,
-        "event_time",
-        "created_time",
-        elapsed("created_time", "event_time").alias("gap_seconds"),
+    created_time = parse_feed_date("post.created_at").alias("created_time")
+    return (
+        decode_timed_posts(messages, "created_at")
+        .select(*MESSAGE_KEY, "event_time", created_time)
+        .withColumn("gap_seconds", elapsed("created_time", "event_time"))
     )
 
 
 def hashtag_entities(messages: DataFrame) -> DataFrame:
     """One row per hashtag entity of each JSON message, be it a plain string or an object with a place in the text."""
-    schema = struct(entities=struct(hashtags=T.ArrayType(T.VariantType())))
-    entities = decode_posts(messages, schema=schema).select(
-        *MESSAGE_KEY, F.posexplode("post.entities.hashtags").alias("tag_position", "entity")
-    )
 
     def index(number: int) -> Column:
         # Going through JSON text leaves quotes around a string, which keeps it from passing as a number.
-        return F.to_json(
-            F.try_variant_get("entity", f"$.indices[{number}]", "variant")
-        ).try_cast("int")
+        value = F.try_variant_get("entity", f"$.indices[{number}]", "variant")
+        return F.to_json(value).try_cast("int")
 
+    schema = struct(entities=struct(hashtags=T.ArrayType(T.VariantType())))
+    entities = F.posexplode("post.entities.hashtags").alias("tag_position", "entity")
     plain = F.when(F.schema_of_variant("entity") == "STRING", F.col("entity").cast("string"))
     hashtag = F.coalesce(F.try_variant_get("entity", "$.text", "string"), plain)
-    rows = entities.select(
-        *MESSAGE_KEY,
-        "tag_position",
-        *named(hashtag=hashtag, index_from=index(0), index_to=index(1)),
+    return (
+        decode_posts(messages, schema=schema)
+        .select(*MESSAGE_KEY, entities)
+        .withColumns({"hashtag": hashtag, "index_from": index(0), "index_to": index(1)})
+        .where(F.col("hashtag").isNotNull())
+        .drop("entity")
     )
-    return rows.where(F.col("hashtag").isNotNull())
 
 
 def record_faults(messages: DataFrame) -> DataFrame:
@@ -100,40 +95,40 @@ def record_dates(messages: DataFrame) -> DataFrame:
 def phrase_hits(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """Per day and phrase, what a search of the raw payload finds compared with a search of the decoded text."""
 
-    def ascii_lower(column: str) -> Column:
-        return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
-
-    def found_in(column: str) -> Column:
-        return F.coalesce(F.contains(column, "phrase"), F.lit(False))
+    def figures(phrase: str) -> Column:
+        in_raw, in_text, in_description = (
+            F.coalesce(F.col(column).contains(phrase), F.lit(False))
+            for column in ("payload", "post.text", "post.user.description")
+        )
+        # Unless told otherwise, Java's patterns ignore the case of ASCII letters only.
+        in_any_case = F.col("post.text").rlike(f"(?i){re.escape(phrase)}")
+        return F.struct(
+            F.lit(phrase).alias("phrase"),
+            F.count("*").alias("messages"),
+            F.count_if(in_raw).alias("raw_hits"),
+            F.count_if(in_text).alias("text_hits"),
+            F.count_if(in_description).alias("description_hits"),
+            F.count_if(in_raw & ~in_text).alias("raw_only"),
+            F.count_if(in_text & ~in_raw).alias("text_only"),
+            F.count_if(in_any_case).alias("any_case_hits"),
+        )
 
-    posts = with_payload_text(decode_posts(messages, "text", "user.description"))
-    searches = posts.withColumn("lower_text", ascii_lower("post.text")).withColumn(
-        "phrase", F.explode(F.lit(list(phrases)))
-    )
-    searches = searches.withColumns(
-        {"in_raw": found_in("payload"), "in_text": found_in("post.text")}
-    )
-    counts = named(
-        messages=F.count("*"),
-        raw_hits=F.count_if("in_raw"),
-        text_hits=F.count_if("in_text"),
-        description_hits=F.count_if(found_in("post.user.description")),
-        raw_only=F.count_if(F.col("in_raw") & ~F.col("in_text")),
-        text_only=F.count_if(F.col("in_text") & ~F.col("in_raw")),
-        any_case_hits=F.count_if(F.contains("lower_text", ascii_lower("phrase"))),
+    return (
+        with_payload_text(decode_posts(messages, "text", "user.description"))
+        .groupBy(utc_date("logged_at").alias("log_day"))
+        .agg(F.array(*(figures(phrase) for phrase in phrases)).alias("phrases"))
+        .select("log_day", F.inline("phrases"))
     )
-    return searches.groupBy(utc_date("logged_at").alias("log_day"), "phrase").agg(*counts)
 
 
 def batch_previews(
     messages: DataFrame, interval: timedelta = timedelta(seconds=3), limit: int = 10
 ) -> DataFrame:
     """What a live consumer would have previewed: the size and the first messages of each batch of arrivals."""
-    batched = with_payload_text(messages).withColumn(
-        "batch_start", period_start("logged_at", interval)
-    )
+    batched = messages.withColumn("batch_start", period_start("logged_at", interval))
     sizes = batched.groupBy("batch_start").agg(F.count("*").alias("batch_size"))
-    first = top_per_group(batched, ["batch_start"], LOG_ORDER, limit, "row_no")
-    return first.join(sizes, "batch_start").select(
-        "batch_start", "row_no", "batch_size", *MESSAGE_KEY, "payload"
+    return (
+        top_per_group(with_payload_text(batched), ["batch_start"], LOG_ORDER, limit, "row_no")
+        .join(sizes, "batch_start")
+        .select("batch_start", "row_no", "batch_size", *MESSAGE_KEY, "payload")
     )

@@ -19,10 +19,8 @@ class Console:
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Show one batch."""
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         with cached(rows):
             size = rows.count()
-            first = rows.limit(self._limit).select(
-                F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            )
-            lines = [line for (line,) in first.collect()]
+            lines = [line for (line,) in rows.limit(self._limit).select(as_json).collect()]
         self._show("\n".join([f"--- batch {batch}: {size} rows", *lines]))

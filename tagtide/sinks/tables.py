@@ -6,9 +6,9 @@ overwritten or deleted. Like a stream's checkpoint, a table needs atomic renames
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from tagtide.functions.columns import ColumnOrName, as_column
 from tagtide.operators.ranking import last_per_key
 from tagtide.schemas import QUARANTINED, STRING, extend
 
+_DIGITS = 10
 _ADDS = "adds"
 _REPLACES = "replaces"
 
@@ -63,10 +64,9 @@ class Table:
         """The rows of some commits, with a ``commit`` column that sorts in the order of writing."""
         schema = extend(self.schema, commit=STRING)
         if not folders:
-            return self.spark.range(0).select().to(schema)
-        return self.spark.read.load(
-            folders, self._file_format, schema, basePath=self.path
-        ).select(*schema.names)
+            return self.spark.range(0).select(*_nulls(schema))
+        reader = self.spark.read.format(self._file_format).schema(schema)
+        return reader.load(folders, basePath=self.path).select(*schema.names)
 
     def next_commit_number(self) -> int:
         """The number that the next write will get, counting from 0."""
@@ -74,16 +74,15 @@ class Table:
         return int(last.removeprefix("commit=").partition("-")[0]) + 1 if last else 0
 
     def _commit(self, rows: DataFrame, batch: str | None, effect: str) -> None:
-        if batch and self._last_commit(f"??????????-{batch}.*"):
+        if batch and self._last_commit(f"{'?' * _DIGITS}-{batch}.*"):
             # A stream saves its state only while its rows are consumed, even if they are not needed.
             rows.write.format("noop").mode("append").save()
             return
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/_pending-{attempt}"
-        rows.select(*self.schema.names).write.format(self._file_format).partitionBy(
-            self._partition_by
-        ).save(pending)
-        name = f"commit={self.next_commit_number():010d}-{batch or attempt}.{effect}"
+        writer = rows.select(*self.schema.names).write.format(self._file_format)
+        writer.partitionBy(self._partition_by).save(pending)
+        name = f"commit={self.next_commit_number():0{_DIGITS}}-{batch or attempt}.{effect}"
         files.rename(self.spark, pending, f"{self.path}/{name}")
 
     def _last_commit(self, pattern: str) -> str | None:
@@ -119,23 +118,17 @@ class KeyedTable:
         """Take the keys of ``rows`` out of the table."""
         if self._additive:
             raise ValueError("a table with additive columns does not support deletes")
-        blanks = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in self.schema
-            if field.name not in self._keys
-        }
-        self._versions.append(
-            rows.select(*self._keys).withColumns({**blanks, "deleted": F.lit(True)}), batch
-        )
+        blanks = _nulls(field for field in self.schema if field.name not in self._keys)
+        markers = rows.select(*self._keys, *blanks, F.lit(True).alias("deleted"))
+        self._versions.append(markers, batch)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         commits = self._versions.live_commits()
         rows = self._versions.read_commits(commits)
         if len(commits) > 1:
-            totals = {
-                name: F.sum(name).over(Window.partitionBy(*self._keys)) for name in self._additive
-            }
+            same_key = Window.partitionBy(*self._keys)
+            totals = {name: F.sum(name).over(same_key) for name in self._additive}
             rows = last_per_key(rows.withColumns(totals), self._keys, ["commit"])
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
@@ -158,3 +151,7 @@ class Quarantine(Table):
         reason = as_column(reason)
         self.append(messages.where(reason.isNotNull()).withColumn("reason", reason), batch)
         return messages.where(reason.isNull())
+
+
+def _nulls(fields: Iterable[T.StructField]) -> list[Column]:
+    return [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]

@@ -45,34 +45,23 @@ def join_streams(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     cell = max((before + after) * _BOUNDS_PER_CELL, timedelta(seconds=1))
+    left_time, right_time = F.col(left.time), F.col(right.time)
+    left_is_hot, right_is_hot = (F.col(side.key).isin(list(hot_keys)) for side in (left, right))
 
-    left_salt = F.when(
-        F.col(left.key).isin(list(hot_keys)), salt(*left.rows.columns, salts=HOT_KEY_SALTS)
-    )
-    left_rows = left.rows.withColumns(
-        {"_cell": period_number(left.time, cell), "_salt": left_salt.otherwise(0)}
-    )
+    own_salt = F.when(left_is_hot, salt(*left.rows.columns, salts=HOT_KEY_SALTS)).otherwise(0)
+    left_rows = left.rows.withColumns({"_cell": period_number(left_time, cell), "_salt": own_salt})
 
-    cells = F.sequence(
-        period_number(shift(right.time, -after), cell),
-        period_number(shift(right.time, before), cell),
-    )
-    last_salt = (
-        F.when(F.col(right.key).isin(list(hot_keys)), HOT_KEY_SALTS - 1)
-        .otherwise(0)
-        .cast("bigint")
-    )
-    right_rows = right.rows.withColumn("_for_cell", F.explode(cells))
+    first_cell = period_number(shift(right_time, -after), cell)
+    last_cell = period_number(shift(right_time, before), cell)
+    last_salt = F.when(right_is_hot, HOT_KEY_SALTS - 1).otherwise(0).cast("bigint")
+    right_rows = right.rows.withColumn("_for_cell", F.explode(F.sequence(first_cell, last_cell)))
     right_rows = right_rows.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
-    condition = (
-        (F.col(left.key) == F.col(right.key))
-        & (F.col("_cell") == F.col("_for_cell"))
-        & (F.col("_salt") == F.col("_for_salt"))
-        & F.col(right.time).between(
-            F.col(left.time) - F.lit(before), F.col(left.time) + F.lit(after)
-        )
-    )
-    return left_rows.join(right_rows, condition, how).drop(
-        "_cell", "_salt", "_for_cell", "_for_salt"
-    )
+    condition = [
+        F.col(left.key) == F.col(right.key),
+        F.col("_cell") == F.col("_for_cell"),
+        F.col("_salt") == F.col("_for_salt"),
+        right_time.between(left_time - F.lit(before), left_time + F.lit(after)),
+    ]
+    joined = left_rows.join(right_rows, condition, how)
+    return joined.drop("_cell", "_salt", "_for_cell", "_for_salt")

@@ -38,7 +38,8 @@ def published(command, tmp_path):
 def test_language_windows_into_a_table_with_a_progress_log(spark, command, published, tmp_path):
     for _ in range(2):
         command(
-            "language-windows --source @/topic --sink @/out --mode update --checkpoint @/state --progress @/progress --once"
+            "language-windows --source @/topic --sink @/out --mode update "
+            "--checkpoint @/state --progress @/progress --once"
         )
     table = KeyedTable(
         spark, str(tmp_path / "out"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY
@@ -99,7 +100,8 @@ def test_statuses_travel_through_both_formats_to_an_index_and_an_archive(
     spark, command, tmp_path, awkward_dir
 ):
     command(
-        f"publish --format delimited --feed {table_path(awkward_dir, 'statuses')} --keywords @/keywords.txt --topic @/old --once"
+        f"publish --format delimited --feed {table_path(awkward_dir, 'statuses')} "
+        "--keywords @/keywords.txt --topic @/old --once"
     )
     command("index --format delimited --source @/old --index @/index --quarantine @/bad --once")
     command("migrate --source @/old --topic @/new --quarantine @/bad --once")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import graphs, skew
 from tagtide.operators.cooccurrence import frequent_pairs
+from tagtide.operators.page_rank import page_rank
 from tagtide.operators.similarity import similar_words
 from tagtide.plans import authors, monitoring, sql
 from tagtide.session import temporary_settings
@@ -66,7 +67,7 @@ def test_page_rank_with_a_hub_dead_ends_and_closed_circles(spark, draw, damping)
         | {(5, 300): 9, (400, 401): 1, (401, 400): 2}
     )
     edges = [(*ends, weight) for ends, weight in weights.items()]
-    result = graphs.page_rank(
+    result = page_rank(
         frame(spark, edges, "source bigint, target bigint, weight bigint"), damping, tolerance=0.005
     )
     assert (

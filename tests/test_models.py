@@ -46,8 +46,8 @@ def test_bots_are_told_from_people(spark, large_sample_dir):
 
 
 def test_every_author_gets_a_bot_score(spark, awkward_dir):
-    query = """SELECT DISTINCT user_id, if(automated IS NULL, 'unlabelled', if(user_id % 5 = 0, 'test', 'train')), automated
-               FROM current_posts LEFT JOIN account_labels USING (user_id)"""
+    query = """SELECT DISTINCT user_id, if(automated IS NULL, 'unlabelled', if(user_id % 5 = 0, 'test', 'train')),
+               automated FROM current_posts LEFT JOIN account_labels USING (user_id)"""
     result = rows_of(learning.classify_automated_accounts(spark, awkward_dir))
     assert_same_rows([row[:3] for row in result], select(awkward_dir, "current_posts", query))
     assert all(0 <= row[3] <= 1 for row in result)
@@ -112,8 +112,8 @@ def test_retweets_are_predicted_better_than_by_the_mean(spark, sample_dir):
 
 
 def test_every_post_gets_a_finite_retweet_prediction(spark, awkward_dir):
-    query = """SELECT status_id, if(retweet_count >= 0, if(status_id % 5 = 0, 'test', 'train'), 'unlabelled'), retweet_count
-               FROM current_posts"""
+    query = """SELECT status_id, if(retweet_count >= 0, if(status_id % 5 = 0, 'test', 'train'), 'unlabelled'),
+               retweet_count FROM current_posts"""
     result = rows_of(learning.predict_retweets(spark, awkward_dir))
     assert_same_rows([row[:3] for row in result], select(awkward_dir, "current_posts", query))
     assert all(0 <= row[3] < math.inf for row in result)
@@ -213,7 +213,8 @@ def test_authors_are_placed_by_their_last_valid_profile(spark, data_dir):
 def tag_uses(data_dir):
     """Each use of a tag by an author, before the last day and on it."""
     query = (
-        "SELECT user_id, unnest(marked), created_at::DATE = (SELECT max(created_at)::DATE FROM current_posts) FROM current_posts"
+        "SELECT user_id, unnest(marked), created_at::DATE = (SELECT max(created_at)::DATE FROM current_posts) "
+        "FROM current_posts"
     )
     uses = select(data_dir, "current_posts", query)
     return (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tagtide.jobs import authors, consumers, monitors, trends, windowed
+from tagtide.jobs import authors, consumers, silences, trends, windowed
 from tagtide.operators.skew import salt
 from tagtide.operators.tracking import Keywords
 from tagtide.plans import sql
@@ -193,7 +193,7 @@ def test_the_leaderboard_does_not_depend_on_batch_cuts(
 def test_silences_do_not_depend_on_the_order_of_batches(
     spark, scrambled_replay, awkward_dir, options, out
 ):
-    detector = monitors.SilenceDetector(spark, out)
+    detector = silences.SilenceDetector(spark, out)
     play(
         start_stream(scrambled_replay.stream(), detector.write, stepwise(options)), scrambled_replay
     )
