@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
+def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` lies on a mounted disk, as opposed to a distributed file system."""
     file_system, _ = _locate(spark, path)
     return file_system.getUri().getScheme() == "file"
@@ -22,6 +23,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str, enough: int) -> int:
+    """How many row groups the Parquet files at ``path`` have. Counting stops once there are ``enough``."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    statuses, count = file_system.listFiles(location, True), 0
+    while count < enough and statuses.hasNext():
+        status = statuses.next()
+        if status.getPath().getName().endswith(".parquet"):
+            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                count += reader.getRowGroups().size()
+    return count
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

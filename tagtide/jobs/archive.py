@@ -44,6 +44,8 @@ class TopicArchive:
 
     def write(self, messages: DataFrame, batch: str) -> None:
         """Archive one batch of messages. After a failure, only the part that is missing is written."""
+        if self.posts.has_batch(batch):
+            return
         reason = (
             F.when(F.col("post").isNull(), "malformed")
             .when(F.col("post.id").isNull(), "no_id")
@@ -67,13 +69,18 @@ class ConsumerLog:
     def __init__(self, spark: SparkSession, path: str):
         schema = struct(partition_id=LONG, log_offset=LONG, logged_at=TIMESTAMP, post=POST)
         self.posts = Table(spark, f"{path}/posts", schema)
-        self.offsets = KeyedTable(spark, f"{path}/offsets", OFFSETS, ["partition_id"])
+        self.offsets = Table(spark, f"{path}/offsets", OFFSETS)
 
     def write(self, messages: DataFrame, batch: str) -> None:
         """Store one batch of messages and then its offsets, so that the offsets never run ahead."""
         self.posts.append(decode_posts(messages), batch)
-        next_offset = (F.max("log_offset") + 1).alias("next_offset")
-        self.offsets.upsert(messages.groupBy("partition_id").agg(next_offset), batch)
+        furthest = (
+            messages.select("partition_id", (F.col("log_offset") + 1).alias("next_offset"))
+            .unionByName(self.offsets.read())
+            .groupBy("partition_id")
+            .agg(F.max("next_offset").alias("next_offset"))
+        )
+        self.offsets.replace(furthest, batch)
 
     def summary(self, topic_messages: DataFrame) -> DataFrame:
         """What was read from each partition of a topic, including partitions that had nothing to read."""
@@ -99,7 +106,10 @@ def store_first_copies(table: Table, messages: DataFrame) -> None:
 
 
 def backfill(table: Table, captured_lines: DataFrame, keywords: Keywords) -> None:
-    """Add the tracked posts that were captured but never reached a table of unique posts."""
+    """Add the tracked posts that were captured but never reached a table of unique posts.
+
+    Posts that the table has are never overwritten, so a second backfill inserts nothing.
+    """
     posts = decode_timed_posts(captured_lines.withColumnRenamed("line_text", "payload"))
     _insert_missing(table, keywords.track(posts, "post.text"), ("file_name", "line_no"), "backfill")
 
@@ -113,8 +123,9 @@ def _insert_missing(table: Table, posts: DataFrame, order: tuple[str, ...], orig
 def apply_notices(posts: KeyedTable, notices: DataFrame) -> None:
     """Delete withdrawn posts and blank withdrawn locations, whichever of post and notice came first.
 
-    ``posts`` holds statuses by ``status_id``, with a ``scrubbed`` flag. Only rows that change are written.
-    Earlier versions stay on disk until the table is compacted and its older commits are expired.
+    ``posts`` holds statuses by ``status_id``, with a ``scrubbed`` flag. Only rows that change are written, so
+    applying the same notices again changes nothing. Earlier versions stay on disk until the table is compacted and
+    its older commits are expired.
     """
     stored = posts.read()
     withdrawn = notices.where(F.col("kind") == "delete").select("status_id").distinct()

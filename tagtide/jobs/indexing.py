@@ -144,6 +144,7 @@ def merge_into_index_table(
     """Merge delimited messages into an index table, leaving one whole document per post.
 
     The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one.
+    Merging the same messages again therefore leaves the documents as they are.
     """
     records = quarantine.screen(decode_records(messages), "rejection", batch)
     incoming = _as_index_rows(records).withColumn("incoming", F.lit(True))

@@ -10,7 +10,7 @@ from tagtide.functions.columns import named
 from tagtide.jobs import archive
 from tagtide.plans.run import Run
 from tagtide.sinks.tables import KeyedTable, Table
-from tagtide.sources.tables import read_keywords, read_posts, table_path
+from tagtide.sources.tables import read_keywords, read_posts, spread, table_path
 from tagtide.sources.topics import FolderTopic, Start
 from tagtide.streaming.runner import start_stream
 
@@ -46,9 +46,8 @@ def replay_from_time(spark: SparkSession, data_dir: str, start: Start = NEW_YEAR
     topic = FolderTopic(spark, table_path(data_dir, "json_messages"))
     log = archive.ConsumerLog(spark, run.path("consumer"))
     options = run.options()
-    start_stream(
-        topic.read_stream(start, options.checkpoint), log.write, options
-    ).awaitTermination()
+    messages = spread(topic.read_stream(start, options.checkpoint), topic.path)
+    start_stream(messages, log.write, options).awaitTermination()
     return log.summary(topic.read())
 
 

@@ -6,12 +6,15 @@ from tagtide.jobs import authors as author_jobs
 from tagtide.plans.run import Run
 from tagtide.reports import authors, conversations
 from tagtide.sinks.tables import Table
-from tagtide.sources.tables import read_posts, read_table
+from tagtide.sources.tables import read_posts, read_table, scan_table
 from tagtide.workspace import new_folder
 
 
 def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of each author's newest profile, kept current from the stream."""
+    """A table of each author's newest profile, kept current from the stream.
+
+    Totals live in the stream's state and are upserted whole, so a batch that is run again is not counted twice.
+    """
     run = Run(spark, data_dir, "upsert_author_profiles")
     return run.upserted(author_jobs.newest_profiles(run.stream()), ["user_id"])
 
@@ -52,7 +55,7 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, three-day and cumulative authors per language, answered from stored daily sketches."""
-    daily = authors.daily_author_sketches(read_table(spark, data_dir, "statuses"))
+    daily = authors.daily_author_sketches(scan_table(spark, data_dir, "statuses"))
     sketches = Table(spark, new_folder(spark, "approx_rolling_authors"), daily.schema)
     sketches.append(daily)
     return authors.rolling_authors(sketches.read())

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.reports import dashboard
-from tagtide.sources.tables import read_posts, read_table
+from tagtide.sources.tables import read_posts, read_table, scan_table
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures over the search index for every combination of day, language and follower band."""
-    return dashboard.post_cube(read_table(spark, data_dir, "indexed_posts"))
+    return dashboard.post_cube(scan_table(spark, data_dir, "indexed_posts"))
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tagtide.jobs.monitors import WATCHED_PHRASES
 from tagtide.operators.decoding import repair_records
 from tagtide.reports import messages
 from tagtide.reports.schema_drift import schema_drift
-from tagtide.sources.tables import read_table
+from tagtide.sources.tables import read_table, scan_table
 
 
 def decode_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def phrase_hit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the first ten messages of each 3-second batch of the JSON topic."""
-    return messages.batch_previews(read_table(spark, data_dir, "json_messages"))
+    return messages.batch_previews(scan_table(spark, data_dir, "json_messages"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

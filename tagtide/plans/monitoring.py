@@ -13,7 +13,7 @@ from tagtide.reports import health
 from tagtide.sinks.console import Console
 from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.sources.replay import play, stepwise
-from tagtide.sources.tables import read_table, table_path
+from tagtide.sources.tables import read_table, scan_table, spread, table_path
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.metrics import ProgressLog
 from tagtide.streaming.runner import LIVE_INTERVAL, fan_out, start_stream
@@ -26,9 +26,8 @@ def phrase_monitor_stream(spark: SparkSession, data_dir: str, streams: int = 2)
     run = Run(spark, data_dir, "phrase_monitor_stream")
     topic = FolderTopic(spark, table_path(data_dir, "json_messages"))
     monitor = monitors.PhraseMonitor(spark, run.path("monitor"), Console(show=_log.info))
-    start_stream(
-        union_all(topic.read_streams(streams)), monitor.write, run.options()
-    ).awaitTermination()
+    messages = spread(union_all(topic.read_streams(streams)), topic.path)
+    start_stream(messages, monitor.write, run.options()).awaitTermination()
     return monitor.hits.read()
 
 
@@ -88,12 +87,12 @@ def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, volume, offset gaps and repeated payloads in each partition of both topics."""
-    return union_all(
-        health.partition_audit(read_table(spark, data_dir, f"{topic}_messages")).select(
-            F.lit(topic).alias("topic"), "*"
-        )
-        for topic in ("json", "delimited")
-    )
+
+    def audit(topic: str) -> DataFrame:
+        partitions = health.partition_audit(scan_table(spark, data_dir, f"{topic}_messages"))
+        return partitions.select(F.lit(topic).alias("topic"), "*")
+
+    return audit("json").unionByName(audit("delimited"))
 
 
 def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +103,10 @@ def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the feed was delivered in each hour, and how much was held back."""
     return health.feed_coverage(
-        read_table(spark, data_dir, "statuses"), read_table(spark, data_dir, "feed_notices")
+        scan_table(spark, data_dir, "statuses"), scan_table(spark, data_dir, "feed_notices")
     )
 
 
 def feed_connection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each connection to the feed, a summary of the limit, stall, deletion and scrub notices that it got."""
-    return health.connection_log(read_table(spark, data_dir, "feed_notices"))
+    return health.connection_log(scan_table(spark, data_dir, "feed_notices"))

@@ -10,7 +10,7 @@ from tagtide.operators.tracking import Keywords
 from tagtide.session import parallelism
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
 from tagtide.sources.replay import Replay, daily_slices, even_slices
-from tagtide.sources.tables import SCHEMAS, batch_bytes, read_table, stream_files, table_path
+from tagtide.sources.tables import batch_bytes, read_table, stream_table, table_path
 from tagtide.sources.text_files import read_keyword_files, write_keyword_files
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.runner import StreamOptions, start_sink, start_stream
@@ -51,8 +51,7 @@ class Run:
 
     def stream(self, name: str | None = None) -> DataFrame:
         """An input as a stream, read in place and in no particular order."""
-        name = name or self._inputs[0]
-        return stream_files(self.spark, table_path(self._data_dir, name), SCHEMAS[name])
+        return stream_table(self.spark, self._data_dir, name or self._inputs[0])
 
     def daily_replay(self) -> Replay:
         """An input topic, to be delivered in one batch per day of its log."""

@@ -65,6 +65,8 @@ def unique_language_windows_restart(spark: SparkSession, data_dir: str) -> DataF
     replay.deliver(*replay.slices[: len(replay.slices) // 2])
     run.upserted(counts, LANGUAGE_WINDOW_KEY)
     replay.deliver(*replay.slices)
+    run.upserted(counts, LANGUAGE_WINDOW_KEY)
+    # This last restart finds no new input, and leaves the table as it is.
     return run.upserted(counts, LANGUAGE_WINDOW_KEY)
 
 

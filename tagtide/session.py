@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording where each column was built triples the time to build a plan, and streams build one per batch.
+    # Recording where each column was built slows down building a plan, and streams build one per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,7 +23,15 @@ def build_session(
     Results never depend on the session's time zone, so any other session serves as well.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, as opposed to on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -43,5 +53,5 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have: the shuffle partitions, or the cores if there are more."""
     return max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+        int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
     )

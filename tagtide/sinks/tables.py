@@ -68,13 +68,17 @@ class Table:
         reader = self.spark.read.format(self._file_format).schema(schema)
         return reader.load(folders, basePath=self.path).select(*schema.names)
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether the table has taken a batch of that name."""
+        return self._last_commit(f"{'?' * _DIGITS}-{batch}.*") is not None
+
     def next_commit_number(self) -> int:
         """The number that the next write will get, counting from 0."""
         last = self._last_commit("*")
         return int(last.removeprefix("commit=").partition("-")[0]) + 1 if last else 0
 
     def _commit(self, rows: DataFrame, batch: str | None, effect: str) -> None:
-        if batch and self._last_commit(f"{'?' * _DIGITS}-{batch}.*"):
+        if batch and self.has_batch(batch):
             # A stream saves its state only while its rows are consumed, even if they are not needed.
             rows.write.format("noop").mode("append").save()
             return

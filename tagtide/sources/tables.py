@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tagtide import schemas
+from tagtide import files, schemas
 from tagtide.operators.ranking import current_posts
 from tagtide.operators.tracking import Keywords
 from tagtide.session import parallelism
@@ -19,7 +19,11 @@ SCHEMAS = {
     "account_labels": schemas.ACCOUNT_LABEL,
 }
 
+BATCH_BYTES_SETTING = "spark.tagtide.maxBatchBytes"
+
 _BATCH_BYTES_PER_TASK = 256 * 2**20
+_SPREAD_BYTES_PER_TASK = 2 * 2**20
+_ENOUGH_ROW_GROUPS = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,14 +31,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table, with its declared schema."""
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table with its declared schema, for work that is cheap for each row."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table with its declared schema, in enough partitions to decode its rows in parallel."""
+    return spread(scan_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream, read in place and in no particular order."""
+    path = table_path(data_dir, name)
+    return spread(stream_files(spark, path, SCHEMAS[name]), path)
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statuses, reduced to the newest delivery of each post."""
-    return current_posts(read_table(spark, data_dir, "statuses"))
+    return current_posts(scan_table(spark, data_dir, "statuses"))
 
 
 def read_keywords(spark: SparkSession, data_dir: str) -> Keywords:
@@ -44,14 +59,30 @@ def read_keywords(spark: SparkSession, data_dir: str) -> Keywords:
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored data one batch takes. It grows with the cluster, and bounds what a failure repeats."""
-    return parallelism(spark) * _BATCH_BYTES_PER_TASK
+    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(chosen) if chosen else parallelism(spark) * _BATCH_BYTES_PER_TASK
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: T.StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
-    """A stream of the files below ``path``: those that are there, and those that appear later."""
+    """A stream of the files below ``path``: those that are there, and those that appear later, however old."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark)
-    ).load(path)
+    return reader.load(
+        path, recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d"
+    )
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of the table at ``path``, if it has too few row groups to keep half the cores busy.
+
+    A row group is read by one task, which would also have to decode all its payloads. A large table has row groups
+    enough, and is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    readers = files.row_groups(spark, path, enough=min(cores, _ENOUGH_ROW_GROUPS))
+    if readers >= _ENOUGH_ROW_GROUPS:
+        return rows
+    tasks = min(cores, files.size_in_bytes(spark, path) // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks) if 0 < 2 * readers < tasks else rows

@@ -96,7 +96,7 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
 def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     defaults = (
         _STATE_DEFAULTS
-        | (_MOUNTED_DISK_DEFAULTS if files.is_local(spark, options.checkpoint) else {})
+        | (_MOUNTED_DISK_DEFAULTS if files.is_mounted(spark, options.checkpoint) else {})
     )
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tagtide.functions.columns import named
+from tagtide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +20,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(
                 f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
             )

@@ -6,6 +6,7 @@ Values are drawn from very few choices, so that equal times, repeated keys and e
 import json
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -61,9 +62,13 @@ DAMAGED = [
 
 
 def write(folder, **tables):
-    """Write the given rows as the tables of a data folder. Tables that are not given are empty."""
+    """Write the given rows as the tables of a data folder. Each has three files, and those not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(folder, name))
+        path = Path(table_path(folder, name))
+        path.mkdir()
+        rows = tables.get(name, [])
+        for part in range(3):
+            pq.write_table(arrow_table(rows[part::3], schema), path / f"part-{part}.parquet")
     return str(folder)
 
 

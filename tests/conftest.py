@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from tagtide.session import build_session
+from tagtide import files
+from tagtide.session import build_session, temporary_settings
+from tagtide.sources.tables import BATCH_BYTES_SETTING, table_path
 from tagtide.streaming.runner import StreamOptions
 from tests import awkward_tables
 
@@ -48,8 +50,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dir(request, spark):
+    """Either set of tables. The awkward ones reach a stream in several batches, with their rows in no order."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    half_a_topic = files.size_in_bytes(spark, table_path(folder, "json_messages")) // 2
+    settings = {BATCH_BYTES_SETTING: str(half_a_topic)} if request.param == "awkward" else {}
+    with temporary_settings(spark, settings):
+        yield folder
 
 
 @pytest.fixture

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import random
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.jobs import windowed
 from tagtide.operators.decoding import usable_records
 from tagtide.operators.skew import skew_join
 from tagtide.plans import dashboard
+from tagtide.schemas import MESSAGE
 from tagtide.session import temporary_settings
-from tagtide.sources.tables import read_keywords, read_posts, read_table
-from tests.helpers import physical_plan
+from tagtide.sources.tables import read_keywords, read_posts, read_table, table_path
+from tests.helpers import arrow_table, at, physical_plan
 
 
 def test_three_filters_share_one_parse_of_only_the_needed_fields(spark, sample_dir):
@@ -57,6 +62,22 @@ def test_a_report_reads_only_its_own_columns_and_nested_fields(spark, sample_dir
     )
 
 
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (64, False)])
+def test_only_a_table_with_few_row_groups_is_spread_over_the_cores(
+    spark, tmp_path, row_groups, shuffled
+):
+    noise = random.Random(1)
+    rows = [(0, offset, at(), noise.randbytes(2**17)) for offset in range(64)]
+    path = table_path(tmp_path, "json_messages")
+    pq.write_table(arrow_table(rows, MESSAGE), path, row_group_size=len(rows) // row_groups)
+    table = read_table(spark, str(tmp_path), "json_messages")
+    assert (
+        ("Exchange" in physical_plan(table))
+        == (shuffled and spark.sparkContext.defaultParallelism > 2)
+    )
+    assert table.count() == len(rows)
+
+
 def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark):
     rows = spark.range(200_000, numPartitions=16).select(
         F.expr("if(id % 2 = 0, 0, id % 1000)").alias("key"), F.xxhash64("id")
