@@ -30,8 +30,9 @@ def segment(points: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
-    k_means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02)
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    # Unlike the default solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, solver="row", seed=seed, maxIter=50, tol=0.02).fit(vectors)
+    return model.transform(vectors).select(*points.columns, F.col("prediction").alias("segment"))
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.models import (
+    author_segments,
     bots,
     post_keywords,
     retweets,
@@ -210,6 +211,23 @@ def test_authors_are_placed_by_their_last_valid_profile(spark, data_dir):
     assert_same_rows(rows_of(result.drop("segment")), select(data_dir, "current_posts", query))
 
 
+@pytest.mark.parametrize("places", [[1.0], [1.0, 1.0, 5.0]])
+def test_fewer_distinct_authors_than_segments(spark, places):
+    schema = ", ".join(f"{name} double" for name in author_segments.COORDINATES)
+    segmented = author_segments.segment(frame(spark, [(place,) * 4 for place in places], schema))
+    centres = rows_of(author_segments.segment_centres(segmented), "log_followers", "authors")
+    assert dict(centres) == Counter(places)
+
+
+def test_a_single_keyword_in_training_is_always_predicted(spark, awkward_dir):
+    texts = frame(spark, [(1, "#tide"), (2, "kelp"), (5, "#reef")], "status_id bigint, text string")
+    posts = post_keywords.examples(texts, read_keywords(spark, awkward_dir))
+    assert (
+        values_of(post_keywords.score(post_keywords.train(posts), posts), "predicted")
+        == ["tide"] * 3
+    )
+
+
 def tag_uses(data_dir):
     """Each use of a tag by an author, before the last day and on it."""
     query = (
