@@ -30,10 +30,13 @@ def row_groups(spark: SparkSession, path: str, enough: int) -> int:
     statuses, count = file_system.listFiles(location, True), 0
     while count < enough and statuses.hasNext():
         status = statuses.next()
-        if status.getPath().getName().endswith(".parquet"):
+        name = status.getPath().getName()
+        if name.endswith(".parquet"):
             file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
             with closing(parquet.ParquetFileReader.open(file)) as reader:
                 count += reader.getRowGroups().size()
+        elif not name.startswith(("_", ".")):
+            count += 1
     return count
 
 

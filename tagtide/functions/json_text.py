@@ -1,6 +1,7 @@
 """Strict reading of JSON text."""
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,24 +34,29 @@ def parse_json(text: Column, data_type: T.DataType) -> Column:
 
     def parse_as(element: T.DataType) -> Column:
         schema = struct(**{_SEAL: T.MapType(STRING, T.ArrayType(element))}, error=STRING)
-        return F.array(F.from_json(envelope, schema, _STANDARD_JSON))
+        return F.from_json(envelope, schema, _STANDARD_JSON)
 
-    def is_intact(parsed: Column) -> Column:
-        is_sealed = F.map_keys(parsed[_SEAL]) == F.lit(["body", _SEAL])
-        return parsed["error"].isNull() & is_sealed & (F.size(parsed[_SEAL]["body"]) == 1)
+    def is_one_value(typed: Column) -> Column:
+        return _is_intact(typed) | _kept_if(parse_as(STRING), _is_intact).isNotNull()
 
-    accepted = F.filter(
-        parse_as(data_type), lambda typed: is_intact(typed) | F.exists(parse_as(STRING), is_intact)
-    )
-    return F.get(F.get(accepted, 0)[_SEAL]["body"], 0)
+    return F.get(_kept_if(parse_as(data_type), is_one_value)[_SEAL]["body"], 0)
 
 
 def parse_json_objects(text: Column, schema: T.StructType) -> Column:
     """The objects in a text that is one JSON object or an array of them. Any other text gives one null."""
-    array = F.array(parse_json(text, T.ArrayType(schema)))
-    all_objects = F.get(
-        F.filter(array, lambda items: F.forall(items, lambda item: item.isNotNull())), 0
-    )
-    return F.coalesce(
-        F.when(text.rlike(r"\A\s*\["), all_objects), F.array(parse_json(text, schema))
-    )
+
+    def has_only_objects(items: Column) -> Column:
+        return F.forall(items, lambda item: item.isNotNull())
+
+    several = _kept_if(parse_json(text, T.ArrayType(schema)), has_only_objects)
+    return F.coalesce(F.when(text.rlike(r"\A\s*\["), several), F.array(parse_json(text, schema)))
+
+
+def _is_intact(envelope: Column) -> Column:
+    is_sealed = F.map_keys(envelope[_SEAL]) == F.lit(["body", _SEAL])
+    return envelope["error"].isNull() & is_sealed & (F.size(envelope[_SEAL]["body"]) == 1)
+
+
+def _kept_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """The value if it meets the condition, and else null. Unlike ``when``, this evaluates the value only once."""
+    return F.get(F.filter(F.array(value), condition), 0)

@@ -34,9 +34,8 @@ def write_field(value: Column, data_type: T.DataType) -> Column:
 
 def leading_id(payload: ColumnOrName) -> Column:
     """A record's post id. It comes first, so it can be read even where a stray delimiter shifts the rest."""
-    return read_field(
-        F.substring_index(as_column(payload).cast("string"), RECORD_DELIMITER, 1), LONG
-    )
+    first_field = F.substring_index(as_column(payload).cast("string"), RECORD_DELIMITER, 1)
+    return read_field(first_field, LONG)
 
 
 def format_geo_location(geo: ColumnOrName) -> Column:

@@ -35,9 +35,8 @@ _FEED_DATE = (
 def event_time(epoch_millis: ColumnOrName) -> Column:
     """Epoch milliseconds given as text, cut to whole seconds. Null unless the text is 1 to 13 digits."""
     text = as_column(epoch_millis)
-    return F.when(
-        text.rlike(r"\A\d{1,13}\z"), F.timestamp_seconds(quotient(text.try_cast("bigint"), 1000))
-    )
+    seconds = quotient(text.try_cast("bigint"), 1000)
+    return F.when(text.rlike(r"\A\d{1,13}\z"), F.timestamp_seconds(seconds))
 
 
 def parse_feed_date(text: ColumnOrName) -> Column:
@@ -45,12 +44,10 @@ def parse_feed_date(text: ColumnOrName) -> Column:
     text = as_column(text)
     zone = F.split_part(text, F.lit(" "), F.lit(5))
     offsets = F.create_map(*(F.lit(part) for entry in ZONE_OFFSETS.items() for part in entry))
-    with_offset = F.concat(
-        F.substring(text, 5, 16), F.coalesce(offsets[zone], zone), F.substring(text, -5, 5)
-    )
-    return F.when(
-        text.rlike(_FEED_DATE), F.try_to_timestamp(with_offset, F.lit("MMM dd HH:mm:ss Z yyyy"))
-    )
+    day_and_time, year = F.substring(text, 5, 15), F.substring(text, -4, 4)
+    normalized = F.concat_ws(" ", day_and_time, F.coalesce(offsets[zone], zone), year)
+    instant = F.try_to_timestamp(normalized, F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.when(text.rlike(_FEED_DATE), instant)
 
 
 def format_utc(instant: ColumnOrName, pattern: str) -> Column:

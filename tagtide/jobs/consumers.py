@@ -40,10 +40,8 @@ def texts_with_phrase(messages: DataFrame, phrase: str = WATCHED_PHRASE) -> Data
 
 def followers_above(messages: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """The ``followers_count`` of each post whose author has more than ``threshold`` followers."""
-    return project(
-        filter_greater(decode_posts(messages, "user.followers_count"), FOLLOWERS, threshold),
-        FOLLOWERS,
-    )
+    posts = decode_posts(messages, "user.followers_count")
+    return project(filter_greater(posts, FOLLOWERS, threshold), FOLLOWERS)
 
 
 def messages_per_language(messages: DataFrame) -> DataFrame:
@@ -63,24 +61,22 @@ def follower_extremes(messages: DataFrame) -> DataFrame:
 
 def unique_posts(messages: DataFrame) -> DataFrame:
     """One message for each post id, however far apart its copies arrive."""
-    posts = decode_timed_posts(messages, "id", "text", "user.id").where(
-        F.col("post.id").isNotNull()
-    )
-    columns = (
-        "post.id",
-        *MESSAGE_KEY,
-        "event_time",
-        F.col("post.user.id").alias("user_id"),
-        "post.text",
+    user_id = F.col("post.user.id").alias("user_id")
+    return (
+        decode_timed_posts(messages, "id", "text", "user.id")
+        .select("post.id", *MESSAGE_KEY, "event_time", user_id, "post.text")
+        .dropna(subset=["id"])
+        .transform(deduplicate, ["id"])
     )
-    return deduplicate(posts.select(*columns), ["id"])
 
 
 def recent_unique_posts(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """One message for each post id and event time, in bounded state. Messages behind the watermark are lost."""
-    posts = decode_timed_posts(messages, "id", "text").select("post.id", "event_time", "post.text")
-    return deduplicate_recent(
-        posts.dropna(subset=["id", "event_time"]), ["id"], "event_time", watermark
+    return (
+        decode_timed_posts(messages, "id", "text")
+        .select("post.id", "event_time", "post.text")
+        .dropna(subset=["id", "event_time"])
+        .transform(deduplicate_recent, ["id"], "event_time", watermark)
     )
 
 

@@ -30,22 +30,18 @@ def publish_raw_posts(
     def write(posts: DataFrame, batch: str) -> None:
         topic.publish(keywords.track(posts, "post.text").select("payload"), batch)
 
-    return start_stream(
-        decode_posts(lines.select(*named(payload="line_text")), "text"), write, options
-    )
+    payloads = lines.select(F.col("line_text").alias("payload"))
+    return start_stream(decode_posts(payloads, "text"), write, options)
 
 
 def publish_posts(
     statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions
 ) -> StreamingQuery:
     """Publish each status that has a tracked tag as a JSON post."""
+    message = named(logged_at="received_at", payload=F.to_json(status_as_post()))
 
     def write(rows: DataFrame, batch: str) -> None:
-        tracked = keywords.track(rows, "text")
-        topic.publish(
-            tracked.select(*named(logged_at="received_at", payload=F.to_json(status_as_post()))),
-            batch,
-        )
+        topic.publish(keywords.track(rows, "text").select(*message), batch)
 
     return start_stream(statuses, write, options)
 
@@ -54,12 +50,10 @@ def publish_records(
     statuses: DataFrame, keywords: Keywords, topic: Topic, options: StreamOptions
 ) -> StreamingQuery:
     """Publish each status that has a tracked tag as a delimited record."""
+    message = named(logged_at="received_at", payload=record_payload())
 
     def write(rows: DataFrame, batch: str) -> None:
-        records = statuses_as_records(keywords.track(rows, "text"))
-        topic.publish(
-            records.select(*named(logged_at="received_at", payload=record_payload())), batch
-        )
+        topic.publish(statuses_as_records(keywords.track(rows, "text")).select(*message), batch)
 
     return start_stream(statuses, write, options)
 
@@ -93,11 +87,10 @@ def migrate_records(
     messages: DataFrame, topic: Topic, quarantine: Quarantine, options: StreamOptions
 ) -> StreamingQuery:
     """Publish each usable record of the delimited topic as a JSON post, so that JSON consumers can read it."""
+    payload = F.to_json(record_as_post()).alias("payload")
 
     def write(rows: DataFrame, batch: str) -> None:
         records = quarantine.screen(decode_records(rows), "rejection", batch)
-        topic.publish(
-            records.select("logged_at", F.to_json(record_as_post()).alias("payload")), batch
-        )
+        topic.publish(records.select("logged_at", payload), batch)
 
     return start_stream(messages, write, options)

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import named
 from tagtide.functions.text import client_name
 from tagtide.functions.times import shift
 from tagtide.jobs.consumers import (
@@ -34,6 +33,9 @@ from tagtide.workspace import materialize
 LANGUAGE_WINDOW = "window_start timestamp, window_end timestamp, lang string, count bigint"
 LANGUAGE_WINDOW_KEY = ("window_start", "lang")
 
+# 2**12 registers give a standard error of 1.6% in 4 KB.
+_AUTHOR_SKETCH_BITS = 12
+
 
 def language_windows(
     messages: DataFrame,
@@ -50,11 +52,12 @@ def language_windows(
 
 def unique_language_windows(messages: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Posts per window and user language. Messages equal in id, time and language are one post."""
-    posts = decode_timed_posts(messages, "id", "user.lang").select(
-        "post.id", "event_time", LANGUAGE
-    )
-    return window_counts(
-        deduplicate(posts.dropna(subset=["id", "event_time"]), posts.columns), ["lang"], windows
+    return (
+        decode_timed_posts(messages, "id", "user.lang")
+        .select("post.id", "event_time", LANGUAGE)
+        .dropna(subset=["id", "event_time"])
+        .transform(deduplicate, ["id", "event_time", "lang"])
+        .transform(window_counts, ["lang"], windows)
     )
 
 
@@ -62,21 +65,17 @@ def author_windows(
     messages: DataFrame, windows: Windows = SLIDING, watermark: str | None = None
 ) -> DataFrame:
     """Messages and estimated distinct authors per window and user language, in at most 4 KB of state each."""
-    posts = decode_timed_posts(messages, "user.id", "user.lang").select(
-        "event_time", LANGUAGE, "post.user.id"
-    )
-    approx_authors = F.hll_sketch_estimate(F.hll_sketch_agg("id", 12))
-    return window_counts(posts, ["lang"], windows, watermark, approx_authors=approx_authors)
+    posts = decode_timed_posts(messages, "user.id", "user.lang")
+    approx_authors = F.hll_sketch_estimate(F.hll_sketch_agg("post.user.id", _AUTHOR_SKETCH_BITS))
+    return window_counts(posts, [LANGUAGE], windows, watermark, approx_authors=approx_authors)
 
 
 def client_windows(
     messages: DataFrame, windows: Windows = HOURLY, watermark: str | None = None
 ) -> DataFrame:
     """Messages per window and posting app."""
-    posts = decode_timed_posts(messages, "source").select(
-        "event_time", client_name("post.source").alias("client")
-    )
-    return window_counts(posts, ["client"], windows, watermark)
+    posts = decode_timed_posts(messages, "source").withColumn("client", client_name("post.source"))
+    return window_counts(posts.select("event_time", "client"), ["client"], windows, watermark)
 
 
 def keyword_windows(
@@ -86,10 +85,8 @@ def keyword_windows(
     watermark: str | None = None,
 ) -> DataFrame:
     """Messages per window and tracked keyword. A message counts once for each keyword among its tags."""
-    uses = keywords.per_keyword(
-        decode_timed_posts(messages, "text").select("event_time", "post.text"), "text"
-    )
-    return window_counts(uses.drop("text"), ["keyword"], windows, watermark)
+    uses = keywords.per_keyword(decode_timed_posts(messages, "text"), "post.text")
+    return window_counts(uses.select("event_time", "keyword"), ["keyword"], windows, watermark)
 
 
 def influential_windows(
@@ -101,9 +98,8 @@ def influential_windows(
 ) -> DataFrame:
     """Per window, how often well-followed accounts of a language mention a phrase, and how many they reach."""
     posts = (
-        decode_timed_posts(
-            may_mention(messages, phrase), "text", "user.lang", "user.followers_count"
-        )
+        may_mention(messages, phrase)
+        .transform(decode_timed_posts, "text", "user.lang", "user.followers_count")
         .transform(filter_contains, LANGUAGE, language)
         .transform(filter_contains, "post.text", phrase)
         .transform(filter_greater, FOLLOWERS, threshold)
@@ -121,25 +117,24 @@ def recount_language_windows(
     messages: DataFrame, grace: timedelta = timedelta(minutes=7), windows: Windows = SLIDING
 ) -> DataFrame:
     """Count stored messages twice per window and language: those in by ``grace`` after its end, and all."""
-    posts = decode_timed_posts(messages, "user.lang").select(
-        windows.of("event_time"), LANGUAGE, "logged_at"
-    )
-    counts = named(
-        provisional_count=F.count_if(F.col("logged_at") < shift("window.end", grace)),
-        final_count=F.count("*"),
-        last_arrival=F.max("logged_at"),
+    return (
+        decode_timed_posts(messages, "user.lang")
+        .select(windows.of("event_time"), LANGUAGE, "logged_at")
+        .groupBy("window", "lang")
+        .agg(
+            F.count_if(F.col("logged_at") < shift("window.end", grace)).alias("provisional_count"),
+            F.count("*").alias("final_count"),
+            F.max("logged_at").alias("last_arrival"),
+        )
+        .transform(flatten_window)
     )
-    return flatten_window(posts.groupBy("window", "lang").agg(*counts))
 
 
 def correct_language_windows(messages: DataFrame, table: KeyedTable) -> DataFrame:
     """Store the provisional counts in ``table``, upsert those that late messages changed, and return these."""
     recount = materialize(recount_language_windows(messages))
-    table.upsert(
-        recount.where(F.col("provisional_count") > 0).withColumn(
-            "count", F.col("provisional_count")
-        )
-    )
+    provisional = recount.where(F.col("provisional_count") > 0)
+    table.upsert(provisional.withColumn("count", F.col("provisional_count")))
     corrections = recount.where(F.col("provisional_count") != F.col("final_count"))
     table.upsert(corrections.withColumn("count", F.col("final_count")))
     return corrections

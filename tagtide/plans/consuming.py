@@ -8,6 +8,7 @@ from tagtide.operators.skew import frequent_values
 from tagtide.plans.run import Run
 from tagtide.sinks.tables import Table
 from tagtide.sources.replay import play, stepwise
+from tagtide.sources.tables import scan_table
 from tagtide.streaming.runner import start_stream
 
 
@@ -33,9 +34,8 @@ def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of messages per user language, numbered from the commonest."""
     run = Run(spark, data_dir, "count_by_language")
     languages = run.completed(consumers.messages_per_language(run.stream()))
-    return languages.withColumn(
-        "sort_position", F.row_number().over(Window.orderBy(F.desc("count"), "lang"))
-    )
+    commonest_first = Window.orderBy(F.desc("count"), "lang")
+    return languages.withColumn("sort_position", F.row_number().over(commonest_first))
 
 
 def count_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +53,8 @@ def followers_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the JSON topic and of the delimited topic, united in one stream."""
     run = Run(spark, data_dir, "union_topic_streams", ["json_messages", "delimited_messages"])
-    return run.appended(
-        consumers.posts_of_both_formats(
-            run.stream("json_messages"), run.stream("delimited_messages")
-        )
-    )
+    streams = run.stream("json_messages"), run.stream("delimited_messages")
+    return run.appended(consumers.posts_of_both_formats(*streams))
 
 
 def deduplicate_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +79,8 @@ def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The watermark is measured from the stored feed so that it loses no pair, and so are the posts to salt.
     """
     run = Run(spark, data_dir, "join_replies_stream", ["statuses"])
-    statuses = run.table().select(
-        "status_id", "user_id", "in_reply_to_status_id", "created_at", "received_at"
-    )
+    columns = ("status_id", "user_id", "in_reply_to_status_id", "created_at", "received_at")
+    statuses = scan_table(spark, data_dir, "statuses").select(*columns)
     (replay,) = run.ordered_replays("received_at", statuses)
     pairs = pairing.reply_pairs(
         replay.stream(),

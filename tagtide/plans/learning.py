@@ -21,9 +21,8 @@ from tagtide.workspace import materialize, new_folder
 def classify_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's chance of being a bot, learned from the accounts that have a label."""
     folder = ModelFolder(spark, new_folder(spark, "classify_automated_accounts"))
-    accounts = materialize(
-        bots.examples(read_posts(spark, data_dir), read_table(spark, data_dir, "account_labels"))
-    )
+    labels = read_table(spark, data_dir, "account_labels")
+    accounts = materialize(bots.examples(read_posts(spark, data_dir), labels))
     folder.save(bots.train(accounts))
     scored = materialize(bots.score(folder.load(), accounts))
     folder.report(bots.quality(scored))
@@ -38,9 +37,8 @@ def predict_post_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = Table(spark, run.path("posts"), examples.schema)
     posts.append(examples)
     folder.save(post_keywords.train(posts.read()))
-    scored = run.appended(
-        post_keywords.score(folder.load(), stream_files(spark, posts.path, posts.schema))
-    )
+    arriving = stream_files(spark, posts.path, posts.schema)
+    scored = run.appended(post_keywords.score(folder.load(), arriving))
     folder.report(post_keywords.quality(scored))
     return scored
 
@@ -63,12 +61,10 @@ def forecast_language_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's place in one of six segments by audience and activity. The segments' centres are stored."""
-    segmented = author_segments.segment(
-        materialize(author_segments.author_points(read_posts(spark, data_dir)))
-    )
-    author_segments.segment_centres(segmented).write.parquet(
-        f"{new_folder(spark, 'cluster_authors')}/centres"
-    )
+    folder = new_folder(spark, "cluster_authors")
+    points = materialize(author_segments.author_points(read_posts(spark, data_dir)))
+    segmented = author_segments.segment(points)
+    author_segments.segment_centres(segmented).write.parquet(f"{folder}/centres")
     return segmented
 
 

@@ -22,18 +22,16 @@ def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "scan_json_files", ["feed_lines"])
     write_capture_files(run.table(), run.path("captures"))
     user = named(user_id="user.id", user_lang="user.lang", followers_count="user.followers_count")
-    return read_captured_posts(spark, run.path("captures")).select(
-        "id", "created_at", "timestamp_ms", "text", "source", *user
-    )
+    posts = read_captured_posts(spark, run.path("captures"))
+    return posts.select("id", "created_at", "timestamp_ms", "text", "source", *user)
 
 
 def publish_tracked_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic that the captured posts with a tracked hashtag are published to, as raw JSON."""
     run = Run(spark, data_dir, "publish_tracked_json", ["feed_lines"])
     topic = run.new_topic()
-    producers.publish_raw_posts(
-        run.stream(), run.keyword_files(), topic, run.options()
-    ).awaitTermination()
+    query = producers.publish_raw_posts(run.stream(), run.keyword_files(), topic, run.options())
+    query.awaitTermination()
     return with_payload_text(decode_posts(topic.read(), "id")).select("post.id", "payload")
 
 
@@ -41,21 +39,18 @@ def publish_tracked_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic that the statuses with a tracked hashtag are published to, as delimited records."""
     run = Run(spark, data_dir, "publish_tracked_delimited", ["statuses"])
     topic = run.new_topic()
-    producers.publish_records(
-        run.stream(), run.keyword_files(), topic, run.options()
-    ).awaitTermination()
-    return with_payload_text(topic.read()).select(
-        leading_id("payload").alias("tweet_id"), "payload"
-    )
+    query = producers.publish_records(run.stream(), run.keyword_files(), topic, run.options())
+    query.awaitTermination()
+    published = with_payload_text(topic.read())
+    return published.select(leading_id("payload").alias("tweet_id"), "payload")
 
 
 def route_by_keyword_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of one topic per keyword file, all filled from one pass over the statuses."""
     run = Run(spark, data_dir, "route_by_keyword_file", ["statuses"])
     topics = run.new_topic("topics")
-    producers.route_posts(
-        run.stream(), run.keyword_files(), topics, run.options()
-    ).awaitTermination()
+    query = producers.route_posts(run.stream(), run.keyword_files(), topics, run.options())
+    query.awaitTermination()
     routed = named(
         file_name="post.route.file_name",
         status_id="post.id",
@@ -69,9 +64,8 @@ def migrate_delimited_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of the delimited topic, published as JSON posts and decoded again."""
     run = Run(spark, data_dir, "migrate_delimited_to_json", ["delimited_messages"])
     topic = run.new_topic()
-    producers.migrate_records(
-        run.stream(), topic, run.quarantine(), run.options()
-    ).awaitTermination()
+    query = producers.migrate_records(run.stream(), topic, run.quarantine(), run.options())
+    query.awaitTermination()
     user = named(user_id="user.id", user_name="user.name", user_description="user.description")
     posts = decode_posts(topic.read()).select("post.*")
     return posts.select("id", "created_at", "timestamp_ms", "text", *user, "user.followers_count")

@@ -17,6 +17,9 @@ from tagtide.functions.times import DAY, period_number, quotient
 from tagtide.streaming.runner import StreamOptions
 from tagtide.workspace import new_folder
 
+# A table that is sorted by time gives each slice few files. Small row groups let many tasks share them.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def daily_slices(time: str) -> Column:
     """One slice for each UTC date."""
@@ -44,7 +47,8 @@ class Replay:
         folder = new_folder(self._spark, "replay")
         self._waiting = f"{folder}/waiting"
         self.inbox = f"{folder}/inbox"
-        rows.withColumn("slice", slice_number).write.partitionBy("slice").parquet(self._waiting)
+        writer = rows.withColumn("slice", slice_number).write.partitionBy("slice")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
         names = files.names_descending(self._spark, f"{self._waiting}/slice=*")
         self.slices = sorted(int(name.removeprefix("slice=")) for name in names)

@@ -19,9 +19,8 @@ _NAME_PREFIX = "file-"
 def write_keyword_files(lines: DataFrame, folder: str) -> None:
     """Write rows of ``file_name``, ``line_no`` and ``line_text`` as text, in one subfolder per file name."""
     listed = lines.withColumn("list", F.concat(F.lit(_NAME_PREFIX), F.url_encode("file_name")))
-    listed.sortWithinPartitions("list", "line_no").select("list", "line_text").write.partitionBy(
-        "list"
-    ).text(folder)
+    in_order = listed.sortWithinPartitions("list", "line_no")
+    in_order.select("list", "line_text").write.partitionBy("list").text(folder)
 
 
 def read_keyword_files(spark: SparkSession, paths: Sequence[str]) -> Keywords:
@@ -55,6 +54,5 @@ def read_captured_posts(
     is not one object gives a row of nulls, so that damage to a capture shows in its counts.
     """
     lines = read_capture_lines(spark, path, streaming).where(F.col("line_text").rlike(r"[^ \t]"))
-    return lines.select(
-        F.explode(parse_json_objects(F.col("line_text"), schema)).alias("post")
-    ).select("post.*")
+    posts = parse_json_objects(F.col("line_text"), schema)
+    return lines.select(F.explode(posts).alias("post")).select("post.*")

@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tagtide import files
 from tagtide.functions.columns import named
@@ -91,11 +92,10 @@ class FolderTopic:
         columns = {
             "partition_id": F.spark_partition_id().cast("bigint"),
             "log_offset": row_number + (table.next_commit_number() << _ROW_NUMBER_BITS),
-            "logged_at": F.col("logged_at")
-            if "logged_at" in rows.columns
-            else F.current_timestamp(),
             "payload": F.col("payload").cast("binary"),
         }
+        if "logged_at" not in rows.columns:
+            columns["logged_at"] = F.current_timestamp()
         table.append(rows.withColumns(columns), batch)
 
     def subtopic(self, name: str) -> "FolderTopic":
@@ -107,9 +107,8 @@ class FolderTopic:
             return start
         offset = F.max("log_offset") + 1
         if isinstance(start, datetime):
-            offset = F.coalesce(
-                F.min(F.when(F.col("logged_at") >= start, F.col("log_offset"))), offset
-            )
+            if_recent = F.when(F.col("logged_at") >= start, F.col("log_offset"))
+            offset = F.coalesce(F.min(if_recent), offset)
         elif start != LATEST:
             raise ValueError(f"unknown start position: {start!r}")
         return self.read().groupBy("partition_id").agg(offset.alias("next_offset"))
@@ -142,13 +141,11 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return self._as_messages(
-            self.spark.read.format(self.FORMAT).options(**self.read_options(EARLIEST)).load()
-        )
+        return self._load(self.spark.read, EARLIEST)
 
     def read_stream(self, start: Start = EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The messages from ``start`` on. The connector pins the start in the checkpoint by itself."""
-        return self._stream(self.read_options(start))
+        return self._load(self.spark.readStream, start)
 
     def read_streams(
         self, count: int, start: Start = EARLIEST, checkpoint: str | None = None
@@ -157,21 +154,15 @@ class KafkaTopic:
         if count == 1:
             return [self.read_stream(start)]
         if not self.partitions:
-            raise ValueError(
-                "reading a Kafka topic as several streams needs its number of partitions"
-            )
-        shares = [
-            range(number, self.partitions, count) for number in range(min(count, self.partitions))
-        ]
-        return [self._stream(self.read_options(start, share)) for share in shares]
+            raise ValueError("several streams of a Kafka topic need its number of partitions")
+        shares = (range(number, self.partitions, count) for number in range(count))
+        return [self._load(self.spark.readStream, start, share) for share in shares if share]
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish each row's ``payload``. Rows with a ``topic`` column go to ``<name>.<topic>``."""
-        topic = (
-            F.concat(F.lit(f"{self.name}."), "topic")
-            if "topic" in rows.columns
-            else F.lit(self.name)
-        )
+        topic = F.lit(self.name)
+        if "topic" in rows.columns:
+            topic = F.concat_ws(".", topic, "topic")
         messages = rows.select(*named(topic=topic, value=F.col("payload").cast("binary")))
         messages.write.format(self.FORMAT).options(**self.write_options()).mode("append").save()
 
@@ -188,9 +179,8 @@ class KafkaTopic:
             options["startingTimestamp"] = str(int(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = LATEST
         elif isinstance(start, DataFrame):
-            options["startingOffsets"] = json.dumps(
-                {self.name: self._stored_offsets(start, partitions)}
-            )
+            offsets = self._stored_offsets(start, partitions)
+            options["startingOffsets"] = json.dumps({self.name: offsets})
         else:
             options["startingOffsets"] = start
         return options
@@ -201,11 +191,9 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "kafka.batch.size": self.batch_size,
             "kafka.linger.ms": self.linger_ms,
+            **self.options,
         }
-        return (
-            {key: str(value) for key, value in options.items() if value is not None}
-            | dict(self.options)
-        )
+        return {key: str(value) for key, value in options.items() if value is not None}
 
     def _stored_offsets(self, offsets: DataFrame, partitions: range | None) -> dict[int, int]:
         """One offset for each partition that is read. The connector takes -2 for a partition's beginning."""
@@ -213,18 +201,16 @@ class KafkaTopic:
         wanted = partitions or range(self.partitions or max(stored, default=0) + 1)
         return {partition: stored.get(partition, -2) for partition in wanted}
 
-    def _stream(self, options: dict[str, str]) -> DataFrame:
-        return self._as_messages(
-            self.spark.readStream.format(self.FORMAT).options(**options).load()
-        )
-
-    @staticmethod
-    def _as_messages(records: DataFrame) -> DataFrame:
-        partition = F.col("partition").cast("bigint")
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        start: Start,
+        partitions: range | None = None,
+    ) -> DataFrame:
+        records = reader.format(self.FORMAT).options(**self.read_options(start, partitions)).load()
         return records.select(
-            *named(
-                partition_id=partition, log_offset="offset", logged_at="timestamp", payload="value"
-            )
+            F.col("partition").cast("bigint").alias("partition_id"),
+            *named(log_offset="offset", logged_at="timestamp", payload="value"),
         )
 
 
