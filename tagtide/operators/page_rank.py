@@ -14,6 +14,9 @@ from tagtide.functions.columns import named
 from tagtide.operators.skew import skew_join
 from tagtide.workspace import materialize, materialize_and_measure
 
+# Any base gives the same scores once they are scaled to sum to 1.
+_BASE = 1.0
+
 _STEPS_PER_PASS = 6
 _PASSES_PER_EXTRAPOLATION = 3
 
@@ -30,15 +33,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     links = materialize(_links(edges, nodes, damping))
 
-    scores = nodes.withColumn("score", F.lit(1.0))
-    base = 1 - damping
+    scores = nodes.withColumn("score", F.lit(_BASE / (1 - damping)))
     for number in count(1):
         scores = scores.select("node", "score", F.col("score").alias("at_start"))
         for _ in range(_STEPS_PER_PASS):
-            scores = _step(links, scores, base)
+            scores = _step(links, scores)
 
         # The last step reveals the bases of the scores before it, so those are the ones to check and return.
-        own_base = F.col("previous") - F.col("score") + base
+        own_base = F.col("previous") - F.col("score") + _BASE
         scores, figures = materialize_and_measure(
             scores,
             settled=F.max(own_base) <= F.min(own_base) * (1 + tolerance),
@@ -47,9 +49,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         )
         if figures["settled"] or figures["total"] is None:
             break
-        base = figures["mean_base"]
         if number % _PASSES_PER_EXTRAPOLATION == 0:
             scores = _extrapolate(scores, damping)
+        scores = scores.withColumn("score", F.col("score") * _BASE / figures["mean_base"])
 
     ranks = scores.select("node", (F.col("previous") / F.lit(figures["total"])).alias("score"))
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))
@@ -70,14 +72,14 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _step(links: DataFrame, scores: DataFrame, base: float) -> DataFrame:
+def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
     """Pass the scores along the links once. Each node keeps its ``previous`` score and that ``at_start``."""
     is_own = F.col("source") == F.col("target")
     return (
         skew_join(links, scores.withColumnRenamed("node", "source"), ["source"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (F.sum(F.col("share") * F.col("score")) + base).alias("score"),
+            (F.sum(F.col("share") * F.col("score")) + _BASE).alias("score"),
             F.max(F.when(is_own, F.col("score"))).alias("previous"),
             F.max(F.when(is_own, F.col("at_start"))).alias("at_start"),
         )
