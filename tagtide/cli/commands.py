@@ -164,7 +164,7 @@ def tail(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep a table of a JSON topic's batch quality, or of what it takes to find the topic's silences."""
+    """Keep a table of a JSON topic's batch quality, or of its silences."""
     return start_stream(
         _messages(spark, args), WATCHERS[args.subject](spark, args.output).write, _options(args)
     )

@@ -51,9 +51,9 @@ class TopicArchive:
             .when(F.col("post.id").isNull(), "no_id")
             .when(F.col("event_time").isNull(), "no_event_time")
         )
-        posts = self.quarantine.screen(decode_timed_posts(messages), reason, batch)
         event_day = utc_date("event_time").alias("event_day")
-        self.posts.append(posts.select("post.*", *LOG_ORDER, "event_time", event_day), batch)
+        with self.quarantine.screen(decode_timed_posts(messages), reason, batch) as posts:
+            self.posts.append(posts.select("post.*", *LOG_ORDER, "event_time", event_day), batch)
 
     def outcomes(self) -> DataFrame:
         """What became of each message: ``archived``, or the reason for its quarantine."""

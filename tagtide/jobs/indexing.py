@@ -9,7 +9,7 @@ from tagtide.functions.columns import named
 from tagtide.functions.records import leading_id
 from tagtide.functions.text import text_tags
 from tagtide.functions.times import parse_feed_date
-from tagtide.operators.decoding import decode_records, decode_timed_posts
+from tagtide.operators.decoding import decode_records, decode_timed_posts, usable_records
 from tagtide.schemas import (
     INDEXED_POST,
     LONG,
@@ -95,8 +95,8 @@ def index_records(
     """Index the delimited topic, one document per post."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        records = quarantine.screen(decode_records(rows), "rejection", batch)
-        index.upsert(record_documents(records), batch)
+        with quarantine.screen(decode_records(rows), "rejection", batch) as records:
+            index.upsert(record_documents(records), batch)
 
     return start_stream(messages, write, options)
 
@@ -108,8 +108,8 @@ def index_posts(
     reason = F.when(F.col("post").isNull(), "malformed").when(F.col("post.id").isNull(), "no_id")
 
     def write(rows: DataFrame, batch: str) -> None:
-        posts = quarantine.screen(decode_timed_posts(rows), reason, batch)
-        index.upsert(post_documents(posts), batch)
+        with quarantine.screen(decode_timed_posts(rows), reason, batch) as posts:
+            index.upsert(post_documents(posts), batch)
 
     return start_stream(messages, write, options)
 
@@ -146,8 +146,8 @@ def merge_into_index_table(
     The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one.
     Merging the same messages again therefore leaves the documents as they are.
     """
-    records = quarantine.screen(decode_records(messages), "rejection", batch)
-    incoming = _as_index_rows(records).withColumn("incoming", F.lit(True))
+    quarantine.add(decode_records(messages), "rejection", batch)
+    incoming = _as_index_rows(usable_records(messages)).withColumn("incoming", F.lit(True))
     stored = table.read().select(*INDEXED_POST.names, F.lit(False).alias("incoming"))
 
     precedence = F.struct("indexed_at", "incoming", "doc_key", *MESSAGE_KEY)

@@ -90,7 +90,7 @@ def migrate_records(
     payload = F.to_json(record_as_post()).alias("payload")
 
     def write(rows: DataFrame, batch: str) -> None:
-        records = quarantine.screen(decode_records(rows), "rejection", batch)
-        topic.publish(records.select("logged_at", payload), batch)
+        with quarantine.screen(decode_records(rows), "rejection", batch) as records:
+            topic.publish(records.select("logged_at", payload), batch)
 
     return start_stream(messages, write, options)

@@ -16,9 +16,11 @@ from tagtide.operators.skew import skew_join
 from tagtide.sinks.tables import Table
 from tagtide.workspace import cached
 
+_SILENCE = "silence_start timestamp, silence_end timestamp, silent_seconds bigint, backlog bigint"
+
 
 class SilenceDetector:
-    """Follows a topic's arrival times, to report its silences and the backlog that came right after each."""
+    """Keeps a ``table`` of a topic's silences, with the backlog that came right after each."""
 
     def __init__(
         self,
@@ -27,12 +29,13 @@ class SilenceDetector:
         longest_pause: timedelta = timedelta(minutes=7),
         backlog_span: timedelta = timedelta(seconds=3),
     ):
-        self._arrivals = Table(spark, path, "logged_at timestamp, messages bigint")
+        self.table = Table(spark, f"{path}/silences", _SILENCE)
+        self._arrivals = Table(spark, f"{path}/arrivals", "logged_at timestamp, messages bigint")
         self._longest_pause = longest_pause
         self._backlog_span = backlog_span
 
     def write(self, messages: DataFrame, batch: str) -> None:
-        """Take in the arrival times of one batch."""
+        """Take in the arrival times of one batch, and bring the table up to date."""
         new = messages.select("logged_at", F.lit(1).alias("messages"))
         arrivals = new.unionByName(self._arrivals.read())
         with cached(self._cells(arrivals)) as cells:
@@ -45,8 +48,9 @@ class SilenceDetector:
                 .agg(F.sum("messages").alias("messages"))
             )
             self._arrivals.replace(kept, batch)
+        self.table.replace(self._silences(), batch)
 
-    def silences(self) -> DataFrame:
+    def _silences(self) -> DataFrame:
         """One row for each silence so far. The time before the first message is none."""
         arrivals = self._arrivals.read()
         silence = named(

@@ -82,7 +82,7 @@ def score(model: PipelineModel, accounts: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """The number of test accounts, the share of them judged rightly, and the area under the ROC curve."""
+    """The number of test accounts, the share of them classified rightly, and the area under the ROC curve."""
     tested = in_split(scored, TEST)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="automated")
     right = (F.col("score") >= 0.5) == (F.col("automated") == 1)

@@ -66,8 +66,8 @@ def hit_rate(recommendations: DataFrame, earlier: DataFrame, held_out: DataFrame
         .join(recommendations, ["user_id", "tag"], "left")
         .groupBy("user_id")
         .agg(F.count("rank_no").alias("matches"))
-        .agg(*named(judged_authors=F.count("*"), hits=F.count_if(F.col("matches") > 0)))
-        .withColumn("hit_rate", F.try_divide("hits", "judged_authors"))
+        .agg(*named(evaluated_authors=F.count("*"), hits=F.count_if(F.col("matches") > 0)))
+        .withColumn("hit_rate", F.try_divide("hits", "evaluated_authors"))
     )
 
 

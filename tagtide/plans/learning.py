@@ -69,7 +69,7 @@ def cluster_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hashtags for each author to try, learned without the last day and judged on it."""
+    """Five hashtags for each author to try, learned without the last day and evaluated on it."""
     earlier, held_out = tag_recommendations.split_tag_uses(read_posts(spark, data_dir))
     recommendations = materialize(tag_recommendations.recommend(earlier))
     folder = ModelFolder(spark, new_folder(spark, "recommend_hashtags"))

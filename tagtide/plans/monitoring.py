@@ -15,7 +15,7 @@ from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.sources.replay import play, stepwise
 from tagtide.sources.tables import read_table, scan_table, spread, table_path
 from tagtide.sources.topics import FolderTopic
-from tagtide.streaming.metrics import ProgressLog
+from tagtide.streaming.metrics import ProgressLog, flag_slowdowns
 from tagtide.streaming.runner import LIVE_INTERVAL, fan_out, start_stream
 
 _log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, durations and state size of the language-window consumer, for each of its daily batches."""
+    """Throughput, durations, state size and slowdowns of the language-window consumer, for each daily batch."""
     run = Run(spark, data_dir, "stream_progress_report")
     replay = run.daily_replay()
     windows = KeyedTable(
@@ -73,16 +73,16 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     options = replace(stepwise(run.options()), count_state=True)
     play(start_stream(counts, windows.upsert, options, "update"), replay, after_batch=progress.note)
     progress.save()
-    return progress.read().drop("query_id")
+    return flag_slowdowns(progress.read()).drop("query_id")
 
 
 def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than 7 minutes in which the JSON topic got no message, and the backlog after each."""
     run = Run(spark, data_dir, "topic_silences_stream")
     (replay,) = run.ordered_replays("logged_at", run.table().select("logged_at"))
-    detector = silences.SilenceDetector(spark, run.path("arrivals"))
+    detector = silences.SilenceDetector(spark, run.path("detector"))
     play(start_stream(replay.stream(), detector.write, stepwise(run.options())), replay)
-    return detector.silences()
+    return detector.table.read()
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

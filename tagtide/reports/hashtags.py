@@ -25,17 +25,26 @@ def bursts(
     ``score`` is the hour's posts over the baseline's hourly mean plus one, so that a new tag needs several posts
     to stand out. Hours whose baseline reaches back before the first post are left out.
     """
+    # Untagged posts stay in, under a null tag, because one of them may be the first.
+    hours = materialize(
+        posts.withColumn("tag", F.explode_outer(marked_tags("hashtags")))
+        .groupBy("tag", period_start("created_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_distinct(F.when(F.col("tag").isNotNull(), F.col("user_id"))).alias("authors"),
+            F.min("created_at").alias("first_post"),
+        )
+    )
+    first_complete = hours.agg(shift(F.min("first_post"), baseline_hours * HOUR)).scalar()
     baseline = (
         Window.partitionBy("tag")
         .orderBy(period_number("hour_start", HOUR))
         .rangeBetween(-baseline_hours, -1)
     )
     score = baseline_hours * F.col("posts") / (F.col("prior_posts") + baseline_hours)
-    first_complete = posts.agg(shift(F.min("created_at"), baseline_hours * HOUR)).scalar()
     return (
-        posts.withColumn("tag", F.explode(marked_tags("hashtags")))
-        .groupBy("tag", period_start("created_at", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors"))
+        hours.dropna(subset=["tag"])
+        .drop("first_post")
         .withColumn("prior_posts", F.zeroifnull(F.sum("posts").over(baseline)))
         .withColumn("score", score)
         .where((F.col("score") >= min_score) & (F.col("authors") >= min_authors))

@@ -165,5 +165,5 @@ INDEXED_POST = struct(
 # One line of a text file that is kept in a table.
 FILE_LINE = struct(file_name=STRING, line_no=LONG, line_text=STRING)
 
-# Whether an account was judged to be a bot (1) or not (0).
+# Whether an account is known to be a bot (1) or not (0).
 ACCOUNT_LABEL = struct(user_id=LONG, automated=INT)

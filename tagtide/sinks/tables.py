@@ -6,7 +6,8 @@ overwritten or deleted. Like a stream's checkpoint, a table needs atomic renames
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tagtide import files
 from tagtide.functions.columns import ColumnOrName, as_column
 from tagtide.operators.ranking import last_per_key
 from tagtide.schemas import QUARANTINED, STRING, extend
+from tagtide.workspace import cached
 
 _DIGITS = 10
 _ADDS = "adds"
@@ -148,13 +150,21 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINED)
 
-    def screen(
-        self, messages: DataFrame, reason: ColumnOrName, batch: str | None = None
-    ) -> DataFrame:
-        """Store the messages that have a ``reason``, and return the others."""
-        reason = as_column(reason)
-        self.append(messages.where(reason.isNotNull()).withColumn("reason", reason), batch)
-        return messages.where(reason.isNull())
+    def add(self, messages: DataFrame, reason: ColumnOrName, batch: str | None = None) -> None:
+        """Store the messages that have a ``reason``."""
+        rejected = messages.withColumn("reason", as_column(reason)).dropna(subset=["reason"])
+        self.append(rejected, batch)
+
+    @contextmanager
+    def screen(self, messages: DataFrame, reason: ColumnOrName, batch: str) -> Iterator[DataFrame]:
+        """Store a batch's decoded messages that have a ``reason``, and give the block the others, without payload.
+
+        The batch is fetched and decoded once for both.
+        """
+        is_rejected = as_column(reason).isNotNull()
+        with cached(messages.withColumn("payload", F.when(is_rejected, F.col("payload")))) as kept:
+            self.add(kept, reason, batch)
+            yield kept.where(~is_rejected).drop("payload")
 
 
 def _nulls(fields: Iterable[T.StructField]) -> list[Column]:

@@ -1,6 +1,6 @@
 """What a running stream reports about its input, its speed and its state."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,20 @@ def with_input_metrics(posts: DataFrame) -> DataFrame:
     return posts.observe("input", *input_quality())
 
 
+def flag_slowdowns(progress: DataFrame, factor: float = 2, history: int = 10) -> DataFrame:
+    """Add ``slowed_down`` to the rows of a progress log.
+
+    It marks a batch that took ``factor`` times as long as usual, both in all and per row. Usual is the median of
+    the batches just before it, so that neither a large batch nor a nearly empty one raises an alert.
+    """
+    recent = Window.partitionBy("query_id").orderBy("batch_id").rowsBetween(-history, -1)
+    usual_ms = F.percentile("batch_ms", 0.5).over(recent)
+    usual_rate = F.percentile("rows_per_second", 0.5).over(recent)
+    took_longer = F.col("batch_ms") > usual_ms * factor
+    ran_slower = F.col("rows_per_second") < usual_rate / factor
+    return progress.withColumn("slowed_down", F.coalesce(took_longer & ran_slower, F.lit(False)))
+
+
 class ProgressLog:
     """A table with one row for each batch that a stream has finished."""
 

@@ -16,9 +16,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses, inside the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out. It then works in the machine's temporary folder.
+    Without that setting, the context's checkpoint folder is used. Only a local session may have neither, and it
+    then works in the machine's temporary folder.
     """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError(

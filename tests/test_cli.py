@@ -93,7 +93,7 @@ def test_commands_that_fill_a_table(spark, command, tmp_path, awkward_dir, line)
     ]:
         line = line.replace(placeholder, table_path(awkward_dir, table))
     command(f"{line} --once")
-    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+    assert not spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).isEmpty()
 
 
 def test_statuses_travel_through_both_formats_to_an_index_and_an_archive(

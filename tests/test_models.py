@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows and run over awkward ones."""
+"""The models, evaluated on held-out rows and run over awkward ones."""
 
 import math
 import random
@@ -286,7 +286,7 @@ def test_recommendations_beat_the_most_popular_tags(spark, large_sample_dir):
     report = tag_recommendations.hit_rate(
         result, *tag_recommendations.split_tag_uses(read_posts(spark, large_sample_dir))
     )
-    assert rows_of(report, "judged_authors", "hits") == [(len(taken_up), hits)]
+    assert rows_of(report, "evaluated_authors", "hits") == [(len(taken_up), hits)]
 
 
 def test_themes_follow_subjects_and_not_languages(spark):

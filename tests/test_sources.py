@@ -99,7 +99,8 @@ def test_capture_files_read_alike_as_a_table_and_as_a_stream(spark, tmp_path, op
 
 
 def session_stub(master, settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():

@@ -18,6 +18,7 @@ from tagtide.sources.replay import Replay, play, stepwise
 from tagtide.sources.tables import read_table
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.joins import JoinSide, join_streams
+from tagtide.streaming.metrics import flag_slowdowns
 from tagtide.streaming.runner import start_stream
 from tests.helpers import (
     assert_same_rows,
@@ -198,10 +199,19 @@ def test_silences_do_not_depend_on_the_order_of_batches(
         start_stream(scrambled_replay.stream(), detector.write, stepwise(options)), scrambled_replay
     )
     assert_same_rows(
-        rows_of(detector.silences()), expected_of("topic_silences_stream", awkward_dir)
+        rows_of(detector.table.read()), expected_of("topic_silences_stream", awkward_dir)
     )
 
 
+def test_only_a_batch_that_is_slow_for_its_size_is_a_slowdown(spark):
+    batches = [(100, 10.0), (110, 9.0), (900, 10.0), (100, 0.1), (900, 1.0)]
+    rows = [("query", number, *figures) for number, figures in enumerate(batches)]
+    progress = frame(
+        spark, rows, "query_id string, batch_id int, batch_ms int, rows_per_second double"
+    )
+    assert values_of(flag_slowdowns(progress).where("slowed_down"), "batch_id") == [4]
+
+
 def test_the_hashtag_summary_stays_small_and_within_its_error(spark, out):
     draw, heavy, uses = random.Random(5), trends.HeavyHashtags(spark, out, counters=20), Counter()
     for number in range(5):
