@@ -22,9 +22,9 @@ from tagtide.workspace import materialize, materialize_and_measure
 
 _VOCABULARY = 20_000
 _MIN_USES = 3
-_MIN_LEANING = 0.3
+_MIN_LEANING = 0.4
 _POOL_LENGTH = 2_000
-_PASSES = 15
+_PASSES = 20
 _MAIN_WORDS = 10
 
 
@@ -71,12 +71,12 @@ def _telling_uses(posts: DataFrame) -> DataFrame:
     uses, totals = materialize_and_measure(counts, uses=F.sum("count"))
     pools = uses.groupBy("pool").agg((F.sum("count") / F.lit(totals["uses"])).alias("pool_share"))
     terms = uses.groupBy("term").agg(F.sum("count").alias("term_uses"))
-    share = F.col("count") / F.col("term_uses")
+    beyond_chance = F.col("count") / F.col("term_uses") - F.col("pool_share")
     telling = (
         uses.where(F.col("count") >= _MIN_USES)
         .transform(skew_join, pools, ["pool"])
         .transform(skew_join, terms, ["term"])
-        .where(share * F.log(share / F.col("pool_share")) >= _MIN_LEANING)
+        .where(beyond_chance >= _MIN_LEANING * (1 - F.col("pool_share")))
     )
     return skew_join(uses, telling.select("term").distinct(), ["term"])
 

@@ -67,10 +67,7 @@ def deduplicate_recent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once in bounded state, over daily batches. Messages behind the watermark are dropped."""
     run = Run(spark, data_dir, "deduplicate_recent_stream")
     replay = run.daily_replay()
-    posts = consumers.recent_unique_posts(replay.stream())
-    table = Table(spark, run.path("posts"), posts.schema)
-    play(start_stream(posts, table.append, stepwise(run.options())), replay)
-    return table.read()
+    return run.appended_in_steps(consumers.recent_unique_posts(replay.stream()), replay)
 
 
 def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +85,8 @@ def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         watermark=pairing.lossless_watermark(statuses),
         viral_posts=frequent_values(statuses, "in_reply_to_status_id"),
     )
-    table = Table(spark, run.path("pairs"), pairs.schema)
-    play(start_stream(pairs, table.append, stepwise(run.options())), replay)
     # Deliveries that disagree on when a post was written can still agree on the delay.
-    return table.read().distinct()
+    return run.appended_in_steps(pairs, replay).distinct()
 
 
 def join_topics_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame:

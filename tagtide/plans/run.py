@@ -9,7 +9,7 @@ from tagtide import files
 from tagtide.operators.tracking import Keywords
 from tagtide.session import parallelism
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
-from tagtide.sources.replay import Replay, daily_slices, even_slices
+from tagtide.sources.replay import Replay, daily_slices, even_slices, play, stepwise
 from tagtide.sources.tables import batch_bytes, read_table, stream_table, table_path
 from tagtide.sources.text_files import read_keyword_files, write_keyword_files
 from tagtide.sources.topics import FolderTopic
@@ -82,6 +82,12 @@ class Run:
         start_sink(rows, "parquet", self.options(), path=self.path("result")).awaitTermination()
         return self.spark.read.schema(rows.schema).parquet(self.path("result"))
 
+    def appended_in_steps(self, rows: DataFrame, replay: Replay, flush: bool = False) -> DataFrame:
+        """Like :meth:`appended`, for a stream that a replay feeds one slice at a time."""
+        query = start_sink(rows, "parquet", stepwise(self.options()), path=self.path("result"))
+        play(query, replay, flush=flush)
+        return self.spark.read.schema(rows.schema).parquet(self.path("result"))
+
     def upserted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run a stream in update mode into a keyed table, and return that. Calling this again resumes it."""
         table = KeyedTable(self.spark, self.path("result"), rows.schema, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.jobs import windowed
 from tagtide.jobs.windowed import LANGUAGE_WINDOW, LANGUAGE_WINDOW_KEY
 from tagtide.plans.run import Run
-from tagtide.sinks.tables import KeyedTable, Table
+from tagtide.sinks.tables import KeyedTable
 from tagtide.sources.replay import play, stepwise
 from tagtide.sources.tables import read_keywords, read_table
 from tagtide.streaming.runner import start_stream
@@ -27,12 +27,7 @@ def language_windows_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language windows over daily batches, each written once, when the watermark closes it."""
     run = Run(spark, data_dir, "language_windows_append")
     replay = run.daily_replay()
-    table = Table(spark, run.path("windows"), LANGUAGE_WINDOW)
-    query = start_stream(
-        windowed.language_windows(replay.stream()), table.append, stepwise(run.options())
-    )
-    play(query, replay, flush=True)
-    return table.read()
+    return run.appended_in_steps(windowed.language_windows(replay.stream()), replay, flush=True)
 
 
 def language_windows_update(spark: SparkSession, data_dir: str) -> DataFrame:
