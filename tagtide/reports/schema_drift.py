@@ -32,30 +32,31 @@ def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
     Top-level keys are covered, and those directly inside the objects that ``schema`` declares. Of a key that is
     repeated in an object, the last counts.
     """
-    nested = {
-        field.name: field.dataType.names
-        for field in schema
-        if isinstance(field.dataType, T.StructType)
-    }
-    declared = (
-        schema.names + [f"{outer}.{inner}" for outer, names in nested.items() for inner in names]
-    )
+    nested = [field for field in schema if isinstance(field.dataType, T.StructType)]
+    inner_paths = [f"{field.name}.{name}" for field in nested for name in field.dataType.names]
+    is_declared = F.col("field_path").isin(schema.names + inner_paths)
 
-    marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_MARK}$1')
-    objects = messages.select("logged_at", evaluated_once(parse_json(marked, _OBJECT)).alias("top"))
-    outlines = F.transform(
-        F.array("top", *(_object_under(F.col("top"), name) for name in nested)), _outline
+    prefixes = F.lit(["", *(f"{field.name}." for field in nested)])
+    fields = F.flatten(F.array_compact(F.zip_with("outlines", prefixes, _typed_paths)))
+    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry))
+    return (
+        _shapes(messages, [field.name for field in nested])
+        .withColumn("field", F.explode(F.array_distinct(fields)))
+        .withColumn("field_path", F.substr("field", F.lit(2)))
+        .withColumn("json_type", types[F.substring("field", 1, 1)])
+        .groupBy("field_path", "json_type", is_declared.alias("declared"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_logged").alias("first_logged"))
     )
 
-    # Messages come in few shapes, so the shapes are counted before their keys are looked at one by one.
-    shapes = objects.groupBy(outlines.alias("outlines"))
-    shapes = shapes.agg(*named(messages=F.count("*"), first_logged=F.min("logged_at")))
-    prefixes = F.lit(["", *(f"{name}." for name in nested)])
-    fields = F.array_distinct(F.flatten(F.array_compact(F.zip_with("outlines", prefixes, _fields))))
+
+def _shapes(messages: DataFrame, nested: list[str]) -> DataFrame:
+    """Count the messages by the ``outlines`` of their objects. There are few, so the rest of the work is small."""
+    marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_MARK}$1')
+    objects = F.array("top", *(_object_under(F.col("top"), name) for name in nested))
     return (
-        shapes.select(F.inline(fields), "messages", "first_logged")
-        .groupBy("field_path", "json_type", F.col("field_path").isin(declared).alias("declared"))
-        .agg(*named(messages=F.sum("messages"), first_logged=F.min("first_logged")))
+        messages.withColumn("top", evaluated_once(parse_json(marked, _OBJECT)))
+        .groupBy(F.transform(objects, _outline).alias("outlines"))
+        .agg(F.count("*").alias("messages"), F.min("logged_at").alias("first_logged"))
     )
 
 
@@ -68,21 +69,20 @@ def _object_under(top: Column, name: str) -> Column:
 
 def _outline(json_object: Column) -> Column:
     """An object's keys and the first character of each value. Numbers all get a 9, and nulls an n."""
-    initials = F.transform(
-        F.map_values(json_object),
-        lambda value: F.greatest(F.ascii(F.coalesce(value, F.lit("n"))), F.lit(ord("9"))),
-    )
+
+    def initial(value: Column) -> Column:
+        return F.greatest(F.ascii(F.coalesce(value, F.lit("n"))), F.lit(ord("9")))
+
+    initials = F.transform(F.map_values(json_object), initial)
     return F.struct(*named(keys=F.map_keys(json_object), initials=initials))
 
 
-def _fields(outline: Column, prefix: Column) -> Column:
-    """The path and the type of each key of an outline, leaving out those that come again later."""
+def _typed_paths(outline: Column, prefix: Column) -> Column:
+    """Each key of an outline as its value's initial and its path, leaving out keys that come again later."""
     keys = outline["keys"]
-    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry))
 
     def describe(key: Column, initial: Column) -> Column:
-        path = F.concat(prefix, F.substr(key, F.lit(len(_MARK) + 1)))
-        return F.struct(*named(field_path=path, json_type=types[F.char(initial)]))
+        return F.concat(F.char(initial), prefix, F.substr(key, F.lit(len(_MARK) + 1)))
 
     def is_last(_: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index])
