@@ -12,15 +12,13 @@ from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.streaming.runner import StreamOptions, start_stream
 from tagtide.workspace import cached
 
-_COMPACT_BEYOND_COMMITS = 20
-
 
 class Leaderboard:
     """The most used tags of each hour, refreshed after each batch for the hours that it touched."""
 
     def __init__(self, spark: SparkSession, path: str, size: int = 10):
         schema = "hour_start timestamp, rank_no int, tag string, count bigint"
-        self.table = KeyedTable(spark, path, schema, ["hour_start", "rank_no"])
+        self.table = KeyedTable(spark, path, schema, ["hour_start", "rank_no"], max_commits=20)
         self._size = size
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -44,7 +42,6 @@ class Leaderboard:
                 .agg(F.max("count").alias("count"))
             )
             self.table.upsert(self._leaders(counts), batch)
-        self.table.compact(_COMPACT_BEYOND_COMMITS)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["hour_start"], [F.desc("count"), "tag"], self._size)

@@ -14,7 +14,7 @@ from tagtide.sinks.console import Console
 from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.sources.replay import play, stepwise
 from tagtide.sources.tables import read_table, scan_table, spread, table_path
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import LATEST, FolderTopic
 from tagtide.streaming.metrics import ProgressLog, flag_slowdowns
 from tagtide.streaming.runner import LIVE_INTERVAL, fan_out, start_stream
 
@@ -35,12 +35,11 @@ def tail_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that reach a live subscriber who joins at the latest offsets, after the topic's first day."""
     run = Run(spark, data_dir, "tail_live_topic")
     replay = run.daily_replay()
+    topic = FolderTopic(spark, replay.inbox)
     options = replace(run.options(), interval=LIVE_INTERVAL)
 
     replay.deliver(*replay.slices[:1])
-    messages = monitors.subscribe(
-        [FolderTopic(spark, replay.inbox)], options.checkpoint
-    ).drop("topic")
+    messages = monitors.subscribe([topic], options.checkpoint, LATEST).drop("topic")
     replay.deliver(*replay.slices)
 
     received = Table(spark, run.path("received"), messages.schema)

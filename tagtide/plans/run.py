@@ -59,9 +59,8 @@ class Run:
 
     def ordered_replays(self, time: str, *tables: DataFrame) -> list[Replay]:
         """Tables to be delivered side by side in order of ``time``: in two batches, or more if they are large."""
-        slices = even_slices(
-            tables[0], time, max(2, math.ceil(self._input_bytes / batch_bytes(self.spark)))
-        )
+        batches = max(2, math.ceil(self._input_bytes / batch_bytes(self.spark)))
+        slices = even_slices(tables[0], time, batches)
         return [Replay(table, slices) for table in tables]
 
     def keyword_files(self) -> Keywords:

@@ -99,8 +99,8 @@ class KeyedTable:
     """A table with one row per key, where null is a key like any other.
 
     A write stores only the changed rows, so its cost does not grow with the table. A read picks the newest
-    version of each key, and :meth:`compact` folds the versions together. Columns named in ``additive`` are
-    added to the stored value instead of replacing it.
+    version of each key. The versions are folded together once they span more than ``max_commits`` commits.
+    Columns named in ``additive`` are added to the stored value instead of replacing it.
     """
 
     def __init__(
@@ -110,15 +110,19 @@ class KeyedTable:
         schema: T.StructType | str,
         keys: Sequence[str],
         additive: Sequence[str] = (),
+        max_commits: int = 100,
     ):
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._versions = Table(spark, path, extend(self.schema, deleted=T.BooleanType()))
         self._keys = list(keys)
         self._additive = list(additive)
+        self._max_commits = max_commits
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Insert or replace rows, of which no two may share a key."""
         self._versions.append(rows.withColumn("deleted", F.lit(False)), batch)
+        if len(self._versions.live_commits()) > self._max_commits:
+            self.compact()
 
     def delete(self, rows: DataFrame, batch: str | None = None) -> None:
         """Take the keys of ``rows`` out of the table."""
@@ -138,10 +142,9 @@ class KeyedTable:
             rows = last_per_key(rows.withColumns(totals), self._keys, ["commit"])
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
-    def compact(self, beyond_commits: int = 1) -> None:
-        """Store the current rows as one commit, if reading them takes more commits than that."""
-        if len(self._versions.live_commits()) > beyond_commits:
-            self._versions.replace(self.read().withColumn("deleted", F.lit(False)))
+    def compact(self) -> None:
+        """Store the current rows as one commit, so that reads skip their older versions."""
+        self._versions.replace(self.read().withColumn("deleted", F.lit(False)))
 
 
 class Quarantine(Table):
@@ -167,5 +170,11 @@ class Quarantine(Table):
             yield kept.where(~is_rejected).drop("payload")
 
 
+def read_current(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The content of a table that a job has written, without having to know its schema. A keyed one needs its keys."""
+    schema = spark.read.parquet(path).drop("commit", "deleted").schema
+    return (KeyedTable(spark, path, schema, keys) if keys else Table(spark, path, schema)).read()
+
+
 def _nulls(fields: Iterable[T.StructField]) -> list[Column]:
     return [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]

@@ -7,7 +7,7 @@ from tagtide.cli.commands import CONSUMERS
 from tagtide.jobs import archive, indexing, windowed
 from tagtide.plans import sql
 from tagtide.sinks.search_index import BulkFileIndex
-from tagtide.sinks.tables import KeyedTable
+from tagtide.sinks.tables import read_current
 from tagtide.sources.tables import table_path
 from tagtide.streaming.metrics import ProgressLog
 from tests.helpers import assert_same_rows, at, post_json, rows_of, run_sql, values_of
@@ -41,10 +41,8 @@ def test_language_windows_into_a_table_with_a_progress_log(spark, command, publi
             "language-windows --source @/topic --sink @/out --mode update "
             "--checkpoint @/state --progress @/progress --once"
         )
-    table = KeyedTable(
-        spark, str(tmp_path / "out"), windowed.LANGUAGE_WINDOW, windowed.LANGUAGE_WINDOW_KEY
-    )
-    assert sorted(rows_of(table.read())) == [(at(-3), at(4), "en", 2), (at(0), at(7), "en", 2)]
+    counts = read_current(spark, str(tmp_path / "out"), windowed.LANGUAGE_WINDOW_KEY)
+    assert sorted(rows_of(counts)) == [(at(-3), at(4), "en", 2), (at(0), at(7), "en", 2)]
     assert sum(values_of(ProgressLog(spark, str(tmp_path / "progress")).read(), "input_rows")) == 2
 
 

@@ -63,11 +63,11 @@ def test_upserts_deletes_and_compaction_with_a_null_key(spark, tmp_path, pairs):
 
 
 def test_additive_columns_add_up_across_compactions(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], additive=["value"])
-    for batch in ("0", "1", "1", "2"):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], additive=["value"], max_commits=2)
+    for batch in ("0", "1", "1", "2", "2", "3"):
         table.upsert(pairs((None, 2)), batch)
-        table.compact()
-    assert rows_of(table.read()) == [(None, 6)]
+    assert rows_of(table.read()) == [(None, 8)]
+    assert len(Table(spark, str(tmp_path), PAIR).live_commits()) == 2
 
 
 def test_bulk_files_hold_an_action_and_a_nested_document(spark, tmp_path):
