@@ -46,6 +46,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, and return its full address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     file_system, old = _locate(spark, source)

@@ -1,6 +1,5 @@
 """Working folders and intermediate results, kept in ways that outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tagtide.functions.columns import named
-from tagtide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,16 +14,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses, inside the shared folder named by ``spark.checkpoint.dir``.
 
-    Without that setting, the context's checkpoint folder is used. Only a local session may have neither, and it
-    then works in the machine's temporary folder.
+    Without that setting, the context's checkpoint folder is used, and without that a hidden folder of the
+    warehouse, which all executors share as well.
     """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError(
-                f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
-            )
-        root = f"file://{tempfile.gettempdir()}"
+    root = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
+    )
     return f"{root.rstrip('/')}/tagtide/{label}-{uuid.uuid4().hex}"
 
 

@@ -103,10 +103,9 @@ def session_stub(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
-    assert new_folder(
-        session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "job"
-    ).startswith("hdfs:///shared/tagtide/job-")
-    assert new_folder(session_stub("local[2]", {}), "job").startswith("file://")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_folder(session_stub("yarn", {}), "job")
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_work_goes_to_the_shared_folder_or_else_the_warehouse(master):
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert new_folder(session_stub(master, settings), "job").startswith("hdfs:///warehouse/_work/")
+    settings["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert new_folder(session_stub(master, settings), "job").startswith("hdfs:///shared/tagtide/job-")
