@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.llm.decision_list import Rule, first_match, learn_rules
+from tagtide.llm.sampling import bounded_sample
 from tagtide.llm.text_statistics import plain_words, with_statistics
 from tagtide.operators.basic import union_all
 from tagtide.session import parallelism
@@ -103,15 +104,12 @@ def _features(statistics: Column) -> dict[str, Column]:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Distinct labelled texts, with ``bad``, ``toxic`` and their ``fold``."""
     toxic = F.col("toxic").eqNullSafe(1)
-    verdicts = (
-        labels.where(F.isnotnull("quality") | toxic)
-        .select("doc_id", *named(bad=F.col("quality").eqNullSafe(0) | toxic, toxic=toxic))
-        .orderBy(F.xxhash64("doc_id"), "bad", "toxic")
-        .limit(limit)
+    verdicts = labels.where(F.isnotnull("quality") | toxic).select(
+        "doc_id", *named(bad=F.col("quality").eqNullSafe(0) | toxic, toxic=toxic)
     )
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(verdicts), "doc_id")
+        .join(F.broadcast(bounded_sample(verdicts, limit)), "doc_id")
         .repartition(parallelism(docs.sparkSession), "text")
         .groupBy("text")
         .agg(*named(bad=F.max("bad"), toxic=F.max("toxic")))
