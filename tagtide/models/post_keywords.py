@@ -1,20 +1,17 @@
 """Learning from its words which tracked keyword a post belongs to, so that untagged posts can be routed."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import evaluated_once
+from tagtide.functions.columns import evaluated_once, named
 from tagtide.functions.text import text_tags, words
-from tagtide.models.training import TEST, TRAIN, constant_model, in_split, with_split
+from tagtide.models.training import TEST, TRAIN, in_split, with_split
+from tagtide.operators.skew import skew_join
 from tagtide.operators.tracking import Keywords
+from tagtide.workspace import materialize_and_measure
 
-_VOCABULARY = 2**16
-
-# The model holds a weight for each keyword and word, and is sent to every executor: 32 MB at most.
-_MAX_WEIGHTS = 2**22
+# Every post is scored with this word too. It names the commonest keyword, for posts without any known word.
+_ANY_WORD = ""
 
 
 def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
@@ -29,25 +26,42 @@ def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
     )
 
 
-def train(posts: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to the words of the train posts. Hashtags are no words, so it cannot see the answer."""
-    known = _with_words(in_split(posts, TRAIN))
-    if known.isEmpty():
-        return constant_model("predicted", "string(NULL)")
-    labels = StringIndexer(inputCol="keyword", outputCol="label").fit(known)
-    vocabulary = max(min(_VOCABULARY, _MAX_WEIGHTS // len(labels.labels)), 1)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
-        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(known))
+def train(posts: DataFrame) -> DataFrame:
+    """Fit complement naive Bayes to the words of the train posts. Hashtags are no words, so it cannot see the answer.
 
+    The model is a table with a row for each ``word`` and ``keyword`` that were seen together, so it has room for any
+    number of both. A keyword's score is the sum of these rows' ``lift``, plus its ``cost`` for each known word of the
+    post. One row of each word ``is_first``, so that the known words can be counted.
+    """
+    known = in_split(posts, TRAIN)
+    uses = known.select("keyword", F.explode(F.array_distinct(words("text"))).alias("word"))
+    counts, totals = materialize_and_measure(
+        uses.groupBy("word", "keyword").count(), smoothed=F.sum("count") + F.count_distinct("word")
+    )
+    of_words = counts.groupBy("word").agg(*named(uses=F.sum("count"), first=F.min("keyword")))
+    costs = counts.groupBy("keyword").agg(F.log1p(-F.sum("count") / F.lit(totals["smoothed"])).alias("cost"))
+    lift = -F.log1p(-F.col("count") / (F.col("uses") + 1))
+    seen = skew_join(counts, of_words, ["word"]).select(
+        "word", "keyword", *named(lift=lift, is_first=F.col("keyword") == F.col("first"))
+    )
+    commonest = F.mode("keyword", deterministic=True)
+    fallback = known.agg(*named(word=F.lit(_ANY_WORD), keyword=commonest, lift=F.lit(0.0), is_first=F.lit(False)))
+    return skew_join(seen.unionByName(fallback), costs, ["keyword"], "left").fillna(0, ["cost"])
 
-def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """The ``predicted`` keyword of each post of a table or a stream."""
-    scored = model.transform(_with_words(posts))
-    return scored.select("status_id", "data_split", "keyword", "predicted")
+
+def score(model: DataFrame, posts: DataFrame) -> DataFrame:
+    """The ``predicted`` keyword of each post of a table or batch: the best of those that share a word with it."""
+    word = F.explode(F.array_union(words("text"), F.array(F.lit(_ANY_WORD)))).alias("word")
+    known_words = F.sum("first_words").over(Window.partitionBy("status_id"))
+    best = (
+        skew_join(posts.select("status_id", word), model, ["word"])
+        .groupBy("status_id", "keyword", "cost")
+        .agg(*named(lift=F.sum("lift"), first_words=F.count_if("is_first")))
+        .withColumn("score", F.round(F.col("lift") + known_words * F.col("cost"), 9))
+        .groupBy("status_id")
+        .agg(F.min_by("keyword", F.struct(-F.col("score"), "keyword")).alias("predicted"))
+    )
+    return posts.select("status_id", "data_split", "keyword").join(best, "status_id")
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -59,8 +73,3 @@ def quality(scored: DataFrame) -> DataFrame:
         F.avg((F.col("keyword") == F.col("predicted")).cast("int")).alias("accuracy"),
         F.avg((F.col("keyword") == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
     )
-
-
-def _with_words(posts: DataFrame) -> DataFrame:
-    # Every post gets the empty word too, so that even posts without any words leave a vocabulary.
-    return posts.withColumn("words", F.array_append(words("text"), ""))

@@ -1,8 +1,8 @@
 """Discovering the themes that posts are about.
 
 Posts are too short for a topic model, and one fitted to a multilingual feed finds languages rather than themes.
-So the posts are pooled by their leading hashtag (Mehrotra et al., 2013), and LDA is fitted to the pools. Only terms
-that lean toward some pool are used, which removes the filler words of every language without a stop list.
+So the posts are pooled by each of their hashtags (Mehrotra et al., 2013), and LDA is fitted to the pools. Its terms
+are those that lean toward some pool, which removes the filler words of every language without a stop list.
 """
 
 from pyspark.ml.clustering import LDA
@@ -16,37 +16,57 @@ from tagtide.functions.text import text_tags, words
 from tagtide.functions.times import utc_date
 from tagtide.operators.decoding import decode_timed_posts
 from tagtide.operators.ranking import last_per_key
-from tagtide.operators.skew import skew_join
+from tagtide.operators.skew import salt, skew_join
 from tagtide.schemas import LOG_ORDER
 from tagtide.workspace import materialize, materialize_and_measure
 
-_VOCABULARY = 20_000
-_MIN_USES = 3
-_MIN_LEANING = 0.4
-_POOL_LENGTH = 2_000
+_UNTAGGED = ""
 _PASSES = 20
 _MAIN_WORDS = 10
 
 
-def daily_themes(messages: DataFrame, themes: int = 20, seed: int = 1) -> DataFrame:
+def daily_themes(
+    messages: DataFrame,
+    themes: int = 20,
+    seed: int = 1,
+    min_uses: int = 3,
+    min_leaning: float = 0.4,
+    max_slots: int = 2**18,
+) -> DataFrame:
     """For each day and theme of the JSON topic: the theme's main words, its posts and their share of the day.
 
+    A term is *telling* if some pool uses it at least ``min_uses`` times, and has at least ``min_leaning`` of the uses
+    that by chance would lie elsewhere. Every use of a telling term trains the model. Terms are hashed to at most
+    ``max_slots`` features, so in a very large feed some share one, and none is dropped.
+
     Each post counts once, under its likeliest theme. Posts without a telling term count under a null theme.
     """
     posts = materialize(_post_terms(messages))
-    pools = materialize(_pool_documents(_telling_uses(posts)))
-    if pools.isEmpty():
+    telling = materialize(_telling_terms(posts, min_uses, min_leaning))
+    if telling.isEmpty():
         no_theme = {"topic_id": F.lit(None).cast("int"), "main_words": F.lit(None).cast("string")}
         themed = posts.withColumns(no_theme)
     else:
-        themed = _assign_themes(posts, pools, themes, seed)
+        themed = _assign_themes(materialize(_with_features(posts, telling, max_slots)), themes, seed, max_slots)
     counts = themed.groupBy("topic_id", "main_words", "post_day").agg(F.count("*").alias("posts"))
     posts_of_day = F.sum("posts").over(Window.partitionBy("post_day"))
     return counts.withColumn("post_share", F.col("posts") / posts_of_day)
 
 
+def pool_documents(posts: DataFrame, length: int = 2_000) -> DataFrame:
+    """The ``terms`` of each pool's posts, in as many documents of about ``length`` terms as it takes.
+
+    Posts without a hashtag have nothing in common, so each is a document of its own.
+    """
+    pooled = posts.where(F.size("terms") > 0).withColumn("pool", F.explode("pools"))
+    sizes = pooled.groupBy("pool").agg(F.ceil(F.sum(F.size("terms")) / length).alias("parts"))
+    part = F.when(F.col("pool") == _UNTAGGED, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), "parts"))
+    documents = skew_join(pooled, sizes, ["pool"]).groupBy("pool", part.alias("part"))
+    return documents.agg(F.flatten(F.collect_list("terms")).alias("terms"))
+
+
 def _post_terms(messages: DataFrame) -> DataFrame:
-    """The day, the pool, and the distinct words and hashtags of each post that has a text."""
+    """The id, the day, the pools, and the distinct words and hashtags of each post that has a text."""
     copies = (
         decode_timed_posts(messages, "id", "text")
         .select("post.id", "post.text", "event_time", *LOG_ORDER)
@@ -57,46 +77,47 @@ def _post_terms(messages: DataFrame) -> DataFrame:
         last_per_key(copies, ["id"], LOG_ORDER)
         .withColumn("tags", evaluated_once(text_tags("text")))
         .select(
+            "id",
             utc_date(F.coalesce("event_time", "logged_at")).alias("post_day"),
-            F.get("tags", 0).alias("pool"),
+            F.when(F.size("tags") > 0, F.col("tags")).otherwise(F.lit([_UNTAGGED])).alias("pools"),
             F.array_union(words("text"), hashtags).alias("terms"),
         )
     )
 
 
-def _telling_uses(posts: DataFrame) -> DataFrame:
-    """The ``count`` per pool of the terms that have much of their use in one pool, far beyond that pool's size."""
-    pooled = posts.dropna(subset=["pool"]).withColumn("term", F.explode("terms"))
-    counts = pooled.groupBy("pool", "term").count()
-    uses, totals = materialize_and_measure(counts, uses=F.sum("count"))
-    pools = uses.groupBy("pool").agg((F.sum("count") / F.lit(totals["uses"])).alias("pool_share"))
-    terms = uses.groupBy("term").agg(F.sum("count").alias("term_uses"))
+def _telling_terms(posts: DataFrame, min_uses: int, min_leaning: float) -> DataFrame:
+    """Each ``term`` that has much of its use in one pool, far beyond that pool's size, with its ``term_uses``."""
+    pooled = posts.withColumn("term", F.explode("terms")).withColumn("pool", F.explode("pools"))
+    counts = pooled.groupBy("pool", "term").count().where(F.col("count") >= min_uses)
+    terms, totals = materialize_and_measure(
+        posts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_uses")),
+        uses=F.sum("term_uses"),
+    )
+    pool_share = (F.sum(F.size("terms")) / F.lit(totals["uses"])).alias("pool_share")
+    pools = posts.withColumn("pool", F.explode("pools")).groupBy("pool").agg(pool_share)
     beyond_chance = F.col("count") / F.col("term_uses") - F.col("pool_share")
-    telling = (
-        uses.where(F.col("count") >= _MIN_USES)
-        .transform(skew_join, pools, ["pool"])
+    return (
+        skew_join(counts, pools, ["pool"])
         .transform(skew_join, terms, ["term"])
-        .where(beyond_chance >= _MIN_LEANING * (1 - F.col("pool_share")))
+        .where(beyond_chance >= min_leaning * (1 - F.col("pool_share")))
+        .select("term", "term_uses")
+        .distinct()
     )
-    return skew_join(uses, telling.select("term").distinct(), ["term"])
 
 
-def _pool_documents(uses: DataFrame) -> DataFrame:
-    """Each pool as one list of terms. Large pools are scaled down to one length, so that none drowns the rest."""
-    scale = F.least(_POOL_LENGTH / F.sum("count"), F.lit(1.0)).alias("scale")
-    return (
-        skew_join(uses, uses.groupBy("pool").agg(scale), ["pool"])
-        .withColumn("times", F.rint(F.col("count") * F.col("scale")).cast("int"))
-        .where(F.col("times") > 0)
-        .groupBy("pool")
-        .agg(F.flatten(F.collect_list(F.array_repeat("term", "times"))).alias("terms"))
-    )
+def _with_features(posts: DataFrame, telling: DataFrame, slots: int) -> DataFrame:
+    """All posts with just their telling terms. Those that hash to one slot are all spelt as its commonest."""
+    same_slot = Window.partitionBy(salt("term", salts=slots))
+    features = telling.withColumn("feature", F.max_by("term", F.struct("term_uses", "term")).over(same_slot))
+    uses = skew_join(posts.select("id", F.explode("terms").alias("term")), features, ["term"])
+    kept = uses.groupBy("id").agg(F.collect_list("feature").alias("terms"))
+    return posts.drop("terms").join(kept, "id", "left").withColumn("terms", F.coalesce("terms", F.array()))
 
 
-def _assign_themes(posts: DataFrame, pools: DataFrame, themes: int, seed: int) -> DataFrame:
+def _assign_themes(posts: DataFrame, themes: int, seed: int, slots: int) -> DataFrame:
     """Fit LDA to the pools, and give each post the ``topic_id`` and ``main_words`` of its likeliest theme."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY)
-    vectorizer = counter.fit(pools)
+    pools = materialize(pool_documents(posts))
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=slots).fit(pools)
     lda = LDA(
         k=themes,
         maxIter=_PASSES,

@@ -15,7 +15,8 @@ from tagtide.models.training import ModelFolder
 from tagtide.plans.run import Run
 from tagtide.sinks.tables import Table
 from tagtide.sources.tables import read_keywords, read_posts, read_table, stream_files
-from tagtide.workspace import materialize, new_folder
+from tagtide.streaming.runner import start_stream
+from tagtide.workspace import cached, materialize, new_folder
 
 
 def classify_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,18 @@ def predict_post_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = post_keywords.examples(read_posts(spark, data_dir), read_keywords(spark, data_dir))
     posts = Table(spark, run.path("posts"), examples.schema)
     posts.append(examples)
-    folder.save(post_keywords.train(posts.read()))
-    arriving = stream_files(spark, posts.path, posts.schema)
-    scored = run.appended(post_keywords.score(folder.load(), arriving))
-    folder.report(post_keywords.quality(scored))
-    return scored
+    post_keywords.train(posts.read()).write.parquet(f"{folder.path}/model")
+
+    model = spark.read.parquet(f"{folder.path}/model")
+    scored = Table(spark, run.path("scored"), post_keywords.score(model, posts.read()).schema)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            scored.append(post_keywords.score(model, rows), batch)
+
+    start_stream(stream_files(spark, posts.path, posts.schema), write, run.options()).awaitTermination()
+    folder.report(post_keywords.quality(scored.read()))
+    return scored.read()
 
 
 def predict_retweets(spark: SparkSession, data_dir: str) -> DataFrame:

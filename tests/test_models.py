@@ -19,7 +19,9 @@ from tagtide.models import (
     volume_forecast,
 )
 from tagtide.plans import learning
+from tagtide.session import temporary_settings
 from tagtide.sources.tables import read_keywords, read_posts, read_table
+from tagtide.workspace import SHARED_FOLDER_SETTING
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.helpers import (
@@ -326,3 +328,49 @@ def test_theme_shares_cover_every_post_of_every_day(spark, data_dir):
     assert all(
         row["post_share"] == pytest.approx(row["posts"] / posts[row["post_day"]]) for row in result
     )
+
+
+def test_a_large_pool_and_untagged_posts_reach_the_theme_model_whole(spark):
+    posts = [(n, ["sea", "hill"], [f"w{(n * 10 + k) % 5000}" for k in range(10)]) for n in range(2000)]
+    posts += [(-1, [""], ["w1", "lone"]), (-2, [""], ["lone"])]
+    documents = themes.pool_documents(frame(spark, posts, "id bigint, pools array<string>, terms array<string>"))
+    lists = values_of(documents, "terms")
+    expected = Counter(term for _, pools, terms in posts for term in terms * len(pools))
+    assert Counter(term for terms in lists for term in terms) == expected
+    assert max(map(len, lists)) < 3000 and ["lone"] in lists
+
+
+def test_a_rare_word_decides_among_two_thousand_keywords(spark):
+    rows = [(n, f"the same old news own{n}a own{n}b rare{n}", f"k{n}", "train") for n in range(2000)]
+    rows += [(-n, f"the old rare{n}", f"k{n}", "test") for n in (1, 777, 1999)]
+    posts = frame(spark, rows, "status_id bigint, text string, keyword string, data_split string")
+    scored = post_keywords.score(post_keywords.train(posts), posts.where("data_split = 'test'"))
+    assert sorted(rows_of(scored, "keyword", "predicted")) == [(name, name) for name in ("k1", "k1999", "k777")]
+
+
+@pytest.fixture
+def run_folder(spark, tmp_path):
+    """Work in the test's own folder. Returns a function that finds the one folder of some name there."""
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+            yield lambda name: str(*tmp_path.rglob(name))
+
+
+def test_the_stored_centres_are_those_of_the_segments(spark, awkward_dir, run_folder):
+    segmented = learning.cluster_authors(spark, awkward_dir)
+    stored = rows_of(spark.read.parquet(run_folder("centres")))
+    assert len(stored) == 6
+    assert_same_rows(stored, rows_of(author_segments.segment_centres(segmented)))
+
+
+@pytest.mark.parametrize(
+    ("plan", "quality"),
+    [
+        (learning.classify_automated_accounts, bots.quality),
+        (learning.predict_post_keyword, post_keywords.quality),
+        (learning.predict_retweets, retweets.quality),
+    ],
+)
+def test_the_stored_quality_report_is_that_of_the_result(spark, awkward_dir, run_folder, plan, quality):
+    expected = quality(plan(spark, awkward_dir))
+    assert_same_rows(rows_of(spark.read.schema(expected.schema).json(run_folder("quality"))), rows_of(expected))
