@@ -2,12 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagtide.functions.columns import ColumnOrName, named
+from tagtide.functions.columns import ColumnOrName
 from tagtide.functions.text import text_tags
 from tagtide.operators.skew import skew_join
+from tagtide.workspace import materialize
 
 INLINE_LIMIT = 2_000
 _INLINE_ENTRY_BYTES = 1_000
@@ -23,8 +24,10 @@ def parse_keyword_lines(lines: DataFrame) -> DataFrame:
 class Keywords:
     """The keywords of one or more keyword files, given as rows of ``file_name`` and ``line_text``.
 
-    Lists of up to ``inline_limit`` entries become a set lookup inside the plan, which needs no shuffle and
-    also works on a stream. Longer lists stay distributed and are joined; apply those to each batch.
+    The list is read once, at the first match, and matching gives the same rows at any size, on a table or a stream.
+    Up to ``inline_limit`` entries become a set lookup inside the plan, which needs no shuffle. A longer list stays
+    distributed and is joined. A stream cannot regroup the result of a join without state, so where that is needed
+    it takes any list into its plan; the producers match each batch as a table instead.
     """
 
     def __init__(self, lines: DataFrame, inline_limit: int = INLINE_LIMIT):
@@ -47,56 +50,62 @@ class Keywords:
 
     def with_tracked(self, rows: DataFrame, tags: str) -> DataFrame:
         """Add ``tracked``: those elements of the array ``tags`` that any file lists."""
-        if self._inline is None:
-            matches = self._match_tag_sets(rows, tags, self.distinct(), "tracked")
-            joined = skew_join(rows, matches, [tags], "left")
-            return joined.withColumn("tracked", F.coalesce("tracked", F.array()))
-        return rows.withColumn("tracked", _among(tags, self._inline_keywords))
+        if self._short_list is not None or rows.isStreaming:
+            return rows.withColumn("tracked", _among(tags, self._all_keywords))
+        matches = self._match_tag_sets(rows, tags, self._long_list.select("keyword").distinct(), "tracked")
+        joined = skew_join(rows, matches, [tags], "left")
+        return joined.withColumn("tracked", F.coalesce("tracked", F.array()))
 
     def per_keyword(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        """One row for each tracked tag of a row's text, as ``keyword``. Any list can be applied to a stream."""
+        """One row for each tracked tag of a row's text, as ``keyword``."""
         tagged = rows.withColumn("keyword", F.explode(text_tags(text)))
-        if self._inline is None:
-            return skew_join(tagged, self.distinct(), ["keyword"])
-        return tagged.where(F.col("keyword").isin(self._inline_keywords))
+        if self._short_list is not None:
+            return tagged.where(F.col("keyword").isin(self._all_keywords))
+        matched = skew_join(tagged, self._long_list.select("keyword").distinct(), ["keyword"])
+        return matched.select(*tagged.columns)
 
     def per_file(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """One row for each file that tracks a tag of a row's text: ``file_name`` and its ``matched`` tags."""
         tagged = rows.withColumn("_tags", text_tags(text))
-        if self._inline:
+        if self._short_list is not None or rows.isStreaming:
             per_file = (
-                F.struct(*named(file_name=F.lit(name), matched=_among("_tags", keywords)))
-                for name, keywords in self._inline.items()
+                F.struct(F.lit(name), _among("_tags", keywords)) for name, keywords in self._by_file.items()
             )
-            matches = F.filter(F.array(*per_file), lambda file: F.size(file["matched"]) > 0)
+            files = F.array(*per_file).cast("array<struct<file_name string, matched array<string>>>")
+            matches = F.filter(files, lambda file: F.size(file["matched"]) > 0)
             routed = tagged.withColumn("_match", F.explode(matches)).select("*", "_match.*")
         else:
-            matches = self._match_tag_sets(tagged, "_tags", self._entries.distinct(), "matched")
+            matches = self._match_tag_sets(tagged, "_tags", self._long_list, "matched")
             routed = skew_join(tagged, matches, ["_tags"])
         return routed.select(*rows.columns, "file_name", F.sort_array("matched").alias("matched"))
 
     @cached_property
-    def _inline(self) -> dict[str, list[str]] | None:
-        """The keywords of each file, or None if they are too much to put into a plan."""
+    def _short_list(self) -> list[Row] | None:
+        """The entries, or None if they are too many or too long to be worth putting into a plan."""
         is_short = F.octet_length(F.concat("file_name", "keyword")) <= _INLINE_ENTRY_BYTES
         bounded = self._entries.select(F.when(is_short, F.struct("file_name", "keyword")))
         entries = [entry for (entry,) in bounded.limit(self._inline_limit + 1).collect()]
-        if len(entries) > self._inline_limit or None in entries:
-            return None
+        return None if len(entries) > self._inline_limit or None in entries else entries
+
+    @cached_property
+    def _long_list(self) -> DataFrame:
+        return materialize(self._entries.distinct())
+
+    @cached_property
+    def _by_file(self) -> dict[str, list[str]]:
+        entries = self._long_list.collect() if self._short_list is None else self._short_list
         by_file: dict[str, list[str]] = {}
         for file_name, keyword in sorted(set(entries)):
             by_file.setdefault(file_name, []).append(keyword)
         return by_file
 
     @property
-    def _inline_keywords(self) -> list[str]:
-        return sorted({keyword for keywords in self._inline.values() for keyword in keywords})
+    def _all_keywords(self) -> list[str]:
+        return sorted({keyword for keywords in self._by_file.values() for keyword in keywords})
 
     @staticmethod
     def _match_tag_sets(rows: DataFrame, tags: str, entries: DataFrame, name: str) -> DataFrame:
         """Look up each distinct set of tags once. What is collected for a set is a part of that set."""
-        if rows.isStreaming:
-            raise ValueError("too many keywords to match in a stream; apply them to each batch")
         matches = rows.select(tags).distinct().withColumn("keyword", F.explode(tags))
         return (
             skew_join(matches, entries, ["keyword"])
