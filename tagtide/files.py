@@ -54,6 +54,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().splitlines()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     file_system, old = _locate(spark, source)

@@ -18,6 +18,9 @@ from tagtide.sinks.tables import Table
 
 LOG_POSITION = struct(loggedAt=TIMESTAMP, partitionId=LONG, logOffset=LONG)
 
+_VERSION_TYPE = "external_gte"
+_VERSION_FIELD = "logVersion"
+
 _JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -31,6 +34,10 @@ def log_position() -> Column:
     return F.struct(*position).alias("logPosition")
 
 
+def _version() -> Column:
+    return F.unix_micros("logPosition.loggedAt")
+
+
 @dataclass(frozen=True)
 class DocumentType:
     """The fields of an index's documents, and which of them is the id."""
@@ -46,16 +53,22 @@ class DocumentType:
 class BulkFileIndex:
     """An offline index: a folder of files that can be posted to Elasticsearch's bulk endpoint as they are.
 
-    Messages that are replayed or come out of order never push out a newer document.
+    Messages that are replayed or come out of order never push out a newer document. Versions are folded together
+    once they span more than ``max_commits`` writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, document_type: DocumentType):
+    def __init__(
+        self, spark: SparkSession, path: str, document_type: DocumentType, max_commits: int = 100
+    ):
+        self._max_commits = max_commits
         self._lines = Table(spark, path, "value string", file_format="text")
         self._type = document_type
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
         """Index documents under their ids, creating the index if it is missing."""
         self._lines.append(self._bulk_lines(self._type.newest(documents)), batch)
+        if len(self._lines.live_commits()) > self._max_commits:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current document of each id."""
@@ -79,8 +92,8 @@ class BulkFileIndex:
     def _bulk_lines(self, documents: DataFrame) -> DataFrame:
         target = named(
             _id=F.col(self._type.id_field).cast("string"),
-            version=F.unix_micros("logPosition.loggedAt"),
-            version_type=F.lit("external_gte"),
+            version=_version(),
+            version_type=F.lit(_VERSION_TYPE),
         )
         action = F.to_json(F.struct(F.struct(*target).alias("index")))
         return documents.select(
@@ -91,7 +104,8 @@ class BulkFileIndex:
 class ElasticsearchIndex:
     """A live index, reached through the Elasticsearch connector for Spark, which ``options`` are passed on to.
 
-    Log positions decide within a batch. Between batches the later write wins, so replay a topic to its end.
+    Each document is sent with its arrival time as an external version, so the index refuses one that is older than
+    what it has. The connector logs the documents that are refused, instead of failing the batch.
     """
 
     FORMAT = "org.elasticsearch.spark.sql"
@@ -107,15 +121,19 @@ class ElasticsearchIndex:
         self._options = {
             "es.index.auto.create": "true",
             "es.mapping.id": document_type.id_field,
+            "es.mapping.version": _VERSION_FIELD,
+            "es.mapping.version.type": _VERSION_TYPE,
+            "es.mapping.exclude": _VERSION_FIELD,
+            "es.write.rest.error.handlers": "log",
+            "es.write.rest.error.handler.log.logger.name": __name__,
             "es.read.field.as.array.include": ",".join(arrays),
             **options,
         }
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
         """Index documents under their ids. Writing a batch again is harmless, so its name is not needed."""
-        self._type.newest(documents).write.format(self.FORMAT).options(**self._options).mode(
-            "append"
-        ).save()
+        versioned = self._type.newest(documents).withColumn(_VERSION_FIELD, _version())
+        versioned.write.format(self.FORMAT).options(**self._options).mode("append").save()
 
     def read(self) -> DataFrame:
         """The current document of each id."""

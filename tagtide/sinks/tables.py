@@ -1,14 +1,18 @@
 """File tables that take each batch exactly once.
 
 A write goes to a hidden folder and is then renamed to ``commit=<number>-<batch>``. Readers never see half a
-batch, and a batch that is written again after a failure is recognized by its name and skipped. Nothing is
+batch, and a batch that is written again after a failure is recognized by its name and skipped. No data is
 overwritten or deleted. Like a stream's checkpoint, a table needs atomic renames and one writer at a time.
+
+The file ``_head`` names the latest commits, so a write costs the same however many came before it.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +20,14 @@ from pyspark.sql import types as T
 from tagtide import files
 from tagtide.functions.columns import ColumnOrName, as_column
 from tagtide.operators.ranking import last_per_key
-from tagtide.schemas import QUARANTINED, STRING, extend
+from tagtide.schemas import MESSAGE_KEY, QUARANTINED, STRING, extend
 from tagtide.workspace import cached
 
 _DIGITS = 10
 _ADDS = "adds"
 _REPLACES = "replaces"
+_HEAD_COMMITS = 128
+_HEAD_END = "end"
 
 
 class Table:
@@ -42,7 +48,7 @@ class Table:
         self._file_format = file_format
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. Nothing is added if the table has already taken a batch of that name."""
+        """Add rows. Nothing is added if one of the latest commits is a batch of that name."""
         self._commit(rows, batch, _ADDS)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -56,12 +62,17 @@ class Table:
     def live_commits(self, limit: int | None = None) -> list[str]:
         """The folders that make up the content, newest first. Older folders are no longer read."""
         live = []
-        for name in files.names_descending(self.spark, f"{self.path}/commit=*"):
+        for name in self._commit_names():
             live.append(f"{self.path}/{name}")
             if name.endswith(_REPLACES) or len(live) == limit:
                 break
         return live
 
+    def superseded(self) -> list[str]:
+        """The paths that are no longer read, and that a retention job may remove."""
+        names = list(self._list_commits())
+        return [f"{self.path}/{name}" for name in names[len(self.live_commits()) :]]
+
     def read_commits(self, folders: list[str]) -> DataFrame:
         """The rows of some commits, with a ``commit`` column that sorts in the order of writing."""
         schema = extend(self.schema, commit=STRING)
@@ -71,16 +82,23 @@ class Table:
         return reader.load(folders, basePath=self.path).select(*schema.names)
 
     def has_batch(self, batch: str) -> bool:
-        """Whether the table has taken a batch of that name."""
-        return self._last_commit(f"{'?' * _DIGITS}-{batch}.*") is not None
+        """Whether one of the latest commits is a batch of that name. A stream repeats only its last batch."""
+        return _holds_batch(self._latest_commits(), batch)
 
     def next_commit_number(self) -> int:
         """The number that the next write will get, counting from 0."""
-        last = self._last_commit("*")
-        return int(last.removeprefix("commit=").partition("-")[0]) + 1 if last else 0
+        return _next_number(self._latest_commits())
 
-    def _commit(self, rows: DataFrame, batch: str | None, effect: str) -> None:
-        if batch and self.has_batch(batch):
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: str | None,
+        effect: str,
+        notes: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
+        """Publish ``rows`` in one step, along with ``notes``: the lines of some hidden files."""
+        latest = self._latest_commits()
+        if batch and _holds_batch(latest, batch):
             # A stream saves its state only while its rows are consumed, even if they are not needed.
             rows.write.format("noop").mode("append").save()
             return
@@ -88,11 +106,32 @@ class Table:
         pending = f"{self.path}/_pending-{attempt}"
         writer = rows.select(*self.schema.names).write.format(self._file_format)
         writer.partitionBy(self._partition_by).save(pending)
-        name = f"commit={self.next_commit_number():0{_DIGITS}}-{batch or attempt}.{effect}"
+        for note, lines in (notes or {}).items():
+            files.write_bytes(self.spark, f"{pending}/{note}", "\n".join(lines).encode())
+
+        name = f"commit={_next_number(latest):0{_DIGITS}}-{batch or attempt}.{effect}"
+        head = [name, *latest[: _HEAD_COMMITS - 1], _HEAD_END]
+        files.write_bytes(self.spark, f"{self.path}/_head", "\n".join(head).encode())
         files.rename(self.spark, pending, f"{self.path}/{name}")
 
-    def _last_commit(self, pattern: str) -> str | None:
-        return next(files.names_descending(self.spark, f"{self.path}/commit={pattern}"), None)
+    def _latest_commits(self) -> list[str]:
+        """The names in the head. One that is missing, torn or ahead of a failed commit is replaced by a listing."""
+        head = []
+        if files.exists(self.spark, f"{self.path}/_head"):
+            with suppress(Py4JJavaError):
+                head = files.read_lines(self.spark, f"{self.path}/_head")
+        if head[-1:] == [_HEAD_END] and files.exists(self.spark, f"{self.path}/{head[0]}"):
+            return head[:-1]
+        return list(islice(self._list_commits(), _HEAD_COMMITS))
+
+    def _commit_names(self) -> Iterator[str]:
+        latest = self._latest_commits()
+        yield from latest
+        if len(latest) == _HEAD_COMMITS:
+            yield from (name for name in self._list_commits() if name < latest[-1])
+
+    def _list_commits(self) -> Iterator[str]:
+        return files.names_descending(self.spark, f"{self.path}/commit=*")
 
 
 class KeyedTable:
@@ -118,24 +157,27 @@ class KeyedTable:
         self._additive = list(additive)
         self._max_commits = max_commits
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert or replace rows, of which no two may share a key."""
-        self._versions.append(rows.withColumn("deleted", F.lit(False)), batch)
+    def upsert(
+        self, rows: DataFrame, batch: str | None = None, deletes: DataFrame | None = None
+    ) -> None:
+        """Insert or replace ``rows``, and take out the keys of ``deletes`` in the same step. No key may repeat."""
+        changes = rows.select(*self.schema.names, F.lit(False).alias("deleted"))
+        if deletes is not None:
+            changes = changes.unionByName(self._markers(deletes))
+        self._versions.append(changes, batch)
         if len(self._versions.live_commits()) > self._max_commits:
             self.compact()
 
     def delete(self, rows: DataFrame, batch: str | None = None) -> None:
         """Take the keys of ``rows`` out of the table."""
-        if self._additive:
-            raise ValueError("a table with additive columns does not support deletes")
-        blanks = _nulls(field for field in self.schema if field.name not in self._keys)
-        markers = rows.select(*self._keys, *blanks, F.lit(True).alias("deleted"))
-        self._versions.append(markers, batch)
+        self._versions.append(self._markers(rows), batch)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of those that ``among`` has."""
         commits = self._versions.live_commits()
         rows = self._versions.read_commits(commits)
+        if among is not None:
+            rows = rows.join(among.select(*self._keys), self._keys, "left_semi")
         if len(commits) > 1:
             same_key = Window.partitionBy(*self._keys)
             totals = {name: F.sum(name).over(same_key) for name in self._additive}
@@ -146,6 +188,12 @@ class KeyedTable:
         """Store the current rows as one commit, so that reads skip their older versions."""
         self._versions.replace(self.read().withColumn("deleted", F.lit(False)))
 
+    def _markers(self, rows: DataFrame) -> DataFrame:
+        if self._additive:
+            raise ValueError("a table with additive columns does not support deletes")
+        blanks = _nulls(field for field in self.schema if field.name not in self._keys)
+        return rows.select(*self._keys, *blanks, F.lit(True).alias("deleted"))
+
 
 class Quarantine(Table):
     """The messages that a job could not use, each with its position, its raw payload and the reason."""
@@ -158,6 +206,10 @@ class Quarantine(Table):
         rejected = messages.withColumn("reason", as_column(reason)).dropna(subset=["reason"])
         self.append(rejected, batch)
 
+    def add_new(self, messages: DataFrame, reason: ColumnOrName) -> None:
+        """Like :meth:`add`, for input that may have been seen before: each partition and offset is stored once."""
+        self.add(messages.join(self.read(), list(MESSAGE_KEY), "left_anti"), reason)
+
     @contextmanager
     def screen(self, messages: DataFrame, reason: ColumnOrName, batch: str) -> Iterator[DataFrame]:
         """Store a batch's decoded messages that have a ``reason``, and give the block the others, without payload.
@@ -176,5 +228,13 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> Da
     return (KeyedTable(spark, path, schema, keys) if keys else Table(spark, path, schema)).read()
 
 
+def _holds_batch(names: list[str], batch: str) -> bool:
+    return any(name.partition("-")[2].rpartition(".")[0] == batch for name in names)
+
+
+def _next_number(names: list[str]) -> int:
+    return int(names[0].removeprefix("commit=").partition("-")[0]) + 1 if names else 0
+
+
 def _nulls(fields: Iterable[T.StructField]) -> list[Column]:
     return [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]

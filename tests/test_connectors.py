@@ -117,7 +117,9 @@ def test_a_live_index_is_created_and_gets_one_nested_document_per_id(spark, writ
         "es.net.ssl": "true",
         "es.index.auto.create": "true",
         "es.mapping.id": "tweetId",
+        "es.mapping.version.type": "external_gte",
     }
+    assert document[options["es.mapping.version"]] == 1546300801000000
     assert wanted.items() <= options.items()
     assert (
         (document["tweetId"], document["user"]["userName"], document["logPosition"]["logOffset"])
