@@ -9,6 +9,11 @@ from pyspark.sql import types as T
 
 from tagtide.schemas import STRING, struct
 
+STRING_MARK = "s"
+
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_MARKED_STRING = f'"{STRING_MARK}{_STRING[1:]}'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,6 +57,21 @@ def parse_json_objects(text: Column, schema: T.StructType) -> Column:
     return F.coalesce(F.when(text.rlike(r"\A\s*\["), several), F.array(parse_json(text, schema)))
 
 
+def mark_strings(text: Column) -> Column:
+    """Begin every string and key of JSON text with :data:`STRING_MARK`.
+
+    A value that is read as text then still shows whether it was a string.
+    """
+    return F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1')
+
+
+def unmarked(value: Column) -> Column:
+    """A value of marked JSON that was read as text: the content of a string, or else the JSON as it was."""
+    is_string = value.startswith(STRING_MARK)
+    content = F.substr(value, F.lit(len(STRING_MARK) + 1))
+    return F.when(is_string, content).otherwise(F.regexp_replace(value, _MARKED_STRING, '"$1'))
+
+
 def _is_intact(envelope: Column) -> Column:
     is_sealed = F.map_keys(envelope[_SEAL]) == F.lit(["body", _SEAL])
     return envelope["error"].isNull() & is_sealed & (F.size(envelope[_SEAL]["body"]) == 1)

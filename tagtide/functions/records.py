@@ -1,5 +1,7 @@
 """The fields of the delimited format, from typed values to text and back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,9 +51,14 @@ def format_geo_location(geo: ColumnOrName) -> Column:
     )
 
 
-def parse_geo_location(text: ColumnOrName) -> Column:
-    """The ``latitude`` and ``longitude`` in a location field. Both are null if it has any other form."""
+def parse_geo_location(
+    text: ColumnOrName, prepare: Callable[[Column], Column] = lambda decimal: decimal
+) -> Column:
+    """The ``latitude`` and ``longitude`` in a location field. Both are null if it has any other form.
+
+    ``prepare`` may change the text of each number before it is rounded to a double.
+    """
     latitude, longitude = (
-        F.regexp_extract(text, _GEO_LOCATION, group).try_cast("double") for group in (1, 2)
+        prepare(F.regexp_extract(text, _GEO_LOCATION, group)).try_cast("double") for group in (1, 2)
     )
     return F.struct(*named(latitude=latitude, longitude=longitude))

@@ -7,7 +7,8 @@ from tagtide.functions.columns import ColumnOrName
 
 UNDETERMINED_LANGUAGE = "und"
 
-_TAG = r"#([\p{L}\p{M}\p{Nd}_]+)"
+_TERM = r"[\p{L}\p{M}\p{Nd}_]+"
+_TAG = f"#({_TERM})"
 _TAG_MENTION_LINK_OR_WORD = r"(?U)[#@]\w++|https?://\S++|(\w++)"
 
 
@@ -31,6 +32,18 @@ def words(text: ColumnOrName) -> Column:
     return F.coalesce(F.array_remove(found, ""), F.array())
 
 
+def search_terms(text: ColumnOrName) -> Column:
+    """Every run of letters, marks, digits and underscores, in lower case and with repeats. A null text has none."""
+    found = F.regexp_extract_all(text, F.lit(_TERM), 0)
+    return F.coalesce(F.transform(found, lambda term: F.lower(term)), F.array())
+
+
+def wording(text: ColumnOrName) -> Column:
+    """What stays of a text when case, links and the amount of white space are left aside."""
+    without_links = F.regexp_replace(F.lower(text), r"https?://[^ \t\n\r]*", "")
+    return F.trim(F.regexp_replace(without_links, r"[ \t\n\r]+", " "))
+
+
 def client_name(source: ColumnOrName) -> Column:
     """The name of a posting app: the label of its HTML link, or the whole text if it is no link."""
     label = F.regexp_substr(source, F.lit(r">[^<]*+<"))

@@ -19,3 +19,8 @@ def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts' language settings crossed with the languages that they write in."""
     return dashboard.language_matrix(read_posts(spark, data_dir))
+
+
+def resolve_post_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and authors per town, where posts without a place go by their author's profile location."""
+    return dashboard.town_counts(read_posts(spark, data_dir))

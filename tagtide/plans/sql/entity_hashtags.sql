@@ -1,12 +1,13 @@
 -- needs: json_posts
 SELECT partition_id, log_offset, tag_position::INTEGER AS tag_position,
        CASE json_type(entity) WHEN 'VARCHAR' THEN entity ->> '$' ELSE entity ->> '$.text' END AS hashtag,
-       CASE WHEN json_type(entity, '$.indices[0]') LIKE '%BIGINT'
-            THEN try_cast(entity ->> '$.indices[0]' AS INTEGER) END AS index_from,
-       CASE WHEN json_type(entity, '$.indices[1]') LIKE '%BIGINT'
-            THEN try_cast(entity ->> '$.indices[1]' AS INTEGER) END AS index_to
+       try_cast(regexp_extract(numbers[1], '^-?[0-9]+$') AS INTEGER) AS index_from,
+       try_cast(regexp_extract(numbers[2], '^-?[0-9]+$') AS INTEGER) AS index_to
 FROM (
-    SELECT partition_id, log_offset, unnest(entities) AS entity, unnest(range(len(entities))) AS tag_position
-    FROM (SELECT *, json_extract(doc, '$.entities.hashtags[*]') AS entities FROM json_posts)
+    SELECT *, [x::VARCHAR FOR x IN json_extract(entity, '$.indices[*]') IF regexp_matches(x::VARCHAR, '^-?[0-9]')] AS numbers
+    FROM (
+        SELECT partition_id, log_offset, unnest(entities) AS entity, unnest(range(len(entities))) AS tag_position
+        FROM (SELECT *, json_extract(doc, '$.entities.hashtags[*]') AS entities FROM json_posts)
+    )
 )
 WHERE hashtag IS NOT NULL

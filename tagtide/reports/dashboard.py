@@ -1,6 +1,6 @@
 """The figures behind the dashboard."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
@@ -8,8 +8,10 @@ from tagtide.functions.records import parse_geo_location
 from tagtide.functions.text import UNDETERMINED_LANGUAGE, base_language
 from tagtide.functions.times import utc_date
 from tagtide.operators.decoding import usable_records
-from tagtide.operators.ranking import last_per_key
+from tagtide.operators.ranking import first_per_key, last_per_key
+from tagtide.operators.skew import skew_join
 from tagtide.schemas import LOG_ORDER, NO_REPLY
+from tagtide.workspace import materialize
 
 _DIMENSIONS = ("post_day", "lang", "follower_band")
 
@@ -48,7 +50,7 @@ def map_cells(delimited_messages: DataFrame) -> DataFrame:
 
     Coordinates off the globe are left out, and so is 0/0, which devices report when they have no position.
     """
-    point = parse_geo_location("geo_location")
+    point = parse_geo_location("geo_location", _to_half_degree)
     latitude, longitude = point["latitude"], point["longitude"]
     return (
         last_per_key(usable_records(delimited_messages), ["tweet_id"], LOG_ORDER)
@@ -78,3 +80,45 @@ def language_matrix(posts: DataFrame) -> DataFrame:
         .withColumn("post_share", F.col("posts") / all_of_setting)
         .withColumn("mismatch", both_known & (user_lang != post_lang))
     )
+
+
+def town_counts(posts: DataFrame) -> DataFrame:
+    """Posts and authors for each place that some post is tagged with, and under null for the posts left over.
+
+    A post without a place goes to the one that its author's location spells, as ``name`` or ``name, country`` in any
+    case. Of places that are spelt alike, the one with most tagged posts takes it.
+    """
+
+    def spelling(text: Column | str) -> Column:
+        return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+    is_tagged = F.isnotnull("place.name") & F.isnotnull("place.country_code")
+    origin = named(
+        place=F.when(is_tagged, F.col("place")), spelling=F.when(~is_tagged, spelling("author.location"))
+    )
+    counts = materialize(posts.groupBy(*origin, "user_id").count())
+
+    with_country = F.concat_ws(", ", "place.name", "place.country_code")
+    gazetteer = (
+        counts.dropna(subset=["place"])
+        .groupBy("place")
+        .agg(F.sum("count").alias("tagged"))
+        .withColumn("spelling", F.explode(F.array(spelling("place.name"), spelling(with_country))))
+        .transform(first_per_key, ["spelling"], [F.desc("tagged"), "place.country_code", "place.name"])
+        .select("spelling", F.col("place").alias("home"))
+    )
+    town = F.coalesce("place", "home")
+    return (
+        skew_join(counts, gazetteer, ["spelling"], "left")
+        .groupBy(*named(place_name=town["name"], country_code=town["country_code"]))
+        .agg(
+            F.sum("count").alias("posts"),
+            F.sum(F.when(F.isnotnull("place"), F.col("count")).otherwise(0)).alias("geotagged_posts"),
+            F.count_distinct("user_id").alias("authors"),
+        )
+    )
+
+
+def _to_half_degree(decimal: Column) -> Column:
+    """Replace any fraction but zero with a half. A double holds that exactly, and it lies in the same degree."""
+    return F.regexp_replace(decimal, r"\.0*+[1-9]\d*+", ".5")

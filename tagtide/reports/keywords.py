@@ -1,13 +1,15 @@
 """How well the keyword files fit the feed. ``posts`` are statuses with one row per post."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once, named
 from tagtide.functions.text import text_tags
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.similarity import similar_words
+from tagtide.operators.skew import salt
 from tagtide.operators.tracking import Keywords
+from tagtide.session import parallelism
 from tagtide.workspace import materialize
 
 # 2**14 entries give a standard error of 0.8% in 128 KB.
@@ -84,36 +86,44 @@ def typo_candidates(
     )
 
 
-def audience_overlap(statuses: DataFrame, keywords: Keywords) -> DataFrame:
+def audience_overlap(statuses: DataFrame, keywords: Keywords, block_size: int = 64) -> DataFrame:
     """The estimated audiences of each two keywords that are in use, and how many authors they share.
 
-    Posts are reduced to one theta sketch per keyword before any pair is formed. The report has a row for each
-    pair of keywords, so its size depends on the keyword files alone and not on the feed.
+    The report has all pairs of keywords, so its size depends on the keyword files and not on the feed. Posts are
+    reduced to one theta sketch per keyword, and sketches are dealt to blocks of about ``block_size``. Each two blocks
+    meet in one task, so a sketch is shuffled once per block, and pairs are formed only after that.
     """
     sketches = materialize(
         keywords.per_keyword(statuses, "text")
         .groupBy("keyword")
         .agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch"))
     )
-    place = F.row_number().over(Window.orderBy("keyword")).alias("place")
-    audiences = sketches.join(sketches.select("keyword", place), "keyword")
-
-    def side(name: str) -> DataFrame:
-        return audiences.select(
-            "place",
-            F.col("keyword").alias(f"keyword_{name}"),
-            F.col("sketch").alias(f"sketch_{name}"),
-            F.theta_sketch_estimate("sketch").alias(f"approx_{name}"),
-        )
+    blocks = sketches.count() // block_size + 1
+    own, other = salt("keyword", salts=blocks), F.col("other")
+    audience = F.struct("keyword", "sketch", *named(size=F.theta_sketch_estimate("sketch"), block=own))
+
+    def pairs_of(a: Column) -> Column:
+        def is_partner(b: Column) -> Column:
+            meets_here = (a["block"] != b["block"]) | (F.col("low") == F.col("high"))
+            return (a["keyword"] < b["keyword"]) & meets_here
+
+        return F.transform(F.filter("audiences", is_partner), lambda b: _overlap(a, b))
 
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        side("b")
-        .where(F.col("place") > 1)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
-        .join(side("a"), "place")
-        .withColumn("approx_shared", F.least(shared, "approx_a", "approx_b"))
-        .select("keyword_a", "keyword_b", "approx_a", "approx_b", "approx_shared")
+        sketches.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(*named(low=F.least(own, other), high=F.greatest(own, other), audience=audience))
+        .repartition(parallelism(statuses.sparkSession), "low", "high")
+        .groupBy("low", "high")
+        .agg(F.collect_list("audience").alias("audiences"))
+        .select(F.inline(F.flatten(F.transform("audiences", pairs_of))))
+    )
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    shared = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
+    return F.struct(
+        *named(keyword_a=a["keyword"], keyword_b=b["keyword"], approx_a=a["size"], approx_b=b["size"]),
+        F.least(shared, a["size"], b["size"]).alias("approx_shared"),
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.functions.columns import named
+from tagtide.functions.columns import evaluated_once, named
+from tagtide.functions.json_text import STRING_MARK, mark_strings, unmarked
 from tagtide.functions.times import (
     DISPLAY_DATE,
     elapsed,
@@ -24,7 +25,7 @@ from tagtide.operators.decoding import (
     with_payload_text,
 )
 from tagtide.operators.ranking import top_per_group
-from tagtide.schemas import LOG_ORDER, MESSAGE_KEY, POST, RECORD, struct
+from tagtide.schemas import LOG_ORDER, MESSAGE_KEY, POST, RECORD, STRING, struct
 
 
 def flat_posts(messages: DataFrame) -> DataFrame:
@@ -49,23 +50,28 @@ def post_times(messages: DataFrame) -> DataFrame:
 
 
 def hashtag_entities(messages: DataFrame) -> DataFrame:
-    """One row per hashtag entity of each JSON message, be it a plain string or an object with a place in the text."""
-
-    def index(number: int) -> Column:
-        # Going through JSON text leaves quotes around a string, which keeps it from passing as a number.
-        value = F.try_variant_get("entity", f"$.indices[{number}]", "variant")
-        return F.to_json(value).try_cast("int")
-
-    schema = struct(entities=struct(hashtags=T.ArrayType(T.VariantType())))
-    entities = F.posexplode("post.entities.hashtags").alias("tag_position", "entity")
-    plain = F.when(F.schema_of_variant("entity") == "STRING", F.col("entity").cast("string"))
-    hashtag = F.coalesce(F.try_variant_get("entity", "$.text", "string"), plain)
+    """One row per hashtag entity of each JSON message, be it a plain string or an object with a place in the text.
+
+    The place is the first two numbers among the ``indices``. Of a key that is repeated, the last counts.
+    """
+    entities, hashtags, text, indices = (STRING_MARK + key for key in ("entities", "hashtags", "text", "indices"))
+    values = T.ArrayType(STRING)
+    element = F.col("element")
+    fields = F.from_json(F.when(element.startswith("{"), element), struct(**{text: STRING, indices: values}))
+    hashtag = F.when(element.startswith(STRING_MARK), element).otherwise(F.col("fields")[text])
+    numbers = F.filter(F.col("fields")[indices], lambda value: value.rlike(r"\A-?\d"))
+    index_from, index_to = (F.get(numbers, place).try_cast("int") for place in (0, 1))
     return (
-        decode_posts(messages, schema=schema)
-        .select(*MESSAGE_KEY, entities)
-        .withColumns({"hashtag": hashtag, "index_from": index(0), "index_to": index(1)})
-        .where(F.col("hashtag").isNotNull())
-        .drop("entity")
+        messages.withColumn("payload", mark_strings(F.col("payload").cast("string")))
+        .transform(decode_posts, schema=struct(**{entities: struct(**{hashtags: values})}))
+        .select(*MESSAGE_KEY, F.posexplode(F.col("post")[entities][hashtags]).alias("tag_position", "element"))
+        .withColumn("fields", evaluated_once(fields))
+        .select(
+            *MESSAGE_KEY,
+            "tag_position",
+            *named(hashtag=unmarked(hashtag), index_from=index_from, index_to=index_to),
+        )
+        .dropna(subset=["hashtag"])
     )
 
 

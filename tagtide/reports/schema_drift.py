@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtide.functions.columns import evaluated_once, named
-from tagtide.functions.json_text import parse_json
+from tagtide.functions.json_text import STRING_MARK, mark_strings, parse_json
 from tagtide.schemas import POST, STRING
 
-_MARK = "s"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _OBJECT = T.MapType(STRING, STRING)
 _TYPE_BY_INITIAL = {
-    _MARK: "string",
+    STRING_MARK: "string",
     "9": "number",
     "t": "boolean",
     "f": "boolean",
@@ -51,7 +49,7 @@ def schema_drift(messages: DataFrame, schema: T.StructType = POST) -> DataFrame:
 
 def _shapes(messages: DataFrame, nested: list[str]) -> DataFrame:
     """Count the messages by the ``outlines`` of their objects. There are few, so the rest of the work is small."""
-    marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{_MARK}$1')
+    marked = mark_strings(F.col("payload").cast("string"))
     objects = F.array("top", *(_object_under(F.col("top"), name) for name in nested))
     return (
         messages.withColumn("top", evaluated_once(parse_json(marked, _OBJECT)))
@@ -62,7 +60,7 @@ def _shapes(messages: DataFrame, nested: list[str]) -> DataFrame:
 
 def _object_under(top: Column, name: str) -> Column:
     """The object under the last top-level key of that name, or null if there is none."""
-    from_end = F.nullifzero(F.array_position(F.reverse(F.map_keys(top)), _MARK + name)).cast("int")
+    from_end = F.nullifzero(F.array_position(F.reverse(F.map_keys(top)), STRING_MARK + name)).cast("int")
     value = F.try_element_at(F.map_values(top), -from_end)
     return F.from_json(F.when(value.startswith("{"), value), _OBJECT)
 
@@ -82,7 +80,7 @@ def _typed_paths(outline: Column, prefix: Column) -> Column:
     keys = outline["keys"]
 
     def describe(key: Column, initial: Column) -> Column:
-        return F.concat(F.char(initial), prefix, F.substr(key, F.lit(len(_MARK) + 1)))
+        return F.concat(F.char(initial), prefix, F.substr(key, F.lit(len(STRING_MARK) + 1)))
 
     def is_last(_: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), keys[index])

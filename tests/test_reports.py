@@ -1,11 +1,15 @@
 """Cases of the reports that their SQL statements cannot express. The odd payloads are made up for the tests."""
 
 from datetime import date
+from itertools import combinations
 
+from tagtide.operators.tracking import Keywords
 from tagtide.reports import authors
-from tagtide.reports.messages import phrase_hits
+from tagtide.reports.dashboard import map_cells
+from tagtide.reports.keywords import audience_overlap
+from tagtide.reports.messages import flat_posts, hashtag_entities, phrase_hits
 from tagtide.reports.schema_drift import schema_drift
-from tests.helpers import at, frame, messages, rows_of
+from tests.helpers import RECORD_TEXT, at, frame, messages, physical_plan, rows_of, values_of
 
 
 def test_of_a_repeated_key_the_last_counts(spark):
@@ -57,3 +61,48 @@ def test_late_posts_are_covered_by_appending_their_sketches(spark):
         (date(2019, 1, 1), 2, 2, 2),
         (date(2019, 1, 2), 1, 3, 3),
     ]
+
+
+def test_one_odd_hashtag_entity_does_not_cost_the_others(spark):
+    entities = (
+        r'{"text":"ok","indices":[1,2]}, {"text":"a","text":"b"}, "pl\"ain", 7, {"text":5,"indices":[null,"2",3,4]},'
+        r'"{\"text\":\"quoted\"}", {"text":["s"],"indices":{}}'
+    )
+    rows = hashtag_entities(messages(spark, [f'{{"entities":{{"hashtags":[{entities}]}}}}']))
+    assert rows_of(rows, "tag_position", "hashtag", "index_from", "index_to") == [
+        (0, "ok", 1, 2),
+        (1, "b", None, None),
+        (2, 'pl"ain', None, None),
+        (4, "5", 3, 4),
+        (5, '{"text":"quoted"}', None, None),
+        (6, '["s"]', None, None),
+    ]
+
+
+def test_a_number_in_a_string_field_keeps_its_value(spark):
+    payloads = [f'{{"text":{number}}}' for number in ("12", "12345678901234567890123", "1.50")]
+    posts = flat_posts(messages(spark, payloads)).orderBy("log_offset")
+    assert values_of(posts, "text") == ["12", "12345678901234567890123", "1.5"]
+
+
+def test_map_cells_go_by_the_written_digits_and_not_by_the_nearest_double(spark):
+    tiny = "0" * 400 + "1"
+    latitudes = ["12.99999999999999999", "90.00000000000000001", "90.000", f"-0.{tiny}", f"0.{tiny}", "-0.0", "-7.0"]
+    records = [
+        f"{number}{RECORD_TEXT}".replace("null", f"GeoLocation{{latitude={latitude}, longitude=0}}", 1)
+        for number, latitude in enumerate(latitudes)
+    ]
+    assert sorted(rows_of(map_cells(messages(spark, records)), "cell_lat", "posts")) == [
+        (cell, 1) for cell in (-7, -1, 0, 12, 90)
+    ]
+
+
+def test_every_two_audiences_meet_once_and_only_after_the_last_shuffle(spark):
+    names = [f"k{number:02}" for number in range(14)]
+    keywords = Keywords(frame(spark, [("file", ",".join(names))], "file_name string, line_text string"))
+    posts = [(user, f"#{name}") for number, name in enumerate(names) for user in range(number, number + 3)]
+    overlap = audience_overlap(frame(spark, posts, "user_id bigint, text string"), keywords, block_size=3)
+    expected = [(names[a], names[b], 3, 3, max(3 - b + a, 0)) for a, b in combinations(range(14), 2)]
+    assert sorted(rows_of(overlap)) == expected
+    plan = physical_plan(overlap)
+    assert plan.index("Generate inline") < plan.index("Exchange")
