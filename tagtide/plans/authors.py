@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.jobs import authors as author_jobs
 from tagtide.plans.run import Run
-from tagtide.reports import authors, conversations
+from tagtide.reports import authors, campaigns, conversations
 from tagtide.sinks.tables import Table
 from tagtide.sources.tables import read_posts, read_table, scan_table
 from tagtide.workspace import new_folder
@@ -79,3 +79,8 @@ def reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hashtag spread from account to account along replies."""
     return conversations.cascades(read_posts(spark, data_dir))
+
+
+def copied_text_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which three or more accounts post the same wording, at most 7 minutes apart."""
+    return campaigns.copied_text_runs(read_posts(spark, data_dir))

@@ -15,6 +15,7 @@ SCHEMAS = {
     "feed_lines": schemas.FILE_LINE,
     "keyword_lines": schemas.FILE_LINE,
     "feed_notices": schemas.NOTICE,
+    "topic_notices": schemas.NOTICE,
     "indexed_posts": schemas.INDEXED_POST,
     "account_labels": schemas.ACCOUNT_LABEL,
 }
@@ -52,6 +53,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_posts(scan_table(spark, data_dir, "statuses"))
 
 
+def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control messages of the feed and of the producers' connections together."""
+    return scan_table(spark, data_dir, "feed_notices").union(scan_table(spark, data_dir, "topic_notices"))
+
+
 def read_keywords(spark: SparkSession, data_dir: str) -> Keywords:
     """The keywords of all stored keyword files."""
     return Keywords(read_table(spark, data_dir, "keyword_lines"))

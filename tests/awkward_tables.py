@@ -76,7 +76,7 @@ def build(seed=7):
     """Rows for every table."""
     maker = _Maker(seed)
     return {
-        "statuses": maker.statuses(),
+        "statuses": maker.statuses() + _Maker(seed).campaign(),
         "json_messages": maker.topic(maker.json_payload, 900),
         "delimited_messages": maker.topic(maker.record_payload, 400),
         "feed_lines": maker.feed_lines(),
@@ -90,6 +90,7 @@ def build(seed=7):
         "feed_notices": maker.notices(),
         "indexed_posts": maker.indexed_posts(),
         "account_labels": [(user, user % 2) for user in range(3, 40)],
+        "topic_notices": [*maker.notices(), (9, at(), "scrub_geo", 101, 70, None, None)],
     }
 
 
@@ -185,6 +186,24 @@ class _Maker(random.Random):
         self.shuffle(rows)
         return rows
 
+    def campaign(self):
+        """One wording in several spellings, with pauses at and just over 7 minutes, by people from like-named towns."""
+        texts = ["Vote  NOW http://a.example/1", " vote\nnow", "vote HTTPS://b.example now", "RT @a: vote now"]
+        towns = [("Cove", "XA"), ("cove", "XC"), None, None, None]
+        homes = [" COVE ", "cove, xa", "Côve", ""]
+        times = [at(0), at(0), at(7), at(8), at(14, 1e-6), at(15), at(22), at(23), at(29), at(60)]
+        return [
+            self.status(900 + number, None)
+            | {
+                "user_id": 3 + number % 6,
+                "created_at": time,
+                "text": texts[number % 4],
+                "place": towns[number % 5],
+                "author": self.profile() | {"location": homes[number % 4]},
+            }
+            for number, time in enumerate(times)
+        ]
+
     def topic(self, payload, count):
         offsets = {0: -5, 3: 2**40, 9: 0}
         rows = [(12, 0, at(-3000), None)]
