@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tagtide.cli.arguments import build_parser
-from tagtide.cli.commands import CONSOLE_ROWS
 from tagtide.jobs.flows import Flow
+from tagtide.jobs.raw_archive import RawArchive
 from tagtide.plans.catalog import all_plans
+from tagtide.schemas import NOTICE
 from tagtide.session import build_session
+from tagtide.sinks.console import TABLE_ROWS
 from tagtide.streaming.metrics import ProgressLog
 from tagtide.workspace import new_folder
 
@@ -32,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.master, f"tagtide {args.command}", dict(args.conf))
     if args.command == "run":
         _run_plan(spark, args)
+    elif args.command == "maintain-archive":
+        _maintain_archive(spark, args)
     else:
         _run_streams(spark, args)
 
@@ -41,7 +45,14 @@ def _run_plan(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(CONSOLE_ROWS, truncate=60)
+        result.show(TABLE_ROWS, truncate=60)
+
+
+def _maintain_archive(spark: SparkSession, args: Namespace) -> None:
+    archive = RawArchive(spark, args.archive)
+    report = archive.maintain(spark.read.schema(NOTICE).parquet(*args.notices), args.keep_from)
+    report.orderBy("topic", "log_day").show(report.count())
+    print("No longer read, and safe to remove:", *archive.table.superseded(), sep="\n")
 
 
 def _run_streams(spark: SparkSession, args: Namespace) -> None:

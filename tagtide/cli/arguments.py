@@ -2,11 +2,12 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from tagtide.cli import commands
 from tagtide.jobs.monitors import WATCHED_PHRASES
 from tagtide.plans.catalog import all_plans
+from tagtide.sinks.console import TABLE_ROWS
 from tagtide.sources.topics import EARLIEST, LATEST, Start
 from tagtide.streaming.runner import LIVE_INTERVAL
 from tagtide.streaming.windows import SLIDING, WATERMARK
@@ -39,17 +40,22 @@ def build_parser() -> ArgumentParser:
     add(commands.unite, _source, _delimited_source, _sink)
     add(commands.compare, _source, _delimited_source, _sink)
 
-    command = add(commands.reply_pairs, _feed, _sink)
+    command = add(commands.reply_pairs, _feed, _output)
     command.add_argument(
-        "--watermark", help="how late a post may arrive (default: any time, with growing state)"
+        "--delay-minutes", type=int, default=60, help="how long a delivery may take to be joined live"
+    )
+    command.add_argument(
+        "--viral-posts", type=int, nargs="+", default=[], metavar="ID", help="spread their replies over tasks"
     )
 
     command = add(commands.monitor, _source, _output)
     command.add_argument("--streams", type=int, default=1)
     command.add_argument("--phrases", nargs="+", default=WATCHED_PHRASES)
 
-    command = add(commands.tail, _subscription)
-    command.add_argument("topics", nargs="+", metavar="TOPIC")
+    add(commands.dump, _topic_list, _output)
+    add(commands.archive_raw, _topic_list, _output)
+
+    command = add(commands.tail, _topic_list)
     command.add_argument(
         "--contains", metavar="TEXT", help="show only the messages that hold this text"
     )
@@ -67,6 +73,14 @@ def build_parser() -> ArgumentParser:
     add(commands.language_flow, _feed, _keywords, _target, _sink)
     add(commands.index_flow, _feed, _keywords, _target, _index, _quarantine)
 
+    command = subparsers.add_parser(
+        "maintain-archive", help="Expire, erase and merge the files of a raw archive."
+    )
+    command.add_argument("--archive", required=True, metavar="FOLDER")
+    command.add_argument("--notices", required=True, nargs="+", metavar="TABLE")
+    command.add_argument("--keep-from", required=True, type=date.fromisoformat, metavar="DATE")
+    _session(command)
+
     subparsers.add_parser("plans", help="List the ready-made runs over stored tables.")
 
     command = subparsers.add_parser("run", help="Run a plan over a folder of stored tables.")
@@ -117,6 +131,11 @@ def _subscription(command: ArgumentParser) -> None:
     command.add_argument("--partitions", type=int, help="how many the Kafka topic has")
 
 
+def _topic_list(command: ArgumentParser) -> None:
+    command.add_argument("topics", nargs="+", metavar="TOPIC")
+    _subscription(command)
+
+
 def _source(command: ArgumentParser) -> None:
     command.add_argument("--source", required=True, metavar="TOPIC")
     _subscription(command)
@@ -156,6 +175,8 @@ def _sink(command: ArgumentParser) -> None:
     command.add_argument(
         "--sink", default=commands.CONSOLE, help="a table's folder (default: %(default)s)"
     )
+    command.add_argument("--rows", type=int, default=TABLE_ROWS, help="how many rows the console shows")
+    command.add_argument("--full-cells", action="store_true", help="do not cut long cells on the console")
 
 
 def _output(command: ArgumentParser) -> None:

@@ -2,10 +2,13 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tagtide.jobs import (
     archive,
@@ -20,20 +23,20 @@ from tagtide.jobs import (
     trends,
     windowed,
 )
+from tagtide.jobs.raw_archive import RawArchive
 from tagtide.jobs.windowed import LANGUAGE_WINDOW, LANGUAGE_WINDOW_KEY
-from tagtide.operators.basic import filter_payload, union_all
+from tagtide.operators.basic import union_all
 from tagtide.schemas import STATUS
-from tagtide.sinks.console import Console
+from tagtide.sinks.console import Console, TableConsole
 from tagtide.sinks.search_index import open_index
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
 from tagtide.sources.tables import stream_files
 from tagtide.sources.text_files import read_capture_lines, read_keyword_files
 from tagtide.sources.topics import EARLIEST, LATEST, Start, Topic, open_topic
-from tagtide.streaming.runner import StreamOptions, start_stream
+from tagtide.streaming.runner import BatchWriter, StreamOptions, start_stream
 from tagtide.streaming.windows import Windows
 
 CONSOLE = "console"
-CONSOLE_ROWS = 20
 
 
 class Consumer(NamedTuple):
@@ -50,6 +53,7 @@ CONSUMERS = {
     "followers-over-100": Consumer(consumers.followers_above),
     "unique-posts": Consumer(consumers.unique_posts),
     "recent-unique-posts": Consumer(consumers.recent_unique_posts),
+    "posts-without-resends": Consumer(consumers.posts_without_resends),
     "count-by-language": Consumer(consumers.messages_per_language, "complete"),
     "followers-min-max": Consumer(consumers.follower_extremes, "complete"),
     "count-by-followers": Consumer(
@@ -133,18 +137,17 @@ def unite(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def compare(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Find the posts of a delimited topic that are missing or differ on a JSON topic."""
-    comparison = pairing.compare_topics(
-        _messages(spark, args, args.delimited), _messages(spark, args)
-    )
-    return _start_into_sink(comparison, args)
+    sides = _messages(spark, args, args.delimited), _messages(spark, args)
+    write = _sink(spark, args, StructType.fromDDL(pairing.COMPARISON))
+    return pairing.compare_topics(*sides, write, _options(args))
 
 
 def reply_pairs(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Pair the feed's posts with their prompt replies."""
-    pairs = pairing.reply_pairs(
-        _statuses(spark, args), _statuses(spark, args), watermark=args.watermark
-    )
-    return _start_into_sink(pairs, args)
+    """Pair the feed's posts with their quick replies. Each start first adds the pairs of slow deliveries."""
+    delay = timedelta(minutes=args.delay_minutes)
+    pairs = pairing.ReplyPairs(spark, args.output, delay=delay, viral_posts=args.viral_posts)
+    pairs.catch_up(spark.read.schema(STATUS).parquet(args.feed, recursiveFileLookup=True))
+    return pairs.start(_statuses(spark, args), _statuses(spark, args), _options(args))
 
 
 def monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -156,11 +159,18 @@ def monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def tail(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Print what arrives on one or more topics."""
-    topics = [_source(spark, args, address) for address in args.topics]
-    messages = monitors.subscribe(topics, args.checkpoint, _start(args))
-    if args.contains:
-        messages = filter_payload(messages, args.contains)
-    return start_stream(messages, Console().write, _options(args))
+    return monitors.tail(spark, args.topics, _options(args), args.group, _start(args), args.contains)
+
+
+def dump(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Write every raw message of one or more topics to plain-text files."""
+    return monitors.dump_records(_topics(spark, args), args.output, _options(args), _start(args))
+
+
+def archive_raw(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Archive the undecoded messages of one or more topics by topic and day."""
+    messages = monitors.subscribe(_topics(spark, args), args.checkpoint, _start(args))
+    return start_stream(messages, RawArchive(spark, args.output).write, _options(args))
 
 
 def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -203,10 +213,7 @@ def replay(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def language_flow(spark: SparkSession, args: Namespace) -> flows.Flow:
     """Publish tracked statuses as JSON, and count that topic per language and window."""
     keywords = read_keyword_files(spark, args.keywords)
-    if args.sink == CONSOLE:
-        write = Console(CONSOLE_ROWS).write
-    else:
-        write = Table(spark, args.sink, LANGUAGE_WINDOW).replace
+    write = _sink(spark, args, StructType.fromDDL(LANGUAGE_WINDOW), "complete")
     return flows.count_languages(
         _statuses(spark, args), keywords, _target(spark, args), write, _options(args)
     )
@@ -242,6 +249,10 @@ def _source(spark: SparkSession, args: Namespace, address: str | None = None) ->
     return open_topic(spark, address or args.source, group=args.group, partitions=args.partitions)
 
 
+def _topics(spark: SparkSession, args: Namespace) -> list[Topic]:
+    return [_source(spark, args, address) for address in args.topics]
+
+
 def _messages(spark: SparkSession, args: Namespace, address: str | None = None) -> DataFrame:
     return _source(spark, args, address).read_stream(_start(args), args.checkpoint)
 
@@ -252,14 +263,20 @@ def _target(spark: SparkSession, args: Namespace) -> Topic:
     ).create()
 
 
+def _sink(
+    spark: SparkSession, args: Namespace, schema: StructType, mode: str = "append", keys: Sequence[str] = ()
+) -> BatchWriter:
+    if args.sink == CONSOLE:
+        greatest_first = [F.desc(name) for name in ("window_start", "count") if name in schema.names]
+        return TableConsole([*greatest_first, *schema.names], args.rows, not args.full_cells).write
+    if mode == "update":
+        return KeyedTable(spark, args.sink, schema, keys).upsert
+    table = Table(spark, args.sink, schema)
+    return table.replace if mode == "complete" else table.append
+
+
 def _start_into_sink(
     rows: DataFrame, args: Namespace, mode: str = "append", keys: Sequence[str] = ()
 ) -> StreamingQuery:
-    if args.sink == CONSOLE:
-        write = Console(CONSOLE_ROWS).write
-    elif mode == "update":
-        write = KeyedTable(rows.sparkSession, args.sink, rows.schema, keys).upsert
-    else:
-        table = Table(rows.sparkSession, args.sink, rows.schema)
-        write = table.replace if mode == "complete" else table.append
+    write = _sink(rows.sparkSession, args, rows.schema, mode, keys)
     return start_stream(rows, write, _options(args), mode)

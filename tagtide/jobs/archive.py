@@ -1,4 +1,4 @@
-"""Keeping posts in tables: archiving a topic, repairing gaps, and honouring the feed's notices."""
+"""Keeping posts in tables: archiving a topic, logging a consumer and repairing gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from tagtide.functions.columns import named
 from tagtide.functions.times import utc_date
 from tagtide.operators.decoding import decode_posts, decode_timed_posts
 from tagtide.operators.ranking import first_per_key
-from tagtide.operators.skew import skew_join
 from tagtide.operators.tracking import Keywords
 from tagtide.schemas import (
     DATE,
@@ -20,8 +19,9 @@ from tagtide.schemas import (
     extend,
     struct,
 )
-from tagtide.sinks.tables import KeyedTable, Quarantine, Table
+from tagtide.sinks.tables import Quarantine, Table
 from tagtide.sources.topics import OFFSETS
+from tagtide.workspace import cached
 
 # A row of a table that holds each post once, and says whether it came from the topic or from a backfill.
 UNIQUE_POST = extend(POST, event_time=TIMESTAMP, origin=STRING)
@@ -73,14 +73,15 @@ class ConsumerLog:
 
     def write(self, messages: DataFrame, batch: str) -> None:
         """Store one batch of messages and then its offsets, so that the offsets never run ahead."""
-        self.posts.append(decode_posts(messages), batch)
         furthest = (
             messages.select("partition_id", (F.col("log_offset") + 1).alias("next_offset"))
             .unionByName(self.offsets.read())
             .groupBy("partition_id")
             .agg(F.max("next_offset").alias("next_offset"))
         )
-        self.offsets.replace(furthest, batch)
+        with cached(messages):
+            self.posts.append(decode_posts(messages), batch)
+            self.offsets.replace(furthest, batch)
 
     def summary(self, topic_messages: DataFrame) -> DataFrame:
         """What was read from each partition of a topic, including partitions that had nothing to read."""
@@ -118,25 +119,3 @@ def _insert_missing(table: Table, posts: DataFrame, order: tuple[str, ...], orig
     candidates = posts.select("post.*", "event_time", *order).where(F.col("id").isNotNull())
     missing = first_per_key(candidates, ["id"], order).join(table.read(), "id", "left_anti")
     table.append(missing.withColumn("origin", F.lit(origin)))
-
-
-def apply_notices(posts: KeyedTable, notices: DataFrame) -> None:
-    """Delete withdrawn posts and blank withdrawn locations, whichever of post and notice came first.
-
-    ``posts`` holds statuses by ``status_id``, with a ``scrubbed`` flag. Only rows that change are written, so
-    applying the same notices again changes nothing. Earlier versions stay on disk until the table is compacted and
-    its older commits are expired.
-    """
-    stored = posts.read()
-    withdrawn = notices.where(F.col("kind") == "delete").select("status_id").distinct()
-    scrubs = (
-        notices.where(F.col("kind") == "scrub_geo")
-        .groupBy("user_id")
-        .agg(F.max("status_id").alias("up_to"))
-    )
-
-    is_due = ~F.col("scrubbed") & (F.col("status_id") <= F.col("up_to"))
-    to_scrub = skew_join(stored, scrubs, ["user_id"]).where(is_due)
-    blanks = {name: F.lit(None).cast(posts.schema[name].dataType) for name in ("geo", "place")}
-    posts.upsert(to_scrub.withColumns({**blanks, "scrubbed": F.lit(True)}))
-    posts.delete(stored.join(withdrawn, "status_id", "left_semi"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import period_number, shift
 from tagtide.operators.decoding import decode_timed_posts
 from tagtide.schemas import LOG_ORDER
-from tagtide.streaming.deduplication import thin_copies
+from tagtide.streaming.deduplication import deduplicate
 from tagtide.streaming.windows import SLIDING, Windows, flatten_window
 
 SESSION_GAP = timedelta(minutes=30)
@@ -76,7 +76,7 @@ def flood_alerts(messages: DataFrame, min_posts: int = 5, windows: Windows = SLI
     """
     posts = _authored_posts(messages, "id").select("user_id", "post.id", "event_time").dropna()
     window = windows.of("event_time")
-    first_copies = thin_copies(posts, posts.columns).select(window, "user_id", "id").distinct()
+    first_copies = deduplicate(posts.select(window, "user_id", "id"), ["window", "user_id", "id"])
     times = posts.select(window, "user_id", "event_time")
     return (
         first_copies.unionByName(times, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from tagtide.operators.basic import (
 )
 from tagtide.operators.decoding import decode_posts, decode_timed_posts, may_mention, usable_records
 from tagtide.schemas import MESSAGE_KEY
-from tagtide.streaming.deduplication import deduplicate, deduplicate_recent
+from tagtide.streaming.deduplication import deduplicate, deduplicate_recent, deduplicate_within
 from tagtide.streaming.windows import WATERMARK
 
 LANGUAGE = "post.user.lang"
@@ -80,6 +80,16 @@ def recent_unique_posts(messages: DataFrame, watermark: str = WATERMARK) -> Data
     )
 
 
+def posts_without_resends(messages: DataFrame, delay: str = WATERMARK) -> DataFrame:
+    """One message for each post id among those logged within ``delay``, in bounded state. No post is lost."""
+    return (
+        decode_posts(messages, "id", "text")
+        .select(*MESSAGE_KEY, "logged_at", "post.id", "post.text")
+        .dropna(subset=["id"])
+        .transform(deduplicate_within, ["id"], "logged_at", delay)
+    )
+
+
 def posts_of_both_formats(json_messages: DataFrame, delimited_messages: DataFrame) -> DataFrame:
     """The identifiable posts of both topics in one shape, marked with their ``origin``. Repeats stay."""
     posts = decode_timed_posts(json_messages, "id", "text", "user.id", "user.followers_count")

@@ -1,6 +1,6 @@
 """Indexers: they turn topic messages into nested search documents, and quarantine what cannot be indexed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +9,12 @@ from tagtide.functions.columns import named
 from tagtide.functions.records import leading_id
 from tagtide.functions.text import text_tags
 from tagtide.functions.times import parse_feed_date
-from tagtide.operators.decoding import decode_records, decode_timed_posts, usable_records
+from tagtide.operators.decoding import decode_records, decode_timed_posts
+from tagtide.operators.ranking import last_per_key
 from tagtide.schemas import (
     INDEXED_POST,
+    LOG_ORDER,
     LONG,
-    MESSAGE_KEY,
     POST,
     RECORD,
     STRING,
@@ -22,8 +23,9 @@ from tagtide.schemas import (
     struct,
 )
 from tagtide.sinks.search_index import LOG_POSITION, DocumentType, SearchIndex, log_position
-from tagtide.sinks.tables import Quarantine, Table
+from tagtide.sinks.tables import KeyedTable, Quarantine
 from tagtide.streaming.runner import StreamOptions, start_stream
+from tagtide.workspace import cached, materialize
 
 
 def _camel_case(name: str) -> str:
@@ -58,7 +60,7 @@ POST_DOCUMENT = DocumentType(
     id_field="id",
 )
 
-# An index table also tells what the latest merge did to each document.
+# An index table also tells how each document got there, and how many surplus copies its post had.
 INDEX_TABLE = extend(INDEXED_POST, outcome=STRING, copies_removed=LONG)
 
 
@@ -133,43 +135,45 @@ def account_for_records(
     )
 
 
-def load_index_table(table: Table, exported: DataFrame) -> None:
-    """Fill an index table from an export of the index, in which a post may have several documents."""
-    table.replace(exported.to(INDEX_TABLE))
+def index_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table with one document per post."""
+    return KeyedTable(spark, path, INDEX_TABLE, ["tweet_id"])
 
 
-def merge_into_index_table(
-    table: Table, messages: DataFrame, quarantine: Quarantine, batch: str | None = None
-) -> None:
-    """Merge delimited messages into an index table, leaving one whole document per post.
+def load_index_table(table: KeyedTable, exported: DataFrame) -> None:
+    """Fill an index table from an export of the index. Of a post's documents, the one indexed last stays."""
+    newest = F.max_by(F.struct(*INDEXED_POST.names), F.struct("indexed_at", "doc_key"))
+    posts = exported.groupBy("tweet_id").agg(*named(newest=newest, copies_removed=F.count("*") - 1))
+    table.upsert(posts.select("newest.*", F.lit("kept").alias("outcome"), "copies_removed"))
 
-    The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one.
-    Merging the same messages again therefore leaves the documents as they are.
+
+def merge_into_index_table(table: KeyedTable, messages: DataFrame, quarantine: Quarantine) -> None:
+    """Merge delimited messages into an index table, writing only the documents that change.
+
+    The document that was indexed or logged last wins, and an incoming one wins a tie with a stored one. Merging the
+    same messages again writes no document and quarantines no message.
     """
-    quarantine.add(decode_records(messages), "rejection", batch)
-    incoming = _as_index_rows(usable_records(messages)).withColumn("incoming", F.lit(True))
-    stored = table.read().select(*INDEXED_POST.names, F.lit(False).alias("incoming"))
-
-    precedence = F.struct("indexed_at", "incoming", "doc_key", *MESSAGE_KEY)
-    winners = (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .groupBy("tweet_id")
-        .agg(
-            F.max_by(F.struct(*INDEXED_POST.names, "incoming"), precedence).alias("winner"),
-            F.count_if(~F.col("incoming")).alias("copies"),
-        )
-    )
-    outcome = (
-        F.when(~F.col("winner.incoming"), "kept")
-        .when(F.col("copies") > 0, "updated")
-        .otherwise("inserted")
+    with cached(decode_records(messages)) as records:
+        quarantine.add_new(records, "rejection")
+        usable = records.where(F.col("rejection").isNull())
+        incoming = materialize(_as_index_rows(last_per_key(usable, ["tweet_id"], LOG_ORDER)))
+
+    document, old = F.struct(*INDEXED_POST.names), F.col("old")
+    stored = table.read(among=incoming).select("tweet_id", document.alias("old"), "outcome", "copies_removed")
+    is_merged = (F.col("outcome") != "kept") & document.eqNullSafe(old)
+    effect = {
+        "outcome": F.when(old.isNull(), "inserted").otherwise("updated"),
+        "copies_removed": F.zeroifnull("copies_removed"),
+    }
+    table.upsert(
+        incoming.join(stored, "tweet_id", "left")
+        .where(old.isNull() | ((F.col("indexed_at") >= old["indexed_at"]) & ~is_merged))
+        .withColumns(effect)
     )
-    effect = named(outcome=outcome, copies_removed=F.greatest(F.col("copies") - 1, F.lit(0)))
-    table.replace(winners.select("winner.*", *effect), batch)
 
 
 def _as_index_rows(records: DataFrame) -> DataFrame:
-    """Decoded delimited messages in the shape of an index export. Their partition and offset are kept."""
+    """Decoded delimited messages in the shape of an index export."""
     profile = {name: f"user_{name}" for name in INDEXED_POST["author"].dataType.names}
     derived = {
         "doc_key": F.col("tweet_id").cast(STRING),
@@ -177,4 +181,4 @@ def _as_index_rows(records: DataFrame) -> DataFrame:
         "lang": F.col("language"),
         "author": F.struct(*named(**profile)),
     }
-    return records.withColumns(derived).select(*INDEXED_POST.names, *MESSAGE_KEY)
+    return records.withColumns(derived).select(*INDEXED_POST.names)

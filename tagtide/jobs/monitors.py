@@ -1,20 +1,23 @@
-"""Consumers that watch a topic: for phrases, and for the quality of its batches."""
+"""Consumers that watch topics: printing or dumping them, looking for phrases, and measuring their batches."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.columns import named
+from tagtide.functions.records import NULL_FIELD
 from tagtide.functions.times import shift, utc_date
-from tagtide.operators.basic import union_all
+from tagtide.operators.basic import filter_payload, union_all
 from tagtide.operators.decoding import decode_posts, decode_timed_posts, with_payload_text
 from tagtide.schemas import LONG, MESSAGE_KEY, POST, extend
 from tagtide.sinks.console import Console
 from tagtide.sinks.tables import Table
-from tagtide.sources.topics import LATEST, Start, Topic
+from tagtide.sources.topics import EARLIEST, LATEST, Start, Topic, open_topic
 from tagtide.streaming.metrics import input_quality
+from tagtide.streaming.runner import BatchWriter, StreamOptions, fan_out, start_sink, start_stream
 from tagtide.workspace import cached
 
 # The phrases that are looked for in raw messages. Hits of the first are also previewed.
@@ -30,6 +33,47 @@ def subscribe(topics: Sequence[Topic], checkpoint: str, start: Start = LATEST) -
     return with_payload_text(union_all(streams))
 
 
+def tail(
+    spark: SparkSession,
+    addresses: Sequence[str],
+    options: StreamOptions,
+    group: str | None = None,
+    start: Start = LATEST,
+    contains: str | None = None,
+    keep: BatchWriter | None = None,
+) -> StreamingQuery:
+    """Subscribe to topics as a consumer ``group``, and print what arrives at every interval until stopped.
+
+    ``contains`` leaves only the messages that hold this text. ``keep`` gets each whole batch once it is printed.
+    """
+    topics = [open_topic(spark, address, group=group) for address in addresses]
+    messages = subscribe(topics, options.checkpoint, start)
+    if contains:
+        messages = filter_payload(messages, contains)
+    return start_stream(messages, fan_out(Console().write, *filter(None, [keep])), options)
+
+
+def dump_records(
+    topics: Sequence[Topic], path: str, options: StreamOptions, start: Start = EARLIEST
+) -> StreamingQuery:
+    """Write every payload unchanged, and a line feed, to its topic's text files. A null one is the word ``null``.
+
+    Spark's file sink logs the files of each batch, so a restart dumps no message twice.
+    """
+    messages = subscribe(topics, options.checkpoint, start)
+    lines = messages.select("topic", F.coalesce("payload", F.lit(NULL_FIELD)).alias("value"))
+    return start_sink(lines, "text", options, partition_by=["topic"], path=path)
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The ``topic`` and ``line`` of a dump. Only a line feed ends a line."""
+    lines = spark.read.schema("line string, topic string").text(path, lineSep="\n")
+    if not lines.inputFiles():
+        # Without a folder to take it from, the topic would count as a second column of text.
+        lines = lines.withColumn("topic", F.lit(""))
+    return lines.select("topic", "line")
+
+
 class PhraseMonitor:
     """Dumps the raw messages that hold a watched phrase, in a folder per phrase, and keeps all decoded posts.
 
@@ -53,10 +97,11 @@ class PhraseMonitor:
         """Search, preview and decode one batch of messages."""
         matches = [F.when(F.col("payload").contains(phrase), phrase) for phrase in self._phrases]
         phrase = F.explode(F.array_compact(F.array(*matches))).alias("phrase")
-        with cached(with_payload_text(messages).select(phrase, *MESSAGE_KEY, "payload")) as hits:
+        hits = with_payload_text(messages).select(phrase, *MESSAGE_KEY, "payload")
+        with cached(messages):
             self.hits.append(hits, batch)
             self._console.write(hits.where(F.col("phrase") == self._phrases[0]), batch)
-        self.posts.append(decode_posts(messages).select("post.*", *MESSAGE_KEY), batch)
+            self.posts.append(decode_posts(messages).select("post.*", *MESSAGE_KEY), batch)
 
 
 class BatchMetrics:

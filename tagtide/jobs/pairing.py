@@ -3,103 +3,138 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.columns import named
-from tagtide.functions.times import elapsed
+from tagtide.functions.times import elapsed, shift
 from tagtide.operators.decoding import decode_posts, usable_records
-from tagtide.sinks.tables import Table
+from tagtide.schemas import LONG, struct
+from tagtide.sinks.tables import KeyedTable, Table
+from tagtide.streaming.clock import last_watermark, with_clock
 from tagtide.streaming.deduplication import deduplicate
-from tagtide.streaming.joins import JoinSide, join_streams
+from tagtide.streaming.joins import JoinSide, join_streams, merge_shares
+from tagtide.streaming.runner import BatchWriter, StreamOptions, start_stream
+from tagtide.workspace import cached
 
 PAIRING_BOUND = timedelta(minutes=7)
+PROMPT_DELIVERY = timedelta(hours=1)
+
+REPLY_PAIR = struct(post_id=LONG, post_user_id=LONG, reply_id=LONG, reply_user_id=LONG, delay_ms=LONG)
+COMPARISON = """
+    record_partition bigint, record_offset bigint, tweet_id bigint, json_partition bigint, json_offset bigint,
+    same_text boolean, same_followers boolean
+"""
 
 _RECORD_KEY = ["record_partition", "record_offset"]
 
 
-def reply_pairs(
-    posts: DataFrame,
-    replies: DataFrame,
-    within: timedelta = PAIRING_BOUND,
-    watermark: str | None = None,
-    viral_posts: Sequence[int] = (),
-) -> DataFrame:
-    """Pair each post with the replies written up to ``within`` after it. Both inputs are statuses.
+class ReplyPairs:
+    """A ``table`` of posts and the replies written up to ``within`` after them, with each pair once.
 
-    Either may arrive first. Repeated deliveries are removed before the join, so that they do not multiply.
-    Without a ``watermark`` no pair is ever lost, and no post ever forgotten.
+    Statuses that are delivered within ``delay`` of being written meet in a stream join, whose state therefore spans
+    hours, however late the slowest one is. :meth:`catch_up` joins all others against the stored feed.
+    The replies to ``viral_posts`` are spread over many tasks.
     """
 
-    def distinct(rows: DataFrame, time: str) -> DataFrame:
-        return deduplicate(rows.withWatermark(time, watermark) if watermark else rows, rows.columns)
-
-    post = named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
-    reply = named(reply_id="status_id", reply_user_id="user_id", replied_at="created_at")
-    parent = "in_reply_to_status_id"
-    replies = replies.select(parent, *reply).dropna(subset=[parent])
-    pairs = join_streams(
-        JoinSide(distinct(replies, "replied_at"), parent, "replied_at"),
-        JoinSide(distinct(posts.select(*post), "posted_at"), "post_id", "posted_at"),
-        before=within,
-        hot_keys=viral_posts,
-    )
-    delay = elapsed("posted_at", "replied_at", timedelta(milliseconds=1)).alias("delay_ms")
-    return pairs.select("post_id", "post_user_id", "reply_id", "reply_user_id", delay)
-
-
-def lossless_watermark(statuses: DataFrame) -> str | None:
-    """A watermark that drops none of these statuses when they arrive by ``received_at``, or None if any would.
-
-    No post can trail an earlier arrival by more than the spread between the slowest and the fastest delivery.
-    """
-    delivery = elapsed("created_at", "received_at")
-    after_epoch = F.unix_micros(F.min("created_at")) > 0
-    # Both extremes were cut to whole seconds, and a row exactly on the watermark is late.
-    (seconds,) = statuses.agg(F.when(after_epoch, F.max(delivery) - F.min(delivery) + 3)).first()
-    return None if seconds is None else f"{seconds} seconds"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        within: timedelta = PAIRING_BOUND,
+        delay: timedelta = PROMPT_DELIVERY,
+        viral_posts: Sequence[int] = (),
+    ):
+        self.table = KeyedTable(spark, path, REPLY_PAIR, REPLY_PAIR.names)
+        self._within = within
+        self._delay = delay
+        self._viral_posts = viral_posts
+
+    def start(self, posts: DataFrame, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Join two streams of statuses that come in order of ``received_at``. Either side may be first."""
+        # A prompt status trails an earlier one by twice the delay at most, and one on the watermark is late.
+        watermark = f"{int(2 * self._delay.total_seconds()) + 1} seconds"
+        is_prompt = self._is_prompt()
+        pairs = self._join(posts.where(is_prompt), replies.where(is_prompt), watermark)
+        return start_stream(pairs, lambda rows, batch: self.table.upsert(rows.distinct(), batch), options)
+
+    def catch_up(self, statuses: DataFrame) -> None:
+        """Add the pairs of stored ``statuses`` of which one was not prompt. Run it while the stream is stopped."""
+        others = statuses.where(~self._is_prompt())
+        pairs = self._join(others, statuses).union(self._join(statuses, others))
+        self.table.upsert(pairs.subtract(self.table.read()))
+
+    def _is_prompt(self) -> Column:
+        earliest, latest = shift("created_at", -self._delay), shift("created_at", self._delay)
+        return F.col("received_at").between(earliest, latest)
+
+    def _join(self, posts: DataFrame, replies: DataFrame, watermark: str | None = None) -> DataFrame:
+        """Repeated deliveries are removed before the join, so that they do not multiply."""
+
+        def side(rows: DataFrame, key: str, time: str) -> JoinSide:
+            clocked = with_clock(rows.dropna(subset=[key]), time, time, watermark)
+            return JoinSide(deduplicate(clocked, rows.columns), key, time)
+
+        post = named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
+        reply = named(reply_id="status_id", reply_user_id="user_id", replied_at="created_at")
+        pairs = join_streams(
+            side(replies.select("in_reply_to_status_id", *reply), "in_reply_to_status_id", "replied_at"),
+            side(posts.select(*post), "post_id", "posted_at"),
+            before=self._within,
+            hot_keys=self._viral_posts,
+        )
+        delay = elapsed("posted_at", "replied_at", timedelta(milliseconds=1))
+        return pairs.withColumn("delay_ms", delay).select(*REPLY_PAIR.names)
 
 
 def compare_topics(
     delimited_messages: DataFrame,
     json_messages: DataFrame,
+    write: BatchWriter,
+    options: StreamOptions,
     within: timedelta = PAIRING_BOUND,
     watermark: str = "1 minute",
-) -> DataFrame:
+    shares: int = 8,
+) -> StreamingQuery:
     """Pair each usable record with the JSON messages of the same post that were logged ``within`` of it.
 
-    A record without a partner gives one row of nulls, once the ``watermark`` on arrival time rules one out.
+    A record without a partner gives one row of nulls, once the ``watermark`` on arrival time rules one out. The JSON
+    copies of each post are spread over ``shares``, and the state holds digests instead of texts.
     """
-    records = _record_side(delimited_messages).withWatermark("record_logged_at", watermark)
-    posts = _json_side(json_messages).withWatermark("json_logged_at", watermark)
-    pairs = join_streams(
-        JoinSide(records, "tweet_id", "record_logged_at"),
-        JoinSide(posts, "id", "json_logged_at"),
-        before=within,
-        after=within,
-        how="left",
-    )
+    records = with_clock(_record_side(delimited_messages), "record_time", "record_time", watermark)
+    posts = with_clock(_json_side(json_messages), "json_time", "json_time", watermark)
+    sides = JoinSide(records, "tweet_id", "record_time"), JoinSide(posts, "id", "json_time")
+    pairs = join_streams(*sides, before=within, after=within, how="left", shares=shares)
 
     def is_same(field: str) -> Column:
         same = F.col(f"record_{field}").eqNullSafe(F.col(f"json_{field}"))
         return F.when(F.col("id").isNotNull(), same).alias(f"same_{field}")
 
+    def write_merged(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            write(merge_shares(rows, "json_offset", shares), batch)
+
     messages = (*_RECORD_KEY, "tweet_id", "json_partition", "json_offset")
-    return pairs.select(*messages, is_same("text"), is_same("followers"))
+    return start_stream(pairs.select(*messages, is_same("text"), is_same("followers")), write_merged, options)
 
 
-def close_comparison(comparison: Table, delimited_messages: DataFrame) -> None:
-    """Once both topics have ended, add the unmatched records for which the watermark will now never move."""
-    waiting = _record_side(delimited_messages).join(comparison.read(), _RECORD_KEY, "left_anti")
-    comparison.append(waiting.to(comparison.schema))
+def close_comparison(
+    comparison: Table, query: StreamingQuery, delimited_messages: DataFrame, within: timedelta = PAIRING_BOUND
+) -> None:
+    """Once both topics have ended, add the unmatched records that the last watermark of ``query`` had not passed."""
+    # Watermarks are kept in milliseconds, so the bound is taken a little early.
+    still_open = F.col("logged_at") >= shift(last_watermark(query), -within - timedelta(seconds=1))
+    waiting = _record_side(delimited_messages.where(still_open))
+    comparison.append(waiting.join(comparison.read(), _RECORD_KEY, "left_anti").to(comparison.schema))
 
 
 def _record_side(delimited_messages: DataFrame) -> DataFrame:
     columns = named(
         record_partition="partition_id",
         record_offset="log_offset",
-        record_logged_at="logged_at",
-        record_text="text",
+        record_time="logged_at",
+        record_text=_digest("text"),
         record_followers="user_followers_count",
     )
     return usable_records(delimited_messages).select("tweet_id", *columns)
@@ -109,9 +144,13 @@ def _json_side(json_messages: DataFrame) -> DataFrame:
     columns = named(
         json_partition="partition_id",
         json_offset="log_offset",
-        json_logged_at="logged_at",
-        json_text="post.text",
+        json_time="logged_at",
+        json_text=_digest("post.text"),
         json_followers="post.user.followers_count",
     )
     posts = decode_posts(json_messages, "id", "text", "user.followers_count")
     return posts.select("post.id", *columns)
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import ColumnOrName, named
 from tagtide.functions.times import elapsed, period_number, shift
 from tagtide.operators.skew import skew_join
-from tagtide.sinks.tables import Table
+from tagtide.sinks.tables import KeyedTable
 from tagtide.workspace import cached
 
 _SILENCE = "silence_start timestamp, silence_end timestamp, silent_seconds bigint, backlog bigint"
+_ARRIVAL = "logged_at timestamp, messages bigint"
 
 
 class SilenceDetector:
-    """Keeps a ``table`` of a topic's silences, with the backlog that came right after each."""
+    """Keeps a table of a topic's silences, with the backlog that came right after each.
+
+    The table also holds the open stretch since the last message, as a silence without an end. A batch reopens only
+    the silences that end after it begins, which for a batch in log order is that one.
+    """
 
     def __init__(
         self,
@@ -29,30 +34,45 @@ class SilenceDetector:
         longest_pause: timedelta = timedelta(minutes=7),
         backlog_span: timedelta = timedelta(seconds=3),
     ):
-        self.table = Table(spark, f"{path}/silences", _SILENCE)
-        self._arrivals = Table(spark, f"{path}/arrivals", "logged_at timestamp, messages bigint")
+        self._silences = KeyedTable(spark, f"{path}/silences", _SILENCE, ["silence_end"])
+        self._arrivals = KeyedTable(spark, f"{path}/arrivals", _ARRIVAL, ["logged_at"], additive=["messages"])
         self._longest_pause = longest_pause
         self._backlog_span = backlog_span
 
+    def read(self) -> DataFrame:
+        """One row for each silence so far. The times before the first message and after the last are none."""
+        return self._silences.read().where(F.isnotnull("silence_end"))
+
     def write(self, messages: DataFrame, batch: str) -> None:
         """Take in the arrival times of one batch, and bring the table up to date."""
-        new = messages.select("logged_at", F.lit(1).alias("messages"))
-        arrivals = new.unionByName(self._arrivals.read())
-        with cached(self._cells(arrivals)) as cells:
-            edge = named(logged_at=F.explode(F.array("first_at", "last_at")), messages=F.lit(0))
-            kept = (
-                self._backlogs(arrivals, cells)
-                .select("logged_at", "messages")
-                .unionByName(cells.select(*edge))
-                .groupBy("logged_at")
-                .agg(F.sum("messages").alias("messages"))
-            )
-            self._arrivals.replace(kept, batch)
-        self.table.replace(self._silences(), batch)
-
-    def _silences(self) -> DataFrame:
-        """One row for each silence so far. The time before the first message is none."""
-        arrivals = self._arrivals.read()
+        with cached(messages.select("logged_at", F.lit(1).alias("messages"))) as new:
+            earliest = _least(new, "logged_at")
+            if earliest is None:
+                return
+            self._arrivals.upsert(self._condensed(new), batch)
+
+        end = F.col("silence_end")
+        reopened = self._silences.read().where(end.isNull() | (end > shift(earliest, -self._backlog_span)))
+        first_start = _least(reopened, "silence_start")
+        since = earliest if first_start is None else F.least(earliest, first_start)
+        with cached(self._arrivals.read().where(F.col("logged_at") >= since)) as arrivals:
+            found = self._silences_among(arrivals)
+            gone = reopened.select("silence_end").subtract(found.select("silence_end"))
+            self._silences.upsert(found, batch, deletes=gone)
+
+    def _condensed(self, arrivals: DataFrame) -> DataFrame:
+        """The edges of each cell, and all that may be part of a backlog."""
+        cells = self._cells(arrivals)
+        edge = named(logged_at=F.explode(F.array("first_at", "last_at")), messages=F.lit(0))
+        return (
+            self._backlogs(arrivals, cells)
+            .select("logged_at", "messages")
+            .unionByName(cells.select(*edge))
+            .groupBy("logged_at")
+            .agg(F.sum("messages").alias("messages"))
+        )
+
+    def _silences_among(self, arrivals: DataFrame) -> DataFrame:
         silence = named(
             silence_start="previous_at",
             silence_end="first_at",
@@ -63,13 +83,14 @@ class SilenceDetector:
             .where(F.col("previous_at").isNotNull())
             .groupBy(*silence)
             .agg(F.sum("messages").alias("backlog"))
+            .unionByName(arrivals.agg(F.max("logged_at").alias("silence_start")), allowMissingColumns=True)
         )
 
     def _cell_of(self, instant: ColumnOrName) -> Column:
         return period_number(instant, self._longest_pause)
 
     def _cells(self, arrivals: DataFrame) -> DataFrame:
-        """Each cell's first and last arrival, and the last one before it. The calendar bounds their number."""
+        """Each cell's first and last arrival, and the last one before it. The time spanned bounds their number."""
         previous_at = F.lag("last_at").over(Window.orderBy("first_at"))
         return (
             arrivals.groupBy(self._cell_of("logged_at"))
@@ -88,3 +109,9 @@ class SilenceDetector:
         located = arrivals.withColumn("cell", self._cell_of("logged_at"))
         in_backlog = (F.col("logged_at") >= F.col("first_at")) & (F.col("logged_at") < backlog_end)
         return skew_join(located, resumptions, ["cell"]).where(in_backlog)
+
+
+def _least(rows: DataFrame, time: str) -> Column | None:
+    """The earliest time as a literal, which a scan can use to skip row groups. None if there is none."""
+    (since_epoch,) = rows.agg(F.unix_micros(F.min(time))).first()
+    return None if since_epoch is None else F.timestamp_micros(F.lit(since_epoch))

@@ -1,6 +1,7 @@
 """Storing posts, and keeping what is stored right."""
 
-from datetime import UTC, datetime
+import logging
+from datetime import UTC, date, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,27 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.jobs import archive
+from tagtide.jobs.notices import apply_notices
+from tagtide.jobs.raw_archive import RawArchive
+from tagtide.operators.basic import union_all
+from tagtide.operators.decoding import with_payload_text
 from tagtide.plans.run import Run
-from tagtide.sinks.tables import KeyedTable, Table
-from tagtide.sources.tables import read_keywords, read_posts, spread, table_path
+from tagtide.schemas import MESSAGE_KEY
+from tagtide.sinks.rewritable import RewritableTable
+from tagtide.sinks.tables import Table
+from tagtide.sources.replay import even_slices
+from tagtide.sources.tables import read_keywords, read_notices, read_posts, spread, table_path
 from tagtide.sources.topics import FolderTopic, Start
 from tagtide.streaming.runner import start_stream
 
 NEW_YEAR_2019 = datetime(2019, 1, 1, tzinfo=UTC)
+FIRST_DAY_KEPT = date(2018, 12, 29)
 
+_ARCHIVE_BATCHES = 3
 _DRILL = "recovery drill: failing on purpose after a batch was written"
 
+_log = logging.getLogger(__name__)
+
 
 def archive_topic_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: archive the JSON topic, fail before the first batch is recorded as done, and restart.
@@ -66,8 +78,24 @@ def apply_feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts, after the feed's deletion and location-scrub notices are honoured."""
     run = Run(spark, data_dir, "apply_feed_notices", ["statuses"])
     current = read_posts(spark, data_dir).withColumn("scrubbed", F.lit(False))
-    posts = KeyedTable(spark, run.path("posts"), current.schema, ["status_id"])
-    posts.upsert(current)
-    archive.apply_notices(posts, run.table("feed_notices"))
+    posts = RewritableTable(spark, run.path("posts"), current.schema)
+    posts.append(current)
+    superseded = apply_notices(posts, run.table("feed_notices"), "status_id", ["geo", "place"])
+    _log.info("withdrawn data remains only in: %s", superseded)
     location = named(latitude="geo.latitude", longitude="geo.longitude", place_name="place.name")
     return posts.read().select("status_id", "user_id", "text", *location, "scrubbed")
+
+
+def maintain_topic_archive(
+    spark: SparkSession, data_dir: str, keep_from: date = FIRST_DAY_KEPT
+) -> DataFrame:
+    """The raw archive of both topics, after old days are expired, withdrawn data erased and small files merged."""
+    run = Run(spark, data_dir, "maintain_topic_archive", ["json_messages", "delimited_messages"])
+    raw = RawArchive(spark, run.path("archive"))
+    batch_number = even_slices(run.table(), "logged_at", _ARCHIVE_BATCHES)
+    messages = union_all(topic.read().withColumn("topic", F.lit(topic.name)) for topic in run.topics())
+    for number in range(_ARCHIVE_BATCHES):
+        raw.write(messages.where(batch_number == number))
+    raw.maintain(read_notices(spark, data_dir), keep_from).write.json(run.path("report"))
+    _log.info("rows and files per day, before and after: %s", run.path("report"))
+    return with_payload_text(raw.table.read()).select("topic", *MESSAGE_KEY, "log_day", "payload")

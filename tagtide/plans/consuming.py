@@ -1,5 +1,7 @@
 """Filtering, counting, deduplicating, uniting and joining the streams of the topics."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tagtide.plans.run import Run
 from tagtide.sinks.tables import Table
 from tagtide.sources.replay import play, stepwise
 from tagtide.sources.tables import scan_table
-from tagtide.streaming.runner import start_stream
+from tagtide.streaming.clock import fail_on_late_rows
 
 
 def english_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,33 +72,37 @@ def deduplicate_recent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.appended_in_steps(consumers.recent_unique_posts(replay.stream()), replay)
 
 
-def join_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_ids_bounded_stream(spark: SparkSession, data_dir: str, delay: str = "7 minutes") -> DataFrame:
+    """The stream without the posts resent within ``delay``, over daily batches and in state that expires."""
+    run = Run(spark, data_dir, "deduplicate_ids_bounded_stream")
+    replay = run.daily_replay()
+    return run.appended_in_steps(consumers.posts_without_resends(replay.stream(), delay), replay)
+
+
+def join_replies_stream(
+    spark: SparkSession, data_dir: str, delay: timedelta = pairing.PROMPT_DELIVERY
+) -> DataFrame:
     """Posts joined with the replies written within 7 minutes, as both arrive on the feed.
 
-    The watermark is measured from the stored feed so that it loses no pair, and so are the posts to salt.
+    Statuses that take longer than ``delay`` to arrive are joined against the stored feed, so no pair is lost.
     """
     run = Run(spark, data_dir, "join_replies_stream", ["statuses"])
     columns = ("status_id", "user_id", "in_reply_to_status_id", "created_at", "received_at")
     statuses = scan_table(spark, data_dir, "statuses").select(*columns)
     (replay,) = run.ordered_replays("received_at", statuses)
-    pairs = pairing.reply_pairs(
-        replay.stream(),
-        replay.stream(),
-        watermark=pairing.lossless_watermark(statuses),
-        viral_posts=frequent_values(statuses, "in_reply_to_status_id"),
-    )
-    # Deliveries that disagree on when a post was written can still agree on the delay.
-    return run.appended_in_steps(pairs, replay).distinct()
+    viral_posts = frequent_values(statuses, "in_reply_to_status_id")
+    pairs = pairing.ReplyPairs(spark, run.path("pairs"), delay=delay, viral_posts=viral_posts)
+    play(pairs.start(replay.stream(), replay.stream(), stepwise(run.options())), replay)
+    pairs.catch_up(statuses)
+    return pairs.table.read()
 
 
 def join_topics_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delimited stream left-joined to the JSON stream, to find posts that are missing or differ there."""
     run = Run(spark, data_dir, "join_topics_outer_stream", ["delimited_messages", "json_messages"])
-    records, posts = run.ordered_replays(
-        "logged_at", run.table("delimited_messages"), run.table("json_messages")
-    )
-    comparison = pairing.compare_topics(records.stream(), posts.stream())
-    table = Table(spark, run.path("comparison"), comparison.schema)
-    play(start_stream(comparison, table.append, stepwise(run.options())), records, posts)
-    pairing.close_comparison(table, run.table("delimited_messages"))
+    records, posts = run.ordered_replays("logged_at", run.table(), run.table("json_messages"))
+    table = Table(spark, run.path("comparison"), pairing.COMPARISON)
+    query = pairing.compare_topics(records.stream(), posts.stream(), table.append, stepwise(run.options()))
+    play(query, records, posts, after_batch=fail_on_late_rows)
+    pairing.close_comparison(table, query, run.table())
     return table.read()

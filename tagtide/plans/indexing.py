@@ -1,13 +1,21 @@
 """From the topics to the search index."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import named
 from tagtide.jobs import flows, indexing
+from tagtide.jobs.monitors import WATCHED_PHRASES
+from tagtide.jobs.notices import apply_notices
 from tagtide.plans.run import Run
+from tagtide.reports.search import search_posts
+from tagtide.sinks.rewritable import RewritableTable
 from tagtide.sinks.search_index import BulkFileIndex
-from tagtide.sinks.tables import Table
+from tagtide.sources.tables import read_keywords, read_notices, scan_table
+
+_log = logging.getLogger(__name__)
 
 
 def index_delimited_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def feed_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing index after the delimited topic is merged into it and its surplus documents are removed."""
     run = Run(spark, data_dir, "merge_search_index", ["delimited_messages", "indexed_posts"])
-    index = Table(spark, run.path("index"), indexing.INDEX_TABLE)
+    index = indexing.index_table(spark, run.path("index"))
     indexing.load_index_table(index, run.table("indexed_posts"))
     indexing.merge_into_index_table(index, run.table("delimited_messages"), run.quarantine())
     document = (
@@ -67,3 +75,22 @@ def merge_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "author.followers_count",
     )
     return index.read().select("tweet_id", "outcome", "indexed_at", *document, "copies_removed")
+
+
+def purge_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after deletion and location-scrub notices are honoured in every copy of a post."""
+    run = Run(spark, data_dir, "purge_search_index", ["indexed_posts"])
+    documents = run.table().withColumn("scrubbed", F.lit(False))
+    index = RewritableTable(spark, run.path("index"), documents.schema)
+    index.append(documents)
+    superseded = apply_notices(index, read_notices(spark, data_dir), "tweet_id", ["geo_location"])
+    _log.info("withdrawn data remains only in: %s", superseded)
+    document = ("doc_key", "indexed_at", "tweet_id", "user_id", "text", "geo_location")
+    return index.read().select(*document, F.col("author.location").alias("user_location"), "scrubbed")
+
+
+def search_indexed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant indexed posts for each watched phrase and each tracked keyword."""
+    phrases = spark.tvf.explode(F.lit([phrase.lower() for phrase in WATCHED_PHRASES]))
+    searches = phrases.union(read_keywords(spark, data_dir).distinct()).toDF("search_text")
+    return search_posts(scan_table(spark, data_dir, "indexed_posts"), searches, hits=10)

@@ -10,13 +10,12 @@ from tagtide.jobs import monitors, silences, windowed
 from tagtide.operators.basic import union_all
 from tagtide.plans.run import Run
 from tagtide.reports import health
-from tagtide.sinks.console import Console
+from tagtide.sinks.console import TABLE_ROWS, Console, TableConsole
 from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.sources.replay import play, stepwise
-from tagtide.sources.tables import read_table, scan_table, spread, table_path
-from tagtide.sources.topics import LATEST, FolderTopic
+from tagtide.sources.tables import read_table, scan_table, spread
 from tagtide.streaming.metrics import ProgressLog, flag_slowdowns
-from tagtide.streaming.runner import LIVE_INTERVAL, fan_out, start_stream
+from tagtide.streaming.runner import start_stream
 
 _log = logging.getLogger(__name__)
 
@@ -24,31 +23,35 @@ _log = logging.getLogger(__name__)
 def phrase_monitor_stream(spark: SparkSession, data_dir: str, streams: int = 2) -> DataFrame:
     """The raw messages that hold a watched phrase, from several streams of the JSON topic united."""
     run = Run(spark, data_dir, "phrase_monitor_stream")
-    topic = FolderTopic(spark, table_path(data_dir, "json_messages"))
+    (topic,) = run.topics()
+    topic = replace(topic, partitions=topic.read().agg(F.try_add(F.max("partition_id"), F.lit(1))).first()[0])
     monitor = monitors.PhraseMonitor(spark, run.path("monitor"), Console(show=_log.info))
     messages = spread(union_all(topic.read_streams(streams)), topic.path)
     start_stream(messages, monitor.write, run.options()).awaitTermination()
     return monitor.hits.read()
 
 
-def tail_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that reach a live subscriber who joins at the latest offsets, after the topic's first day."""
-    run = Run(spark, data_dir, "tail_live_topic")
-    replay = run.daily_replay()
-    topic = FolderTopic(spark, replay.inbox)
-    options = replace(run.options(), interval=LIVE_INTERVAL)
+def dump_raw_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a plain-text dump of every message of both topics."""
+    run = Run(spark, data_dir, "dump_raw_records_stream", ["json_messages", "delimited_messages"])
+    monitors.dump_records(run.topics(), run.path("dump"), run.options()).awaitTermination()
+    return monitors.read_dump(spark, run.path("dump"))
 
-    replay.deliver(*replay.slices[:1])
-    messages = monitors.subscribe([topic], options.checkpoint, LATEST).drop("topic")
-    replay.deliver(*replay.slices)
 
-    received = Table(spark, run.path("received"), messages.schema)
-    query = start_stream(messages, fan_out(Console(show=_log.info).write, received.append), options)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return received.read()
+def print_console_stream(
+    spark: SparkSession, data_dir: str, rows: int = TABLE_ROWS, truncate: bool = True
+) -> DataFrame:
+    """Print the newest language windows after each daily batch, and return all rows that were printed."""
+    run = Run(spark, data_dir, "print_console_stream")
+    replay = run.daily_replay()
+    counts = windowed.language_windows(replay.stream())
+    printed = Table(
+        spark, run.path("printed"), f"batch_no int, row_no int, {counts.schema.toDDL()}, table_rows bigint"
+    )
+    order = [F.desc("window_start"), F.desc("count"), "lang"]
+    console = TableConsole(order, rows, truncate, printed.append)
+    play(start_stream(counts, console.write, stepwise(run.options()), "complete"), replay)
+    return printed.read()
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     (replay,) = run.ordered_replays("logged_at", run.table().select("logged_at"))
     detector = silences.SilenceDetector(spark, run.path("detector"))
     play(start_stream(replay.stream(), detector.write, stepwise(run.options())), replay)
-    return detector.table.read()
+    return detector.read()
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

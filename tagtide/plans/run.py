@@ -53,6 +53,13 @@ class Run:
         """An input as a stream, read in place and in no particular order."""
         return stream_table(self.spark, self._data_dir, name or self._inputs[0])
 
+    def topics(self) -> list[FolderTopic]:
+        """The inputs as topics to subscribe to. That of ``json_messages`` is called ``json``."""
+        return [
+            FolderTopic(self.spark, table_path(self._data_dir, name), name.removesuffix("_messages"))
+            for name in self._inputs
+        ]
+
     def daily_replay(self) -> Replay:
         """An input topic, to be delivered in one batch per day of its log."""
         return Replay(self.table(), daily_slices("logged_at"))

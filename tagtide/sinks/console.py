@@ -1,13 +1,16 @@
 """Previews of a stream's batches. Only the rows shown leave the executors, however large the batch is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import ColumnOrName, named
+from tagtide.streaming.runner import BatchWriter, batch_number
 from tagtide.workspace import cached
 
 PREVIEW_ROWS = 10
+TABLE_ROWS = 20
 
 
 class Console:
@@ -24,3 +27,36 @@ class Console:
             size = rows.count()
             lines = [line for (line,) in rows.limit(self._limit).select(as_json).collect()]
         self._show("\n".join([f"--- batch {batch}: {size} rows", *lines]))
+
+
+class TableConsole:
+    """Prints each batch as a table of its first ``limit`` rows in some ``order``, and says so if there are more.
+
+    Cells are cut to 20 characters if ``truncate`` is set. A ``transcript`` gets the printed rows uncut, with their
+    ``batch_no``, their ``row_no`` and the batch's size as ``table_rows``.
+    """
+
+    def __init__(
+        self,
+        order: Sequence[ColumnOrName],
+        limit: int = TABLE_ROWS,
+        truncate: bool = True,
+        transcript: BatchWriter | None = None,
+    ):
+        self._order = list(order)
+        self._limit = limit
+        self._truncate = truncate
+        self._transcript = transcript
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Print one batch."""
+        number = batch_number(batch)
+        with cached(rows):
+            size = rows.count()
+            print(f"--- batch {number}: {size} rows")
+            ordered = rows.orderBy(*self._order)
+            ordered.show(self._limit, self._truncate)
+            if self._transcript:
+                row_no = F.row_number().over(Window.orderBy(*self._order))
+                place = named(batch_no=F.lit(number), row_no=row_no, table_rows=F.lit(size).cast("bigint"))
+                self._transcript(ordered.limit(self._limit).select("*", *place), batch)

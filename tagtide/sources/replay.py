@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import files
-from tagtide.functions.times import DAY, period_number, quotient
+from tagtide.functions.times import DAY, period_number
 from tagtide.streaming.runner import StreamOptions
 from tagtide.workspace import new_folder
 
@@ -27,10 +27,18 @@ def daily_slices(time: str) -> Column:
 
 
 def even_slices(rows: DataFrame, time: str, count: int) -> Column:
-    """``count`` slices of equal length that span the times in ``rows``. Other times fall into the outer two."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).fillna(0).first()
-    number = quotient(F.unix_micros(time) - first, (last - first) // count + 1)
-    return F.greatest(F.least(number, F.lit(count - 1)), F.lit(0))
+    """``count`` slices of time, two or more, that hold about as many of ``rows`` each. Equal times stay together."""
+    shares = [number / count for number in range(1, count)]
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares)).first()
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        is_early = F.col(time) <= F.timestamp_micros(F.lit(cuts[middle]))
+        return F.when(is_early, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(cuts or ()))
 
 
 def stepwise(options: StreamOptions) -> StreamOptions:

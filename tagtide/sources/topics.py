@@ -35,15 +35,20 @@ _ROW_NUMBER_BITS = 33
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each batch is published exactly once."""
+    """A topic kept as Parquet files. Each batch is published exactly once.
+
+    ``partitions`` is how many the topic has. It only serves to divide them evenly among several streams.
+    """
 
     spark: SparkSession
     path: str
+    alias: str | None = None
+    partitions: int | None = None
 
     @property
     def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rstrip("/").rpartition("/")[2]
+        """The alias, or else the last part of the path."""
+        return self.alias or self.path.rstrip("/").rpartition("/")[2]
 
     def create(self) -> "FolderTopic":
         """Make the folder if it is missing, so that consumers can start before the producer."""
@@ -74,11 +79,14 @@ class FolderTopic:
     def read_streams(
         self, count: int, start: Start = EARLIEST, checkpoint: str | None = None
     ) -> list[DataFrame]:
-        """``count`` streams that divide the partitions among them, so that each message is in exactly one."""
-        owner = F.pmod("partition_id", F.lit(count))
-        return [
-            self.read_stream(start, checkpoint).where(owner == number) for number in range(count)
-        ]
+        """``count`` streams that divide the partitions among them, so that each message is in exactly one.
+
+        Each takes a range of partitions, which lets its scan skip the row groups of all others.
+        """
+        cuts = [(self.partitions or count) * number // count for number in range(1, count)]
+        ranges = zip([-(2**63), *cuts], [*(cut - 1 for cut in cuts), 2**63 - 1], strict=True)
+        partition = F.col("partition_id")
+        return [self.read_stream(start, checkpoint).where(partition.between(*own)) for own in ranges]
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish each row's ``payload``, stamped with its ``logged_at`` if it has one and else with the time.
@@ -228,4 +236,4 @@ def open_topic(spark: SparkSession, address: str, **kafka_settings) -> Topic:
             options=dict(parse_qsl(parts.query)),
             **kafka_settings,
         )
-    return FolderTopic(spark, address)
+    return FolderTopic(spark, address, partitions=kafka_settings.get("partitions"))

@@ -1,16 +1,11 @@
-"""Passing each key on once."""
+"""Passing each key on once, with one row of state per key."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tagtide.functions.times import shift
-from tagtide.operators.skew import SALTS
-
-# Spark's watermark begins at the epoch, so a row stamped with the epoch would be late from the start.
-_EPOCH_MARGIN = timedelta(days=365)
+from tagtide.streaming.clock import with_clock
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,19 +17,33 @@ def deduplicate_recent(
     rows: DataFrame, keys: Sequence[str], time: str, watermark: str
 ) -> DataFrame:
     """Keep one row per key and ``time``. A stream forgets what the watermark has passed, and drops such rows."""
-    marked = rows.withColumn("_clock", shift(time, _EPOCH_MARGIN)).withWatermark(
-        "_clock", watermark
-    )
-    return deduplicate(marked, [*keys, "_clock"]).drop("_clock")
+    return deduplicate(with_clock(rows, time, "_clock", watermark), [*keys, "_clock"]).drop("_clock")
+
+
+def deduplicate_within(rows: DataFrame, keys: Sequence[str], time: str, delay: str) -> DataFrame:
+    """Drop the rows of a stream whose key was passed on within ``delay`` of their ``time``, and then forget the key.
+
+    Copies further apart may pass again. With a time of arrival, no row is ever late.
+    """
+    clocked = with_clock(rows, time, "_clock", delay)
+    return thin_copies(clocked, keys).dropDuplicatesWithinWatermark(list(keys)).drop("_clock")
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave a bounded number of rows per key of a stream, without bringing all its rows to one task.
+    """Leave one row per key of every few thousand that a task of a stream reads, without state or shuffle.
 
-    A table is deduplicated on the map side first, but a stream is not. So its copies are spread by the task
-    that read them, and each share is deduplicated apart.
+    Spark deduplicates a table on the map side first, but sends all copies in a stream to one task. Keys are
+    scalars, or structs of scalars.
     """
     if not rows.isStreaming:
         return rows
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+    keys = list(keys)
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = pa.table(batch.select(keys)).flatten()
+            numbered = fields.append_column("_row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(fields.column_names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -32,6 +32,7 @@ def join_streams(
     after: timedelta = timedelta(0),
     how: str = "inner",
     hot_keys: Sequence = (),
+    shares: int = 1,
 ) -> DataFrame:
     """Pair rows of equal key whose right time is at most ``before`` earlier or ``after`` later than the left.
 
@@ -41,6 +42,9 @@ def join_streams(
     Rows meet in cells of time as well as by key, so a busy key is spread over many tasks and a row is compared
     only with its neighbours in time. The left rows of ``hot_keys`` are spread further, and the right rows of
     those keys are sent to each share. Keep ``hot_keys`` the same for as long as a checkpoint is in use.
+
+    Where busy keys are not known beforehand, the right rows of every key can be spread over a number of ``shares``,
+    to each of which the left rows are sent. Pass each batch of such a ``left`` join to :func:`merge_shares`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -57,11 +61,26 @@ def join_streams(
     right_rows = right.rows.withColumn("_for_cell", F.explode(F.sequence(first_cell, last_cell)))
     right_rows = right_rows.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
+    left_rows = left_rows.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    right_rows = right_rows.withColumn("_own_share", salt(*right.rows.columns, salts=shares).cast("int"))
+
     condition = [
         F.col(left.key) == F.col(right.key),
         F.col("_cell") == F.col("_for_cell"),
         F.col("_salt") == F.col("_for_salt"),
+        F.col("_share") == F.col("_own_share"),
         right_time.between(left_time - F.lit(before), left_time + F.lit(after)),
     ]
     joined = left_rows.join(right_rows, condition, how)
-    return joined.drop("_cell", "_salt", "_for_cell", "_for_salt")
+    return joined.drop("_cell", "_salt", "_share", "_for_cell", "_for_salt", "_own_share")
+
+
+def merge_shares(joined: DataFrame, right_key: str, shares: int) -> DataFrame:
+    """Reduce one batch of a left join of distinct rows in ``shares`` to the rows of a plain left join.
+
+    Each share reports a left row that it had no partner for, and all do so in the batch whose watermark passes that
+    row. It is unmatched if every share reports it.
+    """
+    is_match = F.col(right_key).isNotNull()
+    reports = joined.where(~is_match).groupBy(*joined.columns).agg(F.count("*").alias("_reports"))
+    return joined.where(is_match).union(reports.where(F.col("_reports") == shares).drop("_reports"))

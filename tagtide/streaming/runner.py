@@ -1,7 +1,7 @@
 """Starting streams: cadence, checkpoint, state store and the function that receives each batch."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,14 +72,21 @@ def start_stream(
 
 
 def start_sink(
-    rows: DataFrame, sink: str, options: StreamOptions, mode: str = "append", **sink_options
+    rows: DataFrame,
+    sink: str,
+    options: StreamOptions,
+    mode: str = "append",
+    partition_by: Sequence[str] = (),
+    **sink_options,
 ) -> StreamingQuery:
     """Start a stream into a sink that Spark knows by name, such as ``parquet``, ``console`` or ``memory``."""
-    return _start(
-        rows.sparkSession,
-        rows.writeStream.outputMode(mode).format(sink).options(**sink_options),
-        options,
-    )
+    writer = rows.writeStream.outputMode(mode).format(sink).options(**sink_options)
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, options)
+
+
+def batch_number(batch: str) -> int:
+    """The place of a named batch in its stream, counting from 0."""
+    return int(batch.rpartition("-")[2])
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:

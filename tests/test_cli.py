@@ -4,7 +4,8 @@ import pytest
 
 from tagtide.cli import main
 from tagtide.cli.commands import CONSUMERS
-from tagtide.jobs import archive, indexing, windowed
+from tagtide.jobs import archive, indexing, pairing, windowed
+from tagtide.jobs.raw_archive import RawArchive
 from tagtide.plans import sql
 from tagtide.sinks.search_index import BulkFileIndex
 from tagtide.sinks.tables import read_current
@@ -49,14 +50,16 @@ def test_language_windows_into_a_table_with_a_progress_log(spark, command, publi
 @pytest.mark.parametrize(
     ("line", "shown"),
     [
-        ("language-windows --source @/topic", '"lang":"en","count":2'),
-        ("consume count-by-language --source @/topic", '{"lang":"en","count":2}'),
-        ("consume big-data-texts --source @/topic", '{"text":"#Tide big data"}'),
+        ("language-windows --source @/topic", "|  en|    2|"),
+        ("consume count-by-language --source @/topic", "|  en|    2|"),
+        ("consume big-data-texts --source @/topic", "|#Tide big data|"),
+        ("language-windows --source @/topic --rows 1", "only showing top 1 row"),
+        ("consume english-posts --source @/topic --full-cells", "|#reef Artificial Intelligence|"),
         ("monitor --source @/topic --streams 3 --output @/out", ": 1 rows"),
         ("tail @/topic --group team", '"topic":"topic"'),
         (
             "keyword-windows --source @/topic --keywords @/keywords.txt --mode update",
-            '"keyword":"reef","count":1',
+            "|   reef|    1|",
         ),
         ("tail @/topic --contains Intelligence", ": 1 rows"),
         ("tail @/topic --start 2999-01-01", ": 0 rows"),
@@ -67,13 +70,60 @@ def test_commands_that_print(command, published, capsys, line, shown):
     assert shown in capsys.readouterr().out
 
 
+@pytest.fixture
+def over_tables(command, awkward_dir):
+    """Run a command line in which the names in capitals stand for the awkward tables."""
+    tables = {
+        "JSON": "json_messages",
+        "RECORDS": "delimited_messages",
+        "STATUSES": "statuses",
+        "NOTICES": "topic_notices",
+    }
+    return lambda line: command(
+        " ".join(table_path(awkward_dir, tables[word]) if word in tables else word for word in line.split())
+    )
+
+
+PLANS_OF_CONSUMERS = {
+    "english-posts": "english_user_posts",
+    "big-data-texts": "big_data_texts",
+    "followers-over-100": "followers_over_100",
+    "followers-min-max": "followers_min_max",
+    "count-by-followers": "count_by_followers",
+    "unique-language-windows": "unique_language_windows_restart",
+    "client-windows": "client_tumbling_counts",
+    "influential-windows": "influential_english_windows",
+    "author-profiles": "upsert_author_profiles",
+    "flood-alerts": "flood_alerts_stream",
+}
+
+
+@pytest.mark.parametrize(("name", "plan"), PLANS_OF_CONSUMERS.items())
+def test_a_consumer_stores_the_rows_of_its_statement(spark, over_tables, tmp_path, awkward_dir, name, plan):
+    over_tables(f"consume {name} --source JSON --sink @/out --once")
+    stored = read_current(spark, str(tmp_path / "out"), CONSUMERS[name].keys)
+    assert_same_rows(rows_of(stored), run_sql(awkward_dir, sql.statement(plan))[1])
+
+
+def test_reply_pairs_loses_no_slow_delivery(spark, over_tables, tmp_path, awkward_dir):
+    over_tables("reply-pairs --feed STATUSES --output @/out --delay-minutes 1 --viral-posts 1 2 --once")
+    stored = read_current(spark, str(tmp_path / "out"), pairing.REPLY_PAIR.names)
+    assert_same_rows(rows_of(stored), run_sql(awkward_dir, sql.statement("join_replies_stream"))[1])
+
+
+def test_a_raw_archive_is_filled_and_maintained(spark, over_tables, tmp_path, capsys):
+    over_tables("archive-raw JSON RECORDS --output @/raw --once")
+    over_tables("maintain-archive --archive @/raw --notices NOTICES --keep-from 2019-01-01")
+    assert "rows_before" in capsys.readouterr().out
+    assert min(values_of(RawArchive(spark, str(tmp_path / "raw")).table.read(), "log_day")) == at().date()
+
+
 @pytest.mark.parametrize(
     "line",
     [
-        *(f"consume {name} --source JSON --sink @/out" for name in CONSUMERS),
+        *(f"consume {name} --source JSON --sink @/out" for name in CONSUMERS if name not in PLANS_OF_CONSUMERS),
         "unite --source JSON --delimited RECORDS --sink @/out",
         "compare --source JSON --delimited RECORDS --sink @/out",
-        "reply-pairs --feed STATUSES --sink @/out",
         "watch batches --source JSON --output @/out",
         "watch silences --source JSON --output @/out",
         "top-hashtags hourly --source JSON --output @/out",
@@ -83,14 +133,8 @@ def test_commands_that_print(command, published, capsys, line, shown):
         "index-flow --feed STATUSES --keywords @/keywords.txt --topic @/topic --index @/index --quarantine @/out",
     ],
 )
-def test_commands_that_fill_a_table(spark, command, tmp_path, awkward_dir, line):
-    for placeholder, table in [
-        ("JSON", "json_messages"),
-        ("RECORDS", "delimited_messages"),
-        ("STATUSES", "statuses"),
-    ]:
-        line = line.replace(placeholder, table_path(awkward_dir, table))
-    command(f"{line} --once")
+def test_commands_that_fill_a_table(spark, over_tables, tmp_path, line):
+    over_tables(f"{line} --once")
     assert not spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).isEmpty()
 
 

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -181,13 +181,21 @@ def test_rolling_author_estimates(spark, data_dir):
             assert is_near(estimate, len(set().union(*days)), 0.05, 2)
 
 
-def test_a_live_subscriber_gets_exactly_what_comes_after_it_joined(spark, sample_dir):
-    query = """SELECT partition_id, log_offset, logged_at, payload FROM messages WHERE topic = 'json'
-               QUALIFY logged_at::DATE > min(logged_at::DATE) OVER ()"""
-    assert_same_rows(
-        rows_of(monitoring.tail_live_topic(spark, sample_dir)),
-        select(sample_dir, "messages", query),
-    )
+def test_resends_are_dropped_only_for_an_unexpired_copy(spark, data_dir):
+    query = "SELECT partition_id, log_offset, logged_at, id, text FROM json_posts WHERE id IS NOT NULL"
+    arrived = set(select(data_dir, "json_posts", query))
+    passed = rows_of(consuming.deduplicate_ids_bounded_stream(spark, data_dir))
+    times = grouped((post_id, time) for _, _, time, post_id, _ in passed)
+    assert set(passed) <= arrived and sum(map(len, times.values())) == len(passed)
+    assert all(abs(a - b) > timedelta(minutes=7) for own in times.values() for a, b in combinations(own, 2))
+
+    newest = dict(sorted((time.date(), time) for _, _, time, *_ in arrived))
+    two_batches_back = dict(zip(list(newest)[2:], newest.values(), strict=False))
+    for _, _, time, post_id, _ in arrived - set(passed):
+        horizon = two_batches_back.get(time.date(), datetime.min)
+        assert any(
+            copy.date() <= time.date() and copy + timedelta(minutes=15) >= horizon for copy in times[post_id]
+        )
 
 
 def test_progress_report_accounts_for_every_batch(spark, data_dir):

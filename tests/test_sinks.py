@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tagtide import files
 from tagtide.jobs import indexing
 from tagtide.operators.decoding import decode_records, decode_timed_posts
-from tagtide.sinks.console import Console
+from tagtide.sinks import tables
+from tagtide.sinks.console import Console, TableConsole
 from tagtide.sinks.search_index import BulkFileIndex
 from tagtide.sinks.tables import KeyedTable, Table
 from tests.helpers import RECORD_TEXT, assert_same_rows, frame, messages, post_json, rows_of
@@ -110,3 +112,38 @@ def test_the_console_shows_the_size_and_ten_rows_of_each_batch(spark):
         [text.splitlines()[0] for text in shown] == ["--- batch 0: 25 rows", "--- batch 1: 3 rows"]
     )
     assert [len(text.splitlines()) - 1 for text in shown] == [10, 3]
+
+
+@pytest.mark.parametrize(("truncate", "cell"), [(True, "x" * 17 + "...|"), (False, "x" * 30 + "|")])
+def test_the_table_console_sorts_cuts_and_says_that_there_is_more(spark, capsys, truncate, cell):
+    rows = spark.range(5).withColumn("text", F.lit("x" * 30))
+    TableConsole([F.desc("id")], limit=2, truncate=truncate).write(rows, "query-7")
+    heading, *lines = capsys.readouterr().out.splitlines()
+    assert heading == "--- batch 7: 5 rows"
+    assert [line.split("|")[1].strip() for line in lines if line.endswith(cell)] == ["4", "3"]
+    assert "only showing top 2 rows" in lines
+
+
+def test_a_write_lists_no_earlier_commits_and_survives_a_torn_head(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "_HEAD_COMMITS", 3)
+    table = Table(spark, str(tmp_path), PAIR)
+    table.append(pairs(("a", 0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "names_descending", None)
+        for number in range(1, 5):
+            table.append(pairs(("a", number)), f"run-{number}")
+    files.write_bytes(spark, f"{table.path}/_head", b"commit=00")
+    for number in (4, 5):
+        table.append(pairs(("a", number)), f"run-{number}")
+    assert sorted(rows_of(table.read(), "value")) == [(number,) for number in range(6)]
+    table.replace(pairs())
+    assert len(table.superseded()) == 6
+
+
+def test_a_file_index_folds_its_versions_by_itself(spark, tmp_path):
+    index = BulkFileIndex(spark, str(tmp_path), indexing.POST_DOCUMENT, max_commits=2)
+    for offset in range(3):
+        posts = decode_timed_posts(messages(spark, [post_json(1, text=str(offset))], offset))
+        index.upsert(indexing.post_documents(posts))
+    assert rows_of(index.read(), "text") == [("2",)]
+    assert len(Table(spark, str(tmp_path), "value string").live_commits()) == 1

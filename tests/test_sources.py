@@ -6,13 +6,15 @@ from tagtide.jobs import producers
 from tagtide.operators.basic import union_all
 from tagtide.operators.decoding import decode_posts, with_payload_text
 from tagtide.schemas import STATUS
+from tagtide.session import temporary_settings
 from tagtide.sinks.tables import Table
+from tagtide.sources.replay import even_slices
 from tagtide.sources.tables import read_keywords, stream_files, table_path
 from tagtide.sources.text_files import read_captured_posts, read_keyword_files
 from tagtide.sources.topics import LATEST, FolderTopic
 from tagtide.streaming.runner import start_stream
 from tagtide.workspace import new_folder
-from tests.helpers import assert_same_rows, frame, publish, rows_of, values_of
+from tests.helpers import assert_same_rows, at, frame, publish, rows_of, values_of
 
 
 @pytest.fixture
@@ -109,3 +111,19 @@ def test_work_goes_to_the_shared_folder_or_else_the_warehouse(master):
     assert new_folder(session_stub(master, settings), "job").startswith("hdfs:///warehouse/_work/")
     settings["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert new_folder(session_stub(master, settings), "job").startswith("hdfs:///shared/tagtide/job-")
+
+
+def test_each_stream_of_a_topic_pushes_its_partitions_to_the_scan(spark, topic, options, capsys):
+    publish(topic, ["a"])
+    streams = FolderTopic(spark, topic.path, partitions=6).read_streams(3)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        query = start_stream(union_all(streams), lambda rows, batch: rows.count(), options)
+        query.awaitTermination()
+        query.explain()
+    assert "GreaterThanOrEqual(partition_id,2), LessThanOrEqual(partition_id,3)" in capsys.readouterr().out
+
+
+def test_one_outlying_time_leaves_the_slices_of_a_replay_balanced(spark):
+    times = frame(spark, [(at(minute),) for minute in [*range(999), 10**7]], "time timestamp")
+    sizes = values_of(times.groupBy(even_slices(times, "time", 10)).count(), "count")
+    assert len(sizes) == 10 and max(sizes) <= 102

@@ -1,26 +1,31 @@
 """Streams that are fed batch by batch: watermarks, restarts and results that must not depend on batch cuts."""
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tagtide.jobs import authors, consumers, silences, trends, windowed
+from tagtide.jobs import authors, consumers, monitors, pairing, silences, trends, windowed
 from tagtide.operators.skew import salt
 from tagtide.operators.tracking import Keywords
 from tagtide.plans import sql
+from tagtide.schemas import MESSAGE, STATUS
 from tagtide.sinks.tables import KeyedTable, Table
 from tagtide.sources.replay import Replay, play, stepwise
 from tagtide.sources.tables import read_table
 from tagtide.sources.topics import FolderTopic
+from tagtide.streaming.clock import fail_on_late_rows
+from tagtide.streaming.deduplication import thin_copies
 from tagtide.streaming.joins import JoinSide, join_streams
 from tagtide.streaming.metrics import flag_slowdowns
-from tagtide.streaming.runner import start_stream
+from tagtide.streaming.runner import LIVE_INTERVAL, start_sink, start_stream
 from tests.helpers import (
+    RECORD_TEXT,
     assert_same_rows,
     at,
     frame,
@@ -199,7 +204,7 @@ def test_silences_do_not_depend_on_the_order_of_batches(
         start_stream(scrambled_replay.stream(), detector.write, stepwise(options)), scrambled_replay
     )
     assert_same_rows(
-        rows_of(detector.table.read()), expected_of("topic_silences_stream", awkward_dir)
+        rows_of(detector.read()), expected_of("topic_silences_stream", awkward_dir)
     )
 
 
@@ -271,3 +276,126 @@ def test_a_stream_join_pairs_exactly_the_rows_within_its_bound(spark, options, o
         expected += [(number, partner) for partner in partners or [None] * (how == "left")]
     assert_same_rows(rows_of(pairs.read()), expected)
     assert state_rows(query) <= 3
+
+
+def test_deduplication_keeps_one_state_row_per_id_and_thins_a_hot_one_before_the_shuffle(topic, options):
+    publish(topic, [post_json(number % 50 if number % 3 else 0) for number in range(3000)])
+    query = start_stream(consumers.unique_posts(topic.read_stream()), lambda rows, batch: rows.count(), options)
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [50]
+
+    sizes, options = [], replace(options, checkpoint=f"{options.checkpoint}-thinned")
+    thinned = thin_copies(topic.read_stream(), ["payload"])
+    query = start_stream(thinned, lambda rows, batch: sizes.append(rows.count()), options)
+    query.awaitTermination()
+    assert (sizes, query.lastProgress.stateOperators) == ([50], [])
+
+
+def test_resent_ids_are_remembered_across_restarts_until_they_expire(spark, topic, options, out):
+    table = Table(spark, out, "id bigint, logged_at timestamp")
+    for post_id, minute in [(1, 0), (1, 5), (2, 60), (1, 61)]:
+        topic.publish(frame(spark, [(at(minute), f'{{"id":{post_id}}}')], "logged_at timestamp, payload string"))
+        start_stream(consumers.posts_without_resends(topic.read_stream()), table.append, options).awaitTermination()
+    assert sorted(rows_of(table.read())) == [(1, at(0)), (1, at(61)), (2, at(60))]
+
+
+@pytest.mark.parametrize(
+    "entries", [[], ["tide"] * 2000, ["tide"] * 2001, ["tide", "x" * 1001]], ids=["none", "2000", "2001", "long"]
+)
+def test_keyword_lists_of_any_size_match_alike_on_tables_and_streams(spark, topic, options, entries):
+    publish(topic, ["#Tide and #tide", "#reef", None])
+    keywords = Keywords(frame(spark, [("sea", ",".join(entries))], "file_name string, line_text string"))
+
+    def matches(rows):
+        rows = rows.select(F.col("payload").cast("string").alias("text"))
+        return (
+            keywords.track(rows, "text")
+            .unionByName(keywords.per_keyword(rows, "text"), allowMissingColumns=True)
+            .unionByName(keywords.per_file(rows, "text"), allowMissingColumns=True)
+            .drop("text")
+        )
+
+    streamed = []
+    stream = matches(topic.read_stream())
+    start_stream(stream, lambda rows, batch: streamed.extend(rows_of(rows)), options).awaitTermination()
+    for found in (streamed, rows_of(matches(topic.read()))):
+        assert_same_rows(found, [(None, None, None), ("tide", None, None), (None, "sea", ["tide"])] * bool(entries))
+
+
+def test_a_reply_at_the_epoch_is_paired_and_then_forgotten(spark, options, out):
+    epoch = datetime(1970, 1, 1)
+    statuses = [
+        {"status_id": number, "user_id": 1, "in_reply_to_status_id": parent, "created_at": time, "received_at": time}
+        for number, (parent, time) in enumerate([(None, epoch), (0, epoch), (9, at(0)), (9, at(1))])
+    ]
+    replay = Replay(frame(spark, statuses, STATUS), F.col("status_id"))
+    pairs = pairing.ReplyPairs(spark, out)
+    query = pairs.start(replay.stream(), replay.stream(), stepwise(options))
+    play(query, replay)
+    assert rows_of(pairs.table.read()) == [(0, 1, 1, 1, 0)]
+    assert sorted(operator.numRowsRemoved for operator in query.lastProgress.stateOperators) == [1, 2, 3]
+
+
+def test_topics_match_at_the_epoch_and_a_hot_id_is_split_over_tasks(spark, options):
+    epoch = datetime(1970, 1, 1)
+    records = Replay(frame(spark, [(0, 0, epoch, RECORD_TEXT.encode())], MESSAGE), F.lit(0))
+    copies = [(0, offset, epoch, post_json(7, text="hello #ai").encode()) for offset in range(400)]
+    posts = Replay(frame(spark, copies, MESSAGE), F.lit(0))
+    seen = []
+
+    def write(rows, batch):
+        seen.extend(rows_of(rows, "same_text", F.spark_partition_id()))
+
+    options = replace(stepwise(options), state_partitions=8)
+    play(pairing.compare_topics(records.stream(), posts.stream(), write, options), records, posts)
+    assert [same for same, _ in seen] == [True] * 400
+    assert max(Counter(seen).values()) < 200
+
+
+def test_dropped_rows_can_be_made_an_error(late_replay, options):
+    unique = consumers.recent_unique_posts(late_replay.stream())
+    query = start_stream(unique, lambda rows, batch: rows.count(), stepwise(options))
+    with pytest.raises(RuntimeError, match="1 rows came too late"):
+        play(query, late_replay, after_batch=fail_on_late_rows)
+
+
+def test_a_batch_in_log_order_rewrites_no_earlier_silence(spark, out):
+    detector = silences.SilenceDetector(spark, out)
+    for number, minutes in enumerate([range(0, 300, 10), [], [310, 311]]):
+        detector.write(frame(spark, [(at(minute),) for minute in minutes], "logged_at timestamp"), str(number))
+    versions = Table(spark, f"{out}/silences", "silence_start timestamp, silence_end timestamp")
+    written = versions.read_commits(versions.live_commits(limit=1)).drop("commit")
+    assert_same_rows(rows_of(written), [(at(290), at(310)), (at(311), None)])
+    assert detector.read().count() == 30
+
+
+def test_a_tail_prints_what_two_topics_get_after_its_start_every_three_seconds(spark, tmp_path, options, capsys):
+    first, second = (FolderTopic(spark, str(tmp_path / name)).create() for name in ("first", "second"))
+    publish(first, ["before the start"])
+    query = monitors.tail(spark, [first.path, second.path], replace(options, interval=LIVE_INTERVAL), "watchers")
+    try:
+        for number, topic in enumerate([first, second, first]):
+            query.processAllAvailable()
+            publish(topic, [f"message {number}"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    printed = re.findall(r'"topic":"(\w+)".*"payload":"(.*)"', capsys.readouterr().out)
+    assert printed == [("first", "message 0"), ("second", "message 1"), ("first", "message 2")]
+    starts = [datetime.fromisoformat(done.timestamp).timestamp() for done in query.recentProgress if done.numInputRows]
+    assert len(starts) >= 3 and all(start % 3 < 1 for start in starts[-3:])
+
+
+def test_a_restarted_dump_writes_each_record_once(spark, topic, options, out):
+    for payloads in (["a\r\nb", None], ["", "c\n"], []):
+        publish(topic, payloads)
+        monitors.dump_records([topic], out, options).awaitTermination()
+    assert sorted(values_of(monitors.read_dump(spark, out), "line")) == ["", "", "a\r", "b", "c", "null"]
+
+
+def test_the_builtin_console_sink_takes_a_whole_table(topic, options):
+    publish(topic, [post_json(1, lang="en")])
+    query = start_sink(windowed.language_windows(topic.read_stream()), "console", options, "complete", numRows=1)
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 3

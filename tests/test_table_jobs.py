@@ -7,16 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.jobs import archive, indexing, monitors, windowed
+from tagtide.jobs.notices import apply_notices
+from tagtide.jobs.raw_archive import RawArchive
 from tagtide.plans import sql
-from tagtide.schemas import POST
+from tagtide.schemas import MESSAGE, POST
 from tagtide.sinks.console import Console
+from tagtide.sinks.rewritable import RewritableTable
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
-from tagtide.sources.tables import read_keywords, read_posts, read_table
+from tagtide.sources.tables import read_keywords, read_table
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.runner import start_stream
 from tests.helpers import (
+    RECORD_TEXT,
     assert_same_rows,
     at,
+    frame,
     messages,
     post_json,
     publish,
@@ -38,25 +43,27 @@ def assert_settled(run, read):
     assert_same_rows(rows_of(read()), once)
 
 
-def test_merging_again_leaves_the_documents_and_quarantines_the_unusable(
+def last_commit(spark, path):
+    versions = Table(spark, str(path), indexing.INDEX_TABLE)
+    return versions.read_commits(versions.live_commits(limit=1))
+
+
+def test_a_merge_writes_only_what_changes_and_quarantines_each_message_once(
     spark, tmp_path, table, awkward_dir
 ):
-    index, quarantine = (
-        Table(spark, str(tmp_path / "index"), indexing.INDEX_TABLE),
-        Quarantine(spark, str(tmp_path / "bad")),
-    )
+    index = indexing.index_table(spark, str(tmp_path / "index"))
+    quarantine = Quarantine(spark, str(tmp_path / "bad"))
     indexing.load_index_table(index, table("indexed_posts"))
     assert_settled(
-        lambda: indexing.merge_into_index_table(index, table("delimited_messages"), quarantine),
-        lambda: index.read().drop("outcome", "copies_removed"),
+        lambda: indexing.merge_into_index_table(index, table("delimited_messages"), quarantine), index.read
     )
+    assert last_commit(spark, tmp_path / "index").isEmpty()
     faults = run_sql(awkward_dir, sql.statement("validate_delimited_records"))[1]
-    unusable = {
-        (partition, offset, reason)
-        for partition, offset, _, reason, _ in faults
-        if reason != "bad_value"
-    }
-    assert set(rows_of(quarantine.read(), "partition_id", "log_offset", "reason")) == unusable
+    unusable = [(partition, offset, reason) for partition, offset, _, reason, _ in faults if reason != "bad_value"]
+    assert_same_rows(rows_of(quarantine.read(), "partition_id", "log_offset", "reason"), unusable)
+
+    indexing.merge_into_index_table(index, messages(spark, [f"900{RECORD_TEXT}"]), quarantine)
+    assert rows_of(last_commit(spark, tmp_path / "index"), "tweet_id", "outcome") == [(9007, "inserted")]
 
 
 def test_a_second_backfill_inserts_nothing(spark, tmp_path, table, awkward_dir):
@@ -68,11 +75,49 @@ def test_a_second_backfill_inserts_nothing(spark, tmp_path, table, awkward_dir):
     )
 
 
-def test_applying_notices_again_changes_nothing(spark, tmp_path, table, awkward_dir):
-    current = read_posts(spark, awkward_dir).withColumn("scrubbed", F.lit(False))
-    posts = KeyedTable(spark, str(tmp_path), current.schema, ["status_id"])
-    posts.upsert(current)
-    assert_settled(lambda: archive.apply_notices(posts, table("feed_notices")), posts.read)
+def notices(spark, *rows):
+    return frame(spark, rows, "kind string, user_id bigint, status_id bigint")
+
+
+def test_notices_rewrite_just_the_affected_files_and_only_once(spark, tmp_path):
+    schema = "post bigint, user_id bigint, spot string, scrubbed boolean"
+    posts = RewritableTable(spark, str(tmp_path / "with blank"), schema)
+    for rows in ([(1, 7, "a"), (2, 7, "b"), (2, 7, "c")], [(3, 8, "d"), (4, 8, "e")], [(5, None, "f")]):
+        posts.append(frame(spark, [(*row, False) for row in rows], schema).coalesce(1))
+    *affected, untouched = posts.live_files()
+    withdrawals = notices(spark, ("delete", 0, 2), ("scrub_geo", 8, 3), ("scrub_geo", None, 9), ("Delete", 0, 5))
+
+    superseded = apply_notices(posts, withdrawals, "post", ["spot"])
+    live = posts.live_files()
+    assert superseded == [f"{posts.path}/{name}" for name in affected]
+    assert untouched in live
+    assert_same_rows(
+        rows_of(spark.read.parquet(*(f"{posts.path}/{name}" for name in live))),
+        [(1, 7, "a", False), (3, 8, None, True), (4, 8, "e", False), (5, None, "f", False)],
+    )
+    apply_notices(posts, withdrawals, "post", ["spot"])
+    assert posts.live_files() == live
+
+
+def test_archive_upkeep_touches_only_the_days_that_need_it(spark, tmp_path):
+    raw = RawArchive(spark, str(tmp_path))
+    # The record ends in a byte that is no UTF-8, made up for the test.
+    scrubbed = RECORD_TEXT.encode() + b"\xff"
+    located = scrubbed.replace(b"null", b"GeoLocation{latitude=1.0, longitude=2.0}", 1)
+    batches = [(-1, [b"expired"]), (0, [located, b'{"id":9}', b"9 !& cut"]), (1, [b"a"]), (1, [None]), (2, [b"alone"])]
+    for day, payloads in batches:
+        rows = frame(spark, [(0, 0, at(day * 1440), payload) for payload in payloads], MESSAGE)
+        raw.write(rows.withColumn("topic", F.lit("posts")).coalesce(1))
+    untouched = raw.table.live_files()[-1]
+    withdrawals = notices(spark, ("delete", 0, 9), ("scrub_geo", 42, 7))
+
+    report = raw.maintain(withdrawals, at().date()).orderBy("log_day").drop("topic", "log_day")
+    assert rows_of(report) == [(1, 1, 0, 0), (3, 1, 1, 1), (2, 2, 2, 1), (1, 1, 1, 1)]
+    assert_same_rows(rows_of(raw.table.read(), "payload"), [(scrubbed,), (b"a",), (None,), (b"alone",)])
+    live = raw.table.live_files()
+    assert untouched in live
+    raw.maintain(withdrawals, at().date())
+    assert raw.table.live_files() == live
 
 
 def test_after_its_corrections_the_window_table_holds_every_final_count(
@@ -130,3 +175,16 @@ def test_the_monitor_previews_ten_hits_and_stores_every_message_decoded(spark, t
     heading, *previewed = shown[0].splitlines()
     assert heading.endswith("12 rows") and len(previewed) == 10
     assert_same_rows(rows_of(monitor.posts.read(), "text"), [(text,) for text in [*texts, None]])
+
+
+def test_the_monitor_and_the_consumer_log_read_each_batch_once(spark, tmp_path, options):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish(topic, [post_json(number, text="big data") for number in range(5)])
+    writers = {
+        "monitor": monitors.PhraseMonitor(spark, str(tmp_path / "hits"), Console()).write,
+        "log": archive.ConsumerLog(spark, str(tmp_path / "log")).write,
+    }
+    for name, write in writers.items():
+        query = start_stream(topic.read_stream(), write, replace(options, checkpoint=f"{options.checkpoint}/{name}"))
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 5
