@@ -175,9 +175,7 @@ def archive_raw(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of a JSON topic's batch quality, or of its silences."""
-    return start_stream(
-        _messages(spark, args), WATCHERS[args.subject](spark, args.output).write, _options(args)
-    )
+    return WATCHERS[args.subject](spark, args.output).start(_messages(spark, args), _options(args))
 
 
 def top_hashtags(spark: SparkSession, args: Namespace) -> StreamingQuery:

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.columns import named
 from tagtide.functions.records import NULL_FIELD
-from tagtide.functions.times import shift, utc_date
+from tagtide.functions.times import utc_date
 from tagtide.operators.basic import filter_payload, union_all
 from tagtide.operators.decoding import decode_posts, decode_timed_posts, with_payload_text
 from tagtide.schemas import LONG, MESSAGE_KEY, POST, extend
@@ -119,21 +120,25 @@ class BatchMetrics:
         self.table = Table(spark, path, self.SCHEMA)
         self._delay = delay
 
-    def write(self, messages: DataFrame, batch: str) -> None:
-        """Measure one batch of messages."""
-        watermark = self._watermark()
-        figures = named(
-            batch_day=F.min(utc_date("logged_at")),
-            late_rows=F.count_if(F.col("event_time") < watermark),
-            max_event_time=F.max("event_time"),
-            watermark=watermark,
-        )
-        posts = decode_timed_posts(messages, "timestamp_ms")
-        self.table.append(posts.agg(*input_quality(), *figures), batch)
-
-    def _watermark(self) -> Column:
-        """The watermark that earlier batches leave. It is read from the last row, and so survives restarts."""
+    def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Measure each batch of a stream of messages. The watermark goes on from the last stored row."""
         last_row = self.table.read_commits(self.table.live_commits(limit=1))
-        advanced = F.greatest("watermark", shift("max_event_time", -self._delay))
-        (since_epoch,) = last_row.select(F.unix_micros(advanced)).first() or (None,)
-        return F.timestamp_micros(F.lit(since_epoch).cast(LONG))
+        watermark = self._watermark_after(last_row.toArrow())
+        figures = [
+            *input_quality(),
+            *named(batch_day=F.min(utc_date("logged_at")), max_event_time=F.max("event_time")),
+        ]
+
+        def write(posts: DataFrame, batch: str) -> None:
+            nonlocal watermark
+            lateness = named(late_rows=F.count_if(F.col("event_time") < watermark), watermark=watermark)
+            row = posts.agg(*figures, *lateness).toArrow()
+            self.table.append(posts.sparkSession.createDataFrame(row), batch)
+            watermark = self._watermark_after(row)
+
+        return start_stream(decode_timed_posts(messages, "timestamp_ms").drop("payload"), write, options)
+
+    def _watermark_after(self, rows: pa.Table) -> Column:
+        """The watermark that the batch of one row leaves behind. It is null before the first."""
+        earlier, newest = (rows[name].drop_null().to_pylist() for name in ("watermark", "max_event_time"))
+        return F.lit(max([*earlier, *(time - self._delay for time in newest)], default=None)).cast("timestamp")

@@ -9,11 +9,13 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.columns import ColumnOrName, named
 from tagtide.functions.times import elapsed, period_number, shift
 from tagtide.operators.skew import skew_join
 from tagtide.sinks.tables import KeyedTable
+from tagtide.streaming.runner import StreamOptions, start_stream
 from tagtide.workspace import cached
 
 _SILENCE = "silence_start timestamp, silence_end timestamp, silent_seconds bigint, backlog bigint"
@@ -43,6 +45,10 @@ class SilenceDetector:
         """One row for each silence so far. The times before the first message and after the last are none."""
         return self._silences.read().where(F.isnotnull("silence_end"))
 
+    def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Watch a stream of messages. Only their arrival times are read."""
+        return start_stream(messages.select("logged_at"), self.write, options)
+
     def write(self, messages: DataFrame, batch: str) -> None:
         """Take in the arrival times of one batch, and bring the table up to date."""
         with cached(messages.select("logged_at", F.lit(1).alias("messages"))) as new:

@@ -59,7 +59,7 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "batch_metrics")
     replay = run.daily_replay()
     metrics = monitors.BatchMetrics(spark, run.path("metrics"))
-    play(start_stream(replay.stream(), metrics.write, stepwise(run.options())), replay)
+    play(metrics.start(replay.stream(), stepwise(run.options())), replay)
     return metrics.table.read()
 
 
@@ -83,7 +83,7 @@ def topic_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "topic_silences_stream")
     (replay,) = run.ordered_replays("logged_at", run.table().select("logged_at"))
     detector = silences.SilenceDetector(spark, run.path("detector"))
-    play(start_stream(replay.stream(), detector.write, stepwise(run.options())), replay)
+    play(detector.start(replay.stream(), stepwise(run.options())), replay)
     return detector.read()
 
 

@@ -16,12 +16,14 @@ LIVE_INTERVAL = "3 seconds"
 # Receives a batch's rows and its name. A batch that is run again after a failure has the same name.
 BatchWriter = Callable[[DataFrame, str], None]
 
-# State lives on the executors' disks rather than in their heap, and each batch saves only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session names a store: state lives on the executors' disks rather than in their heap, each batch saves
+# only its changes, and a join keeps one store per partition instead of four.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a mounted disk, Spark's usual checkpoint writer starts several shell commands for every file it renames.
@@ -101,10 +103,9 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    defaults = (
-        _STATE_DEFAULTS
-        | (_MOUNTED_DISK_DEFAULTS if files.is_mounted(spark, options.checkpoint) else {})
-    )
+    defaults = _STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {}
+    if files.is_mounted(spark, options.checkpoint):
+        defaults = defaults | _MOUNTED_DISK_DEFAULTS
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)

@@ -1,18 +1,29 @@
 """Every plan whose result is fixed gives exactly what its SQL statement gives."""
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.plans import sql
 from tagtide.plans.catalog import all_plans
 from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 
-UNWANTED_STEPS = (
-    "CartesianProduct",
-    "BroadcastNestedLoopJoin",
-    "EvalPython",
-    "InPandas",
-    "InArrow",
-)
+UNWANTED_IN_STREAMS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNWANTED_STEPS = (*UNWANTED_IN_STREAMS, "InArrow")
+
+
+@pytest.fixture(autouse=True)
+def inspected_streams(monkeypatch):
+    """A streaming plan returns only a scan of its output, so look at the last batch of each stream that it ran."""
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    yield
+    plans = "".join(query._jsq.explainInternal(False) for query in queries)
+    assert not [step for step in UNWANTED_IN_STREAMS if step in plans]
 
 
 def check(spark, name, data_dir):
