@@ -36,25 +36,29 @@ def rendezvous_shard(key: ColumnOrName, weights: Sequence[float]) -> Column:
 
 
 def with_placement(
-    rows: DataFrame, weights: Sequence[float], key: str = "doc_id", output: str = "placement"
+    rows: DataFrame,
+    weights: Sequence[float],
+    key: str = "doc_id",
+    row_id: str = "doc_id",
+    output: str = "placement",
 ) -> DataFrame:
     """Add a struct of each row's ``shard`` and its ``slot``, which counts that shard's rows from 0 without gaps.
 
-    Rows with equal or null keys share a shard and take consecutive slots in no fixed order. No other column is
-    read, and one named ``output`` is replaced. An empty table stays empty.
+    Rows with equal or null ``key`` share a shard, and those equal in ``row_id`` too take consecutive slots in no fixed
+    order. No other column is read, and one named ``output`` is replaced. An empty table stays empty.
 
-    A shard is far too large for one task. It is numbered in hashed lanes, and each lane starts where the lanes
-    before it end, so slots depend on the session's parallelism while shards never do.
+    A shard, and even one key, may be far too large for a task. It is numbered in lanes by a hash of ``row_id``, and
+    each lane starts where the lanes before it end. So slots depend on the session's parallelism; shards never do.
     """
     lanes = min(parallelism(rows.sparkSession), max(1, _MAX_BROADCAST_OFFSETS // len(weights)))
     shard, lane, first = (unused_name(rows, f"{output}_{part}") for part in ("shard", "lane", "first"))
     placed = rows.withColumns(
-        {shard: rendezvous_shard(key, weights), lane: F.pmod(F.xxhash64(key), F.lit(lanes))}
+        {shard: rendezvous_shard(key, weights), lane: F.pmod(F.xxhash64(row_id), F.lit(lanes))}
     )
     ends = F.sum("count").over(Window.partitionBy(shard).orderBy(lane))
     firsts = placed.groupBy(shard, lane).count().select(shard, lane, (ends - F.col("count")).alias(first))
 
-    in_lane = F.row_number().over(Window.partitionBy(shard, lane).orderBy(key)) - 1
+    in_lane = F.row_number().over(Window.partitionBy(shard, lane).orderBy(row_id)) - 1
     placement = F.struct(F.col(shard).alias("shard"), (F.col(first) + in_lane).alias("slot"))
     numbered = placed.join(F.broadcast(firsts), [shard, lane]).withColumn(output, placement)
     return numbered.drop(shard, lane, first)

@@ -5,6 +5,7 @@ import pytest
 
 from tagtide.llm import plans
 from tagtide.llm.sharding import rendezvous_shard, with_placement
+from tagtide.session import temporary_settings
 from tests.helpers import physical_plan
 from tests.llm.corpus import CLASHING, awkward_rows, documents
 
@@ -50,6 +51,15 @@ def test_awkward_rows(spark):
     assert with_placement(documents(spark, []), [1]).collect() == []
 
 
+def test_a_key_with_all_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(4_000).selectExpr("id AS doc_id", "'one' AS source")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_placement(rows, [1, 1], key="source").selectExpr("placement", "spark_partition_id()").collect()
+    assert len({placement.shard for placement, _ in placed}) == 1
+    assert len({task for _, task in placed}) > 2
+    assert_gapless(placement for placement, _ in placed)
+
+
 @pytest.mark.parametrize("weights", [[], [0, 0], [1, -1], [float("nan")]])
 def test_unusable_weights(spark, weights):
     with pytest.raises(ValueError, match="weights"):
