@@ -1,7 +1,7 @@
 """Training examples for the secret tagger.
 
 Real credentials must never be collected as labels. The tagger learns from random ones instead, which are planted
-in passages of the corpus and in settings files, next to harmless strings that look much like them.
+in passages of the corpus, settings files and source code, next to harmless strings that look much like them.
 """
 
 import string
@@ -35,6 +35,8 @@ _PLAIN_NAMES = (
     "url", "date", "LOG_LEVEL",
 )
 _ASSIGNMENTS = (("{}=", ""), ("{} = ", ""), ("{}: ", ""), ('{} = "', '"'), ('"{}": "', '",'), ("{}='", "'"))
+_STATEMENTS = ("{} = {}", "{} = {}({})", "    '{}': '{}',", 'if {} == "{}": return {}', "{}({}={})", "# {} {}: {}")
+_LAYOUTS = (("prose", 0), ("prose", 1), ("prose", 6), ("settings", 12), ("code", 4))
 _PLACEHOLDERS = ("None", "null", "true", "required", "${TOKEN}", "<your-key>", "********", "TODO")
 _WORDS = (
     "the", "of", "and", "is", "your", "to", "reset", "password", "token", "secret", "key", "user", "server",
@@ -51,17 +53,20 @@ class Example(NamedTuple):
 
 
 def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` examples, in turn: a plain passage, one with an insert, one with several, and a settings file."""
+    """``count`` examples. In turn they are passages with no, one and several inserts, settings, and source code."""
     random = Random(seed)
     examples = []
     for index in range(count):
-        prose = passages[index % len(passages)].split(" ") if passages else random.choices(_WORDS, k=60)
-        words, separator, inserts = ((prose, " ", 0), (prose, " ", 1), (prose, " ", 6), ([], "\n", 12))[index % 4]
+        kind, inserts = _LAYOUTS[index % len(_LAYOUTS)]
+        if kind == "prose":
+            words = passages[index % len(passages)].split(" ") if passages else random.choices(_WORDS, k=60)
+        else:
+            words = [_statement(random) for _ in range(24 if kind == "code" else 0)]
         pieces = [(word, "", "") for word in words]
         for _ in range(inserts):
             insert = _secret(random) if random.random() < 0.5 else (_decoy(random), "", "")
             pieces.insert(random.randint(0, len(pieces)), insert)
-        examples.append(_joined(pieces, separator))
+        examples.append(_joined(pieces, " " if kind == "prose" else "\n"))
     return examples
 
 
@@ -124,3 +129,18 @@ def _decoy(random: Random) -> str:
     plain = lead.format(random.choice(_PLAIN_NAMES)) + value + trail
     unset = lead.format(random.choice(_SECRET_NAMES)) + random.choice(_PLACEHOLDERS) + trail
     return random.choices([value, plain, unset], [3, 3, 1])[0]
+
+
+def _statement(random: Random) -> str:
+    """A line of harmless source code, with names like ``user_id``, ``HTTPServer`` or ``ISO8859-2``."""
+
+    def part() -> str:
+        abbreviation = "".join(random.choices(string.ascii_lowercase, k=random.randint(1, 6)))
+        styled = random.choice([str.lower, str.lower, str.upper, str.title])
+        number = str(random.randrange(10 ** random.randint(1, 4))) * (random.random() < 0.2)
+        return styled(random.choice([abbreviation, random.choice(_WORDS)])) + number
+
+    def name() -> str:
+        return random.choice(["", "_", "_", ".", "-", "/"]).join(part() for _ in range(random.randint(1, 3)))
+
+    return random.choice(_STATEMENTS).format(name(), name(), name())

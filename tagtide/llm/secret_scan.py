@@ -36,6 +36,7 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _FINDINGS = pa.struct([("spans", pa.list_(_SPAN)), ("redacted", pa.string())])
 _FINDINGS_FIELDS = "spans array<struct<kind string, start bigint, end bigint>>, redacted string"
 _SLICE_BYTES = 2**18
+_MIN_TAGGED_BYTES = 8
 
 
 class Span(NamedTuple):
@@ -78,7 +79,7 @@ def with_secrets(docs: DataFrame, tagger: Crf, output: str = "secrets") -> DataF
     """Add a struct of each text's secret ``spans`` and the ``redacted`` text, which is null if there are none.
 
     Spans count code points and are ordered by start, then as in :data:`KINDS`. An assignment's span is its value.
-    The tagger adds what lies in no single span of a pattern, and overlapping spans get one placeholder.
+    The tagger adds spans of eight bytes or more that no single pattern covers. Overlapping spans get one placeholder.
 
     Null and empty texts have no spans. Rows are independent, so repeats and empty tables pass through. No column
     but ``text`` is read, and one named ``output`` is replaced. The tagger's size is fixed by its features.
@@ -119,7 +120,8 @@ def _tagged_spans(texts: Texts, tagger: Crf) -> Iterator[tuple[int, Span]]:
     rows = texts.owners(starts)
     origins = texts.bounds[rows]
     for row, start, end in np.column_stack([rows, starts - origins, ends - origins]).tolist():
-        yield row, Span(TAGGED, start, end)
+        if end - start >= _MIN_TAGGED_BYTES:
+            yield row, Span(TAGGED, start, end)
 
 
 def _report(text: bytes, spans: list[Span]) -> tuple[list[tuple], str]:
