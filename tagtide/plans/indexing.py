@@ -1,6 +1,7 @@
 """From the topics to the search index."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,10 @@ def purge_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().select(*document, F.col("author.location").alias("user_location"), "scrubbed")
 
 
-def search_indexed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most relevant indexed posts for each watched phrase and each tracked keyword."""
-    phrases = spark.tvf.explode(F.lit([phrase.lower() for phrase in WATCHED_PHRASES]))
-    searches = phrases.union(read_keywords(spark, data_dir).distinct()).toDF("search_text")
-    return search_posts(scan_table(spark, data_dir, "indexed_posts"), searches, hits=10)
+def search_indexed_posts(
+    spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES, hits: int = 10
+) -> DataFrame:
+    """The most relevant indexed posts for each watched phrase and each tracked keyword."""
+    given = spark.tvf.explode(F.lit([phrase.lower() for phrase in phrases]))
+    searches = given.union(read_keywords(spark, data_dir).distinct()).toDF("search_text")
+    return search_posts(scan_table(spark, data_dir, "indexed_posts"), searches, hits)
