@@ -58,8 +58,8 @@ def window_hashes(texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _minimizers(grams: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of each window. Substrings of over half a window seldom repeat by chance."""
-    choices = min(length * 9 // 20, MAX_WINDOWS)
+    """The anchor of each window. Substrings of about half a window seldom repeat by chance."""
+    choices = min(length * 11 // 20, MAX_WINDOWS)
     offsets = gram_offsets(length - choices + 1)
     mixed = scrambled(grams)
     hashes = np.zeros(len(grams) - offsets[-1], np.uint64)

@@ -10,14 +10,15 @@ Documents stay in *shards* of a few megabytes. Shards and buckets exchange one p
    suffixes by bucket-pointer refinement and answer which windows start in an earlier document.
 3. Shards cut those windows out.
 
-A passage in millions of documents is sent once per shard. An anchor that is frequent in ever new surroundings is
-*crowded*: its windows are dealt out one by one, by their whole content. No bucket grows with a group of copies.
+A passage in millions of documents is sent once per shard. An anchor so frequent that its segments could overfill
+a bucket is *crowded*: its windows are dealt out one by one, by their whole content.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +33,13 @@ _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end b
 
 # The records that are packed into messages. An anchor is named by its bucket and 32 more bits of its hash.
 _USES = np.dtype([("anchor", "<u4"), ("uses", "u1")])
+_SHARED = np.dtype([("anchor", "<u4"), ("crowded", "?")])
 _SEGMENT = np.dtype(
     [("doc_id", "<i8"), ("number", "<u4"), ("skipped", "u1"), ("n_windows", "u1"), ("lane", "u1")]
 )
 _REPEATS = np.dtype([("number", "<u4"), ("windows", "<u4")])
 
-_CROWDED = np.iinfo(np.uint8).max
+_MAX_USES = np.iinfo(np.uint8).max
 _SORT_BYTES = 2**17
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -50,7 +52,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     input and never cross documents.
 
     Null, empty and short texts lose nothing. Rows of one id do not remove from each other, and a null id comes
-    after all others. Other columns are ignored. ``shard_bytes`` sets the size of tasks and not the result.
+    after all others. Other columns are ignored.
+
+    ``shard_bytes`` does not change the result. A task needs about thirty times as much memory, and larger shards
+    exchange fewer and fuller rows, so raise it with the corpus as far as the executors allow.
     """
     if length < anchors.MIN_WINDOW:
         raise ValueError(f"length must be at least {anchors.MIN_WINDOW}")
@@ -60,6 +65,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 0
     count = max(parallelism(spark), total_bytes // shard_bytes)
+    # So many segments of one anchor would add about a quarter of a shard's size to their bucket.
+    crowd = total_bytes // count // (6 * length)
     load = partial(_Shard, length=length, buckets=count)
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
@@ -67,7 +74,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     shared = (
         shards.applyInArrow(lambda rows: _report_anchors(load(rows)), _MESSAGE)
         .groupBy("bucket")
-        .applyInArrow(_find_shared_anchors, _MESSAGE)
+        .applyInArrow(lambda reports: _find_shared_anchors(reports, crowd), _MESSAGE)
     )
     repeats = (
         shards.cogroup(shared.groupBy("shard"))
@@ -112,25 +119,25 @@ class _Shard:
 
 def _report_anchors(shard: _Shard) -> pa.Table:
     keys, uses = np.unique(shard.keys, return_counts=True)
-    records = _records(_USES, anchor=keys, uses=np.minimum(uses, _CROWDED))
+    records = _records(_USES, anchor=keys, uses=np.minimum(uses, _MAX_USES))
     buckets, bounds = _groups(keys >> 32)
     return _messages(shard.number, buckets, records, bounds)
 
 
-def _find_shared_anchors(reports: pa.Table) -> pa.Table:
+def _find_shared_anchors(reports: pa.Table, crowd: int) -> pa.Table:
     records, shards = _unpack(reports, "records", _USES, "shard")
     _, groups, n_shards = np.unique(records["anchor"], return_inverse=True, return_counts=True)
-    uses = np.minimum(np.bincount(groups, records["uses"]), _CROWDED)[groups]
+    crowded = np.bincount(groups, records["uses"])[groups] > crowd
     shared = n_shards[groups] > 1
-    answers = _records(_USES, anchor=records["anchor"][shared], uses=uses[shared])
+    answers = _records(_SHARED, anchor=records["anchor"][shared], crowded=crowded[shared])
     shards, bounds = _groups(shards[shared])
     return _messages(shards, reports["bucket"][0].as_py(), answers, bounds)
 
 
 def _send_segments(shard: _Shard, answers: pa.Table) -> pa.Table:
-    shared_keys, uses = _shared_anchors(answers)
+    shared_keys, is_crowded = _shared_anchors(answers)
     distinct = np.unique(shard.candidates(shared_keys)[1])
-    crowded = np.isin(shard.keys[distinct], shared_keys[uses == _CROWDED])
+    crowded = np.isin(shard.keys[distinct], shared_keys[is_crowded])
 
     pieces, skipped = expand(np.where(crowded, shard.n_windows[distinct], 1))
     numbers, single = distinct[pieces], crowded[pieces]
@@ -151,13 +158,17 @@ def _send_segments(shard: _Shard, answers: pa.Table) -> pa.Table:
     buckets, bounds = _groups(keys[order] >> 32)
     contents = Texts.of(shard.contents(starts[order], n_windows[order]))
     messages = _messages(shard.number, buckets, records[order], bounds)
-    return messages.append_column("text", _binary(contents.raw, contents.bounds[bounds]))
+    texts = Texts(contents.raw, contents.bounds[bounds]).to_arrow().to_pylist()
+    # The shuffle's own codec finds few repeats in scattered segments. Entropy coding halves them.
+    packed = list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+    return messages.append_column("text", pa.array(packed, pa.binary()))
 
 
 def _find_repeats(messages: pa.Table, length: int) -> pa.Table:
     segments, shards = _unpack(messages, "records", _SEGMENT, "shard")
     sizes = segments["n_windows"].astype(np.int64) + (length - 1)
-    contents = Texts(Texts.of(messages["text"]).raw, offsets_of(sizes)).to_arrow()
+    raw = b"".join(map(zstandard.ZstdDecompressor().decompress, messages["text"].to_pylist()))
+    contents = Texts(raw, offsets_of(sizes)).to_arrow()
 
     # Lanes divide a bucket by further bits of the anchor, so that each sort fits the processor's cache.
     lanes = segments["lane"] % (sizes.sum() // _SORT_BYTES + 1)
@@ -229,8 +240,8 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _shared_anchors(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    records, buckets = _unpack(answers, "records", _USES, "bucket")
-    return (buckets.astype(np.int64) << 32) | records["anchor"], records["uses"]
+    records, buckets = _unpack(answers, "records", _SHARED, "bucket")
+    return (buckets.astype(np.int64) << 32) | records["anchor"], records["crowded"]
 
 
 def _records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:

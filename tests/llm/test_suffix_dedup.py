@@ -65,12 +65,13 @@ def test_awkward_rows(spark, length):
     assert_rows(remove_repeats(documents(spark, rows), length, shard_bytes=20_000), brute_force(rows, length))
 
 
-def test_overlapping_pieces_and_a_passage_in_most_documents(spark):
+@pytest.mark.parametrize("shard_bytes", [2_000, 2**22])
+def test_overlapping_pieces_and_a_passage_in_most_documents(spark, shard_bytes):
     random, source, common = Random(0), prose("source", 400), prose("common", 12)
     cuts = [random.randrange(len(source)) for _ in range(1800)]
     pieces = [source[cut : cut + random.randint(20, 90)] for cut in cuts]
     rows = [(n, pieces[2 * n] + common * (n % 3 > 0) + pieces[2 * n + 1]) for n in range(900)]
-    assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows))
+    assert_rows(remove_repeats(documents(spark, rows), shard_bytes=shard_bytes), brute_force(rows))
 
 
 def test_a_crowded_anchor_is_spread_over_the_buckets():
@@ -79,7 +80,7 @@ def test_a_crowded_anchor_is_spread_over_the_buckets():
     shard = suffix_dedup._Shard(docs, length=50, buckets=64)
     reports = suffix_dedup._report_anchors(shard)
     twice = [pa.concat_tables([reports.slice(row, 1)] * 2) for row in range(len(reports))]
-    answers = pa.concat_tables(map(suffix_dedup._find_shared_anchors, twice))
+    answers = pa.concat_tables(suffix_dedup._find_shared_anchors(both, crowd=255) for both in twice)
     sizes = [len(text) for text in suffix_dedup._send_segments(shard, answers)["text"].to_pylist()]
     assert max(sizes) < 1.5 * np.mean(sizes)
 
