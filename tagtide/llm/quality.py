@@ -10,7 +10,6 @@ from tagtide.llm.decision_list import Rule, first_match, learn_rules
 from tagtide.llm.sampling import bounded_sample
 from tagtide.llm.text_statistics import plain_words, with_statistics
 from tagtide.operators.basic import union_all
-from tagtide.session import parallelism
 from tagtide.workspace import materialize
 
 MIN_WORDS = 50
@@ -110,7 +109,6 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(bounded_sample(verdicts, limit)), "doc_id")
-        .repartition(parallelism(docs.sparkSession), "text")
         .groupBy("text")
         .agg(*named(bad=F.max("bad"), toxic=F.max("toxic")))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(len(_FOLDS))))
