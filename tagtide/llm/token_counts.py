@@ -19,7 +19,6 @@ from tagtide.llm.tasks import slices, text_or_empty, with_text_result
 from tagtide.llm.word_encoders import EncodedWords, word_encoder
 from tagtide.operators.basic import union_all
 from tagtide.operators.skew import skew_join
-from tagtide.session import parallelism
 from tagtide.workspace import materialize
 
 _WIDENING = 8
@@ -90,11 +89,7 @@ def _encode_chunks(texts: DataFrame, encoder: Broadcast, stride: int, overlap: i
             [(words.n_tokens, borders(words, 0), borders(words, stride)) for words in encoded], _CHUNK
         )
 
-    chunks = (
-        texts.mapInArrow(partial(_cut, stride, overlap), "digest binary, index bigint, text string")
-        .repartition(parallelism(texts.sparkSession), "digest", "index")
-        .dropDuplicates(["digest", "index"])
-    )
+    chunks = texts.mapInArrow(partial(_cut, stride, overlap), "digest binary, index bigint, text string").distinct()
     return with_text_result(chunks, "chunk", encode, _CHUNK_FIELDS).select("digest", "index", "chunk.*")
 
 
