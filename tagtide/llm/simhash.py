@@ -13,7 +13,7 @@ from tagtide.llm.arrays import WHITESPACE, Texts, expand, offsets_of
 from tagtide.llm.pigeonring import hamming_links
 from tagtide.llm.tasks import with_text_result
 from tagtide.operators.graphs import connected_components
-from tagtide.operators.skew import skew_join, with_group_totals
+from tagtide.operators.skew import skew_join
 from tagtide.workspace import materialize
 
 SEED = 42
@@ -43,9 +43,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     fingerprints = materialize(fingerprints)
     nodes = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(hamming_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
-    groups = with_group_totals(
-        nodes.join(roots, "fingerprint"), "root", "fingerprint", group_id=(F.min, "first_id")
-    )
+    linked = nodes.join(roots, "fingerprint")
+    groups = skew_join(linked, linked.groupBy("root").agg(F.min("first_id").alias("group_id")), ["root"])
     classes = nodes.join(groups.select("fingerprint", "group_id"), "fingerprint", "left")
     component = F.coalesce("group_id", "first_id").alias("component_id")
     return skew_join(fingerprints, classes, ["fingerprint"]).select("doc_id", "fingerprint", component)
