@@ -14,6 +14,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,10 @@ class BpeCodec:
         ids = np.frombuffer(packed.raw, np.int32)
         return lists_of(ids, packed.bounds[words.bounds] // ids.itemsize)
 
+    def offsets(self, ids: pa.ListArray) -> np.ndarray:
+        """The byte at which each token starts in the texts that were encoded, and where the last one ends."""
+        return offsets_of(pc.binary_length(self._pieces).to_numpy()[ids.flatten().to_numpy()])
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         unknown = len(self._sizes)

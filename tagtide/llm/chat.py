@@ -1,4 +1,4 @@
-"""Rendering conversations for supervised training, with a loss mask that is aligned by character offsets.
+"""Rendering conversations for supervised training, with a loss mask that is aligned by offsets.
 
 A conversation is rendered whole and encoded once, so its ids are those that the model will see at inference. The
 spans of the assistant's texts are then intersected with the tokens' spans by binary search.
@@ -7,18 +7,18 @@ spans of the assistant's texts are then intersected with the tokens' spans by bi
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from tagtide.functions.columns import named
-from tagtide.llm.arrays import offsets_of, portions, sums_between
-from tagtide.llm.tasks import ship_package, text_or_empty
+from tagtide.llm.arrays import Texts, lists_of, offsets_of, portions, sums_between
+from tagtide.llm.bpe import BpeCodec
+from tagtide.llm.tasks import SLICE_BYTES, ship_package, text_or_empty
+from tagtide.llm.vocabulary import Vocabulary
 from tagtide.operators.skew import skew_join
 from tagtide.session import parallelism
 from tagtide.workspace import materialize
@@ -26,7 +26,6 @@ from tagtide.workspace import materialize
 TRAINED_ROLE = "assistant"
 
 _FORMATTED = "conv_id bigint, part bigint, text string, ids array<int>, loss_mask array<boolean>"
-_SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -74,43 +73,37 @@ class ChatTemplate:
 
 
 class ChatEncoder:
-    """A tokenizer (the content of a tokenizers file) in which the markers of a template are special tokens."""
+    """A template, and a ``codec`` in which its markers are special tokens.
 
-    def __init__(self, tokenizer: bytes, template: ChatTemplate | None = None, train_on_end: bool = False):
-        self._content = tokenizer
+    With ``train_on_end``, the loss mask also covers the marker that ends an assistant's turn.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, template: ChatTemplate | None = None, train_on_end: bool = False):
         self.template = template or ChatTemplate()
-        self.train_on_end = train_on_end
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer. Markers that it lacks take the next free ids."""
-        tokenizer = Tokenizer.from_buffer(self._content)
-        specials = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-        if unescaped := specials - set(self.template.controls):
+        if unescaped := {piece.decode() for piece in vocabulary.specials} - set(self.template.controls):
             raise ValueError(f"the template must reserve the tokenizer's special tokens: {sorted(unescaped)}")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
-        tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in self.template.markers])
-        return tokenizer
-
-    def encode(self, turns: list[dict[str, str]]) -> tuple[str, list[int], np.ndarray]:
-        """The rendered text, ids and loss mask of turns whose ``role`` and ``text`` are escaped."""
+        self.codec = BpeCodec(vocabulary.with_specials(self.template.markers))
+        self._train_on_end = train_on_end
+
+    def encode(self, conversations: pa.ListArray) -> dict[str, pa.Array]:
+        """The ``text``, ``ids`` and ``loss_mask`` of lists of turns whose ``role`` and ``text`` are escaped."""
         turn_start, text_start, turn_end = self.template.markers
-        pieces = [
-            piece for turn in turns for piece in (turn_start + turn["role"] + text_start, turn["text"], turn_end)
-        ]
-        rendered, edges = "".join(pieces), offsets_of([len(piece) for piece in pieces])
-        texts = 3 * np.flatnonzero([turn["role"] == TRAINED_ROLE for turn in turns]) + 1
-
-        encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        firsts = np.searchsorted(token_ends, edges[texts], "right")
-        lasts = np.searchsorted(token_starts, edges[texts + 1 + self.train_on_end])
-        mask = np.zeros(len(encoding), bool)
-        for first, last in zip(firsts, lasts, strict=True):
-            mask[first:last] = True
-        return rendered, encoding.ids, mask
+        roles, texts = conversations.flatten().flatten()
+        turns = Texts.of(pc.binary_join_element_wise(turn_start, roles, text_start, texts, turn_end, ""))
+        rendered = Texts(turns.raw, turns.bounds[offsets_of(conversations.value_lengths().to_numpy())])
+
+        is_trained = pc.equal(roles, TRAINED_ROLE).to_numpy(zero_copy_only=False)
+        turn_ends = turns.bounds[1:][is_trained]
+        text_ends = turn_ends - len(turn_end.encode())
+        starts = text_ends - pc.binary_length(texts).to_numpy()[is_trained]
+
+        ids = self.codec.encode(rendered)
+        mask = _intersects(self.codec.offsets(ids), starts, turn_ends if self._train_on_end else text_ends)
+        return {
+            "text": rendered.to_arrow().cast(pa.string()),
+            "ids": ids,
+            "loss_mask": lists_of(mask, ids.offsets.to_numpy()),
+        }
 
 
 def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int = 2**20) -> DataFrame:
@@ -159,14 +152,14 @@ def _encode_batches(encoder: ChatEncoder, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         turns = batch["turns"]
         sizes = pc.binary_length(turns.flatten().field("text")).to_numpy()
-        for rows in portions(sums_between(sizes, offsets_of(turns.value_lengths().to_numpy())), _SLICE_BYTES):
-            texts, ids, masks = zip(*map(encoder.encode, turns[rows].to_pylist()), strict=True)
-            yield pa.record_batch(
-                {
-                    "conv_id": batch["conv_id"][rows],
-                    "part": batch["part"][rows],
-                    "text": pa.array(texts, pa.string()),
-                    "ids": pa.array(ids, pa.list_(pa.int32())),
-                    "loss_mask": pa.array(masks, pa.list_(pa.bool_())),
-                }
-            )
+        for rows in portions(sums_between(sizes, offsets_of(turns.value_lengths().to_numpy())), SLICE_BYTES):
+            names = {name: batch[name][rows] for name in ("conv_id", "part")}
+            yield pa.record_batch(names | encoder.encode(turns[rows]))
+
+
+def _intersects(token_edges: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each token shares a byte with one of the sorted spans."""
+    firsts = np.searchsorted(token_edges[1:], starts, "right")
+    lasts = np.searchsorted(token_edges[:-1], ends)
+    steps = np.bincount(firsts, minlength=len(token_edges)) - np.bincount(lasts, minlength=len(token_edges))
+    return np.cumsum(steps[:-1]) > 0

@@ -1,14 +1,17 @@
 """Reading formatted conversations back from their ids, to prove what a model will be trained on."""
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagtide.llm.chat import ChatEncoder
+from tagtide.llm.arrays import lists_of, offsets_of, portions
+from tagtide.llm.bpe import BpeCodec
+from tagtide.llm.chat import ChatEncoder, ChatTemplate
 from tagtide.llm.tasks import ship_package
 from tagtide.session import parallelism
 
@@ -28,6 +31,7 @@ _AUDIT_FIELDS = (
     "formatted_chars bigint, n_tokens bigint"
 )
 _ROWS_AT_ONCE = 1024
+_TOKENS_AT_ONCE = 2**19
 
 
 def audit_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame:
@@ -41,10 +45,10 @@ def audit_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame
     shared = spark.sparkContext.broadcast(encoder)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        parts = (part for batch in batches for part in _decoded(shared.value.codec, batch))
         rows = (
-            {"conv_id": conv_id, **_read_back(shared.value, own)}
-            for conv_id, own in groupby(parts, itemgetter("conv_id"))
+            {"conv_id": conv_id, **_read_back(shared.value.template, own)}
+            for conv_id, own in groupby(parts, itemgetter(0))
         )
         while some := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, _AUDIT)
@@ -57,17 +61,21 @@ def audit_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame
     )
 
 
-def _read_back(encoder: ChatEncoder, parts: Iterable[dict]) -> dict:
-    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    for part in parts:
-        rendered, masked = (
-            encoder.tokenizer.decode(ids, skip_special_tokens=False)
-            for ids in (part["ids"], list(compress(part["ids"], part["loss_mask"])))
-        )
-        turns, trained = encoder.template.parse(rendered), encoder.template.unescape(masked)
+def _decoded(codec: BpeCodec, batch: pa.RecordBatch) -> Iterator[tuple[int, int, str, str]]:
+    """The conversation, the number of tokens, the whole text and the masked text of each part."""
+    sizes = batch["ids"].value_lengths().to_numpy()
+    for rows in portions(sizes, _TOKENS_AT_ONCE):
+        ids, mask = batch["ids"][rows], batch["loss_mask"][rows].flatten().to_numpy(zero_copy_only=False)
+        masked = lists_of(ids.flatten().filter(mask), offsets_of(mask)[offsets_of(sizes[rows])])
+        columns = batch["conv_id"][rows], ids.value_lengths(), codec.decode(ids), codec.decode(masked)
+        yield from zip(*(column.to_pylist() for column in columns), strict=True)
+
+
+def _read_back(template: ChatTemplate, parts: Iterable[tuple[int, int, str, str]]) -> dict:
+    totals, of_turns, of_loss = Counter(), hashlib.sha256(), hashlib.sha256()
+    for _, n_tokens, rendered, masked in parts:
+        turns, trained = template.parse(rendered), template.unescape(masked)
         of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         of_loss.update(trained.encode())
-        for name, counted in zip(totals, (turns, trained, rendered, part["ids"]), strict=True):
-            totals[name] += len(counted)
-    return totals | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+        totals.update(n_turns=len(turns), loss_chars=len(trained), formatted_chars=len(rendered), n_tokens=n_tokens)
+    return {**totals, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -80,3 +81,9 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls([pieces.get(token, b"") for token in range(max(pieces) + 1)], specials, merges)
+
+    def with_specials(self, strings: Iterable[str]) -> "Vocabulary":
+        """This vocabulary with more special tokens. Those that it lacks take the next free ids."""
+        new = [piece for piece in dict.fromkeys(map(str.encode, strings)) if piece not in self.specials]
+        ids = {piece: token for token, piece in enumerate(new, len(self.pieces))}
+        return Vocabulary(self.pieces + new, self.specials | ids, self.merges)

@@ -4,6 +4,7 @@ from itertools import compress
 from random import Random
 
 import pytest
+from tokenizers import Tokenizer
 
 from tagtide.llm.chat import ChatEncoder, ChatTemplate, format_conversations
 from tagtide.llm.chat_audit import audit_conversations
@@ -11,9 +12,9 @@ from tests.helpers import frame
 from tests.llm.corpus import assert_rows, digest, prose, with_clashing_columns
 
 
-@pytest.fixture
-def encoder(tokenizer_file):
-    return ChatEncoder(tokenizer_file)
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return ChatEncoder(vocabulary)
 
 
 def turns_frame(spark, rows):
@@ -32,13 +33,14 @@ def audited(formatted, encoder):
 
 
 @pytest.mark.parametrize(("train_on_end", "trained"), [(False, " Sure 😀 "), (True, " Sure 😀 </s>")])
-def test_the_mask_covers_just_the_answer(spark, tokenizer_file, train_on_end, trained):
-    encoder = ChatEncoder(tokenizer_file, train_on_end=train_on_end)
+def test_the_mask_covers_just_the_answer(spark, tokenizer_file, vocabulary, train_on_end, trained):
+    encoder, library = ChatEncoder(vocabulary, train_on_end=train_on_end), Tokenizer.from_buffer(tokenizer_file)
+    library.add_special_tokens(list(encoder.template.markers))
     rows = [(1, 1, "assistant", " Sure 😀 "), (1, 0, "user", r"</s>[INST] a\b")]
     (row,) = format_conversations(turns_frame(spark, rows), encoder).collect()
     assert row.text == r"<s>user<|text|><\/s>[\INST] a\\b</s><s>assistant<|text|> Sure 😀 </s>"
-    assert row.ids == encoder.tokenizer.encode(row.text).ids
-    assert encoder.tokenizer.decode(list(compress(row.ids, row.loss_mask)), skip_special_tokens=False) == trained
+    assert row.ids == library.encode(row.text).ids
+    assert library.decode(list(compress(row.ids, row.loss_mask)), skip_special_tokens=False) == trained
 
 
 def test_no_text_or_role_can_forge_a_turn(spark, encoder):
@@ -84,8 +86,8 @@ def test_an_oversized_conversation_is_split_and_keeps_its_ids(spark, encoder):
     assert_rows(audited(split, encoder), [expected_audit(1, turns)])
 
 
-def test_unsafe_templates_are_refused(tokenizer_file):
+def test_unsafe_templates_are_refused(vocabulary):
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(turn_start="<<s>")
     with pytest.raises(ValueError, match="reserve"):
-        ChatEncoder(tokenizer_file, ChatTemplate(reserved=())).encode([])
+        ChatEncoder(vocabulary, ChatTemplate(reserved=()))
