@@ -59,14 +59,14 @@ def follower_extremes(messages: DataFrame) -> DataFrame:
     return min_max(decode_posts(messages, "user.followers_count"), FOLLOWERS, "followers")
 
 
-def unique_posts(messages: DataFrame) -> DataFrame:
+def unique_posts(messages: DataFrame, thin: bool = True) -> DataFrame:
     """One message for each post id, however far apart its copies arrive."""
     user_id = F.col("post.user.id").alias("user_id")
     return (
         decode_timed_posts(messages, "id", "text", "user.id")
         .select("post.id", *MESSAGE_KEY, "event_time", user_id, "post.text")
         .dropna(subset=["id"])
-        .transform(deduplicate, ["id"])
+        .transform(deduplicate, ["id"], thin)
     )
 
 

@@ -35,7 +35,7 @@ class ReplyPairs:
 
     Statuses that are delivered within ``delay`` of being written meet in a stream join, whose state therefore spans
     hours, however late the slowest one is. :meth:`catch_up` joins all others against the stored feed.
-    The replies to ``viral_posts`` are spread over many tasks.
+    The replies to ``viral_posts`` are spread over many tasks, and ``thin`` is passed to :func:`deduplicate`.
     """
 
     def __init__(
@@ -45,11 +45,13 @@ class ReplyPairs:
         within: timedelta = PAIRING_BOUND,
         delay: timedelta = PROMPT_DELIVERY,
         viral_posts: Sequence[int] = (),
+        thin: bool = True,
     ):
         self.table = KeyedTable(spark, path, REPLY_PAIR, REPLY_PAIR.names)
         self._within = within
         self._delay = delay
         self._viral_posts = viral_posts
+        self._thin = thin
 
     def start(self, posts: DataFrame, replies: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Join two streams of statuses that come in order of ``received_at``. Either side may be first."""
@@ -60,9 +62,10 @@ class ReplyPairs:
         return start_stream(pairs, lambda rows, batch: self.table.upsert(rows.distinct(), batch), options)
 
     def catch_up(self, statuses: DataFrame) -> None:
-        """Add the pairs of stored ``statuses`` of which one was not prompt. Run it while the stream is stopped."""
-        others = statuses.where(~self._is_prompt())
-        pairs = self._join(others, statuses).union(self._join(statuses, others))
+        """Complete each post of the stored ``statuses`` that came late or has a late reply. Stop the stream first."""
+        thread = F.explode(F.array("status_id", "in_reply_to_status_id")).alias("status_id")
+        affected = statuses.where(~self._is_prompt()).select(thread).distinct()
+        pairs = self._join(statuses.join(affected, "status_id", "left_semi"), statuses)
         self.table.upsert(pairs.subtract(self.table.read()))
 
     def _is_prompt(self) -> Column:
@@ -74,7 +77,7 @@ class ReplyPairs:
 
         def side(rows: DataFrame, key: str, time: str) -> JoinSide:
             clocked = with_clock(rows.dropna(subset=[key]), time, time, watermark)
-            return JoinSide(deduplicate(clocked, rows.columns), key, time)
+            return JoinSide(deduplicate(clocked, rows.columns, self._thin), key, time)
 
         post = named(post_id="status_id", post_user_id="user_id", posted_at="created_at")
         reply = named(reply_id="status_id", reply_user_id="user_id", replied_at="created_at")

@@ -62,7 +62,7 @@ def union_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post of the stream once, however often and however late it is delivered."""
     run = Run(spark, data_dir, "deduplicate_posts_stream")
-    return run.appended(consumers.unique_posts(run.stream()))
+    return run.appended(consumers.unique_posts(run.stream(), thin=run.outgrows_a_task()))
 
 
 def deduplicate_recent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,9 @@ def join_replies_stream(
     statuses = scan_table(spark, data_dir, "statuses").select(*columns)
     (replay,) = run.ordered_replays("received_at", statuses)
     viral_posts = frequent_values(statuses, "in_reply_to_status_id")
-    pairs = pairing.ReplyPairs(spark, run.path("pairs"), delay=delay, viral_posts=viral_posts)
+    pairs = pairing.ReplyPairs(
+        spark, run.path("pairs"), delay=delay, viral_posts=viral_posts, thin=run.outgrows_a_task()
+    )
     play(pairs.start(replay.stream(), replay.stream(), stepwise(run.options())), replay)
     pairs.catch_up(statuses)
     return pairs.table.read()

@@ -17,6 +17,7 @@ from tagtide.streaming.runner import StreamOptions, start_sink, start_stream
 from tagtide.workspace import new_folder
 
 _MEGABYTE = 2**20
+_MEGABYTES_PER_TASK = 32
 
 
 class Run:
@@ -45,6 +46,10 @@ class Run:
         """Options that run a stream to the end of its input, from this run's checkpoint."""
         return StreamOptions(self.path("checkpoint"), state_partitions=self._state_partitions())
 
+    def outgrows_a_task(self) -> bool:
+        """Whether the inputs are so large that a hot key must be kept from gathering in one task."""
+        return self._input_bytes > _MEGABYTES_PER_TASK * _MEGABYTE
+
     def table(self, name: str | None = None) -> DataFrame:
         """An input as a table."""
         return read_table(self.spark, self._data_dir, name or self._inputs[0])
@@ -109,5 +114,5 @@ class Run:
     def _state_partitions(self) -> int:
         """Each partition writes its own files in every batch, so there is one per MB only until all cores are busy."""
         megabytes = math.ceil(self._input_bytes / _MEGABYTE)
-        wanted = max(min(megabytes, self.spark.sparkContext.defaultParallelism), megabytes // 32, 1)
+        wanted = max(min(megabytes, self.spark.sparkContext.defaultParallelism), megabytes // _MEGABYTES_PER_TASK, 1)
         return min(wanted, parallelism(self.spark))

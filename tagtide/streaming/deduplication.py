@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from tagtide.streaming.clock import with_clock
 
 
-def deduplicate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key. A stream remembers every key for good, in its checkpoint."""
-    return thin_copies(rows, keys).dropDuplicates(list(keys))
+def deduplicate(rows: DataFrame, keys: Sequence[str], thin: bool = True) -> DataFrame:
+    """Keep one whole row per key. A stream remembers every key for good, in its checkpoint.
+
+    ``thin`` guards against hot keys and never changes which keys pass. Turning it off saves starting Python workers
+    where one task could take a whole batch anyway.
+    """
+    return (thin_copies(rows, keys) if thin else rows).dropDuplicates(list(keys))
 
 
 def deduplicate_recent(
