@@ -374,10 +374,12 @@ def test_a_tail_prints_what_two_topics_get_after_its_start_every_three_seconds(s
     publish(first, ["before the start"])
     query = monitors.tail(spark, [first.path, second.path], replace(options, interval=LIVE_INTERVAL), "watchers")
     try:
+        query.processAllAvailable()
         for number, topic in enumerate([first, second, first]):
-            query.processAllAvailable()
             publish(topic, [f"message {number}"])
-        query.processAllAvailable()
+            # The first wait can be ended by a look at the folder that began before the message came.
+            query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
 
