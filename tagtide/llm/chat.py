@@ -25,7 +25,7 @@ from tagtide.workspace import materialize
 
 TRAINED_ROLE = "assistant"
 
-_FORMATTED = "conv_id bigint, part bigint, text string, ids array<int>, loss_mask array<boolean>"
+_FORMATTED = "conv_id bigint, part bigint, is_split boolean, text string, ids array<int>, loss_mask array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,8 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     """``conv_id``, ``part``, the rendered ``text``, its ``ids`` and a ``loss_mask`` over the assistant's texts.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A conversation is one row,
-    part 0. One beyond ``part_bytes`` is cut between turn numbers into parts of about that size, so that no task holds
-    it whole. No token crosses a marker, so its parts in order have exactly the ids of the whole.
+    part 0. One beyond ``part_bytes`` ``is_split`` between turn numbers into parts of about that size, so that no task
+    holds it whole. No token crosses a marker, so its parts in order have exactly the ids of the whole.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Rows without ``conv_id`` are one conversation. An empty table gives no rows.
@@ -131,7 +131,7 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     return (
         _with_parts(turns, part_bytes)
         .repartition(parallelism(spark), "conv_id", "part")
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", F.isnotnull("parts").alias("is_split"))
         .agg(escaped.alias("turns"))
         .mapInArrow(lambda batches: _encode_batches(shared.value, batches), _FORMATTED)
     )
@@ -153,7 +153,7 @@ def _encode_batches(encoder: ChatEncoder, batches: Iterator[pa.RecordBatch]) ->
         turns = batch["turns"]
         sizes = pc.binary_length(turns.flatten().field("text")).to_numpy()
         for rows in portions(sums_between(sizes, offsets_of(turns.value_lengths().to_numpy())), SLICE_BYTES):
-            names = {name: batch[name][rows] for name in ("conv_id", "part")}
+            names = {name: batch[name][rows] for name in ("conv_id", "part", "is_split")}
             yield pa.record_batch(names | encoder.encode(turns[rows]))
 
 

@@ -8,27 +8,16 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagtide.llm.arrays import lists_of, offsets_of, portions
-from tagtide.llm.bpe import BpeCodec
 from tagtide.llm.chat import ChatEncoder, ChatTemplate
 from tagtide.llm.tasks import ship_package
-from tagtide.session import parallelism
 
-_AUDIT = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_tokens": pa.int64(),
-    }
-)
-_AUDIT_FIELDS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_tokens bigint"
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+_DIGESTS = ("turns_sha256", "loss_sha256")
+_PART = pa.schema(
+    {"is_split": pa.bool_()} | dict.fromkeys(("conv_id", *_COUNTS), pa.int64()) | dict.fromkeys(_DIGESTS, pa.string())
 )
 _ROWS_AT_ONCE = 1024
 _TOKENS_AT_ONCE = 2**19
@@ -38,44 +27,59 @@ def audit_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame
     """Decode each conversation from ``ids`` and ``loss_mask`` alone, and return counts and digests.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256`` cover
-    the unescaped text under the mask. Parts are streamed through the digests one by one.
+    the unescaped text under the mask. Only split conversations have their texts shuffled, and their parts are
+    streamed through the digests in order.
     """
-    spark = formatted.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(encoder)
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _decoded(shared.value.codec, batch))
-        rows = (
-            {"conv_id": conv_id, **_read_back(shared.value.template, own)}
-            for conv_id, own in groupby(parts, itemgetter(0))
-        )
-        while some := list(islice(rows, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, _AUDIT)
-
+    ship_package(formatted.sparkSession)
+    shared = formatted.sparkSession.sparkContext.broadcast(encoder)
+    schema = from_arrow_schema(_PART)
     return (
-        formatted.select("conv_id", "part", "ids", "loss_mask")
-        .repartition(parallelism(spark), "conv_id")
+        formatted.select("conv_id", "part", "is_split", "ids", "loss_mask")
+        .mapInArrow(lambda batches: _read_parts(shared.value, batches), f"{schema.toDDL()}, part bigint")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(audit, _AUDIT_FIELDS)
+        .mapInArrow(_join_parts, schema)
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens")
     )
 
 
-def _decoded(codec: BpeCodec, batch: pa.RecordBatch) -> Iterator[tuple[int, int, str, str]]:
-    """The conversation, the number of tokens, the whole text and the masked text of each part."""
-    sizes = batch["ids"].value_lengths().to_numpy()
-    for rows in portions(sizes, _TOKENS_AT_ONCE):
-        ids, mask = batch["ids"][rows], batch["loss_mask"][rows].flatten().to_numpy(zero_copy_only=False)
-        masked = lists_of(ids.flatten().filter(mask), offsets_of(mask)[offsets_of(sizes[rows])])
-        columns = batch["conv_id"][rows], ids.value_lengths(), codec.decode(ids), codec.decode(masked)
-        yield from zip(*(column.to_pylist() for column in columns), strict=True)
+def _read_parts(encoder: ChatEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["ids"].value_lengths().to_numpy()
+        for rows in portions(sizes, _TOKENS_AT_ONCE):
+            parts = batch[rows]
+            ids, mask = parts["ids"], parts["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+            masked = lists_of(ids.flatten().filter(mask), offsets_of(mask)[offsets_of(sizes[rows])])
+            known = parts.select(["conv_id", "is_split"]).append_column("n_tokens", ids.value_lengths())
+            columns = (column.to_pylist() for column in (known, *map(encoder.codec.decode, (ids, masked))))
+            read = [_read_back(encoder.template, *part) for part in zip(*columns, strict=True)]
+            yield pa.RecordBatch.from_pylist(read, _PART).append_column("part", parts["part"])
+
+
+def _read_back(template: ChatTemplate, part: dict, rendered: str, masked: str) -> dict:
+    """The counts and digests of a part. One of several carries the texts themselves in place of the digests."""
+    turns, trained = template.parse(rendered), template.unescape(masked)
+    contents = ["".join(f"{role}\n{text}\n" for role, text in turns), trained]
+    if not part["is_split"]:
+        contents = [hashlib.sha256(content.encode()).hexdigest() for content in contents]
+    counts = {"n_turns": len(turns), "loss_chars": len(trained), "formatted_chars": len(rendered)}
+    return part | counts | dict(zip(_DIGESTS, contents, strict=True))
+
+
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    rows = (
+        {"conv_id": conv_id, **_folded(own)} if is_split else next(own)
+        for (conv_id, is_split), own in groupby(parts, itemgetter("conv_id", "is_split"))
+    )
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, _PART)
 
 
-def _read_back(template: ChatTemplate, parts: Iterable[tuple[int, int, str, str]]) -> dict:
-    totals, of_turns, of_loss = Counter(), hashlib.sha256(), hashlib.sha256()
-    for _, n_tokens, rendered, masked in parts:
-        turns, trained = template.parse(rendered), template.unescape(masked)
-        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-        of_loss.update(trained.encode())
-        totals.update(n_turns=len(turns), loss_chars=len(trained), formatted_chars=len(rendered), n_tokens=n_tokens)
-    return {**totals, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+def _folded(parts: Iterable[dict]) -> dict:
+    totals, digests = Counter(), {name: hashlib.sha256() for name in _DIGESTS}
+    for part in parts:
+        totals.update({name: part[name] for name in _COUNTS})
+        for name, digest in digests.items():
+            digest.update(part[name].encode())
+    return {**totals, **{name: digest.hexdigest() for name, digest in digests.items()}}
