@@ -23,7 +23,7 @@ from tagtide.llm.pretokens import split_words
 from tagtide.llm.tasks import SLICE_BYTES, ship_package, with_text_result
 from tagtide.llm.vocabulary import Vocabulary
 
-CACHED_WORDS = 2**18
+CACHED_WORDS = 2**17
 CACHED_WORD_BYTES = 64
 
 _CACHED_PAIRS = 2**17

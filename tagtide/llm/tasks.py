@@ -56,6 +56,8 @@ def with_text_result(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            # Workers are reused, and Arrow keeps the memory that earlier batches and stages have freed.
+            pa.default_memory_pool().release_unused()
             for rows in slices(texts, slice_bytes):
                 yield kernel(Texts.of(texts[rows]))
 
