@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     kept = _without(docs, exceptions)
     if exceptions.where("stays").isEmpty():
         return kept
-    row = F.struct(*docs.columns)
-    repeated = docs.join(exceptions.where("stays"), "doc_id", "left_semi").groupBy("doc_id")
-    return kept.unionByName(repeated.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
+    repeated = docs.join(exceptions.where("stays"), "doc_id", "left_semi").select(F.struct("*").alias("row"))
+    least = repeated.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.unionByName(least.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -65,6 +65,15 @@ def test_awkward_rows_keep_their_columns(spark, folder, stage, kept_ids):
     assert set(map(tuple, result.select("doc_id", "text").collect())) <= set(awkward_rows())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_extra_columns_may_have_dots_and_quotes_in_their_names(spark, folder, name, stage):
+    rows = [(1, prose(1, 80), "a", "b"), *[(2, prose(2, 80), "c", "d")] * 2]
+    docs = frame(spark, rows, "doc_id long, text string, `text.origin` string, `odd `` name` string")
+    result = stage(spark, docs, folder)
+    assert result.columns == docs.columns
+    assert set(map(tuple, result.collect())) == set(rows)
+
+
 def test_awkward_rows_are_all_encoded(spark, folder, library_tokenizer):
     encoded = stages.encode_documents(spark, documents(spark, awkward_rows()), folder).drop("n_tokens")
     assert_rows(encoded, [(doc_id, library_tokenizer.encode(text or "").ids) for doc_id, text in awkward_rows()])
