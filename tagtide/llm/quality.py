@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.llm.decision_list import Rule, first_match, learn_rules
 from tagtide.llm.sampling import bounded_sample
-from tagtide.llm.text_statistics import plain_words, with_statistics
+from tagtide.llm.text_statistics import with_plain_words, with_statistics
 from tagtide.operators.basic import union_all
 from tagtide.workspace import materialize
 
@@ -119,7 +119,9 @@ def _flagged_words(examples: DataFrame, limit: int) -> list[set[str]]:
     """For each fold, the words that hardly any but toxic texts have."""
     toxic_texts = F.col("toxic_texts")
     rows = (
-        examples.select("fold", "toxic", F.explode(plain_words("text")).alias("word"))
+        with_plain_words(examples)
+        .select("fold", "toxic", F.explode_outer("words").alias("word"))
+        .where(F.isnotnull("word"))
         .groupBy("fold", "word")
         .agg(*named(toxic_texts=F.count_if("toxic"), texts=F.count("*")))
         .where((toxic_texts >= _FLAG_SUPPORT) & (toxic_texts >= _FLAG_PRECISION * F.col("texts")))

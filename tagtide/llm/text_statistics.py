@@ -7,11 +7,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tagtide.llm.arrays import WHITESPACE, Ranges, Texts, changes, struct_of, sums_between
-from tagtide.llm.tasks import lower_ascii, text_or_empty, with_text_result
+from tagtide.llm.arrays import WHITESPACE, Ranges, Texts, changes, lists_of, struct_of, sums_between
+from tagtide.llm.tasks import with_text_result
 
 COUNTS = (
     "n_words",
@@ -40,19 +39,32 @@ def with_statistics(
     - ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_marks``: :data:`SYMBOLS`, A-Z, 0-9 and ASCII punctuation.
     - ``n_lines``: lines with a word; ``n_dup_lines``: those of them that equal an earlier line.
     - ``n_repeat_words``: words in a run of three that the text has twice or more, the first one included.
-    - ``n_flagged_words``: words whose :func:`plain_words` form is among ``flagged_words``.
+    - ``n_flagged_words``: words whose form in :func:`with_plain_words` is among ``flagged_words``.
     """
     flagged = pa.array(sorted(flagged_words), pa.large_string())
     fields = ", ".join(f"{name} bigint" for name in COUNTS)
     return with_text_result(docs, output, partial(_statistics, flagged), fields)
 
 
-def plain_words(column: str) -> Column:
-    """The distinct words of a text, with A-Z in lower case and without ASCII punctuation at their ends."""
-    words = F.regexp_extract_all(
-        lower_ascii(text_or_empty(column)), F.lit(r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"), 0
-    )
-    return F.array_distinct(words)
+def with_plain_words(docs: DataFrame, output: str = "words") -> DataFrame:
+    """Add the distinct words of each text, with A-Z in lower case and without ASCII punctuation at their ends.
+
+    Punctuation alone is no word, and a null text has none.
+    """
+    return with_text_result(docs, output, _distinct_plain_words, "array<string>")
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.ascii_trim(pc.ascii_lower(words.cast(pa.large_string())), string.punctuation)
+
+
+def _distinct_plain_words(texts: Texts) -> pa.Array:
+    words = texts.runs(~texts.is_among(WHITESPACE))
+    plain = _plain(texts.cut(words))
+    is_word = pc.binary_length(plain).to_numpy() > 0
+    vocabulary = plain.cast(pa.string()).dictionary_encode()
+    owners, ids = _distinct(vocabulary.indices.to_numpy()[is_word], words.owners[is_word])
+    return lists_of(vocabulary.dictionary.take(ids), np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
 def _statistics(flagged: pa.Array, texts: Texts) -> pa.Array:
@@ -60,8 +72,7 @@ def _statistics(flagged: pa.Array, texts: Texts) -> pa.Array:
     words = texts.runs(in_word)
     owners, vocabulary = words.owners, texts.cut(words).dictionary_encode()
     ids = vocabulary.indices.to_numpy()
-    plain = pc.ascii_trim(pc.ascii_lower(vocabulary.dictionary.cast(pa.large_string())), string.punctuation)
-    is_flagged = pc.is_in(plain, flagged).to_numpy(zero_copy_only=False)
+    is_flagged = pc.is_in(_plain(vocabulary.dictionary), flagged).to_numpy(zero_copy_only=False)
     n_lines, n_distinct_lines = _count_lines(texts, words)
 
     def characters(members: bytes) -> np.ndarray:
@@ -93,8 +104,14 @@ def _count_lines(texts: Texts, words: Ranges) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_distinct(ids: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(_distinct(ids, owners)[0], minlength=n_texts)
+
+
+def _distinct(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and ids of all distinct pairs, in order."""
     keys = np.sort((owners << 32) | ids)
-    return np.bincount(keys[changes(keys)] >> 32, minlength=n_texts)
+    keys = keys[changes(keys)]
+    return keys >> 32, keys & 0xFFFFFFFF
 
 
 def _in_repeated_run(ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
