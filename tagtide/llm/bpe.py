@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import Texts, lists_of, offsets_of, portions, struct_of
 from tagtide.llm.pretokens import split_words
-from tagtide.llm.tasks import SLICE_BYTES, ship_package, with_text_result
+from tagtide.llm.tasks import SLICE_BYTES, prepare_workers, with_text_result
 from tagtide.llm.vocabulary import Vocabulary
 
 CACHED_WORDS = 2**17
@@ -56,7 +56,7 @@ def with_decoded_text(
 
     A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(BpeCodec(vocabulary))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.columns import named
 from tagtide.llm.arrays import Texts, lists_of, offsets_of, portions, sums_between
 from tagtide.llm.bpe import BpeCodec
-from tagtide.llm.tasks import SLICE_BYTES, ship_package, text_or_empty
+from tagtide.llm.tasks import SLICE_BYTES, prepare_workers, text_or_empty
 from tagtide.llm.vocabulary import Vocabulary
 from tagtide.operators.skew import skew_join
 from tagtide.session import parallelism
@@ -117,7 +117,7 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     repeated turns. Rows without ``conv_id`` are one conversation. An empty table gives no rows.
     """
     spark = turns.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(encoder)
     turns = turns.select(
         *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagtide.llm.arrays import lists_of, offsets_of, portions
 from tagtide.llm.chat import ChatEncoder, ChatTemplate
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_workers
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 _DIGESTS = ("turns_sha256", "loss_sha256")
@@ -30,7 +30,7 @@ def audit_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame
     the unescaped text under the mask. Only split conversations have their texts shuffled, and their parts are
     streamed through the digests in order.
     """
-    ship_package(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     shared = formatted.sparkSession.sparkContext.broadcast(encoder)
     schema = from_arrow_schema(_PART)
     return (

@@ -8,7 +8,6 @@ never longer than its segment, and a search is as parallel as the corpus is larg
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import Texts, changes, expand, lists_of, offsets_of, portions, struct_of, whole
-from tagtide.llm.tasks import lower_ascii, ship_package, slices, text_or_empty
+from tagtide.llm.tasks import lower_ascii, prepare_workers, slices, text_or_empty
 from tagtide.operators.skew import skew_join
 from tagtide.workspace import materialize
 
@@ -48,7 +47,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = 8 * 2**20) -> D
 
     Each row is a document of its own, whatever its id. Null and empty texts are documents without words.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     rows = texts.mapInArrow(partial(_index_partition, segment_bytes), _INDEX)
     rows.write.option("parquet.block.size", 2 * segment_bytes).parquet(path, compression="zstd")
@@ -69,7 +68,7 @@ def search_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     A phrase travels only to the segments that have its rarest term, and only lists of terms that some phrase has
     are shuffled. Nothing is collected, and the phrases are broadcast only if Spark finds their stored size small.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     phrases = phrases.select(F.col("item_id").cast("string"), "terms").distinct()
     uses = materialize(phrases.withColumn("term", F.explode(F.array_distinct("terms"))))
     postings = index.join(materialize(uses.select("term").distinct()), "term", "left_semi")
@@ -87,16 +86,35 @@ def search_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
 
 
 def _index_partition(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    first_number = TaskContext.get().partitionId() << 32
+    for number, docs in enumerate(_segments(batches, segment_bytes), first_number):
+        yield from _index_segment(number, docs).to_batches()
+
+
+def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The documents of each segment. All but the last are full, whatever the size of the batches."""
+    unfinished = []
     for batch in batches:
-        for rows in slices(batch["text"], segment_bytes):
-            yield from _index_segment(next(numbers), batch[rows]).to_batches()
+        docs = pa.concat_batches([*unfinished, batch])
+        segments = [docs[rows] for rows in slices(docs["text"], segment_bytes)]
+        yield from segments[:-1]
+        unfinished = segments[-1:]
+    yield from unfinished
+
+
+def _terms(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The term of every word and the number of words in each text. Texts are split a slice at a time."""
+    terms, counts = [], []
+    for rows in slices(column):
+        texts = Texts.of(column[rows]).lowered()
+        words = texts.runs(texts.is_among(_WORD_BYTES))
+        terms.append(texts.cut(words))
+        counts.append(words.counts)
+    return whole(pa.chunked_array(terms)).dictionary_encode(), np.concatenate(counts)
 
 
 def _index_segment(number: int, docs: pa.RecordBatch) -> pa.Table:
-    texts = Texts.of(docs["text"]).lowered()
-    words = texts.runs(texts.is_among(_WORD_BYTES))
-    terms = texts.cut(words).dictionary_encode()
+    terms, n_words = _terms(docs["text"])
     ids = terms.indices.to_numpy().astype(np.int64)
     positions = np.sort((ids << _POSITION_BITS) | np.arange(len(ids))).astype(_POSITION)
     frequencies = np.bincount(ids)
@@ -106,7 +124,7 @@ def _index_segment(number: int, docs: pa.RecordBatch) -> pa.Table:
         "frequency": frequencies,
         "positions": lists.to_arrow().cast(pa.binary()),
     }
-    directory = {"doc_id": docs["doc_id"], "first_word": words.bounds[:-1], "n_words": words.counts}
+    directory = {"doc_id": docs["doc_id"], "first_word": offsets_of(n_words)[:-1], "n_words": n_words}
     rows = pa.concat_tables([pa.table(postings), pa.table(directory)], promote_options="default")
     return rows.add_column(0, "segment", pa.repeat(number, len(rows)))
 

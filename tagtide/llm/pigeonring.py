@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import expand
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_workers
 from tagtide.operators.skew import skew_join
 
 BITS = 64
@@ -71,7 +71,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, block_size: int = 512)
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"distance must be from 0 to {BITS - 1}")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     ring, value = Ring(distance), F.col("fingerprint")
     keys = [
         F.struct(

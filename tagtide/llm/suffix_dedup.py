@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tagtide.llm import anchors
 from tagtide.llm.arrays import Texts, changes, expand, lists_of, offsets_of, struct_of
 from tagtide.llm.bucket_pointers import equal_prefixes
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_workers
 from tagtide.session import parallelism
 
 _MESSAGE = "shard int, bucket int, records binary"
@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     if length < anchors.MIN_WINDOW:
         raise ValueError(f"length must be at least {anchors.MIN_WINDOW}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 0

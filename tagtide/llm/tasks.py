@@ -17,6 +17,8 @@ from tagtide.llm.arrays import Texts, portions
 from tagtide.workspace import new_folder
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTES_PER_ROW = 64
 _ARCHIVE = f"tagtide-{tagtide.__version__}.zip"
@@ -61,11 +63,22 @@ def with_text_result(
             for rows in slices(texts, slice_bytes):
                 yield kernel(Texts.of(texts[rows]))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn(output, F.arrow_udf(apply, result_type)(text_or_empty()))
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers and, unless the session sets a size, keep their batches small.
+
+    A task holds each batch several times over outside the heap, in the JVM and in its worker. Texts are worked on in
+    slices anyway, so Spark's much larger default costs memory and gains nothing.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package, also where it is not installed. It is sent once per application.
 
     A package that was itself imported from an archive came with ``--py-files``, and is there already.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import files
-from tagtide.llm.tasks import ship_package, slices, text_or_empty
+from tagtide.llm.tasks import prepare_workers, slices, text_or_empty
 
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -53,7 +53,7 @@ def write_warc(
     records. Spark's own writer commits the files, so a retried task leaves no partial one.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     # The text writer ends each row with a separator. A member under 16 MiB ends in a zero byte, which serves as
     # that; after a larger one the zero is padding, which gzip readers skip.
@@ -94,7 +94,7 @@ def read_records(archive: DataFrame, with_blocks: bool = True) -> DataFrame:
                 while some := list(islice(rows, _RECORDS_AT_ONCE)):
                     yield pa.RecordBatch.from_pylist(some, _RECORD)
 
-    ship_package(archive.sparkSession)
+    prepare_workers(archive.sparkSession)
     return archive.select("file", "content").mapInArrow(parse, _RECORD_FIELDS)
 
 
