@@ -1,9 +1,10 @@
-"""How much text a worker is handed at once, and that this shapes no result. All texts are made up."""
+"""How much text a worker is handed at once, and that this shapes no result."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm import tasks
+from tagtide.llm import plans, tasks
 from tagtide.llm.inverted_index import build_index
 from tagtide.session import temporary_settings
 from tests.helpers import frame
@@ -34,3 +35,10 @@ def test_index_segments_do_not_depend_on_the_batches(spark, tmp_path):
     from_small_batches = index("1000")
     assert from_small_batches.select("segment").distinct().count() == 3
     assert_rows(from_small_batches, index("1000000").collect())
+
+
+@pytest.mark.parametrize("plan", [plans.repeated_passages, plans.benchmark_overlap])
+def test_a_group_may_span_many_batches(spark, sample_dir, plan):
+    expected = plan(spark, sample_dir).collect()
+    with temporary_settings(spark, {tasks.BATCH_BYTES_SETTING: "5000"}):
+        assert_rows(plan(spark, sample_dir), expected)
