@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.jobs import consumers, pairing
-from tagtide.operators.skew import frequent_values
+from tagtide.operators.skew import frequent_values, with_position
 from tagtide.plans.run import Run
 from tagtide.sinks.tables import Table
 from tagtide.sources.replay import play, stepwise
@@ -36,8 +36,8 @@ def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of messages per user language, numbered from the commonest."""
     run = Run(spark, data_dir, "count_by_language")
     languages = run.completed(consumers.messages_per_language(run.stream()))
-    commonest_first = Window.orderBy(F.desc("count"), "lang")
-    return languages.withColumn("sort_position", F.row_number().over(commonest_first))
+    numbered = with_position(languages, [F.desc("count"), "lang"], "sort_position")
+    return numbered.withColumn("sort_position", F.col("sort_position").cast("int"))
 
 
 def count_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
