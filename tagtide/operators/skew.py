@@ -77,6 +77,17 @@ def with_running_max(
     return _with_running(rows, order, F.col(value), F.max, F.greatest, name)
 
 
+def with_running_sum(
+    rows: DataFrame, order: Sequence[ColumnOrName], value: str, name: str, cut_by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, over the whole table.
+
+    Spark collects a sample of the keys that it cuts chunks by. Where ``order`` holds long values, give a coarser
+    form of the same order as ``cut_by``.
+    """
+    return _with_running(rows, order, F.zeroifnull(value), F.sum, operator.add, name, cut_by)
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of the whole table from 1."""
     return _with_running(rows, order, F.lit(1), F.sum, operator.add, name)
@@ -89,9 +100,10 @@ def _with_running(
     aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
     name: str,
+    cut_by: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Run an aggregate inside each chunk, and carry in the totals of earlier chunks: one row per chunk."""
-    chunked = materialize(with_chunks(rows, order))
+    chunked = materialize(with_chunks(rows, cut_by or order))
     earlier_chunks = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy("chunk")
