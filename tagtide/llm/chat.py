@@ -19,13 +19,15 @@ from tagtide.llm.arrays import Texts, lists_of, offsets_of, portions, sums_betwe
 from tagtide.llm.bpe import BpeCodec
 from tagtide.llm.tasks import SLICE_BYTES, prepare_workers, text_or_empty
 from tagtide.llm.vocabulary import Vocabulary
-from tagtide.operators.skew import skew_join
+from tagtide.operators.skew import explode_range, skew_join, with_running_sum
 from tagtide.session import parallelism
 from tagtide.workspace import materialize
 
 TRAINED_ROLE = "assistant"
 
 _FORMATTED = "conv_id bigint, part bigint, is_split boolean, text string, ids array<int>, loss_mask array<boolean>"
+_MARKER_BYTES = 16
+_SORT_KEY_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,9 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     """``conv_id``, ``part``, the rendered ``text``, its ``ids`` and a ``loss_mask`` over the assistant's texts.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A conversation is one row,
-    part 0. One beyond ``part_bytes`` ``is_split`` between turn numbers into parts of about that size, so that no task
-    holds it whole. No token crosses a marker, so its parts in order have exactly the ids of the whole.
+    part 0. One beyond ``part_bytes`` ``is_split`` between turns, so that no task holds it whole: however its turns are
+    numbered, a part exceeds that size by one turn at most. No token crosses a marker, so its parts in order have
+    exactly the ids of the whole.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Rows without ``conv_id`` are one conversation. An empty table gives no rows.
@@ -131,21 +134,42 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     return (
         _with_parts(turns, part_bytes)
         .repartition(parallelism(spark), "conv_id", "part")
-        .groupBy("conv_id", "part", F.isnotnull("parts").alias("is_split"))
+        .groupBy("conv_id", "part", "is_split")
         .agg(escaped.alias("turns"))
         .mapInArrow(lambda batches: _encode_batches(shared.value, batches), _FORMATTED)
     )
 
 
+def _turn_bytes() -> Column:
+    return F.octet_length("role").cast("bigint") + F.octet_length("text") + _MARKER_BYTES
+
+
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Divide the turn numbers of each oversized conversation into equal ranges."""
+    """Add each turn's ``part``, and whether its conversation ``is_split``."""
     turns = turns.withColumn("key", F.xxhash64("conv_id"))
-    size = F.sum(F.octet_length("role") + F.octet_length("text") + 16)
-    totals = named(parts=F.ceil(size / part_bytes), low=F.min("turn"), high=F.max("turn"))
-    oversized = materialize(turns.groupBy("key").agg(*totals).where(F.col("parts") > 1))
-    progress = (F.col("turn").cast("double") - F.col("low")) / (F.col("high").cast("double") - F.col("low") + 1)
-    part = F.coalesce(F.floor(progress * F.col("parts")), "parts", F.lit(0))
-    return skew_join(turns, oversized, ["key"], "left").withColumn("part", part)
+    sizes = turns.groupBy("key").agg(F.sum(_turn_bytes()).alias("bytes"))
+    oversized = materialize(sizes.where(F.col("bytes") > part_bytes))
+    in_one_part = {"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)}
+    if oversized.isEmpty():
+        return turns.withColumns(in_one_part)
+    whole = skew_join(turns, oversized, ["key"], "left_anti").withColumns(in_one_part)
+    in_parts = {"part": F.floor(F.col("start") / part_bytes), "is_split": F.lit(True)}
+    return whole.union(_with_starts(turns, oversized).withColumns(in_parts).select(*whole.columns))
+
+
+def _with_starts(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The turns of ``conversations``, each with the bytes that come before it in its own as ``start``.
+
+    The sums run in chunks of even size, and copies of a row are one row until their places are known.
+    """
+    laid_out = with_running_sum(conversations, ["key"], "bytes", "end")
+    turns = skew_join(turns, laid_out.select("key", (F.col("end") - F.col("bytes")).alias("origin")), ["key"])
+    distinct = turns.groupBy(*turns.columns).agg(*named(copies=F.count("*"), bytes=F.sum(_turn_bytes())))
+    order = ["key", F.isnull("turn"), "turn", "role"]
+    coarse_order = [*order, F.substring("text", 1, _SORT_KEY_CHARS)]
+    ends = with_running_sum(distinct, [*order, "text"], "bytes", "end", cut_by=coarse_order)
+    start = F.col("end") - F.col("origin") - F.col("copy") * _turn_bytes()
+    return explode_range(ends, F.lit(1), F.col("copies"), "copy").withColumn("start", start)
 
 
 def _encode_batches(encoder: ChatEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

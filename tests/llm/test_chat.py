@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tagtide.llm.chat import ChatEncoder, ChatTemplate, format_conversations
 from tagtide.llm.chat_audit import audit_conversations
+from tagtide.workspace import materialize
 from tests.helpers import frame
 from tests.llm.corpus import assert_rows, digest, prose, with_clashing_columns
 
@@ -86,6 +87,26 @@ def test_an_oversized_conversation_is_split_and_keeps_its_ids(spark, encoder):
     assert_rows(audited(split, encoder), [expected_audit(1, turns)])
 
 
+def test_parts_stay_small_whatever_the_turn_numbers(spark, encoder):
+    texts = sorted(prose(n, 20) for n in range(200))
+    numbered = {
+        1: [*enumerate(texts), (2**62, "an outlier")],
+        2: [(5, text) for text in texts],
+        3: [(0, "first"), *[(1, texts[0])] * 200, (2, "last")],
+        4: [(0, "alike " * 50 + text) for text in texts],
+        5: [(0, "short")],
+        None: [(None, text) for text in texts],
+    }
+    rows = [(conv_id, number, "assistant", text) for conv_id, turns in numbered.items() for number, text in turns]
+    split = materialize(format_conversations(turns_frame(spark, rows), encoder, part_bytes=4_000))
+    parts = split.collect()
+    assert max(len(part.text.encode()) for part in parts) < 4_600
+    assert {part.conv_id for part in parts if part.part == 0} == set(numbered)
+    assert [part.conv_id for part in parts if not part.is_split] == [5]
+    chats = {conv_id: [("assistant", text) for _, text in turns] for conv_id, turns in numbered.items()}
+    assert_rows(audited(split, encoder), [expected_audit(*chat) for chat in chats.items()])
+
+
 def test_unsafe_templates_are_refused(vocabulary):
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(turn_start="<<s>")
