@@ -4,24 +4,33 @@ Cut a fingerprint into a ring of ``m = distance + 1`` segments. If two fingerpri
 segment from which every chain of ``n`` consecutive segments differs in at most ``n * distance / m`` bits. The first
 two steps of that chain (no difference, then at most one) form the shuffle key. The longer ones prune the
 candidates of a bucket, and the whole ring is the Hamming check.
+
+A great many near copies crowd a few buckets. Those get longer keys, again and again, until no bucket is larger than a
+fixed size. So the work grows in proportion to the fingerprints, however they cluster, and no link is lost.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import named
 from tagtide.llm.arrays import expand
 from tagtide.llm.tasks import prepare_workers
+from tagtide.operators.basic import union_all
 from tagtide.operators.skew import skew_join
+from tagtide.workspace import materialize
 
 BITS = 64
 
 _SECOND_SEGMENT_PARTS = 4
+_UNSPOILT_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -35,6 +44,11 @@ class Ring:
         """The number of segments."""
         return self.distance + 1
 
+    @property
+    def fan_out(self) -> int:
+        """The most masks that :meth:`longer_masks` gives."""
+        return math.comb(self.distance + _UNSPOILT_PARTS, self.distance)
+
     def keys(self) -> list[tuple[int, int]]:
         """Chain starts with masks, of which two linked fingerprints agree on at least one.
 
@@ -49,6 +63,16 @@ class Ring:
             if len(part)
         ]
 
+    def longer_masks(self, mask: int) -> list[int]:
+        """Masks of which two linked fingerprints that agree on ``mask`` agree on at least one.
+
+        The bits outside it, which must be more than ``distance``, are dealt to parts. Each differing bit spoils one.
+        """
+        free = [bit for bit in range(BITS) if not mask >> bit & 1]
+        count = min(self.distance + _UNSPOILT_PARTS, len(free))
+        parts = [_mask(free[first::count]) for first in range(count)]
+        return [~sum(spoilt) for spoilt in combinations(parts, self.distance)]
+
     def within_budgets(self, differences: np.ndarray, start: int) -> np.ndarray:
         """The indices of the XORed pairs whose chains from ``start`` all keep their proportional budget."""
         alive, chain = np.arange(len(differences)), 0
@@ -73,20 +97,10 @@ def hamming_links(fingerprints: DataFrame, distance: int, block_size: int = 512)
         raise ValueError(f"distance must be from 0 to {BITS - 1}")
     prepare_workers(fingerprints.sparkSession)
     ring, value = Ring(distance), F.col("fingerprint")
-    keys = [
-        F.struct(
-            F.lit(start).alias("start"),
-            F.xxhash64(F.lit(number), value.bitwiseAND(mask)).alias("bucket"),
-        )
-        for number, (start, mask) in enumerate(ring.keys())
-    ]
-    entries = fingerprints.select(value, F.inline(F.array(*keys)))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-
     blocks = F.ceil(F.col("count") / block_size)
     own, other = F.pmod(F.xxhash64(value), blocks), F.col("other")
     tiles = (
-        skew_join(entries, sizes, ["bucket"])
+        _bucket_members(fingerprints, ring, ring.fan_out * block_size)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("start", "bucket", F.least(own, other), F.greatest(own, other))
         .agg(F.collect_list(value).alias("members"))
@@ -95,6 +109,31 @@ def hamming_links(fingerprints: DataFrame, distance: int, block_size: int = 512)
     return tiles.mapInArrow(partial(_link_tiles, ring), "a bigint, b bigint")
 
 
+def _bucket_members(fingerprints: DataFrame, ring: Ring, largest: int) -> DataFrame:
+    """Each ``fingerprint`` once for every ``bucket`` that it shares, with the chain's ``start`` and the ``count``.
+
+    A bucket beyond ``largest`` is replaced by those of longer masks. Only masks are collected, and the ring alone
+    bounds their number. Each step halves the bits outside a mask of distance 3, so two leave 512 members at most.
+    """
+    value, mask = F.col("fingerprint"), F.col("mask")
+    keys = (F.struct(*named(start=F.lit(start), mask=F.lit(own).cast("bigint"))) for start, own in ring.keys())
+    entries = fingerprints.select(value, F.inline(F.array(*keys)))
+    is_crowded = (F.col("count") > largest) & (F.bit_count(mask) < BITS - ring.distance)
+    settled = []
+    while True:
+        entries = entries.withColumn("bucket", F.xxhash64("start", mask, value.bitwiseAND(mask)))
+        sizes = materialize(entries.groupBy("bucket", "mask").count().where(F.col("count") > 1))
+        members = skew_join(entries, sizes, ["bucket", "mask"])
+        settled.append(members.where(~is_crowded))
+        crowded_masks = sizes.where(is_crowded).select(mask).distinct().collect()
+        if not crowded_masks:
+            return union_all(settled)
+        steps = [{"mask": row.mask, "longer": ring.longer_masks(row.mask)} for row in crowded_masks]
+        crowded = materialize(members.where(is_crowded).select(value, "start", mask))
+        lengthened = crowded.join(fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(steps)), "mask")
+        entries = lengthened.select(value, "start", F.explode("longer").alias("mask"))
+
+
 def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = batch["start"].to_numpy()
@@ -133,7 +172,7 @@ def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return onward
 
 
-def _mask(bits: range | np.ndarray) -> int:
+def _mask(bits: Iterable[int]) -> int:
     """The signed 64-bit number with just these bits set."""
     unsigned = sum(1 << int(bit) for bit in bits)
     return unsigned - ((unsigned >> (BITS - 1)) << BITS)

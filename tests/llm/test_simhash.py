@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tagtide.llm import plans
+from tagtide.llm import pigeonring, plans
 from tagtide.llm.pigeonring import Ring, hamming_links
 from tagtide.llm.simhash import near_duplicates
 from tests.helpers import frame
@@ -72,6 +72,34 @@ def test_links_connect_what_brute_force_connects(spark, distance, block_size):
     assert groups_of(values, links.collect()) == groups_of(values, close_pairs(values, distance))
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_longer_masks_lose_no_difference_and_come_to_an_end(distance):
+    ring = Ring(distance)
+    for _, mask in ring.keys():
+        while len(free := [bit for bit in range(64) if not mask >> bit & 1]) > distance:
+            longer = ring.longer_masks(mask)
+            differences = np.array([signed(sum(1 << bit for bit in bits)) for bits in combinations(free, distance)])
+            assert (differences[:, None] & np.array(longer) == 0).any(axis=1).all()
+            assert len(longer) <= ring.fan_out
+            assert all(other & mask == mask != other for other in longer)
+            mask = longer[0]
+
+
+def test_a_crowded_bucket_is_divided_and_loses_no_link(spark):
+    random, ring, block_size = Random(0), Ring(3), 2
+    centre = random.getrandbits(64)
+    flips = (random.sample(range(32, 64), random.randint(2, 7)) for _ in range(500))
+    values = sorted({signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips})
+    rows = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    expected = groups_of(values, close_pairs(values, 3))
+    assert 100 < len(set(expected.values())) < 400
+    assert groups_of(values, hamming_links(rows, 3, block_size).collect()) == expected
+
+    largest = ring.fan_out * block_size
+    sizes = pigeonring._bucket_members(rows, ring, largest).groupBy("bucket").count()
+    assert sizes.where(f"count > {largest}").isEmpty()
+
+
 def test_awkward_rows_and_a_large_group_of_near_copies(spark):
     original = prose("original", 900)
     rows = awkward_rows() + [(100 + n, f"{original} {prose(n % 150, n % 5)}") for n in range(300)]
