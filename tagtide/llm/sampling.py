@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.llm.tasks import text_or_empty
+
 _HASHES = 2**63
 
 
@@ -14,3 +16,13 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
     threshold = min(_HASHES * (2 * limit + 100) // max(rows.count(), 1), _HASHES - 1)
     return rows.where(draw <= threshold).orderBy(draw, *rows.columns).limit(limit)
+
+
+def sample_passages(docs: DataFrame, limit: int, chars: int) -> list[str]:
+    """One passage of up to ``chars`` from each of at most ``limit`` documents, from a place that its text decides."""
+    picked = bounded_sample(docs.select("doc_id"), limit)
+    texts = docs.join(F.broadcast(picked), "doc_id", "left_semi").select(text_or_empty().alias("text"))
+    places = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+    passage = F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, chars)
+    rows = texts.select(passage.alias("passage")).orderBy(F.xxhash64("passage")).limit(limit)
+    return [row.passage for row in rows.collect()]

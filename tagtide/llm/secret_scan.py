@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import Texts
 from tagtide.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
-from tagtide.llm.sampling import bounded_sample
+from tagtide.llm.sampling import sample_passages
 from tagtide.llm.secret_examples import Example, planted_examples
 from tagtide.llm.secret_features import N_FEATURES, token_features
-from tagtide.llm.tasks import text_or_empty, with_text_result
+from tagtide.llm.tasks import with_text_result
 
 PLACEHOLDER = "[SECRET]"
 TAGGED = "tagged"
@@ -54,12 +54,7 @@ def train_tagger(docs: DataFrame, max_examples: int = 2_000, example_chars: int
     place that their text decides. Only these passages are collected. An empty corpus lends none, and common English
     words stand in.
     """
-    picked = bounded_sample(docs.select("doc_id"), max_examples)
-    texts = docs.join(F.broadcast(picked), "doc_id", "left_semi").select(text_or_empty().alias("text"))
-    places = F.greatest(F.length("text") - example_chars, F.lit(0)) + 1
-    passage = F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, example_chars)
-    rows = texts.select(passage.alias("passage")).orderBy(F.xxhash64("passage")).limit(max_examples)
-    return fit_tagger(planted_examples([row.passage for row in rows.collect()], max_examples))
+    return fit_tagger(planted_examples(sample_passages(docs, max_examples, example_chars), max_examples))
 
 
 def fit_tagger(examples: Sequence[Example]) -> Crf:

@@ -18,13 +18,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm import anchors
+from tagtide.llm import anchors, compression
 from tagtide.llm.arrays import Texts, changes, expand, lists_of, offsets_of, struct_of
 from tagtide.llm.bucket_pointers import equal_prefixes
+from tagtide.llm.sampling import sample_passages
 from tagtide.llm.tasks import prepare_workers
 from tagtide.session import parallelism
 
@@ -41,10 +41,13 @@ _REPEATS = np.dtype([("number", "<u4"), ("windows", "<u4")])
 
 _MAX_USES = np.iinfo(np.uint8).max
 _SORT_BYTES = 2**17
+_PASSAGE_CHARS = 1_000
 _LAST_ID = np.iinfo(np.int64).max
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**20, dictionary_passages: int = 1_000
+) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that also occurs in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` (longest runs, as byte offsets with exclusive ends)
@@ -55,7 +58,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     after all others. Other columns are ignored.
 
     ``shard_bytes`` does not change the result. A task needs about thirty times as much memory, and larger shards
-    exchange fewer and fuller rows, so raise it with the corpus as far as the executors allow.
+    exchange fewer and fuller rows, so raise it with the corpus as far as the executors allow. Nor does
+    ``dictionary_passages``: so many are collected to train the dictionary that compresses segments on their way.
     """
     if length < anchors.MIN_WINDOW:
         raise ValueError(f"length must be at least {anchors.MIN_WINDOW}")
@@ -68,6 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     # So many segments of one anchor would add about a quarter of a shard's size to their bucket.
     crowd = total_bytes // count // (6 * length)
     load = partial(_Shard, length=length, buckets=count)
+    dictionary = compression.train_dictionary(sample_passages(docs, dictionary_passages, _PASSAGE_CHARS))
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     shards = texts.withColumn("shard", shard).groupBy("shard")
@@ -78,9 +83,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 4 * 2**
     )
     repeats = (
         shards.cogroup(shared.groupBy("shard"))
-        .applyInArrow(lambda rows, told: _send_segments(load(rows), told), f"{_MESSAGE}, text binary")
+        .applyInArrow(lambda rows, told: _send_segments(load(rows), told, dictionary), f"{_MESSAGE}, text binary")
         .groupBy("bucket")
-        .applyInArrow(lambda messages: _find_repeats(messages, length), _MESSAGE)
+        .applyInArrow(lambda messages: _find_repeats(messages, length, dictionary), _MESSAGE)
         .withColumnRenamed("records", "repeats")
     )
     answers = shared.unionByName(repeats, allowMissingColumns=True).groupBy("shard")
@@ -134,7 +139,7 @@ def _find_shared_anchors(reports: pa.Table, crowd: int) -> pa.Table:
     return _messages(shards, reports["bucket"][0].as_py(), answers, bounds)
 
 
-def _send_segments(shard: _Shard, answers: pa.Table) -> pa.Table:
+def _send_segments(shard: _Shard, answers: pa.Table, dictionary: bytes) -> pa.Table:
     shared_keys, is_crowded = _shared_anchors(answers)
     distinct = np.unique(shard.candidates(shared_keys)[1])
     crowded = np.isin(shard.keys[distinct], shared_keys[is_crowded])
@@ -159,15 +164,13 @@ def _send_segments(shard: _Shard, answers: pa.Table) -> pa.Table:
     contents = Texts.of(shard.contents(starts[order], n_windows[order]))
     messages = _messages(shard.number, buckets, records[order], bounds)
     texts = Texts(contents.raw, contents.bounds[bounds]).to_arrow().to_pylist()
-    # The shuffle's own codec finds few repeats in scattered segments. Entropy coding halves them.
-    packed = list(map(zstandard.ZstdCompressor(level=1).compress, texts))
-    return messages.append_column("text", pa.array(packed, pa.binary()))
+    return messages.append_column("text", pa.array(compression.compress(texts, dictionary), pa.binary()))
 
 
-def _find_repeats(messages: pa.Table, length: int) -> pa.Table:
+def _find_repeats(messages: pa.Table, length: int, dictionary: bytes) -> pa.Table:
     segments, shards = _unpack(messages, "records", _SEGMENT, "shard")
     sizes = segments["n_windows"].astype(np.int64) + (length - 1)
-    raw = b"".join(map(zstandard.ZstdDecompressor().decompress, messages["text"].to_pylist()))
+    raw = b"".join(compression.decompress(messages["text"].to_pylist(), dictionary))
     contents = Texts(raw, offsets_of(sizes)).to_arrow()
 
     # Lanes divide a bucket by further bits of the anchor, so that each sort fits the processor's cache.

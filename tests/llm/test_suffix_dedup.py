@@ -81,7 +81,7 @@ def test_a_crowded_anchor_is_spread_over_the_buckets():
     reports = suffix_dedup._report_anchors(shard)
     twice = [pa.concat_tables([reports.slice(row, 1)] * 2) for row in range(len(reports))]
     answers = pa.concat_tables(suffix_dedup._find_shared_anchors(both, crowd=255) for both in twice)
-    sizes = [len(text) for text in suffix_dedup._send_segments(shard, answers)["text"].to_pylist()]
+    sizes = [len(text) for text in suffix_dedup._send_segments(shard, answers, b"")["text"].to_pylist()]
     assert max(sizes) < 1.5 * np.mean(sizes)
 
 
