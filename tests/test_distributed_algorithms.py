@@ -120,6 +120,13 @@ def test_running_values_carry_across_chunks(spark, draw, many_chunks):
     )
 
 
+def test_a_running_sum_may_be_cut_by_a_coarser_order(spark, draw, many_chunks):
+    values = [draw.choice([None, 1, 50]) for _ in range(1000)]
+    rows = frame(spark, list(enumerate(values)), "step int, value int")
+    result = skew.with_running_sum(rows, ["step"], "value", "total", cut_by=[F.floor(F.col("step") / 30)])
+    assert [row.total for row in result.orderBy("step").collect()] == list(accumulate(v or 0 for v in values))
+
+
 @pytest.mark.parametrize(
     "plan", [authors.author_profile_history, monitoring.watermark_delay_report]
 )
