@@ -41,9 +41,10 @@ def build_parser() -> ArgumentParser:
     command("repeats", _repeats).add_argument("--length", type=int, default=50, help="the shortest repeat, in bytes")
     command("secrets", _secrets)
     command("shard", _shard).add_argument("--weights", type=float, nargs="+", required=True, help="one per shard")
-    command("audit-warc", _audit_warc, "a folder of WARC files").add_argument(
-        "--replica", required=True, help="the folder of their copies"
-    )
+
+    audit = command("audit-warc", _audit_warc, "a folder of WARC files")
+    audit.add_argument("--replica", required=True, help="the folder of their copies")
+    audit.add_argument("--streamed", action="store_true", help="read files of any size a few megabytes at a time")
 
     copies = command("near-duplicates", _near_duplicates)
     copies.add_argument("--shingle-words", type=int, default=3, help="the words in a shingle")
@@ -87,7 +88,7 @@ def _shard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit_warc(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the records in which a replica of a web archive differs."""
-    return fixity.audit_replica(warc.read_archive(spark, args.input), warc.read_archive(spark, args.replica))
+    return fixity.audit_replica(*(warc.read_archive(spark, path, args.streamed) for path in (args.input, args.replica)))
 
 
 def _near_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:

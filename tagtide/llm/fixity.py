@@ -21,7 +21,7 @@ _PLACE = ["file", "offset"]
 
 
 def build_trees(archive: DataFrame, path: str) -> list[DataFrame]:
-    """Store the trees of an archive (``file``, ``content``) in the new folder ``path``, and return their levels."""
+    """Store the trees of an archive in the new folder ``path``, and return their levels."""
     spark, headers = archive.sparkSession, F.col("headers")
     leaves = read_records(archive.fillna("", "file"), with_blocks=False).select(
         *_PLACE,
@@ -62,7 +62,7 @@ def compare_trees(expected: list[DataFrame], found: list[DataFrame]) -> DataFram
 
 
 def audit_replica(original: DataFrame, replica: DataFrame) -> DataFrame:
-    """Locate the damage in ``replica``, as :func:`compare_trees` reports it. Both have ``file`` and ``content``.
+    """Locate the damage in ``replica``, as :func:`compare_trees` reports it. Both are as ``read_archive`` gives.
 
     A file that is null, empty or absent on one side has all its records missing or extra. A null name is the empty
     name, a repeated file counts once, other columns are ignored, and two empty archives agree.

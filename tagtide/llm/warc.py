@@ -3,10 +3,12 @@
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,10 @@ _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _FIELD = re.compile(rb"([\w-]+):[ \t]*([^\r\n]*)\r\n")
 _TRAILER = b"\r\n\r\n"
+_BLANK_LINE = re.compile(_TRAILER)
+_LONGEST_MARK = len("WARC/1.1\r\n")
 _READ_BYTES = 2**13
+_HELD_BYTES = 8 * 2**20
 _RECORDS_AT_ONCE = 512
 
 _RECORD = pa.schema(
@@ -73,29 +78,37 @@ def write_warc(
         files.rename(spark, f"{path}/{name}", f"{path}/crawl-{task}-{number}.warc.gz")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` name and ``content`` of each archive in a folder. A task holds one file, of 2 GB at most."""
+def read_archive(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
+    """The ``file`` name and ``content`` of each archive in a folder. A task holds one file, of 2 GB at most.
+
+    For larger files than executors can hold, ``streamed`` gives each one's ``address`` in place of its content. Tasks
+    then read a few megabytes at a time through Arrow's file systems, which must be able to open that address.
+    """
     stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return stored.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    address = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("address")
+    return stored.select(F.substring_index("path", "/", -1).alias("file"), address if streamed else "content")
 
 
 def read_records(archive: DataFrame, with_blocks: bool = True) -> DataFrame:
     """The records of files: ``offset``, ``length`` and ``sha256`` as stored, ``headers`` in lower case, ``block``.
 
     Every byte belongs to exactly one row. Bytes that are no record make a row that is not ``intact`` and has no
-    headers, and reading goes on at the next record. Null and empty files have no rows.
+    headers, and reading goes on at the next record. Null and empty files have no rows. The ``address`` of a file is
+    read only where the archive has no column ``content``.
     """
+    source = "content" if "content" in archive.columns else "address"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
-                records = _split(memoryview(content.as_buffer() or b""))
-                rows = (row | {"file": name, "block": row["block"] if with_blocks else None} for row in records)
-                while some := list(islice(rows, _RECORDS_AT_ONCE)):
-                    yield pa.RecordBatch.from_pylist(some, _RECORD)
+            for name, stored in zip(batch["file"].to_pylist(), batch[source], strict=True):
+                with _opened(stored) as content:
+                    own = {"file": name} if with_blocks else {"file": name, "block": None}
+                    rows = (row | own for row in _split(content))
+                    while some := list(islice(rows, _RECORDS_AT_ONCE)):
+                        yield pa.RecordBatch.from_pylist(some, _RECORD)
 
     prepare_workers(archive.sparkSession)
-    return archive.select("file", "content").mapInArrow(parse, _RECORD_FIELDS)
+    return archive.select("file", source).mapInArrow(parse, _RECORD_FIELDS)
 
 
 def _response_record(captured_at: str) -> Column:
@@ -125,15 +138,59 @@ def _response_record(captured_at: str) -> Column:
     return F.concat(head, http, html, F.lit(_TRAILER.decode()))
 
 
-def _split(content: memoryview) -> Iterator[dict]:
+class _StreamedFile:
+    """A file that is sliced like bytes, of which only the part around the last slice is in memory."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self._size = stream, stream.size()
+        self._first, self._held = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, end, _ = part.indices(self._size)
+        if start < self._first or end > self._first + len(self._held):
+            self._first, self._held = start, memoryview(self._stream.read_at(max(end - start, _HELD_BYTES), start))
+        return self._held[start - self._first : end - self._first]
+
+
+_Content = memoryview | bytes | _StreamedFile
+
+
+@contextmanager
+def _opened(stored: pa.Scalar) -> Iterator[_Content]:
+    """The bytes of a file, given these themselves or its address."""
+    if not stored.is_valid:
+        yield b""
+    elif isinstance(stored, pa.StringScalar):
+        file_system, path = FileSystem.from_uri(stored.as_py())
+        with file_system.open_input_file(path) as stream:
+            yield _StreamedFile(stream)
+    else:
+        yield memoryview(stored.as_buffer())
+
+
+def _find(mark: re.Pattern, content: _Content, position: int) -> int:
+    """Where the next ``mark`` starts, or the end if there is none."""
+    for start in range(position, len(content), _READ_BYTES):
+        if found := mark.search(content[start : start + _READ_BYTES + _LONGEST_MARK]):
+            return start + found.start()
+    return len(content)
+
+
+def _split(content: _Content) -> Iterator[dict]:
     def row(start: int, end: int, headers: dict | None = None, block: bytes | None = None) -> dict:
-        stored = {"offset": start, "length": end - start, "sha256": sha256(content[start:end]).digest()}
+        digest = sha256()
+        for first in range(start, end, _READ_BYTES):
+            digest.update(content[first : min(first + _READ_BYTES, end)])
+        stored = {"offset": start, "length": end - start, "sha256": digest.digest()}
         return stored | {"intact": headers is not None, "headers": headers, "block": block}
 
     done = position = 0
-    while candidate := _RECORD_START.search(content, position):
-        start = candidate.start()
-        record = (_read_member if candidate[0] == _GZIP_MAGIC else _read_plain)(content, start)
+    while (start := _find(_RECORD_START, content, position)) < len(content):
+        is_member = bytes(content[start : start + len(_GZIP_MAGIC)]) == _GZIP_MAGIC
+        record = (_read_member if is_member else _read_plain)(content, start)
         if record is None:
             position = start + 1
             continue
@@ -145,9 +202,10 @@ def _split(content: memoryview) -> Iterator[dict]:
         yield row(done, len(content))
 
 
-def _read_plain(content: memoryview | bytes, start: int) -> tuple[int, dict, bytes] | None:
+def _read_plain(content: _Content, start: int) -> tuple[int, dict, bytes] | None:
     """The end, headers and block of the record at ``start``, if there is a whole one."""
-    head = _HEAD.match(content, start)
+    body = _find(_BLANK_LINE, content, start) + len(_TRAILER)
+    head = body <= len(content) and _HEAD.fullmatch(bytes(content[start:body]))
     if not head:
         return None
     headers = {
@@ -155,13 +213,13 @@ def _read_plain(content: memoryview | bytes, start: int) -> tuple[int, dict, byt
     }
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         return None
-    end = head.end() + int(headers["content-length"])
+    end = body + int(headers["content-length"])
     if bytes(content[end : end + len(_TRAILER)]) != _TRAILER:
         return None
-    return end + len(_TRAILER), headers, bytes(content[head.end() : end])
+    return end + len(_TRAILER), headers, bytes(content[body:end])
 
 
-def _read_member(content: memoryview, start: int) -> tuple[int, dict, bytes] | None:
+def _read_member(content: _Content, start: int) -> tuple[int, dict, bytes] | None:
     """The same for a gzip member, whose checksum must hold."""
     inflater, pieces, end = zlib.decompressobj(_GZIP_WINDOW), [], start
     try:

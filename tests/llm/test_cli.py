@@ -58,8 +58,9 @@ def test_secrets_are_not_written_out(run):
     assert_rows(found.select("doc_id", "redacted"), [(1, None), (2, None), (3, "password=[SECRET]")])
 
 
-def test_audit_warc(run, inputs):
-    findings = run("audit-warc", "crawl", "--replica", inputs / "replica")
+@pytest.mark.parametrize("options", [[], ["--streamed"]])
+def test_audit_warc(run, inputs, options):
+    findings = run("audit-warc", "crawl", "--replica", inputs / "replica", *options)
     assert_rows(findings.select("finding", "url"), [("changed", "https://example.org/")])
 
 

@@ -1,10 +1,12 @@
 """The pages and all damage in this file are made up for the tests."""
 
 import gzip
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from tagtide.llm import fixity
+from tagtide.llm import fixity, warc
 from tagtide.llm.fixity import audit_replica, build_trees, compare_trees, read_trees
 from tagtide.llm.warc import read_archive, read_records, write_warc
 from tests.helpers import frame
@@ -61,6 +63,35 @@ def test_reading_goes_on_after_damage_and_accounts_for_every_byte(spark, members
     assert [(row.length, row.intact) for row in rows] == [(len(piece), n % 2 == 1) for n, piece in enumerate(pieces)]
 
 
+def test_streamed_files_give_the_same_records(spark, tmp_path, members):
+    folder = tmp_path / "odd 100% name"
+    folder.mkdir()
+    damaged = [b"junk" * 2047, record(1), flipped(members[1], 50), record(3)[:-9], *members, b"WARC/1.0\r\n"]
+    (folder / "a b.warc.gz").write_bytes(b"".join(damaged))
+    (folder / "large.warc").write_bytes(record(1, "x" * 9 * 2**20) + record(2))
+    (folder / "empty.warc").touch()
+    whole, streamed = (
+        read_records(read_archive(spark, str(folder), streamed)).orderBy("file", "offset").collect()
+        for streamed in (False, True)
+    )
+    assert sum(row.intact for row in whole) == len(members) + 3
+    assert streamed == whole
+
+
+def test_a_streamed_file_is_never_held_whole(tmp_path):
+    path, one = tmp_path / "large.warc", record(1, "x" * 50_000)
+    path.write_bytes(one * 1000 + bytes(50_000_000) + one * 1000)
+    tracemalloc.start()
+    try:
+        with warc._opened(pa.scalar(path.as_uri())) as content:
+            lengths = [row["length"] for row in warc._split(content)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lengths == [len(one)] * 1000 + [50_000_000] + [len(one)] * 1000
+    assert peak < path.stat().st_size / 5
+
+
 def test_each_kind_of_damage_is_located(spark, members):
     whole, few, plain = b"".join(members), b"".join(members[:3]), record(0) + record(1)
     place = len(b"".join(members[:250]))
