@@ -69,10 +69,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the token ``ids`` of every row. Null and empty texts have none."""
+    """``doc_id``, ``n_tokens`` and the token ``ids`` of every row, and whether decoding them ``is_lossless``.
+
+    Null and empty texts have no ids, which loses nothing. Bytes that are not UTF-8 do not come back.
+    """
     vocabulary = Vocabulary.parse(read_tokenizer(spark))
-    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", F.size("tokens.ids").cast("bigint").alias("n_tokens"), "tokens.ids")
+    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), vocabulary, round_trip=True)
+    is_lossless = (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless")
+    return encoded.select("doc_id", F.size("tokens.ids").cast("bigint").alias("n_tokens"), "tokens.ids", is_lossless)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def folder(spark, tmp_path_factory, planted):
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, planted, library_tokenizer):
     kept = {n: planted[n] for n in range(100, 160)} | {304: planted[304].replace("0123456789abcdef01", "[SECRET]")}
     encoded = {n: library_tokenizer.encode(text).ids for n, text in kept.items()}
-    assert_rows(corpus_pipeline.run(spark, folder), [(n, len(ids), ids) for n, ids in encoded.items()])
+    assert_rows(corpus_pipeline.run(spark, folder), [(n, len(ids), ids, True) for n, ids in encoded.items()])
 
 
 def test_redaction_counts_the_characters_anew(spark, folder):
@@ -76,7 +76,13 @@ def test_extra_columns_may_have_dots_and_quotes_in_their_names(spark, folder, na
 
 def test_awkward_rows_are_all_encoded(spark, folder, library_tokenizer):
     encoded = stages.encode_documents(spark, documents(spark, awkward_rows()), folder).drop("n_tokens")
-    assert_rows(encoded, [(doc_id, library_tokenizer.encode(text or "").ids) for doc_id, text in awkward_rows()])
+    assert_rows(encoded, [(doc_id, library_tokenizer.encode(text or "").ids, True) for doc_id, text in awkward_rows()])
+
+
+def test_a_text_that_does_not_decode_back_is_marked(spark, folder):
+    # Made up: a letter, and then a byte that no UTF-8 text has.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    assert stages.encode_documents(spark, docs, folder).first().is_lossless is False
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
