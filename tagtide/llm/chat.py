@@ -131,10 +131,12 @@ def format_conversations(turns: DataFrame, encoder: ChatEncoder, part_bytes: int
     escaped = F.transform(
         ordered, lambda turn: F.struct(*named(role=escape(turn["role"]), text=escape(turn["text"])))
     )
+    # Spark drops a constant part from the grouping, and would then shuffle again. It keeps a hash of both.
     return (
         _with_parts(turns, part_bytes)
-        .repartition(parallelism(spark), "conv_id", "part")
-        .groupBy("conv_id", "part", "is_split")
+        .withColumn("key", F.xxhash64("conv_id", "part"))
+        .repartition(parallelism(spark), "key")
+        .groupBy("key", "conv_id", "part", "is_split")
         .agg(escaped.alias("turns"))
         .mapInArrow(lambda batches: _encode_batches(shared.value, batches), _FORMATTED)
     )

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tagtide.llm.chat import ChatEncoder, ChatTemplate, format_conversations
 from tagtide.llm.chat_audit import audit_conversations
 from tagtide.workspace import materialize
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan
 from tests.llm.corpus import assert_rows, digest, prose, with_clashing_columns
 
 
@@ -107,6 +107,11 @@ def test_parts_stay_small_whatever_the_turn_numbers(spark, encoder):
     assert_rows(audited(split, encoder), [expected_audit(*chat) for chat in chats.items()])
 
 
+def test_conversations_of_ordinary_size_are_shuffled_once(spark, encoder):
+    formatted = format_conversations(turns_frame(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Hello")]), encoder)
+    assert physical_plan(formatted).partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_unsafe_templates_are_refused(vocabulary):
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(turn_start="<<s>")
