@@ -77,7 +77,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets. The secrets themselves are not repeated."""
+    """Where each document has secrets, an assignment from its name on. The secrets themselves are not repeated."""
     tagger = secret_scan.train_tagger(scan_table(spark, data_dir, "documents"))
     spans = F.col("secrets.spans")
 
@@ -88,7 +88,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
     fixed = [kind for kind in secret_scan.KINDS if kind != secret_scan.TAGGED]
-    return secret_scan.with_secrets(read_table(spark, data_dir), tagger).select(
+    return secret_scan.with_secrets(read_table(spark, data_dir), tagger, whole_matches=True).select(
         "doc_id",
         *(_size(of_kinds(kind)).alias(f"n_{kind}") for kind in fixed),
         *named(base_sha256=_digest(labels(of_kinds(*fixed))), spans=F.array_join(labels(spans), ",")),
