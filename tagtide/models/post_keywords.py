@@ -1,18 +1,29 @@
 """Learning from its words which tracked keyword a post belongs to, so that untagged posts can be routed."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.columns import evaluated_once, named
 from tagtide.functions.text import text_tags, words
 from tagtide.models.training import TEST, TRAIN, in_split, with_split
-from tagtide.operators.skew import skew_join
+from tagtide.operators.skew import salt, skew_join
 from tagtide.operators.tracking import Keywords
 from tagtide.workspace import materialize_and_measure
 
 # Every post is scored with this word too. It names the commonest keyword, for posts without any known word.
 _ANY_WORD = ""
 
+# A block holds about this much text, and less once a word has more keywords than this, which bounds its weights too.
+_BLOCK_BYTES = 2**24
+_BLOCK_KEYWORDS = 64
+# How many weights and scores a task works on at once.
+_STEP_VALUES = 2**18
+
 
 def examples(posts: DataFrame, keywords: Keywords) -> DataFrame:
     """The posts that have a text, labelled with their ``keyword`` if they have exactly one tracked tag."""
@@ -31,39 +42,81 @@ def train(posts: DataFrame) -> DataFrame:
 
     The model is a table with a row for each ``word`` and ``keyword`` that were seen together, so it has room for any
     number of both. A keyword's score is the sum of these rows' ``lift``, plus its ``cost`` for each known word of the
-    post. One row of each word ``is_first``, so that the known words can be counted.
+    post.
     """
     known = in_split(posts, TRAIN)
     uses = known.select("keyword", F.explode(F.array_distinct(words("text"))).alias("word"))
     counts, totals = materialize_and_measure(
         uses.groupBy("word", "keyword").count(), smoothed=F.sum("count") + F.count_distinct("word")
     )
-    of_words = counts.groupBy("word").agg(*named(uses=F.sum("count"), first=F.min("keyword")))
+    of_words = counts.groupBy("word").agg(F.sum("count").alias("uses"))
     costs = counts.groupBy("keyword").agg(F.log1p(-F.sum("count") / F.lit(totals["smoothed"])).alias("cost"))
     lift = -F.log1p(-F.col("count") / (F.col("uses") + 1))
-    seen = skew_join(counts, of_words, ["word"]).select(
-        "word", "keyword", *named(lift=lift, is_first=F.col("keyword") == F.col("first"))
-    )
+    seen = skew_join(counts, of_words, ["word"]).select("word", "keyword", lift.alias("lift"))
     commonest = F.mode("keyword", deterministic=True)
-    fallback = known.agg(*named(word=F.lit(_ANY_WORD), keyword=commonest, lift=F.lit(0.0), is_first=F.lit(False)))
+    fallback = known.agg(*named(word=F.lit(_ANY_WORD), keyword=commonest, lift=F.lit(0.0)))
     return skew_join(seen.unionByName(fallback), costs, ["keyword"], "left").fillna(0, ["cost"])
 
 
 def score(model: DataFrame, posts: DataFrame) -> DataFrame:
-    """The ``predicted`` keyword of each post of a table or batch: the best of those that share a word with it."""
-    word = F.explode(F.array_union(words("text"), F.array(F.lit(_ANY_WORD)))).alias("word")
-    known_words = F.sum("first_words").over(Window.partitionBy("status_id"))
-    best = (
-        skew_join(posts.select("status_id", word), model, ["word"])
-        .groupBy("status_id", "keyword", "cost")
-        .agg(*named(lift=F.sum("lift"), first_words=F.count_if("is_first")))
-        .withColumn("score", F.round(F.col("lift") + known_words * F.col("cost"), 9))
-        .groupBy("status_id")
-        .agg(F.min_by("keyword", F.struct(-F.col("score"), "keyword")).alias("predicted"))
+    """The ``predicted`` keyword of each post of a table or batch: the best of those that share a word with it.
+
+    Common words go with nearly every keyword, so pairs of post and keyword are too many to shuffle. Posts are dealt
+    into blocks instead, and each block is sent the weights of its distinct words once.
+    """
+    block = salt("status_id", salts=_block_count(model, posts))
+    texts = posts.dropna(subset=["status_id"]).select(
+        "status_id", *named(block=block, words=F.array_union(words("text"), F.array(F.lit(_ANY_WORD))))
     )
+    used = texts.select(*named(for_block="block", word=F.explode("words"))).distinct()
+    by_word = model.groupBy("word").agg(F.collect_list(F.struct("keyword", "cost", "lift")).alias("weights"))
+    best = _best_keywords(texts, skew_join(used, by_word, ["word"]))
     return posts.select("status_id", "data_split", "keyword").join(best, "status_id")
 
 
+def _block_count(model: DataFrame, posts: DataFrame) -> int:
+    """Enough blocks to keep all cores busy, and for each to fit into a task along with its weights."""
+    (text_bytes,) = posts.agg(F.sum(F.octet_length("text"))).first()
+    (most_keywords,) = model.groupBy("word").count().agg(F.max("count")).first()
+    needed = (text_bytes or 0) / _BLOCK_BYTES * max((most_keywords or 0) / _BLOCK_KEYWORDS, 1)
+    return max(math.ceil(needed), posts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _best_keywords(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add up the weights of each post's words within its block. Of equal scores, the least keyword wins."""
+
+    # A local function is sent to the executors with the job, so they need not have this package.
+    def choose(posts: pa.Table, known: pa.Table) -> pa.Table:
+        posts, entries = posts.sort_by("status_id"), pa.table(pc.list_flatten(known["weights"]))
+        keywords = pc.unique(entries["keyword"]).sort()
+        columns, lifts = pc.index_in(entries["keyword"], keywords).to_numpy(), entries["lift"].to_numpy()
+        costs = np.zeros(len(keywords))
+        costs[columns] = entries["cost"].to_numpy()
+        widths = pc.list_value_length(known["weights"]).to_numpy()
+        ends, has_cost = np.cumsum(widths), pc.not_equal(known["word"], _ANY_WORD).to_numpy()
+
+        found = pc.index_in(pc.list_flatten(posts["words"]), known["word"])
+        owners = posts["status_id"].take(pc.list_parent_indices(posts["words"])).filter(found.is_valid())
+        _, firsts, rows = np.unique(owners.to_numpy(), return_index=True, return_inverse=True)
+        uses = found.drop_null().to_numpy()
+        steps = np.cumsum(np.bincount(rows, widths[uses]) + len(keywords)) // _STEP_VALUES
+        cuts = firsts[np.flatnonzero(np.diff(steps, prepend=-1))]
+
+        best = np.zeros(len(firsts), np.int64)
+        for first, word, row in zip(rows[cuts], np.split(uses, cuts)[1:], np.split(rows, cuts)[1:], strict=True):
+            row, sizes = row - first, widths[word]
+            picked = np.arange(sizes.sum()) + np.repeat(ends[word] - np.cumsum(sizes), sizes)
+            cells = np.repeat(row * len(keywords), sizes) + columns[picked]
+            cost = np.outer(np.bincount(row, has_cost[word]), costs).ravel()
+            scores = np.round(np.bincount(cells, lifts[picked], len(cost)) + cost, 9)
+            scores[np.bincount(cells, minlength=len(cost)) == 0] = -np.inf
+            best[first : first + row[-1] + 1] = scores.reshape(-1, len(keywords)).argmax(axis=1)
+        return pa.table({"status_id": owners.take(firsts), "predicted": keywords.take(best)})
+
+    schema = f"status_id {texts.schema['status_id'].dataType.simpleString()}, predicted string"
+    return texts.groupBy("block").cogroup(weights.groupBy("for_block")).applyInArrow(choose, schema)
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """The accuracy on the test posts, beside that of always naming the commonest train keyword."""
     commonest = in_split(scored, TRAIN).agg(F.mode("keyword", deterministic=True)).scalar()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from statistics import mean
 
@@ -21,7 +22,7 @@ from tagtide.models import (
 from tagtide.plans import learning
 from tagtide.session import temporary_settings
 from tagtide.sources.tables import read_keywords, read_posts, read_table
-from tagtide.workspace import SHARED_FOLDER_SETTING
+from tagtide.workspace import SHARED_FOLDER_SETTING, materialize
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.helpers import (
@@ -348,6 +349,40 @@ def test_a_rare_word_decides_among_two_thousand_keywords(spark):
     assert sorted(rows_of(scored, "keyword", "predicted")) == [(name, name) for name in ("k1", "k1999", "k777")]
 
 
+def test_scoring_does_not_shuffle_a_row_for_each_post_and_keyword(spark, capsys):
+    rows = [(n, f"the same old news own{n % 50}", f"k{n % 50}", "train") for n in range(5000)]
+    posts = frame(spark, rows, "status_id bigint, text string, keyword string, data_split string")
+    scored = post_keywords.score(materialize(post_keywords.train(posts)), posts)
+    assert [row.predicted == row.keyword for row in scored.collect()] == [True] * len(rows)
+    scored.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 5 * len(rows)
+
+
+@pytest.mark.parametrize(("block_bytes", "step_values"), [(2**24, 2**18), (200, 40)])
+def test_each_post_gets_the_keyword_with_the_best_score(spark, monkeypatch, block_bytes, step_values):
+    monkeypatch.setattr(post_keywords, "_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(post_keywords, "_STEP_VALUES", step_values)
+    draw = random.Random(3)
+    texts = [" ".join(f"wé{int(300 ** draw.random())}" for _ in range(n % 6)) for n in range(400)]
+    rows = [(n, text, draw.choice("abcdeézy"), "train" if n % 2 else "test") for n, text in enumerate(texts)]
+    rows += [(-1, "tied", "tié", "train"), (-2, "tied", "tiz", "train"), (-3, "unknown", None, "unlabelled")]
+    posts = frame(spark, rows, "status_id bigint, text string, keyword string, data_split string")
+    model = materialize(post_keywords.train(posts))
+    weights = model.collect()
+
+    def best(text):
+        shared = [weight for weight in weights if weight.word in ("", *text.split())]
+        known_words = len({weight.word for weight in shared}) - 1
+        scores = {weight.keyword: known_words * weight.cost for weight in shared}
+        for weight in shared:
+            scores[weight.keyword] += weight.lift
+        return min(scores, key=lambda keyword: (-round(scores[keyword], 9), keyword))
+
+    predicted = rows_of(post_keywords.score(model, posts), "status_id", "predicted")
+    assert sorted(predicted) == sorted((n, best(text)) for n, text, *_ in rows)
+
+
 @pytest.fixture
 def run_folder(spark, tmp_path):
     """Work in the test's own folder. Returns a function that finds the one folder of some name there."""
