Archive upkeep: decode each message once

Symptom: maintain_topic_archive decoded the archive and joined it to the notices twice, to find the days to rewrite and again to rewrite them.
Evidence: On 49 MB of messages, two stages each decoded the same 252,941 rows (36 of 73 task seconds), and payloads were shuffled twice (85 and 71 MB).
Fix: One pass reads the ids, trying JSON only on payloads with a brace, counts each file's rows and stores the file and row of each withdrawn message. The rewrite picks those up in the shuffle that merges the files.
Effect: at 1 GB of input CPU 614 -> 512 s, shuffle 0.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 352 -> 386 MB; at 6 GB of input CPU 1801 -> 1366 s, shuffle 9.97 -> 5.06 GB, spill 0.63 -> 0.60 GB, read 20.57 -> 20.35 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 526 -> 502 s, shuffle 0.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.40 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 352 -> 386 MB.

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.columns import named
 from tagtide.functions.records import NULL_FIELD, read_field
 from tagtide.functions.times import utc_date
 from tagtide.jobs.notices import with_withdrawals
@@ -14,6 +15,10 @@ from tagtide.sinks.rewritable import RewritableTable, files_of, is_rewritten
 from tagtide.workspace import materialize
 
 _DAY = ["topic", "log_day"]
+_FILE = [*_DAY, "file", "file_bytes"]
+
+_DELETE = "delete"
+_SCRUB = "scrub"
 
 # One character per byte, so that a payload which is not UTF-8 survives being split and joined.
 _BYTEWISE = "ISO-8859-1"
@@ -35,33 +40,39 @@ class RawArchive:
     def maintain(self, notices: DataFrame, keep_from: date) -> DataFrame:
         """Expire the days before ``keep_from``, erase what the notices withdraw, and merge small files.
 
-        Expired days are dropped without being decoded, and only days with withdrawn data or new small files are
-        written anew, all in one commit. A second run therefore changes nothing. Returns the rows and files of each
-        topic and day, before and after.
+        Expired days are dropped without being decoded, and the others are decoded once. Only days with withdrawn data
+        or new small files are written anew, all in one commit. A second run therefore changes nothing. Returns the
+        rows and files of each topic and day, before and after.
         """
-        before = materialize(self._inventory())
         is_kept = F.col("log_day") >= keep_from
-        messages = self.table.read_files(self.table.live_files()).where(is_kept)
-        tainted = _judged(messages, notices).where("is_deleted OR is_scrubbed").select(*_DAY)
-        due_days = tainted.union(self._fragmented_days(before.where(is_kept))).distinct()
+        verdicts = materialize(self._verdicts(notices, is_kept))
+        totals = named(count=F.sum("count"), is_tainted=F.count("verdict") > 0)
+        before = materialize(verdicts.groupBy(*_FILE).agg(*totals))
+        due_days = before.where("is_tainted").select(*_DAY).union(self._fragmented_days(before.where(is_kept)))
         due = files_of(before.join(due_days, _DAY, "left_semi"))
 
-        # Whole input files are packed into outputs of the wanted size, so a large day is shared among tasks.
-        bytes_so_far = F.sum("file_bytes").over(Window.partitionBy(*_DAY).orderBy("file"))
-        outputs = before.select("file", F.floor(bytes_so_far / self._file_bytes).alias("output"))
-        cleaned = (
-            _judged(self.table.read_files(due), notices)
-            .where(~F.col("is_deleted"))
-            .withColumn("payload", F.when(F.col("is_scrubbed"), _without_location()).otherwise(F.col("payload")))
-            .join(outputs, "file")
-            .repartition(*_DAY, "output")
-        )
+        cleaned = _cleaned(self.table.read_files(due), verdicts, self._outputs(before))
         self.table.rewrite([*due, *files_of(before.where(~is_kept))], cleaned)
         return _per_day(before, "before").join(_per_day(self._inventory(), "after"), _DAY, "left").fillna(0)
 
+    def _verdicts(self, notices: DataFrame, is_kept: Column) -> DataFrame:
+        """The ``file_row`` and ``verdict`` of each withdrawn message, and the ``count`` of each file's other ones."""
+        stored = self.table.read_files(self.table.live_files())
+        unjudged = stored.where(~is_kept.eqNullSafe(True))
+        messages = _judged(stored.where(is_kept), notices).unionByName(unjudged, allowMissingColumns=True)
+        verdict = F.when(F.col("is_deleted"), _DELETE).when(F.col("is_scrubbed"), _SCRUB)
+        withdrawal = named(verdict=verdict, file_row=F.when(verdict.isNotNull(), F.col("file_row")))
+        return messages.groupBy(*_FILE, *withdrawal).count()
+
     def _inventory(self) -> DataFrame:
         """The size and the ``count`` of rows of each live file. No column of messages is read for it."""
-        return self.table.read_files(self.table.live_files()).groupBy(*_DAY, "file", "file_bytes").count()
+        return self.table.read_files(self.table.live_files()).groupBy(*_FILE).count()
+
+    def _outputs(self, inventory: DataFrame) -> DataFrame:
+        """Pack each day's numbered files whole into outputs of the wanted size, so that tasks share a large day."""
+        in_order = Window.partitionBy(*_DAY).orderBy("file")
+        output = F.floor(F.sum("file_bytes").over(in_order) / self._file_bytes)
+        return inventory.select("file", *named(file_no=F.row_number().over(in_order), output=output))
 
     def _fragmented_days(self, inventory: DataFrame) -> DataFrame:
         small = inventory.where(F.col("file_bytes") < self._file_bytes / 4).groupBy(*_DAY)
@@ -69,22 +80,44 @@ class RawArchive:
         return small.agg(can_merge.alias("can_merge")).where("can_merge").select(*_DAY)
 
 
-def _fields() -> Column:
-    return F.split(F.decode("payload", _BYTEWISE), RECORD_DELIMITER)
+def _fields(payload: str = "payload") -> Column:
+    return F.split(F.decode(payload, _BYTEWISE), RECORD_DELIMITER)
 
 
 def _judged(messages: DataFrame, notices: DataFrame) -> DataFrame:
-    """Mark the messages of deleted posts, and the usable records that still show a withdrawn location."""
+    """Mark by file and row the messages of deleted posts, and the usable records that show a withdrawn location."""
     tweet_id, location, user_id = (
-        F.get(_fields(), RECORD.names.index(name)) for name in ("tweet_id", "geo_location", "user_id")
+        F.get("fields", RECORD.names.index(name)) for name in ("tweet_id", "geo_location", "user_id")
     )
     is_json = F.col("post").isNotNull()
-    shows_location = ~is_json & (F.size(_fields()) == len(RECORD)) & (location != NULL_FIELD)
+    shows_location = ~is_json & (F.size("fields") == len(RECORD)) & (location != NULL_FIELD)
     ids = {
         "post_id": F.when(is_json, F.col("post.id")).otherwise(read_field(tweet_id, LONG)),
         "user_id": F.when(shows_location, read_field(user_id, LONG)),
     }
-    return with_withdrawals(decode_posts(messages, "id").withColumns(ids), notices, "post_id")
+    # The parser tries twice before it gives a payload up, and one without a brace cannot be an object.
+    payload = F.col("payload")
+    payloads = {"raw": payload, "payload": F.when(payload.cast(STRING).contains("{"), payload)}
+    decoded = decode_posts(messages.withColumns(payloads), "id").withColumn("fields", F.when(~is_json, _fields("raw")))
+    return with_withdrawals(decoded.select(*_FILE, "file_row", *named(**ids)), notices, "post_id")
+
+
+def _cleaned(messages: DataFrame, verdicts: DataFrame, outputs: DataFrame) -> DataFrame:
+    """What the verdicts leave of the messages, with each output in one partition.
+
+    A verdict is sent to the output of its message and meets it there. A join would shuffle the payloads again.
+    """
+    withdrawn = verdicts.dropna(subset=["verdict"]).select(*_FILE, "file_row", "verdict")
+    same_message = Window.partitionBy(*_DAY, "output", "file_no", "file_row")
+    is_message, fate = F.col("verdict").isNull(), F.col("fate")
+    return (
+        messages.unionByName(withdrawn, allowMissingColumns=True)
+        .join(outputs, "file")
+        .repartition(*_DAY, "output")
+        .withColumn("fate", F.max("verdict").over(same_message))
+        .where(is_message & ~fate.eqNullSafe(_DELETE))
+        .withColumn("payload", F.when(fate == _SCRUB, _without_location()).otherwise(F.col("payload")))
+    )
 
 
 def _without_location() -> Column:

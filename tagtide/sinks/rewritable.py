@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import files
+from tagtide.functions.columns import named
 from tagtide.schemas import LONG, STRING, extend
 from tagtide.sinks.tables import Table
 
@@ -28,14 +29,15 @@ class RewritableTable(Table):
         return sorted({_COMMIT + url.rpartition(_COMMIT)[2] for url in stored} - self._retired())
 
     def read_files(self, names: Collection[str]) -> DataFrame:
-        """The rows of some files, each with its ``file`` and that one's size as ``file_bytes``."""
+        """The rows of some files, each with its ``file``, that one's ``file_bytes``, and its ``file_row`` there."""
         if not names:
-            no_file = {"file": F.lit(""), "file_bytes": F.lit(0).cast(LONG)}
+            no_file = {"file": F.lit(""), "file_bytes": F.lit(0).cast(LONG), "file_row": F.lit(0).cast(LONG)}
             return self.read_commits([]).drop("commit").withColumns(no_file)
         reader = self.spark.read.schema(extend(self.schema, commit=STRING))
         name = F.concat(F.lit(_COMMIT), F.substring_index("_metadata.file_path", _COMMIT, -1))
+        place = named(file=name, file_bytes="_metadata.file_size", file_row="_metadata.row_index")
         return reader.option("basePath", self.path).parquet(*map(self._path_of, names)).select(
-            *self.schema.names, name.alias("file"), F.col("_metadata.file_size").alias("file_bytes")
+            *self.schema.names, *place
         )
 
     def rewrite(self, names: Collection[str], rows: DataFrame) -> None:

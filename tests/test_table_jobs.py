@@ -11,6 +11,7 @@ from tagtide.jobs.notices import apply_notices
 from tagtide.jobs.raw_archive import RawArchive
 from tagtide.plans import sql
 from tagtide.schemas import MESSAGE, POST
+from tagtide.session import temporary_settings
 from tagtide.sinks.console import Console
 from tagtide.sinks.rewritable import RewritableTable
 from tagtide.sinks.tables import KeyedTable, Quarantine, Table
@@ -23,6 +24,7 @@ from tests.helpers import (
     at,
     frame,
     messages,
+    physical_plan,
     post_json,
     publish,
     rows_of,
@@ -120,6 +122,64 @@ def test_archive_upkeep_touches_only_the_days_that_need_it(spark, tmp_path):
     assert raw.table.live_files() == live
 
 
+def archive_payloads(raw, payloads, logged_at=at(), topic="posts"):
+    """Archive one file of messages that all have the same partition and offset."""
+    rows = frame(raw.table.spark, [(0, 0, logged_at, payload) for payload in payloads], MESSAGE)
+    raw.write(rows.withColumn("topic", F.lit(topic).cast("string")).coalesce(1))
+
+
+def test_archive_upkeep_does_not_decode_messages_again_to_rewrite_them(spark, tmp_path, monkeypatch):
+    raw, plans = RawArchive(spark, str(tmp_path)), []
+    archive_payloads(raw, [post_json(post_id).encode() for post_id in (8, 9)])
+    monkeypatch.setattr(raw.table, "rewrite", lambda names, rows: plans.append(physical_plan(rows)))
+    raw.maintain(notices(spark, ("delete", 0, 9)), at().date())
+    (plan,) = plans
+    assert "from_json" not in plan and "post_id" not in plan
+    # One shuffle packs the list of files, and the other moves the messages.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_archive_upkeep_copes_with_nulls_repeats_and_odd_payloads(spark, tmp_path):
+    raw = RawArchive(spark, str(tmp_path))
+    withdrawals = notices(
+        spark, *[("delete", 0, 9)] * 2, ("delete", 0, None), ("scrub_geo", 42, 9), ("scrub_geo", None, 99), (None, 0, 8)
+    )
+    assert raw.maintain(withdrawals, at().date()).isEmpty()
+
+    # The odd and cut payloads are made up for the test.
+    plain, deleted = RECORD_TEXT.encode(), b' \n{"id":9}'
+    located = plain.replace(b"null", b"GeoLocation{latitude=1.0, longitude=2.0}", 1)
+    staying = [None, None, b"", b"{}", b'{"id":8}', b'{"id":9', b'[{"id":9}]', b"x" + located, located + b" !& more"]
+    for _ in range(2):
+        archive_payloads(raw, [deleted, located, *staying, deleted, located, b"9", b"9" + located[1:]])
+    archive_payloads(raw, [deleted], logged_at=None)
+    archive_payloads(raw, [deleted], topic=None)
+
+    report = raw.maintain(withdrawals, at().date())
+    assert_same_rows(
+        rows_of(report),
+        [("posts", at().date(), 30, 2, 22, 1), ("posts", None, 1, 1, 0, 0), (None, at().date(), 1, 1, 0, 0)],
+    )
+    remaining = [*staying, plain, plain, deleted] * 2
+    assert_same_rows(rows_of(raw.table.read(), "payload"), [(payload,) for payload in remaining])
+
+
+def test_archive_upkeep_erases_the_right_rows_of_files_that_tasks_share(spark, tmp_path):
+    raw = RawArchive(spark, str(tmp_path), file_bytes=20_000)
+    settings = {
+        "parquet.block.size": "1024",
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
+        for first in range(0, 1500, 500):
+            archive_payloads(raw, [post_json(post_id).encode() for post_id in range(first, first + 500)])
+        assert raw.table.read().select(F.spark_partition_id()).distinct().count() > 3
+        raw.maintain(notices(spark, *(("delete", 0, post_id) for post_id in range(0, 1500, 7))), at().date())
+    remaining = [(post_json(post_id).encode(),) for post_id in range(1500) if post_id % 7]
+    assert_same_rows(rows_of(raw.table.read(), "payload"), remaining)
+
+
 def test_after_its_corrections_the_window_table_holds_every_final_count(
     spark, tmp_path, table, awkward_dir
 ):
