@@ -97,7 +97,9 @@ def index_records(
     """Index the delimited topic, one document per post."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        with quarantine.screen(decode_records(rows), "rejection", batch) as records:
+        # Screening computes every column that it is given, and bad_fields would read each number and date again.
+        decoded = decode_records(rows).drop("bad_fields", "field_count")
+        with quarantine.screen(decoded, "rejection", batch) as records:
             index.upsert(record_documents(records), batch)
 
     return start_stream(messages, write, options)
@@ -121,17 +123,23 @@ def account_for_records(
 ) -> DataFrame:
     """For each post of a delimited topic: its messages, how many were quarantined, and what was indexed."""
 
-    def count_per_post(messages: DataFrame, name: str) -> DataFrame:
-        tweet_id = leading_id("payload").alias("tweet_id")
-        return messages.groupBy(tweet_id).agg(F.count("*").alias(name))
+    def post_ids(messages: DataFrame, is_quarantined: bool) -> DataFrame:
+        return messages.select(*named(tweet_id=leading_id("payload"), is_quarantined=F.lit(is_quarantined)))
 
+    # A quarantined message without a readable id counts for no post.
+    counts = named(
+        published=F.count_if(~F.col("is_quarantined")),
+        quarantined=F.count_if(F.col("is_quarantined") & F.col("tweet_id").isNotNull()),
+    )
     indexed = ("text", "retweet_count", "created_at", "user_id", "user_name")
     return (
-        count_per_post(published, "published")
-        .join(count_per_post(quarantined, "quarantined"), "tweet_id", "left")
+        post_ids(published, is_quarantined=False)
+        .union(post_ids(quarantined, is_quarantined=True))
+        .groupBy("tweet_id")
+        .agg(*counts)
+        .where(F.col("published") > 0)
         .join(flatten_record_documents(documents), "tweet_id", "left")
         .select("tweet_id", "published", "quarantined", *indexed)
-        .fillna(0, ["quarantined"])
     )
 
 
