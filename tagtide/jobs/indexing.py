@@ -112,7 +112,8 @@ def index_posts(
     reason = F.when(F.col("post").isNull(), "malformed").when(F.col("post.id").isNull(), "no_id")
 
     def write(rows: DataFrame, batch: str) -> None:
-        with quarantine.screen(decode_timed_posts(rows), reason, batch) as posts:
+        decoded = decode_timed_posts(rows, "id", "created_at", "text", "source", "user")
+        with quarantine.screen(decoded, reason, batch) as posts:
             index.upsert(post_documents(posts), batch)
 
     return start_stream(messages, write, options)

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtide.functions.columns import evaluated_once, named
+from tagtide.functions.columns import named
 from tagtide.operators.ranking import last_per_key
-from tagtide.schemas import LONG, TIMESTAMP, struct
+from tagtide.schemas import LONG, STRING, TIMESTAMP, extend, struct
 from tagtide.sinks.tables import Table
 
 LOG_POSITION = struct(loggedAt=TIMESTAMP, partitionId=LONG, logOffset=LONG)
 
+_ACTION = "index"
 _VERSION_TYPE = "external_gte"
 _VERSION_FIELD = "logVersion"
 
@@ -38,6 +39,13 @@ def _version() -> Column:
     return F.unix_micros("logPosition.loggedAt")
 
 
+def _as_written(data_type: T.DataType) -> T.DataType:
+    """The type in a bulk file, where times are ISO 8601 text that a cast can read."""
+    if isinstance(data_type, T.StructType):
+        return struct(**{field.name: _as_written(field.dataType) for field in data_type})
+    return STRING if data_type == TIMESTAMP else data_type
+
+
 @dataclass(frozen=True)
 class DocumentType:
     """The fields of an index's documents, and which of them is the id."""
@@ -54,7 +62,7 @@ class BulkFileIndex:
     """An offline index: a folder of files that can be posted to Elasticsearch's bulk endpoint as they are.
 
     Messages that are replayed or come out of order never push out a newer document. Versions are folded together
-    once they span more than ``max_commits`` writes.
+    once they span more than ``max_commits`` writes. The field ``index`` marks an action line, so no document has it.
     """
 
     def __init__(
@@ -62,6 +70,8 @@ class BulkFileIndex:
     ):
         self._max_commits = max_commits
         self._lines = Table(spark, path, "value string", file_format="text")
+        line = extend(_as_written(document_type.schema), **{_ACTION: struct(_id=STRING)})
+        self._parsed_lines = Table(spark, path, line, file_format="json")
         self._type = document_type
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
@@ -71,17 +81,12 @@ class BulkFileIndex:
             self.compact()
 
     def read(self) -> DataFrame:
-        """The current document of each id."""
+        """The current document of each id. The scan itself skips action lines, and columns that are not used."""
         commits = self._lines.live_commits()
         documents = (
-            self._lines.read_commits(commits)
-            .where(~F.col("value").startswith('{"index":{"_id":'))
-            .select(
-                evaluated_once(
-                    F.from_json("value", self._type.schema, _JSON_OPTIONS)
-                ).alias("document")
-            )
-            .select("document.*")
+            self._parsed_lines.read_commits(commits)
+            .where(F.col(_ACTION).isNull())
+            .select(*(F.col(field.name).cast(field.dataType) for field in self._type.schema))
         )
         return self._type.newest(documents) if len(commits) > 1 else documents
 
@@ -95,7 +100,7 @@ class BulkFileIndex:
             version=_version(),
             version_type=F.lit(_VERSION_TYPE),
         )
-        action = F.to_json(F.struct(F.struct(*target).alias("index")))
+        action = F.to_json(F.struct(F.struct(*target).alias(_ACTION)))
         return documents.select(
             F.concat_ws("\n", action, F.to_json(F.struct("*"), _JSON_OPTIONS)).alias("value")
         )

@@ -1,12 +1,17 @@
 """The indexers do no work twice, and account for every message."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from tagtide.jobs import indexing
-from tagtide.operators.decoding import usable_records
+from tagtide.operators.decoding import decode_timed_posts, usable_records
+from tagtide.schemas import MESSAGE
 from tagtide.session import temporary_settings
 from tagtide.sinks.search_index import BulkFileIndex
 from tagtide.sinks.tables import Quarantine
 from tagtide.sources.topics import FolderTopic
-from tests.helpers import RECORD_TEXT, assert_same_rows, messages, physical_plan, publish, rows_of
+from tests.helpers import RECORD_TEXT, assert_same_rows, at, frame, messages, physical_plan, post_json, publish, rows_of
 
 
 class WatchedIndex(BulkFileIndex):
@@ -55,3 +60,50 @@ def test_records_are_accounted_for_with_one_join_whatever_their_ids(spark):
         [(7, 3, 1, "Sam"), (8, 2, 2, None), (17, 1, 0, None), (None, 2, 0, None)],
     )
     assert physical_plan(account).count("Join") == 1
+
+
+def test_the_post_indexer_skips_entities_and_still_finds_faults_in_them(spark, tmp_path, options):
+    # The mistyped and broken payloads are made up for the test.
+    usable = [
+        '{"id":1,"text":"old","user":{"location":"Oslo"}}',
+        *['{"id":1,"entities":{"hashtags":[{"text":"a"}]}}'] * 2,
+        '{"entities":[5],"id":2,"text":"#b #A","user":{"id":"x","location":"Oslo"}}',
+    ]
+    unusable = ['{"id":3,"entities":{"hashtags":[,]}}', r'{"id":4,"entities":{"hashtags":["\q"]}}', "", None, "{}"]
+    index, quarantine = run_indexer(
+        spark, tmp_path, options, indexing.index_posts, indexing.POST_DOCUMENT, usable + unusable
+    )
+    assert_same_rows(
+        rows_of(index.read(), "id", "text", "user.location", "tags"),
+        [(1, None, None, []), (2, "#b #A", "Oslo", ["a", "b"])],
+    )
+    assert_same_rows(
+        rows_of(quarantine.read(), "log_offset", "reason"), list(enumerate(["malformed"] * 4 + ["no_id"], 4))
+    )
+    assert "entities" not in index.plan
+
+
+def test_the_scan_of_an_index_skips_action_lines_and_unused_columns(spark, tmp_path):
+    index = BulkFileIndex(spark, str(tmp_path), indexing.POST_DOCUMENT)
+    index.upsert(indexing.post_documents(decode_timed_posts(messages(spark, [post_json(1, text="a")]))))
+    texts = index.read().select("text")
+    assert rows_of(texts) == [("a",)]
+    assert "PushedFilters: [IsNull(index)]" in physical_plan(texts)
+    assert "ReadSchema: struct<text:string,index:" in physical_plan(texts)
+
+
+def test_odd_texts_and_times_come_back_from_an_index_unchanged(spark, tmp_path):
+    index = BulkFileIndex(spark, str(tmp_path), indexing.POST_DOCUMENT)
+    assert index.read().isEmpty()
+
+    # The texts and dates are made up for the test.
+    texts = [None, "", '\n{"index":{"_id":"1"}}\r\n', "\x00\u2028\ufeff\U0001f30a\\"]
+    dates = [None, "Sat Jan 01 00:00:00 JST 0000", "Sun Oct 10 12:00:00 UTC 1582", "Fri Dec 31 23:59:59 PST 9999"]
+    posts = ({"id": number, "text": texts[number], "created_at": dates[number]} for number in range(4))
+    rows = frame(spark, [(0, 0, at(seconds=0.123456), json.dumps(post).encode()) for post in posts], MESSAGE)
+    documents = indexing.post_documents(decode_timed_posts(rows))
+    as_text = F.struct(*documents.columns).cast("string")
+    for _ in range(2):
+        index.upsert(documents)
+        assert index.read().schema == indexing.POST_DOCUMENT.schema
+        assert_same_rows(rows_of(index.read(), as_text), rows_of(documents, as_text))
